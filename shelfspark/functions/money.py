@@ -1,0 +1,29 @@
+"""Exact arithmetic on amounts and counts."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from shelfspark.functions.conditions import ColumnOrName, as_column
+
+MONEY = DecimalType(18, 2)
+
+
+def or_zero(column: ColumnOrName) -> Column:
+    """The number, or 0 in place of null."""
+    return F.coalesce(column, F.lit(0))
+
+
+def money_total(column: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of the amounts, 0 if there are none."""
+    return or_zero(F.sum(column)).cast(MONEY)
+
+
+def dollars(cents: ColumnOrName) -> Column:
+    """Cents as a decimal number of dollars, wide enough for any 64-bit amount."""
+    return (as_column(cents).cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+
+
+def dollar_text(cents: ColumnOrName) -> Column:
+    """Cents as printed in a letter, like ``$1250.00``."""
+    return F.concat(F.lit("$"), dollars(cents).cast("string"))
