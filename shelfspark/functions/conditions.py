@@ -17,7 +17,7 @@ def as_column(column: ColumnOrName) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and so everywhere if there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def not_null(*columns: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ WEIGHT_DECIMALS = 5
 
 
 def learn_chance(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """Fit the chance of the boolean ``outcome`` and return it as a formula of ``features``.
+    """Fit the chance of a yes-or-no ``outcome`` and return it as a formula of ``features``.
 
     The features may not be null. Without examples of both outcomes the chance is a constant.
     """

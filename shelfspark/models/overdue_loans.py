@@ -38,12 +38,22 @@ def predict_overdue_loans(
     ``time_to_notice`` old by then, since younger ones could not have had a notice yet.
     """
     loans = materialize(_loans(Extract(spark, data_dir), until))
-    past = loans.where(within("out_at", end=cutoff - time_to_notice)).withColumn(
-        "overdue", F.coalesce(within("noticed_at", end=cutoff), F.lit(False))
+    past = loans.where(within("out_at", end=cutoff - time_to_notice)).withColumns(
+        {"loans": F.lit(1), "late": F.when(within("noticed_at", end=cutoff), 1).otherwise(0)}
     )
-    score = learn_chance(_with_odds(past, past, leave_out_own=True), FEATURES, "overdue")
-    new = _with_odds(loans.where(within("out_at", start=cutoff)), past, leave_out_own=False)
-    return new.select(*LOAN_KEY, "overdue", score.alias("score"))
+    by_codes = materialize(_record(past, "bty", "media"))
+    records = {
+        "patronid": _record(past, "patronid"),
+        "bty": _record(by_codes, "bty"),
+        "media": _record(by_codes, "media"),
+    }
+    all_loans, all_late = _record(by_codes).fillna(0).first()
+    overall_rate = (all_late + 1) / (all_loans + 2)
+
+    score = learn_chance(_with_odds(past, records, overall_rate), FEATURES, "late")
+    unrecorded = {"loans": F.lit(0), "late": F.lit(0)}
+    new = loans.where(within("out_at", start=cutoff)).withColumns(unrecorded)
+    return _with_odds(new, records, overall_rate).select(*LOAN_KEY, "overdue", score.alias("score"))
 
 
 def _loans(tables: Extract, until: date) -> DataFrame:
@@ -65,28 +75,27 @@ def _loans(tables: Extract, until: date) -> DataFrame:
     return loans.fillna({"overdue": False, "bty": UNKNOWN_CODE, "media": UNKNOWN_CODE})
 
 
-def _with_odds(loans: DataFrame, past: DataFrame, leave_out_own: bool) -> DataFrame:
-    """Add the ``FEATURES``: log odds of the groups' overdue rates in ``past``.
+def _record(loans: DataFrame, *groups: str) -> DataFrame:
+    return loans.groupBy(*groups).agg(F.sum("loans").alias("loans"), F.sum("late").alias("late"))
+
 
-    A loan that is itself part of ``past`` must leave its own outcome out of them.
+def _with_odds(loans: DataFrame, records: dict[str, DataFrame], overall_rate: float) -> DataFrame:
+    """Add the ``FEATURES``: the log odds of the smoothed overdue rates of a loan's groups.
+
+    What the loan itself added to the records, its ``loans`` and ``late``, is taken out again, so
+    that no training example sees its own outcome.
     """
-    own_loans, own_overdue = (1, F.col("overdue").cast("int")) if leave_out_own else (0, 0)
-    for group in ("patronid", "bty", "media"):
-        record = past.groupBy(group).agg(
-            F.count("*").alias(f"{group}_loans"), F.count_if("overdue").alias(f"{group}_overdue")
-        )
-        loans = attach(loans, record, group, "left")
-
-    def rate(group: str, prior: Column, prior_loans: int) -> Column:
-        overdue = or_zero(f"{group}_overdue") - own_overdue + prior * prior_loans
-        return overdue / (or_zero(f"{group}_loans") - own_loans + prior_loans)
-
-    overall = past.agg((F.count_if("overdue") + 1) / (F.count("*") + 2)).scalar()
-    type_rate = rate("bty", F.col("overall"), GROUP_PRIOR_LOANS)
+    for group, record in records.items():
+        loans = attach(loans, record.toDF(group, f"{group}_loans", f"{group}_late"), group, "left")
+
+    def rate(group: str, prior: Column | float, prior_loans: int) -> Column:
+        late = or_zero(f"{group}_late") - F.col("late") + prior * prior_loans
+        return late / (or_zero(f"{group}_loans") - F.col("loans") + prior_loans)
+
+    type_rate = rate("bty", overall_rate, GROUP_PRIOR_LOANS)
     rates = {
         "patron_odds": rate("patronid", type_rate, PATRON_PRIOR_LOANS),
         "type_odds": type_rate,
-        "media_odds": rate("media", F.col("overall"), GROUP_PRIOR_LOANS),
+        "media_odds": rate("media", overall_rate, GROUP_PRIOR_LOANS),
     }
-    odds = {name: F.log(share / (1 - share)) for name, share in rates.items()}
-    return loans.withColumn("overall", overall).withColumns(odds)
+    return loans.withColumns({name: F.log(share / (1 - share)) for name, share in rates.items()})

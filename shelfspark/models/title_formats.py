@@ -15,7 +15,9 @@ HASH_BUCKETS = 2**14
 SMOOTHING = 0.001
 
 
-def predict_title_format(spark: SparkSession, data_dir: str, *, hold_out_every: int = 5) -> DataFrame:
+def predict_title_format(
+    spark: SparkSession, data_dir: str, *, hold_out_every: int = 5
+) -> DataFrame:
     """Suggest a format for the titles without a listed one, which escape the hold thresholds.
 
     Naive Bayes reads it from the media types and shelving areas of the title's copies, the start

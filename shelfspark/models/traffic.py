@@ -119,8 +119,9 @@ def _with_profile(days: DataFrame, profiles: int) -> DataFrame:
 
 def _fit_all_used(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means now and then ends with an empty cluster, which another seed avoids."""
+    k_means = KMeans(k=clusters, weightCol="count", predictionCol="profile")
     for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="profile").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfspark.functions.text import has_text, null_if_empty
 
 _KEY_HASH = "_key_hash"
+_PLAIN_NUMBER = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def attach(
@@ -40,9 +42,8 @@ def with_code(
     An inner lookup drops rows whose code is not listed, so without fields it is a filter.
     A number matches its plain decimal text only: branch 3 is ``3``, not ``03``.
     """
-    code = F.col("code").try_cast(rows.schema[column].dataType)
-    listed = code_lists.where(
-        (F.col("kind") == kind) & has_text("code") & (code.cast("string") == F.col("code"))
-    )
+    code, code_type = F.col("code"), rows.schema[column].dataType
+    well_formed = has_text(code) if isinstance(code_type, StringType) else code.rlike(_PLAIN_NUMBER)
+    listed = code_lists.where((F.col("kind") == kind) & well_formed)
     looked_up = [null_if_empty(field).alias(name) for name, field in fields.items()]
-    return rows.join(listed.select(code.alias(column), *looked_up), column, how)
+    return rows.join(listed.select(code.try_cast(code_type).alias(column), *looked_up), column, how)

@@ -43,16 +43,17 @@ def running_total(
     A plain window would sort a whole group in one task. Here the rows are first cut into
     slices of even size along the sort order, so a hot group spans many slices. Each slice is
     summed on its own and then raised by the sum of the slices before it. Neither the keys nor
-    ``value`` may be null.
+    ``value`` may be null. Without keys, all rows are one group.
     """
     # The partition of origin breaks ties, so that even identical rows can be cut apart.
     # Slice bounds come from a sample; writing the slices down fixes them for both uses below.
     sliced = materialize(
         rows.withColumns({"_value": value, "_origin": F.spark_partition_id()})
         .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)})
         .drop("_origin")
     )
+    keys = keys or ["_all"]
     group = Window.partitionBy(*keys).orderBy("_slice")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

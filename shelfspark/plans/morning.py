@@ -63,7 +63,10 @@ def morning_jobs(as_of: datetime, settings: Settings) -> dict[str, Job]:
         ),
         "refresh_ledger": Job(
             partial(
-                refresh_ledger, as_of=as_of, fund_prefix=settings.fund_prefix, rules=settings.vendors
+                refresh_ledger,
+                as_of=as_of,
+                fund_prefix=settings.fund_prefix,
+                rules=settings.vendors,
             ),
             ("vendor_ledger", "order_lines", "code_lists"),
         ),
@@ -105,16 +108,13 @@ class MorningRun:
         unknown = [name for name in names if name not in self.jobs]
         if unknown:
             raise ValueError(f"unknown jobs {unknown}; choose from {list(self.jobs)}")
-        done, last_attempt = (
-            self._record.read()
-            .agg(F.collect_set(F.when(F.col("outcome") == FINISHED, F.col("job"))), F.max("attempt"))
-            .first()
-        )
-        to_do = [name for name in dict.fromkeys(names or self.jobs) if name not in done][:stop_after]
-        if to_do:
-            tables = Extract(self._spark, self._data_dir)
-            tables.check(table for name in to_do for table in self.jobs[name].reads)
-            self._run(to_do, (last_attempt or 0) + 1, side_by_side)
+        finished_job = F.when(F.col("outcome") == FINISHED, F.col("job"))
+        done, attempts = self.history().agg(F.collect_set(finished_job), F.max("attempt")).first()
+        unfinished = [name for name in dict.fromkeys(names or self.jobs) if name not in done]
+        tables = Extract(self._spark, self._data_dir)
+        tables.check(table for name in unfinished for table in self.jobs[name].reads)
+        if to_do := unfinished[:stop_after]:
+            self._run(to_do, (attempts or 0) + 1, side_by_side)
         return self.finished()
 
     def finished(self) -> DataFrame:

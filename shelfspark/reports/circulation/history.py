@@ -9,6 +9,7 @@ from shelfspark.functions.dates import wall_clock, within
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach
 from shelfspark.sinks.tables import KeyedTable
+from shelfspark.sinks.workspace import materialize
 
 HOUR_KEY = ["circdate", "circhour", "branch"]
 
@@ -83,7 +84,7 @@ class BorrowerHistory:
         Distinct counts cannot be added to, so these hours are counted again from ``checkouts``,
         which must include the late rows. ``old_count`` is null for an hour not stored yet.
         """
-        late_hours = with_hour_key(late).select(HOUR_KEY).distinct()
+        late_hours = materialize(with_hour_key(late).select(HOUR_KEY).distinct())
         affected = attach(with_hour_key(checkouts), late_hours, HOUR_KEY, "left_semi")
         recounted = hourly_borrowers(affected).withColumnRenamed("transactions", "new_count")
         stored = self.read().select(*HOUR_KEY, F.col("transactions").alias("old_count"))

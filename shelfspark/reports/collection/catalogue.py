@@ -44,17 +44,17 @@ def with_last_circ(copies: DataFrame, txlog: DataFrame) -> DataFrame:
 
 
 def copy_details(tables: Extract) -> DataFrame:
-    """Copies of catalogue titles with the title's columns and the names of their codes.
+    """Copies of catalogue titles with ``last_circ``, the title's columns and the code names.
 
     A copy whose status, branch, location or media type is not listed drops out.
     """
     codes = tables.code_lists
-    rows = attach(tables.copies, catalogue_titles(tables.titles), "bid")
+    rows = with_last_circ(tables.copies, tables.txlog)
+    rows = attach(rows, catalogue_titles(tables.titles), "bid")
     rows = with_code(rows, codes, "status", "status", status_name="name")
     rows = with_code(rows, codes, "branch", "branch", branch_name="abbrev")
     rows = with_code(rows, codes, "location", "location", location_name="name")
-    rows = with_code(rows, codes, "media", "media", media_name="abbrev")
-    return rows
+    return with_code(rows, codes, "media", "media", media_name="abbrev")
 
 
 def as_report(details: DataFrame, *extra: str) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfspark.sinks.exports import export_csv, export_parameters
 from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract
 
-SHELF_REVIEW = CheckForm(
+SHELF_AUDIT = CheckForm(
     creationdate=DateRange(date(2005, 11, 1), date(2018, 11, 1)),
     statusdate=DateRange(start=date(2016, 1, 1)),
     status=("S", "C", "SM"),
@@ -26,7 +26,7 @@ SHELF_REVIEW = CheckForm(
     media=range(1, 12),
 )
 STANDING_FORMS = {
-    "shelf_review": SHELF_REVIEW,
+    "shelf_audit": SHELF_AUDIT,
     "worn_out": CheckForm(filters=Rule.HEAVY_USE, limits=Limits(checkouts=150)),
     "newer_editions": CheckForm(filters=Rule.OLD_AND_OUT, flags=Rule.OLD_AND_OUT),
     "dusty_shelves": CheckForm(status="S", filters=Rule.INACTIVE, limits=Limits(idle_months=48)),
@@ -67,7 +67,7 @@ def collection_check_many_forms(
     Each form's report is exported to a folder of its own, and every form gets a parameter note,
     also one that selects nothing.
     """
-    answers = apply_forms(_details_with_use(Extract(spark, data_dir)), forms, as_of)
+    answers = apply_forms(catalogue.copy_details(Extract(spark, data_dir)), forms, as_of)
     report = materialize(catalogue.as_report(answers, "flag", "form"))
     folder = out_dir or new_folder(spark, "collection_checks")
     export_csv(report, f"{folder}/report", partition_by=["form"])
@@ -82,7 +82,7 @@ def collection_form_filter(
     out_dir: str | None = None,
     *,
     as_of: datetime = RUN_TIME,
-    form: CheckForm = SHELF_REVIEW,
+    form: CheckForm = SHELF_AUDIT,
 ) -> DataFrame:
     """Select and export copies by a form, without asking that their titles or codes exist."""
     copies = _copies_for(Extract(spark, data_dir), form.filters)
@@ -120,6 +120,12 @@ def weeding_flags_custom(
     )
 
 
+def last_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every copy its last use: the latest checkout in the log, or else its status date."""
+    tables = Extract(spark, data_dir)
+    return catalogue.with_last_circ(tables.copies, tables.txlog).select("item", "bid", "last_circ")
+
+
 def old_and_out(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, years: int = 10
 ) -> DataFrame:
@@ -161,9 +167,9 @@ def long_owned(
 def heavily_used(spark: SparkSession, data_dir: str, *, checkouts: int = 100) -> DataFrame:
     """Find copies likely to be worn out by at least ``checkouts`` loans, with what they cost."""
     tables = Extract(spark, data_dir)
-    worn = tables.copies.where(F.col("cumulativehistory") >= checkouts)
+    is_worn = weeding.passes(Rule.HEAVY_USE, Limits(checkouts=checkouts), RUN_TIME)
     titles = tables.titles.select("bid", null_if_empty("title").alias("title"))
-    return attach(worn, titles, "bid", "left").select(
+    return attach(tables.copies.where(is_worn), titles, "bid", "left").select(
         "item", "bid", "title", "branch", "cumulativehistory", "price"
     )
 
@@ -214,12 +220,8 @@ def weeding_conflicts(
     return shelves.weeding_conflicts(tables.copies, tables.holds, limits, as_of, rules)
 
 
-def _details_with_use(tables: Extract) -> DataFrame:
-    return catalogue.with_last_circ(catalogue.copy_details(tables), tables.txlog)
-
-
 def _checked(tables: Extract, form: CheckForm, as_of: datetime) -> DataFrame:
-    return catalogue.as_report(apply_form(_details_with_use(tables), form, as_of), "flag")
+    return catalogue.as_report(apply_form(catalogue.copy_details(tables), form, as_of), "flag")
 
 
 def _copies_for(tables: Extract, rules: Collection[Rule]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Summaries of the collection by branch and shelving area."""
 
 from datetime import datetime
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from shelfspark.reports.holds.rules import HoldRules
 AREA = ("branch", "location")
 QUARTERS = 4
 # Checkouts per copy and quarter from which demand is high, and below which it is low.
-HIGH_TURNOVER, LOW_TURNOVER = Decimal("1"), Decimal("0.6")
+HIGH_TURNOVER, LOW_TURNOVER = Fraction("1"), Fraction("0.6")
 # An area's turnover relative to its branch's, beyond which it has too few or too many copies.
-UNDERSTOCKED, OVERSTOCKED = Decimal("1.25"), Decimal("0.75")
+UNDERSTOCKED, OVERSTOCKED = Fraction("1.25"), Fraction("0.75")
 # Words in a status name that mark a copy as being with a patron, or as a problem.
 IN_USE_WORDS = ("checked out", "hold")
 PROBLEM_WORDS = ("missing", "lost", "search", "claims", "billed", "found")
@@ -51,30 +51,25 @@ def category_totals(report: DataFrame) -> DataFrame:
 def stock_bands(copies: DataFrame) -> DataFrame:
     """Each area's quarterly turnover, banded on its own and against the whole branch's."""
     branch = Window.partitionBy("branch")
-    circs, count = F.col("circs"), F.col("copies")
-    # The two turnovers, multiplied out so that comparing them is exact.
-    own = circs.cast("decimal(18,0)") * F.sum(count).over(branch)
-    branch_wide = count.cast("decimal(18,0)") * F.sum(circs).over(branch)
+    circs, count = F.col("circs").cast("decimal(18,0)"), F.col("copies").cast("decimal(18,0)")
+    turnover = (circs, QUARTERS * count)
+    relative = (circs * F.sum("copies").over(branch), count * F.sum("circs").over(branch))
     stock_level = first_match(
         [
-            (own > branch_wide * UNDERSTOCKED, "understocked"),
-            (own < branch_wide * OVERSTOCKED, "overstocked"),
+            (_excess(*relative, UNDERSTOCKED) > 0, "understocked"),
+            (_excess(*relative, OVERSTOCKED) < 0, "overstocked"),
         ],
         "balanced",
     )
+    is_busy, is_slow = _excess(*turnover, HIGH_TURNOVER) >= 0, _excess(*turnover, LOW_TURNOVER) < 0
     level = F.col("stock_level")
     return (
         copies.where(not_null(*AREA))
         .groupBy(*AREA)
         .agg(F.count("*").alias("copies"), F.sum(or_zero("circhistory")).alias("circs"))
-        .withColumns({"turnover": circs / (QUARTERS * count), "stock_level": stock_level})
-        .withColumn(
-            "turnover_band",
-            _band(
-                high=circs >= QUARTERS * count * HIGH_TURNOVER,
-                low=circs < QUARTERS * count * LOW_TURNOVER,
-            ),
-        )
+        .withColumn("turnover", F.col("circs") / (QUARTERS * F.col("copies")))
+        .withColumn("stock_level", stock_level)
+        .withColumn("turnover_band", _band(high=is_busy, low=is_slow))
         .withColumn("stock_band", _band(high=level == "understocked", low=level == "overstocked"))
     )
 
@@ -127,3 +122,8 @@ def weeding_conflicts(
 
 def _band(high: Column, low: Column) -> Column:
     return first_match([(high, "high"), (low, "low")])
+
+
+def _excess(numerator: Column, denominator: Column, limit: Fraction) -> Column:
+    """A whole number with the sign of ``numerator / denominator - limit``, so it is exact."""
+    return numerator * limit.denominator - denominator * limit.numerator

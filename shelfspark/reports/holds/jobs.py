@@ -66,6 +66,29 @@ def title_supply(
     return supply.demand_and_supply(Extract(spark, data_dir), rules)
 
 
+def holdable_items(
+    spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
+) -> DataFrame:
+    """List the copies that count as supply, to trace a title's figure back to the shelf."""
+    copies = Extract(spark, data_dir).copies.where(supply.is_holdable(rules))
+    return copies.select("item", "bid", "status", "media", "branch", "owningbranch")
+
+
+def open_orders(spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()) -> DataFrame:
+    """List the order lines that count as supply, with the copies that each still owes."""
+    lines = Extract(spark, data_dir).order_lines.where(supply.is_live_order(rules))
+    owed = supply.outstanding_copies().alias("outstanding")
+    return lines.select("bid", "vendorcode", "fund", "status", "statusdate", owed)
+
+
+def placeholder_only(
+    spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
+) -> DataFrame:
+    """Find delivered titles that nobody can borrow, because only the placeholder is entered."""
+    tables = Extract(spark, data_dir)
+    return supply.placeholder_titles(tables.order_lines, tables.copies, rules)
+
+
 def received_not_linked(
     spark: SparkSession,
     data_dir: str,
@@ -94,6 +117,14 @@ def hold_queue_positions(
     return queues.queue_positions(tables.holds, tables.copies, rules)
 
 
+def hold_pull_list(
+    spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
+) -> DataFrame:
+    """List the copies to fetch from the shelves, each for a different waiting patron."""
+    tables = Extract(spark, data_dir)
+    return queues.pull_list(tables.holds, tables.copies, rules)
+
+
 def approx_hold_wait_percentiles(
     spark: SparkSession,
     data_dir: str,

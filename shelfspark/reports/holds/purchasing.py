@@ -67,8 +67,8 @@ def allocate_copies(demand: DataFrame, budget: int, rules: HoldRules) -> DataFra
     copies = F.greatest(F.col("items") + F.col("added"), F.lit(1))
     exact_ratio = F.col("holds").cast("decimal(25,12)") / copies.cast("decimal(12,0)")
     contenders = running_total(
-        lifted.where(F.col("step") > 0).withColumns({"ratio": exact_ratio, "level": F.lit(level)}),
-        keys=["level"],
+        lifted.where(F.col("step") > 0).withColumn("ratio", exact_ratio),
+        keys=[],
         order=[F.desc("ratio"), "bid"],
         value=F.col("step"),
         running="asked_so_far",

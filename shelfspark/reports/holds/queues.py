@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import days_between, within
 from shelfspark.functions.text import has_text
 from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import number_rows
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.shortages import titles_with_format
-from shelfspark.reports.holds.supply import active_holds, holdable_per_title
+from shelfspark.reports.holds.supply import active_holds, holdable_per_title, is_holdable
 from shelfspark.sources.extract import Extract
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the rows.
@@ -20,8 +21,8 @@ PERCENTILE_ACCURACY = 1_000
 SKETCH_MERGE_GROUPS = 256
 
 
-def queue_positions(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> DataFrame:
-    """Each patron's ``place`` in a title's queue, and the ``turn`` of loans that reaches them.
+def waiting_patrons(holds: DataFrame, rules: HoldRules) -> DataFrame:
+    """Each waiting patron's ``place`` in a title's queue.
 
     A patron who queued twice keeps the earlier place; undated holds go to the back.
     """
@@ -31,15 +32,32 @@ def queue_positions(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> Da
         .groupBy("bid", "patronid")
         .agg(F.min("transdate").alias("placed_at"))
     )
-    queued = number_rows(waiting, ["bid"], [F.asc_nulls_last("placed_at"), "patronid"], "place")
+    order = [F.asc_nulls_last("placed_at"), "patronid"]
+    return number_rows(waiting, ["bid"], order, "place").drop("group_rows")
+
+
+def queue_positions(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> DataFrame:
+    """``waiting_patrons`` with the title's holdable ``items`` and the ``turn`` that serves them."""
     return (
-        attach(queued, holdable_per_title(copies, rules), "bid", "left")
+        attach(waiting_patrons(holds, rules), holdable_per_title(copies, rules), "bid", "left")
         .withColumn("turn", F.ceil(F.col("place") / F.col("items")))
         .fillna(0, "items")
         .select("bid", "patronid", "placed_at", "place", "items", "turn")
     )
 
 
+def pull_list(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> DataFrame:
+    """Give a title's n-th copy on the shelf, by barcode, to the n-th patron in its queue."""
+    on_shelf = copies.where(
+        is_holdable(rules) & F.col("status").isin(*rules.shelf_statuses) & not_null("bid")
+    ).select("bid", "branch", "location", "cn", "item")
+    return (
+        number_rows(on_shelf, ["bid"], ["item"], "place")
+        .join(waiting_patrons(holds, rules), ["bid", "place"])
+        .select("branch", "location", "cn", "item", "bid", "patronid", "placed_at")
+    )
+
+
 def wait_percentiles(tables: Extract, as_of: datetime, rules: HoldRules) -> DataFrame:
     """Per format, the number of active holds and estimated percentiles of the days waited."""
     waiting = active_holds(tables.holds, rules).where(within("transdate", end=as_of))
@@ -74,13 +92,14 @@ def most_held_titles(holds: DataFrame, one_in: int, rules: HoldRules) -> DataFra
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouped, so that no holds give no row: Spark cannot combine an empty set of sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_holds"),
     )
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
     return (
-        merged.where(F.col("total_holds") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_holds")
+        merged.select(F.inline(frequent), "total_holds")
         .toDF("bid", "holds", "total_holds")
         .where(F.col("holds") * one_in >= F.col("total_holds"))
     )

@@ -12,6 +12,7 @@ class HoldRules:
     # Copies that can fill a hold: on loan, on the hold shelf, in transit or on the shelf,
     # and those in process unless head office owns them.
     holdable_statuses: tuple[str, ...] = ("C", "CT", "H", "HT", "I", "IT", "IH", "S", "ST")
+    shelf_statuses: tuple[str, ...] = ("S", "ST")
     in_process_status: str = "SP"
     head_office: int = 13
     unholdable_media: tuple[int, ...] = (42, 43)

@@ -97,15 +97,12 @@ def compare_snapshots(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _demand(tables: Extract, rules: HoldRules) -> DataFrame:
-    """One row per reserved title, from one pass over each table."""
-    is_placeholder = F.col("item").startswith(rules.placeholder_prefix)
+    """One row per title with enough holds to be listed, from one pass over each table."""
     stock = tables.copies.groupBy("bid").agg(
         F.sum(F.when(supply.is_holdable(rules), 1)).alias("items"),
         F.max("creationdate").alias("newest_copy"),
         F.count("*").alias("all_copies"),
-        F.count_if(is_placeholder & F.col("status").isin(*rules.received_statuses)).alias(
-            "placeholders"
-        ),
+        F.count_if(supply.is_received_placeholder(rules)).alias("placeholders"),
     )
     received = supply.is_received(rules)
     orders = tables.order_lines.groupBy("bid").agg(
@@ -115,6 +112,7 @@ def _demand(tables: Extract, rules: HoldRules) -> DataFrame:
     )
     return (
         supply.holds_per_title(tables.holds, rules)
+        .where(F.col("holds") > rules.max_ratio)
         .join(titles_with_format(tables.titles, tables.code_lists), "bid")
         .join(stock, "bid", "left")
         .join(orders, "bid", "left")

@@ -1,16 +1,5 @@
-WITH lone_placeholders AS (
-    SELECT bid
-    FROM copies
-    GROUP BY bid
-    HAVING count(*) = 1 AND bool_or(item LIKE 'B%' AND status IN ('R', 'RC', 'RF'))
-), waiting AS (
-    SELECT bid, sum(unitsreceivedcount)::BIGINT AS pending
-    FROM {{received_lines}}
-    WHERE bid IN (SELECT bid FROM lone_placeholders)
-    GROUP BY bid
-)
 SELECT bid, author, title, isbn, format, holds, items,
        coalesce(nullif(ordered, 0), pending) AS on_order
 FROM {{title_demand}}
-LEFT JOIN waiting USING (bid)
+LEFT JOIN {{placeholder_only}} USING (bid)
 WHERE holds > 4 * greatest(1, coalesce(items, 0) + coalesce(ordered, 0) + coalesce(pending, 0))

@@ -1,5 +1 @@
-SELECT bid, sum(copycount::BIGINT - unitsreceivedcount)::BIGINT AS ordered
-FROM order_lines
-WHERE status IN ('N', 'O', 'O$', 'R', 'RC', 'RF', 'RG', 'RI', 'RN', 'RP')
-  AND fund NOT IN ('', '2017ALL')
-GROUP BY bid
+SELECT bid, sum(outstanding)::BIGINT AS ordered FROM {{open_orders}} GROUP BY bid

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import ColumnOrName, not_null
-from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import has_text
 from shelfspark.operators.joins import attach
 from shelfspark.reports.holds.rules import HoldRules
@@ -31,6 +30,12 @@ def is_holdable(rules: HoldRules) -> Column:
     )
 
 
+def is_received_placeholder(rules: HoldRules) -> Column:
+    """True for the stand-in copy of an order that has been received."""
+    is_placeholder = F.col("item").startswith(rules.placeholder_prefix)
+    return is_placeholder & F.col("status").isin(*rules.received_statuses)
+
+
 def is_live_order(rules: HoldRules) -> Column:
     """True for an order line whose missing copies are still expected."""
     open_fund = has_text("fund") & ~F.col("fund").isin(*rules.closed_funds)
@@ -106,3 +111,15 @@ def unlinked_deliveries(order_lines: DataFrame, copies: DataFrame, rules: HoldRu
     newest = copies.groupBy("bid").agg(F.max("creationdate").alias("newest_copy"))
     received = attach(order_lines.where(is_received(rules)), newest, "bid")
     return received.where(F.col("statusdate") > F.col("newest_copy"))
+
+
+def placeholder_titles(order_lines: DataFrame, copies: DataFrame, rules: HoldRules) -> DataFrame:
+    """Titles whose only copy is a received placeholder, with the copies delivered, ``pending``."""
+    lone_placeholder = (F.count("*") == 1) & F.bool_or(is_received_placeholder(rules))
+    titles = copies.groupBy("bid").agg(lone_placeholder.alias("lone")).where("lone")
+    return (
+        order_lines.where(is_received(rules))
+        .groupBy("bid")
+        .agg(F.sum("unitsreceivedcount").alias("pending"))
+        .join(titles, "bid", "left_semi")
+    )

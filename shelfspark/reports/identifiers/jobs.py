@@ -40,6 +40,14 @@ def isbn_match_counts(
     return lookup.match_counts(_entries(spark, tables, list_file), _tags(tables))
 
 
+def isbn_other_form_matches(
+    spark: SparkSession, data_dir: str, *, list_file: str | None = None
+) -> DataFrame:
+    """Catch what the literal check misses: mistyped ISBNs, and titles under the other form."""
+    tables = Extract(spark, data_dir)
+    return lookup.other_form_matches(_entries(spark, tables, list_file), _tags(tables))
+
+
 def isbn_list_holdings(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +68,11 @@ def isbn_list_holdings(
     return attach(found, holdings, "bid").select(*found.columns, "holds", "items", "on_order")
 
 
+def title_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every title's clean identifiers, for vendors to mark what the library already owns."""
+    return duplicates.title_identifiers(_tags(Extract(spark, data_dir)))
+
+
 def duplicate_title_groups(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:

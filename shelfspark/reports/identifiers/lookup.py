@@ -1,13 +1,14 @@
 """Finding the identifiers of a pasted list in the catalogue.
 
 A title matches when one of its identifier tags starts with the cleaned entry, because tags
-often carry a qualifier such as ``PBK``. There is no check-digit test and no conversion between
-ten and thirteen digits, so a cut-off entry matches whatever it begins.
+often carry a qualifier such as ``PBK``. The entry is taken literally, whatever its length, so a
+cut-off one matches whatever it begins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions import isbn
 from shelfspark.functions.text import has_text, identifier_characters
 from shelfspark.operators.joins import attach
 from shelfspark.operators.prefixes import explode_prefixes
@@ -24,8 +25,8 @@ def identifier_tags(title_tags: DataFrame, titles: DataFrame) -> DataFrame:
 
 def clean_entries(probes: DataFrame) -> DataFrame:
     """``row_no`` and the cleaned ``isbn`` of every list entry, empty if nothing is left."""
-    isbn = identifier_characters(F.coalesce("raw_isbn", F.lit("")))
-    return probes.select("row_no", isbn.alias("isbn"))
+    cleaned = identifier_characters(F.coalesce("raw_isbn", F.lit("")))
+    return probes.select("row_no", cleaned.alias("isbn"))
 
 
 def first_matches(entries: DataFrame, tags: DataFrame) -> DataFrame:
@@ -60,6 +61,26 @@ def match_counts(entries: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def other_form_matches(entries: DataFrame, tags: DataFrame) -> DataFrame:
+    """The entries shaped like an ISBN, and the lowest title catalogued under their other form.
+
+    An entry with a wrong check digit is probably mistyped, and is not converted.
+    """
+    entry = F.col("isbn")
+    checked = (
+        entries.where(isbn.is_isbn_shaped(entry))
+        .withColumn("check_digit_ok", isbn.has_right_check_digit(entry))
+        .withColumn("other_form", F.when(F.col("check_digit_ok"), isbn.other_form(entry)))
+    )
+    beginnings = F.array(*(F.substring("worddata", 1, length) for length in (10, 13)))
+    lowest = (
+        tags.withColumn("other_form", F.explode(beginnings))
+        .groupBy("other_form")
+        .agg(F.min("bid").alias("bid"))
+    )
+    return attach(checked, lowest, "other_form", "left").select(*checked.columns, "bid")
+
+
 def _candidates(entries: DataFrame, tags: DataFrame) -> DataFrame:
     """``bid`` with each beginning of its tags that an entry could equal, as ``isbn``."""
     leading_number = F.regexp_extract("worddata", "^[0-9X]+", 0).alias("number")

@@ -9,7 +9,7 @@ from shelfspark.defaults import RUN_TIME
 from shelfspark.operators.ordering import top_rows
 from shelfspark.reports.monitoring import alerts, runs
 from shelfspark.reports.monitoring.runs import MonitorRules
-from shelfspark.sinks.tables import publish_table
+from shelfspark.sinks.tables import gathered_by, publish_table
 from shelfspark.sinks.workspace import new_folder
 from shelfspark.sources.extract import Extract
 from shelfspark.sources.mailbox import read_exported_messages
@@ -59,7 +59,8 @@ def log_metrics(
         F.to_date("sent_at").alias("run_date"),
     )
     folder = out_dir or new_folder(spark, "log_metrics")
-    return publish_table(metrics, folder, partition_by=["run_date"]).drop("run_date")
+    stored = publish_table(gathered_by(metrics, "run_date"), folder, partition_by=["run_date"])
+    return stored.drop("run_date")
 
 
 def newest_threads(

@@ -14,6 +14,7 @@ from shelfspark.operators.timeline import first_event_after
 from shelfspark.reports.circulation.events import SCANS, is_type
 from shelfspark.reports.notices.pending import addressees, unprinted
 from shelfspark.reports.notices.rules import BILL, OVERDUE, NoticeRules
+from shelfspark.sinks.workspace import materialize
 
 LOAN_KEY = ["item", "patronid", "transdate"]
 
@@ -22,7 +23,7 @@ def overtaken_by_return(
     notices: DataFrame, txlog: DataFrame, as_of: datetime, rules: NoticeRules
 ) -> DataFrame:
     """Unsent overdue notices and bills whose copy has been scanned since the loan began."""
-    unsent = (
+    unsent = materialize(
         unprinted(notices, rules)
         .where(F.col("noticetype").isin(OVERDUE, BILL))
         .where(has_text("item", "patronid") & not_null("transdate"))

@@ -12,7 +12,7 @@ from shelfspark.reports.notices import follow_up, letters, pending, wording
 from shelfspark.reports.notices.letters import LETTER_KEY, LINE_ORDER
 from shelfspark.reports.notices.rules import NoticeRules, Stationery
 from shelfspark.sinks.exports import export_text
-from shelfspark.sinks.tables import publish_table
+from shelfspark.sinks.tables import gathered_by, publish_table
 from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract
 
@@ -81,7 +81,7 @@ def notice_backlog_batches(
     """After an outage, rebuild the batch of every missed working day. A rerun replaces them."""
     tables = Extract(spark, data_dir)
     return publish_table(
-        pending.backlog_batches(tables.notices, tables.patrons, rules),
+        gathered_by(pending.backlog_batches(tables.notices, tables.patrons, rules), "run_date"),
         out_dir or new_folder(spark, "notice_backlog"),
         partition_by=["run_date"],
     )
@@ -130,6 +130,13 @@ def notice_item_lines(
     return rows.select(*LETTER_KEY, "item", *texts)
 
 
+def unmailable_notices(
+    spark: SparkSession, data_dir: str, *, rules: NoticeRules = NoticeRules()
+) -> DataFrame:
+    """List the unsent notices that the letter run would drop or the post return, and why."""
+    return pending.unmailable(Extract(spark, data_dir), rules)
+
+
 def stale_notices(
     spark: SparkSession,
     data_dir: str,

@@ -5,14 +5,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.conditions import not_null
+from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.dates import next_working_day, within
 from shelfspark.functions.money import dollars, money_total
-from shelfspark.functions.text import empty_text_as_null, has_text
+from shelfspark.functions.text import empty_text_as_null, has_text, null_if_empty
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.notices.rules import LETTER_TYPES, NoticeRules
 from shelfspark.sources.extract import Extract
 
+POSTAL = ("street1", "city1", "zip1")
+NOTICE_CODES = {
+    "media": "media",
+    "location": "location",
+    "holdingbranch": "branch",
+    "noticebranch": "branch",
+}
 ADDRESS_FIELDS = ("name", "address1", "city", "zipcode")
 HOLDING_FIELDS = {f"holding_{field}": field for field in ADDRESS_FIELDS}
 SENDER_FIELDS = {f"sender_{field}": field for field in (*ADDRESS_FIELDS, "phone")}
@@ -90,6 +97,40 @@ def with_details(notices: DataFrame, tables: Extract, rules: NoticeRules) -> Dat
     return empty_text_as_null(with_sender(rows, tables.code_lists))
 
 
+def unmailable(tables: Extract, rules: NoticeRules) -> DataFrame:
+    """Unsent letter notices that cannot reach their patron, with the first ``reason`` found.
+
+    Borrower types that are meant to get no letters are left out.
+    """
+
+    def found(table: DataFrame, marker: str, *columns: str) -> DataFrame:
+        return table.select(*columns, F.lit(True).alias(marker))
+
+    patrons = tables.patrons.where(has_text("patronid"))
+    copies = tables.copies.where(has_text("item"))
+    rows = unsent_letter_notices(tables.notices, rules)
+    rows = attach(rows, found(patrons, "patron", "patronid", "bty", *POSTAL), "patronid", "left")
+    rows = attach(rows, found(copies, "copy", "item", "bid"), "item", "left")
+    rows = attach(rows, found(tables.titles, "title", "bid"), "bid", "left")
+    for column, kind in NOTICE_CODES.items():
+        listed = {f"{column}_code": "code"}
+        rows = with_code(rows, tables.code_lists, kind, column, "left", **listed)
+
+    reason = first_match(
+        [
+            *((F.isnull(marker), f"unknown {marker}") for marker in ("patron", "copy", "title")),
+            *((F.isnull(f"{column}_code"), f"unknown {column}") for column in NOTICE_CODES),
+            (F.isnull("bty"), "no borrower type"),
+            *((F.isnull(null_if_empty(column)), f"no {column}") for column in POSTAL),
+        ]
+    )
+    return (
+        rows.where(F.isnull("bty") | ~F.col("bty").isin(*rules.exempt_borrower_types))
+        .select("noticetype", "patronid", "item", "noticedate", reason.alias("reason"))
+        .where(not_null("reason"))
+    )
+
+
 def backlog_batches(notices: DataFrame, patrons: DataFrame, rules: NoticeRules) -> DataFrame:
     """The unsent letters by the ``run_date`` that should have printed them, with their totals."""
     letters = (

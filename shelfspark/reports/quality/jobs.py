@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.reports.quality import links, statuses
+from shelfspark.reports.quality import arrivals, links, statuses
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract
@@ -22,3 +22,8 @@ def copy_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the copies whose status contradicts their latest checkout or scan."""
     tables = Extract(spark, data_dir)
     return statuses.status_mismatches(tables.copies, tables.txlog)
+
+
+def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each branch's log rows arrive, to choose the streams' grace period."""
+    return arrivals.delay_profile(Extract(spark, data_dir).txlog)

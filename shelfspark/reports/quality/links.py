@@ -41,8 +41,9 @@ def link_findings(tables: Extract) -> DataFrame:
     used = reduce(DataFrame.unionByName, (_linking_values(tables, name) for name in LINKS))
     counted = used.groupBy("link", "target", "value").agg(F.count("*").alias("row_count"))
     state = first_match([(F.isnull("value"), BLANK), (F.col("exists"), LINKED)], ORPHAN)
+    targets = _targets(tables).withColumn("exists", F.lit(True))
     return (
-        counted.join(_targets(tables).withColumn("exists", F.lit(True)), ["target", "value"], "left")
+        counted.join(targets, ["target", "value"], "left")
         .withColumn("state", state)
         .groupBy("link", "state", F.when(F.col("state") == ORPHAN, F.col("value")).alias("value"))
         .agg(F.sum("row_count").alias("row_count"))

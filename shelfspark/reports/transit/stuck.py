@@ -15,6 +15,7 @@ from shelfspark.reports.circulation.events import SCANS
 from shelfspark.reports.holds import supply
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.transit.rules import TransitRules
+from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
 
 LIST_COLUMNS = (
@@ -43,8 +44,11 @@ def stuck_cases(tables: Extract, as_of: datetime, rules: TransitRules) -> DataFr
     Copies without a scan older than the limit drop out, as do those whose title, location,
     destination or owner is unknown.
     """
-    stuck = tables.copies.where(is_stuck(as_of, rules) & has_text("item")).withColumn(
-        "for_hold", F.col("status") == rules.for_hold_status
+    # Once written, the stuck copies have a known size: if they are few, the log is not shuffled.
+    stuck = materialize(
+        tables.copies.where(is_stuck(as_of, rules) & has_text("item"))
+        .withColumn("for_hold", F.col("status") == rules.for_hold_status)
+        .select("item", "for_hold", "bid", "cn", "price", "location", "branch", "owningbranch")
     )
     cases = attach(
         _with_destinations(stuck, tables.holds, rules),

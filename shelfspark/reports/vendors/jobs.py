@@ -1,12 +1,16 @@
 """Jobs about acquisitions spending."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.defaults import FUND_YEAR, RUN_TIME
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import month_of
+from shelfspark.functions.money import MONEY
+from shelfspark.reports.holds.rules import HoldRules
+from shelfspark.reports.holds.supply import holds_per_title
 from shelfspark.reports.vendors import ledger, spending
 from shelfspark.reports.vendors.spending import VendorRules
 from shelfspark.sinks.tables import publish_table
@@ -46,6 +50,30 @@ def fund_spending_rollup(
     return spending.fund_rollup(Extract(spark, data_dir).order_lines, rules)
 
 
+def order_line_amounts(
+    spark: SparkSession, data_dir: str, *, rules: VendorRules = VendorRules()
+) -> DataFrame:
+    """Show what every order line encumbers, has spent and still owes, to audit the totals."""
+    lines = spending.with_amounts(Extract(spark, data_dir).order_lines, rules)
+    amounts = (F.col(name).cast(MONEY) for name in ("encumbered", "spent"))
+    return lines.select("bid", "vendorcode", "fund", "status", *amounts, "outstanding")
+
+
+def late_orders_by_vendor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = RUN_TIME,
+    days: int = 90,
+    rules: VendorRules = VendorRules(),
+    hold_rules: HoldRules = HoldRules(),
+) -> DataFrame:
+    """Show which vendors to chase: orders open for over ``days``, and the holds they keep up."""
+    tables = Extract(spark, data_dir)
+    holds = holds_per_title(tables.holds, hold_rules)
+    return spending.late_orders(tables.order_lines, holds, as_of - timedelta(days=days), rules)
+
+
 def refresh_ledger(
     spark: SparkSession,
     data_dir: str,

@@ -6,14 +6,16 @@ are summed per vendor code before anything is joined, so a dominant vendor is on
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import first_match
+from shelfspark.functions.dates import within
 from shelfspark.functions.money import MONEY, money_total, or_zero
 from shelfspark.functions.text import has_text, null_if_empty
-from shelfspark.operators.joins import with_code
+from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.holds.supply import outstanding_copies
 from shelfspark.sources.literals import literal_rows
 
@@ -119,6 +121,34 @@ def fund_rollup(order_lines: DataFrame, rules: VendorRules) -> DataFrame:
     )
 
 
+def late_orders(
+    order_lines: DataFrame, holds_per_title: DataFrame, placed_before: datetime, rules: VendorRules
+) -> DataFrame:
+    """Per vendor family: old open lines that still owe copies, and the holds on their titles."""
+    per_title = (
+        with_amounts(order_lines, rules)
+        .where((F.col("outstanding") > 0) & within("statusdate", end=placed_before))
+        .groupBy(null_if_empty(vendor_family(rules)).alias("vendor"), "bid")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("outstanding").alias("outstanding"),
+            F.sum("encumbered").alias("encumbered"),
+            F.min("statusdate").alias("oldest"),
+        )
+    )
+    return (
+        attach(per_title, holds_per_title, "bid", "left")
+        .groupBy("vendor")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("outstanding").alias("outstanding"),
+            money_total("encumbered").alias("encumbered"),
+            F.min("oldest").alias("oldest"),
+            F.sum(or_zero("holds")).alias("holds"),
+        )
+    )
+
+
 def _per_code(order_lines: DataFrame, rules: VendorRules, per: Sequence[str] = ()) -> DataFrame:
     return (
         with_amounts(order_lines, rules)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfspark.sinks.versions import VERSION, VersionedFolder
 
@@ -14,9 +14,8 @@ MAX_LIVE_VERSIONS = 32
 class StoredTable:
     """A Parquet table in a ``VersionedFolder``.
 
-    ``partition_by`` gives each value its own subfolder. With ``order_by``, a version's files
-    hold the rows in that order (nulls last) when taken by name. Either way a large partition
-    is written by many tasks.
+    ``partition_by`` gives each value its own subfolder. With ``order_by``, every file is in that
+    order (nulls last), and the files of a replacement also follow each other by name.
     """
 
     def __init__(
@@ -39,7 +38,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan([self.versions.publish(self._writer(rows))]).drop(VERSION)
+        writer = self._writer(rows, in_order=bool(self.order_by))
+        return self._scan([self.versions.publish(writer)]).drop(VERSION)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, all of them or none."""
@@ -49,19 +49,25 @@ class StoredTable:
         """Add a stream's batch exactly once and return that batch as stored."""
         return self._scan([self.versions.publish_batch(self._writer(rows), batch_id)]).drop(VERSION)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def is_fragmented(self) -> bool:
+        """Tell whether so many additions have piled up that a replacement would pay."""
+        return len(self.versions.current()) > MAX_LIVE_VERSIONS
+
+    def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
-        if self.order_by:
-            rows = rows.orderBy(*self.partition_by, *map(F.asc_nulls_last, self.order_by))
-        elif self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *map(F.asc_nulls_last, self.order_by)]
+        if in_order:
+            rows = rows.orderBy(*order)
+        elif self.order_by:
+            rows = rows.sortWithinPartitions(*order)
         return rows.write.format("parquet").partitionBy(self.partition_by)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.versions.path)
+        schema = StructType([*self.schema, StructField(VERSION, StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names, VERSION)
 
 
@@ -97,10 +103,18 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key once. Repeating it changes nothing."""
         self.append(rows)
-        if len(self.versions.current()) > MAX_LIVE_VERSIONS:
+        if self.is_fragmented():
             self.replace(self.read())
 
 
+def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring scattered rows together before a partitioned write, for fewer and larger files.
+
+    Unlike a repartition, this still divides a large partition among many tasks.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def publish_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -33,7 +33,12 @@ class VersionedFolder:
         """Publish a stream's batch, unless an attempt before a restart already did."""
         tag = f"batch{batch_id}"
         attempts = (folder for folder in self._folders() if folder.endswith(f"-{tag}"))
-        return next(filter(self._is_complete, attempts), None) or self.publish(writer, tag)
+        published = next(filter(self._is_complete, attempts), None)
+        if published is None:
+            return self.publish(writer, tag)
+        # A stream saves its state only while the batch is computed, so a repeat must still run.
+        writer.format("noop").partitionBy([]).mode("append").save()
+        return published
 
     def current(self) -> list[str]:
         """The folders to read, oldest first: the last full version and all later ones."""

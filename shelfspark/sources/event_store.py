@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.conditions import first_match
+from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.text import empty_text_as_null
-from shelfspark.sinks.tables import KeyedTable, StoredTable
+from shelfspark.sinks.tables import KeyedTable, StoredTable, gathered_by
 from shelfspark.sources.schemas import SCHEMAS, conform
 
 EVENT = [name for name in SCHEMAS["txlog"].names if name != "loaded_at"]
 REQUIRED = ("item", "transactiontype", "systemtimestamp")
+NEW_EVENT, EARLIER_ARRIVAL = "event", "earlier_arrival"
 
 
 class EventStore:
     """Distinct log events in one folder per day, each with the time that it first arrived.
 
     A delivery adds its new events and touches nothing already stored, so late rows cost no
-    rewriting. If deliveries come out of order, an event's earlier arrival is noted in a small
-    entry of its own. Any delivery, finished or not, can be repeated.
+    rewriting. If deliveries come out of order, an event's earlier arrival is noted in an entry
+    of its own. Any delivery, finished or not, can be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,42 +31,33 @@ class EventStore:
             partition_by=["entry", "event_date"],
         )
         self._quarantine = KeyedTable(
-            spark, f"{path}/quarantine", f"{event}, loaded_at timestamp_ntz, reason string", log.names
+            spark,
+            f"{path}/quarantine",
+            f"{event}, loaded_at timestamp_ntz, reason string",
+            key=log.names,
         )
 
     def ingest(self, delivery: DataFrame) -> None:
         """Merge a delivery of log rows. Rows that lack a required value are quarantined."""
         reason = first_match((F.isnull(name), f"no {name}") for name in REQUIRED)
-        rows = empty_text_as_null(conform(delivery, "txlog")).withColumn("reason", reason)
-        self._quarantine.upsert(rows.where(F.col("reason").isNotNull()).distinct())
-
-        usable = rows.where(F.isnull("reason")).withColumn("event_date", F.to_date("systemtimestamp"))
-        days = usable.agg(F.collect_set("event_date")).first()[0]
-        known = self.read().where(F.col("event_date").isin(days))
-        # Structs compare null equal to null, as events must.
-        known = known.select(F.struct(*EVENT).alias("event"), F.col("first_loaded_at").alias("known"))
-        entry = first_match(
-            [(F.isnull("known"), "event"), (F.col("first_loaded_at") < F.col("known"), "earlier")]
-        )
-        self._entries.append(
-            usable.groupBy(F.struct(*EVENT).alias("event"))
-            .agg(F.min("loaded_at").alias("first_loaded_at"), F.min("event_date").alias("event_date"))
-            .join(known, "event", "left")
-            .select("event.*", "first_loaded_at", entry.alias("entry"), "event_date")
-            .where(F.col("entry").isNotNull())
+        rows = empty_text_as_null(conform(delivery, "txlog")).withColumns(
+            {"reason": reason, "event_date": F.to_date("systemtimestamp")}
         )
+        self._quarantine.upsert(rows.where(not_null("reason")).distinct())
+        entries = self._new_entries(rows.where(F.isnull("reason")))
+        self._entries.append(gathered_by(entries, "event_date"))
 
     def read(self) -> DataFrame:
         """All events. A filter on ``event_date`` reads the files of those days only."""
-        entries = self._entries.read().withColumn("event", F.struct(*EVENT))
+        entries = _with_event_key(self._entries.read())
         earlier = (
-            entries.where(F.col("entry") == "earlier")
+            entries.where(F.col("entry") == EARLIER_ARRIVAL)
             .groupBy("event_date", "event")
             .agg(F.min("first_loaded_at").alias("earlier"))
         )
         first_arrival = F.least("first_loaded_at", "earlier").alias("first_loaded_at")
         return (
-            entries.where(F.col("entry") == "event")
+            entries.where(F.col("entry") == NEW_EVENT)
             .join(earlier, ["event_date", "event"], "left")
             .select(*EVENT, first_arrival, "event_date")
         )
@@ -73,3 +65,28 @@ class EventStore:
     def quarantined(self) -> DataFrame:
         """The distinct unusable rows, each with its ``reason``."""
         return self._quarantine.read()
+
+    def _new_entries(self, rows: DataFrame) -> DataFrame:
+        """Compare usable rows with what is stored for their own days."""
+        days = rows.agg(F.collect_set("event_date")).first()[0]
+        stored = _with_event_key(self.read().where(F.col("event_date").isin(days)))
+        known = stored.select("event_date", "event", F.col("first_loaded_at").alias("known_since"))
+        entry = first_match(
+            [
+                (F.isnull("known_since"), NEW_EVENT),
+                (F.col("first_loaded_at") < F.col("known_since"), EARLIER_ARRIVAL),
+            ]
+        )
+        return (
+            _with_event_key(rows)
+            .groupBy("event_date", "event")
+            .agg(F.min("loaded_at").alias("first_loaded_at"))
+            .join(known, ["event_date", "event"], "left")
+            .select("event.*", "first_loaded_at", entry.alias("entry"), "event_date")
+            .where(not_null("entry"))
+        )
+
+
+def _with_event_key(rows: DataFrame) -> DataFrame:
+    """Add the event as one struct, in which null equals null."""
+    return rows.withColumn("event", F.struct(*EVENT))

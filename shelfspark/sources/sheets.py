@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a text file as ``value``, blank ones too, with its ``row_no`` from 1.
 
     A large file is read in parallel; a line's position follows from its block's offset and its
-    place within the block.
+    place within the block. The files of a folder count as one, in the order of their names.
     """
     lines = spark.read.text(path).select(
         "value",
@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
-    return number_rows(lines, ["file"], ["block", "place"], "row_no").select("row_no", "value")
+    return number_rows(lines, [], ["file", "block", "place"], "row_no").select("row_no", "value")
 
 
 def read_identifier_list(spark: SparkSession, path: str) -> DataFrame:

@@ -153,7 +153,8 @@ class PatronVisits:
 
     An institution's card can keep one visit going all day, so the state holds only a visit's
     first and last time. The checkouts themselves go to a journal, from which the distinct items
-    are counted by an ordinary parallel aggregation once the visit has closed.
+    are counted by an ordinary parallel aggregation once the visit has closed. Now and then the
+    journal is cut back to the checkouts of open visits.
     """
 
     VISIT_KEY = ("patronid", "branch", "started_at", "ended_at")
@@ -186,33 +187,42 @@ class PatronVisits:
         entries = closed.select(*self.VISIT_KEY).unionByName(
             checkouts.select("patronid", "branch", "item", "lent_at"), allowMissingColumns=True
         )
-        run_available(self._spark, self._folder, visits=entries.writeStream.foreachBatch(self._store))
+        writer = entries.writeStream.foreachBatch(self._store)
+        run_available(self._spark, self._folder, visits=writer)
 
     def read(self) -> DataFrame:
         """The finished visits. A heartbeat finishes the last ones of a log that has ended."""
         return self._visits.read()
 
     def _store(self, entries: DataFrame, batch_id: int) -> None:
-        closed = self._journal.append_batch(entries, batch_id).where(not_null("started_at"))
-        first, last = closed.agg(F.min("started_at"), F.max("ended_at")).first()
-        if first is None:
-            return
-        # Two visits are more than a pause apart, so they never share a slot of that length.
-        slots = closed.select(
-            *self.VISIT_KEY,
-            F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at"))).alias("slot"),
-        )
-        checkouts = (
-            self._journal.read()
-            .where(F.col("lent_at").between(wall_clock(first), wall_clock(last)))
-            .select("patronid", "branch", "item", self._slot("lent_at").alias("slot"))
-        )
-        visits = (
-            attach(checkouts, slots, ["patronid", "branch", "slot"])
-            .groupBy(*self.VISIT_KEY)
-            .agg(F.count_distinct(null_if_empty("item")).alias("items"))
+        batch = self._journal.append_batch(entries, batch_id)
+        journal = self._journal.read()
+        first, last = batch.agg(F.min("started_at"), F.max("ended_at")).first()
+        if first is not None:
+            in_period = journal.where(F.col("lent_at").between(wall_clock(first), wall_clock(last)))
+            visits = (
+                self._join_visits(in_period.drop("started_at", "ended_at"), batch, "inner")
+                .groupBy(*self.VISIT_KEY)
+                .agg(F.count_distinct(null_if_empty("item")).alias("items"))
+            )
+            self._visits.append_batch(visits, batch_id)
+        if self._journal.is_fragmented():
+            checkouts = journal.where(not_null("lent_at"))
+            self._journal.replace(self._join_visits(checkouts, journal, "left_anti"))
+
+    def _join_visits(self, checkouts: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+        """Join each checkout to the closed visit, among journal entries, that it belongs to.
+
+        Two visits are more than a pause apart, so they never share a time slot of that length.
+        """
+        slots = F.sequence(self._slot("started_at"), self._slot("ended_at"))
+        visits = entries.where(not_null("started_at")).select(*self.VISIT_KEY)
+        return attach(
+            checkouts.withColumn("slot", self._slot("lent_at")),
+            visits.withColumn("slot", F.explode(slots)),
+            ["patronid", "branch", "slot"],
+            how,
         )
-        self._visits.append_batch(visits, batch_id)
 
     def _slot(self, time: str) -> Column:
         length = self._pause // timedelta(microseconds=1)

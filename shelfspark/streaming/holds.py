@@ -22,8 +22,8 @@ from shelfspark.streaming.feeds import Inbox, run_available
 class HoldPressure:
     """Keeps a live list of the titles with too many active holds per holdable copy.
 
-    The state is one counter per reserved title. A title's copies are counted again whenever it
-    gets a new hold, so it can also leave the list.
+    The state is one counter per reserved title. A title is rated against the current copies
+    whenever it gets a new hold, so it can also leave the list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: HoldRules = HoldRules()):
@@ -37,6 +37,7 @@ class HoldPressure:
             tables.titles.select("bid")
             .join(supply.holdable_per_title(tables.copies, self._rules), "bid", "left")
             .fillna(0, "items")
+            .persist()
         )
 
         def update(changed: DataFrame, _: int) -> None:
@@ -49,7 +50,10 @@ class HoldPressure:
             .agg(F.count("*").alias("holds"), F.max("transdate").alias("latest_hold"))
         )
         writer = demand.writeStream.outputMode("update").foreachBatch(update)
-        run_available(self._spark, self._folder, titles=writer)
+        try:
+            run_available(self._spark, self._folder, titles=writer)
+        finally:
+            stock.unpersist()
 
     def read(self) -> DataFrame:
         """The titles that are above the general limit now."""

@@ -8,13 +8,13 @@ from shelfspark.streaming.feeds import Inbox, run_available
 
 
 class LiveAlerts:
-    """Judges each arriving log message once, replies included, and files its alerts by date."""
+    """Checks each arriving log message once, replies included, and files its alerts by date."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: MonitorRules = MonitorRules()):
         self._spark, self._folder, self._rules = spark, folder, rules
 
     def run(self, inbox: Inbox) -> None:
-        """Judge the messages that have arrived."""
+        """Check the messages that have arrived."""
         logs = log_messages(inbox.stream(self._spark, "monitor_messages"), self._rules)
         alerts = raise_alerts(parse_logs(logs, self._rules), self._rules)
         writer = alerts.writeStream.format("parquet").partitionBy("alert_date")

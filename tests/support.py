@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfspark.sources.schemas import SCHEMAS
 
@@ -38,6 +39,18 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of tuples, built through Arrow so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action, with adaptive execution's changes."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows with the declared schema. Absent columns are null; times may be ISO text."""
     schema = to_arrow_schema(SCHEMAS[table])
@@ -78,9 +91,9 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
-    return in_order((frame.select(*columns) if columns else frame).collect())
+    return in_order((result.select(*columns) if columns else result).collect())
 
 
 def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -> None:
@@ -91,12 +104,12 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     expected = run_sql(data_dir, sql)
     types = [SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types, strict=True))
+    assert_same_rows(result.collect(), expected.fetchall())
 
 
 def written_text(folder: Path | str) -> str:
