@@ -42,15 +42,18 @@ def learned_mail_volume_limits(
     volume = F.greatest("volume", F.lit(SMALLEST_VOLUME))
 
     rough_levels = _medians(past, MAILER, volume, "level")
-    factors = _medians(
-        attach(past, rough_levels, MAILER), WEEKDAY, volume / F.col("level"), "factor"
-    )
-    factors = materialize(factors)
-    levels = _medians(attach(past, factors, WEEKDAY), MAILER, volume / F.col("factor"), "level")
-    usual_levels = _medians(rough_levels, ["kind"], F.col("level"), "usual_level")
+    with_levels = attach(past, rough_levels, MAILER)
+    # Two kinds of run make at most fourteen factors and two usual levels.
+    factors = _medians(with_levels, WEEKDAY, volume / F.col("level"), "factor")
+    factors = F.broadcast(materialize(factors))
+    usual_levels = F.broadcast(_medians(rough_levels, ["kind"], F.col("level"), "usual_level"))
+    levels = _medians(past.join(factors, WEEKDAY), MAILER, volume / F.col("factor"), "level")
 
-    new = attach(runs.where(within("sent_at", start=cutoff)), levels, MAILER, "left")
-    new = attach(attach(new, factors, WEEKDAY, "left"), usual_levels, "kind", "left")
+    new = (
+        attach(runs.where(within("sent_at", start=cutoff)), levels, MAILER, "left")
+        .join(factors, WEEKDAY, "left")
+        .join(usual_levels, "kind", "left")
+    )
     expected = F.coalesce("level", "usual_level", F.lit(1.0)) * F.coalesce("factor", F.lit(1.0))
     alert = first_match(
         [

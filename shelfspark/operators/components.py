@@ -3,7 +3,7 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import attach
@@ -13,15 +13,18 @@ from shelfspark.sinks.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(node, other)``; return ``(node, component)``.
 
-    In each pass every node merges into the neighbour with the lowest hash, which removes a
-    constant share of the nodes whatever the graph's shape. Even one long chain therefore takes
-    a logarithmic number of passes, each on fewer edges than the last. A component's label is
-    one of its nodes, not necessarily the lowest. Nodes linked only to themselves are left out.
+    In each pass every node merges towards its lowest-ranked neighbour. The first pass ranks nodes
+    by number, which collapses stars around a low number at once. Later passes rank them by a new
+    hash, which removes a constant share of the nodes whatever the graph's shape. Even one long
+    chain therefore takes a logarithmic number of passes, each on fewer edges than the last.
+
+    A component's label is one of its nodes, not necessarily the lowest. Nodes linked only to
+    themselves are left out.
     """
     merges = []
     remaining = materialize(_both_ways(edges))
     while not remaining.isEmpty():
-        merged_into = materialize(_lowest_neighbours(remaining, seed=len(merges)))
+        merged_into = materialize(_merge_targets(remaining, seed=len(merges)))
         merges.append(merged_into)
         remaining = materialize(_contract(remaining, merged_into))
 
@@ -39,12 +42,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(forth, back))).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str):
-        return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("id"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the node ``into`` which it merges: two steps down the ranks."""
+
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
+        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
     lowest = F.min(F.least(ranked("node"), ranked("other")))
-    return edges.groupBy("node").agg(lowest["id"].alias("into"))
+    step = edges.groupBy("node").agg(lowest["id"].alias("via"))
+    return attach(step, step.toDF("via", "into"), "via").select("node", "into")
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:

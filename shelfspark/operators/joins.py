@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfspark.functions.text import has_text, null_if_empty
+from shelfspark.sinks.workspace import file_size
+
+MAX_BROADCAST_FILES = 32
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 _KEY_HASH = "_key_hash"
 _PLAIN_NUMBER = r"^(0|-?[1-9][0-9]*)\z"
@@ -29,6 +33,18 @@ def attach(
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table, as read from files, for broadcast if their size proves it small.
+
+    Any other table is returned as it is, to be joined by a shuffle.
+    """
+    files = table.inputFiles()
+    if not 0 < len(files) <= MAX_BROADCAST_FILES:
+        return table
+    size = sum(file_size(table.sparkSession, name) for name in files)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def with_code(
     rows: DataFrame,
     code_lists: DataFrame,
@@ -44,6 +60,6 @@ def with_code(
     """
     code, code_type = F.col("code"), rows.schema[column].dataType
     well_formed = has_text(code) if isinstance(code_type, StringType) else code.rlike(_PLAIN_NUMBER)
-    listed = code_lists.where((F.col("kind") == kind) & well_formed)
+    listed = broadcast_if_small(code_lists).where((F.col("kind") == kind) & well_formed)
     looked_up = [null_if_empty(field).alias(name) for name, field in fields.items()]
     return rows.join(listed.select(code.try_cast(code_type).alias(column), *looked_up), column, how)

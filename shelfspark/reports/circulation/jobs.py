@@ -18,6 +18,7 @@ from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import new_folder
 from shelfspark.sources.extract import Extract
 
+# The daily runs around the last New Year, one of which was repeated.
 NEW_YEAR_RUNS = (date(2018, 12, 30), date(2019, 1, 1), date(2019, 1, 3), date(2019, 1, 1))
 
 

@@ -50,10 +50,11 @@ def top_titles(
 ) -> DataFrame:
     """Each branch's most borrowed catalogue titles, with the number of copies kept there."""
     loans = checkouts.select(F.col("envbranch").alias("branch"), "item", "systemtimestamp")
+    per_copy = loans.distinct().groupBy("branch", "item").count()
     borrowed = (
-        attach(loans.distinct(), copies.select("item", "bid"), "item")
+        attach(per_copy, copies.select("item", "bid"), "item")
         .groupBy("branch", "bid")
-        .agg(F.count("*").alias("checkouts"))
+        .agg(F.sum("count").alias("checkouts"))
         .join(catalogue_titles(titles).select("bid", "title"), "bid")
     )
     kept = copies.groupBy("branch", "bid").agg(F.count("*").alias("local_copies"))

@@ -196,7 +196,7 @@ def flag_categories(
 
 def stock_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band each branch's shelving areas as high or low demand, by turnover and by stock level."""
-    return shelves.stock_bands(Extract(spark, data_dir).copies)
+    return shelves.demand_bands(shelves.area_turnover(Extract(spark, data_dir).copies))
 
 
 def collection_age_profile(

@@ -19,7 +19,7 @@ from shelfspark.reports.holds.rules import HoldRules
 AREA = ("branch", "location")
 QUARTERS = 4
 # Checkouts per copy and quarter from which demand is high, and below which it is low.
-HIGH_TURNOVER, LOW_TURNOVER = Fraction("1"), Fraction("0.6")
+HIGH_TURNOVER, LOW_TURNOVER = 1.0, 0.6
 # An area's turnover relative to its branch's, beyond which it has too few or too many copies.
 UNDERSTOCKED, OVERSTOCKED = Fraction("1.25"), Fraction("0.75")
 # Words in a status name that mark a copy as being with a patron, or as a problem.
@@ -48,29 +48,41 @@ def category_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def stock_bands(copies: DataFrame) -> DataFrame:
-    """Each area's quarterly turnover, banded on its own and against the whole branch's."""
+def area_turnover(copies: DataFrame) -> DataFrame:
+    """Each area's quarterly ``turnover``, and its ``stock_level`` relative to the whole branch."""
     branch = Window.partitionBy("branch")
-    circs, count = F.col("circs").cast("decimal(18,0)"), F.col("copies").cast("decimal(18,0)")
-    turnover = (circs, QUARTERS * count)
-    relative = (circs * F.sum("copies").over(branch), count * F.sum("circs").over(branch))
+    circs, count = F.col("circs"), F.col("copies")
+
+    def above(limit: Fraction) -> Column:
+        """Has the sign of the turnovers' ratio less ``limit``, and is exact."""
+        own = circs.cast("decimal(18,0)") * F.sum(count).over(branch)
+        branch_wide = count.cast("decimal(18,0)") * F.sum(circs).over(branch)
+        return own * limit.denominator - branch_wide * limit.numerator
+
     stock_level = first_match(
-        [
-            (_excess(*relative, UNDERSTOCKED) > 0, "understocked"),
-            (_excess(*relative, OVERSTOCKED) < 0, "overstocked"),
-        ],
+        [(above(UNDERSTOCKED) > 0, "understocked"), (above(OVERSTOCKED) < 0, "overstocked")],
         "balanced",
     )
-    is_busy, is_slow = _excess(*turnover, HIGH_TURNOVER) >= 0, _excess(*turnover, LOW_TURNOVER) < 0
-    level = F.col("stock_level")
     return (
         copies.where(not_null(*AREA))
         .groupBy(*AREA)
         .agg(F.count("*").alias("copies"), F.sum(or_zero("circhistory")).alias("circs"))
-        .withColumn("turnover", F.col("circs") / (QUARTERS * F.col("copies")))
-        .withColumn("stock_level", stock_level)
-        .withColumn("turnover_band", _band(high=is_busy, low=is_slow))
-        .withColumn("stock_band", _band(high=level == "understocked", low=level == "overstocked"))
+        .withColumns({"turnover": circs / (QUARTERS * count), "stock_level": stock_level})
+    )
+
+
+def demand_bands(areas: DataFrame) -> DataFrame:
+    """Band ``turnover`` and ``stock_level``, from whatever source, as high or low demand."""
+
+    def band(high: Column, low: Column) -> Column:
+        return first_match([(high, "high"), (low, "low")])
+
+    turnover, level = F.col("turnover"), F.col("stock_level")
+    return areas.withColumns(
+        {
+            "turnover_band": band(turnover >= HIGH_TURNOVER, turnover < LOW_TURNOVER),
+            "stock_band": band(level == "understocked", level == "overstocked"),
+        }
     )
 
 
@@ -118,12 +130,3 @@ def weeding_conflicts(
     return attach(holdable.where(is_idle), titles_at_risk, "bid").select(
         "item", "bid", "branch", "holds", "remaining", "conflict"
     )
-
-
-def _band(high: Column, low: Column) -> Column:
-    return first_match([(high, "high"), (low, "low")])
-
-
-def _excess(numerator: Column, denominator: Column, limit: Fraction) -> Column:
-    """A whole number with the sign of ``numerator / denominator - limit``, so it is exact."""
-    return numerator * limit.denominator - denominator * limit.numerator

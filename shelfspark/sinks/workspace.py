@@ -53,6 +53,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The length of a file in bytes."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

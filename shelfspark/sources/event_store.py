@@ -11,6 +11,7 @@ from shelfspark.sources.schemas import SCHEMAS, conform
 EVENT = [name for name in SCHEMAS["txlog"].names if name != "loaded_at"]
 REQUIRED = ("item", "transactiontype", "systemtimestamp")
 NEW_EVENT, EARLIER_ARRIVAL = "event", "earlier_arrival"
+_KEY = ["event_date", "event"]
 
 
 class EventStore:
@@ -50,17 +51,13 @@ class EventStore:
     def read(self) -> DataFrame:
         """All events. A filter on ``event_date`` reads the files of those days only."""
         entries = _with_event_key(self._entries.read())
-        earlier = (
-            entries.where(F.col("entry") == EARLIER_ARRIVAL)
-            .groupBy("event_date", "event")
-            .agg(F.min("first_loaded_at").alias("earlier"))
-        )
-        first_arrival = F.least("first_loaded_at", "earlier").alias("first_loaded_at")
-        return (
-            entries.where(F.col("entry") == NEW_EVENT)
-            .join(earlier, ["event_date", "event"], "left")
-            .select(*EVENT, first_arrival, "event_date")
-        )
+        events = entries.where(F.col("entry") == NEW_EVENT)
+        earlier = entries.where(F.col("entry") == EARLIER_ARRIVAL)
+        if not earlier.isEmpty():
+            earliest = earlier.groupBy(*_KEY).agg(F.min("first_loaded_at").alias("earliest"))
+            events = events.join(earliest, _KEY, "left")
+            events = events.withColumn("first_loaded_at", F.least("first_loaded_at", "earliest"))
+        return events.select(*EVENT, "first_loaded_at", "event_date")
 
     def quarantined(self) -> DataFrame:
         """The distinct unusable rows, each with its ``reason``."""
@@ -70,7 +67,7 @@ class EventStore:
         """Compare usable rows with what is stored for their own days."""
         days = rows.agg(F.collect_set("event_date")).first()[0]
         stored = _with_event_key(self.read().where(F.col("event_date").isin(days)))
-        known = stored.select("event_date", "event", F.col("first_loaded_at").alias("known_since"))
+        known = stored.select(*_KEY, F.col("first_loaded_at").alias("known_since"))
         entry = first_match(
             [
                 (F.isnull("known_since"), NEW_EVENT),
@@ -79,9 +76,9 @@ class EventStore:
         )
         return (
             _with_event_key(rows)
-            .groupBy("event_date", "event")
+            .groupBy(*_KEY)
             .agg(F.min("loaded_at").alias("first_loaded_at"))
-            .join(known, ["event_date", "event"], "left")
+            .join(known, _KEY, "left")
             .select("event.*", "first_loaded_at", entry.alias("entry"), "event_date")
             .where(not_null("entry"))
         )
