@@ -5,32 +5,43 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from shelfspark.plans.catalog import all_jobs
 from shelfspark.plans.morning import MorningRun
 from shelfspark.plans.settings import Settings
 from shelfspark.session import build_session
-from shelfspark.sources.schemas import SchemaError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the morning's jobs. Repeating a command finishes whatever it left undone."""
-    parser = argparse.ArgumentParser(prog="shelfspark", description=main.__doc__)
-    parser.add_argument("jobs", nargs="*", help="the jobs to run (default: all)")
+    """Run jobs and record their outcomes. Repeating a command finishes what it left undone."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        toml = options.settings.read_text(encoding="utf-8") if options.settings else ""
+        settings = Settings.from_toml(toml)
+        spark = build_session(options.master)
+        run = MorningRun(spark, options.input, options.output, options.run_time, settings)
+        record = run.attempt(options.jobs, options.stop_after)
+    except ValueError as error:
+        parser.exit(2, f"nothing was run: {error}\n")
+    record.orderBy("attempt", "job").show(len(all_jobs()), truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    purposes = (f"  {name}\n    {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items())
+    parser = argparse.ArgumentParser(
+        prog="shelfspark",
+        description=main.__doc__,
+        epilog="\n".join(["jobs:", *purposes]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("jobs", nargs="*", help="the jobs to run (default: the morning's eight)")
     parser.add_argument("--input", required=True, help="the folder of input tables")
     parser.add_argument("--output", required=True, help="the folder for outputs and the record")
     parser.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="ISO 8601")
     parser.add_argument("--settings", type=Path, help="a TOML file of codes, limits and wording")
     parser.add_argument("--stop-after", type=int, metavar="N", help="run at most N jobs")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    options = parser.parse_args(arguments)
-
-    settings = Settings.from_toml(options.settings.read_text("utf-8") if options.settings else "")
-    spark = build_session(options.master)
-    run = MorningRun(spark, options.input, options.output, options.run_time, settings)
-    try:
-        record = run.attempt(options.jobs, options.stop_after)
-    except SchemaError as error:
-        parser.exit(2, f"unusable input: {error}\n")
-    record.orderBy("attempt", "job").show(truncate=False)
+    return parser
 
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.conditions import not_null
 from shelfspark.operators.joins import attach
 
 
@@ -43,12 +44,15 @@ def first_event_after(
 ) -> DataFrame:
     """As-of join: add the key's earliest ``event_time`` after each row's ``time``, or null.
 
-    With ``inclusive``, an event at the very same time counts. Keys and times may not be null.
+    With ``inclusive``, an event at the same time counts. Rows without a key or time drop out.
     """
     relevant = attach(events, rows.select(*keys).distinct(), keys, "left_semi")
     instants = relevant.select(*keys, event_time).distinct().withColumn(time, F.col(event_time))
-    timeline = rows.unionByName(instants, allowMissingColumns=True).withColumns(
-        {"_day": F.to_date(time), "_is_event": F.col(event_time).isNotNull()}
+    # Left to infer the filter, Spark would add it to one use only and scan the events twice.
+    timeline = (
+        rows.unionByName(instants, allowMissingColumns=True)
+        .withColumns({"_day": F.to_date(time), "_is_event": F.col(event_time).isNotNull()})
+        .where(not_null(*keys, "_day"))
     )
 
     later_days = (

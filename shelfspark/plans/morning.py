@@ -1,25 +1,16 @@
-"""The morning run: the eight routine jobs, with a record that lets a stopped run resume."""
+"""The morning run: the routine jobs, with a record that lets a stopped run resume."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import RUN_TIME
+from shelfspark.plans.catalog import all_jobs, job_options, run_job
 from shelfspark.plans.settings import Settings
-from shelfspark.reports.circulation.jobs import circ_trends
-from shelfspark.reports.collection.jobs import collection_check
-from shelfspark.reports.holds.jobs import high_holds
-from shelfspark.reports.identifiers.jobs import check_isbns
-from shelfspark.reports.monitoring.jobs import monitor_alerts
-from shelfspark.reports.notices.jobs import notice_letters
-from shelfspark.reports.transit.jobs import long_in_transit
-from shelfspark.reports.vendors.jobs import refresh_ledger
 from shelfspark.sinks.tables import StoredTable
 from shelfspark.sinks.workspace import new_folder
 from shelfspark.sources.extract import Extract
@@ -27,55 +18,23 @@ from shelfspark.sources.literals import literal_rows
 
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
-
-@dataclass(frozen=True)
-class Job:
-    """A function of session, input folder and output folder, and the tables that it reads."""
-
-    run: Callable[[SparkSession, str, str], DataFrame]
-    reads: tuple[str, ...]
-
-
-def morning_jobs(as_of: datetime, settings: Settings) -> dict[str, Job]:
-    """The jobs by name, most urgent first."""
-    return {
-        "circ_trends": Job(
-            partial(circ_trends, start=settings.history_start, end=as_of, rules=settings.traffic),
-            ("txlog",),
-        ),
-        "notice_letters": Job(
-            partial(
-                notice_letters, as_of=as_of, rules=settings.notices, stationery=settings.stationery
-            ),
-            ("notices", "patrons", "copies", "titles", "code_lists"),
-        ),
-        "monitor_alerts": Job(
-            partial(monitor_alerts, as_of=as_of, rules=settings.monitoring),
-            ("monitor_messages",),
-        ),
-        "long_in_transit": Job(
-            partial(long_in_transit, as_of=as_of, rules=settings.transit),
-            ("copies", "txlog", "holds", "titles", "code_lists"),
-        ),
-        "high_holds": Job(
-            partial(high_holds, as_of=as_of, rules=settings.holds),
-            ("titles", "holds", "copies", "order_lines", "code_lists"),
-        ),
-        "refresh_ledger": Job(
-            partial(
-                refresh_ledger,
-                as_of=as_of,
-                fund_prefix=settings.fund_prefix,
-                rules=settings.vendors,
-            ),
-            ("vendor_ledger", "order_lines", "code_lists"),
-        ),
-        "check_isbns": Job(check_isbns, ("isbn_probes", "title_tags", "titles")),
-        "collection_check": Job(
-            partial(collection_check, as_of=as_of, form=settings.collection),
-            ("copies", "titles", "txlog", "code_lists"),
-        ),
-    }
+# The routine jobs, most urgent first, with the tables that each one reads.
+ROUTINE = {
+    "circ_trends": ("txlog",),
+    "notice_letters": ("notices", "patrons", "copies", "titles", "code_lists"),
+    "monitor_alerts": ("monitor_messages",),
+    "long_in_transit": ("copies", "txlog", "holds", "titles", "code_lists"),
+    "high_holds": ("titles", "holds", "copies", "order_lines", "code_lists"),
+    "refresh_ledger": ("vendor_ledger", "order_lines", "code_lists"),
+    "check_isbns": ("isbn_probes", "title_tags", "titles"),
+    "collection_check": ("copies", "titles", "txlog", "code_lists"),
+}
+# The job options that name a file to read in place of a table.
+TABLE_SUBSTITUTES = {
+    "monitor_messages": "exported_messages",
+    "vendor_ledger": "ledger_sheet",
+    "isbn_probes": "list_file",
+}
 
 
 class MorningRun:
@@ -90,7 +49,8 @@ class MorningRun:
         settings: Settings = Settings(),
     ):
         self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
-        self.jobs = morning_jobs(as_of, settings)
+        self._as_of, self._settings = as_of, settings
+        self._jobs = all_jobs()
         self._record = StoredTable(
             spark,
             f"{out_dir}/run_record/run_time={as_of:%Y%m%dT%H%M%S}",
@@ -100,19 +60,17 @@ class MorningRun:
     def attempt(
         self, names: Sequence[str] = (), stop_after: int | None = None, side_by_side: int = 4
     ) -> DataFrame:
-        """Run the named jobs, or all, that are not finished yet; return ``finished()``.
+        """Run the named jobs, or the routine ones, unless finished; return ``finished()``.
 
-        Nothing is written unless all of their inputs are fit. A job that fails is recorded and
-        does not hold up the others; its error is raised once they are done.
+        Nothing is written unless the settings and the routine jobs' inputs are fit. A job that
+        fails is recorded and does not hold up the others; its error is raised once they are done.
         """
-        unknown = [name for name in names if name not in self.jobs]
-        if unknown:
-            raise ValueError(f"unknown jobs {unknown}; choose from {list(self.jobs)}")
+        if unknown := [name for name in (*names, *self._settings.jobs) if name not in self._jobs]:
+            raise ValueError(f"there is no job called {', '.join(unknown)}")
         finished_job = F.when(F.col("outcome") == FINISHED, F.col("job"))
         done, attempts = self.history().agg(F.collect_set(finished_job), F.max("attempt")).first()
-        unfinished = [name for name in dict.fromkeys(names or self.jobs) if name not in done]
-        tables = Extract(self._spark, self._data_dir)
-        tables.check(table for name in unfinished for table in self.jobs[name].reads)
+        unfinished = [name for name in dict.fromkeys(names or ROUTINE) if name not in done]
+        self._check_inputs(unfinished)
         if to_do := unfinished[:stop_after]:
             self._run(to_do, (attempts or 0) + 1, side_by_side)
         return self.finished()
@@ -125,16 +83,25 @@ class MorningRun:
         """Every start, finish and failure recorded for this run time."""
         return self._record.read()
 
+    def _options(self, name: str) -> dict[str, object]:
+        return job_options(self._jobs[name], self._as_of, self._settings)
+
+    def _check_inputs(self, names: list[str]) -> None:
+        tables = Extract(self._spark, self._data_dir)
+        for name in names:
+            options, reads = self._options(name), ROUTINE.get(name, ())
+            tables.check(table for table in reads if not options.get(TABLE_SUBSTITUTES.get(table)))
+
     def _run(self, names: list[str], attempt: int, side_by_side: int) -> None:
-        def run_job(name: str) -> int:
-            output = self.jobs[name].run(self._spark, self._data_dir, f"{self._out_dir}/{name}")
-            return output.count()
+        def rows_written(name: str) -> int:
+            folders = (self._data_dir, f"{self._out_dir}/{name}")
+            return run_job(self._jobs[name], self._spark, *folders, **self._options(name)).count()
 
         self._note(names, attempt, STARTED)
         errors = []
         with ThreadPoolExecutor(side_by_side) as pool:
             running = {
-                pool.submit(inheritable_thread_target(self._spark)(run_job), name): name
+                pool.submit(inheritable_thread_target(self._spark)(rows_written), name): name
                 for name in names
             }
             for job in as_completed(running):

@@ -2,10 +2,9 @@
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
-from datetime import date
+from dataclasses import dataclass, field, is_dataclass, replace
 
-from shelfspark.defaults import FUND_YEAR, HISTORY_START
+from shelfspark.defaults import FUND_YEAR
 from shelfspark.reports.circulation.events import TrafficRules
 from shelfspark.reports.collection.forms import CheckForm
 from shelfspark.reports.holds.rules import HoldRules
@@ -17,9 +16,8 @@ from shelfspark.reports.vendors.spending import VendorRules
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that the morning's jobs can be told, other than folders and the run time."""
+    """The rules that jobs share, and in ``jobs`` the options of single jobs by name."""
 
-    history_start: date = HISTORY_START
     fund_prefix: str = FUND_YEAR
     traffic: TrafficRules = TrafficRules()
     holds: HoldRules = HoldRules()
@@ -29,20 +27,22 @@ class Settings:
     stationery: Stationery = Stationery()
     monitoring: MonitorRules = MonitorRules()
     collection: CheckForm = CheckForm()
+    jobs: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":
         """The defaults, changed by whatever the text sets. An unknown name is an error."""
-        return _override(cls(), tomllib.loads(text))
+        return override(cls(), tomllib.loads(text))
 
 
-def _override(default, given):
+def override(default: object, given: object) -> object:
+    """Apply a TOML value to a default. A table changes only the dataclass fields that it names."""
     if isinstance(given, list):
-        return tuple(_override(None, value) for value in given)
+        return tuple(override(None, value) for value in given)
     if not (is_dataclass(default) and isinstance(given, Mapping)):
         return given
-    unknown = given.keys() - {field.name for field in fields(default)}
+    unknown = given.keys() - vars(default).keys()
     if unknown:
         raise ValueError(f"{type(default).__name__} has no setting {', '.join(sorted(unknown))}")
-    changes = {name: _override(getattr(default, name), value) for name, value in given.items()}
+    changes = {name: override(getattr(default, name), value) for name, value in given.items()}
     return replace(default, **changes)

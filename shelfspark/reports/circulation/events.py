@@ -1,12 +1,15 @@
 """The vocabulary of the circulation log."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import not_null
+from shelfspark.functions.dates import midnight, wall_clock, within
 from shelfspark.functions.text import has_text
+from shelfspark.sources.schemas import LOG_DAY
 
 # Transaction types. The scans are: checked in, seen while not on loan, sent on to a branch.
 CHECKOUT = "CH"
@@ -38,6 +41,18 @@ def is_movement() -> Column:
     return is_type(CHECKOUT, *SCANS) & has_text("item") & not_null("systemtimestamp")
 
 
+def during(txlog: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The log rows from ``start`` up to, not including, ``end``.
+
+    Spark does not skip Parquet row groups by a wall-clock time, so a period saves reading only if
+    the log is partitioned by day.
+    """
+    rows = txlog.where(within("systemtimestamp", start, end))
+    if LOG_DAY not in txlog.columns:
+        return rows
+    return rows.where(within(wall_clock(LOG_DAY), start and midnight(start), end))
+
+
 def desk_checkouts(txlog: DataFrame, rules: TrafficRules) -> DataFrame:
     """The log rows that count as branch traffic."""
     return txlog.where(is_desk_checkout(rules))

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import wall_clock, within
+from shelfspark.functions.dates import wall_clock
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach
+from shelfspark.reports.circulation.events import during
 from shelfspark.sinks.tables import KeyedTable
 from shelfspark.sinks.workspace import materialize
 
@@ -72,9 +73,7 @@ class BorrowerHistory:
 
     def store_day(self, checkouts: DataFrame, day: date) -> None:
         """Count one day afresh and put it in place of whatever was stored for that day."""
-        counts = hourly_borrowers(
-            checkouts.where(within("systemtimestamp", day, day + timedelta(days=1)))
-        )
+        counts = hourly_borrowers(during(checkouts, day, day + timedelta(days=1)))
         stored = self.read().where((F.col("year") == day.year) & (F.col("circdate") == day))
         self.upsert(counts.join(stored.select(HOUR_KEY), HOUR_KEY, "full"))
 

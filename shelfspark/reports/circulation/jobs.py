@@ -1,14 +1,14 @@
 """Jobs about borrowing at the branches."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import HISTORY_START, RUN_TIME
-from shelfspark.functions.dates import within
+from shelfspark.functions.dates import midnight
 from shelfspark.reports.circulation import borrowers, loans, patterns
-from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts
+from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts, during
 from shelfspark.reports.circulation.history import (
     BorrowerHistory,
     hourly_borrowers,
@@ -28,11 +28,11 @@ def circ_trends(
     out_dir: str | None = None,
     *,
     start: date = HISTORY_START,
-    end: date = RUN_TIME,
+    as_of: datetime = RUN_TIME,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
-    """Build and store the hourly borrower history from ``start`` up to, not including, ``end``."""
-    checkouts = _checkouts(spark, data_dir, rules).where(within("systemtimestamp", start, end))
+    """Build and store the hourly borrower history from ``start`` up to the run time."""
+    checkouts = during(_checkouts(spark, data_dir, rules), start, as_of)
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends"))
     history.rebuild(hourly_borrowers(checkouts))
     return history.read().drop("year")
@@ -95,9 +95,8 @@ def circ_heatmap(
     Without ``history_dir``, the period's history is built and stored first.
     """
     if history_dir is None:
-        counts = circ_trends(
-            spark, data_dir, start=first, end=last + timedelta(days=1), rules=rules
-        )
+        end = midnight(last + timedelta(days=1))
+        counts = circ_trends(spark, data_dir, start=first, as_of=end, rules=rules)
     else:
         counts = BorrowerHistory(spark, history_dir).read()
     return patterns.heat_map(patterns.chosen_hours(counts, first, last, branch))
@@ -113,8 +112,8 @@ def hour_weekday_grid(
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Lay out a period's borrower counts as hours by weekdays. ``branch=None`` means all."""
-    period = within("systemtimestamp", first, last + timedelta(days=1))
-    counts = hourly_borrowers(_checkouts(spark, data_dir, rules).where(period))
+    end = last + timedelta(days=1)
+    counts = hourly_borrowers(during(_checkouts(spark, data_dir, rules), first, end))
     return patterns.hour_weekday_grid(patterns.chosen_hours(counts, first, last, branch))
 
 
@@ -146,8 +145,8 @@ def circ_weekly_change(
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Follow each branch's traffic week by week, quiet weeks included."""
-    period = within("systemtimestamp", first_day, first_day + timedelta(weeks=weeks))
-    counts = hourly_borrowers(_checkouts(spark, data_dir, rules).where(period))
+    end = first_day + timedelta(weeks=weeks)
+    counts = hourly_borrowers(during(_checkouts(spark, data_dir, rules), first_day, end))
     return patterns.weekly_change(counts, first_day, weeks)
 
 

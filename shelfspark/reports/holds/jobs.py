@@ -9,7 +9,7 @@ from shelfspark.defaults import RUN_TIME
 from shelfspark.functions.dates import days_between, within
 from shelfspark.reports.holds import purchasing, queues, shortages, supply
 from shelfspark.reports.holds.rules import HoldRules
-from shelfspark.sinks.workspace import new_folder
+from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract
 
 
@@ -158,7 +158,6 @@ def allocate_new_copies(
     rules: HoldRules = HoldRules(),
 ) -> DataFrame:
     """Share out one new copy per ``holds_per_new_copy`` holds, relieving the worst ratio first."""
-    tables = Extract(spark, data_dir)
-    demand = supply.reserved_titles(tables, rules)
+    demand = materialize(supply.reserved_titles(Extract(spark, data_dir), rules))
     total_holds = demand.agg(F.sum("holds")).first()[0] or 0
     return purchasing.allocate_copies(demand, total_holds // holds_per_new_copy, rules)

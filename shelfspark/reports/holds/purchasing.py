@@ -11,7 +11,6 @@ from shelfspark.operators.ordering import running_total
 from shelfspark.reports.holds import supply
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.shortages import format_threshold, titles_with_format
-from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
 
 LEVELS_PER_PASS = 256
@@ -52,9 +51,9 @@ def allocate_copies(demand: DataFrame, budget: int, rules: HoldRules) -> DataFra
     That process lifts all titles to a common level of copies per hold, so the work is to find
     the highest level that the budget pays for in full. Levels are spaced so closely that the
     next one asks a single further step of any title. What is left of the budget goes to those
-    steps, worst ratio first.
+    steps, worst ratio first. ``demand`` is read several times, so it should be a stored table.
     """
-    short = materialize(demand.where(supply.is_short_of("items", rules)))
+    short = demand.where(supply.is_short_of("items", rules))
     top_level = short.agg(F.max("holds")).first()[0] or 1
     scale = top_level * rules.max_ratio
     level, spent = _highest_affordable_level(short, budget, top_level, scale)

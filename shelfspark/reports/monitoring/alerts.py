@@ -15,7 +15,7 @@ from shelfspark.sinks.tables import StoredTable
 def threads_started(logs: DataFrame, after: datetime, before: datetime) -> DataFrame:
     """The first messages of the threads that began strictly between two times.
 
-    Older messages are needed to tell a reply from a start, but their bodies are not read.
+    Older messages are needed to tell a reply from a start, but their bodies are not parsed.
     """
     known = logs.where(within("sent_at", end=before))
     is_recent = F.col("sent_at") > wall_clock(after)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.sinks.tables import KeyedTable, StoredTable, gathered_by
-from shelfspark.sources.schemas import SCHEMAS, conform
+from shelfspark.sources.schemas import LOG_DAY, SCHEMAS, conform
 
 EVENT = [name for name in SCHEMAS["txlog"].names if name != "loaded_at"]
 REQUIRED = ("item", "transactiontype", "systemtimestamp")
 NEW_EVENT, EARLIER_ARRIVAL = "event", "earlier_arrival"
-_KEY = ["event_date", "event"]
+_KEY = [LOG_DAY, "event"]
 
 
 class EventStore:
@@ -28,8 +28,8 @@ class EventStore:
         self._entries = StoredTable(
             spark,
             f"{path}/events",
-            f"{event}, first_loaded_at timestamp_ntz, entry string, event_date date",
-            partition_by=["entry", "event_date"],
+            f"{event}, first_loaded_at timestamp_ntz, entry string, {LOG_DAY} date",
+            partition_by=["entry", LOG_DAY],
         )
         self._quarantine = KeyedTable(
             spark,
@@ -42,11 +42,11 @@ class EventStore:
         """Merge a delivery of log rows. Rows that lack a required value are quarantined."""
         reason = first_match((F.isnull(name), f"no {name}") for name in REQUIRED)
         rows = empty_text_as_null(conform(delivery, "txlog")).withColumns(
-            {"reason": reason, "event_date": F.to_date("systemtimestamp")}
+            {"reason": reason, LOG_DAY: F.to_date("systemtimestamp")}
         )
         self._quarantine.upsert(rows.where(not_null("reason")).distinct())
         entries = self._new_entries(rows.where(F.isnull("reason")))
-        self._entries.append(gathered_by(entries, "event_date"))
+        self._entries.append(gathered_by(entries, LOG_DAY))
 
     def read(self) -> DataFrame:
         """All events. A filter on ``event_date`` reads the files of those days only."""
@@ -57,7 +57,11 @@ class EventStore:
             earliest = earlier.groupBy(*_KEY).agg(F.min("first_loaded_at").alias("earliest"))
             events = events.join(earliest, _KEY, "left")
             events = events.withColumn("first_loaded_at", F.least("first_loaded_at", "earliest"))
-        return events.select(*EVENT, "first_loaded_at", "event_date")
+        return events.select(*EVENT, "first_loaded_at", LOG_DAY)
+
+    def as_log(self) -> DataFrame:
+        """The events in the shape of ``txlog``, for the reports to read."""
+        return self.read().withColumnRenamed("first_loaded_at", "loaded_at")
 
     def quarantined(self) -> DataFrame:
         """The distinct unusable rows, each with its ``reason``."""
@@ -65,8 +69,8 @@ class EventStore:
 
     def _new_entries(self, rows: DataFrame) -> DataFrame:
         """Compare usable rows with what is stored for their own days."""
-        days = rows.agg(F.collect_set("event_date")).first()[0]
-        stored = _with_event_key(self.read().where(F.col("event_date").isin(days)))
+        days = rows.agg(F.collect_set(LOG_DAY)).first()[0]
+        stored = _with_event_key(self.read().where(F.col(LOG_DAY).isin(days)))
         known = stored.select(*_KEY, F.col("first_loaded_at").alias("known_since"))
         entry = first_match(
             [
@@ -79,7 +83,7 @@ class EventStore:
             .groupBy(*_KEY)
             .agg(F.min("loaded_at").alias("first_loaded_at"))
             .join(known, _KEY, "left")
-            .select("event.*", "first_loaded_at", entry.alias("entry"), "event_date")
+            .select("event.*", "first_loaded_at", entry.alias("entry"), LOG_DAY)
             .where(not_null("entry"))
         )
 

@@ -5,14 +5,19 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.sinks.workspace import exists
+from shelfspark.sources.event_store import EventStore
 from shelfspark.sources.schemas import SCHEMAS, SchemaError, conform
 
+EVENT_STORE = "event_store"
+
 
 class Extract:
     """The tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
     Every declared table is an attribute, such as ``extract.copies``. It is opened and checked
     against its schema on first use. A DataFrame passed by keyword stands in for the stored table.
+    If ``<folder>/event_store`` exists, the log is read from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
@@ -28,12 +33,7 @@ class Extract:
     def table(self, name: str) -> DataFrame:
         """Return one table with its declared columns."""
         if name not in self._tables:
-            path = f"{self._folder}/{name}.parquet"
-            try:
-                rows = self._spark.read.parquet(path)
-            except AnalysisException as error:
-                raise SchemaError(f"{name}: no readable table at {path}") from error
-            self._tables[name] = conform(rows, name)
+            self._tables[name] = conform(self._open(name), name)
         return self._tables[name]
 
     def check(self, names: Iterable[str]) -> None:
@@ -44,3 +44,12 @@ class Extract:
     def with_tables(self, **given: DataFrame) -> "Extract":
         """Return the same extract with some tables replaced."""
         return Extract(self._spark, self._folder, **{**self._tables, **given})
+
+    def _open(self, name: str) -> DataFrame:
+        path, store = f"{self._folder}/{name}.parquet", f"{self._folder}/{EVENT_STORE}"
+        if name == "txlog" and exists(self._spark, store):
+            return EventStore(self._spark, store).as_log()
+        try:
+            return self._spark.read.parquet(path)
+        except AnalysisException as error:
+            raise SchemaError(f"{name}: no readable table at {path}") from error

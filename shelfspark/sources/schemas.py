@@ -18,6 +18,9 @@ INT = IntegerType()
 LONG = LongType()
 TIME = TimestampNTZType()
 
+# A large log should be partitioned by this column, the date of its ``systemtimestamp``.
+LOG_DAY = "event_date"
+
 
 class SchemaError(ValueError):
     """An input is missing, or its columns are not the declared ones."""
@@ -156,6 +159,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Return the declared columns of ``table``, or name every one that is missing or mistyped.
 
     Columns that are not declared are dropped, so a source may grow without breaking a report.
+    The log's ``LOG_DAY`` is kept if it is there.
     """
     found = dict(rows.dtypes)
     problems = []
@@ -167,4 +171,5 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{field.name} is {found[field.name]}, not {declared}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*SCHEMAS[table].names)
+    by_day = table == "txlog" and found.get(LOG_DAY) == "date"
+    return rows.selectExpr(*SCHEMAS[table].names, *([LOG_DAY] if by_day else []))

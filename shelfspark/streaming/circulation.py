@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import not_null
-from shelfspark.functions.dates import epoch_micros, wall_clock, within
+from shelfspark.functions.dates import epoch_micros, within
 from shelfspark.functions.text import has_text, null_if_empty
 from shelfspark.operators.joins import attach
 from shelfspark.reports.circulation.events import (
@@ -158,6 +158,7 @@ class PatronVisits:
     """
 
     VISIT_KEY = ("patronid", "branch", "started_at", "ended_at")
+    SLOT_KEY = ("patronid", "branch", "slot")
 
     def __init__(
         self,
@@ -171,22 +172,21 @@ class PatronVisits:
         self._pause = longest_pause
         visit = "patronid string, branch int, started_at timestamp_ntz, ended_at timestamp_ntz"
         self._visits = StoredTable(spark, f"{folder}/visits", f"{visit}, items long")
-        self._journal = StoredTable(
-            spark, f"{folder}/journal", f"{visit}, item string, lent_at timestamp_ntz"
-        )
+        self._journal = StoredTable(spark, f"{folder}/journal", f"{visit}, item string, slot long")
 
     def run(self, inbox: Inbox) -> None:
         """Follow the log rows that have arrived, and write the visits that can no longer change."""
         counts = is_desk_checkout(self._rules) & has_text("patronid")
-        checkouts = with_event_time(
-            inbox.stream(self._spark, "txlog"), counts, self._grace
-        ).withColumnsRenamed({"envbranch": "branch", "systemtimestamp": "lent_at"})
-        closed = checkouts.groupBy(
-            "patronid", "branch", F.session_window(EVENT_TIME, interval(self._pause))
-        ).agg(F.min("lent_at").alias("started_at"), F.max("lent_at").alias("ended_at"))
-        entries = closed.select(*self.VISIT_KEY).unionByName(
-            checkouts.select("patronid", "branch", "item", "lent_at"), allowMissingColumns=True
+        checkouts = with_event_time(inbox.stream(self._spark, "txlog"), counts, self._grace)
+        branch, time = F.col("envbranch").alias("branch"), "systemtimestamp"
+        visit = F.session_window(EVENT_TIME, interval(self._pause))
+        closed = (
+            checkouts.groupBy("patronid", branch, visit)
+            .agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"))
+            .select(*self.VISIT_KEY)
         )
+        lent = checkouts.select("patronid", branch, "item", self._slot(time).alias("slot"))
+        entries = closed.unionByName(lent, allowMissingColumns=True)
         writer = entries.writeStream.foreachBatch(self._store)
         run_available(self._spark, self._folder, visits=writer)
 
@@ -197,34 +197,28 @@ class PatronVisits:
     def _store(self, entries: DataFrame, batch_id: int) -> None:
         batch = self._journal.append_batch(entries, batch_id)
         journal = self._journal.read()
-        first, last = batch.agg(F.min("started_at"), F.max("ended_at")).first()
+        checkouts = journal.where(not_null("slot"))
+        closed = self._slots_of_visits(batch)
+        first, last = closed.agg(F.min("slot"), F.max("slot")).first()
         if first is not None:
-            in_period = journal.where(F.col("lent_at").between(wall_clock(first), wall_clock(last)))
+            nearby = checkouts.where(F.col("slot").between(first, last))
             visits = (
-                self._join_visits(in_period.drop("started_at", "ended_at"), batch, "inner")
+                attach(nearby.select(*self.SLOT_KEY, "item"), closed, self.SLOT_KEY)
                 .groupBy(*self.VISIT_KEY)
                 .agg(F.count_distinct(null_if_empty("item")).alias("items"))
             )
             self._visits.append_batch(visits, batch_id)
         if self._journal.is_fragmented():
-            checkouts = journal.where(not_null("lent_at"))
-            self._journal.replace(self._join_visits(checkouts, journal, "left_anti"))
-
-    def _join_visits(self, checkouts: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-        """Join each checkout to the closed visit, among journal entries, that it belongs to.
+            counted = self._slots_of_visits(journal)
+            self._journal.replace(attach(checkouts, counted, self.SLOT_KEY, "left_anti"))
 
-        Two visits are more than a pause apart, so they never share a time slot of that length.
-        """
+    def _slots_of_visits(self, entries: DataFrame) -> DataFrame:
         slots = F.sequence(self._slot("started_at"), self._slot("ended_at"))
-        visits = entries.where(not_null("started_at")).select(*self.VISIT_KEY)
-        return attach(
-            checkouts.withColumn("slot", self._slot("lent_at")),
-            visits.withColumn("slot", F.explode(slots)),
-            ["patronid", "branch", "slot"],
-            how,
-        )
+        closed = entries.where(not_null("started_at"))
+        return closed.select(*self.VISIT_KEY, F.explode(slots).alias("slot"))
 
     def _slot(self, time: str) -> Column:
+        """Time in steps of the longest pause, so that two visits never share a step."""
         length = self._pause // timedelta(microseconds=1)
         return F.floor(epoch_micros(time).cast("decimal(19,0)") / length).cast("long")
 

@@ -75,7 +75,8 @@ class HoldPickups:
         self._journal = StoredTable(
             spark,
             f"{folder}/journal",
-            "item string, patronid string, at timestamp_ntz, is_notice boolean, month date",
+            "item string, patronid string, is_notice boolean, "
+            "at timestamp_ntz, day date, month date",
             partition_by=["month"],
         )
         self._pickups = KeyedTable(
@@ -111,6 +112,7 @@ class HoldPickups:
             *self.HOLD_KEY,
             F.col(time).alias("at"),
             F.lit(is_notice).alias("is_notice"),
+            F.to_date(time).alias("day"),
             month_of(time).alias("month"),
         )
 
@@ -137,6 +139,7 @@ class HoldPickups:
 
 
 def _dated(first: datetime, last: datetime) -> Column:
-    """A filter for journal entries in a period, which also selects the month folders."""
+    """A filter for journal entries in a period. Month and day let Spark skip folders and files."""
     in_months = F.col("month").between(month_of(first), month_of(last))
-    return in_months & F.col("at").between(wall_clock(first), wall_clock(last))
+    on_days = F.col("day").between(first.date(), last.date())
+    return in_months & on_days & F.col("at").between(wall_clock(first), wall_clock(last))

@@ -1,7 +1,7 @@
 """The borrower history, its repair, the heat map and the borrower estimates."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from itertools import combinations, product
 from pathlib import Path
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.reports.circulation import borrowers, jobs
 from shelfspark.reports.circulation.history import BorrowerHistory
+from shelfspark.sources.event_store import EventStore
+from shelfspark.sources.extract import Extract
 from shelfspark.statements import expand
 from tests.support import executed_plan, rows_of, run_sql, sample_folder
 
@@ -23,7 +25,7 @@ def test_a_patron_counts_once_an_hour_from_the_start_up_to_the_end(spark, extrac
     times = ("01 00:00", "01 09:05", "01 09:55", "01 10:00", "02 00:00")
     txlog = [checkout(f"2018-03-{time}") for time in times] + [checkout("2018-03-01 12:00", "")]
     data = extract(txlog=txlog)
-    history = jobs.circ_trends(spark, data, start=date(2018, 3, 1), end=date(2018, 3, 2))
+    history = jobs.circ_trends(spark, data, start=date(2018, 3, 1), as_of=datetime(2018, 3, 2))
     assert rows_of(history, "circhour", "transactions") == [(0, 1), (9, 1), (10, 1), (12, 0)]
 
 
@@ -74,6 +76,17 @@ def test_the_chosen_period_and_branch_reach_the_file_scan(spark, awkward_dir):
     assert "EqualTo(envbranch,3)" in plan
 
 
+def test_a_daily_run_over_the_event_store_opens_only_its_own_day(spark, extract, tmp_path):
+    txlog = [checkout(f"2018-03-0{day} 09:00", item="c") for day in (1, 2, 3)]
+    EventStore(spark, f"{tmp_path}/event_store").ingest(Extract(spark, extract(txlog=txlog)).txlog)
+    other_days = list(tmp_path.glob("event_store/**/event_date=2018-03-0[13]/*.parquet"))
+    for path in other_days:
+        path.write_text("Spoiled for the test: opening this file would fail the job.")
+
+    history = jobs.circ_trends_daily(spark, str(tmp_path), run_dates=[date(2018, 3, 3)])
+    assert len(other_days) == 2 and rows_of(history, "circdate") == [(date(2018, 3, 2),)]
+
+
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_borrower_estimates_are_close_to_the_exact_counts(spark, awkward_dir, data):
     folder = awkward_dir if data == "awkward" else sample_folder("sf0.01")

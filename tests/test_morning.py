@@ -1,17 +1,21 @@
 """The morning run, its record, its settings and the command line."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfspark import __main__ as command_line
 from shelfspark.defaults import RUN_TIME
-from shelfspark.plans.morning import Job, MorningRun, scheduled_reports
+from shelfspark.plans import morning
+from shelfspark.plans.catalog import all_jobs, job_options
+from shelfspark.plans.morning import MorningRun, scheduled_reports
 from shelfspark.plans.settings import Settings
 from shelfspark.reports.collection.weeding import Rule
+from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.statements import statement
-from tests.support import assert_matches_sql, rows_of, write_table
+from tests.support import assert_matches_sql, rows_of, write_table, written_text
 
 
 @pytest.fixture
@@ -33,17 +37,18 @@ def test_two_attempts_run_every_job_once(spark, awkward_dir, out_dir):
         assert versions == {"version=00000001"}
 
 
-def test_a_failed_job_is_recorded_and_alone_is_run_again(spark, empty_dir, out_dir):
+def test_a_failed_job_is_recorded_and_alone_is_run_again(spark, empty_dir, out_dir, monkeypatch):
     calls = []
 
-    def job(session, data_dir, folder):
-        calls.append(Path(folder).name)
-        if calls.count("flaky") == 1 and folder.endswith("flaky"):
+    def job(session, data_dir, out_dir):
+        calls.append(Path(out_dir).name)
+        if calls.count("flaky") == 1 and out_dir.endswith("flaky"):
             raise OSError("disk full")
         return session.range(3)
 
+    monkeypatch.setattr(morning, "all_jobs", lambda: {"flaky": job, "steady": job})
+    monkeypatch.setattr(morning, "ROUTINE", {"flaky": (), "steady": ()})
     run = MorningRun(spark, empty_dir, out_dir, RUN_TIME)
-    run.jobs = {"flaky": Job(job, ()), "steady": Job(job, ())}
     with pytest.raises(ExceptionGroup, match="attempt 1"):
         run.attempt()
     assert rows_of(run.attempt()) == rows_of(run.attempt()) == [("flaky", 2, 3), ("steady", 1, 3)]
@@ -57,6 +62,33 @@ def test_the_command_line_runs_the_named_jobs(run_command, awkward_dir, out_dir,
     assert "refresh_ledger" in capsys.readouterr().out
 
 
+def test_any_job_runs_from_the_command_line_with_settings(run_command, extract, tmp_path, out_dir):
+    (tmp_path / "list.txt").write_text("978\n")
+    (tmp_path / "library.toml").write_text(f"""
+        jobs.heavily_used.checkouts = 5
+        jobs.check_isbns.list_file = "{tmp_path}/list.txt"
+    """)
+    data = extract(copies=[{"item": str(uses), "cumulativehistory": uses} for uses in (4, 5)])
+    write_table(Path(data, "isbn_probes.parquet"), "patrons", [])
+    run_command(data, "--settings", f"{tmp_path}/library.toml", "heavily_used", "check_isbns")
+
+    assert pq.read_table(f"{out_dir}/heavily_used")["item"].to_pylist() == ["5"]
+    assert written_text(f"{out_dir}/check_isbns") == '978,""\n'
+
+
+def test_a_job_gets_the_run_time_the_shared_rules_and_its_own_options():
+    job = all_jobs()["late_orders_by_vendor"]
+    settings = Settings.from_toml("holds.max_ratio = 9\njobs.late_orders_by_vendor.days = 30")
+    assert job_options(job, datetime(2020, 1, 1), settings) == {
+        "as_of": datetime(2020, 1, 1),
+        "days": 30,
+        "rules": settings.vendors,
+        "hold_rules": HoldRules(max_ratio=9),
+    }
+    with pytest.raises(ValueError, match="weeks"):
+        job_options(job, RUN_TIME, Settings.from_toml("jobs.late_orders_by_vendor.weeks = 4"))
+
+
 def test_unfit_input_is_refused_before_anything_is_written(run_command, extract, out_dir, capsys):
     data = extract()
     write_table(Path(data, "title_tags.parquet"), "patrons", [])

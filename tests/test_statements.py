@@ -1,25 +1,15 @@
 """Every job that has a SQL statement must agree with it, on sample data and on awkward data."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfspark import reports
+from shelfspark.plans.catalog import all_jobs
 from shelfspark.statements import has_statement, statement
 from tests.support import assert_matches_sql, executed_plan, sample_folder
 
 FORBIDDEN_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
-JOBS = {
-    name: job
-    for subject in pkgutil.iter_modules(reports.__path__)
-    for name, job in inspect.getmembers(
-        importlib.import_module(f"{reports.__name__}.{subject.name}.jobs"), inspect.isfunction
-    )
-    if job.__module__.endswith(".jobs") and has_statement(name)
-}
+JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
 # The jobs that promise rows, or write something, even when there is no input.
 WITHOUT_INPUT = (
     "allocate_new_copies",
