@@ -107,9 +107,9 @@ class LastCheckouts:
 class TransitWatch:
     """Raises an alert when a dispatched copy is not seen again within the transit limit.
 
-    A dispatch holds its copy's session window open for the length of the limit, and any later
-    movement within that time joins the session. So a session that closes with a dispatch as its
-    last movement is an alert, and closing it is also what frees its state.
+    A copy's movements form a session window that closes when the limit passes without another.
+    A session that closes with a dispatch as its last movement is an alert, and closing it is also
+    what frees its state.
     """
 
     def __init__(
@@ -125,11 +125,9 @@ class TransitWatch:
     def run(self, inbox: Inbox) -> None:
         """Follow the log rows that have arrived, and write the alerts that are now certain."""
         moves = with_event_time(inbox.stream(self._spark, "txlog"), is_movement(), self._grace)
-        is_dispatch = is_type(DISPATCH)
-        dispatched_at = F.when(is_dispatch, F.col("systemtimestamp"))
-        patience = F.when(is_dispatch, interval(self._limit)).otherwise("1 microsecond")
+        dispatched_at = F.when(is_type(DISPATCH), F.col("systemtimestamp"))
         alerts = (
-            moves.groupBy("item", F.session_window(EVENT_TIME, patience))
+            moves.groupBy("item", F.session_window(EVENT_TIME, interval(self._limit)))
             .agg(
                 F.max("systemtimestamp").alias("last_seen"),
                 F.max(dispatched_at).alias("sent_at"),

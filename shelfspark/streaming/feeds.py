@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfspark.sources.schemas import SCHEMAS
 
@@ -19,17 +19,25 @@ STREAM_SETTINGS = {
 }
 
 
+class OutOfOrderError(RuntimeError):
+    """Rows arrived after the stream had closed their period, so its result lacks them."""
+
+
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive, taken oldest first in batches of bounded size."""
+    """A folder in which Parquet files arrive.
+
+    A run takes all new files as one batch. ``batch_bytes`` divides a backlog into smaller batches,
+    oldest file first, which for the log requires that the files were written in arrival order.
+    """
 
     path: str
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, read with the declared schema of ``table``."""
-        reader = spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.path)
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(self.path)
 
 
 def run_available(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
@@ -50,6 +58,13 @@ def run_available(spark: SparkSession, folder: str, **writers: DataStreamWriter)
     finally:
         for query in queries:
             query.stop()
+    if dropped := sum(map(_rows_dropped, queries)):
+        raise OutOfOrderError(f"{dropped} rows came behind the watermark; rebuild {folder}")
+
+
+def _rows_dropped(query: StreamingQuery) -> int:
+    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)
 
 
 @contextmanager

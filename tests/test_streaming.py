@@ -1,6 +1,7 @@
 """Streams give the batch answer, however the input is delivered and wherever they are stopped."""
 
 import itertools
+import os
 from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,7 +19,7 @@ from shelfspark.streaming.circulation import (
     TransitWatch,
 )
 from shelfspark.streaming.clock import GRACE, send_heartbeat
-from shelfspark.streaming.feeds import Inbox
+from shelfspark.streaming.feeds import Inbox, OutOfOrderError
 from shelfspark.streaming.holds import HoldPickups, HoldPressure
 from shelfspark.streaming.monitoring import LiveAlerts
 from shelfspark.streaming.notices import LetterRuns
@@ -31,11 +32,13 @@ LONG_AFTERWARDS = datetime(2020, 1, 1)
 
 @pytest.fixture
 def deliver(tmp_path):
-    """A function that puts rows into a table's inbox and returns the inbox."""
-    numbers = itertools.count()
+    """A function that puts rows into a table's inbox, a second apart, and returns the inbox."""
+    numbers = itertools.count(int(datetime.now().timestamp()))
 
     def write(table: str, rows: list[dict]) -> Inbox:
-        write_table(tmp_path / table / f"{next(numbers)}.parquet", table, rows)
+        number = next(numbers)
+        write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        os.utime(tmp_path / table / f"{number}.parquet", (number, number))
         return Inbox(str(tmp_path / table))
 
     return write
@@ -109,7 +112,11 @@ def test_last_checkouts_do_not_depend_on_arrival_order(spark, log, deliver, out_
 
 def test_transit_watch_alerts_once_for_each_unanswered_dispatch(spark, log, deliver, out_dir):
     job = TransitWatch(spark, out_dir)
-    run_with_a_crash(job, out_dir, (deliver("txlog", lot) for lot in lots(log, 3)))
+    first, *backlog = lots(log, 4)
+    run_with_a_crash(job, out_dir, [deliver("txlog", first)])
+    for lot in backlog:
+        inbox = deliver("txlog", lot)
+    job.run(Inbox(inbox.path, batch_bytes=1))
 
     seen, origins = defaultdict(set), defaultdict(set)
     for row in filter(on_time, of_type(log, "CH", "DC", "DN", "DS")):
@@ -141,6 +148,10 @@ def test_an_alert_waits_for_rows_that_may_still_arrive(spark, deliver, out_dir):
     job.run(inbox)
     assert [row.item for row in job.read().collect()] == ["b"]
 
+    deliver("txlog", [moved("c", "DS", "2018-02-01", "2018-02-01")])
+    with pytest.raises(OutOfOrderError):
+        job.run(inbox)
+
 
 def test_visits_are_written_once_and_then_forgotten(spark, log, deliver, out_dir, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 1)
