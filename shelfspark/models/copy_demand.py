@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import HISTORY_START
 from shelfspark.functions.dates import days_between, wall_clock, within
 from shelfspark.models.logistic import learn_chance
 from shelfspark.operators.joins import attach
-from shelfspark.reports.circulation.events import CHECKOUT, is_type
+from shelfspark.reports.circulation.events import CHECKOUT, during, is_type
 from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
 
@@ -21,44 +21,51 @@ def predict_copy_demand(
     data_dir: str,
     *,
     cutoff: date = date(2018, 10, 1),
-    horizon: timedelta = timedelta(days=92),
+    days: int = 92,
     log_start: date = HISTORY_START,
 ) -> DataFrame:
-    """Score the copies owned at ``cutoff`` for their chance of a loan within ``horizon``.
+    """Score the copies owned at ``cutoff`` for their chance of a loan within ``days``.
 
     The lowest scores are better candidates for withdrawal than a fixed idle limit finds. The
-    model learns from the same question asked one horizon earlier, whose answer is known at the
+    model learns from the same question asked that much earlier, whose answer is known at the
     cutoff. A copy's status and counters describe it as it is now, so they are not used.
     """
     tables = Extract(spark, data_dir)
-    earlier = _examples(tables, cutoff - horizon, horizon, log_start)
+    horizon = timedelta(days=days)
+    cutoffs = {"earlier": cutoff - horizon, "current": cutoff}
+    use = (
+        during(tables.txlog.where(is_type(CHECKOUT)), log_start, cutoff + horizon)
+        .select("item", "systemtimestamp")
+        .distinct()
+        .groupBy("item")
+        .agg(*(_use_around(day, horizon).alias(name) for name, day in cutoffs.items()))
+    )
+    lasting_facts = tables.copies.select("item", "bid", "creationdate")
+    copies = materialize(lasting_facts.join(use, "item", "left"))
+    earlier, current = (
+        _examples(copies.select("*", f"{name}.*"), day, horizon, log_start)
+        for name, day in cutoffs.items()
+    )
     score = learn_chance(earlier, FEATURES, "borrowed")
-    current = _examples(tables, cutoff, horizon, log_start)
     return current.select("item", "borrowed", score.alias("score"))
 
 
-def _examples(tables: Extract, cutoff: date, horizon: timedelta, log_start: date) -> DataFrame:
-    """The copies owned at ``cutoff``: what was known then, and whether a loan followed."""
+def _use_around(cutoff: date, horizon: timedelta) -> Column:
+    """Aggregate: what was known of a copy's loans at ``cutoff``, and whether one followed."""
     time = F.col("systemtimestamp")
     is_past = within(time, end=cutoff)
-    use = (
-        tables.txlog.where(is_type(CHECKOUT) & within(time, end=cutoff + horizon))
-        .select("item", time)
-        .distinct()
-        .groupBy("item")
-        .agg(
-            F.count_if(within(time, log_start, cutoff)).alias("loans"),
-            F.count_if(within(time, cutoff - horizon, cutoff)).alias("recent"),
-            F.max(F.when(is_past, time)).alias("last_loan"),
-            F.bool_or(~is_past).alias("borrowed"),
-        )
-    )
-    copies = materialize(
-        tables.copies.where(within("creationdate", end=cutoff))
-        .select("item", "bid", "creationdate")
-        .join(use, "item", "left")
-        .fillna({"loans": 0, "recent": 0, "borrowed": False})
+    return F.struct(
+        F.count_if(is_past).alias("loans"),
+        F.count_if(within(time, cutoff - horizon, cutoff)).alias("recent"),
+        F.max(F.when(is_past, time)).alias("last_loan"),
+        F.bool_or(within(time, cutoff, cutoff + horizon)).alias("borrowed"),
     )
+
+
+def _examples(copies: DataFrame, cutoff: date, horizon: timedelta, log_start: date) -> DataFrame:
+    """The copies owned at ``cutoff``, with their ``FEATURES``."""
+    never_lent = {"loans": 0, "recent": 0, "borrowed": False}
+    copies = copies.where(within("creationdate", end=cutoff)).fillna(never_lent)
     title_use = copies.groupBy("bid").agg((F.sum("recent") / F.count("*")).alias("title_use"))
 
     periods_seen = days_between(F.greatest("creationdate", wall_clock(log_start)), cutoff)

@@ -9,23 +9,38 @@ from pyspark.sql import functions as F
 
 from shelfspark.sinks.workspace import materialize
 
+FEATURE_STEP = 1 / 16
 RIDGE_PENALTY = 1e-4
-# Parallel sums differ in their last bits from run to run; shortened weights do not.
-WEIGHT_DECIMALS = 5
+# Parallel sums differ in their last bits from run to run; shortened coefficients do not.
+KEPT_DECIMALS = 5
 
 
-def learn_chance(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
+def learn_chance(
+    examples: DataFrame, features: Sequence[str], outcome: str, weight: str | None = None
+) -> Column:
     """Fit the chance of a yes-or-no ``outcome`` and return it as a formula of ``features``.
 
-    The features may not be null. Without examples of both outcomes the chance is a constant.
+    The examples are read once and counted on a grid of ``FEATURE_STEP``, and the fit iterates over
+    those counts. So the features should be on a scale of about one, such as logarithms, and may not
+    be null. ``weight`` names a column that tells how many examples a row stands for. Without
+    examples of both outcomes the chance is a constant.
     """
-    training = materialize(examples.select(*features, F.col(outcome).cast("double").alias("label")))
-    rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    on_grid = ((F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in features)
+    count = F.col(weight) if weight else F.lit(1)
+    cells = materialize(
+        examples.groupBy(*on_grid).agg(
+            F.sum(count).alias("rows"), F.sum(count * F.col(outcome).cast("int")).alias("positives")
+        )
+    )
+    rows, positives = cells.agg(F.sum("rows"), F.sum("positives")).fillna(0).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY).fit(vectors)
-    weights = model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
-    log_odds = sum(F.col(name) * weight for name, weight in zip(features, weights, strict=True))
-    return 1 / (1 + F.exp(-log_odds - round(model.intercept, WEIGHT_DECIMALS)))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="rows", regParam=RIDGE_PENALTY
+    )
+    model = regression.fit(vectors.withColumn("label", F.col("positives") / F.col("rows")))
+    slopes = model.coefficients.toArray().round(KEPT_DECIMALS).tolist()
+    log_odds = sum(F.col(name) * slope for name, slope in zip(features, slopes, strict=True))
+    return 1 / (1 + F.exp(-log_odds - round(model.intercept, KEPT_DECIMALS)))

@@ -10,7 +10,7 @@ from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import has_text
 from shelfspark.models.logistic import learn_chance
 from shelfspark.operators.joins import attach
-from shelfspark.reports.circulation.events import CHECKOUT, is_type
+from shelfspark.reports.circulation.events import CHECKOUT, during, is_type
 from shelfspark.reports.notices.rules import BILL, OVERDUE, REMINDER
 from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
@@ -29,17 +29,20 @@ def predict_overdue_loans(
     *,
     cutoff: date = date(2018, 9, 1),
     until: date = date(2018, 11, 1),
-    time_to_notice: timedelta = timedelta(days=28),
+    days_to_notice: int = 28,
 ) -> DataFrame:
     """Score the loans from ``cutoff`` up to ``until``, so that reminders can be targeted.
 
     The model combines the earlier overdue rates of the patron, the borrower type and the media
     type. It learns only from notices sent before the cutoff, and from loans that were at least
-    ``time_to_notice`` old by then, since younger ones could not have had a notice yet.
+    ``days_to_notice`` old by then, since younger ones could not have had a notice yet.
     """
     loans = materialize(_loans(Extract(spark, data_dir), until))
-    past = loans.where(within("out_at", end=cutoff - time_to_notice)).withColumns(
-        {"loans": F.lit(1), "late": F.when(within("noticed_at", end=cutoff), 1).otherwise(0)}
+    was_late = F.when(within("noticed_at", end=cutoff), 1).otherwise(0)
+    past = (
+        loans.where(within("out_at", end=cutoff - timedelta(days=days_to_notice)))
+        .groupBy("patronid", "bty", "media", was_late.alias("was_late"))
+        .agg(F.count("*").alias("loans"), F.sum(was_late).alias("late"))
     )
     by_codes = materialize(_record(past, "bty", "media"))
     records = {
@@ -50,18 +53,18 @@ def predict_overdue_loans(
     all_loans, all_late = _record(by_codes).fillna(0).first()
     overall_rate = (all_late + 1) / (all_loans + 2)
 
-    score = learn_chance(_with_odds(past, records, overall_rate), FEATURES, "late")
-    unrecorded = {"loans": F.lit(0), "late": F.lit(0)}
-    new = loans.where(within("out_at", start=cutoff)).withColumns(unrecorded)
-    return _with_odds(new, records, overall_rate).select(*LOAN_KEY, "overdue", score.alias("score"))
+    examples = _with_odds(past, records, overall_rate, own_outcome="was_late")
+    score = learn_chance(examples, FEATURES, "was_late", weight="loans")
+    new = _with_odds(loans.where(within("out_at", start=cutoff)), records, overall_rate)
+    return new.select(*LOAN_KEY, "overdue", score.alias("score"))
 
 
 def _loans(tables: Extract, until: date) -> DataFrame:
     """Distinct loans with borrower type, media type and the time of any first notice."""
     loans = (
-        tables.txlog.withColumnRenamed("systemtimestamp", "out_at")
-        .where(is_type(CHECKOUT) & has_text("item", "patronid") & within("out_at", end=until))
-        .select(LOAN_KEY)
+        during(tables.txlog, end=until)
+        .where(is_type(CHECKOUT) & has_text("item", "patronid"))
+        .select("item", "patronid", F.col("systemtimestamp").alias("out_at"))
         .distinct()
     )
     noticed = (
@@ -79,18 +82,24 @@ def _record(loans: DataFrame, *groups: str) -> DataFrame:
     return loans.groupBy(*groups).agg(F.sum("loans").alias("loans"), F.sum("late").alias("late"))
 
 
-def _with_odds(loans: DataFrame, records: dict[str, DataFrame], overall_rate: float) -> DataFrame:
+def _with_odds(
+    loans: DataFrame,
+    records: dict[str, DataFrame],
+    overall_rate: float,
+    own_outcome: str | None = None,
+) -> DataFrame:
     """Add the ``FEATURES``: the log odds of the smoothed overdue rates of a loan's groups.
 
-    What the loan itself added to the records, its ``loans`` and ``late``, is taken out again, so
-    that no training example sees its own outcome.
+    Loans that are themselves in the records name their ``own_outcome``, which is taken out again,
+    so that no training example sees its answer.
     """
+    own_loans, own_late = (1, F.col(own_outcome)) if own_outcome else (0, 0)
     for group, record in records.items():
         loans = attach(loans, record.toDF(group, f"{group}_loans", f"{group}_late"), group, "left")
 
     def rate(group: str, prior: Column | float, prior_loans: int) -> Column:
-        late = or_zero(f"{group}_late") - F.col("late") + prior * prior_loans
-        return late / (or_zero(f"{group}_loans") - F.col("loans") + prior_loans)
+        late = or_zero(f"{group}_late") - own_late + prior * prior_loans
+        return late / (or_zero(f"{group}_loans") - own_loans + prior_loans)
 
     type_rate = rate("bty", overall_rate, GROUP_PRIOR_LOANS)
     rates = {

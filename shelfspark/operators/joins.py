@@ -12,10 +12,18 @@ from shelfspark.sinks.workspace import file_size
 MAX_BROADCAST_FILES = 32
 MAX_BROADCAST_BYTES = 4 * 2**20
 
-_KEY_HASH = "_key_hash"
+KEY_HASH = "_key_hash"
 _PLAIN_NUMBER = r"^(0|-?[1-9][0-9]*)\z"
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``, to put before the keys wherever Spark sorts only to bring them together.
+
+    Spark sorts fastest when the first eight bytes decide, and barcodes all begin alike.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -28,9 +36,8 @@ def attach(
     broadcasts ``per_key`` if it finds it small enough. The keys must agree in type.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), per_key.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    left, right = with_key_hash(rows, keys), with_key_hash(per_key, keys)
+    return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -1,37 +1,60 @@
-"""Looking ahead in time within a key, without pairing rows or sorting a whole key in one task.
+"""Looking ahead in time within a key, without pairing rows or sorting a hot key in one task.
 
-Both operators search each key's day on its own. Across days they move only one or two
-rows per key and day, so the longest sort for a hot key is bounded by the calendar.
+A hot key's days are searched one by one. Only one or two rows of each day then meet to link the
+days, so that step is bounded by the calendar.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import not_null
-from shelfspark.operators.joins import attach
+from shelfspark.functions.dates import epoch_micros
+from shelfspark.operators.frequent import hot_keys
+from shelfspark.operators.joins import KEY_HASH, attach, with_key_hash
 
 
 def with_next(
-    moments: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str]
+    rows: DataFrame, key: str, time: str, fields: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Add a struct ``next`` with ``time`` and ``fields`` of the key's following row, or null.
+    """The distinct events ``(key, time, *fields)``, each with the one that follows as ``next``.
 
-    ``moments`` must hold one row per key and time, and no null time.
+    ``next`` holds ``time`` and ``fields`` of the key's first strictly later event, the lowest by
+    ``fields`` on ties, or is null. ``aggregates`` are taken over the rows of one event. Neither
+    keys nor times may be null.
+
+    Ordinary keys take one shuffle and one window. Hot keys lose their repeats before the shuffle
+    and are then searched day by day.
     """
-    day = F.to_date(time)
-    moment = F.struct(time, *fields)
-    same_day = Window.partitionBy(*keys, day).orderBy(time)
-    linked = moments.withColumns(
-        {"next": F.lead(moment).over(same_day), "_earlier": F.lag(time).over(same_day)}
-    )
-    # The first and last rows of all days meet in one window, where a day's last row is
-    # followed by the next day's first. The rows in between stay with their own day.
-    in_between = F.col("next").isNotNull() & F.col("_earlier").isNotNull()
-    day_edges = Window.partitionBy(*keys, F.when(in_between, day)).orderBy(time)
-    following = F.coalesce("next", F.lead(moment).over(day_edges))
-    return linked.withColumn("next", following).drop("_earlier")
+    event = F.struct(time, *fields)
+
+    def events(part: DataFrame) -> DataFrame:
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        distinct = part.groupBy(KEY_HASH, key, time, *fields)
+        return distinct.agg(epoch_micros(time).alias("_micros"), *named)
+
+    def first_later(*day: Column) -> Column:
+        later = Window.partitionBy(KEY_HASH, key, *day).orderBy(F.desc("_micros"))
+        return F.min(event).over(later.rangeBetween(Window.unboundedPreceding, -1))
+
+    hot = hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot)
+    rows = with_key_hash(rows, [key])
+    linked = events(rows.where(~is_hot).repartition(KEY_HASH)).withColumn("next", first_later())
+    if hot:
+        day = F.to_date(time)
+        opens_day = event == F.min(event).over(Window.partitionBy(KEY_HASH, key, day))
+        # The first and last events of all days meet in one window, where a day's last event is
+        # followed by the next day's first. The events in between stay with their own day.
+        own_day = F.when(not_null("next") & ~F.col("_opens_day"), day)
+        linked = linked.unionByName(
+            events(rows.where(is_hot))
+            .withColumns({"next": first_later(day), "_opens_day": opens_day})
+            .withColumn("next", F.coalesce("next", first_later(own_day)))
+            .drop("_opens_day")
+        )
+    return linked.drop(KEY_HASH, "_micros")
 
 
 def first_event_after(

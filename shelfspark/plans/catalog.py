@@ -34,7 +34,7 @@ def job_options(job: Job, as_of: datetime, settings: Settings) -> dict[str, obje
     It gets the run time, the fund prefix and each set of rules for which it has a parameter,
     and on top of those whatever ``settings.jobs`` has under its name.
     """
-    by_name = {"as_of": as_of, "fund_prefix": settings.fund_prefix}
+    by_name = {"as_of": as_of, "run_dates": (as_of.date(),), "fund_prefix": settings.fund_prefix}
     by_type = {type(value): value for value in vars(settings).values() if is_dataclass(value)}
     options = {
         name: by_name.get(name, by_type.get(parameter.annotation, parameter.default))

@@ -36,13 +36,21 @@ class Settings:
 
 
 def override(default: object, given: object) -> object:
-    """Apply a TOML value to a default. A table changes only the dataclass fields that it names."""
+    """Apply a TOML value to a default.
+
+    A table changes only the dataclass fields that it names. In place of named dataclasses, such as
+    forms, it gives a new set of them.
+    """
     if isinstance(given, list):
         return tuple(override(None, value) for value in given)
-    if not (is_dataclass(default) and isinstance(given, Mapping)):
+    if not isinstance(given, Mapping):
         return given
-    unknown = given.keys() - vars(default).keys()
-    if unknown:
-        raise ValueError(f"{type(default).__name__} has no setting {', '.join(sorted(unknown))}")
-    changes = {name: override(getattr(default, name), value) for name, value in given.items()}
-    return replace(default, **changes)
+    if is_dataclass(default):
+        if unknown := sorted(given.keys() - vars(default).keys()):
+            raise ValueError(f"{type(default).__name__} has no setting {', '.join(unknown)}")
+        changes = {name: override(getattr(default, name), value) for name, value in given.items()}
+        return replace(default, **changes)
+    if default:
+        blank = type(next(iter(default.values())))()
+        return {name: override(blank, value) for name, value in given.items()}
+    return given

@@ -19,20 +19,12 @@ def loan_history(txlog: DataFrame) -> DataFrame:
     The ``outcome`` is ``returned`` if that movement is a scan, ``no_checkin`` if it is another
     checkout, and ``open`` if there is none. A scan beats a checkout at the same time.
     """
-    lent = is_type(CHECKOUT)
-    moments = (
-        movements(txlog)
-        .groupBy("item", "systemtimestamp")
-        .agg(
-            F.bool_or(lent).alias("lent"),
-            F.bool_or(~lent).alias("scanned"),
-            F.min(F.when(lent, null_if_empty("patronid"))).alias("patronid"),
-        )
-    )
-    returned = F.col("next.scanned")
+    moves = movements(txlog).withColumn("lent", is_type(CHECKOUT))
+    patron = F.min(null_if_empty("patronid"))
+    returned = ~F.col("next.lent")
     outcome = first_match([(returned, "returned"), (~returned, "no_checkin")], "open")
     return (
-        with_next(moments, ["item"], "systemtimestamp", ["scanned"])
+        with_next(moves, "item", "systemtimestamp", ["lent"], patronid=patron)
         .where("lent")
         .select(
             "item",

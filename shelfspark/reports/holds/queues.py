@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import days_between, within
 from shelfspark.functions.text import has_text
+from shelfspark.operators.frequent import frequent_values
 from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import number_rows
 from shelfspark.reports.holds.rules import HoldRules
@@ -17,8 +18,6 @@ from shelfspark.sources.extract import Extract
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the rows.
 PERCENTILE_ACCURACY = 1_000
-# The sketches of all tasks are merged in this many groups before the last merge.
-SKETCH_MERGE_GROUPS = 256
 
 
 def waiting_patrons(holds: DataFrame, rules: HoldRules) -> DataFrame:
@@ -76,30 +75,6 @@ def wait_percentiles(tables: Extract, as_of: datetime, rules: HoldRules) -> Data
 
 
 def most_held_titles(holds: DataFrame, one_in: int, rules: HoldRules) -> DataFrame:
-    """Titles that draw at least one in ``one_in`` of all active holds, with estimated counts.
-
-    Each task keeps a frequent-items sketch of fixed size, so the holds are never shuffled. A
-    sketch that tracks ``10 * one_in`` titles never counts too low, and too high by less than a
-    third of the cut-off, so no qualifying title is missed.
-    """
-    tracked = 10 * one_in
-    sketches = (
-        active_holds(holds, rules)
-        .select("bid", (F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(bid, {tracked})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    # Grouped, so that no holds give no row: Spark cannot combine an empty set of sketches.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("rows").alias("total_holds"),
-    )
-    frequent = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
-    return (
-        merged.select(F.inline(frequent), "total_holds")
-        .toDF("bid", "holds", "total_holds")
-        .where(F.col("holds") * one_in >= F.col("total_holds"))
-    )
+    """Titles that draw at least one in ``one_in`` of all active holds, with estimated counts."""
+    frequent = frequent_values(active_holds(holds, rules), "bid", one_in)
+    return frequent.toDF("bid", "holds", "total_holds")

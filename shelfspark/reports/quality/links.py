@@ -28,6 +28,7 @@ LINKS = {
     "notices": {"item": "copies", "patronid": "patrons", "noticebranch": "branch"},
     "title_tags": {"bid": "titles"},
 }
+LINK_TARGETS = {f"{table}.{name}": to for table in LINKS for name, to in LINKS[table].items()}
 TABLE_KEYS = {"titles": "bid", "copies": "item", "patrons": "patronid"}
 BLANK, ORPHAN, LINKED = "blank", "orphan", "linked"
 
@@ -39,7 +40,13 @@ def link_findings(tables: Extract) -> DataFrame:
     up, so a value that fills a table is looked up once.
     """
     used = reduce(DataFrame.unionByName, (_linking_values(tables, name) for name in LINKS))
-    counted = used.groupBy("link", "target", "value").agg(F.count("*").alias("row_count"))
+    number = F.col("link_number")
+    counted = (
+        used.groupBy(number, "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("link", F.lit(list(LINK_TARGETS))[number])
+        .withColumn("target", F.lit(list(LINK_TARGETS.values()))[number])
+    )
     state = first_match([(F.isnull("value"), BLANK), (F.col("exists"), LINKED)], ORPHAN)
     targets = _targets(tables).withColumn("exists", F.lit(True))
     return (
@@ -61,7 +68,7 @@ def summary(findings: DataFrame) -> DataFrame:
     def rows_in(*states: str) -> Column:
         return or_zero(F.sum(F.when(F.col("state").isin(*states), F.col("row_count"))))
 
-    names = [{"link": f"{table}.{column}"} for table in LINKS for column in LINKS[table]]
+    names = [{"link": link} for link in LINK_TARGETS]
     return (
         findings.unionByName(literal_rows(findings.sparkSession, names), allowMissingColumns=True)
         .groupBy("link")
@@ -77,11 +84,10 @@ def summary(findings: DataFrame) -> DataFrame:
 def _linking_values(tables: Extract, table: str) -> DataFrame:
     values = (
         F.struct(
-            F.lit(f"{table}.{column}").alias("link"),
-            F.lit(target).alias("target"),
+            F.lit(list(LINK_TARGETS).index(f"{table}.{column}")).alias("link_number"),
             null_if_empty(F.col(column).cast("string")).alias("value"),
         )
-        for column, target in LINKS[table].items()
+        for column in LINKS[table]
     )
     return tables.table(table).select(F.inline(F.array(*values)))
 

@@ -93,18 +93,14 @@ def _journeys(moves: DataFrame, starts: Column, ends: Column) -> DataFrame:
 
     Returns ``item, origin, destination, seconds``. The lowest branch wins among tied ends.
     """
-    branch = F.col("envbranch")
-    moments = moves.groupBy("item", "systemtimestamp").agg(
-        F.collect_set(F.when(starts, branch)).alias("origins"),
-        F.min(F.when(ends, branch)).alias("destination"),
-    )
+    moves = moves.withColumns({"starts": starts, "cancels": ~ends})
     return (
-        with_next(moments, ["item"], "systemtimestamp", ["destination"])
-        .where(not_null("next.destination"))
+        with_next(moves, "item", "systemtimestamp", ["cancels", "envbranch", "starts"])
+        .where(F.col("starts") & ~F.col("next.cancels"))
         .select(
             "item",
-            F.explode("origins").alias("origin"),
-            "next.destination",
+            F.col("envbranch").alias("origin"),
+            F.col("next.envbranch").alias("destination"),
             seconds_between("systemtimestamp", "next.systemtimestamp").alias("seconds"),
         )
     )

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfspark.sources.schemas import SCHEMAS
 
-# State lives off the heap and is saved as changes, and sessions merge before the shuffle.
+# State lives off the heap and is saved as changes. Counting its rows would add a read to every
+# write. Sessions merge before the shuffle, which is what keeps a hot key small.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

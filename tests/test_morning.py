@@ -12,6 +12,7 @@ from shelfspark.plans import morning
 from shelfspark.plans.catalog import all_jobs, job_options
 from shelfspark.plans.morning import MorningRun, scheduled_reports
 from shelfspark.plans.settings import Settings
+from shelfspark.reports.collection.forms import CheckForm
 from shelfspark.reports.collection.weeding import Rule
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.statements import statement
@@ -89,6 +90,15 @@ def test_a_job_gets_the_run_time_the_shared_rules_and_its_own_options():
         job_options(job, RUN_TIME, Settings.from_toml("jobs.late_orders_by_vendor.weeks = 4"))
 
 
+def test_the_daily_job_follows_the_run_time_and_forms_come_from_the_settings():
+    jobs = all_jobs()
+    settings = Settings.from_toml("jobs.collection_check_many_forms.forms.mine.branch = 4")
+    daily = job_options(jobs["circ_trends_daily"], RUN_TIME, settings)
+    many = job_options(jobs["collection_check_many_forms"], RUN_TIME, settings)
+    assert daily["run_dates"] == (date(2019, 1, 7),)
+    assert many["forms"] == {"mine": CheckForm(branch=4)}
+
+
 def test_unfit_input_is_refused_before_anything_is_written(run_command, extract, out_dir, capsys):
     data = extract()
     write_table(Path(data, "title_tags.parquet"), "patrons", [])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.components import connected_components
+from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.operators.medians import exact_median
 from shelfspark.operators.ordering import latest_rows, number_rows, running_total, top_rows
@@ -96,14 +97,18 @@ def test_latest_rows_keep_ties_and_drop_undated_rows(spark):
     assert rows_of(latest, "note") == [("x",), ("y",)]
 
 
-def test_next_row_is_found_within_and_across_days(spark, chance):
-    rows = sorted(set(moments(chance, 200)))
-    expected = [
-        (key, time, min((t for k, t in rows if k == key and t > time), default=None))
-        for key, time in rows
-    ]
-    linked = with_next(frame(spark, rows, "key int, time timestamp_ntz"), ["key"], "time", [])
-    assert rows_of(linked, "key", "time", "next.time") == in_order(expected)
+@pytest.mark.parametrize(("copies", "hot"), [(1, []), (60, [0])])
+def test_next_event_is_found_within_and_across_days(spark, chance, copies, hot):
+    rows = [(*moment, chance.randrange(3)) for moment in moments(chance, 300)] * copies
+    events = Counter(rows)
+    expected = []
+    for (key, time, desk), count in events.items():
+        later = (event[1:] for event in events if event[0] == key and event[1] > time)
+        expected.append((key, time, desk, count, min(later, default=None)))
+
+    log = frame(spark, rows, "key int, time timestamp_ntz, desk int")
+    assert hot_keys(log, "key") == hot
+    assert rows_of(with_next(log, "key", "time", ["desk"], n=F.count("*"))) == in_order(expected)
 
 
 @pytest.mark.parametrize("inclusive", [False, True])
