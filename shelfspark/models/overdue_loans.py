@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.dates import within
-from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import has_text
 from shelfspark.models.logistic import learn_chance
 from shelfspark.operators.joins import attach

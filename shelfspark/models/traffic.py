@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.dates import within
-from shelfspark.functions.money import or_zero
 from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts
 from shelfspark.reports.circulation.history import HOUR_KEY, hourly_borrowers
 from shelfspark.reports.circulation.patterns import HOURS_PER_DAY, slot_totals

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import shuffle_partitions
+
 # The sketches of all tasks are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
 MAX_ONE_IN = 100_000
@@ -46,7 +48,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     They are found in a sample, so use them to choose a plan, never to decide a result. There are
     fewer than four for each shuffle partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
     frequent = frequent_values(sample, key, one_in=min(2 * partitions, MAX_ONE_IN))
     return [row[key] for row in frequent.where(F.col("estimate") >= HOT_KEY_MIN_SAMPLED).collect()]

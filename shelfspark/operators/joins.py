@@ -1,6 +1,7 @@
 """Lookups from a large table into a table with one row per key."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     files = table.inputFiles()
     if not 0 < len(files) <= MAX_BROADCAST_FILES:
         return table
-    size = sum(file_size(table.sparkSession, name) for name in files)
+    size = sum(file_size(table.sparkSession, unquote(url)) for url in files)
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 

@@ -1,13 +1,28 @@
-"""Ranks and running totals within groups of any size."""
+"""Sorts, ranks and running totals that cope with groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import ColumnOrName
+from shelfspark.session import shuffle_partitions
 from shelfspark.sinks.workspace import materialize
 
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort into partitions of even size, however many rows tie.
+
+    A range sort sends all rows with equal values to one task. Breaking ties by the partition that
+    a row came from lets even identical rows be cut apart.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order, "_origin").drop("_origin")
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
@@ -45,8 +60,8 @@ def running_total(
     summed on its own and then raised by the sum of the slices before it. Neither the keys nor
     ``value`` may be null. Without keys, all rows are one group.
     """
-    # The partition of origin breaks ties, so that even identical rows can be cut apart.
-    # Slice bounds come from a sample; writing the slices down fixes them for both uses below.
+    # Ties are broken as in ``sort_evenly``. Slice bounds come from a sample, and writing the
+    # slices down fixes them for both uses below.
     sliced = materialize(
         rows.withColumns({"_value": value, "_origin": F.spark_partition_id()})
         .repartitionByRange(*keys, *order, "_origin")
@@ -54,26 +69,19 @@ def running_total(
         .drop("_origin")
     )
     keys = keys or ["_all"]
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("_value").alias("_sum"))
-        .select(
-            *keys,
-            "_slice",
-            (F.sum("_sum").over(group) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(whole_group).alias(total),
-        )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    own_sums = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(
+        {
+            "_so_far": F.sum("_value").over(in_slice.rowsBetween(*_UP_TO_HERE)),
+            "_own_total": F.sum("_value").over(in_slice.rowsBetween(*_ALL_ROWS)),
+        }
     )
-    slice_so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    so_far = F.col("_before") + F.sum("_value").over(slice_so_far)
-    return sliced.join(offsets, [*keys, "_slice"]).select(
-        *rows.columns, so_far.alias(running), total
+    # Only a slice's first and last group can go on elsewhere: at most two rows for each slice.
+    other_sums = F.broadcast(_sums_in_other_slices(sliced, keys))
+    return own_sums.join(other_sums, [*keys, "_slice"], "left").select(
+        *rows.columns,
+        (F.col("_so_far") + or_zero("_before")).alias(running),
+        (F.col("_own_total") + or_zero("_elsewhere")).alias(total),
     )
 
 
@@ -82,3 +90,21 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps, and add the group's size as ``group_rows``."""
     return running_total(rows, keys, order, F.lit(1), number, "group_rows")
+
+
+def _sums_in_other_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each part of a group that spans slices, the sums ``_before`` it and ``_elsewhere``."""
+    group = Window.partitionBy(*keys).orderBy("_slice")
+    whole_group, own = group.rowsBetween(*_ALL_ROWS), F.col("_sum")
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum("_value").alias("_sum"))
+        .select(
+            *keys,
+            "_slice",
+            (F.sum(own).over(group) - own).alias("_before"),
+            (F.sum(own).over(whole_group) - own).alias("_elsewhere"),
+            F.count("*").over(whole_group).alias("_parts"),
+        )
+        .where(F.col("_parts") > 1)
+    )

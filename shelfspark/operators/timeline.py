@@ -96,6 +96,6 @@ def first_event_after(
     return (
         timeline.withColumn("_on_same_day", F.min(event_time).over(rest_of_day))
         .where(~F.col("_is_event"))
-        .join(on_later_days, [*keys, "_day"])
+        .join(on_later_days.hint("merge"), [*keys, "_day"])
         .select(*rows.columns, F.coalesce("_on_same_day", "_on_later_day").alias(event_time))
     )

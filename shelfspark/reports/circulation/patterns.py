@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import first_match
-from shelfspark.functions.money import or_zero
 from shelfspark.operators.ordering import top_rows
 
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")

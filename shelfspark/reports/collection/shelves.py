@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import money_total, or_zero
 from shelfspark.functions.conditions import first_match, not_null
-from shelfspark.functions.money import money_total, or_zero
 from shelfspark.functions.text import mentions
 from shelfspark.operators.joins import attach
 from shelfspark.reports.collection import weeding

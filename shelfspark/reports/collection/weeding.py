@@ -12,6 +12,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import (
     DAYS_PER_MONTH,
@@ -21,7 +22,6 @@ from shelfspark.functions.dates import (
     seconds_between,
     wall_clock,
 )
-from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import mentions
 from shelfspark.reports.collection.catalogue import new_year, publication_year, typed_year
 

@@ -5,8 +5,8 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import MONEY
 from shelfspark.functions.conditions import not_null
-from shelfspark.functions.money import MONEY
 from shelfspark.operators.ordering import running_total
 from shelfspark.reports.holds import supply
 from shelfspark.reports.holds.rules import HoldRules

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import first_match
-from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.holds import supply

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.money import or_zero
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.text import identifier_characters
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.joins import attach

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import MONEY, dollars
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import days_between, month_of, within
-from shelfspark.functions.money import MONEY, dollars
 from shelfspark.functions.text import has_text, null_if_empty
 from shelfspark.operators.joins import attach
 from shelfspark.operators.timeline import first_event_after

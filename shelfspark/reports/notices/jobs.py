@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.defaults import RUN_TIME
 from shelfspark.functions.text import empty_text_as_null, has_text
 from shelfspark.operators.joins import attach
+from shelfspark.operators.ordering import sort_evenly
 from shelfspark.reports.notices import follow_up, letters, pending, wording
 from shelfspark.reports.notices.letters import LETTER_KEY, LINE_ORDER
 from shelfspark.reports.notices.rules import NoticeRules, Stationery
@@ -27,11 +28,8 @@ def pending_notices(
     """Gather the unprinted notices since the last working day, ordered by type and patron."""
     tables = Extract(spark, data_dir)
     recent = pending.since_last_working_day(pending.unprinted(tables.notices, rules), as_of)
-    return (
-        pending.with_details(recent, tables, rules)
-        .select(*pending.PENDING_COLUMNS)
-        .orderBy(F.asc_nulls_last("noticetype"), "patronid", "noticedate", "item")
-    )
+    detailed = pending.with_details(recent, tables, rules).select(*pending.PENDING_COLUMNS)
+    return sort_evenly(detailed, F.asc_nulls_last("noticetype"), "patronid", "noticedate", "item")
 
 
 def notice_letters(

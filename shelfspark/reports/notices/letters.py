@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import long_date
 from shelfspark.functions.text import join_present
 from shelfspark.operators.joins import attach
-from shelfspark.operators.ordering import number_rows, top_rows
+from shelfspark.operators.ordering import number_rows, sort_evenly, top_rows
 from shelfspark.reports.notices import wording
 from shelfspark.reports.notices.rules import LETTER_TYPES, Stationery
 from shelfspark.reports.notices.wording import LINE, PARAGRAPH
@@ -67,11 +67,9 @@ def print_batch(notices: DataFrame, stationery: Stationery) -> DataFrame:
     ends = F.create_map(F.lit(0), "opening", F.lit(2), "closing")
     frames = _frames(notices, stationery).select(*LETTER_KEY, F.explode(ends).alias("part", "text"))
     ending = F.when(F.col("part") == 2, LINE + PAGE_BREAK).otherwise(LINE)
-    return (
-        entries.unionByName(frames, allowMissingColumns=True)
-        .orderBy(_section(), "patronid", "part", *_line_order(), "text")
-        .select(F.concat(_without_page_breaks("text"), ending).alias("value"))
-    )
+    blocks = entries.unionByName(frames, allowMissingColumns=True)
+    in_order = sort_evenly(blocks, _section(), "patronid", "part", *_line_order(), "text")
+    return in_order.select(F.concat(_without_page_breaks("text"), ending).alias("value"))
 
 
 def pages(notices: DataFrame, stationery: Stationery, items_per_page: int) -> DataFrame:

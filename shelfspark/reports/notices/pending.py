@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import dollars, money_total
 from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.dates import next_working_day, within
-from shelfspark.functions.money import dollars, money_total
 from shelfspark.functions.text import empty_text_as_null, has_text, null_if_empty
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.notices.rules import LETTER_TYPES, NoticeRules

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import dollar_text
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import long_date, long_date_with_weekday
-from shelfspark.functions.money import dollar_text
 from shelfspark.functions.text import join_present, null_if_empty
 from shelfspark.reports.notices.rules import BILL, OVERDUE, PICKUP, Stationery, Wording
 

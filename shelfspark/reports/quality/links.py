@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import first_match
-from shelfspark.functions.money import or_zero
 from shelfspark.functions.text import null_if_empty
 from shelfspark.sources.extract import Extract
 from shelfspark.sources.literals import literal_rows

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import money_total
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import within
-from shelfspark.functions.money import money_total
 from shelfspark.functions.text import has_text, null_if_empty
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.operators.ordering import latest_rows

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
-from shelfspark.functions.money import or_zero
 from shelfspark.operators.joins import attach
 from shelfspark.operators.medians import exact_median
 from shelfspark.operators.timeline import with_next

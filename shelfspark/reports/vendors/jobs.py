@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import FUND_YEAR, RUN_TIME
+from shelfspark.functions.amounts import MONEY
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import month_of
-from shelfspark.functions.money import MONEY
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.supply import holds_per_title
 from shelfspark.reports.vendors import ledger, spending

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import MONEY, money_total, or_zero
 from shelfspark.functions.conditions import first_match
-from shelfspark.functions.money import MONEY, money_total, or_zero
 from shelfspark.functions.text import has_text
 from shelfspark.sources.schemas import SCHEMAS
 

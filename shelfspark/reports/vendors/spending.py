@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import MONEY, money_total, or_zero
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import within
-from shelfspark.functions.money import MONEY, money_total, or_zero
 from shelfspark.functions.text import has_text, null_if_empty
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.holds.supply import outstanding_copies

@@ -11,6 +11,7 @@ from shelfspark.sources.literals import literal_rows
 # Delimited text as spreadsheets read and write it: doubled quotes, and spaces left alone.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

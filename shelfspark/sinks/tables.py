@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfspark.operators.ordering import sort_evenly
 from shelfspark.sinks.versions import VERSION, VersionedFolder
 
 MAX_LIVE_VERSIONS = 32
@@ -57,7 +58,7 @@ class StoredTable:
         rows = rows.selectExpr(*self.schema.names)
         order = [*self.partition_by, *map(F.asc_nulls_last, self.order_by)]
         if in_order:
-            rows = rows.orderBy(*order)
+            rows = sort_evenly(rows, *order)
         elif self.order_by:
             rows = rows.sortWithinPartitions(*order)
         return rows.write.format("parquet").partitionBy(self.partition_by)

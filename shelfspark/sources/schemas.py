@@ -11,7 +11,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from shelfspark.functions.money import MONEY
+from shelfspark.functions.amounts import MONEY
 
 TEXT = StringType()
 INT = IntegerType()

@@ -38,7 +38,7 @@ def extract(tmp_path):
     numbers = itertools.count()
 
     def write(**tables):
-        folder = tmp_path / f"extract{next(numbers)}"
+        folder = tmp_path / f"extract {next(numbers)}"
         return write_extract(folder, **{"code_lists": code_lists(), **tables})
 
     return write
@@ -47,7 +47,7 @@ def extract(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     """A folder for a job's output."""
-    return str(tmp_path / "out")
+    return str(tmp_path / "out put")
 
 
 @pytest.fixture(scope="session")

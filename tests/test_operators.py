@@ -6,15 +6,24 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators import joins
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.frequent import hot_keys
-from shelfspark.operators.joins import attach, with_code
+from shelfspark.operators.joins import attach, broadcast_if_small, with_code
 from shelfspark.operators.medians import exact_median
-from shelfspark.operators.ordering import latest_rows, number_rows, running_total, top_rows
+from shelfspark.operators.ordering import (
+    latest_rows,
+    number_rows,
+    running_total,
+    sort_evenly,
+    top_rows,
+)
 from shelfspark.operators.prefixes import explode_prefixes
 from shelfspark.operators.timeline import first_event_after, with_next
+from shelfspark.sinks.workspace import materialize
 from tests.support import executed_plan, frame, in_order, rows_of, spark_settings
 
 MANY_SLICES = {
@@ -42,6 +51,24 @@ def moments(chance: random.Random, count: int) -> list[tuple[int, datetime]]:
     ]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produced."""
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_one_key_that_fills_the_table_is_spread_over_tasks(spark):
+    time = F.expr("TIMESTAMP_NTZ '2018-01-01' + make_dt_interval(0, id)").alias("time")
+    rows = spark.range(8_000, numPartitions=4).select(F.lit("hot").alias("key"), time)
+    rows = materialize(rows)
+    events = rows.toDF("key", "event")
+    with spark_settings(spark, {**MANY_SLICES, "spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(sort_evenly(rows, "key")) < 0.3
+        assert largest_task_share(number_rows(rows, ["key"], ["time"], "number")) < 0.15
+        assert largest_task_share(with_next(rows, "key", "time", [])) < 0.15
+        assert largest_task_share(first_event_after(rows, events, ["key"], "time", "event")) < 0.15
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     rows = spark.range(40_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))
@@ -62,6 +89,18 @@ def test_a_number_matches_only_its_plain_decimal_code(spark):
     assert rows_of(found) == [(3, "Three"), (6, None)]
 
 
+def test_only_a_table_proven_small_is_broadcast(spark, monkeypatch):
+    stored, rows = materialize(spark.range(10)), spark.range(10)
+
+    def is_broadcast(table: DataFrame) -> bool:
+        return "Broadcast" in executed_plan(rows.join(broadcast_if_small(table), "id"))
+
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(stored) and not is_broadcast(spark.range(5))
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+        assert not is_broadcast(stored)
+
+
 def test_running_totals_continue_across_slices(spark, chance):
     keys = [key for key, _ in moments(chance, 400)]
     rows = [(key, place, chance.randrange(-2, 5)) for place, key in enumerate(keys)]

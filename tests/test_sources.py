@@ -3,6 +3,7 @@
 import uuid
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from shelfspark.sources.event_store import EVENT, EventStore
 from shelfspark.sources.extract import Extract
 from shelfspark.sources.schemas import SCHEMAS, SchemaError
 from shelfspark.sources.sheets import read_ledger_sheet, read_lines
-from tests.support import assert_matches_sql, executed_plan, rows_of, spark_settings
+from tests.support import assert_matches_sql, executed_plan, frame, rows_of, spark_settings
 
 
 @pytest.fixture
@@ -61,6 +62,14 @@ def test_a_text_export_loads_back_unchanged(spark, awkward_dir, tmp_path, out_di
     assert loaded.quarantined.isEmpty()
 
 
+def test_every_mix_of_special_characters_survives_a_text_export(spark, tmp_path, out_dir):
+    special = 'a",\\\n\r \t\0#\ufeff'
+    rows = [("".join(mix),) * 2 for size in (1, 2, 3) for mix in product(special, repeat=size)]
+    texts = frame(spark, rows, "first string, last string")
+    loaded = import_delimited(spark, export_csv(texts, f"{tmp_path}/text"), texts.schema, out_dir)
+    assert rows_of(loaded.readable) == sorted(rows)
+
+
 def test_unreadable_rows_are_quarantined_with_their_text(spark, tmp_path, out_dir):
     # All but the first data line are spoiled on purpose.
     (tmp_path / "copies.csv").write_text('item,price\n007,\n"0,8",n/a\n009\n010,1,2\n')

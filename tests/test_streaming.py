@@ -72,7 +72,10 @@ def run_with_a_crash(job, folder: str, inboxes, *static) -> None:
 
 
 def state_rows(spark, folder: str, stream: str) -> int:
-    return spark.read.format("statestore").load(f"{folder}/progress/{stream}").count()
+    # Spark's state reader cannot open a path with a space in it.
+    link = Path(folder).with_name("progress")
+    link.symlink_to(Path(folder, "progress", stream))
+    return spark.read.format("statestore").load(str(link)).count()
 
 
 def of_type(rows: list[dict], *types: str) -> list[dict]:
