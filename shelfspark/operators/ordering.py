@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import ColumnOrName
-from shelfspark.session import shuffle_partitions
 from shelfspark.sinks.workspace import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -32,8 +31,6 @@ def top_rows(
     Spark applies such a rank limit before the shuffle too, so a large group sends no more
     than ``count`` rows from each task.
     """
-    if not keys:
-        rows = rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
@@ -70,7 +67,8 @@ def running_total(
     )
     keys = keys or ["_all"]
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    own_sums = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(
+    # Each slice is a file and gets a task. Placed by hash, several would land in the same one.
+    own_sums = sliced.repartitionById(len(sliced.inputFiles()), "_slice").withColumns(
         {
             "_so_far": F.sum("_value").over(in_slice.rowsBetween(*_UP_TO_HERE)),
             "_own_total": F.sum("_value").over(in_slice.rowsBetween(*_ALL_ROWS)),

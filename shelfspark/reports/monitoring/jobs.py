@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import RUN_TIME
-from shelfspark.operators.ordering import top_rows
 from shelfspark.reports.monitoring import alerts, runs
 from shelfspark.reports.monitoring.runs import MonitorRules
 from shelfspark.sinks.tables import gathered_by, publish_table
@@ -69,7 +68,7 @@ def newest_threads(
     """Show the log threads that began most recently. A reply does not move a thread up."""
     logs = runs.log_messages(Extract(spark, data_dir).monitor_messages, rules)
     threads = runs.first_in_thread(logs.select("thread_id", "message_id", "sent_at", "subject"))
-    newest = top_rows(threads, [], [F.desc("sent_at"), "thread_id"], places)
+    newest = runs.newest(threads, places)
     return newest.select("place", "thread_id", "message_id", "sent_at", "subject", "messages")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import all_of, first_match
+from shelfspark.functions.dates import epoch_micros
 from shelfspark.functions.text import mentions, null_if_empty
 
 NOTICE, BOUNCE = KINDS = ("notice", "bounce")
@@ -49,6 +50,18 @@ def first_in_thread(messages: DataFrame) -> DataFrame:
     )
 
 
+def newest(threads: DataFrame, places: int) -> DataFrame:
+    """The threads that began last, the lowest ``thread_id`` on ties, numbered by ``place``."""
+    by_age = F.struct((-epoch_micros("sent_at")).alias("age"), *threads.columns)
+    return (
+        threads.orderBy(F.desc("sent_at"), "thread_id")
+        .limit(places)
+        .select(F.posexplode(F.sort_array(F.collect_list(by_age))).alias("index", "thread"))
+        .select((F.col("index") + 1).alias("place"), "thread.*")
+        .drop("age")
+    )
+
+
 def run_kind() -> Column:
     """The kind of run that the subject names, or null."""
     return first_match((F.col("subject").contains(kind), kind) for kind in KINDS)
@@ -68,8 +81,7 @@ def parse_logs(messages: DataFrame, rules: MonitorRules) -> DataFrame:
     markers = F.when(is_notice, F.col("body").contains(rules.relay_marker)).otherwise(
         all_of(mentions("body", marker) for marker in rules.bounce_markers)
     )
-    zero = F.lit("0")
-    all_sent = F.ltrim(F.col("sent"), zero) == F.ltrim(F.col("total"), zero)
+    all_sent = F.regexp_replace("sent", "^0+", "") == F.regexp_replace("total", "^0+", "")
     counted = F.when(is_notice, F.col("all_sent")).otherwise(F.col("bounces").isNotNull())
     return (
         messages.withColumn("kind", run_kind())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import first_match, not_null
+from shelfspark.functions.dates import month_of
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.sinks.tables import KeyedTable, StoredTable, gathered_by
 from shelfspark.sources.schemas import LOG_DAY, SCHEMAS, conform
@@ -28,8 +29,8 @@ class EventStore:
         self._entries = StoredTable(
             spark,
             f"{path}/events",
-            f"{event}, first_loaded_at timestamp_ntz, entry string, {LOG_DAY} date",
-            partition_by=["entry", LOG_DAY],
+            f"{event}, first_loaded_at timestamp_ntz, entry string, month date, {LOG_DAY} date",
+            partition_by=["entry", "month", LOG_DAY],
         )
         self._quarantine = KeyedTable(
             spark,
@@ -46,7 +47,7 @@ class EventStore:
         )
         self._quarantine.upsert(rows.where(not_null("reason")).distinct())
         entries = self._new_entries(rows.where(F.isnull("reason")))
-        self._entries.append(gathered_by(entries, LOG_DAY))
+        self._entries.append(gathered_by(entries, LOG_DAY).withColumn("month", month_of(LOG_DAY)))
 
     def read(self) -> DataFrame:
         """All events. A filter on ``event_date`` reads the files of those days only."""
