@@ -55,7 +55,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+    edges = edges.where(F.col("node") < F.col("other"))
     for end in ("node", "other"):
         edges = attach(edges, merged_into.withColumnRenamed("node", end), end)
         edges = edges.withColumn(end, F.col("into")).drop("into")
-    return edges.where(F.col("node") != F.col("other")).distinct()
+    return _both_ways(edges)
