@@ -68,5 +68,6 @@ def learned_mail_volume_limits(
 
 def _medians(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
     """Medians from mergeable summaries, so that no group is gathered in one place."""
+    # Just below and just above a half, to get both middle values of an even count.
     middle = F.percentile_approx(value, [0.4999, 0.5001])
     return rows.groupBy(keys).agg(((middle[0] + middle[1]) / 2).alias(name))

@@ -86,8 +86,8 @@ def branch_day_profiles(
     )
     grouped = _with_profile(days, profiles)
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)))
-    means = grouped.groupBy("profile").agg(mean_shape.alias("mean"))
-    return grouped.join(F.broadcast(means), "profile").select(
+    one_per_profile = grouped.groupBy("profile").agg(mean_shape.alias("mean"))
+    return grouped.join(F.broadcast(one_per_profile), "profile").select(
         "branch",
         "circdate",
         "transactions",

@@ -19,6 +19,7 @@ from shelfspark.reports.notices.wording import LINE, PARAGRAPH
 LETTER_KEY = ["noticetype", "patronid"]
 LINE_ORDER = ["noticedate", "item", "noticebranch"]
 PAGE_BREAK = "\f"
+OPENING, ENTRY, CLOSING = range(3)
 
 
 def numbered_lines(notices: DataFrame) -> DataFrame:
@@ -61,12 +62,12 @@ def print_batch(notices: DataFrame, stationery: Stationery) -> DataFrame:
     entries = notices.select(
         *LETTER_KEY,
         *LINE_ORDER,
-        F.lit(1).alias("part"),
+        F.lit(ENTRY).alias("part"),
         wording.item_entry(stationery).alias("text"),
     )
-    ends = F.create_map(F.lit(0), "opening", F.lit(2), "closing")
+    ends = F.create_map(F.lit(OPENING), "opening", F.lit(CLOSING), "closing")
     frames = _frames(notices, stationery).select(*LETTER_KEY, F.explode(ends).alias("part", "text"))
-    ending = F.when(F.col("part") == 2, LINE + PAGE_BREAK).otherwise(LINE)
+    ending = F.when(F.col("part") == CLOSING, LINE + PAGE_BREAK).otherwise(LINE)
     blocks = entries.unionByName(frames, allowMissingColumns=True)
     in_order = sort_evenly(blocks, _section(), "patronid", "part", *_line_order(), "text")
     return in_order.select(F.concat(_without_page_breaks("text"), ending).alias("value"))

@@ -69,7 +69,7 @@ class EventStore:
         return self._quarantine.read()
 
     def _new_entries(self, rows: DataFrame) -> DataFrame:
-        """Compare usable rows with what is stored for their own days."""
+        """Compare usable rows with the stored events of their days, which the calendar bounds."""
         days = rows.agg(F.collect_set(LOG_DAY)).first()[0]
         stored = _with_event_key(self.read().where(F.col(LOG_DAY).isin(days)))
         known = stored.select(*_KEY, F.col("first_loaded_at").alias("known_since"))

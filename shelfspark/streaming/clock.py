@@ -5,12 +5,12 @@ after it happened. That is a property of the row, so results do not depend on ho
 into deliveries, and a watermark that trails by the grace period never drops a row that counts.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import epoch_micros, wall_clock
+from shelfspark.functions.dates import Moment, epoch_micros, wall_clock
 from shelfspark.sources.literals import literal_rows
 from shelfspark.streaming.feeds import Inbox
 
@@ -47,7 +47,7 @@ def with_event_time(
     return watermarked(counts & is_on_time(grace)).unionByName(watermarked(F.lit(False)))
 
 
-def send_heartbeat(spark: SparkSession, inbox: Inbox, complete_until: datetime) -> None:
+def send_heartbeat(spark: SparkSession, inbox: Inbox, complete_until: Moment) -> None:
     """Declare that everything loaded up to a time has been delivered.
 
     This lets streams close their last visits and watches while the desks are quiet.
@@ -56,6 +56,11 @@ def send_heartbeat(spark: SparkSession, inbox: Inbox, complete_until: datetime)
     heartbeat.write.mode("append").parquet(inbox.path)
 
 
+def end_of_time() -> Column:
+    """The heartbeat time for a log that has ended: later than any date that a desk can enter."""
+    return F.lit("+10001-01-01").cast("timestamp_ntz")
+
+
 def interval(length: timedelta) -> str:
     """A length of time as Spark's watermarks and windows take it."""
     return f"{length // _MICROSECOND} microseconds"

@@ -121,7 +121,7 @@ class HoldPickups:
         first, last = arrived.agg(F.min("at"), F.max("at")).first()
         if first is None:
             return
-        first -= self._shelf_time
+        first, last = wall_clock(first) - self._shelf_time, wall_clock(last)
         journal, key = self._journal.read(), list(self.HOLD_KEY)
         notices = journal.where(F.col("is_notice") & _dated(first, last))
         checkouts = journal.where(~F.col("is_notice") & _dated(first, last + self._shelf_time))
@@ -138,8 +138,8 @@ class HoldPickups:
         self._pickups.upsert(matched.withColumn("picked_up_at", F.when(in_time, F.col("lent_at"))))
 
 
-def _dated(first: datetime, last: datetime) -> Column:
+def _dated(first: Column, last: Column) -> Column:
     """A filter for journal entries in a period. Month and day let Spark skip folders and files."""
     in_months = F.col("month").between(month_of(first), month_of(last))
-    on_days = F.col("day").between(first.date(), last.date())
+    on_days = F.col("day").between(F.to_date(first), F.to_date(last))
     return in_months & on_days & F.col("at").between(wall_clock(first), wall_clock(last))

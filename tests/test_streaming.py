@@ -18,7 +18,7 @@ from shelfspark.streaming.circulation import (
     PatronVisits,
     TransitWatch,
 )
-from shelfspark.streaming.clock import GRACE, send_heartbeat
+from shelfspark.streaming.clock import GRACE, end_of_time, send_heartbeat
 from shelfspark.streaming.feeds import Inbox, OutOfOrderError
 from shelfspark.streaming.holds import HoldPickups, HoldPressure
 from shelfspark.streaming.monitoring import LiveAlerts
@@ -27,7 +27,6 @@ from shelfspark.streaming.vendors import LiveVendorTotals
 from tests.support import assert_matches_sql, assert_same_rows, write_table, written_text
 
 UNSTAFFED = (2, 11, 13, 14, 42, None)
-LONG_AFTERWARDS = datetime(2020, 1, 1)
 
 
 @pytest.fixture
@@ -163,7 +162,7 @@ def test_visits_are_written_once_and_then_forgotten(spark, log, deliver, out_dir
     run_with_a_crash(job, out_dir, [deliver("txlog", first)])
     assert not job.read().isEmpty()
     inbox = deliver("txlog", second)
-    send_heartbeat(spark, inbox, LONG_AFTERWARDS)
+    send_heartbeat(spark, inbox, end_of_time())
     job.run(inbox)
 
     visits = defaultdict(list)
