@@ -41,6 +41,13 @@ def join_present(separator: str, *parts: ColumnOrName) -> Column:
     return F.concat_ws(separator, F.array_remove(F.array(*parts), ""))
 
 
+def wrap(column: ColumnOrName, width: int, indent: str) -> Column:
+    """Break long lines, at a space if possible, to fit ``width``; their rest gets ``indent``."""
+    room = width - len(indent)
+    one_line = rf"(?md)(?:^|\G)(?=.{{{room + 1}}})(?:(.{{0,{room - 1}}}\S) |(.{{{room}}}))"
+    return F.regexp_replace(column, one_line, f"$1$2\n{indent}")
+
+
 def identifier_characters(column: ColumnOrName) -> Column:
     """Reduce text to the characters of an ISBN or UPC: ASCII digits and a capital X."""
     return F.translate(F.regexp_replace(column, "[^0-9xX]+", ""), "x", "X")

@@ -54,7 +54,8 @@ def notice_print_document(
     out_dir: str | None = None,
     *,
     as_of: datetime = RUN_TIME,
-    items_per_page: int = 6,
+    page_width: int = 90,
+    page_lines: int = 58,
     rules: NoticeRules = NoticeRules(),
     stationery: Stationery = Stationery(),
 ) -> DataFrame:
@@ -63,7 +64,7 @@ def notice_print_document(
     The document is a folder of text files that follow each other by name.
     """
     notices = _todays_notices(Extract(spark, data_dir), as_of, rules)
-    pages = materialize(letters.pages(notices, stationery, items_per_page))
+    pages = materialize(letters.pages(notices, stationery, page_width, page_lines))
     folder = out_dir or new_folder(spark, "notice_document")
     export_text(letters.print_document(pages), f"{folder}/run_date={as_of:%Y-%m-%d}")
     return pages

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import long_date
-from shelfspark.functions.text import join_present
-from shelfspark.operators.joins import attach
-from shelfspark.operators.ordering import number_rows, sort_evenly, top_rows
+from shelfspark.functions.text import join_present, wrap
+from shelfspark.operators.ordering import number_rows, running_total, sort_evenly, top_rows
 from shelfspark.reports.notices import wording
 from shelfspark.reports.notices.rules import LETTER_TYPES, Stationery
 from shelfspark.reports.notices.wording import LINE, PARAGRAPH
@@ -55,55 +54,45 @@ def whole_letters(notices: DataFrame, stationery: Stationery) -> DataFrame:
 
 
 def print_batch(notices: DataFrame, stationery: Stationery) -> DataFrame:
-    """The letters as sorted blocks of text, by section and patron, each ending in a page break.
-
-    Openings, entries and closings are separate rows that one range sort puts in order.
-    """
-    entries = notices.select(
-        *LETTER_KEY,
-        *LINE_ORDER,
-        F.lit(ENTRY).alias("part"),
-        wording.item_entry(stationery).alias("text"),
-    )
-    ends = F.create_map(F.lit(OPENING), "opening", F.lit(CLOSING), "closing")
-    frames = _frames(notices, stationery).select(*LETTER_KEY, F.explode(ends).alias("part", "text"))
+    """The letters as sorted blocks of text, by section and patron, each ending in a page break."""
+    in_order = sort_evenly(_blocks(notices, stationery), _section(), "patronid", *_block_order())
     ending = F.when(F.col("part") == CLOSING, LINE + PAGE_BREAK).otherwise(LINE)
-    blocks = entries.unionByName(frames, allowMissingColumns=True)
-    in_order = sort_evenly(blocks, _section(), "patronid", "part", *_line_order(), "text")
-    return in_order.select(F.concat(_without_page_breaks("text"), ending).alias("value"))
+    return in_order.select(F.concat("text", ending).alias("value"))
 
 
-def pages(notices: DataFrame, stationery: Stationery, items_per_page: int) -> DataFrame:
-    """One row per printed page, of at most ``items_per_page`` entries.
+def pages(notices: DataFrame, stationery: Stationery, width: int, height: int) -> DataFrame:
+    """One row per printed page of at most ``height`` lines of ``width`` characters, plus a footer.
 
-    The first page has the letter's opening and the last its closing. Later pages repeat the
-    recipient, so that loose sheets find their envelope.
+    Each letter starts a page. The footer has the card number, so that loose sheets find their
+    envelope, and ``item_count`` tells how many entries begin on the page.
     """
-    entries = notices.select(*LETTER_KEY, *LINE_ORDER, wording.item_entry(stationery).alias("text"))
-    page, last_page = F.col("page"), F.col("pages")
-    listed = (
-        number_rows(entries, LETTER_KEY, [*_line_order(), "text"], "line_no")
+    gap = F.when(F.col("part") == CLOSING, "").otherwise(LINE)
+    lines = F.split(F.concat(wrap("text", width, wording.INDENT), gap), LINE)
+    placed = running_total(
+        _blocks(notices, stationery).withColumn("lines", lines),
+        keys=LETTER_KEY,
+        order=_block_order(),
+        value=F.size("lines"),
+        running="last_line",
+        total="letter_lines",
+    )
+    line_no = F.col("first_line") + F.col("pos")
+    footer = F.format_string("Card %s, page %d of %d", "patronid", "page", "pages")
+    return (
+        placed.withColumn("first_line", F.col("last_line") - F.size("lines") + 1)
+        .select("*", F.posexplode("lines").alias("pos", "line"))
         .groupBy(
+            _section().alias("section"),
             *LETTER_KEY,
-            F.ceil(F.col("line_no") / items_per_page).alias("page"),
-            F.ceil(F.col("group_rows") / items_per_page).alias("pages"),
+            F.ceil(line_no / height).alias("page"),
+            F.ceil(F.col("letter_lines") / height).alias("pages"),
         )
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("entries"))
-    )
-    text = join_present(
-        PARAGRAPH,
-        F.when(page == 1, F.col("opening")).otherwise(F.col("recipient")),
-        F.array_join("entries.text", PARAGRAPH),
-        F.when(page == last_page, F.col("closing")),
-        F.format_string("Page %d of %d", page, last_page),
-    )
-    return attach(listed, _frames(notices, stationery), LETTER_KEY).select(
-        _section().alias("section"),
-        *LETTER_KEY,
-        page,
-        last_page,
-        F.size("entries").cast("long").alias("item_count"),
-        _without_page_breaks(text).alias("text"),
+        .agg(
+            F.count_if((F.col("part") == ENTRY) & (F.col("pos") == 0)).alias("item_count"),
+            F.sort_array(F.collect_list(F.struct(line_no, "line"))).alias("body"),
+        )
+        .withColumn("text", F.concat_ws(PARAGRAPH, F.array_join("body.line", LINE), footer))
+        .drop("body")
     )
 
 
@@ -113,6 +102,20 @@ def print_document(letter_pages: DataFrame) -> DataFrame:
     return in_order.select(F.concat("text", F.lit(LINE + PAGE_BREAK)).alias("value"))
 
 
+def _blocks(notices: DataFrame, stationery: Stationery) -> DataFrame:
+    """A row of ``text`` for each ``part`` of a letter: its opening, every entry and its closing."""
+    entries = notices.select(
+        *LETTER_KEY,
+        *LINE_ORDER,
+        F.lit(ENTRY).alias("part"),
+        wording.item_entry(stationery).alias("text"),
+    )
+    ends = F.create_map(F.lit(OPENING), "opening", F.lit(CLOSING), "closing")
+    frames = _frames(notices, stationery).select(*LETTER_KEY, F.explode(ends).alias("part", "text"))
+    blocks = entries.unionByName(frames, allowMissingColumns=True)
+    return blocks.withColumn("text", F.replace("text", F.lit(PAGE_BREAK), F.lit(" ")))
+
+
 def _frames(notices: DataFrame, stationery: Stationery) -> DataFrame:
     """What a letter takes from its first notice."""
     return top_rows(notices, LETTER_KEY, _line_order(), 1).select(
@@ -120,7 +123,6 @@ def _frames(notices: DataFrame, stationery: Stationery) -> DataFrame:
         "noticebranch",
         long_date("noticedate").alias("notice_date"),
         wording.salutation().alias("salutation"),
-        wording.recipient().alias("recipient"),
         wording.opening(stationery).alias("opening"),
         wording.closing(stationery).alias("closing"),
     )
@@ -130,9 +132,9 @@ def _line_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in LINE_ORDER]
 
 
-def _section() -> Column:
-    return F.array_position(F.lit(list(LETTER_TYPES)), F.col("noticetype")).cast("int")
+def _block_order() -> list[Column | str]:
+    return ["part", *_line_order(), "text"]
 
 
-def _without_page_breaks(text: Column | str) -> Column:
-    return F.replace(text, F.lit(PAGE_BREAK), F.lit(" "))
+def _section() -> Column:
+    return F.array_position(F.lit(list(LETTER_TYPES)), F.col("noticetype")).cast("int")

@@ -1,5 +1,6 @@
 """Selecting notices and printing letters. The patrons and addresses are made up."""
 
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -92,26 +93,32 @@ def test_the_print_batch_is_the_letters_in_order(spark, awkward_dir, out_dir, da
 
 
 def test_a_long_letter_runs_over_numbered_pages(spark, with_notices, out_dir):
-    data = with_notices(notice("O2"), *(notice("L1", f"c{number}") for number in range(5)))
-    pages = jobs.notice_print_document(spark, data, out_dir, items_per_page=2, stationery=PLAIN)
-    assert rows_of(pages, "section", "page", "pages", "item_count") == [
-        (1, 1, 3, 2),
-        (1, 2, 3, 2),
-        (1, 3, 3, 1),
-        (3, 1, 1, 1),
-    ]
-    first, second, third, _, _ = written_text(out_dir).split("\n\f\n")
-    assert "Dear O'neil," in first and "Bye." not in first
-    entries = "".join(f"    Tides - Ames\n    FIC AME (c{number})\n\n" for number in (2, 3))
-    assert second == f"O'NEIL\n7 Elm Rd\nZZ\n\n{entries}Page 2 of 3"
-    assert third.endswith("Bye.\n\nPage 3 of 3")
-
-
-def test_pages_hold_every_notice_exactly_once(spark, awkward_dir):
-    pages = jobs.notice_print_document(spark, awkward_dir, items_per_page=3)
-    letters = pages.groupBy("noticetype", "patronid").sum("item_count")
-    sizes = f"SELECT noticetype, patronid, item_count FROM ({statement('letter_summaries')})"
-    assert_matches_sql(letters.toDF("noticetype", "patronid", "item_count"), awkward_dir, sizes)
+    first = {"noticedate": "2019-01-04", "noticebranch": 13}
+    details = {"amountdebited": 5, "dueornotneededafterdate": "2018-12-31"}
+    data = with_notices(notice("L1"), notice("L1", "c1", **first, **details))
+    pages = jobs.notice_print_document(spark, data, out_dir, page_lines=12, stationery=PLAIN)
+    assert rows_of(pages, "page", "pages", "item_count") == [(1, 3, 0), (2, 3, 2), (3, 3, 0)]
+
+    lines = BILLING_LETTER.split("\n")
+    bodies = ["\n".join(lines[start : start + 12]) for start in (0, 12, 24)]
+    printed = (f"{body}\n\nCard p, page {page} of 3\n\f\n" for page, body in enumerate(bodies, 1))
+    assert written_text(out_dir) == "".join(printed)
+
+
+def test_small_pages_hold_exactly_the_text_of_the_letters(spark, awkward_dir, out_dir):
+    pages = jobs.notice_print_document(spark, awkward_dir, out_dir, page_width=14, page_lines=9)
+    in_order = sorted(pages.collect(), key=lambda row: (row.section, row.patronid, row.page))
+    assert written_text(out_dir) == "".join(f"{page.text}\n\f\n" for page in in_order)
+
+    texts, counts = defaultdict(str), Counter()
+    for page in in_order:
+        body = page.text.split("\n")[:-2]
+        assert len(body) <= 9 and max(map(len, body)) <= 14
+        texts[page.noticetype, page.patronid] += "".join("".join(body).split())
+        counts[page.noticetype, page.patronid] += page.item_count
+    letters = {row[1:3]: row for row in jobs.notice_letters(spark, awkward_dir).collect()}
+    assert texts == {key: "".join(row.letter.split()) for key, row in letters.items()}
+    assert counts == {key: row.item_count for key, row in letters.items()}
 
 
 def test_the_weekends_backlog_goes_to_monday_and_only_once(spark, with_notices, out_dir):
