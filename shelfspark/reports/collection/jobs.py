@@ -69,7 +69,7 @@ def collection_check_many_forms(
     """
     answers = apply_forms(catalogue.copy_details(Extract(spark, data_dir)), forms, as_of)
     report = materialize(catalogue.as_report(answers, "flag", "form"))
-    folder = out_dir or new_folder(spark, "collection_checks")
+    folder = out_dir or new_folder(spark, "collection_check_many_forms")
     export_csv(report, f"{folder}/report", partition_by=["form"])
     notes = [{"form": name, "as_of": as_of, **asdict(form)} for name, form in forms.items()]
     export_parameters(spark, notes, f"{folder}/parameters")
