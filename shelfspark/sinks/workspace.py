@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +27,58 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder in the shared folder, to be removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and continue from that table.
+    """Compute ``rows`` once, into a table in a scratch folder, and continue from that table.
 
-    The result outlives any executor and has no lineage. Its folder, which this call creates,
-    is removed when the application ends.
+    The result outlives any executor and has no lineage.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = f"{scratch_folder(spark, 'intermediate')}/rows"
     rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it, with its file system and from the root."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file on any file system that Spark can reach."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists on any file system that Spark can reach."""
     file_system, path = _locate(spark, location)

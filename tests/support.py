@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -31,6 +30,8 @@ SPARK_TYPES = {
 
 def sample_folder(name: str) -> str:
     """One of the shared sample extracts, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -75,10 +76,10 @@ def write_extract(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement in DuckDB over an extract's tables."""
+    """Run a statement in DuckDB over the tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 
@@ -118,22 +119,6 @@ def written_text(folder: Path | str) -> str:
     return "".join(path.read_bytes().decode("utf-8") for path in files)
 
 
-@contextmanager
-def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _close(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)

@@ -13,8 +13,9 @@ from shelfspark.models.mail_volumes import learned_mail_volume_limits
 from shelfspark.models.overdue_loans import predict_overdue_loans
 from shelfspark.models.title_formats import predict_title_format
 from shelfspark.models.traffic import branch_day_profiles, forecast_hourly_borrowers
+from shelfspark.sinks.workspace import session_settings
 from shelfspark.statements import expand, statement
-from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, spark_settings
+from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,7 @@ def test_day_profiles_are_tighter_than_one_group(spark, sample, hourly_counts):
 def test_day_profiles_do_not_depend_on_partitioning(spark, awkward_dir):
     usual = branch_day_profiles(spark, awkward_dir).collect()
     other_split = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}
-    with spark_settings(spark, other_split):
+    with session_settings(spark, other_split):
         assert_same_rows(branch_day_profiles(spark, awkward_dir).collect(), usual)
 
 

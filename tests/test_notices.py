@@ -8,8 +8,9 @@ import pytest
 
 from shelfspark.reports.notices import jobs
 from shelfspark.reports.notices.rules import Stationery, Wording
+from shelfspark.sinks.workspace import session_settings
 from shelfspark.statements import statement
-from tests.support import assert_matches_sql, rows_of, sample_folder, spark_settings, written_text
+from tests.support import assert_matches_sql, rows_of, sample_folder, written_text
 
 PLAIN = Stationery(bill=Wording("BILL", "You owe us.", "Due:", "Pay now."), sign_off="Bye.")
 BILLING_LETTER = """\
@@ -83,7 +84,7 @@ def test_a_letter_prints_nothing_for_missing_values(spark, with_notices):
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_the_print_batch_is_the_letters_in_order(spark, awkward_dir, out_dir, data):
     folder = awkward_dir if data == "awkward" else sample_folder("sf0.01")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         letters = jobs.notice_letters(spark, folder, out_dir)
     assert_matches_sql(letters.drop("letter"), folder, statement("letter_summaries"))
 

@@ -14,6 +14,7 @@ from shelfspark.operators.components import connected_components
 from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import attach, broadcast_if_small, with_code
 from shelfspark.operators.medians import exact_median
+from shelfspark.operators.membership import KeyFilter
 from shelfspark.operators.ordering import (
     latest_rows,
     number_rows,
@@ -23,8 +24,8 @@ from shelfspark.operators.ordering import (
 )
 from shelfspark.operators.prefixes import explode_prefixes
 from shelfspark.operators.timeline import first_event_after, with_next
-from shelfspark.sinks.workspace import materialize
-from tests.support import executed_plan, frame, in_order, rows_of, spark_settings
+from shelfspark.sinks.workspace import materialize, session_settings
+from tests.support import executed_plan, frame, in_order, rows_of
 
 MANY_SLICES = {
     "spark.sql.shuffle.partitions": "7",
@@ -62,7 +63,7 @@ def test_one_key_that_fills_the_table_is_spread_over_tasks(spark):
     rows = spark.range(8_000, numPartitions=4).select(F.lit("hot").alias("key"), time)
     rows = materialize(rows)
     events = rows.toDF("key", "event")
-    with spark_settings(spark, {**MANY_SLICES, "spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {**MANY_SLICES, "spark.sql.shuffle.partitions": "16"}):
         assert largest_task_share(sort_evenly(rows, "key")) < 0.3
         assert largest_task_share(number_rows(rows, ["key"], ["time"], "number")) < 0.15
         assert largest_task_share(with_next(rows, "key", "time", [])) < 0.15
@@ -75,7 +76,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     rows = rows.toDF("key", "payload")
     joined = attach(rows, rows.groupBy("key").count(), "key", "left")
     result = joined.groupBy("key").agg(F.count("*") == F.max("count"), F.max("payload"))
-    with spark_settings(spark, TINY_TASKS):
+    with session_settings(spark, TINY_TASKS):
         assert all(row[1] for row in result.collect())
         assert "skew=true" in executed_plan(result)
 
@@ -95,7 +96,7 @@ def test_only_a_table_proven_small_is_broadcast(spark, monkeypatch):
     def is_broadcast(table: DataFrame) -> bool:
         return "Broadcast" in executed_plan(rows.join(broadcast_if_small(table), "id"))
 
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert is_broadcast(stored) and not is_broadcast(spark.range(5))
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
         assert not is_broadcast(stored)
@@ -111,14 +112,14 @@ def test_running_totals_continue_across_slices(spark, chance):
     expected = [(*row, so_far, totals[row[0]]) for row, so_far in zip(rows, running, strict=True)]
 
     shuffled = frame(spark, chance.sample(rows, len(rows)), "key int, place int, value int")
-    with spark_settings(spark, MANY_SLICES):
+    with session_settings(spark, MANY_SLICES):
         result = running_total(shuffled, ["key"], ["place"], F.col("value"), "running", "total")
         assert rows_of(result) == in_order(expected)
 
 
 def test_identical_rows_get_consecutive_numbers(spark):
     rows = spark.range(300, numPartitions=6).select(F.lit("same").alias("text"))
-    with spark_settings(spark, MANY_SLICES):
+    with session_settings(spark, MANY_SLICES):
         numbered = rows_of(number_rows(rows, [], ["text"], "number"))
     assert numbered == [("same", number, 300) for number in range(1, 301)]
 
@@ -195,3 +196,12 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, chance):
     for node, label in rows_of(connected_components(frame(spark, edges, "node long, other long"))):
         found[label].append(node)
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, ring)))
+
+
+@pytest.mark.parametrize(("max_words", "most_strangers"), [(1024, 50), (1, 10_000)])
+def test_a_key_filter_loses_no_key_however_full_it_is(spark, max_words, most_strangers):
+    numbers = spark.range(10_000)
+    keys = numbers.where(F.col("id") % 10 == 0)
+    kept = KeyFilter(keys, "id", max_words=max_words).keep(numbers, "id")
+    passed = {number for (number,) in kept.collect()}
+    assert set(range(0, 10_000, 10)) <= passed and len(passed) <= 1000 + most_strangers

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.sinks.exports import export_csv
+from shelfspark.sinks.workspace import session_settings
 from shelfspark.sources.database import Database, extract_view, read_view
 from shelfspark.sources.delimited import import_delimited
 from shelfspark.sources.event_store import EVENT, EventStore
 from shelfspark.sources.extract import Extract
 from shelfspark.sources.schemas import SCHEMAS, SchemaError
 from shelfspark.sources.sheets import read_ledger_sheet, read_lines
-from tests.support import assert_matches_sql, executed_plan, frame, rows_of, spark_settings
+from tests.support import assert_matches_sql, executed_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -92,7 +93,7 @@ def test_an_unexpected_header_stops_the_load(spark, tmp_path, out_dir):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"{number:010d}" for number in range(1, 600)]
     (tmp_path / "list.txt").write_text("\n".join(lines) + "\n")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert rows_of(read_lines(spark, str(tmp_path / "list.txt"))) == list(enumerate(lines, 1))
 
 
