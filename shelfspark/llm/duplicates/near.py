@@ -7,9 +7,9 @@ No step lists the pairs of a bucket, and no task holds more than two blocks of s
 2. Each node follows the best-connected node in any of its buckets. A leader's followers are dealt
    into blocks, each with a copy of the leader, and linked exactly there. That settles a group of
    any size whose members resemble their leader.
-3. A bucket is open if it spans blocks and its nodes are not yet all linked. An exact prefix
-   filter finds which nodes of the open buckets can still gain a link, and only those are compared,
-   again in blocks.
+3. A bucket is open if it spans blocks and its nodes are not yet all linked. An exact bound on
+   the overlap shows which of its nodes can still gain a link, and those are compared, again in
+   blocks.
 4. The connected components of the links are the classes.
 
 Sets and shingles are known by 64-bit hashes. A null or blank text has no shingles and is linked
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
+from shelfspark.functions.conditions import all_of, not_null
 from shelfspark.llm.arrays import as_lists, from_lists, list_sums
 from shelfspark.llm.documents import row_key, whole_row
 from shelfspark.llm.duplicates.min_max import Resemblance
@@ -33,7 +35,7 @@ from shelfspark.operators.membership import KeyFilter
 from shelfspark.operators.ordering import top_rows
 from shelfspark.sinks.workspace import materialize
 
-BLOCK_SETS = 200
+BLOCK_SETS = 128
 # A set counts towards a block once, or once for every so many shingles if that is more.
 _SHINGLES_PER_SET = 4096
 
@@ -67,18 +69,18 @@ def _classify(docs: DataFrame, rule: Resemblance, block_sets: int) -> DataFrame:
     signature_type = "struct<node: long, size: long, buckets: array<long>>"
     signature = map_texts(partial(_sign, rule), "text", signature_type).alias("signature")
     signed = materialize(texts.select("*", signature).select("key", "doc_id", "signature.*"))
-    nodes = materialize(top_rows(signed.where(F.col("size") > 0), ["node"], ["key"], 1))
 
-    members = materialize(_shared_buckets(nodes))
-    sets = materialize(_with_sets(texts, _choose_leaders(members).join(nodes, "node"), rule))
+    members = materialize(_shared_buckets(signed))
+    sets = materialize(_with_sets(texts, members, rule))
     labels = materialize(_link_to_leaders(sets, rule, block_sets))
-    rest = sets.join(_in_open_buckets(members, labels), "node")
-    late_links = _link_the_rest(materialize(rest.drop("leader")), rule, block_sets)
-    links = labels.unionByName(late_links).select("node", F.col("label").alias("other"))
-
-    component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("key"))
-    rows = attach(signed, connected_components(links), "node", "left")
-    rows = materialize(rows.select("key", "doc_id", "size", component.alias("component")))
+    unsettled = materialize(_in_open_buckets(members, labels))
+    hopeful = materialize(_within_reach(unsettled, sets, rule.percent))
+    components = _merge_labels(labels, _link_the_rest(hopeful, sets, rule, block_sets))
+
+    linked = F.when(F.col("size") > 0, F.coalesce("component", "label", "node"))
+    component = F.coalesce(linked, "key").alias("component")
+    rows = attach(signed, components, "node", "left").select("key", "doc_id", "size", component)
+    rows = materialize(rows)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
     return attach(rows, rows.groupBy("component").agg(first), "component").select(
         "key",
@@ -100,33 +102,40 @@ def _sign(rule: Resemblance, texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` and ``bucket`` where the bucket's ``count`` of nodes is above one."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return attach(KeyFilter(shared, "bucket").keep(entries, "bucket"), shared, "bucket")
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """The nodes of each ``bucket`` that has several, with one document's ``key`` for each node."""
+    entries = (
+        signed.where(F.col("size") > 0)
+        .select("key", "node", "size", F.explode("buckets").alias("bucket"))
+        .where(not_null("bucket"))
+    )
+    counted = entries.groupBy("bucket").agg(F.count("*").alias("count"), _varies("node"))
+    shared = counted.where((F.col("count") > 1) & F.col("varies")).drop("varies")
+    likely = KeyFilter(shared, "bucket").keep(entries, "bucket")
+    nodes = likely.groupBy("bucket", "node", "size").agg(F.min("key").alias("key"))
+    return attach(nodes, shared, "bucket")
 
 
 def _choose_leaders(members: DataFrame) -> DataFrame:
     """The node that collides with most others is the nearest to their common original."""
     weighed = members.withColumn("collisions", F.sum("count").over(Window.partitionBy("node")))
     best = weighed.groupBy("bucket").agg(F.max(F.struct("collisions", "node")).alias("best"))
-    leader = F.max("best")["node"].alias("leader")
-    return attach(members, best, "bucket").groupBy("node").agg(leader)
+    followers = attach(members, best, "bucket").groupBy("key")
+    chosen = followers.agg(F.max(F.struct("best", "node", "size")).alias("own"))
+    return chosen.select("key", "own.node", "own.size", F.col("own.best.node").alias("leader"))
 
 
-def _with_sets(texts: DataFrame, followers: DataFrame, rule: Resemblance) -> DataFrame:
-    """Shingle the followers' texts once more, without shuffling any text."""
+def _with_sets(texts: DataFrame, members: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each member's ``leader`` and ``shingles``. Its text is read again, but not shuffled."""
 
     def shingle(chunk: pa.Array) -> pa.Array:
         shingles, offsets = rule.shingle_sets(chunk)
         return as_lists(shingles.view(np.int64), offsets)
 
-    wanted = materialize(followers.select("key", "node", "size", "leader"))
-    likely = KeyFilter(wanted, "key").keep(texts, "key")
+    likely = KeyFilter(members, "key").keep(texts, "key")
     shingles = map_texts(shingle, "text", "array<long>").alias("shingles")
     once = top_rows(likely.select("key", "doc_id", shingles), ["key"], ["doc_id"], 1)
-    return once.join(wanted, "key").select("node", "size", "leader", "shingles")
+    return once.join(_choose_leaders(members), "key").select("node", "size", "leader", "shingles")
 
 
 def _link_to_leaders(sets: DataFrame, rule: Resemblance, block_sets: int) -> DataFrame:
@@ -142,22 +151,45 @@ def _link_to_leaders(sets: DataFrame, rule: Resemblance, block_sets: int) -> Dat
 
 
 def _in_open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``node`` and ``label`` of the members of buckets that may hide an unchecked link."""
+    """The labelled members of the buckets that may hide an unchecked link."""
     placed = attach(members, labels, "node")
-    buckets = placed.groupBy("bucket").agg((_varies("label") & _varies("block")).alias("open"))
-    return attach(placed, buckets.where("open"), "bucket").select("node", "label").distinct()
+    buckets = placed.groupBy("bucket").agg(
+        _varies("label", "block"), F.min("size").alias("smallest")
+    )
+    unsettled = attach(placed, buckets.where("varies"), "bucket")
+    return unsettled.select("bucket", "node", "label", "size", "smallest")
+
+
+def _within_reach(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out the members that cannot be similar enough even to their bucket's smallest set.
+
+    A shingle that only one of these nodes has adds to no overlap. That rules out the copies with
+    too many edits of their own, and the documents that merely share a passage.
+    """
+    rest = sets.join(unsettled.select("node"), "node", "left_semi")
+    private = (
+        rest.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("owner"), _varies("node"))
+        .where(~F.col("varies"))
+        .groupBy(F.col("owner").alias("node"))
+        .agg(F.count("*").alias("private"))
+    )
+    size, overlap = F.col("size"), F.col("size") - or_zero("private")
+    least_union = F.greatest(size, size + F.col("smallest") - overlap)
+    return unsettled.join(private, "node", "left").where(100 * overlap >= percent * least_union)
 
 
-def _link_the_rest(rest: DataFrame, rule: Resemblance, block_sets: int) -> DataFrame:
-    """Find every remaining link between nodes with different labels.
+def _link_the_rest(
+    hopeful: DataFrame, sets: DataFrame, rule: Resemblance, block_sets: int
+) -> DataFrame:
+    """Find every remaining link between two labels in a bucket.
 
-    Nodes that the prefix filter connects form a tangle. Its largest label is its core, which need
-    not be compared with itself. Each block of the other nodes meets every other block once.
+    A bucket's largest label is its core, which need not be compared with itself. Each block of
+    the other nodes meets every other block once.
     """
-    tangled = rest.join(connected_components(_possible_links(rest, rule.percent)), "node")
-    tangled = materialize(tangled)
-    loads = tangled.groupBy("component", "label").agg(F.sum(_load()).alias("load"))
-    tangles = loads.groupBy("component").agg(
+    loads = hopeful.groupBy("bucket", "label").agg(F.sum(_load()).alias("load"))
+    buckets = loads.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("core"),
         _block_count(F.sum("load") - F.max("load"), block_sets).alias("loose_blocks"),
         _block_count(F.max("load"), block_sets).alias("core_blocks"),
@@ -166,30 +198,20 @@ def _link_the_rest(rest: DataFrame, rule: Resemblance, block_sets: int) -> DataF
     loose, core = F.col("loose_blocks"), F.col("core_blocks")
     own = F.when(in_core, loose + F.pmod("node", core)).otherwise(F.pmod("node", loose))
     partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
-    dealt = attach(tangled, tangles, "component").withColumn("partner", F.explode(partners))
-    block = F.xxhash64("component", F.least(own, "partner"), F.greatest(own, "partner"))
-    paired = dealt.where(own != F.col("partner"))
-    return _link_blocks(paired.withColumns({"block": block, "guest": F.lit(False)}), rule)
-
+    dealt = (
+        attach(hopeful, buckets.where(loose > 0), "bucket")
+        .join(sets.select("node", "shingles"), "node")
+        .withColumn("partner", F.explode(F.array_remove(partners, own)))
+        .withColumn("block", F.xxhash64("bucket", F.sort_array(F.array(own, "partner"))))
+    )
+    return _link_blocks(dealt.withColumns({"node": F.col("label"), "guest": F.lit(False)}), rule)
 
-def _possible_links(rest: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect every two differently labelled nodes that could be similar enough.
 
-    Only shingles found under several labels can be common to such a pair. Ranked from the most
-    frequent down, the rarest common one comes no earlier than the overlap that the pair needs, in
-    both sets. So it is enough to connect the nodes that share a shingle ranked that late.
-    """
-    uses = rest.select("node", "label", "size", F.explode("shingles").alias("shingle"))
-    mixed, smallest = _varies("label").alias("mixed"), F.min("size").alias("smallest")
-    stats = uses.groupBy("shingle").agg(F.count("*").alias("uses"), smallest, mixed)
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "shingle"))
-    ranked = attach(uses, stats.where("mixed"), "shingle").withColumn("rank", rank.cast("long"))
-    overlap, size = F.col("rank"), F.col("size")
-    least_union = F.greatest(size, size + F.col("smallest") - overlap)
-    late = ranked.where(100 * overlap >= percent * least_union)
-    late = materialize(late.select("node", "label", "shingle"))
-    hubs = late.groupBy("shingle").agg(F.min("node").alias("other"), mixed)
-    return attach(late, hubs.where("mixed"), "shingle").select("node", "other")
+def _merge_labels(labels: DataFrame, late_links: DataFrame) -> DataFrame:
+    """Add the ``component`` of each node whose label is linked to other labels."""
+    labelling = labels.join(labels.select(F.col("label").alias("node")).distinct(), "node")
+    links = labelling.unionByName(late_links).select("node", F.col("label").alias("other"))
+    return attach(labels, connected_components(links).toDF("label", "component"), "label", "left")
 
 
 def _link_blocks(dealt: DataFrame, rule: Resemblance) -> DataFrame:
@@ -213,5 +235,6 @@ def _block_count(load: Column, block_sets: int) -> Column:
     return F.ceil(load / block_sets)
 
 
-def _varies(column: str) -> Column:
-    return F.min(column) != F.max(column)
+def _varies(*columns: str) -> Column:
+    """Aggregate: whether each of the columns has more than one value."""
+    return all_of(F.min(column) != F.max(column) for column in columns).alias("varies")
