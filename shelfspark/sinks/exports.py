@@ -4,7 +4,12 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfspark.functions.cells import join_cells
+from shelfspark.functions.conditions import ColumnOrName, as_column
+from shelfspark.functions.text import empty_text_as_null
+from shelfspark.operators.ordering import sort_evenly
 from shelfspark.sinks.versions import VersionedFolder
 from shelfspark.sources.literals import literal_rows
 
@@ -29,9 +34,32 @@ def export_csv(
     return VersionedFolder(rows.sparkSession, path).publish(writer)
 
 
-def export_text(blocks: DataFrame, path: str) -> str:
+def export_text(blocks: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Publish a single text column as plain text and return the folder written."""
-    return VersionedFolder(blocks.sparkSession, path).publish(blocks.write.format("text"))
+    writer = blocks.write.format("text").partitionBy(list(partition_by))
+    return VersionedFolder(blocks.sparkSession, path).publish(writer)
+
+
+def export_lists(
+    rows: DataFrame,
+    names: DataFrame,
+    cells: Mapping[str, ColumnOrName],
+    order: Sequence[str],
+    path: str,
+) -> str:
+    """Publish one sorted list of delimited text for each of ``names``; return the folder written.
+
+    ``names`` has one column, which also tells in ``rows`` where each belongs. Every list gets a
+    subfolder and begins with the keys of ``cells`` as its header, even if it has no rows. Nulls
+    sort last and ties go by the cells' text. A long list goes on in files that follow by name.
+    """
+    (name,), texts = names.columns, [f"_cell{place}" for place in range(len(cells))]
+    values = (as_column(cell).cast("string") for cell in cells.values())
+    body = empty_text_as_null(rows).select(name, F.lit(1), *values, *order)
+    headers = names.select(name, F.lit(0), *map(F.lit, cells)).toDF(name, "_part", *texts)
+    records = body.toDF(*headers.columns, *order).unionByName(headers, allowMissingColumns=True)
+    in_order = sort_evenly(records, name, "_part", *map(F.asc_nulls_last, [*order, *texts]))
+    return export_text(in_order.select(name, join_cells(texts).alias("value")), path, [name])
 
 
 def export_parameters(

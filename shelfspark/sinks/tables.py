@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfspark.functions.conditions import all_of
 from shelfspark.operators.ordering import sort_evenly
-from shelfspark.sinks.versions import VERSION, VersionedFolder
+from shelfspark.sinks.versions import MERGED, VERSION, VersionedFolder, is_addition
 
 MAX_LIVE_VERSIONS = 32
 
@@ -35,7 +36,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not change the result. A new table is empty."""
-        return self._scan(self.versions.current()).drop(VERSION)
+        return self._combine(self.versions.current())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -54,6 +55,21 @@ class StoredTable:
         """Tell whether so many additions have piled up that a replacement would pay."""
         return len(self.versions.current()) > MAX_LIVE_VERSIONS
 
+    def compact(self) -> None:
+        """Merge the latest additions into one version, once they have piled up.
+
+        Older files stay as they are, until there are that many merged versions in turn.
+        """
+        folders = self.versions.current()
+        additions = list(filter(is_addition, folders))
+        if len(folders) - len(additions) > MAX_LIVE_VERSIONS:
+            self.replace(self.read())
+        elif len(additions) > MAX_LIVE_VERSIONS:
+            self.versions.publish(self._writer(self._combine(additions)), MERGED)
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).drop(VERSION)
+
     def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
         order = [*self.partition_by, *map(F.asc_nulls_last, self.order_by)]
@@ -91,21 +107,22 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema, partition_by, order_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        folders = self.versions.current()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, VERSION).alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.selectExpr(*self.schema.names)
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key once. Repeating it changes nothing."""
         self.append(rows)
-        if self.is_fragmented():
-            self.replace(self.read())
+        self.compact()
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        """Each key's newest row. The oldest version, as a rule the large one, is not grouped."""
+        base = self._scan(folders[:1]).drop(VERSION)
+        if len(folders) <= 1:
+            return base
+        newest = F.max_by(F.struct(*self.schema.names), VERSION).alias("newest")
+        changes = self._scan(folders[1:]).groupBy(*self.key).agg(newest)
+        changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key)
+        columns = (name if name in self.key else f"newest.{name}" for name in self.schema.names)
+        return base.join(changed, same_key, "left_anti").unionByName(changes.select(*columns))
 
 
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfspark.sinks.workspace import exists, list_names
 
 VERSION = "version"
 FULL = "full"
+MERGED = "merged"
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class VersionedFolder:
 
     A version counts once Spark has put its ``_SUCCESS`` marker there, so readers never see
     half a write and a job may read the output that it is about to replace. The tag ``full``
-    marks a version that supersedes all earlier ones. One writer at a time is assumed.
+    marks a version that supersedes all earlier ones, and ``merged`` one that supersedes those
+    since the last full or merged one. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -41,18 +43,21 @@ class VersionedFolder:
         return published
 
     def current(self) -> list[str]:
-        """The folders to read, oldest first: the last full version and all later ones."""
+        """The folders to read, oldest first: those that no later version supersedes."""
         live = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            live.append(folder)
-            if folder.endswith(f"-{FULL}"):
-                break
+        for folder in reversed(self._folders()):
+            was_merged = live and tag_of(live[-1]) == MERGED and is_addition(folder)
+            if not was_merged and self._is_complete(folder):
+                live.append(folder)
+                if tag_of(folder) == FULL:
+                    break
         return live[::-1]
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, which a retention policy may remove."""
         live = self.current()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        earlier = (folder for folder in self._folders() if live and folder < live[-1])
+        return [folder for folder in earlier if folder not in live]
 
     def _folders(self) -> list[str]:
         names = list_names(self.spark, self.path)
@@ -62,5 +67,15 @@ class VersionedFolder:
         return exists(self.spark, f"{folder}/_SUCCESS")
 
 
+def tag_of(folder: str) -> str:
+    """The tag in a version's name."""
+    return folder.rpartition("-")[2]
+
+
+def is_addition(folder: str) -> bool:
+    """Tell whether a version only adds to the earlier ones."""
+    return tag_of(folder) not in (FULL, MERGED)
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition("-")[0])

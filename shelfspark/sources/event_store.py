@@ -48,6 +48,7 @@ class EventStore:
         self._quarantine.upsert(rows.where(not_null("reason")).distinct())
         entries = self._new_entries(rows.where(F.isnull("reason")))
         self._entries.append(gathered_by(entries, LOG_DAY).withColumn("month", month_of(LOG_DAY)))
+        self._entries.compact()
 
     def read(self) -> DataFrame:
         """All events. A filter on ``event_date`` reads the files of those days only."""

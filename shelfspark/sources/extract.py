@@ -1,6 +1,6 @@
 """A folder of Parquet tables, the usual input of the reports."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,16 @@ from shelfspark.sources.schemas import SCHEMAS, SchemaError, conform
 EVENT_STORE = "event_store"
 
 
+def reads(*tables: str) -> Callable[[Callable], Callable]:
+    """Declare a job's ``tables``, so that a run can check them before anything is written."""
+
+    def declare(job: Callable) -> Callable:
+        job.tables = tables
+        return job
+
+    return declare
+
+
 class Extract:
     """The tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 

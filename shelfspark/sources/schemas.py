@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -152,6 +155,24 @@ SCHEMAS = {
         balance=MONEY,
         encumbered=MONEY,
     ),
+    "collection_forms": _columns(
+        form_id=LONG,
+        staff=TEXT,
+        **{
+            f"{column}_{bound}": DateType()
+            for column in ("creationdate", "statusdate", "editdate")
+            for bound in ("from", "to")
+        },
+        status=ArrayType(TEXT),
+        branch=ArrayType(INT),
+        location=ArrayType(INT),
+        media=ArrayType(INT),
+        **{
+            f"{rule}_{field}": kind
+            for rule in ("old_and_out", "inactive", "old_but_active", "heavy_use", "constant_use")
+            for field, kind in (("limit", INT), ("flag", BooleanType()), ("filter", BooleanType()))
+        },
+    ),
 }
 
 

@@ -1,51 +1,73 @@
-"""Spreadsheet exports: headerless delimited text in which a row's position matters."""
+"""Spreadsheet exports: delimited text in which a row's position matters."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.ordering import number_rows
-from shelfspark.sinks.exports import CSV_DIALECT
+from shelfspark.functions.cells import split_cells
+from shelfspark.functions.conditions import all_of
+from shelfspark.operators.ordering import running_total
 from shelfspark.sources.schemas import SCHEMAS
 
 LEDGER_FIRST_ROW = 3
+LEDGER_CELLS = SCHEMAS["vendor_ledger"][1:]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a text file as ``value``, blank ones too, with its ``row_no`` from 1.
+def read_sheet(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
+    """Every row of a sheet, blank ones too, as ``row_no`` from 1 and an array of ``cells``.
 
-    A large file is read in parallel; a line's position follows from its block's offset and its
-    place within the block. The files of a folder count as one, in the order of their names.
+    A large file is read in parallel, by lines. A line begins a row if an even number of quotes
+    comes before it, so a line break inside a cell begins none. A quote that is never closed stops
+    the job. The files of a folder count as one, in the order of their names; ``per`` names the
+    partition columns of a folder that holds several sheets.
     """
-    lines = spark.read.text(path).select(
+    order = ["file", "block", "place"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        *per,
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
-    return number_rows(lines, [], ["file", "block", "place"], "row_no").select("row_no", "value")
+    quotes = F.regexp_count("value", F.lit('"'))
+    counted = running_total(lines, per, order, quotes, "quotes_so_far", "all_quotes")
+    unclosed = F.when(F.col("all_quotes") % 2 == 1, F.raise_error(f"{path} has an unclosed quote"))
+    begins_row = unclosed.otherwise(1 - (F.col("quotes_so_far") - quotes) % 2)
+    numbered = running_total(counted, per, order, begins_row, "row_no", "all_rows")
+
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))["value"]
+    rows = numbered.groupBy(*per, "row_no").agg(F.array_join(in_order, "\n").alias("record"))
+    cells = split_cells(F.regexp_replace("record", r"\r\z", ""))
+    return rows.select(*per, "row_no", cells.alias("cells"))
 
 
 def read_identifier_list(spark: SparkSession, path: str) -> DataFrame:
-    """A one-column list, one identifier per line, in the shape of ``isbn_probes``.
+    """The first column of a sheet in the shape of ``isbn_probes``.
 
     The values stay text, so leading zeros survive.
     """
-    return read_lines(spark, path).withColumnRenamed("value", "raw_isbn")
+    return read_sheet(spark, path).select("row_no", F.get("cells", 0).alias("raw_isbn"))
 
 
 def read_ledger_sheet(
     spark: SparkSession, path: str, first_row: int = LEDGER_FIRST_ROW
 ) -> DataFrame:
-    """A nine-column export of the budget sheet, one row per line, as ``vendor_ledger``.
+    """A nine-column export of the budget sheet, as ``vendor_ledger``."""
+    return ledger_rows(read_sheet(spark, path), first_row)
+
 
-    The heading rows above ``first_row`` are skipped. An unreadable amount or a wrong number of
-    cells stops the job, because a budget silently taken as blank would give a wrong balance.
+def ledger_rows(sheet: DataFrame, first_row: int = LEDGER_FIRST_ROW) -> DataFrame:
+    """The rows of the budget sheet from ``first_row`` on, as ``vendor_ledger``.
+
+    An unreadable amount or a wrong number of cells stops the job, because a budget silently taken
+    as blank would give a wrong balance.
     """
-    cells = SCHEMAS["vendor_ledger"][1:]
-    parsed = F.from_csv("value", cells.simpleString(), {**CSV_DIALECT, "mode": "FAILFAST"})
-    return (
-        read_lines(spark, path)
-        .where(F.col("row_no") >= first_row)
-        .select("row_no", F.when(F.col("value") != "", parsed).alias("cells"))
-        .select("row_no", "cells.*")
-    )
+    texts = {field.name: F.get("cells", place) for place, field in enumerate(LEDGER_CELLS)}
+    typed = {field.name: texts[field.name].try_cast(field.dataType) for field in LEDGER_CELLS}
+    complete = (F.size("cells") == len(texts)) | (F.size(F.array_compact("cells")) == 0)
+    readable = all_of(texts[name].isNull() | typed[name].isNotNull() for name in texts)
+    complaint = F.format_string("row %d of the ledger sheet is malformed", "row_no")
+    row = F.struct(*(value.alias(name) for name, value in typed.items()))
+    checked = F.when(complete & readable, row).otherwise(F.raise_error(complaint))
+    return sheet.where(F.col("row_no") >= first_row).select("row_no", F.inline(F.array(checked)))

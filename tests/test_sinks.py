@@ -61,6 +61,17 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, out_dir, monkeypa
     assert len(table.versions.current()) == 2
 
 
+def test_compaction_leaves_the_rows_that_no_upsert_touched(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 1)
+    table = KeyedTable(spark, out_dir, SCHEMA, key=["name"])
+    table.replace(frame(spark, [("a", 1), ("old", 1)], SCHEMA))
+    for amount in (2, 3):
+        table.upsert(frame(spark, [("a", amount)], SCHEMA))
+    _, merged = table.versions.current()
+    assert rows_of(spark.read.parquet(merged)) == [("a", 3)]
+    assert rows_of(table.read()) == [("a", 3), ("old", 1)]
+
+
 def test_an_export_of_no_rows_has_its_header(spark, out_dir):
     assert written_text(export_csv(frame(spark, [], SCHEMA), out_dir)) == "name,amount\n"
 

@@ -1,5 +1,6 @@
 """Readers: schema checks, round trips and what happens to bad input."""
 
+import csv
 import uuid
 from datetime import date
 from decimal import Decimal
@@ -18,7 +19,7 @@ from shelfspark.sources.delimited import import_delimited
 from shelfspark.sources.event_store import EVENT, EventStore
 from shelfspark.sources.extract import Extract
 from shelfspark.sources.schemas import SCHEMAS, SchemaError
-from shelfspark.sources.sheets import read_ledger_sheet, read_lines
+from shelfspark.sources.sheets import read_identifier_list, read_ledger_sheet
 from tests.support import assert_matches_sql, executed_plan, frame, rows_of
 
 
@@ -90,11 +91,20 @@ def test_an_unexpected_header_stops_the_load(spark, tmp_path, out_dir):
         import_delimited(spark, str(tmp_path / "list.csv"), SCHEMAS["isbn_probes"], out_dir)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    lines = ["" if number % 7 == 0 else f"{number:010d}" for number in range(1, 600)]
-    (tmp_path / "list.txt").write_text("\n".join(lines) + "\n")
+def test_rows_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    odd = ["", 'two\n"lines"', "a,\r\n\nb\r", " back\\slash "]
+    cells = [odd[number % 4] if number % 7 == 0 else f"{number:010d}" for number in range(1, 600)]
+    with open(tmp_path / "list.txt", "w", newline="") as file:
+        csv.writer(file).writerows([cell] if cell else [] for cell in cells)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert rows_of(read_lines(spark, str(tmp_path / "list.txt"))) == list(enumerate(lines, 1))
+        found = rows_of(read_identifier_list(spark, str(tmp_path / "list.txt")))
+    assert found == [(number, cell or None) for number, cell in enumerate(cells, 1)]
+
+
+def test_an_unclosed_quote_stops_the_reading(spark, tmp_path):
+    (tmp_path / "list.txt").write_text('1\n"2\n3\n')
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_identifier_list(spark, str(tmp_path / "list.txt"))
 
 
 def test_the_ledger_sheet_starts_on_row_three(spark, tmp_path):
@@ -105,7 +115,7 @@ def test_the_ledger_sheet_starts_on_row_three(spark, tmp_path):
         (4, *[None] * 9),
     ]
     sheet.write_text("Budget\n\nBT,Big T,plenty,,,,,,\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="row 3 of the ledger sheet is malformed"):
         read_ledger_sheet(spark, str(sheet)).collect()
 
 
