@@ -1,11 +1,12 @@
 """Copies together with their title, code names and last use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import empty_text_as_null, has_text
 from shelfspark.operators.joins import attach, with_code
 from shelfspark.reports.circulation.events import CHECKOUT, is_type
+from shelfspark.sinks.tables import KeyedTable
 from shelfspark.sources.extract import Extract
 
 EARLIEST_YEAR = 1000
@@ -32,24 +33,32 @@ def new_year(year: Column) -> Column:
     return F.make_date(year, F.lit(1), F.lit(1))
 
 
-def with_last_circ(copies: DataFrame, txlog: DataFrame) -> DataFrame:
-    """Add ``last_circ``: the copy's latest checkout in the log, or else its status date."""
-    latest = (
-        txlog.where(is_type(CHECKOUT) & has_text("item"))
-        .groupBy("item")
-        .agg(F.max("systemtimestamp").alias("last_circ"))
-    )
+def logged_checkouts(txlog: DataFrame) -> DataFrame:
+    """Each checkout's ``item``, and its time as ``last_circ``."""
+    checkouts = txlog.where(is_type(CHECKOUT) & has_text("item"))
+    return checkouts.select("item", F.col("systemtimestamp").alias("last_circ"))
+
+
+def last_checkout_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each copy's latest checkout, as the stream in ``folder`` keeps it."""
+    schema = "item string, last_circ timestamp_ntz, branch int"
+    return KeyedTable(spark, f"{folder}/last_checkouts", schema, key=["item"])
+
+
+def with_last_circ(copies: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Add ``last_circ``: the latest of the copy's ``checkouts``, or else its status date."""
+    latest = checkouts.groupBy("item").agg(F.max("last_circ").alias("last_circ"))
     joined = copies.join(latest, "item", "left")
     return joined.withColumn("last_circ", F.coalesce("last_circ", "statusdate"))
 
 
-def copy_details(tables: Extract) -> DataFrame:
+def copy_details(tables: Extract, checkouts: DataFrame) -> DataFrame:
     """Copies of catalogue titles with ``last_circ``, the title's columns and the code names.
 
     A copy whose status, branch, location or media type is not listed drops out.
     """
     codes = tables.code_lists
-    rows = with_last_circ(tables.copies, tables.txlog)
+    rows = with_last_circ(tables.copies, checkouts)
     rows = attach(rows, catalogue_titles(tables.titles), "bid")
     rows = with_code(rows, codes, "status", "status", status_name="name")
     rows = with_code(rows, codes, "branch", "branch", branch_name="abbrev")

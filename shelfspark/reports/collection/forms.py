@@ -1,10 +1,10 @@
 """The collection-check form: which copies a staff member wants to see, and how to flag them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import all_of
@@ -12,7 +12,15 @@ from shelfspark.functions.dates import within
 from shelfspark.reports.collection import weeding
 from shelfspark.reports.collection.weeding import Limits, Rule
 
-_CHOICE_TYPES = {"status": str, "branch": int, "location": int, "media": int}
+CHOICES = {"status": str, "branch": int, "location": int, "media": int}
+DATES = ("creationdate", "statusdate", "editdate")
+HIGHEST_LIMITS = {
+    "published_years": 50,
+    "idle_months": 120,
+    "owned_years": 50,
+    "checkouts": 300,
+    "checkouts_per_year": 50,
+}
 
 
 @dataclass(frozen=True)
@@ -27,8 +35,8 @@ class DateRange:
 class CheckForm:
     """All choices must hold, and an empty choice restricts nothing.
 
-    A choice of codes or rules may be one value or several. By default every rule flags and
-    none filters.
+    A choice of codes or rules may be one value or several, and None or empty text is no choice. By
+    default every rule flags and none filters. Limits may not exceed ``HIGHEST_LIMITS``.
     """
 
     creationdate: DateRange = DateRange()
@@ -43,19 +51,21 @@ class CheckForm:
     limits: Limits = Limits()
 
     def __post_init__(self):
-        for name, kind in {**_CHOICE_TYPES, "filters": Rule, "flags": Rule}.items():
-            given = getattr(self, name)
-            several = isinstance(given, Iterable) and not isinstance(given, str)
-            object.__setattr__(self, name, tuple(map(kind, given if several else [given])))
+        for name, kind in CHOICES.items():
+            codes = _chosen(getattr(self, name))
+            if wrong := [code for code in codes if type(code) is not kind]:
+                raise ValueError(f"{name} takes codes of type {kind.__name__}, not {wrong[0]!r}")
+            object.__setattr__(self, name, codes)
+        for name in ("filters", "flags"):
+            object.__setattr__(self, name, tuple(map(Rule, _chosen(getattr(self, name)))))
+        for name, highest in HIGHEST_LIMITS.items():
+            if (limit := getattr(self.limits, name)) not in range(1, highest + 1):
+                raise ValueError(f"{name} must be a whole number from 1 to {highest}, not {limit}")
 
     def selects(self, as_of: datetime) -> Column:
         """The form as a filter on plain copy columns, which lets it reach the file scan."""
-        ranges = {
-            "creationdate": self.creationdate,
-            "statusdate": self.statusdate,
-            "editdate": self.editdate,
-        }
-        choices = {name: getattr(self, name) for name in _CHOICE_TYPES}
+        ranges = {name: getattr(self, name) for name in DATES}
+        choices = {name: getattr(self, name) for name in CHOICES}
         return all_of(
             [
                 *(within(name, dates.start, dates.end) for name, dates in ranges.items()),
@@ -69,19 +79,6 @@ class CheckForm:
         return weeding.flag(self.flags, self.limits, as_of)
 
 
-def apply_form(copies: DataFrame, form: CheckForm, as_of: datetime) -> DataFrame:
-    """The copies that the form selects, with their ``flag``."""
-    return copies.where(form.selects(as_of)).withColumn("flag", form.flag(as_of))
-
-
-def apply_forms(copies: DataFrame, forms: Mapping[str, CheckForm], as_of: datetime) -> DataFrame:
-    """Apply many named forms in one pass: a row per copy and ``form`` that selects it."""
-    if not forms:
-        raise ValueError("at least one form is needed")
-
-    def answer(name: str, form: CheckForm) -> Column:
-        verdict = F.struct(F.lit(name).alias("form"), form.flag(as_of).alias("flag"))
-        return F.when(form.selects(as_of), verdict)
-
-    answers = F.array(*(answer(name, form) for name, form in forms.items()))
-    return copies.select("*", F.inline(answers)).where(F.col("form").isNotNull())
+def _chosen(given: object) -> tuple:
+    several = isinstance(given, Iterable) and not isinstance(given, str)
+    return tuple(value for value in (given if several else [given]) if value not in (None, ""))

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from shelfspark.defaults import RUN_TIME
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach, with_code
-from shelfspark.reports.collection import catalogue, shelves, weeding
-from shelfspark.reports.collection.forms import CheckForm, DateRange, apply_form, apply_forms
+from shelfspark.operators.membership import KeyFilter
+from shelfspark.reports.collection import catalogue, saved_forms, shelves, weeding
+from shelfspark.reports.collection.forms import CheckForm, DateRange
 from shelfspark.reports.collection.weeding import Limits, Rule
 from shelfspark.reports.holds.rules import HoldRules
-from shelfspark.sinks.exports import export_csv, export_parameters
+from shelfspark.sinks.exports import (
+    CSV_DIALECT,
+    export_csv,
+    export_lists,
+    export_parameters,
+    export_text,
+)
 from shelfspark.sinks.workspace import materialize, new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 SHELF_AUDIT = CheckForm(
     creationdate=DateRange(date(2005, 11, 1), date(2018, 11, 1)),
@@ -25,18 +32,9 @@ SHELF_AUDIT = CheckForm(
     branch=(3, 4, 6, 10),
     media=range(1, 12),
 )
-STANDING_FORMS = {
-    "shelf_audit": SHELF_AUDIT,
-    "worn_out": CheckForm(filters=Rule.HEAVY_USE, limits=Limits(checkouts=150)),
-    "newer_editions": CheckForm(filters=Rule.OLD_AND_OUT, flags=Rule.OLD_AND_OUT),
-    "dusty_shelves": CheckForm(status="S", filters=Rule.INACTIVE, limits=Limits(idle_months=48)),
-    "outposts": CheckForm(branch=(2, 11)),
-    "fast_movers": CheckForm(
-        creationdate=DateRange(start=date(2017, 1, 1)), filters=Rule.CONSTANT_USE
-    ),
-}
 
 
+@reads("copies", "titles", "txlog", "code_lists")
 def collection_check(
     spark: SparkSession,
     data_dir: str,
@@ -44,38 +42,55 @@ def collection_check(
     *,
     as_of: datetime = RUN_TIME,
     form: CheckForm = CheckForm(),
+    last_checkouts_dir: str | None = None,
 ) -> DataFrame:
     """List catalogued copies with their use and a flag that suggests withdrawal or replacement.
 
     The list is exported as delimited text, beside a record of the form behind it.
+    ``last_checkouts_dir`` names a ``LastCheckouts`` stream's folder to read in place of the log.
     """
-    report = materialize(_checked(Extract(spark, data_dir), form, as_of))
+    tables = Extract(spark, data_dir)
+    checkouts = _checkouts(spark, tables, last_checkouts_dir)
+    report = materialize(_checked(tables, checkouts, form, as_of))
     _export(report, form, as_of, out_dir or new_folder(spark, "collection_check"))
     return report
 
 
+@reads("collection_forms", "copies", "titles", "txlog", "code_lists")
 def collection_check_many_forms(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     as_of: datetime = RUN_TIME,
-    forms: Mapping[str, CheckForm] = STANDING_FORMS,
+    forms: Mapping[str, CheckForm] | None = None,
+    last_checkouts_dir: str | None = None,
 ) -> DataFrame:
-    """Answer many named forms with one pass over the copies and the log.
+    """Answer all saved forms, or the named ``forms``, with one pass over the copies and the log.
 
-    Each form's report is exported to a folder of its own, and every form gets a parameter note,
-    also one that selects nothing.
+    Every form gets a report with a header and a note of its parameters, each in a folder of its
+    own. A form with a limit out of range selects nothing, and its note says why.
     """
-    answers = apply_forms(catalogue.copy_details(Extract(spark, data_dir)), forms, as_of)
+    tables = Extract(spark, data_dir)
+    if forms:
+        rows = saved_forms.as_rows(spark, forms)
+    else:
+        rows = tables.collection_forms.withColumn("form", F.col("form_id").cast("string"))
+    rows = saved_forms.completed(rows)
+    copies = catalogue.copy_details(tables, _checkouts(spark, tables, last_checkouts_dir))
+    answers = saved_forms.apply_forms(copies, rows, tables.code_lists, as_of)
     report = materialize(catalogue.as_report(answers, "flag", "form"))
+
     folder = out_dir or new_folder(spark, "collection_check_many_forms")
-    export_csv(report, f"{folder}/report", partition_by=["form"])
-    notes = [{"form": name, "as_of": as_of, **asdict(form)} for name, form in forms.items()]
-    export_parameters(spark, notes, f"{folder}/parameters")
+    cells = {name: name for name in report.columns if name != "form"}
+    export_lists(report, rows.select("form"), cells, [], f"{folder}/report")
+    note = F.to_json(F.struct(F.lit(str(as_of)).alias("as_of"), *rows.columns))
+    notes = rows.select("form", note).repartition(spark.sparkContext.defaultParallelism)
+    export_text(notes, f"{folder}/parameters", partition_by=["form"])
     return report
 
 
+@reads("copies", "titles", "code_lists")
 def collection_form_filter(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +116,7 @@ def collection_form_filter(
     return selected
 
 
+@reads("copies", "txlog", "titles", "code_lists")
 def weeding_flags_custom(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +128,7 @@ def weeding_flags_custom(
     """Flag every copy under chosen rules and limits, to reveal flags that other rules hide."""
     tables = Extract(spark, data_dir)
     copies = _copies_for(tables, rules)
-    return catalogue.with_last_circ(copies, tables.txlog).select(
+    return catalogue.with_last_circ(copies, catalogue.logged_checkouts(tables.txlog)).select(
         "item",
         F.to_date("last_circ").alias("last_circ"),
         F.to_date("creationdate").alias("created"),
@@ -120,12 +136,15 @@ def weeding_flags_custom(
     )
 
 
+@reads("copies", "txlog")
 def last_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every copy its last use: the latest checkout in the log, or else its status date."""
     tables = Extract(spark, data_dir)
-    return catalogue.with_last_circ(tables.copies, tables.txlog).select("item", "bid", "last_circ")
+    checkouts = catalogue.logged_checkouts(tables.txlog)
+    return catalogue.with_last_circ(tables.copies, checkouts).select("item", "bid", "last_circ")
 
 
+@reads("copies", "titles")
 def old_and_out(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, years: int = 10
 ) -> DataFrame:
@@ -140,6 +159,7 @@ def old_and_out(
     )
 
 
+@reads("copies")
 def inactive_items(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, months: int = 36
 ) -> DataFrame:
@@ -152,6 +172,7 @@ def inactive_items(
     )
 
 
+@reads("copies")
 def long_owned(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, years: int = 10
 ) -> DataFrame:
@@ -164,6 +185,7 @@ def long_owned(
     )
 
 
+@reads("copies", "titles")
 def heavily_used(spark: SparkSession, data_dir: str, *, checkouts: int = 100) -> DataFrame:
     """Find copies likely to be worn out by at least ``checkouts`` loans, with what they cost."""
     tables = Extract(spark, data_dir)
@@ -174,6 +196,7 @@ def heavily_used(spark: SparkSession, data_dir: str, *, checkouts: int = 100) ->
     )
 
 
+@reads("copies")
 def constantly_used(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, per_year: int = 15
 ) -> DataFrame:
@@ -187,18 +210,30 @@ def constantly_used(
     )
 
 
+@reads("copies", "titles", "txlog", "code_lists")
 def flag_categories(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, form: CheckForm = CheckForm()
 ) -> DataFrame:
     """Sort the collection check into its colour categories; total copies and value per branch."""
-    return shelves.category_totals(_checked(Extract(spark, data_dir), form, as_of))
+    tables = Extract(spark, data_dir)
+    checkouts = catalogue.logged_checkouts(tables.txlog)
+    return shelves.category_totals(_checked(tables, checkouts, form, as_of))
 
 
-def stock_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Band each branch's shelving areas as high or low demand, by turnover and by stock level."""
+@reads("copies")
+def stock_bands(spark: SparkSession, data_dir: str, *, areas_file: str | None = None) -> DataFrame:
+    """Band each branch's shelving areas as high or low demand, by turnover and by stock level.
+
+    ``areas_file`` names delimited text with a header and ready-made columns ``turnover`` and
+    ``stock_level``. Without it, both are worked out from the copies.
+    """
+    if areas_file:
+        areas = spark.read.options(**CSV_DIALECT).csv(areas_file, header=True)
+        return shelves.demand_bands(areas.withColumn("turnover", F.col("turnover").cast("double")))
     return shelves.demand_bands(shelves.area_turnover(Extract(spark, data_dir).copies))
 
 
+@reads("copies", "titles")
 def collection_age_profile(
     spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME
 ) -> DataFrame:
@@ -207,6 +242,7 @@ def collection_age_profile(
     return shelves.age_profile(tables.copies, tables.titles, as_of)
 
 
+@reads("copies", "holds")
 def weeding_conflicts(
     spark: SparkSession,
     data_dir: str,
@@ -220,8 +256,22 @@ def weeding_conflicts(
     return shelves.weeding_conflicts(tables.copies, tables.holds, limits, as_of, rules)
 
 
-def _checked(tables: Extract, form: CheckForm, as_of: datetime) -> DataFrame:
-    return catalogue.as_report(apply_form(catalogue.copy_details(tables), form, as_of), "flag")
+def _checkouts(spark: SparkSession, tables: Extract, last_checkouts_dir: str | None) -> DataFrame:
+    if last_checkouts_dir is None:
+        return catalogue.logged_checkouts(tables.txlog)
+    stored = catalogue.last_checkout_table(spark, last_checkouts_dir)
+    if not stored.versions.current():
+        raise ValueError(f"{last_checkouts_dir} holds no last checkouts")
+    return stored.read()
+
+
+def _checked(tables: Extract, checkouts: DataFrame, form: CheckForm, as_of: datetime) -> DataFrame:
+    if form != CheckForm(flags=form.flags, limits=form.limits):
+        # The checkouts of copies that the form leaves out are dropped before they are shuffled.
+        selected = _copies_for(tables, form.filters).where(form.selects(as_of))
+        checkouts = KeyFilter(selected, "item").keep(checkouts, "item")
+    copies = catalogue.copy_details(tables, checkouts).where(form.selects(as_of))
+    return catalogue.as_report(copies.withColumn("flag", form.flag(as_of)), "flag")
 
 
 def _copies_for(tables: Extract, rules: Collection[Rule]) -> DataFrame:

@@ -4,9 +4,9 @@ A filter compares exact times and lets a copy pass at the limit. A flag counts f
 and needs the limit to be exceeded. Ages are in years of 365 days.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import Column
@@ -29,13 +29,8 @@ from shelfspark.reports.collection.catalogue import new_year, publication_year,
 IN_USE_STATUSES = ("C", "CT", "H", "IH")
 # For flags, a title without a readable year is taken to be this many years old.
 UNDATED_AGE = 10
-HIGHEST_LIMITS = {
-    "published_years": 50,
-    "idle_months": 120,
-    "owned_years": 50,
-    "checkouts": 300,
-    "checkouts_per_year": 50,
-}
+
+_YEAR, _MONTH = DAYS_PER_YEAR * SECONDS_PER_DAY, DAYS_PER_MONTH * SECONDS_PER_DAY
 
 
 class Rule(str, Enum):
@@ -48,20 +43,29 @@ class Rule(str, Enum):
     INACTIVE = "inactive"
 
 
+LIMIT_NAMES = {
+    Rule.HEAVY_USE: "checkouts",
+    Rule.CONSTANT_USE: "checkouts_per_year",
+    Rule.OLD_AND_OUT: "published_years",
+    Rule.OLD_BUT_ACTIVE: "owned_years",
+    Rule.INACTIVE: "idle_months",
+}
+
+
 @dataclass(frozen=True)
 class Limits:
-    """The thresholds of the weeding rules."""
+    """The thresholds of the weeding rules: any positive numbers, or columns that hold them."""
 
-    published_years: int = 10
-    idle_months: int = 36
-    owned_years: int = 10
-    checkouts: int = 100
-    checkouts_per_year: int = 15
+    published_years: int | Column = 10
+    idle_months: int | Column = 36
+    owned_years: int | Column = 10
+    checkouts: int | Column = 100
+    checkouts_per_year: int | Column = 15
 
     def __post_init__(self):
-        for name, highest in HIGHEST_LIMITS.items():
-            if not 1 <= getattr(self, name) <= highest:
-                raise ValueError(f"{name} must be from 1 to {highest}, not {getattr(self, name)}")
+        for name, limit in vars(self).items():
+            if not isinstance(limit, Column) and not limit > 0:
+                raise ValueError(f"{name} must be positive, not {limit}")
 
 
 def years_since(column: str, as_of: datetime) -> Column:
@@ -84,44 +88,50 @@ def passes(rule: Rule, limits: Limits, as_of: datetime) -> Column:
         case Rule.OLD_AND_OUT:
             published = wall_clock(new_year(publication_year()))
             in_use = F.col("status").isin(*IN_USE_STATUSES)
-            return in_use & (published <= _years_before(as_of, limits.published_years))
+            return in_use & (_age_beyond(published, limits.published_years, _YEAR, as_of) >= 0)
         case Rule.OLD_BUT_ACTIVE:
-            return F.col("creationdate") <= _years_before(as_of, limits.owned_years)
+            return _age_beyond("creationdate", limits.owned_years, _YEAR, as_of) >= 0
         case Rule.INACTIVE:
-            idle_since = as_of - timedelta(days=limits.idle_months * DAYS_PER_MONTH)
-            return F.col("statusdate") <= wall_clock(idle_since)
+            return _age_beyond("statusdate", limits.idle_months, _MONTH, as_of) >= 0
     raise ValueError(f"unknown weeding rule: {rule!r}")
 
 
-def flag(rules: Collection[Rule], limits: Limits, as_of: datetime) -> Column:
+def flag(
+    rules: Collection[Rule] | Mapping[Rule, Column], limits: Limits, as_of: datetime
+) -> Column:
     """The name of the first switched-on rule that a copy with ``last_circ`` meets, or null.
 
-    An inactive copy with no trace of use is flagged ``never_borrowed``. ``OLD_AND_OUT`` also
-    needs the columns ``publishingdate`` and ``status_name``.
+    ``rules`` lists those that are on, or maps each to a column that switches it. An inactive copy
+    with no trace of use is flagged ``never_borrowed``. ``OLD_AND_OUT`` also needs the columns
+    ``publishingdate`` and ``status_name``.
     """
     circs = or_zero("cumulativehistory")
     last_circ = wall_clock(F.to_date("last_circ"))
     created = wall_clock(F.to_date("creationdate"))
     published = wall_clock(new_year(F.coalesce(typed_year(), F.lit(as_of.year - UNDATED_AGE))))
-    idle_since = wall_clock(as_of - timedelta(days=limits.idle_months * DAYS_PER_YEAR) / 12)
-    is_outdated = published < _years_before(as_of, limits.published_years)
-    is_long_owned = created < _years_before(as_of, limits.owned_years)
+    last_sign = F.coalesce(last_circ, created)
+    is_idle = _age_beyond(last_sign, limits.idle_months, _YEAR // 12, as_of) > 0
+    is_outdated = _age_beyond(published, limits.published_years, _YEAR, as_of) > 0
+    is_long_owned = _age_beyond(created, limits.owned_years, _YEAR, as_of) > 0
     is_unused = last_circ.isNull() & (circs < 1)
 
     met = {
         Rule.HEAVY_USE: circs > limits.checkouts,
         Rule.CONSTANT_USE: _use_surplus(circs, created, limits, as_of) > 0,
         Rule.OLD_AND_OUT: mentions("status_name", "checked out") & is_outdated,
-        Rule.OLD_BUT_ACTIVE: (last_circ >= idle_since) & is_long_owned,
-        Rule.INACTIVE: F.coalesce(last_circ, created) < idle_since,
+        Rule.OLD_BUT_ACTIVE: last_circ.isNotNull() & ~is_idle & is_long_owned,
+        Rule.INACTIVE: is_idle,
     }
     names = {rule: F.lit(rule.value) for rule in Rule}
     names[Rule.INACTIVE] = F.when(is_unused, "never_borrowed").otherwise(Rule.INACTIVE.value)
-    return first_match((met[rule], names[rule]) for rule in Rule if rule in rules).cast("string")
+    is_on = rules if isinstance(rules, Mapping) else dict.fromkeys(rules, True)
+    raised = ((met[rule] & is_on[rule], names[rule]) for rule in Rule if rule in is_on)
+    return first_match(raised).cast("string")
 
 
-def _years_before(as_of: datetime, years: int) -> Column:
-    return wall_clock(as_of - timedelta(days=years * DAYS_PER_YEAR))
+def _age_beyond(moment: Column | str, limit: int | Column, unit: int, as_of: datetime) -> Column:
+    """The exact seconds by which an age exceeds ``limit`` times a ``unit`` of so many seconds."""
+    return seconds_between(moment, as_of) - F.lit(unit).cast("decimal(8,0)") * limit
 
 
 def _use_surplus(circs: Column, created: Column | str, limits: Limits, as_of: datetime) -> Column:
@@ -130,5 +140,5 @@ def _use_surplus(circs: Column, created: Column | str, limits: Limits, as_of: da
     Multiplying instead of dividing keeps the comparison exact.
     """
     age = seconds_between(created, as_of)
-    use = circs.cast("decimal(10,0)") * (DAYS_PER_YEAR * SECONDS_PER_DAY)
+    use = circs.cast("decimal(10,0)") * _YEAR
     return F.when(age > 0, use - age * limits.checkouts_per_year)

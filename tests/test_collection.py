@@ -4,14 +4,17 @@ import csv
 import io
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from shelfspark.reports.collection import jobs
-from shelfspark.reports.collection.forms import CheckForm, DateRange
-from shelfspark.reports.collection.weeding import HIGHEST_LIMITS, Limits, Rule
+from shelfspark.reports.collection.forms import HIGHEST_LIMITS, CheckForm, DateRange
+from shelfspark.reports.collection.weeding import Limits, Rule
 from shelfspark.statements import expand
-from tests.support import assert_matches_sql, rows_of, written_text
+from shelfspark.streaming.circulation import LastCheckouts
+from shelfspark.streaming.feeds import Inbox
+from tests.support import assert_matches_sql, at, rows_of, write_table, written_text
 
 TITLE = {"bid": 1, "bibtype": 0, "acqtype": 0, "publishingdate": "1990", "title": 'A "B",\nC'}
 COPY = {"bid": 1, "status": "C", "media": 1, "location": 1, "branch": 3}
@@ -23,11 +26,11 @@ COPIES = [
 
 
 @pytest.mark.parametrize(("name", "highest"), HIGHEST_LIMITS.items())
-def test_limits_outside_their_range_are_refused(name, highest):
-    Limits(**{name: 1}), Limits(**{name: highest})
+def test_a_form_refuses_limits_outside_their_range(name, highest):
+    CheckForm(limits=Limits(**{name: 1})), CheckForm(limits=Limits(**{name: highest}))
     for value in (0, highest + 1):
         with pytest.raises(ValueError, match=name):
-            Limits(**{name: value})
+            CheckForm(limits=Limits(**{name: value}))
 
 
 def test_a_choice_may_be_one_value_or_many():
@@ -38,6 +41,13 @@ def test_a_choice_may_be_one_value_or_many():
         CheckForm(flags="dusty")
 
 
+def test_an_absent_choice_restricts_nothing_and_a_mistyped_one_is_refused():
+    assert CheckForm(status=None, branch=None, media="", location=[None], filters="") == CheckForm()
+    for name, wrong in (("status", 5), ("branch", "3"), ("media", [1.5]), ("location", True)):
+        with pytest.raises(ValueError, match=name):
+            CheckForm(**{name: wrong})
+
+
 def test_the_report_is_exported_with_its_parameters(spark, extract, out_dir):
     data = extract(titles=[TITLE], copies=COPIES)
     report = jobs.collection_check(spark, data, out_dir, form=CheckForm(filters=Rule.HEAVY_USE))
@@ -65,6 +75,41 @@ def test_switching_rules_off_reveals_the_flags_beneath(spark, extract, out_dir):
     assert [json.loads(note)["form"] for note in notes] == list(forms)
 
 
+def test_every_saved_form_gets_a_report_and_a_note_of_its_own(spark, extract, out_dir):
+    saved = [
+        {"form_id": 1},
+        {"form_id": 2, "status": ["C", "", None], "branch": [3, 3], "heavy_use_flag": False},
+        {"form_id": 3, "status": [""], "media": [], "creationdate_to": date(2017, 1, 7)},
+        {"form_id": 4, "branch": [9]},
+        {"form_id": 5, "inactive_limit": 121},
+    ]
+    data = extract(titles=[TITLE], copies=COPIES, collection_forms=saved)
+    report = jobs.collection_check_many_forms(spark, data, out_dir)
+    assert rows_of(report.where("form = '2'"), "flag") == [("constant_use",)]
+
+    items = [["at the limit", "unused", "worn"], ["worn"], ["unused"], [], []]
+    for number, expected in enumerate(items, 1):
+        texts = map(written_text, sorted(Path(out_dir).glob(f"*/*/form={number}")))
+        note, rows = json.loads(next(texts)), list(csv.reader(io.StringIO(next(texts))))
+        assert [row[1] for row in rows] == ["item", *expected]
+        assert note["form_id"] == number and ("problem" in note) == (number == 5)
+
+
+def test_the_last_checkouts_of_a_stream_stand_in_for_the_log(spark, extract, tmp_path, out_dir):
+    lent = {"item": "worn", "transactiontype": "CH", "systemtimestamp": "2018-05-01"}
+    write_table(tmp_path / "inbox" / "1.parquet", "txlog", [lent])
+    LastCheckouts(spark, out_dir).run(Inbox(str(tmp_path / "inbox")))
+    data = extract(titles=[TITLE], copies=COPIES)
+    report = jobs.collection_check(spark, data, last_checkouts_dir=out_dir)
+    assert rows_of(report.where("item = 'worn'"), "last_circ") == [(at("2018-05-01"),)]
+
+
+def test_ready_made_turnover_and_stock_levels_are_banded(spark, empty_dir, tmp_path):
+    (tmp_path / "areas.csv").write_text("area,turnover,stock_level\na,1,overstocked\nb,0.6,\n")
+    banded = jobs.stock_bands(spark, empty_dir, areas_file=str(tmp_path / "areas.csv"))
+    assert rows_of(banded, "turnover_band", "stock_band") == [("high", "low"), (None, None)]
+
+
 def test_many_forms_give_what_each_form_gives_alone(spark, awkward_dir):
     forms = {
         "all": CheckForm(),
