@@ -1,6 +1,6 @@
 """Jobs about acquisitions spending."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import month_of
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.supply import holds_per_title
-from shelfspark.reports.vendors import ledger, spending
+from shelfspark.reports.vendors import ledger, spending, value
+from shelfspark.reports.vendors.sheet import LedgerSheet
 from shelfspark.reports.vendors.spending import VendorRules
-from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 from shelfspark.sources.sheets import read_ledger_sheet
 
 
+@reads("order_lines", "code_lists")
 def vendor_spending(
     spark: SparkSession,
     data_dir: str,
@@ -30,6 +31,7 @@ def vendor_spending(
     return _family_totals(Extract(spark, data_dir), fund_prefix, rules)
 
 
+@reads("code_lists", "order_lines")
 def vendor_code_totals(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +45,7 @@ def vendor_code_totals(
     return spending.code_totals(lines, tables.code_lists, rules)
 
 
+@reads("order_lines")
 def fund_spending_rollup(
     spark: SparkSession, data_dir: str, *, rules: VendorRules = VendorRules()
 ) -> DataFrame:
@@ -50,6 +53,7 @@ def fund_spending_rollup(
     return spending.fund_rollup(Extract(spark, data_dir).order_lines, rules)
 
 
+@reads("order_lines")
 def order_line_amounts(
     spark: SparkSession, data_dir: str, *, rules: VendorRules = VendorRules()
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def order_line_amounts(
     return lines.select("bid", "vendorcode", "fund", "status", *amounts, "outstanding")
 
 
+@reads("order_lines", "holds")
 def late_orders_by_vendor(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +79,7 @@ def late_orders_by_vendor(
     return spending.late_orders(tables.order_lines, holds, as_of - timedelta(days=days), rules)
 
 
+@reads("vendor_ledger", "order_lines", "code_lists")
 def refresh_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -86,17 +92,61 @@ def refresh_ledger(
 ) -> DataFrame:
     """Merge current vendor totals into the ledger and store it as a new, dated version.
 
-    ``ledger_sheet`` names a spreadsheet export to use in place of the ledger table.
+    An idle vendor keeps the figures of the last refresh. ``ledger_sheet`` names a spreadsheet
+    export to use in place of the ledger table. ``<out_dir>/sheet`` gets the result in that form.
     """
     tables = Extract(spark, data_dir)
     rows = read_ledger_sheet(spark, ledger_sheet) if ledger_sheet else tables.vendor_ledger
-    return publish_table(
-        ledger.refreshed(rows, _family_totals(tables, fund_prefix, rules), as_of),
-        out_dir or new_folder(spark, "vendor_ledger"),
-        order_by=["row_no"],
-    )
+    folder = out_dir or new_folder(spark, "vendor_ledger")
+    stored = ledger.store_refreshed(rows, _family_totals(tables, fund_prefix, rules), as_of, folder)
+    if out_dir:
+        LedgerSheet(spark, f"{out_dir}/sheet").write(stored, as_of)
+    return stored
 
 
+@reads("vendor_ledger", "order_lines", "code_lists")
+def refresh_ledger_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = RUN_TIME,
+    fund_prefix: str = FUND_YEAR,
+    rules: VendorRules = VendorRules(),
+) -> DataFrame:
+    """Refresh a ledger that lives as a sheet in ``out_dir``, and return it as read back.
+
+    Each run starts from the latest sheet, so idle vendors keep their latest figures. Only the
+    first starts from the ledger table.
+    """
+    tables = Extract(spark, data_dir)
+    sheet = LedgerSheet(spark, out_dir or new_folder(spark, "ledger_sheet"))
+    latest = sheet.read()
+    rows = tables.vendor_ledger if latest is None else latest
+    sheet.write(ledger.refreshed(rows, _family_totals(tables, fund_prefix, rules), as_of), as_of)
+    return sheet.read()
+
+
+@reads("order_lines", "titles", "copies", "txlog")
+def fund_cost_per_checkout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fund_prefix: str = FUND_YEAR,
+    new_from: date | None = None,
+    rules: HoldRules = HoldRules(),
+) -> DataFrame:
+    """Show what each fund's purchases cost per checkout, and what was spent on unread titles.
+
+    Copies count as new from ``new_from``, by default the start of the year in ``fund_prefix``.
+    """
+    tables = Extract(spark, data_dir)
+    lines = spending.lines_of_funds(tables.order_lines, fund_prefix)
+    new_from = new_from or date(int(fund_prefix[:4]), 1, 1)
+    return value.cost_per_checkout(lines, tables, new_from, rules)
+
+
+@reads("vendor_ledger", "order_lines", "code_lists")
 def ledger_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +159,7 @@ def ledger_reconciliation(
     return ledger.reconciliation(tables.vendor_ledger, _family_totals(tables, fund_prefix, rules))
 
 
+@reads("order_lines", "code_lists", "vendor_ledger")
 def vendor_monthly_spending(
     spark: SparkSession,
     data_dir: str,

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from shelfspark.functions.amounts import MONEY, money_total, or_zero
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.text import has_text
+from shelfspark.sinks.tables import StoredTable
 from shelfspark.sources.schemas import SCHEMAS
 
 BUDGET_COLUMNS = ("amount_1", "amount_2", "amount_3", "amount_4")
 
 
+def date_stamp(run_date: date) -> str:
+    """A date as the ledger shows it."""
+    return f"{run_date:%m-%d-%Y}"
+
+
 def refreshed(ledger: DataFrame, totals: DataFrame, run_date: date) -> DataFrame:
     """Copy current ``totals`` into the rows of the same vendor and recompute every balance.
 
-    No row is added or removed, and a row without totals keeps its old figures. Encumbered
-    money does not reduce the balance.
+    No row is added or removed, and a row without totals keeps its old figures; ``from_orders``
+    marks the others. Encumbered money does not reduce the balance.
     """
     current = totals.select("vendor", F.struct("spent", "encumbered").alias("current"))
     return (
@@ -25,10 +31,27 @@ def refreshed(ledger: DataFrame, totals: DataFrame, run_date: date) -> DataFrame
         .withColumn("spent", F.coalesce("current.spent", "spent"))
         .withColumn("encumbered", F.coalesce("current.encumbered", "encumbered"))
         .withColumn("balance", (_budget() - or_zero("spent")).cast(MONEY))
-        .select(*SCHEMAS["vendor_ledger"].names, F.lit(f"{run_date:%m-%d-%Y}").alias("updated_on"))
+        .select(
+            *SCHEMAS["vendor_ledger"].names,
+            F.lit(date_stamp(run_date)).alias("updated_on"),
+            F.col("current").isNotNull().alias("from_orders"),
+        )
     )
 
 
+def store_refreshed(ledger: DataFrame, totals: DataFrame, run_date: date, folder: str) -> DataFrame:
+    """Refresh the ledger into a new version of ``folder`` and return it as stored.
+
+    A vendor without current totals keeps those that an earlier refresh stored.
+    """
+    schema = f"{SCHEMAS['vendor_ledger'].toDDL()}, updated_on string, from_orders boolean"
+    table = StoredTable(ledger.sparkSession, folder, schema, order_by=["row_no"])
+    if table.versions.current():
+        earlier = table.read().where("from_orders").select(totals.columns).distinct()
+        totals = totals.unionByName(earlier.join(totals, "vendor", "left_anti"))
+    return table.replace(refreshed(ledger, totals, run_date)).drop("from_orders")
+
+
 def budgets(ledger: DataFrame) -> DataFrame:
     """Each named ``vendor`` with its number of ``ledger_rows`` and their total ``budget``."""
     return (

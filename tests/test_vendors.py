@@ -2,8 +2,9 @@
 
 from shelfspark.defaults import RUN_TIME
 from shelfspark.reports.vendors import jobs, ledger
+from shelfspark.reports.vendors.sheet import LedgerSheet
 from shelfspark.reports.vendors.spending import VendorRules
-from tests.support import rows_of
+from tests.support import rows_of, written_text
 
 ORDER_LINES = [
     {"vendorcode": "BT1", "fund": "2018A", "status": "O", "price": 10, "cost": 1, "copycount": 2},
@@ -32,4 +33,18 @@ def test_a_sheet_is_refreshed_in_matching_rows_only_and_once_is_enough(spark, ex
         (4, 4, 6, None, "01-07-2019"),
     ]
     again = ledger.refreshed(refreshed, jobs.vendor_spending(spark, data), RUN_TIME)
-    assert rows_of(again) == rows_of(refreshed)
+    assert rows_of(again, *refreshed.columns) == rows_of(refreshed)
+
+
+def test_an_idle_vendor_keeps_the_last_figures_and_the_sheet_reads_back(spark, extract, out_dir):
+    rows = [
+        {"row_no": 3, "vendor": "BT", "vendor_name": ' "Big",\nT', "amount_1": 100, "spent": 1},
+        {"row_no": 4},
+    ]
+    jobs.refresh_ledger(spark, extract(vendor_ledger=rows, order_lines=ORDER_LINES), out_dir)
+    later = extract(vendor_ledger=[{**rows[0], "amount_1": 200}, rows[1]])
+    idle = jobs.refresh_ledger(spark, later, out_dir)
+
+    assert rows_of(idle, "spent", "balance", "encumbered") == [(18, 182, 20), (None, 0, None)]
+    assert rows_of(LedgerSheet(spark, f"{out_dir}/sheet").read()) == rows_of(idle)
+    assert written_text(f"{out_dir}/sheet").splitlines()[0].split(",")[4] == "01-07-2019"
