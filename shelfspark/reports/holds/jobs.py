@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import RUN_TIME
 from shelfspark.functions.dates import days_between, within
-from shelfspark.reports.holds import purchasing, queues, shortages, supply
+from shelfspark.reports.holds import alternatives, purchasing, queues, shortages, supply
 from shelfspark.reports.holds.rules import HoldRules
+from shelfspark.reports.notices.rules import NoticeRules
+from shelfspark.reports.staff.lists import export_high_holds
 from shelfspark.sinks.workspace import materialize, new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 
+@reads("titles", "holds", "copies", "order_lines", "code_lists")
 def high_holds(
     spark: SparkSession,
     data_dir: str,
@@ -21,12 +24,19 @@ def high_holds(
     as_of: datetime = RUN_TIME,
     rules: HoldRules = HoldRules(),
 ) -> DataFrame:
-    """List the titles with too many holds per copy for their format, and keep a dated snapshot."""
+    """List the titles with too many holds per copy for their format, and keep a dated snapshot.
+
+    ``<out_dir>/text`` gets the list in the form that staff open in a spreadsheet.
+    """
     report = shortages.high_holds(Extract(spark, data_dir), rules)
     folder = out_dir or new_folder(spark, "high_holds")
-    return shortages.snapshot(spark, folder, as_of).replace(report)
+    stored = shortages.snapshot(spark, folder, as_of).replace(report)
+    if out_dir:
+        export_high_holds(stored, f"{out_dir}/text", as_of)
+    return stored
 
 
+@reads("titles", "holds", "copies", "order_lines", "code_lists")
 def high_holds_placeholder(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -34,6 +44,7 @@ def high_holds_placeholder(
     return shortages.high_holds_by_placeholder(Extract(spark, data_dir), rules)
 
 
+@reads("titles", "holds", "copies", "order_lines", "code_lists")
 def high_holds_changes(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +70,7 @@ def high_holds_changes(
     return shortages.compare_snapshots(stored_list(earlier), stored_list(as_of))
 
 
+@reads("titles", "holds", "copies", "order_lines")
 def title_supply(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -66,6 +78,7 @@ def title_supply(
     return supply.demand_and_supply(Extract(spark, data_dir), rules)
 
 
+@reads("copies")
 def holdable_items(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -74,6 +87,7 @@ def holdable_items(
     return copies.select("item", "bid", "status", "media", "branch", "owningbranch")
 
 
+@reads("order_lines")
 def open_orders(spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()) -> DataFrame:
     """List the order lines that count as supply, with the copies that each still owes."""
     lines = Extract(spark, data_dir).order_lines.where(supply.is_live_order(rules))
@@ -81,6 +95,7 @@ def open_orders(spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRu
     return lines.select("bid", "vendorcode", "fund", "status", "statusdate", owed)
 
 
+@reads("order_lines", "copies")
 def placeholder_only(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -89,6 +104,7 @@ def placeholder_only(
     return supply.placeholder_titles(tables.order_lines, tables.copies, rules)
 
 
+@reads("order_lines", "copies")
 def received_not_linked(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +125,7 @@ def received_not_linked(
     )
 
 
+@reads("holds", "copies")
 def hold_queue_positions(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -117,14 +134,29 @@ def hold_queue_positions(
     return queues.queue_positions(tables.holds, tables.copies, rules)
 
 
+@reads("holds", "copies")
 def hold_pull_list(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
-    """List the copies to fetch from the shelves, each for a different waiting patron."""
+    """List the copies to fetch from the shelves, each with its patron and pickup branch."""
     tables = Extract(spark, data_dir)
     return queues.pull_list(tables.holds, tables.copies, rules)
 
 
+@reads("holds", "txlog", "copies", "titles", "patrons")
+def hold_alternatives(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    places: int = 5,
+    rules: HoldRules = HoldRules(),
+    patron_rules: NoticeRules = NoticeRules(),
+) -> DataFrame:
+    """Suggest titles on the shelf that a reserved title's borrowers also took, for the wait."""
+    return alternatives.also_borrowed(Extract(spark, data_dir), places, rules, patron_rules)
+
+
+@reads("holds", "titles", "code_lists")
 def approx_hold_wait_percentiles(
     spark: SparkSession,
     data_dir: str,
@@ -136,6 +168,7 @@ def approx_hold_wait_percentiles(
     return queues.wait_percentiles(Extract(spark, data_dir), as_of, rules)
 
 
+@reads("holds")
 def approx_most_held_titles(
     spark: SparkSession, data_dir: str, *, one_in: int = 1_000, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -143,6 +176,7 @@ def approx_most_held_titles(
     return queues.most_held_titles(Extract(spark, data_dir).holds, one_in, rules)
 
 
+@reads("titles", "holds", "copies", "order_lines", "code_lists")
 def purchase_suggestions(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:
@@ -150,6 +184,7 @@ def purchase_suggestions(
     return purchasing.purchase_suggestions(Extract(spark, data_dir), rules)
 
 
+@reads("holds", "copies", "titles")
 def allocate_new_copies(
     spark: SparkSession,
     data_dir: str,

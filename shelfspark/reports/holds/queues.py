@@ -13,23 +13,26 @@ from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import number_rows
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.shortages import titles_with_format
-from shelfspark.reports.holds.supply import active_holds, holdable_per_title, is_holdable
+from shelfspark.reports.holds.supply import active_holds, holdable_per_title, is_on_shelf
+from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the rows.
 PERCENTILE_ACCURACY = 1_000
+PULL_COLUMNS = ("branch", "location", "cn", "item", "bid", "patronid", "placed_at", "pickup_branch")
 
 
 def waiting_patrons(holds: DataFrame, rules: HoldRules) -> DataFrame:
-    """Each waiting patron's ``place`` in a title's queue.
+    """Each waiting patron's ``place`` in a title's queue, and their ``pickup_branch``.
 
     A patron who queued twice keeps the earlier place; undated holds go to the back.
     """
+    first = F.min(F.struct(F.isnull("transdate"), "transdate", F.isnull("renew"), "renew"))
     waiting = (
         active_holds(holds, rules)
         .where(has_text("patronid"))
         .groupBy("bid", "patronid")
-        .agg(F.min("transdate").alias("placed_at"))
+        .agg(F.min("transdate").alias("placed_at"), first["renew"].alias("pickup_branch"))
     )
     order = [F.asc_nulls_last("placed_at"), "patronid"]
     return number_rows(waiting, ["bid"], order, "place").drop("group_rows")
@@ -46,15 +49,26 @@ def queue_positions(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> Da
 
 
 def pull_list(holds: DataFrame, copies: DataFrame, rules: HoldRules) -> DataFrame:
-    """Give a title's n-th copy on the shelf, by barcode, to the n-th patron in its queue."""
-    on_shelf = copies.where(
-        is_holdable(rules) & F.col("status").isin(*rules.shelf_statuses) & not_null("bid")
-    ).select("bid", "branch", "location", "cn", "item")
-    return (
-        number_rows(on_shelf, ["bid"], ["item"], "place")
-        .join(waiting_patrons(holds, rules), ["bid", "place"])
-        .select("branch", "location", "cn", "item", "bid", "patronid", "placed_at")
-    )
+    """Give a title's copies on the shelf to as many patrons from the head of its queue.
+
+    Among those patrons, a copy goes first to one who collects at its branch, which saves a trip.
+    The other copies go by barcode, in the order of the queue.
+    """
+    on_shelf = copies.where(is_on_shelf(rules) & not_null("bid"))
+    on_shelf = on_shelf.select("bid", "branch", "location", "cn", "item")
+    queue = attach(waiting_patrons(holds, rules), on_shelf.groupBy("bid").count(), "bid")
+    served = materialize(queue.where(F.col("place") <= F.col("count")))
+
+    def paired(shelf: DataFrame, patrons: DataFrame, keys: list[str]) -> DataFrame:
+        offers = number_rows(shelf.where(not_null(*keys)), keys, ["item"], "turn")
+        takers = number_rows(patrons.where(not_null(*keys)), keys, ["place"], "turn")
+        return offers.join(takers, [*keys, "turn"]).select(*PULL_COLUMNS)
+
+    at_pickup = served.withColumn("branch", F.col("pickup_branch"))
+    local = materialize(paired(on_shelf, at_pickup, ["bid", "branch"]))
+    spare = on_shelf.join(local.select("item"), "item", "left_anti")
+    waiting = served.join(local.select("bid", "patronid"), ["bid", "patronid"], "left_anti")
+    return local.unionByName(paired(spare, waiting, ["bid"]))
 
 
 def wait_percentiles(tables: Extract, as_of: datetime, rules: HoldRules) -> DataFrame:

@@ -96,6 +96,10 @@ def compare_snapshots(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return both.select("bid", old, new, "old_ratio", "new_ratio", change.alias("change"))
 
 
+def _much_held(tables: Extract, rules: HoldRules) -> DataFrame:
+    return supply.holds_per_title(tables.holds, rules).where(F.col("holds") > rules.max_ratio)
+
+
 def _demand(tables: Extract, rules: HoldRules) -> DataFrame:
     """One row per title with enough holds to be listed, from one pass over each table."""
     stock = tables.copies.groupBy("bid").agg(
@@ -111,8 +115,7 @@ def _demand(tables: Extract, rules: HoldRules) -> DataFrame:
         F.max(F.when(received, F.col("statusdate"))).alias("last_received"),
     )
     return (
-        supply.holds_per_title(tables.holds, rules)
-        .where(F.col("holds") > rules.max_ratio)
+        _much_held(tables, rules)
         .join(titles_with_format(tables.titles, tables.code_lists), "bid")
         .join(stock, "bid", "left")
         .join(orders, "bid", "left")
@@ -123,13 +126,13 @@ def _per_waiting_delivery(demand: DataFrame, tables: Extract, rules: HoldRules)
     """Repeat a title for each delivery not yet catalogued, whose size is ``pending``.
 
     Spark cannot split the right side of a left join, where one title may have most of the order
-    lines. So every title gets a blank line, which stands in when no real one matches, and the
-    join is an inner one.
+    lines. So every title in demand gets a blank line, which stands in when no real one matches,
+    and the join is an inner one.
     """
     lines = (
         tables.order_lines.where(supply.is_received(rules) & F.col("statusdate").isNotNull())
         .select("bid", "statusdate", F.col("copycount").alias("pending"))
-        .unionByName(tables.titles.select("bid"), allowMissingColumns=True)
+        .unionByName(_much_held(tables, rules).select("bid"), allowMissingColumns=True)
     )
     matches = F.when(
         F.col("last_received") > F.col("newest_copy"), F.col("statusdate") > F.col("newest_copy")

@@ -30,6 +30,11 @@ def is_holdable(rules: HoldRules) -> Column:
     )
 
 
+def is_on_shelf(rules: HoldRules) -> Column:
+    """True for a holdable copy that staff could fetch now."""
+    return is_holdable(rules) & F.col("status").isin(*rules.shelf_statuses)
+
+
 def is_received_placeholder(rules: HoldRules) -> Column:
     """True for the stand-in copy of an order that has been received."""
     is_placeholder = F.col("item").startswith(rules.placeholder_prefix)

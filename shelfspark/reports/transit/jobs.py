@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import RUN_TIME
 from shelfspark.reports.holds.rules import HoldRules
+from shelfspark.reports.staff.lists import export_route_lists
 from shelfspark.reports.transit import stuck, trips
 from shelfspark.reports.transit.rules import TransitRules
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 
+@reads("copies", "txlog", "holds", "titles", "code_lists")
 def long_in_transit(
     spark: SparkSession,
     data_dir: str,
@@ -25,16 +27,21 @@ def long_in_transit(
     """Give every branch its list of stuck copies to search for, in shelf order.
 
     A run replaces all lists at once, so a branch with nothing to look for loses its old list.
+    ``<out_dir>/text`` gets them in the form that staff open in a spreadsheet.
     """
     cases = stuck.stuck_cases(Extract(spark, data_dir), as_of, rules)
-    return publish_table(
+    stored = publish_table(
         stuck.search_lists(cases, rules),
         out_dir or new_folder(spark, "long_in_transit"),
         partition_by=["route"],
         order_by=["locname", "cn", "item"],
     )
+    if out_dir:
+        export_route_lists(stored, f"{out_dir}/text", rules)
+    return stored
 
 
+@reads("copies", "txlog", "holds", "titles", "code_lists")
 def transit_backlog_by_lane(
     spark: SparkSession,
     data_dir: str,
@@ -46,6 +53,7 @@ def transit_backlog_by_lane(
     return stuck.backlog_by_lane(stuck.stuck_cases(Extract(spark, data_dir), as_of, rules))
 
 
+@reads("copies", "holds")
 def holds_blocked_by_transit(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +67,7 @@ def holds_blocked_by_transit(
     return stuck.overstated_supply(tables.copies, tables.holds, as_of, rules, hold_rules)
 
 
+@reads("txlog")
 def transit_trip_times(
     spark: SparkSession, data_dir: str, *, rules: TransitRules = TransitRules()
 ) -> DataFrame:
@@ -66,6 +75,7 @@ def transit_trip_times(
     return trips.trip_times(Extract(spark, data_dir).txlog, rules)
 
 
+@reads("txlog", "copies")
 def stock_drift(
     spark: SparkSession, data_dir: str, *, branches: Sequence[int] = range(1, 15), cycles: int = 20
 ) -> DataFrame:
