@@ -47,6 +47,7 @@ def branch_overlap(checkouts: DataFrame) -> DataFrame:
     pairs = (
         sketches.agg(F.collect_list("branch").alias("branches"))
         .withColumn("branch_a", F.explode("branches"))
+        .repartition("branch_a")
         .select("branch_a", F.explode(higher).alias("branch_b"))
         .join(sketches.toDF("branch_a", "sketch_a"), "branch_a")
         .join(sketches.toDF("branch_b", "sketch_b"), "branch_b")

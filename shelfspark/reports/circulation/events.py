@@ -53,6 +53,13 @@ def during(txlog: DataFrame, start: date | None = None, end: date | None = None)
     return rows.where(within(wall_clock(LOG_DAY), start and midnight(start), end))
 
 
+def on_days_of(txlog: DataFrame, days: DataFrame) -> DataFrame:
+    """The log rows of the dates in the one column of ``days``, whose number the calendar bounds."""
+    numbers = days.agg(F.collect_set(F.unix_date(*days.columns))).first()[0]
+    day = LOG_DAY if LOG_DAY in txlog.columns else F.to_date("systemtimestamp")
+    return txlog.where(F.unix_date(day).isin(numbers))
+
+
 def desk_checkouts(txlog: DataFrame, rules: TrafficRules) -> DataFrame:
     """The log rows that count as branch traffic."""
     return txlog.where(is_desk_checkout(rules))

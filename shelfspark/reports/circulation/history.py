@@ -1,15 +1,15 @@
 """The history of distinct borrowers per date, hour and branch."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import wall_clock
+from shelfspark.functions.dates import wall_clock, within
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach
-from shelfspark.reports.circulation.events import during
-from shelfspark.sinks.tables import KeyedTable
+from shelfspark.reports.circulation.events import during, on_days_of
+from shelfspark.sinks.tables import KeyedTable, StoredTable, publish_table
 from shelfspark.sinks.workspace import materialize
 
 HOUR_KEY = ["circdate", "circhour", "branch"]
@@ -47,7 +47,10 @@ def missed_daily_run() -> Column:
 
 
 class BorrowerHistory:
-    """The stored hourly counts, in one folder per year of the counted day."""
+    """The stored hourly counts, in one folder per year of the counted day.
+
+    A rebuild, a daily run and a repair each write only the hours that they counted.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(
@@ -58,40 +61,56 @@ class BorrowerHistory:
             partition_by=["year"],
             order_by=["circdate", "branch", "circhour"],
         )
+        self._merges = StoredTable(spark, f"{path}/merged_until", "loaded_at timestamp_ntz")
 
-    def read(self) -> DataFrame:
-        """All stored hours."""
-        return self._table.read().where(F.col("transactions").isNotNull())
+    def is_new(self) -> bool:
+        """Tell whether nothing has been stored yet."""
+        return not self._table.versions.current()
 
-    def rebuild(self, counts: DataFrame) -> None:
-        """Make ``counts`` the whole history."""
-        self._table.replace(_with_calendar(counts))
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored hours that begin from ``start`` up to, not including, ``end``."""
+        years = F.col("year").between((start or date.min).year, (end or date.max).year)
+        begins = wall_clock("circdate") + F.make_dt_interval(hours=F.col("circhour"))
+        stored = self._table.read().where(F.col("transactions").isNotNull())
+        return stored.where(years & within(begins, start, end)) if start or end else stored
 
     def upsert(self, counts: DataFrame) -> None:
         """Store the given hours and keep all others. A null count withdraws an hour."""
         self._table.upsert(_with_calendar(counts))
 
-    def store_day(self, checkouts: DataFrame, day: date) -> None:
-        """Count one day afresh and put it in place of whatever was stored for that day."""
-        counts = hourly_borrowers(during(checkouts, day, day + timedelta(days=1)))
-        stored = self.read().where((F.col("year") == day.year) & (F.col("circdate") == day))
-        self.upsert(counts.join(stored.select(HOUR_KEY), HOUR_KEY, "full"))
-
-    def corrections(self, checkouts: DataFrame, late: DataFrame) -> DataFrame:
-        """Recount the hours that ``late`` rows fall in; return those that differ from the store.
-
-        Distinct counts cannot be added to, so these hours are counted again from ``checkouts``,
-        which must include the late rows. ``old_count`` is null for an hour not stored yet.
+    def store_period(
+        self, checkouts: DataFrame, start: date | None = None, end: date | None = None
+    ) -> None:
+        """Count a period afresh and put it in place of whatever was stored for that period."""
+        counts = hourly_borrowers(during(checkouts, start, end))
+        if self.is_new():
+            self._table.replace(_with_calendar(counts))
+        else:
+            self.upsert(counts.join(self.read(start, end).select(HOUR_KEY), HOUR_KEY, "full"))
+
+    def merge_late(self, checkouts: DataFrame, report_folder: str) -> DataFrame:
+        """Recount the hours of the late rows loaded since the last merge; publish the corrections.
+
+        Distinct counts cannot be added to, so those hours are counted again, from the log of their
+        days alone. ``old_count`` is null for an hour that was not stored.
         """
-        late_hours = materialize(with_hour_key(late).select(HOUR_KEY).distinct())
-        affected = attach(with_hour_key(checkouts), late_hours, HOUR_KEY, "left_semi")
-        recounted = hourly_borrowers(affected).withColumnRenamed("transactions", "new_count")
+        (merged_until,) = self._merges.read().agg(F.max("loaded_at")).first()
+        late = checkouts.where(missed_daily_run() & within("loaded_at", start=merged_until))
+        latest = F.max("loaded_at").alias("loaded_at")
+        hours = materialize(with_hour_key(late).groupBy(HOUR_KEY).agg(latest))
+
+        same_days = with_hour_key(on_days_of(checkouts, hours.select("circdate")))
+        recounted = hourly_borrowers(attach(same_days, hours, HOUR_KEY, "left_semi"))
         stored = self.read().select(*HOUR_KEY, F.col("transactions").alias("old_count"))
-        return (
+        changed = (
             recounted.join(stored, HOUR_KEY, "left")
+            .select(*HOUR_KEY, "old_count", F.col("transactions").alias("new_count"))
             .where(~F.col("new_count").eqNullSafe(F.col("old_count")))
-            .select(*HOUR_KEY, "old_count", "new_count")
         )
+        corrections = publish_table(changed, report_folder)
+        self.upsert(corrections.withColumnRenamed("new_count", "transactions"))
+        self._merges.replace(hours.select("loaded_at").union(self._merges.read()).agg(latest))
+        return corrections
 
 
 def _with_calendar(counts: DataFrame) -> DataFrame:

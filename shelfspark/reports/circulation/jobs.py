@@ -1,12 +1,18 @@
-"""Jobs about borrowing at the branches."""
+"""Jobs about borrowing at the branches.
+
+``history_dir`` names a stored borrower history. A job that takes one reads it in place of the log,
+unless nothing has been stored there yet.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.defaults import HISTORY_START, RUN_TIME
-from shelfspark.functions.dates import midnight
+from shelfspark.functions.dates import midnight, wall_clock
 from shelfspark.reports.circulation import borrowers, loans, patterns
 from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts, during
 from shelfspark.reports.circulation.history import (
@@ -16,12 +22,14 @@ from shelfspark.reports.circulation.history import (
 )
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
+DAY = timedelta(days=1)
 # The daily runs around the last New Year, one of which was repeated.
 NEW_YEAR_RUNS = (date(2018, 12, 30), date(2019, 1, 1), date(2019, 1, 3), date(2019, 1, 1))
 
 
+@reads("txlog")
 def circ_trends(
     spark: SparkSession,
     data_dir: str,
@@ -31,13 +39,16 @@ def circ_trends(
     as_of: datetime = RUN_TIME,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
-    """Build and store the hourly borrower history from ``start`` up to the run time."""
-    checkouts = during(_checkouts(spark, data_dir, rules), start, as_of)
+    """Build and store the hourly borrower history from ``start`` up to the run time.
+
+    Whatever is stored for other days stays as it is.
+    """
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends"))
-    history.rebuild(hourly_borrowers(checkouts))
-    return history.read().drop("year")
+    history.store_period(_checkouts(spark, data_dir, rules), start, as_of)
+    return history.read(start, as_of).drop("year")
 
 
+@reads("txlog")
 def circ_trends_daily(
     spark: SparkSession,
     data_dir: str,
@@ -53,10 +64,11 @@ def circ_trends_daily(
     checkouts = _checkouts(spark, data_dir, rules)
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends_daily"))
     for run_date in run_dates:
-        history.store_day(checkouts, run_date - timedelta(days=1))
+        history.store_period(checkouts, run_date - DAY, run_date)
     return history.read()
 
 
+@reads("txlog")
 def circ_history_late_merge(
     spark: SparkSession,
     data_dir: str,
@@ -67,19 +79,58 @@ def circ_history_late_merge(
 ) -> DataFrame:
     """Correct the history for rows that missed their daily run, and list the corrections.
 
-    Without ``history_dir``, the history is first built as the daily runs would have seen it.
+    Without a stored history, it is first built as the daily runs would have seen it.
     """
     checkouts = _checkouts(spark, data_dir, rules)
     folder = out_dir or new_folder(spark, "circ_history_late_merge")
     history = BorrowerHistory(spark, history_dir or f"{folder}/history")
-    if history_dir is None:
-        history.rebuild(hourly_borrowers(checkouts.where(~missed_daily_run())))
-    changed = history.corrections(checkouts, late=checkouts.where(missed_daily_run()))
-    corrections = publish_table(changed, f"{folder}/corrections")
-    history.upsert(corrections.withColumnRenamed("new_count", "transactions"))
-    return corrections
+    if history.is_new():
+        history.store_period(checkouts.where(~missed_daily_run()))
+    return history.merge_late(checkouts, f"{folder}/corrections")
+
+
+@reads("txlog")
+def daily_heatmap_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: date = HISTORY_START,
+    as_of: datetime = RUN_TIME,
+    daily_runs: int = 7,
+    first: date | None = None,
+    last: date | None = None,
+    branch: int | str | None = None,
+    rules: TrafficRules = TrafficRules(),
+) -> DataFrame:
+    """Take one history through a rebuild, daily runs and a repair, with a heat map of each stage.
+
+    The rebuild and the daily runs see only the rows loaded by midnight of their run date. The
+    maps cover the dates ``first`` to ``last``, by default all, and read the stored history alone.
+    """
+    folder, today = out_dir or new_folder(spark, "daily_heatmap"), as_of.date()
+    checkouts = during(_checkouts(spark, data_dir, rules), start, today)
+    history, maps = BorrowerHistory(spark, f"{folder}/history"), []
+
+    def run(run_date: date, since: date) -> None:
+        loaded = checkouts.where(F.col("loaded_at") <= wall_clock(run_date))
+        history.store_period(loaded, since, run_date)
 
+    def draw() -> None:
+        hours = patterns.chosen_hours(history.read(), first or start, last or today, branch)
+        maps.append(patterns.heat_map(hours).select(F.lit(len(maps) + 1).alias("stage"), "*"))
 
+    run(today - daily_runs * DAY, start)
+    draw()
+    for days_ago in reversed(range(daily_runs)):
+        run(today - days_ago * DAY, today - (days_ago + 1) * DAY)
+    draw()
+    history.merge_late(checkouts, f"{folder}/corrections")
+    draw()
+    return publish_table(reduce(DataFrame.union, maps), f"{folder}/maps")
+
+
+@reads("txlog")
 def circ_heatmap(
     spark: SparkSession,
     data_dir: str,
@@ -87,74 +138,85 @@ def circ_heatmap(
     history_dir: str | None = None,
     first: date = date(2018, 1, 1),
     last: date = date(2018, 12, 31),
-    branch: int | None = None,
+    branch: int | str | None = None,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Turn the stored history of a period, both dates included, into an hour by weekday map.
 
-    Without ``history_dir``, the period's history is built and stored first.
+    Without a stored history, the period's is built and stored first.
     """
-    if history_dir is None:
-        end = midnight(last + timedelta(days=1))
-        counts = circ_trends(spark, data_dir, start=first, as_of=end, rules=rules)
-    else:
-        counts = BorrowerHistory(spark, history_dir).read()
+    counts = _stored(spark, history_dir, first, last + DAY)
+    if counts is None:
+        counts = circ_trends(spark, data_dir, start=first, as_of=midnight(last + DAY), rules=rules)
     return patterns.heat_map(patterns.chosen_hours(counts, first, last, branch))
 
 
+@reads("txlog")
 def hour_weekday_grid(
     spark: SparkSession,
     data_dir: str,
     *,
+    history_dir: str | None = None,
     first: date = date(2018, 6, 1),
     last: date = date(2018, 8, 31),
-    branch: int | None = 3,
+    branch: int | str | None = 3,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
-    """Lay out a period's borrower counts as hours by weekdays. ``branch=None`` means all."""
-    end = last + timedelta(days=1)
-    counts = hourly_borrowers(during(_checkouts(spark, data_dir, rules), first, end))
+    """Lay out a period's borrower counts as hours by weekdays. A blank branch means all."""
+    counts = _counts(spark, data_dir, history_dir, rules, first, last + DAY)
     return patterns.hour_weekday_grid(patterns.chosen_hours(counts, first, last, branch))
 
 
+@reads("txlog")
 def branch_heat_intensity(
     spark: SparkSession,
     data_dir: str,
     *,
+    history_dir: str | None = None,
     midpoint: float = 0.75,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Score each branch's own heat map from 0 to 1, with 0.5 at the ``midpoint`` percentile."""
-    counts = hourly_borrowers(_checkouts(spark, data_dir, rules))
+    counts = _counts(spark, data_dir, history_dir, rules)
     return patterns.heat_map(counts, per=["branch"], midpoint=midpoint)
 
 
+@reads("txlog")
 def branch_peak_hours(
-    spark: SparkSession, data_dir: str, *, places: int = 5, rules: TrafficRules = TrafficRules()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_dir: str | None = None,
+    places: int = 5,
+    rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Name each branch's busiest hours of the week, for staffing."""
-    return patterns.peak_hours(hourly_borrowers(_checkouts(spark, data_dir, rules)), places)
+    return patterns.peak_hours(_counts(spark, data_dir, history_dir, rules), places)
 
 
+@reads("txlog")
 def circ_weekly_change(
     spark: SparkSession,
     data_dir: str,
     *,
+    history_dir: str | None = None,
     first_day: date = HISTORY_START,
     weeks: int = 53,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Follow each branch's traffic week by week, quiet weeks included."""
     end = first_day + timedelta(weeks=weeks)
-    counts = hourly_borrowers(during(_checkouts(spark, data_dir, rules), first_day, end))
+    counts = _counts(spark, data_dir, history_dir, rules, first_day, end)
     return patterns.weekly_change(counts, first_day, weeks)
 
 
+@reads("txlog")
 def loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every loan by pairing its checkout with the movement that ended it."""
     return loans.loan_history(Extract(spark, data_dir).txlog)
 
 
+@reads("txlog", "copies", "titles")
 def top_titles_by_branch(
     spark: SparkSession, data_dir: str, *, places: int = 10, rules: TrafficRules = TrafficRules()
 ) -> DataFrame:
@@ -164,6 +226,7 @@ def top_titles_by_branch(
     return loans.top_titles(checkouts, tables.copies, tables.titles, places)
 
 
+@reads("txlog")
 def approx_borrowers_rollup(
     spark: SparkSession,
     data_dir: str,
@@ -177,6 +240,7 @@ def approx_borrowers_rollup(
     return borrowers.monthly_rollup(stored)
 
 
+@reads("txlog")
 def approx_branch_overlap(
     spark: SparkSession, data_dir: str, *, rules: TrafficRules = TrafficRules()
 ) -> DataFrame:
@@ -186,3 +250,17 @@ def approx_branch_overlap(
 
 def _checkouts(spark: SparkSession, data_dir: str, rules: TrafficRules) -> DataFrame:
     return desk_checkouts(Extract(spark, data_dir).txlog, rules)
+
+
+def _stored(spark: SparkSession, history_dir: str | None, *period: date) -> DataFrame | None:
+    history = history_dir and BorrowerHistory(spark, history_dir)
+    return history.read(*period) if history and not history.is_new() else None
+
+
+def _counts(
+    spark: SparkSession, data_dir: str, history_dir: str | None, rules: TrafficRules, *period: date
+) -> DataFrame:
+    stored = _stored(spark, history_dir, *period)
+    if stored is not None:
+        return stored
+    return hourly_borrowers(during(_checkouts(spark, data_dir, rules), *period))

@@ -19,10 +19,11 @@ HOURS_PER_DAY = 24
 HOURS_PER_WEEK = HOURS_PER_DAY * len(WEEKDAYS)
 
 
-def chosen_hours(counts: DataFrame, first: date, last: date, branch: int | None) -> DataFrame:
-    """The hourly counts from ``first`` to ``last`` inclusive, of one branch or of all."""
+def chosen_hours(counts: DataFrame, first: date, last: date, branch: int | str | None) -> DataFrame:
+    """The hourly counts from ``first`` to ``last`` inclusive. A blank branch means all."""
     chosen = counts.where(F.col("circdate").between(first, last))
-    return chosen if branch is None else chosen.where(F.col("branch") == branch)
+    is_blank = branch is None or not str(branch).strip()
+    return chosen if is_blank else chosen.where(F.col("branch") == int(branch))
 
 
 def heat_map(

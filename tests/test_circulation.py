@@ -40,6 +40,18 @@ def test_a_daily_run_replaces_its_own_day_under_that_days_year(spark, extract, o
     assert {folder.name for folder in Path(out_dir).glob("*/year=*")} == {"year=2018"}
 
 
+def test_a_narrow_rebuild_writes_only_its_own_days(spark, extract, out_dir):
+    data = extract(txlog=[checkout(f"2018-03-0{day} 09:00") for day in (1, 2, 3)])
+    jobs.circ_trends(spark, data, out_dir)
+    corrected = extract(txlog=[checkout("2018-03-02 15:00")])
+    jobs.circ_trends(spark, corrected, out_dir, start=date(2018, 3, 2), as_of=datetime(2018, 3, 3))
+
+    stored = rows_of(BorrowerHistory(spark, out_dir).read(), "circdate", "circhour")
+    assert [(day.day, hour) for day, hour in stored] == [(1, 9), (2, 15), (3, 9)]
+    written = spark.read.parquet(str(max(Path(out_dir).glob("version=*"))))
+    assert set(rows_of(written, "circdate")) == {(date(2018, 3, 2),)}
+
+
 def test_late_rows_correct_the_history_once(spark, extract, out_dir):
     late = {"loaded_at": "2018-03-02 00:00:01"}
     txlog = [
