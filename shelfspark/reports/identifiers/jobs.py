@@ -12,10 +12,11 @@ from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.identifiers import duplicates, lookup
 from shelfspark.sinks.exports import export_csv
 from shelfspark.sinks.workspace import materialize, new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 from shelfspark.sources.sheets import read_identifier_list
 
 
+@reads("isbn_probes", "title_tags", "titles")
 def check_isbns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, list_file: str | None = None
 ) -> DataFrame:
@@ -32,6 +33,7 @@ def check_isbns(
     return checked
 
 
+@reads("isbn_probes", "title_tags", "titles")
 def isbn_match_counts(
     spark: SparkSession, data_dir: str, *, list_file: str | None = None
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def isbn_match_counts(
     return lookup.match_counts(_entries(spark, tables, list_file), _tags(tables))
 
 
+@reads("isbn_probes", "title_tags", "titles")
 def isbn_other_form_matches(
     spark: SparkSession, data_dir: str, *, list_file: str | None = None
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def isbn_other_form_matches(
     return lookup.other_form_matches(_entries(spark, tables, list_file), _tags(tables))
 
 
+@reads("isbn_probes", "title_tags", "titles", "copies", "holds", "order_lines")
 def isbn_list_holdings(
     spark: SparkSession,
     data_dir: str,
@@ -68,11 +72,13 @@ def isbn_list_holdings(
     return attach(found, holdings, "bid").select(*found.columns, "holds", "items", "on_order")
 
 
+@reads("title_tags", "titles")
 def title_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every title's clean identifiers, for vendors to mark what the library already owns."""
     return duplicates.title_identifiers(_tags(Extract(spark, data_dir)))
 
 
+@reads("title_tags", "titles", "holds")
 def duplicate_title_groups(
     spark: SparkSession, data_dir: str, *, rules: HoldRules = HoldRules()
 ) -> DataFrame:

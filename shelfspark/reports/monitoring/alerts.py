@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import wall_clock, within
 from shelfspark.functions.text import has_text
+from shelfspark.operators.membership import KeyFilter
 from shelfspark.operators.ordering import running_total
 from shelfspark.reports.monitoring.runs import BOUNCE, KINDS, NOTICE, MonitorRules, first_in_thread
 from shelfspark.sinks.tables import StoredTable
@@ -15,11 +16,13 @@ from shelfspark.sinks.tables import StoredTable
 def threads_started(logs: DataFrame, after: datetime, before: datetime) -> DataFrame:
     """The first messages of the threads that began strictly between two times.
 
-    Older messages are needed to tell a reply from a start, but their bodies are not parsed.
+    Older messages are needed to tell a reply from a start, but only those of threads with a
+    recent message are shuffled, and their bodies are not parsed.
     """
     known = logs.where(within("sent_at", end=before))
     is_recent = F.col("sent_at") > wall_clock(after)
-    starts = first_in_thread(known.select("thread_id", "sent_at", "message_id")).where(is_recent)
+    active = KeyFilter(known.where(is_recent), "thread_id").keep(known, "thread_id")
+    starts = first_in_thread(active.select("thread_id", "sent_at", "message_id")).where(is_recent)
     return known.where(is_recent).join(starts, "message_id", "left_semi")
 
 
@@ -64,6 +67,7 @@ class AlertLog:
         """Add those of a period's ``alerts`` that are not in the log yet."""
         recorded = self.between(after, before)
         self._table.append(alerts.join(recorded, ["message_id", "alert"], "left_anti"))
+        self._table.compact()
 
 
 def missing_runs(runs: DataFrame, last_day: date) -> DataFrame:

@@ -10,10 +10,11 @@ from shelfspark.reports.monitoring import alerts, runs
 from shelfspark.reports.monitoring.runs import MonitorRules
 from shelfspark.sinks.tables import gathered_by, publish_table
 from shelfspark.sinks.workspace import new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 from shelfspark.sources.mailbox import read_exported_messages
 
 
+@reads("monitor_messages")
 def monitor_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +39,7 @@ def monitor_alerts(
     return alert_log.between(since, as_of).select("message_id", "alert")
 
 
+@reads("monitor_messages")
 def log_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +64,7 @@ def log_metrics(
     return stored.drop("run_date")
 
 
+@reads("monitor_messages")
 def newest_threads(
     spark: SparkSession, data_dir: str, *, places: int = 4, rules: MonitorRules = MonitorRules()
 ) -> DataFrame:
@@ -72,6 +75,7 @@ def newest_threads(
     return newest.select("place", "thread_id", "message_id", "sent_at", "subject", "messages")
 
 
+@reads("monitor_messages")
 def missing_mail_runs(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +88,7 @@ def missing_mail_runs(
     return alerts.missing_runs(all_runs, as_of.date() - timedelta(days=1))
 
 
+@reads("monitor_messages")
 def mail_failure_streaks(
     spark: SparkSession, data_dir: str, *, shortest: int = 2, rules: MonitorRules = MonitorRules()
 ) -> DataFrame:

@@ -15,9 +15,10 @@ from shelfspark.reports.notices.rules import NoticeRules, Stationery
 from shelfspark.sinks.exports import export_text
 from shelfspark.sinks.tables import gathered_by, publish_table
 from shelfspark.sinks.workspace import materialize, new_folder
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 
+@reads("notices", "patrons", "copies", "titles", "code_lists")
 def pending_notices(
     spark: SparkSession,
     data_dir: str,
@@ -32,6 +33,7 @@ def pending_notices(
     return sort_evenly(detailed, F.asc_nulls_last("noticetype"), "patronid", "noticedate", "item")
 
 
+@reads("notices", "patrons", "copies", "titles", "code_lists")
 def notice_letters(
     spark: SparkSession,
     data_dir: str,
@@ -42,12 +44,13 @@ def notice_letters(
     stationery: Stationery = Stationery(),
 ) -> DataFrame:
     """Write the day's print batch, a page break after each letter, and return the letters."""
-    notices = _todays_notices(Extract(spark, data_dir), as_of, rules)
+    blocks = _todays_blocks(Extract(spark, data_dir), as_of, rules, stationery)
     folder = out_dir or new_folder(spark, "notice_letters")
-    export_text(letters.print_batch(notices, stationery), f"{folder}/run_date={as_of:%Y-%m-%d}")
-    return letters.whole_letters(notices, stationery)
+    export_text(letters.print_batch(blocks), f"{folder}/run_date={as_of:%Y-%m-%d}")
+    return letters.whole_letters(blocks)
 
 
+@reads("notices", "patrons", "copies", "titles", "code_lists")
 def notice_print_document(
     spark: SparkSession,
     data_dir: str,
@@ -63,13 +66,14 @@ def notice_print_document(
 
     The document is a folder of text files that follow each other by name.
     """
-    notices = _todays_notices(Extract(spark, data_dir), as_of, rules)
-    pages = materialize(letters.pages(notices, stationery, page_width, page_lines))
+    blocks = _todays_blocks(Extract(spark, data_dir), as_of, rules, stationery)
+    pages = materialize(letters.pages(blocks, page_width, page_lines))
     folder = out_dir or new_folder(spark, "notice_document")
     export_text(letters.print_document(pages), f"{folder}/run_date={as_of:%Y-%m-%d}")
     return pages
 
 
+@reads("notices", "patrons")
 def notice_backlog_batches(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +90,7 @@ def notice_backlog_batches(
     )
 
 
+@reads("notices")
 def letter_boundaries(
     spark: SparkSession, data_dir: str, *, rules: NoticeRules = NoticeRules()
 ) -> DataFrame:
@@ -97,6 +102,7 @@ def letter_boundaries(
     )
 
 
+@reads("notices", "patrons", "code_lists")
 def address_blocks(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +124,7 @@ def address_blocks(
     )
 
 
+@reads("notices", "copies", "titles", "code_lists")
 def notice_item_lines(
     spark: SparkSession, data_dir: str, *, rules: NoticeRules = NoticeRules()
 ) -> DataFrame:
@@ -129,6 +136,7 @@ def notice_item_lines(
     return rows.select(*LETTER_KEY, "item", *texts)
 
 
+@reads("notices", "patrons", "copies", "titles", "code_lists")
 def unmailable_notices(
     spark: SparkSession, data_dir: str, *, rules: NoticeRules = NoticeRules()
 ) -> DataFrame:
@@ -136,6 +144,7 @@ def unmailable_notices(
     return pending.unmailable(Extract(spark, data_dir), rules)
 
 
+@reads("notices", "txlog")
 def stale_notices(
     spark: SparkSession,
     data_dir: str,
@@ -148,6 +157,7 @@ def stale_notices(
     return follow_up.overtaken_by_return(tables.notices, tables.txlog, as_of, rules)
 
 
+@reads("notices", "patrons")
 def collection_agency_accounts(
     spark: SparkSession, data_dir: str, *, rules: NoticeRules = NoticeRules()
 ) -> DataFrame:
@@ -156,12 +166,16 @@ def collection_agency_accounts(
     return follow_up.accounts_to_refer(tables.notices, tables.patrons, rules)
 
 
+@reads("notices")
 def notice_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by month and delivery type how often an overdue notice is followed by a bill."""
     return follow_up.escalation(Extract(spark, data_dir).notices)
 
 
-def _todays_notices(tables: Extract, as_of: datetime, rules: NoticeRules) -> DataFrame:
+def _todays_blocks(
+    tables: Extract, as_of: datetime, rules: NoticeRules, stationery: Stationery
+) -> DataFrame:
     unsent = pending.unsent_letter_notices(tables.notices, rules)
     recent = pending.since_last_working_day(unsent, as_of)
-    return materialize(pending.with_details(recent, tables, rules))
+    notices = materialize(pending.with_details(recent, tables, rules))
+    return materialize(letters.render(notices, stationery.under(rules)))

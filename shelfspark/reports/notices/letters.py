@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import long_date
-from shelfspark.functions.text import join_present, wrap
+from shelfspark.functions.text import wrap
 from shelfspark.operators.ordering import number_rows, running_total, sort_evenly, top_rows
 from shelfspark.reports.notices import wording
 from shelfspark.reports.notices.rules import LETTER_TYPES, Stationery
@@ -31,36 +31,73 @@ def numbered_lines(notices: DataFrame) -> DataFrame:
     )
 
 
-def whole_letters(notices: DataFrame, stationery: Stationery) -> DataFrame:
-    """One row per letter, with its barcodes and its full text.
+def render(notices: DataFrame, stationery: Stationery) -> DataFrame:
+    """A block of ``text`` for each ``part`` of a letter: its opening, every entry and its closing.
 
-    This is the one form in which a letter is a single value, and so has to fit in a task.
+    The two ends also carry the letter's ``notice_date`` and ``salutation``.
     """
-    # Structs sort nulls first, so each field follows a marker that puts them last.
-    sort_key = [part for name in LINE_ORDER for part in (F.isnull(name), name)]
-    entry = F.struct(*sort_key, wording.item_entry(stationery).alias("text"))
-    listed = notices.groupBy(*LETTER_KEY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    text = join_present(PARAGRAPH, "opening", F.array_join("entries.text", PARAGRAPH), "closing")
-    return listed.join(_frames(notices, stationery), LETTER_KEY).select(
-        _section().alias("section"),
+    entries = notices.select(
+        *LETTER_KEY,
+        *LINE_ORDER,
+        F.lit(ENTRY).alias("part"),
+        wording.item_entry(stationery).alias("text"),
+    )
+    opening, closing = wording.opening(stationery), wording.closing(stationery)
+    texts = F.create_map(F.lit(OPENING), opening, F.lit(CLOSING), closing)
+    ends = top_rows(notices, LETTER_KEY, _line_order(), 1).select(
         *LETTER_KEY,
-        F.size("entries").cast("long").alias("item_count"),
-        F.array_join("entries.item", ",").alias("items"),
         "noticebranch",
-        "notice_date",
-        "salutation",
-        text.alias("letter"),
+        long_date("noticedate").alias("notice_date"),
+        wording.salutation().alias("salutation"),
+        F.explode(texts).alias("part", "text"),
+    )
+    blocks = entries.unionByName(ends, allowMissingColumns=True)
+    return blocks.withColumn("text", F.replace("text", F.lit(PAGE_BREAK), F.lit(" ")))
+
+
+def letter_slices(blocks: DataFrame) -> DataFrame:
+    """Cut the blocks into even ranges, and join each letter's share of a ``slice`` in order."""
+    ranged = blocks.repartitionByRange(*LETTER_KEY, *_block_order())
+    # Structs sort nulls first, so each field follows a marker that puts them last.
+    sort_key = [part for name in LINE_ORDER for part in (F.isnull(name), name)]
+    in_order = F.sort_array(F.collect_list(F.struct("part", *sort_key, "text")))
+    heading = F.struct("noticebranch", "notice_date", "salutation")
+    return (
+        ranged.withColumn("slice", F.spark_partition_id())
+        .groupBy(*LETTER_KEY, "slice")
+        .agg(
+            F.count_if(F.col("part") == ENTRY).alias("item_count"),
+            F.when(F.count("item") > 0, F.array_join(in_order["item"], ",")).alias("items"),
+            F.array_join(F.array_remove(in_order["text"], ""), PARAGRAPH).alias("text"),
+            F.max(F.when(F.col("part") == OPENING, heading)).alias("heading"),
+        )
     )
 
 
-def print_batch(notices: DataFrame, stationery: Stationery) -> DataFrame:
+def whole_letters(blocks: DataFrame) -> DataFrame:
+    """One row per letter, with its barcodes and its full text.
+
+    This is the one form in which a letter is a single value, and so has to fit in a task. That
+    task only concatenates the few slices that others have sorted and joined.
+    """
+    slices = F.sort_array(F.collect_list(F.struct("slice", "items", "text")))
+    letters = letter_slices(blocks).groupBy(*LETTER_KEY)
+    return letters.agg(
+        F.sum("item_count").alias("item_count"),
+        F.array_join(slices["items"], ",").alias("items"),
+        F.max("heading").alias("heading"),
+        F.array_join(F.array_remove(slices["text"], ""), PARAGRAPH).alias("letter"),
+    ).select(_section().alias("section"), *LETTER_KEY, "item_count", "items", "heading.*", "letter")
+
+
+def print_batch(blocks: DataFrame) -> DataFrame:
     """The letters as sorted blocks of text, by section and patron, each ending in a page break."""
-    in_order = sort_evenly(_blocks(notices, stationery), _section(), "patronid", *_block_order())
+    in_order = sort_evenly(blocks, _section(), "patronid", *_block_order())
     ending = F.when(F.col("part") == CLOSING, LINE + PAGE_BREAK).otherwise(LINE)
     return in_order.select(F.concat("text", ending).alias("value"))
 
 
-def pages(notices: DataFrame, stationery: Stationery, width: int, height: int) -> DataFrame:
+def pages(blocks: DataFrame, width: int, height: int) -> DataFrame:
     """One row per printed page of at most ``height`` lines of ``width`` characters, plus a footer.
 
     Each letter starts a page. The footer has the card number, so that loose sheets find their
@@ -69,7 +106,7 @@ def pages(notices: DataFrame, stationery: Stationery, width: int, height: int) -
     gap = F.when(F.col("part") == CLOSING, "").otherwise(LINE)
     lines = F.split(F.concat(wrap("text", width, wording.INDENT), gap), LINE)
     placed = running_total(
-        _blocks(notices, stationery).withColumn("lines", lines),
+        blocks.withColumn("lines", lines),
         keys=LETTER_KEY,
         order=_block_order(),
         value=F.size("lines"),
@@ -102,32 +139,6 @@ def print_document(letter_pages: DataFrame) -> DataFrame:
     return in_order.select(F.concat("text", F.lit(LINE + PAGE_BREAK)).alias("value"))
 
 
-def _blocks(notices: DataFrame, stationery: Stationery) -> DataFrame:
-    """A row of ``text`` for each ``part`` of a letter: its opening, every entry and its closing."""
-    entries = notices.select(
-        *LETTER_KEY,
-        *LINE_ORDER,
-        F.lit(ENTRY).alias("part"),
-        wording.item_entry(stationery).alias("text"),
-    )
-    ends = F.create_map(F.lit(OPENING), "opening", F.lit(CLOSING), "closing")
-    frames = _frames(notices, stationery).select(*LETTER_KEY, F.explode(ends).alias("part", "text"))
-    blocks = entries.unionByName(frames, allowMissingColumns=True)
-    return blocks.withColumn("text", F.replace("text", F.lit(PAGE_BREAK), F.lit(" ")))
-
-
-def _frames(notices: DataFrame, stationery: Stationery) -> DataFrame:
-    """What a letter takes from its first notice."""
-    return top_rows(notices, LETTER_KEY, _line_order(), 1).select(
-        *LETTER_KEY,
-        "noticebranch",
-        long_date("noticedate").alias("notice_date"),
-        wording.salutation().alias("salutation"),
-        wording.opening(stationery).alias("opening"),
-        wording.closing(stationery).alias("closing"),
-    )
-
-
 def _line_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in LINE_ORDER]
 

@@ -1,6 +1,8 @@
 """Which notices are printed, and the wording of the letters."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
+from string import Template
 
 # Notice types.
 BILL = "L1"
@@ -36,7 +38,10 @@ class Wording:
 
 @dataclass(frozen=True)
 class Stationery:
-    """All fixed text of the letters. Head office signs for branches without a street address."""
+    """All fixed text of the letters. Head office signs for branches without a street address.
+
+    In the bill's warning, ``$days`` and ``$balance`` stand for the terms of referral.
+    """
 
     library_name: str = "Public Library"
     head_office_address: tuple[str, ...] = ("1 Main St", "Central ZZ 00100")
@@ -55,7 +60,7 @@ class Stationery:
         ),
         date_label="Was due:",
         warning=(
-            "Please settle this bill now. After 7 days we pass balances of $75.00 or more\n"
+            "Please settle this bill now. After $days days we pass balances of $balance or more\n"
             "to a collection agency."
         ),
     )
@@ -70,3 +75,10 @@ class Stationery:
         date_label="Was due:",
         warning="If they stay out, we will bill you for their replacement and suspend your card.",
     )
+
+    def under(self, rules: NoticeRules) -> "Stationery":
+        """The same wording with the terms of referral filled in."""
+        dollars = Decimal(rules.referral_cents) / 100
+        terms = {"days": rules.referral_days, "balance": f"${dollars:.2f}"}
+        warning = Template(self.bill.warning).safe_substitute(terms)
+        return replace(self, bill=replace(self.bill, warning=warning))

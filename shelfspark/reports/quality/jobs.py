@@ -5,9 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.reports.quality import arrivals, links, statuses
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import materialize, new_folder
-from shelfspark.sources.extract import Extract
-
-
+from shelfspark.sources.extract import Extract, reads
+
+
+@reads(
+    "copies",
+    "titles",
+    "txlog",
+    "holds",
+    "order_lines",
+    "notices",
+    "patrons",
+    "title_tags",
+    "code_lists",
+)
 def orphan_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the rows that reports lose to a missing title, copy, patron or code.
 
@@ -18,12 +29,14 @@ def orphan_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return links.summary(findings)
 
 
+@reads("copies", "txlog")
 def copy_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the copies whose status contradicts their latest checkout or scan."""
     tables = Extract(spark, data_dir)
     return statuses.status_mismatches(tables.copies, tables.txlog)
 
 
+@reads("txlog")
 def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each branch's log rows arrive, to choose the streams' grace period."""
     return arrivals.delay_profile(Extract(spark, data_dir).txlog)

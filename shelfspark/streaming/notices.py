@@ -40,7 +40,8 @@ class LetterRuns:
             detailed = pending.with_details(notices, tables, self._rules).persist()
             try:
                 self._issued.append_batch(detailed, batch_id)
-                blocks = letters.print_batch(detailed, self._stationery)
+                rendered = letters.render(detailed, self._stationery.under(self._rules))
+                blocks = letters.print_batch(rendered)
                 self._letters.publish_batch(blocks.write.format("text"), batch_id)
             finally:
                 detailed.unpersist()

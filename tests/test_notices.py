@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from shelfspark.reports.notices import jobs
-from shelfspark.reports.notices.rules import Stationery, Wording
+from shelfspark.reports.notices.letters import ENTRY, letter_slices, whole_letters
+from shelfspark.reports.notices.rules import NoticeRules, Stationery, Wording
 from shelfspark.sinks.workspace import session_settings
 from shelfspark.statements import statement
 from tests.support import assert_matches_sql, rows_of, sample_folder, written_text
@@ -128,3 +129,20 @@ def test_the_weekends_backlog_goes_to_monday_and_only_once(spark, with_notices,
     batches = rows_of(jobs.notice_backlog_batches(spark, data, out_dir), "run_date", "item_count")
     assert [(str(day), count) for day, count in batches] == [("2018-12-28", 1), ("2018-12-31", 3)]
     assert len(list(Path(out_dir).glob("version=*2-full/run_date=*"))) == 2
+
+
+def test_a_long_letter_is_put_together_from_slices(spark):
+    blocks = spark.range(1000, 3000).selectExpr(
+        *("'L1' noticetype", "'hot' patronid", f"{ENTRY} part", "0 noticedate", "1 noticebranch"),
+        *("string(id) item", "string(id) text", "'' notice_date", "'' salutation"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(rows_of(letter_slices(blocks), "item_count")) < (1000,)
+        (letter,) = whole_letters(blocks).collect()
+    entries = [str(number) for number in range(1000, 3000)]
+    assert (letter["items"], letter.letter) == (",".join(entries), "\n\n".join(entries))
+
+
+def test_the_bill_states_the_terms_of_referral():
+    stationery = Stationery().under(NoticeRules(referral_cents=5050, referral_days=14))
+    assert "After 14 days we pass balances of $50.50 or more" in stationery.bill.warning
