@@ -5,24 +5,23 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.defaults import HISTORY_START
 from shelfspark.functions.dates import days_between, wall_clock, within
 from shelfspark.models.logistic import learn_chance
 from shelfspark.operators.joins import attach
 from shelfspark.reports.circulation.events import CHECKOUT, during, is_type
 from shelfspark.sinks.workspace import materialize
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 FEATURES = ("log_rate", "log_recent", "unused", "idleness", "log_age", "log_title_use")
 
 
+@reads("copies", "titles", "txlog")
 def predict_copy_demand(
     spark: SparkSession,
     data_dir: str,
     *,
     cutoff: date = date(2018, 10, 1),
     days: int = 92,
-    log_start: date = HISTORY_START,
 ) -> DataFrame:
     """Score the copies owned at ``cutoff`` for their chance of a loan within ``days``.
 
@@ -34,14 +33,18 @@ def predict_copy_demand(
     horizon = timedelta(days=days)
     cutoffs = {"earlier": cutoff - horizon, "current": cutoff}
     use = (
-        during(tables.txlog.where(is_type(CHECKOUT)), log_start, cutoff + horizon)
+        during(tables.txlog.where(is_type(CHECKOUT)), end=cutoff + horizon)
         .select("item", "systemtimestamp")
         .distinct()
         .groupBy("item")
-        .agg(*(_use_around(day, horizon).alias(name) for name, day in cutoffs.items()))
+        .agg(
+            F.min("systemtimestamp").alias("first_loan"),
+            *(_use_around(day, horizon).alias(name) for name, day in cutoffs.items()),
+        )
     )
     lasting_facts = tables.copies.select("item", "bid", "creationdate")
     copies = materialize(lasting_facts.join(use, "item", "left"))
+    (log_start,) = copies.agg(F.least(F.min("first_loan"), wall_clock(cutoff))).first()
     earlier, current = (
         _examples(copies.select("*", f"{name}.*"), day, horizon, log_start)
         for name, day in cutoffs.items()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.sinks.workspace import materialize
 
-FEATURE_STEP = 1 / 16
 RIDGE_PENALTY = 1e-4
 # Parallel sums differ in their last bits from run to run; shortened coefficients do not.
 KEPT_DECIMALS = 5
@@ -20,15 +19,13 @@ def learn_chance(
 ) -> Column:
     """Fit the chance of a yes-or-no ``outcome`` and return it as a formula of ``features``.
 
-    The examples are read once and counted on a grid of ``FEATURE_STEP``, and the fit iterates over
-    those counts. So the features should be on a scale of about one, such as logarithms, and may not
-    be null. ``weight`` names a column that tells how many examples a row stands for. Without
-    examples of both outcomes the chance is a constant.
+    Examples with the same features are counted together, and the fit iterates over those counts.
+    Features may not be null. ``weight`` names a column that tells how many examples a row stands
+    for. Without examples of both outcomes the chance is a constant.
     """
-    on_grid = ((F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in features)
     count = F.col(weight) if weight else F.lit(1)
     cells = materialize(
-        examples.groupBy(*on_grid).agg(
+        examples.groupBy(*features).agg(
             F.sum(count).alias("rows"), F.sum(count * F.col(outcome).cast("int")).alias("positives")
         )
     )

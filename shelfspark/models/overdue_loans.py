@@ -13,7 +13,7 @@ from shelfspark.operators.joins import attach
 from shelfspark.reports.circulation.events import CHECKOUT, during, is_type
 from shelfspark.reports.notices.rules import BILL, OVERDUE, REMINDER
 from shelfspark.sinks.workspace import materialize
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 LOAN_KEY = ["item", "patronid", "out_at"]
 FEATURES = ("patron_odds", "type_odds", "media_odds")
@@ -23,6 +23,7 @@ GROUP_PRIOR_LOANS = 200
 UNKNOWN_CODE = -1
 
 
+@reads("txlog", "notices", "patrons", "copies")
 def predict_overdue_loans(
     spark: SparkSession,
     data_dir: str,

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import has_text
 from shelfspark.operators.joins import with_code
 from shelfspark.sinks.workspace import materialize
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
 HASH_BUCKETS = 2**14
 SMOOTHING = 0.001
 
 
+@reads("titles", "copies", "code_lists")
 def predict_title_format(
     spark: SparkSession, data_dir: str, *, hold_out_every: int = 5
 ) -> DataFrame:

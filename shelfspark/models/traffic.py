@@ -13,15 +13,16 @@ from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts
 from shelfspark.reports.circulation.history import HOUR_KEY, hourly_borrowers
 from shelfspark.reports.circulation.patterns import HOURS_PER_DAY, slot_totals
 from shelfspark.sinks.workspace import materialize
-from shelfspark.sources.extract import Extract
+from shelfspark.sources.extract import Extract, reads
 
-# Shapes are clustered on a binary grid and in a fixed layout. Sums on the grid are exact in any
-# order, so the grouping does not depend on how the input is split or on the cluster's timing.
+# Shapes are clustered on a binary grid and laid out by their number alone. Sums on the grid are
+# exact in any order, so the grouping depends neither on the input's files nor on timing.
 SHAPE_GRID = 2**30
-SHAPE_PARTITIONS = 8
-SEEDS = range(5)
+DAYS_PER_PARTITION = 50_000
+SEEDS = range(20)
 
 
+@reads("txlog")
 def forecast_hourly_borrowers(
     spark: SparkSession,
     data_dir: str,
@@ -68,6 +69,7 @@ def forecast_hourly_borrowers(
     )
 
 
+@reads("txlog")
 def branch_day_profiles(
     spark: SparkSession, data_dir: str, *, profiles: int = 4, rules: TrafficRules = TrafficRules()
 ) -> DataFrame:
@@ -102,7 +104,7 @@ def _with_profile(days: DataFrame, profiles: int) -> DataFrame:
     points = (
         days.groupBy("point")
         .count()
-        .repartition(SHAPE_PARTITIONS, "point")
+        .repartition(days.count() // DAYS_PER_PARTITION + 1, "point")
         .sortWithinPartitions("point")
         .select(features.alias("features"), "count")
         .persist()
@@ -123,8 +125,8 @@ def _fit_all_used(points: DataFrame, clusters: int) -> KMeansModel:
     for seed in SEEDS:
         model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise ArithmeticError(f"no seed of {len(SEEDS)} filled all {clusters} profiles; ask for fewer")
 
 
 def _squared_distance(first: Column, second: Column) -> Column:
