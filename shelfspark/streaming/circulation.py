@@ -18,8 +18,9 @@ from shelfspark.reports.circulation.events import (
     is_type,
 )
 from shelfspark.reports.circulation.history import HOUR_KEY, BorrowerHistory, with_hour_key
+from shelfspark.reports.collection.catalogue import last_checkout_table
 from shelfspark.reports.transit.rules import TransitRules
-from shelfspark.sinks.tables import KeyedTable, StoredTable
+from shelfspark.sinks.tables import StoredTable
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.streaming.clock import EVENT_TIME, GRACE, interval, is_on_time, with_event_time
 from shelfspark.streaming.feeds import Inbox, run_available
@@ -81,8 +82,7 @@ class LastCheckouts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        schema = "item string, last_circ timestamp_ntz, branch int"
-        self._table = KeyedTable(spark, f"{folder}/last_checkouts", schema, key=["item"])
+        self._table = last_checkout_table(spark, folder)
 
     def run(self, inbox: Inbox) -> None:
         """Merge the log rows that have arrived, in any order."""
@@ -175,7 +175,8 @@ class PatronVisits:
     def run(self, inbox: Inbox) -> None:
         """Follow the log rows that have arrived, and write the visits that can no longer change."""
         counts = is_desk_checkout(self._rules) & has_text("patronid")
-        checkouts = with_event_time(inbox.stream(self._spark, "txlog"), counts, self._grace)
+        log = inbox.stream(self._spark, "txlog")
+        checkouts = with_event_time(log, counts, self._grace)
         branch, time = F.col("envbranch").alias("branch"), "systemtimestamp"
         visit = F.session_window(EVENT_TIME, interval(self._pause))
         closed = (
@@ -183,7 +184,8 @@ class PatronVisits:
             .agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"))
             .select(*self.VISIT_KEY)
         )
-        lent = checkouts.select("patronid", branch, "item", self._slot(time).alias("slot"))
+        on_time = log.where(counts & is_on_time(self._grace))
+        lent = on_time.select("patronid", branch, "item", self._slot(time).alias("slot"))
         entries = closed.unionByName(lent, allowMissingColumns=True)
         writer = entries.writeStream.foreachBatch(self._store)
         run_available(self._spark, self._folder, visits=writer)

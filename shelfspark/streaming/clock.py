@@ -6,13 +6,16 @@ into deliveries, and a watermark that trails by the grace period never drops a r
 """
 
 from datetime import timedelta
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import Moment, epoch_micros, wall_clock
 from shelfspark.sources.literals import literal_rows
-from shelfspark.streaming.feeds import Inbox
+from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.streaming.feeds import Inbox, losses
 
 GRACE = timedelta(hours=24)
 EVENT_TIME = "event_time"
@@ -47,6 +50,18 @@ def with_event_time(
     return watermarked(counts & is_on_time(grace)).unionByName(watermarked(F.lit(False)))
 
 
+def rows_behind_watermark(spark: SparkSession, folder: str, grace: timedelta = GRACE) -> DataFrame:
+    """The on-time log rows that reached the stream in ``folder`` after their period had closed."""
+    reader = spark.read.schema(SCHEMAS["txlog"])
+    batches = losses(spark, folder).read().groupBy("watermark").agg(F.collect_set("file"))
+    found = (
+        reader.parquet(*map(unquote, files)).where(F.col("systemtimestamp") <= wall_clock(mark))
+        for mark, files in batches.collect()
+    )
+    nothing = spark.createDataFrame([], SCHEMAS["txlog"])
+    return reduce(DataFrame.union, found, nothing).where(is_on_time(grace))
+
+
 def send_heartbeat(spark: SparkSession, inbox: Inbox, complete_until: Moment) -> None:
     """Declare that everything loaded up to a time has been delivered.
 

@@ -1,14 +1,21 @@
 """Reading arriving files and running a stream over them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfspark.functions.dates import wall_clock
+from shelfspark.sinks.tables import StoredTable
+from shelfspark.sinks.workspace import is_local, session_settings
 from shelfspark.sources.schemas import SCHEMAS
 
+STATE_PARTITIONS = "spark.shelfspark.statePartitions"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
+
 # State lives off the heap and is saved as changes. Counting its rows would add a read to every
 # write. Sessions merge before the shuffle, which is what keeps a hot key small.
 STREAM_SETTINGS = {
@@ -45,38 +52,63 @@ class Inbox:
 def run_available(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
     """Run named streams side by side until they have handled everything that has arrived.
 
-    Each saves its progress in ``<folder>/progress/<name>``. If one fails, all are stopped.
+    Each saves its progress in ``<folder>/progress/<name>``. If one fails, all are stopped. Once a
+    batch has dropped rows, this run and every later one in the folder raise ``OutOfOrderError``.
     """
-    # Streams cannot coalesce small shuffle partitions, so they get one per core.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    queries = []
+    _refuse_after_losses(spark, folder)
+    unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
+    settings = {**unset, _PARTITIONS: state_partitions(spark), _KEPT_REPORTS: str(2**31 - 1)}
+    queries = {}
     try:
-        with _unless_set(spark, {**STREAM_SETTINGS, **cores}):
+        with session_settings(spark, settings):
             for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{folder}/progress/{name}")
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+                queries[name] = writer.trigger(availableNow=True).start()
+            for query in queries.values():
+                query.awaitTermination()
     finally:
-        for query in queries:
+        for name, query in queries.items():
             query.stop()
-    if dropped := sum(map(_rows_dropped, queries)):
-        raise OutOfOrderError(f"{dropped} rows came behind the watermark; rebuild {folder}")
-
+            _record_losses(spark, folder, name, query)
+    _refuse_after_losses(spark, folder)
 
-def _rows_dropped(query: StreamingQuery) -> int:
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
 
+def state_partitions(spark: SparkSession) -> str:
+    """The number of parts for a stream's state. Its first run fixes that number for good.
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for streams started meanwhile."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    On a cluster it must therefore be chosen, not taken from the executors that happen to be up.
+    """
+    chosen = spark.conf.get(STATE_PARTITIONS, None) or spark.conf.get(_PARTITIONS, None)
+    if not chosen and not is_local(spark):
+        raise RuntimeError(f"set {STATE_PARTITIONS} to suit the size that the state will reach")
+    return chosen or str(spark.sparkContext.defaultParallelism)
+
+
+def losses(spark: SparkSession, folder: str) -> StoredTable:
+    """Each ``file`` of a batch that ``dropped`` rows behind its ``watermark``."""
+    schema = "stream string, batch long, watermark timestamp_ntz, dropped long, file string"
+    return StoredTable(spark, f"{folder}/losses", schema)
+
+
+def _record_losses(spark: SparkSession, folder: str, name: str, query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            listing = f"{folder}/progress/{name}/sources/0"
+            files = spark.read.json(listing, "path string, batchId long")
+            offset = json.loads(batch.json)["sources"][0]["endOffset"]["logOffset"]
+            entries = files.where(F.col("batchId") == offset).select(
+                F.lit(name).alias("stream"),
+                F.lit(batch.batchId).cast("long").alias("batch"),
+                wall_clock(F.lit(batch.eventTime["watermark"])).alias("watermark"),
+                F.lit(dropped).cast("long").alias("dropped"),
+                F.col("path").alias("file"),
+            )
+            losses(spark, folder).append(entries.distinct())
+
+
+def _refuse_after_losses(spark: SparkSession, folder: str) -> None:
+    if losses(spark, folder).versions.current():
+        raise OutOfOrderError(
+            f"rows came behind the watermark, see {folder}/losses; "
+            "run the whole inbox as one batch into a new folder"
+        )

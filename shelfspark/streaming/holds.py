@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import first_match, not_null
-from shelfspark.functions.dates import month_of, wall_clock, within
+from shelfspark.functions.dates import month_of, within
 from shelfspark.functions.text import has_text
 from shelfspark.operators.joins import attach
 from shelfspark.operators.timeline import first_event_after
@@ -118,13 +118,14 @@ class HoldPickups:
 
     def _match(self, entries: DataFrame, batch_id: int) -> None:
         arrived = self._journal.append_batch(entries, batch_id)
-        first, last = arrived.agg(F.min("at"), F.max("at")).first()
-        if first is None:
+        notice_months, checkout_months = arrived.agg(
+            self._months_reached(ahead=False), self._months_reached(ahead=True)
+        ).first()
+        if not notice_months:
             return
-        first, last = wall_clock(first) - self._shelf_time, wall_clock(last)
-        journal, key = self._journal.read(), list(self.HOLD_KEY)
-        notices = journal.where(F.col("is_notice") & _dated(first, last))
-        checkouts = journal.where(~F.col("is_notice") & _dated(first, last + self._shelf_time))
+        journal, key, month = self._journal.read(), list(self.HOLD_KEY), F.unix_date("month")
+        notices = journal.where(F.col("is_notice") & month.isin(notice_months))
+        checkouts = journal.where(~F.col("is_notice") & month.isin(checkout_months))
         affected = attach(notices, arrived.select(key).distinct(), key, "left_semi")
         matched = first_event_after(
             affected.select(*key, F.col("at").alias("noticedate")).distinct(),
@@ -136,10 +137,14 @@ class HoldPickups:
         )
         in_time = F.col("lent_at") <= F.col("noticedate") + self._shelf_time
         self._pickups.upsert(matched.withColumn("picked_up_at", F.when(in_time, F.col("lent_at"))))
+        self._journal.compact()
 
+    def _months_reached(self, ahead: bool) -> Column:
+        """Aggregate: the months within the shelf time before any entry's day, or also after it."""
+        reach = self._shelf_time.days + 1
 
-def _dated(first: Column, last: Column) -> Column:
-    """A filter for journal entries in a period. Month and day let Spark skip folders and files."""
-    in_months = F.col("month").between(month_of(first), month_of(last))
-    on_days = F.col("day").between(F.to_date(first), F.to_date(last))
-    return in_months & on_days & F.col("at").between(wall_clock(first), wall_clock(last))
+        def around(day: Column) -> Column:
+            days = F.sequence(F.date_sub(day, reach), F.date_add(day, reach * ahead))
+            return F.transform(days, lambda near: F.unix_date(month_of(near)))
+
+        return F.array_distinct(F.flatten(F.transform(F.collect_set("day"), around)))

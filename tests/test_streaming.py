@@ -5,11 +5,13 @@ import os
 from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from shelfspark.defaults import RUN_TIME
 from shelfspark.sinks import tables
+from shelfspark.sinks.workspace import session_settings
 from shelfspark.sources.extract import Extract
 from shelfspark.statements import expand, statement
 from shelfspark.streaming.circulation import (
@@ -18,8 +20,8 @@ from shelfspark.streaming.circulation import (
     PatronVisits,
     TransitWatch,
 )
-from shelfspark.streaming.clock import GRACE, end_of_time, send_heartbeat
-from shelfspark.streaming.feeds import Inbox, OutOfOrderError
+from shelfspark.streaming.clock import GRACE, end_of_time, rows_behind_watermark, send_heartbeat
+from shelfspark.streaming.feeds import STATE_PARTITIONS, Inbox, OutOfOrderError, state_partitions
 from shelfspark.streaming.holds import HoldPickups, HoldPressure
 from shelfspark.streaming.monitoring import LiveAlerts
 from shelfspark.streaming.notices import LetterRuns
@@ -151,8 +153,20 @@ def test_an_alert_waits_for_rows_that_may_still_arrive(spark, deliver, out_dir):
     assert [row.item for row in job.read().collect()] == ["b"]
 
     deliver("txlog", [moved("c", "DS", "2018-02-01", "2018-02-01")])
-    with pytest.raises(OutOfOrderError):
-        job.run(inbox)
+    deliver("txlog", [moved("d", "DS", "2018-03-08", "2018-03-08")])
+    forgetful = {"spark.sql.streaming.numRecentProgressUpdates": "1"}
+    for _ in range(2):
+        with session_settings(spark, forgetful), pytest.raises(OutOfOrderError):
+            TransitWatch(spark, out_dir).run(Inbox(inbox.path, batch_bytes=1))
+    assert [row.item for row in rows_behind_watermark(spark, out_dir).collect()] == ["c"]
+
+
+def test_a_cluster_must_say_into_how_many_parts_the_state_goes():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    with pytest.raises(RuntimeError, match=STATE_PARTITIONS):
+        state_partitions(cluster)
+    cluster.conf[STATE_PARTITIONS] = "500"
+    assert state_partitions(cluster) == "500"
 
 
 def test_visits_are_written_once_and_then_forgotten(spark, log, deliver, out_dir, monkeypatch):
