@@ -5,12 +5,14 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from dataclasses import is_dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import models, reports
+from shelfspark.defaults import RUN_TIME
 from shelfspark.plans.settings import Settings, override
+from shelfspark.reports.collection.forms import CheckForm
 from shelfspark.sinks.tables import publish_table
 
 Job = Callable[..., DataFrame]
@@ -28,22 +30,34 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def job_options(job: Job, as_of: datetime, settings: Settings) -> dict[str, object]:
+def job_options(
+    job: Job, as_of: datetime, settings: Settings, history_dir: str | None = None
+) -> dict[str, object]:
     """The keyword arguments for a job.
 
-    It gets the run time, the fund prefix and each set of rules for which it has a parameter,
-    and on top of those whatever ``settings.jobs`` has under its name.
+    It gets the run time, the fund prefix, the history and each set of rules for which it has a
+    parameter, and on top of those whatever ``settings.jobs`` has under its name. The fund year is
+    that of the run, except in January, when last year's books are closed. A job's default periods
+    and cutoffs move with the run time, by whole weeks.
     """
-    by_name = {"as_of": as_of, "run_dates": (as_of.date(),), "fund_prefix": settings.fund_prefix}
-    by_type = {type(value): value for value in vars(settings).values() if is_dataclass(value)}
-    options = {
-        name: by_name.get(name, by_type.get(parameter.annotation, parameter.default))
-        for name, parameter in inspect.signature(job).parameters.items()
-        if parameter.kind is parameter.KEYWORD_ONLY
+    by_name = {
+        "as_of": as_of,
+        "run_dates": (as_of.date(),),
+        "fund_prefix": settings.fund_prefix or str(as_of.year - (as_of.month == 1)),
+        "history_dir": history_dir,
     }
+    by_type = {type(value): value for value in vars(settings).values() if is_dataclass(value)}
+    shift = timedelta(weeks=(as_of - RUN_TIME).days // 7)
+    options = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            default = by_type.get(parameter.annotation, parameter.default)
+            options[name] = by_name.get(name, default + shift if type(default) is date else default)
     for name, value in settings.jobs.get(job.__name__, {}).items():
         if name not in options:
             raise ValueError(f"{job.__name__} has no setting {name}")
+        if name == "forms":
+            value = {form: override(CheckForm(), fields) for form, fields in value.items()}
         options[name] = override(options[name], value)
     return options
 

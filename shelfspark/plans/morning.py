@@ -18,27 +18,35 @@ from shelfspark.sources.literals import literal_rows
 
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
-# The routine jobs, most urgent first, with the tables that each one reads.
-ROUTINE = {
-    "circ_trends": ("txlog",),
-    "notice_letters": ("notices", "patrons", "copies", "titles", "code_lists"),
-    "monitor_alerts": ("monitor_messages",),
-    "long_in_transit": ("copies", "txlog", "holds", "titles", "code_lists"),
-    "high_holds": ("titles", "holds", "copies", "order_lines", "code_lists"),
-    "refresh_ledger": ("vendor_ledger", "order_lines", "code_lists"),
-    "check_isbns": ("isbn_probes", "title_tags", "titles"),
-    "collection_check": ("copies", "titles", "txlog", "code_lists"),
-}
-# The job options that name a file to read in place of a table.
+# The routine jobs, most urgent first.
+ROUTINE = (
+    "circ_trends",
+    "notice_letters",
+    "monitor_alerts",
+    "long_in_transit",
+    "high_holds",
+    "refresh_ledger",
+    "check_isbns",
+    "collection_check",
+)
+# The jobs whose output is the one borrower history, which lies in the folder of the first.
+HISTORY_JOBS = ("circ_trends", "circ_trends_daily")
+# The job options that give something to read in place of a table.
 TABLE_SUBSTITUTES = {
+    "collection_forms": "forms",
+    "copies": "areas_file",
+    "isbn_probes": "list_file",
     "monitor_messages": "exported_messages",
+    "txlog": "last_checkouts_dir",
     "vendor_ledger": "ledger_sheet",
-    "isbn_probes": "list_file",
 }
 
 
 class MorningRun:
-    """The jobs of one run time. Each writes to ``<out_dir>/<job name>``."""
+    """The jobs of one run time. Each writes to ``<out_dir>/<job name>``.
+
+    The jobs that write or read the borrower history share one, and run in the order given.
+    """
 
     def __init__(
         self,
@@ -50,7 +58,7 @@ class MorningRun:
     ):
         self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
         self._as_of, self._settings = as_of, settings
-        self._jobs = all_jobs()
+        self._jobs, self._history_dir = all_jobs(), f"{out_dir}/{HISTORY_JOBS[0]}"
         self._record = StoredTable(
             spark,
             f"{out_dir}/run_record/run_time={as_of:%Y%m%dT%H%M%S}",
@@ -62,7 +70,7 @@ class MorningRun:
     ) -> DataFrame:
         """Run the named jobs, or the routine ones, unless finished; return ``finished()``.
 
-        Nothing is written unless the settings and the routine jobs' inputs are fit. A job that
+        Nothing is written unless the settings and all jobs' inputs are fit. A job that
         fails is recorded and does not hold up the others; its error is raised once they are done.
         """
         if unknown := [name for name in (*names, *self._settings.jobs) if name not in self._jobs]:
@@ -84,26 +92,28 @@ class MorningRun:
         return self._record.read()
 
     def _options(self, name: str) -> dict[str, object]:
-        return job_options(self._jobs[name], self._as_of, self._settings)
+        return job_options(self._jobs[name], self._as_of, self._settings, self._history_dir)
 
     def _check_inputs(self, names: list[str]) -> None:
         tables = Extract(self._spark, self._data_dir)
         for name in names:
-            options, reads = self._options(name), ROUTINE.get(name, ())
+            options, reads = self._options(name), self._jobs[name].tables
             tables.check(table for table in reads if not options.get(TABLE_SUBSTITUTES.get(table)))
 
     def _run(self, names: list[str], attempt: int, side_by_side: int) -> None:
         def rows_written(name: str) -> int:
-            folders = (self._data_dir, f"{self._out_dir}/{name}")
+            own = f"{self._out_dir}/{name}"
+            folders = (self._data_dir, self._history_dir if name in HISTORY_JOBS else own)
             return run_job(self._jobs[name], self._spark, *folders, **self._options(name)).count()
 
         self._note(names, attempt, STARTED)
         errors = []
-        with ThreadPoolExecutor(side_by_side) as pool:
-            running = {
-                pool.submit(inheritable_thread_target(self._spark)(rows_written), name): name
-                for name in names
-            }
+        with ThreadPoolExecutor(side_by_side) as together, ThreadPoolExecutor(1) as in_turn:
+            running = {}
+            for name in names:
+                uses_history = name in HISTORY_JOBS or "history_dir" in self._options(name)
+                task = inheritable_thread_target(self._spark)(rows_written)
+                running[(in_turn if uses_history else together).submit(task, name)] = name
             for job in as_completed(running):
                 if job.exception() is None:
                     self._note([running[job]], attempt, FINISHED, job.result())

@@ -4,7 +4,6 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass, replace
 
-from shelfspark.defaults import FUND_YEAR
 from shelfspark.reports.circulation.events import TrafficRules
 from shelfspark.reports.collection.forms import CheckForm
 from shelfspark.reports.holds.rules import HoldRules
@@ -18,7 +17,7 @@ from shelfspark.reports.vendors.spending import VendorRules
 class Settings:
     """The rules that jobs share, and in ``jobs`` the options of single jobs by name."""
 
-    fund_prefix: str = FUND_YEAR
+    fund_prefix: str | None = None
     traffic: TrafficRules = TrafficRules()
     holds: HoldRules = HoldRules()
     transit: TransitRules = TransitRules()
@@ -36,11 +35,7 @@ class Settings:
 
 
 def override(default: object, given: object) -> object:
-    """Apply a TOML value to a default.
-
-    A table changes only the dataclass fields that it names. In place of named dataclasses, such as
-    forms, it gives a new set of them.
-    """
+    """Apply a TOML value to a default. A table changes only the dataclass fields that it names."""
     if isinstance(given, list):
         return tuple(override(None, value) for value in given)
     if not isinstance(given, Mapping):
@@ -50,7 +45,4 @@ def override(default: object, given: object) -> object:
             raise ValueError(f"{type(default).__name__} has no setting {', '.join(unknown)}")
         changes = {name: override(getattr(default, name), value) for name, value in given.items()}
         return replace(default, **changes)
-    if default:
-        blank = type(next(iter(default.values())))()
-        return {name: override(blank, value) for name, value in given.items()}
     return given

@@ -15,6 +15,8 @@ from shelfspark.plans.settings import Settings
 from shelfspark.reports.collection.forms import CheckForm
 from shelfspark.reports.collection.weeding import Rule
 from shelfspark.reports.holds.rules import HoldRules
+from shelfspark.sources.extract import reads
+from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.statements import statement
 from tests.support import assert_matches_sql, rows_of, write_table, written_text
 
@@ -41,6 +43,7 @@ def test_two_attempts_run_every_job_once(spark, awkward_dir, out_dir):
 def test_a_failed_job_is_recorded_and_alone_is_run_again(spark, empty_dir, out_dir, monkeypatch):
     calls = []
 
+    @reads()
     def job(session, data_dir, out_dir):
         calls.append(Path(out_dir).name)
         if calls.count("flaky") == 1 and out_dir.endswith("flaky"):
@@ -48,7 +51,7 @@ def test_a_failed_job_is_recorded_and_alone_is_run_again(spark, empty_dir, out_d
         return session.range(3)
 
     monkeypatch.setattr(morning, "all_jobs", lambda: {"flaky": job, "steady": job})
-    monkeypatch.setattr(morning, "ROUTINE", {"flaky": (), "steady": ()})
+    monkeypatch.setattr(morning, "ROUTINE", ("flaky", "steady"))
     run = MorningRun(spark, empty_dir, out_dir, RUN_TIME)
     with pytest.raises(ExceptionGroup, match="attempt 1"):
         run.attempt()
@@ -108,6 +111,33 @@ def test_unfit_input_is_refused_before_anything_is_written(run_command, extract,
     assert not Path(out_dir).exists()
 
 
+def test_any_named_job_has_its_input_checked_first(run_command, extract, out_dir):
+    assert all(job.tables and set(job.tables) <= SCHEMAS.keys() for job in all_jobs().values())
+    data = extract()
+    write_table(Path(data, "copies.parquet"), "patrons", [])
+    with pytest.raises(SystemExit):
+        run_command(data, "refresh_ledger", "heavily_used")
+    assert not Path(out_dir).exists()
+
+
+def test_periods_and_the_fund_year_follow_the_run_time():
+    def option(job: str, name: str, run_time: datetime):
+        return job_options(all_jobs()[job], run_time, Settings())[name]
+
+    assert option("vendor_spending", "fund_prefix", datetime(2020, 1, 31)) == "2019"
+    assert option("vendor_spending", "fund_prefix", datetime(2020, 2, 1)) == "2020"
+    assert option("circ_heatmap", "last", datetime(2020, 1, 6)) == date(2019, 12, 30)
+    assert option("predict_copy_demand", "cutoff", datetime(2020, 1, 6)) == date(2019, 9, 30)
+
+
+def test_the_pattern_jobs_read_what_the_daily_job_stored(run_command, extract, out_dir):
+    lent = {"transactiontype": "CH", "envbranch": 3, "patronid": "p"}
+    times = ("2019-01-06 09:00", "2019-01-05 10:00")
+    data = extract(txlog=[{**lent, "systemtimestamp": time} for time in times])
+    run_command(data, "circ_trends_daily", "branch_peak_hours")
+    assert pq.read_table(f"{out_dir}/branch_peak_hours")["circhour"].to_pylist() == [9]
+
+
 def test_settings_change_only_what_the_file_names():
     settings = Settings.from_toml("""
         fund_prefix = "2019"

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement must agree with it, on sample data and on awkward data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,7 @@ WITHOUT_INPUT = (
     "long_in_transit",
     "monitor_alerts",
     "orphan_audit",
+    "publish_staff_lists",
 )
 CASES = [
     *((name, data) for data in ("awkward", "sample") for name in JOBS),
@@ -28,12 +30,17 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir, tmp_path_factory):
     """The selected comparisons, run several at a time because each leaves most cores idle."""
     folders = {"sample": sample_folder("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    root = tmp_path_factory.mktemp("declared")
 
     def compare(name: str, data: str) -> None:
-        result = JOBS[name](spark, folders[data])
+        # The job sees only the tables that it declares.
+        (declared := root / f"{name}-{data}").mkdir()
+        for table in JOBS[name].tables:
+            (declared / f"{table}.parquet").symlink_to(Path(folders[data], f"{table}.parquet"))
+        result = JOBS[name](spark, str(declared))
         assert_matches_sql(result, folders[data], statement(name))
         assert not [step for step in FORBIDDEN_STEPS if step in executed_plan(result)]
 
