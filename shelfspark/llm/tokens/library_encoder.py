@@ -5,21 +5,24 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfspark.llm.arrays import from_binaries, from_lists
+from shelfspark.llm.arrays import as_lists, from_binaries, from_lists
 from shelfspark.llm.tokens.word_cache import WordCache
-from shelfspark.llm.words import Spans, is_space
+from shelfspark.llm.words import Spans, is_letter, is_one_of, is_space
 
 _BATCH_TEXTS = 4096
-_PROBE = " It's 42  o'clock,\tsaid\n\nZoë.\r\n-- x\x0by\x0c! "
+_IDS = pa.list_(pa.int32())
+_PROBE = " It's 42  o'clock,\tsaid\n\nZoë.\r\n-- x\x0by\x0c! the quick, jumbled fox?!' vows:zap.gz "
 
 
 class LibraryEncoder:
     """Encodes whole texts as the library does without adding special tokens.
 
-    A tokenizer that splits at white space and drops it treats every word alone. Such a one is
-    given each distinct word once, which yields the same ids in a fraction of the time.
+    A tokenizer that splits off white space and punctuation treats every word alone. Such a one is
+    given each distinct word once, and a word of small letters, which needs neither normalising nor
+    splitting, goes straight to its model. A probe decides whether that yields the same ids.
     """
 
     def __init__(self, definition: str):
@@ -28,29 +31,44 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each) if self._drops_white_space() else None
+        self._cache = WordCache(self._encode_words)
+        self.by_word = self._treats_words_alone()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as flat lists."""
-        if self._cache is None:
-            return from_lists(self._encode_each(texts))
-        data, bounds = from_binaries(texts)
-        return self._cache.encode(Spans.runs(data, bounds, ~is_space(data)))
+        if self.by_word:
+            return self._cache.encode(_words(texts))
+        return from_lists(pa.array(self._encode_in_full(texts), _IDS))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_in_full(self, texts: pa.Array) -> list[list[int]]:
         ids = []
         for start in range(0, len(texts), _BATCH_TEXTS):
             batch = texts[start : start + _BATCH_TEXTS].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return ids
 
-    def _drops_white_space(self) -> bool:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain, model = pc.match_substring_regex(words, "^[a-z]+$"), self._tokenizer.model
+        plain = map(model.tokenize, words.filter(is_plain).to_pylist())
+        ids = self._encode_in_full(words.filter(pc.invert(is_plain)))
+        ids += [[token.id for token in tokens] for tokens in plain]
+        return pa.array(ids, _IDS).take(np.argsort(pc.sort_indices(is_plain), kind="stable"))
+
+    def _treats_words_alone(self) -> bool:
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
-        if splitter is None or any(map(str.isspace, "".join(map(str, added.values())))):
+        if splitter is None or splitter.pre_tokenize_str(" \t\n\x0b\x0c\r"):
             return False
-        whole, *words = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        return not splitter.pre_tokenize_str(" \t\n\x0b\x0c\r") and whole == sum(words, [])
+        probes = pa.array([_PROBE, *(f"a{token.content}z" for token in added.values())])
+        by_word = as_lists(*self._cache.encode(_words(probes)))
+        return by_word.to_pylist() == self._encode_in_full(probes)
+
+
+def _words(texts: pa.Array) -> Spans:
+    """Cut at white space, and before punctuation that follows a letter."""
+    data, bounds = from_binaries(texts)
+    after_word = is_one_of(data, b".,:;!?") & np.roll(is_letter(data), 1)
+    return Spans.runs(data, bounds, ~is_space(data), after_word)
 
 
 @lru_cache(maxsize=1)

@@ -17,7 +17,7 @@ class WordCache:
     """
 
     def __init__(
-        self, encode: Callable[[pa.Array], pa.ListArray], slots: int = 2**21, pool: int = 2**23
+        self, encode: Callable[[pa.Array], pa.ListArray], slots: int = 2**22, pool: int = 2**24
     ):
         self._encode = encode
         self._hashes = np.zeros(slots, np.uint64)

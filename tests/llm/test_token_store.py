@@ -60,8 +60,11 @@ def test_a_cache_that_is_far_too_small_still_gives_the_right_ids():
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(name):
     texts = [text or "" for text in ODD_TEXTS] + ["it 's <|endoftext|> ́a ΟΔΟΣ 12 x"]
+    chance = random.Random(3)
+    texts += ["".join(chance.choices("asStlé1'.,!:-< \n\u0301\u00a0", k=30)) for _ in range(2000)]
     encoder = LibraryEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     assert as_lists(*encoder.encode(pa.array(texts))).to_pylist() == library_ids(texts, name)
+    assert encoder.by_word == (name == VOCABULARY)
 
 
 def test_a_store_of_odd_rows_reads_back_and_can_be_searched(spark, out_dir):
