@@ -26,6 +26,9 @@ MAX_TERMS = 2_048
 STEM_BYTES = (5, 7)
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
+# In a large sample even everyday words pass that test, and their many pairs would condemn any long
+# text. So a term must also change the log odds of the label by this much.
+MIN_EFFECT = 1.0
 
 _HASH_BITS = 31
 
@@ -109,9 +112,13 @@ def _most_telling(uses: DataFrame, examples: int, toxic: int, max_terms: int) ->
         parts = (part * F.log(F.try_divide(part, total)) for part in (ones, total - ones))
         return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
 
+    def log_odds(ones: Column, total: Column) -> Column:
+        return F.log((ones + 0.5) / (total - ones + 0.5))
+
     ones, total = F.sum("label"), F.count("*")
     apart = log_likelihood(ones, total) + log_likelihood(toxic - ones, examples - total)
     evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(examples)))
-    tested = uses.groupBy("term").agg(evidence.alias("evidence"))
-    significant = tested.where(F.col("evidence") >= MIN_EVIDENCE)
-    return significant.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term")
+    effect = F.abs(log_odds(ones, total) - log_odds(toxic - ones, examples - total))
+    tested = uses.groupBy("term").agg(evidence.alias("evidence"), effect.alias("effect"))
+    telling = tested.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("effect") >= MIN_EFFECT))
+    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term")

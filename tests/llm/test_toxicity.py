@@ -56,6 +56,13 @@ def test_odd_rows_are_harmless_and_a_long_text_is_read_to_its_end(spark, model):
     assert all(0.9 < score <= 1 if id_ == 1 else 0 <= score < 0.3 for id_, score in found)
 
 
+def test_a_word_that_is_only_a_little_more_common_in_toxic_texts_is_ignored(spark):
+    texts = ["the", "vile the"] * 5 + ["", "vile the"] + ["", "vile"] * 4
+    rows = [(n, f"{n} {texts[n % 20]}") for n in range(4000)]
+    labels = frame(spark, [(n, n % 2) for n, _ in rows], LABELS)
+    assert len(ToxicityModel.fit(documents(spark, rows), labels).terms) == 1
+
+
 def test_without_examples_every_text_is_undecided(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, [], LABELS))
     assert spark.range(1).select(model.score(F.lit("a"))).first()[0] == pytest.approx(0.5)
