@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.membership import KeyFilter
-
 
 def explode_prefixes(rows: DataFrame, text: str, wanted: DataFrame, prefix: str) -> DataFrame:
     """Replace the column ``text`` by its prefixes, at each length found in ``wanted[prefix]``.
 
     A join on ``startswith`` compares every pair of rows. The result here can instead be
     aggregated by ``prefix``, which collapses the short prefixes that most rows share, and
-    joined by equality. The empty prefix is left out, and a Bloom filter drops nearly all others
-    that are not wanted before they are shuffled.
+    joined by equality. The empty prefix is left out.
     """
     lengths = wanted.where(F.col(prefix) != "").agg(F.collect_set(F.length(prefix))).scalar()
-    prefixes = (
+    return (
         rows.withColumn("_length", F.explode(lengths))
         .where(F.col("_length") <= F.length(text))
         .withColumn(prefix, F.substring(text, 1, F.col("_length")))
         .drop(text, "_length")
     )
-    return KeyFilter(wanted, prefix).keep(prefixes, prefix)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions import isbn
 from shelfspark.functions.text import has_text, identifier_characters
 from shelfspark.operators.joins import attach
+from shelfspark.operators.membership import KeyFilter
 from shelfspark.operators.prefixes import explode_prefixes
 
 # The MARC fields for ISBNs, other standard numbers and publisher numbers.
@@ -82,6 +83,10 @@ def other_form_matches(entries: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, tags: DataFrame) -> DataFrame:
-    """``bid`` with each beginning of its tags that an entry could equal, as ``isbn``."""
+    """``bid`` with each beginning of its tags that an entry could equal, as ``isbn``.
+
+    A Bloom filter of the entries drops nearly all other beginnings before they are shuffled.
+    """
     leading_number = F.regexp_extract("worddata", "^[0-9X]+", 0).alias("number")
-    return explode_prefixes(tags.select("bid", leading_number), "number", entries, "isbn")
+    beginnings = explode_prefixes(tags.select("bid", leading_number), "number", entries, "isbn")
+    return KeyFilter(entries, "isbn").keep(beginnings, "isbn")
