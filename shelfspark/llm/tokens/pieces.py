@@ -76,7 +76,8 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self._dummy_prefix, self._collapse_spaces = model.dummy_prefix, model.collapse_spaces
-        self._transducer, self._cache = Transducer(model), WordCache(self._search)
+        self._transducer = Transducer(model)
+        self._cache = WordCache(self._search, slots=2**20, pool=2**22)
         inner_space = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
         self._pieces_span_words = any(inner_space.search(piece.text) for piece in model.pieces)
         surfaces = [_surface(piece, model.unknown_surface) for piece in model.pieces]
