@@ -80,11 +80,27 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def order_by_high_bits(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort unsigned 64-bit keys, but for as many low bits as an index takes."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & low_bits).view(np.int64)
+
+
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values, and each value's place among them.
 
-    Hashing first means that only the distinct values have to be sorted.
+    Sorting numbers is several times faster than sorting indices by them. So small values are
+    sorted with their index in the spare bits, and of large ones only the distinct are sorted.
     """
+    index_bits = len(values).bit_length()
+    if values.min(initial=0) >= 0 and int(values.max(initial=0)) < 1 << 64 - index_bits:
+        order = order_by_high_bits(values.astype(np.uint64) << index_bits)
+        ordered, ranks = values.take(order), np.empty(len(values), np.int32)
+        is_new = changes(ordered)
+        ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        return ordered.compress(is_new), ranks
     encoded = pa.array(values).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
     order = np.argsort(distinct)

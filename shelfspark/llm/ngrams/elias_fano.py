@@ -49,17 +49,16 @@ class EliasFano:
         """
         buckets, wanted = targets >> self._width, targets & (1 << self._width) - 1
         places, ends = (self._bucket_starts.take(b, mode="clip") for b in (buckets, buckets + 1))
-        equal = np.zeros(len(targets), bool)
         unsettled = np.flatnonzero(places < ends)
+        low, high = places.take(unsettled), ends.take(unsettled)
         while len(unsettled):
-            low, high, goal = places[unsettled], ends[unsettled], wanted[unsettled]
-            middle = (low + high) // 2
-            found = self._low(middle)
-            equal[unsettled[found == goal]] = True
-            low = places[unsettled] = np.where(found < goal, middle + 1, low)
-            high = ends[unsettled] = np.where(found < goal, high, middle)
-            unsettled = unsettled[low < high]
-        return places, equal
+            middle = (low + high) >> 1
+            below = self._low(middle) < wanted.take(unsettled)
+            low, high = low + below * (middle + 1 - low), middle + below * (high - middle)
+            places[unsettled] = low
+            going = np.flatnonzero(low < high)
+            unsettled, low, high = unsettled.take(going), low.take(going), high.take(going)
+        return places, (places < ends) & (self._low(places) == wanted)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width

@@ -13,6 +13,7 @@ from shelfspark.llm.arrays import (
     extend_hash,
     from_binaries,
     index_in,
+    order_by_high_bits,
     scramble,
 )
 from shelfspark.llm.words import lower_case_words
@@ -20,6 +21,8 @@ from shelfspark.llm.words import lower_case_words
 # Stand-ins for the hashes of the tokens before a text's first word and after its last.
 START, END = scramble(np.array([1, 2])) >> 1
 
+_ROUTE_BITS = 28
+
 
 class Ngrams(NamedTuple):
     """N-grams as word hashes: 63 bits for the ``first`` word, and 32 for each of the ``rest``.
@@ -87,18 +90,19 @@ class Router:
     hot: np.ndarray
 
     def route(self, grams: Ngrams) -> Routed:
-        """Drop repeats and sort by shard."""
+        """Sort by shard and drop repeats. A few may remain, which does no harm."""
         contexts = list(grams.context_keys())
         route = whole = extend_hash(contexts[-1], grams.rest[:, -1])
         for keys in reversed(contexts):
             route = np.where(index_in(self.hot, keys) >= 0, route, keys)
-        # The high half decides the shard, and the low half brings equal n-grams together.
-        sort_keys = scramble(route) << 32 | whole >> 32
-        order = np.argsort(sort_keys)
+        # The high bits decide the shard, and the others bring equal n-grams together.
+        sort_keys = scramble(route) << 64 - _ROUTE_BITS | whole >> _ROUTE_BITS
+        order = order_by_high_bits(sort_keys)
         is_new = changes(whole.take(order))
         places, chosen = np.empty(len(order), np.uint32), order.compress(is_new)
         places[order] = np.cumsum(is_new, dtype=np.uint32) - 1
 
-        shards = ((sort_keys.take(chosen) >> 32) * self.shard_count >> 32).astype(np.int32)
+        routes = sort_keys.take(chosen) >> 64 - _ROUTE_BITS
+        shards = (routes * self.shard_count >> _ROUTE_BITS).astype(np.int32)
         starts = np.flatnonzero(changes(shards))
         return Routed(grams.take(chosen), places, shards[starts], np.append(starts, len(shards)))

@@ -32,7 +32,7 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 
 # A context is hot once it has one use for so many bytes of a shard: about a tenth of its tokens.
 _HOT_BYTES_PER_USE = 64
-_MIN_USES_IN_BLOCK = 8
+_HOT_USES_IN_SAMPLE = 400
 _HOT_ARRAYS = {"hot": "<u8", "hot_counts": "<i8", "hot_probabilities": "u1", "hot_backoffs": "u1"}
 
 
@@ -110,19 +110,22 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def _hot_contexts(texts: DataFrame, order: int, bytes_per_shard: float) -> np.ndarray:
-    """The contexts to split. The choice only balances the shards; no score depends on it."""
+    """The contexts to split, judged from a sample in which a hot one has a few hundred uses.
 
-    def repeated(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The choice only balances the shards. No count and no score depends on it.
+    """
+
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            grams, _ = Ngrams.of(block["text"], order)
-            for keys in grams.context_keys():
+            for keys in Ngrams.of(block["text"], order)[0].context_keys():
                 distinct, uses = np.unique(keys.view(np.int64), return_counts=True)
-                often = uses >= _MIN_USES_IN_BLOCK
-                yield pa.record_batch({"key": distinct[often], "uses": uses[often]})
+                yield pa.record_batch({"key": distinct, "uses": uses})
 
-    seen = map_chunks(texts, repeated, "key long, uses long", BLOCK_BYTES)
+    hot_uses = max(bytes_per_shard / _HOT_BYTES_PER_USE, 1)
+    fraction = min(_HOT_USES_IN_SAMPLE / hot_uses, 1.0)
+    seen = map_chunks(texts.sample(fraction, seed=0), count, "key long, uses long", BLOCK_BYTES)
     summed = seen.groupBy("key").agg(F.sum("uses").alias("uses"))
-    hot = summed.where(F.col("uses") >= bytes_per_shard / _HOT_BYTES_PER_USE)
+    hot = summed.where(F.col("uses") >= hot_uses * fraction)
     hottest = hot.orderBy(F.desc("uses"), "key").limit(MAX_HOT_CONTEXTS)
     return hottest.toArrow()["key"].to_numpy().view(np.uint64)
 

@@ -65,8 +65,8 @@ def build(
     hot_probabilities, hot_backoffs = np.zeros((2, len(hot)))
 
     for level, words in enumerate(numbers.reshape(grams.rest.shape).T):
-        children, nodes = np.unique(nodes.astype(np.int64) << 32 | words, return_inverse=True)
-        parents, words = children >> 32, children & 0xFFFFFFFF
+        children, nodes = dense_ranks(nodes.astype(np.int64) * len(lexicon) + words)
+        parents, words = np.divmod(children, len(lexicon))
         fan_out, parent_totals, hot_parents = np.bincount(parents), totals, hot_places[parents]
         keys, local = extend_hash(keys[parents], lexicon[words]), np.bincount(nodes, counts)
         hot_places, totals = overall(keys, local)
@@ -109,7 +109,8 @@ def walk(arrays: Mapping[str, np.ndarray] | None, grams: Ngrams) -> Walk:
     for level in range(grams.rest.shape[1]):
         pointers, words = EliasFano(arrays[f"pointers{level}"]), EliasFano(arrays[f"words{level}"])
         backoffs[rows, level] = arrays[f"backoffs{level}"].take(nodes)
-        numbers, known = lexicon.successor(grams.rest[rows, level].astype(np.int64))
+        asked, same_as = dense_ranks(grams.rest[rows, level])
+        numbers, known = (part.take(same_as) for part in lexicon.successor(asked.astype(np.int64)))
         # A leading zero shifts ``words`` by one, so a pointer names the value before the siblings.
         places, found = words.successor(words[pointers[nodes]] + numbers + 1)
         found &= known & (places <= pointers[nodes + 1])
