@@ -32,6 +32,7 @@ FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     signup social sponsor sponsored subscribe widget""".split()
 )
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 # For a start tag, the open elements that it ends without an end tag.
 IMPLIED_ENDS = {
     "dd": {"dd", "dt"},
@@ -51,6 +52,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LAYOUT_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -115,7 +117,7 @@ class _Reader:
                 self._pieces.append(" ")
             return
         self._in_link |= tag == "a"
-        name, furniture = _describe(tag, attributes)
+        name, furniture = _describe(tag, attributes, in_listing=bool(self._open_count.get("pre")))
         if tag not in BLOCK_TAGS:
             if furniture or tag in self._inline_furniture[-1:]:
                 self._inline_furniture.append(tag)
@@ -171,11 +173,17 @@ class _Reader:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in a path, less numbers that may vary by page, and if it is furniture."""
+def _describe(tag: str, attributes: str, in_listing: bool) -> tuple[str, bool]:
+    """An element's name in a path, less numbers that may vary by page, and if it is furniture.
+
+    Some labels only sound like furniture: ``has-sidebar`` on a wrapper, ``header`` on a
+    subheading, and the ``comment`` by which a code listing is coloured.
+    """
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[a-z]+", labels)
+    words = set() if in_listing else set(re.findall("[a-z]+", _LAYOUT_MODIFIER.sub("", labels)))
+    if tag in SUBHEADING_TAGS:
+        words.discard("header")
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
     furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     return ".".join([tag, *re.findall("[a-z]+(?:[0-9](?![0-9]))?", labels)]), furniture

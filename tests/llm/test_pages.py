@@ -47,6 +47,9 @@ def anonymous_page(chance: random.Random, blocks: list[str]) -> str:
         ("<form><main><p>a</p></main><div>much longer</div></form>", ["a"]),
         ("<h1>T</h1><div><p>first</p><p>second</p></div>", ["T", "first", "second"]),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
+        ("<div class='page has-sidebar'><p>a</p><div class='no-js sidebar'>b</div></div>", ["a"]),
+        ("<h2 class=section-header>T</h2><p>a<h3 class=comments-header>b</h3>", ["T", "a"]),
+        ("<pre>x = 1 <span class=comment># one</span><button>Copy</button></pre>", ["x = 1 # one"]),
         ("</div></p><p>cut off <a href=", ["cut off"]),
         (f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 3000 + "deep", ["deep"]),
