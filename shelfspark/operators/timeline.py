@@ -1,7 +1,7 @@
 """Looking ahead in time within a key, without pairing rows or sorting a hot key in one task.
 
-A hot key's days are searched one by one. Only one or two rows of each day then meet to link the
-days, so that step is bounded by the calendar.
+A hot key's minutes are searched one by one, so even a burst on a single day is spread over tasks.
+Only the edges of each minute then meet to link the minutes, so the calendar bounds that step.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,9 @@ from shelfspark.functions.dates import epoch_micros
 from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import KEY_HASH, attach, with_key_hash
 
+_MICROS_PER_MINUTE = 60_000_000
+_MINUTES_PER_DAY = 1_440
+
 
 def with_next(
     rows: DataFrame, key: str, time: str, fields: Sequence[str], **aggregates: Column
@@ -25,7 +28,7 @@ def with_next(
     keys nor times may be null.
 
     Ordinary keys take one shuffle and one window. Hot keys lose their repeats before the shuffle
-    and are then searched day by day.
+    and are then searched minute by minute.
     """
     event = F.struct(time, *fields)
 
@@ -34,25 +37,33 @@ def with_next(
         distinct = part.groupBy(KEY_HASH, key, time, *fields)
         return distinct.agg(epoch_micros(time).alias("_micros"), *named)
 
-    def first_later(*day: Column) -> Column:
-        later = Window.partitionBy(KEY_HASH, key, *day).orderBy(F.desc("_micros"))
+    def first_later(*period: Column) -> Column:
+        later = Window.partitionBy(KEY_HASH, key, *period).orderBy(F.desc("_micros"))
         return F.min(event).over(later.rangeBetween(Window.unboundedPreceding, -1))
 
+    def opens(*period: Column) -> Column:
+        return event == F.min(event).over(Window.partitionBy(KEY_HASH, key, *period))
+
     hot = hot_keys(rows, key)
     is_hot = F.col(key).isin(hot)
     rows = with_key_hash(rows, [key])
     linked = events(rows.where(~is_hot).repartition(KEY_HASH)).withColumn("next", first_later())
     if hot:
-        day = F.to_date(time)
-        opens_day = event == F.min(event).over(Window.partitionBy(KEY_HASH, key, day))
-        # The first and last events of all days meet in one window, where a day's last event is
-        # followed by the next day's first. The events in between stay with their own day.
-        own_day = F.when(not_null("next") & ~F.col("_opens_day"), day)
+        minute, day, aside = F.col("_minute"), F.col("_day"), F.col("_aside")
+        # The first and last events of a day's minutes meet in one window, where a minute's last
+        # event is followed by the next minute's first; then those of all days do the same. The
+        # events in between stand aside, with their own minute.
+        own_minute = F.when(not_null("next") & ~F.col("_opens"), minute)
         linked = linked.unionByName(
             events(rows.where(is_hot))
-            .withColumns({"next": first_later(day), "_opens_day": opens_day})
-            .withColumn("next", F.coalesce("next", first_later(own_day)))
-            .drop("_opens_day")
+            .withColumn("_minute", _minute(time))
+            .withColumn("_day", F.floor(minute / _MINUTES_PER_DAY))
+            .withColumns({"next": first_later(minute), "_opens": opens(minute)})
+            .withColumn("_aside", own_minute)
+            .withColumn("next", F.coalesce("next", first_later(day, aside)))
+            .withColumn("_opens", F.col("_opens") & opens(day, aside))
+            .withColumn("next", F.coalesce("next", first_later(own_minute)))
+            .drop("_minute", "_day", "_opens", "_aside")
         )
     return linked.drop(KEY_HASH, "_micros")
 
@@ -74,28 +85,34 @@ def first_event_after(
     # Left to infer the filter, Spark would add it to one use only and scan the events twice.
     timeline = (
         rows.unionByName(instants, allowMissingColumns=True)
-        .withColumns({"_day": F.to_date(time), "_is_event": F.col(event_time).isNotNull()})
-        .where(not_null(*keys, "_day"))
+        .withColumns({"_minute": _minute(time), "_is_event": F.col(event_time).isNotNull()})
+        .where(not_null(*keys, "_minute"))
     )
 
-    later_days = (
-        Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    later_minutes = (
+        Window.partitionBy(*keys)
+        .orderBy(F.desc("_minute"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    on_later_days = (
-        timeline.groupBy(*keys, "_day")
+    in_later_minutes = (
+        timeline.groupBy(*keys, "_minute")
         .agg(F.min(event_time).alias("_first"))
-        .select(*keys, "_day", F.min("_first").over(later_days).alias("_on_later_day"))
+        .select(*keys, "_minute", F.min("_first").over(later_minutes).alias("_in_later_minute"))
     )
 
     on_ties = F.desc("_is_event") if inclusive else F.asc("_is_event")
-    rest_of_day = (
-        Window.partitionBy(*keys, "_day")
+    rest_of_minute = (
+        Window.partitionBy(*keys, "_minute")
         .orderBy(F.desc(time), on_ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.withColumn("_on_same_day", F.min(event_time).over(rest_of_day))
+        timeline.withColumn("_in_same_minute", F.min(event_time).over(rest_of_minute))
         .where(~F.col("_is_event"))
-        .join(on_later_days.hint("merge"), [*keys, "_day"])
-        .select(*rows.columns, F.coalesce("_on_same_day", "_on_later_day").alias(event_time))
+        .join(in_later_minutes.hint("merge"), [*keys, "_minute"])
+        .select(*rows.columns, F.coalesce("_in_same_minute", "_in_later_minute").alias(event_time))
     )
+
+
+def _minute(time: str) -> Column:
+    return F.floor(epoch_micros(time) / _MICROS_PER_MINUTE)

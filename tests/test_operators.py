@@ -70,6 +70,30 @@ def test_one_key_that_fills_the_table_is_spread_over_tasks(spark):
         assert largest_task_share(first_event_after(rows, events, ["key"], "time", "event")) < 0.15
 
 
+def test_a_burst_on_one_day_is_spread_over_tasks(spark):
+    time = F.expr("TIMESTAMP_NTZ '2018-01-01' + make_dt_interval(0, 0, 0, id * 5)").alias("time")
+    rows = materialize(spark.range(16_000, numPartitions=4).select(F.lit("hot").alias("key"), time))
+    events = rows.toDF("key", "event")
+    with session_settings(spark, {**MANY_SLICES, "spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(with_next(rows, "key", "time", [])) < 0.15
+        assert largest_task_share(first_event_after(rows, events, ["key"], "time", "event")) < 0.15
+
+
+def test_a_hot_key_is_followed_across_seconds_minutes_and_days(spark, chance):
+    midnights = [datetime(1970, 1, 1), datetime(2018, 3, 9), datetime(9999, 12, 31)]
+    times = [day + timedelta(seconds=chance.randrange(-400, 400)) for day in midnights * 80]
+    events = {(time, chance.randrange(3)) for time in [*times, datetime.max] * 2}
+    rows = [(0, *event) for event in events]
+    log = frame(spark, rows * 50, "key int, time timestamp_ntz, desk int")
+    assert hot_keys(log, "key") == [0]
+
+    following = [(*row, min((e for e in events if e[0] > row[1]), default=None)) for row in rows]
+    assert rows_of(with_next(log, "key", "time", ["desk"])) == in_order(following)
+    asked, happened = log.distinct(), log.select("key", F.col("time").alias("event"))
+    found = first_event_after(asked, happened, ["key"], "time", "event")
+    assert rows_of(found) == in_order((*row, later and later[0]) for *row, later in following)
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997).alias("key")
     rows = spark.range(40_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))
