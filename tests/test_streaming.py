@@ -218,6 +218,27 @@ def test_pickups_match_whichever_side_comes_first(spark, awkward_rows, log, deli
     assert_same_rows(job.read(RUN_TIME).collect(), expected)
 
 
+def test_one_old_checkout_opens_only_its_own_months(spark, deliver, out_dir):
+    def ready(month: str) -> dict:
+        return {"item": month, "patronid": "p", "noticetype": "HL", "noticedate": f"{month}-14"}
+
+    def lent(month: str) -> dict:
+        loan = {"transactiontype": "CH", "systemtimestamp": f"{month}-15"}
+        return {"item": month, "patronid": "p", **loan}
+
+    old, between, new = months = ["2018-01", "2018-06", "2018-12"]
+    job = HoldPickups(spark, out_dir)
+    job.run(deliver("notices", list(map(ready, months))), deliver("txlog", [lent(between)]))
+    unneeded = list(Path(out_dir).glob(f"journal/*/month={between}-01/*.parquet"))
+    assert unneeded
+    for file in unneeded:
+        # Damage made up for the test: a run that opened this month would fail.
+        file.write_text("not Parquet")
+    job.run(deliver("notices", []), deliver("txlog", [lent(old), lent(new)]))
+    outcomes = job.read(RUN_TIME).select("item", "outcome").collect()
+    assert_same_rows(outcomes, ((month, "collected") for month in months))
+
+
 def test_hold_pressure_counts_every_hold_once(spark, awkward_rows, awkward_dir, deliver, out_dir):
     job = HoldPressure(spark, out_dir)
     inboxes = (deliver("holds", lot) for lot in lots(awkward_rows["holds"], 2))
