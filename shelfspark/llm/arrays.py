@@ -145,6 +145,22 @@ def extend_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return scramble(hashes * 0x9E3779B97F4A7C15 + values + 1)
 
 
+def window_hashes(
+    values: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each list of hashes, those of every ``width`` in a row. A shorter list is one window."""
+    spare = width - 1
+    padded = np.insert(values, np.repeat(offsets[1:], spare), 0)
+    windows = padded[: len(padded) - spare]
+    for place in range(1, width):
+        windows = extend_hash(windows, padded[place : place + len(windows)])
+
+    lengths = np.diff(offsets)
+    counts = np.maximum(lengths - spare, lengths > 0)
+    starts = offsets[:-1] + spare * np.arange(len(lengths))
+    return windows[ranges(starts, counts)], offsets_of(counts)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log odds as probabilities, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -20,6 +20,7 @@ from shelfspark.llm.arrays import (
     offsets_of,
     ranges,
     scramble,
+    window_hashes,
 )
 from shelfspark.llm.words import lower_case_words
 
@@ -44,20 +45,12 @@ class Resemblance:
 
         A text with too few words is one shingle, and a text without words has none.
         """
-        words, spare = lower_case_words(texts), self.shingle_words - 1
-        padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], spare), 0)
-        windows = padded[: len(padded) - spare]
-        for place in range(1, self.shingle_words):
-            windows = extend_hash(windows, padded[place : place + len(windows)])
-
-        word_counts = np.diff(words.offsets)
-        counts = np.maximum(word_counts - spare, word_counts > 0)
-        shingles = windows[ranges(words.offsets[:-1] + spare * np.arange(len(texts)), counts)]
-        offsets = offsets_of(counts)
+        words = lower_case_words(texts)
+        shingles, offsets = window_hashes(words.hashes(), words.offsets, self.shingle_words)
         for start, end in pairwise(offsets):
             shingles[start:end].sort()
         distinct = changes(shingles)
-        distinct[offsets[:-1][counts > 0]] = True
+        distinct[offsets[:-1][np.diff(offsets) > 0]] = True
         return shingles[distinct], offsets_of(distinct)[offsets]
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
