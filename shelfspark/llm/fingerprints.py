@@ -5,9 +5,10 @@ meaning a line that is not empty, is hashed to a vector of 256 lanes, and a fing
 of these vectors modulo 2**32. It does not depend on the paragraphs' order, and paragraphs can be
 inserted or deleted without reading the rest of the document.
 
-The first 16 lanes of a paragraph's vector are uniform and decide equality. The other 240 are zero
-but for four that are +1 or -1, so their sums are a count sketch from which likeness is read. The
-hash is meant to tell documents apart, not to withstand someone who constructs collisions.
+The first 16 lanes of a paragraph's vector are uniform and decide equality. The other 240 are a
+count sketch of its phrases: every three words in a row, or all its words if it has fewer. Likeness
+is read from these, so a paragraph counts by its length, and an edited one for what is left of it.
+The hash is meant to tell documents apart, not to withstand someone who constructs collisions.
 
 All functions work on columns, row by row and without a shuffle. A null text is empty, and a null
 fingerprint stands for the empty text's, which is all zeros.
@@ -21,13 +22,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import ColumnOrName
-from shelfspark.llm.arrays import as_binaries, from_binaries, list_sums, owners
+from shelfspark.llm.arrays import as_binaries, from_binaries, list_sums, owners, window_hashes
 from shelfspark.llm.tasks import map_texts, ship_library
-from shelfspark.llm.words import Spans
+from shelfspark.llm.words import Spans, is_space
 
 IDENTITY_LANES = 16
 SKETCH_ROWS, SKETCH_WIDTH = 4, 60
 LANES = IDENTITY_LANES + SKETCH_ROWS * SKETCH_WIDTH
+PHRASE_WORDS = 3
 
 
 def fingerprint(text: ColumnOrName) -> Column:
@@ -46,7 +48,7 @@ def delete(current: ColumnOrName, paragraphs: ColumnOrName) -> Column:
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """From 0 to 1: the estimated cosine of two documents' paragraph counts; 1 if they are equal.
+    """From 0 to 1: the estimated cosine of two documents' phrase counts; 1 if they are equal.
 
     The standard error is about 0.065. An empty document has likeness 0 to any other.
     """
@@ -55,19 +57,35 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
     data, bounds = from_binaries(texts)
-    lines, content = Spans.runs(data, bounds, data != ord("\n")), data.tobytes()
-    digest_lanes = IDENTITY_LANES + SKETCH_ROWS
-    digests = bytearray()
-    for start, end in zip(lines.starts, lines.ends, strict=True):
-        digests += hashlib.shake_128(content[start:end]).digest(4 * digest_lanes)
-    hashed = np.frombuffer(digests, "<u4").reshape(-1, digest_lanes)
-
-    sums = np.zeros((len(texts), LANES), np.uint32)
-    sums[:, :IDENTITY_LANES] = list_sums(hashed[:, :IDENTITY_LANES], lines.offsets, np.uint32)
-    picks = hashed[:, IDENTITY_LANES:]
-    lanes = IDENTITY_LANES + SKETCH_WIDTH * np.arange(SKETCH_ROWS) + (picks >> 1) % SKETCH_WIDTH
-    np.add.at(sums, (owners(lines.offsets)[:, None], lanes), (picks & 1) * 2 - 1)
-    return sums
+    paragraphs = Spans.runs(data, bounds, data != ord("\n"))
+    words = Spans.runs(data, bounds, ~is_space(data))
+    return np.hstack([_identity_lanes(paragraphs), _count_sketch(*_phrases(words, paragraphs))])
+
+
+def _identity_lanes(paragraphs: Spans) -> np.ndarray:
+    content, digests = paragraphs.data.tobytes(), bytearray()
+    for start, end in zip(paragraphs.starts, paragraphs.ends, strict=True):
+        digests += hashlib.shake_128(content[start:end]).digest(4 * IDENTITY_LANES)
+    hashed = np.frombuffer(digests, "<u4").reshape(-1, IDENTITY_LANES)
+    return list_sums(hashed, paragraphs.offsets, np.uint32)
+
+
+def _phrases(words: Spans, paragraphs: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's phrases, as flat lists. No phrase spans two paragraphs."""
+    word_offsets = np.append(np.searchsorted(words.starts, paragraphs.starts), len(words.starts))
+    phrases, offsets = window_hashes(words.hashes(), word_offsets, PHRASE_WORDS)
+    return phrases, offsets[paragraphs.offsets]
+
+
+def _count_sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each list of hashes its lanes. In every row, 16 bits of a hash pick a lane and a sign."""
+    sketch = np.zeros((len(offsets) - 1, SKETCH_ROWS, SKETCH_WIDTH), np.int32)
+    first_cells = owners(offsets) * 2 * SKETCH_WIDTH
+    for row in range(SKETCH_ROWS):
+        picks = (hashes >> 16 * row).astype(np.uint16) % (2 * SKETCH_WIDTH)
+        cells = np.bincount(first_cells + picks, minlength=len(sketch) * 2 * SKETCH_WIDTH)
+        sketch[:, row] = (cells[1::2] - cells[::2]).reshape(-1, SKETCH_WIDTH)
+    return sketch.reshape(-1, SKETCH_ROWS * SKETCH_WIDTH).view(np.uint32)
 
 
 def _cosines(one: np.ndarray, other: np.ndarray) -> pa.Array:

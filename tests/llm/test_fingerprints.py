@@ -2,23 +2,38 @@
 
 import hashlib
 import struct
+from functools import reduce
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.llm.arrays import extend_hash, from_binaries
 from shelfspark.llm.fingerprints import delete, fingerprint, insert, likeness
+from shelfspark.llm.words import Spans, is_space
 from tests.llm.corpus import documents, odd_rows
 from tests.support import frame, in_order, rows_of
 
 
+def plain_phrases(line: str) -> list[int]:
+    """The hash of every three words in a row. A line with one or two is filled up with zeros."""
+    data, bounds = from_binaries(pa.array([line]))
+    words = list(Spans.runs(data, bounds, ~is_space(data)).hashes().reshape(-1, 1))
+    words += [0] * (3 - len(words)) if words else []
+    return [int(reduce(extend_hash, words[at : at + 3])[0]) for at in range(len(words) - 2)]
+
+
 def plain_fingerprint(text: str | None) -> bytes:
     lanes = [0] * 256
     for line in filter(None, (text or "").split("\n")):
-        hashed = struct.unpack("<20I", hashlib.shake_128(line.encode()).digest(80))
-        for lane, value in enumerate(hashed[:16]):
+        hashed = struct.unpack("<16I", hashlib.shake_128(line.encode()).digest(64))
+        for lane, value in enumerate(hashed):
             lanes[lane] += value
-        for row, pick in enumerate(hashed[16:]):
-            lanes[16 + 60 * row + pick // 2 % 60] += 1 if pick % 2 else -1
+        for phrase, row in product(plain_phrases(line), range(4)):
+            lane, sign = divmod((phrase >> 16 * row) % 2**16 % 120, 2)
+            lanes[16 + 60 * row + lane] += 1 if sign else -1
     return struct.pack("<256I", *(lane % 2**32 for lane in lanes))
 
 
@@ -58,3 +73,20 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     found = texts.select(likeness(fingerprint("one"), fingerprint("other")), "share").collect()
     for ours, share in found:
         assert 0 <= ours <= 1 and ours == pytest.approx(share, abs=0.15 * (share < 1))
+
+
+def test_likeness_sees_edits_inside_a_paragraph_and_weighs_paragraphs_by_length(spark):
+    def paragraph(first: int) -> str:
+        return " ".join(f"w{n}" for n in range(first, first + 400))
+
+    pairs = [(paragraph(0), paragraph(shift), 1 - shift / 400) for shift in (1, 100, 200, 400)]
+    pairs.append((f"{paragraph(0)}\na\nb\nc", f"{paragraph(0)}\nx\ny\nz", 0.99))
+    pairs.append((f"{paragraph(0)}\na\nb\nc", f"{paragraph(400)}\na\nb\nc", 0.01))
+    texts = frame(spark, pairs, "one string, other string, share double")
+    found = texts.select(likeness(fingerprint("one"), fingerprint("other")), "share").collect()
+    assert all(ours == pytest.approx(share, abs=0.15) for ours, share in found)
+
+
+@pytest.mark.parametrize("text", ["", "\n\n", " \n\t"])
+def test_a_batch_without_any_word(spark, text):
+    assert rows_of(spark.range(1).select(fingerprint(F.lit(text)))) == [(plain_fingerprint(text),)]
