@@ -2,7 +2,8 @@
 
 Besides a weight for each term, the machine learns what terms do together, such as an insult that
 is harmless unless a group of people is named too. A term is a run of letters and digits with A to
-Z in lower case, or the stem of a long one. Only its presence counts, anywhere in the text.
+Z in lower case, or the stem of a longer one, by which unseen forms of a word are recognised. Only
+its presence counts, anywhere in the text.
 """
 
 from dataclasses import dataclass, replace
@@ -23,7 +24,7 @@ from shelfspark.sinks.workspace import materialize
 
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_048
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 7)
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 # In a large sample even everyday words pass that test, and their many pairs would condemn any long

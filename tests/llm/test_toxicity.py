@@ -1,6 +1,7 @@
 """The factorization machine and the toxicity scores."""
 
 import random
+import string
 import zlib
 from itertools import combinations
 
@@ -63,6 +64,17 @@ def test_a_word_that_is_only_a_little_more_common_in_toxic_texts_is_ignored(spar
     assert len(ToxicityModel.fit(documents(spark, rows), labels).terms) == 1
 
 
+def test_an_unseen_form_of_a_short_insult_is_recognised(spark):
+    # The insult is made up for the test, and has another ending in every example.
+    chance = random.Random(5)
+    insults = [f"grob{''.join(chance.choices(string.ascii_lowercase, k=3))}" for _ in range(300)]
+    rows = [(n, f"{prose(chance, 30)} {insults[n] * (n % 10 == 0)}") for n in range(300)]
+    labels = frame(spark, [(n, int(n % 10 == 0)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    rude, polite = spark.range(1).select(*map(model.score, map(F.lit, ["grob0", "grow0"]))).first()
+    assert rude > 0.7 > 0.1 > polite
+
+
 def test_without_examples_every_text_is_undecided(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, [], LABELS))
     assert spark.range(1).select(model.score(F.lit("a"))).first()[0] == pytest.approx(0.5)
