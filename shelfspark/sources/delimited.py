@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfspark.functions.conditions import first_match
+from shelfspark.functions.conditions import all_of, first_match
 from shelfspark.functions.text import null_if_empty
 from shelfspark.sinks.exports import CSV_DIALECT
 from shelfspark.sinks.tables import publish_table
+from shelfspark.sources.records import whole_records
+
+MAX_TASK_BYTES = 256 * 2**20
 
 _MISSHAPEN = "_misshapen"
 
@@ -27,20 +30,31 @@ class Import:
 
 
 def import_delimited(
-    spark: SparkSession, path: str, schema: StructType, out_dir: str, line_end: str = "\n"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    out_dir: str,
+    line_end: str = "\n",
+    max_task_bytes: int = MAX_TASK_BYTES,
 ) -> Import:
     """Load text files with a header into ``out_dir``, setting unreadable rows aside.
 
     A header that differs from ``schema`` stops the load; a bad cell or a row of the wrong length
-    never does. Empty cells are null. Cells may hold line breaks, so each file is read by one
-    task, and a large export should come as many files.
+    never does. Empty cells are null. Cells may hold line breaks, for which Spark's reader needs a
+    whole file in one task. Files above ``max_task_bytes`` are therefore first cut into records in
+    parallel, at the cost of a shuffle.
     """
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _MISSHAPEN)])
+    is_large = F.col("_metadata.file_size") > max_task_bytes
     cells = (
         spark.read.schema(as_text)
         .options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
         .csv(path, columnNameOfCorruptRecord=_MISSHAPEN)
+        .where(~is_large)
     )
+    large = spark.read.text(path, lineSep=line_end).where(is_large)
+    if not large.isEmpty():
+        cells = cells.select(as_text.names).union(_cells(whole_records(large, line_end), as_text))
     stored = publish_table(_typed(cells, schema), out_dir, partition_by=["verdict"])
     is_readable = F.col("verdict") == "readable"
     return Import(
@@ -49,6 +63,18 @@ def import_delimited(
     )
 
 
+def _cells(records: DataFrame, as_text: StructType) -> DataFrame:
+    """Check each file's header, and parse the other records that are not empty."""
+    names = as_text.names[:-1]
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN}
+    parsed = F.inline(F.array(F.from_csv("record", as_text.toDDL(), options)))
+    named = all_of(F.lower(name).eqNullSafe(name.lower()) for name in names)
+    headers = records.where("is_first").select(parsed)
+    if not headers.where(~named | F.col(_MISSHAPEN).isNotNull()).isEmpty():
+        raise ValueError(f"a header does not conform to the columns {', '.join(names)}")
+    return records.where(~F.col("is_first") & (F.col("record") != "")).select(parsed)
+
+
 def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
     values = {field.name: null_if_empty(field.name).try_cast(field.dataType) for field in schema}
     unreadable = {name: (F.col(name) != "") & value.isNull() for name, value in values.items()}

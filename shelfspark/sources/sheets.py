@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.cells import split_cells
 from shelfspark.functions.conditions import all_of
-from shelfspark.operators.ordering import running_total
+from shelfspark.sources.records import mark_lines, number_records
 from shelfspark.sources.schemas import SCHEMAS
 
 LEDGER_FIRST_ROW = 3
@@ -17,27 +17,13 @@ LEDGER_CELLS = SCHEMAS["vendor_ledger"][1:]
 def read_sheet(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
     """Every row of a sheet, blank ones too, as ``row_no`` from 1 and an array of ``cells``.
 
-    A large file is read in parallel, by lines. A line begins a row if an even number of quotes
-    comes before it, so a line break inside a cell begins none. A quote that is never closed stops
-    the job. The files of a folder count as one, in the order of their names; ``per`` names the
-    partition columns of a folder that holds several sheets.
+    A large file is read in parallel, and a line break inside a quoted cell begins no row. A cell
+    that is never closed stops the job. The files of a folder count as one, in the order of their
+    names; ``per`` names the partition columns of a folder that holds several sheets.
     """
-    order = ["file", "block", "place"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        *per,
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    quotes = F.regexp_count("value", F.lit('"'))
-    counted = running_total(lines, per, order, quotes, "quotes_so_far", "all_quotes")
-    unclosed = F.when(F.col("all_quotes") % 2 == 1, F.raise_error(f"{path} has an unclosed quote"))
-    begins_row = unclosed.otherwise(1 - (F.col("quotes_so_far") - quotes) % 2)
-    numbered = running_total(counted, per, order, begins_row, "row_no", "all_rows")
-
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))["value"]
-    rows = numbered.groupBy(*per, "row_no").agg(F.array_join(in_order, "\n").alias("record"))
+    lines = mark_lines(spark.read.text(path, lineSep="\n"))
+    unclosed = F.when(F.col("unclosed"), F.raise_error(f"{path} has an unclosed quote"))
+    rows = number_records(lines.withColumn("begins", unclosed.otherwise(F.col("begins"))), [*per])
     cells = split_cells(F.regexp_replace("record", r"\r\z", ""))
     return rows.select(*per, "row_no", cells.alias("cells"))
 

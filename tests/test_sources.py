@@ -91,6 +91,46 @@ def test_an_unexpected_header_stops_the_load(spark, tmp_path, out_dir):
         import_delimited(spark, str(tmp_path / "list.csv"), SCHEMAS["isbn_probes"], out_dir)
 
 
+def test_a_large_file_is_loaded_in_blocks_with_the_same_result(spark, tmp_path):
+    special = 'a",\\\n\r #'
+    rows = [("".join(mix),) * 2 for size in (1, 2, 3) for mix in product(special, repeat=size)]
+    rows.append(("longer than several blocks", "looks,like a row\n" * 200))
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text/small.csv").write_text('first,last\n"sm\nall",file\n')
+    with open(tmp_path / "text/large.csv", "w", newline="") as file:
+        # Stray quotes and rows of the wrong length, spoiled on purpose.
+        file.write('\nFirst,last\n12" disc,stray\n\nshort\n"too\nlong",1,2\n')
+        csv.writer(file, lineterminator="\n").writerows(rows)
+        file.write('7" disc,stray')
+
+    def load(limit: int):
+        schema, text = StructType.fromDDL("first string, last string"), f"{tmp_path}/text"
+        return import_delimited(spark, text, schema, f"{tmp_path}/{limit}", max_task_bytes=limit)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1200"}):
+        in_blocks = load(100)
+    whole = load(10**6)
+    others = [('12" disc', "stray"), ('7" disc', "stray"), ("sm\nall", "file")]
+    assert rows_of(in_blocks.readable) == rows_of(whole.readable) == sorted(rows + others)
+    assert rows_of(in_blocks.quarantined) == rows_of(whole.quarantined)
+    assert rows_of(in_blocks.quarantined, "raw_text") == [('"too\nlong",1,2',), ("short",)]
+    assert len(in_blocks.readable.inputFiles()) > len(whole.readable.inputFiles())
+
+
+def test_an_unexpected_header_stops_the_load_of_a_large_file(spark, tmp_path, out_dir):
+    (tmp_path / "list.csv").write_text("raw_isbn,row_no\n1,2\n")
+    text, schema = str(tmp_path / "list.csv"), SCHEMAS["isbn_probes"]
+    with pytest.raises(ValueError, match="header does not conform"):
+        import_delimited(spark, text, schema, out_dir, max_task_bytes=0)
+    assert not Path(out_dir).exists()
+
+
+def test_a_quote_inside_a_plain_cell_joins_no_rows(spark, tmp_path):
+    (tmp_path / "list.txt").write_text('12" disc\n2\n7" disc\n')
+    found = rows_of(read_identifier_list(spark, str(tmp_path / "list.txt")))
+    assert found == [(1, '12" disc'), (2, "2"), (3, '7" disc')]
+
+
 def test_rows_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     odd = ["", 'two\n"lines"', "a,\r\n\nb\r", " back\\slash "]
     cells = [odd[number % 4] if number % 7 == 0 else f"{number:010d}" for number in range(1, 600)]
