@@ -44,6 +44,7 @@ _TEMPLATES = pa.schema(
         "host": pa.int64(),
         "article": pa.int64(),
         "fixed": pa.list_(pa.int64()),
+        "usual": pa.list_(pa.int64()),
         "menus": pa.list_(pa.int64()),
     }
 )
@@ -126,8 +127,8 @@ def _extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in pages.select(["text", *Template._fields]).to_pylist():
             tokens, blocks = tokenize(page["text"]), None
             if page["article"] is not None:
-                template = Template(page["article"], set(page["fixed"]), set(page["menus"]))
-                blocks = template.extract(tokens)
+                sets = (set(page[name]) for name in ("fixed", "usual", "menus"))
+                blocks = Template(page["article"], *sets).extract(tokens)
             by_template.append(blocks is not None)
             if blocks is None and (own := deduce_alone(tokens)):
                 blocks = own.extract(tokens)

@@ -11,6 +11,8 @@ from shelfspark.llm.pages.markup import END, TEXT, Token
 REGION_TAGS = frozenset({"article", "center", "div", "form", "main", "root", "section", "td"})
 MENU_LINK_SHARE = 0.8
 HEADLINE_BONUS = 3
+# Text inside the article can be layout only if this share of the pages with an article has it.
+LAYOUT_SHARE = 0.9
 
 
 @dataclass(slots=True)
@@ -36,10 +38,15 @@ class Role:
 
 
 class Template(NamedTuple):
-    """The ``article``'s element, the ``fixed`` texts of the layout and the slots of ``menus``."""
+    """The ``article``'s element, the ``fixed`` texts of the layout and the slots of ``menus``.
+
+    ``usual`` texts are in nearly all articles. They are layout, except on a page where they
+    outweigh the rest of the article: that page is one of many copies.
+    """
 
     article: int
     fixed: Collection[int]
+    usual: Collection[int]
     menus: Collection[int]
 
     def extract(self, tokens: Sequence[Token]) -> list[str] | None:
@@ -54,13 +61,15 @@ class Template(NamedTuple):
                     inside, found = kind != END, True
             elif not (element.furniture or key in self.fixed or element.path in self.menus):
                 if inside:
-                    blocks.append(text)
+                    blocks.append((key, text))
                     has_headline |= element.tag == "h1"
                 elif element.tag == "h1" and not found:
-                    headline = [text]
+                    headline = [(key, text)]
         if not found:
             return None
-        return blocks if has_headline else headline + blocks
+        blocks = blocks if has_headline else headline + blocks
+        is_copy = sum(len(text) if key in self.usual else -len(text) for key, text in blocks) > 0
+        return [text for key, text in blocks if is_copy or key not in self.usual]
 
 
 def page_roles(tokens: Iterable[Token]) -> dict[int, Role]:
@@ -133,6 +142,9 @@ def _find_article(
         single = role.occurrences == role.pages or role.kind == "article"
         return single and role.kind in REGION_TAGS and role.token in layout
 
+    def length(texts: Iterable[int]) -> int:
+        return sum(roles[text].chars for text in texts if not roles[text].furniture)
+
     elements = [role for role in roles.values() if role.kind not in (TEXT, END) and role.chars]
     slots = Counter({role.token: role.chars - role.link_chars for role in elements})
     for text in map(roles.get, fixed):
@@ -156,12 +168,18 @@ def _find_article(
 
     article = max(weights, key=merit)
     repeated = {text for text in fixed if any(role.token == article for role in lineage(text))}
-    if sum(roles[text].chars for text in repeated if not roles[text].furniture) > weights[article]:
+    # A class that some articles lack may be a group of copies, whose headline can stand outside.
+    pages = roles[article].pages
+    optional = {roles[text].vector for text in repeated if roles[text].pages < pages}
+    shared = {text for text in fixed if roles[text].vector in optional}
+    usual = {text for text in shared if roles[text].pages >= LAYOUT_SHARE * pages}
+    fixed = fixed - shared
+    if length(repeated & fixed) > weights[article] + length(repeated & (shared - usual)):
         # Pages that agree on most of their article are copies of it, not uses of a layout.
-        fixed = fixed - repeated
+        fixed, usual = fixed - repeated, set()
     menus = {
         role.token
         for role in elements
         if role.link_chars > MENU_LINK_SHARE * role.chars and role.kind != "h1"
     }
-    return Template(article, fixed, menus)
+    return Template(article, fixed, usual, menus)

@@ -21,6 +21,13 @@ def extract(spark, rows):
     return extract_articles(pages.withColumns(clashing))
 
 
+def assert_articles(spark, cases: list[tuple[str, str, list[str]]]):
+    """Each case is a host, a page and the blocks of its article."""
+    rows = [(n, f"http://{host}.example/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    expected = [(n, "\n\n".join(blocks)) for n, (_, _, blocks) in enumerate(cases)]
+    assert rows_of(extract(spark, rows), "page_id", "text") == in_order(expected)
+
+
 def anonymous_page(chance: random.Random, blocks: list[str]) -> str:
     """A layout in which no name tells the article from what surrounds it."""
     remarks = "".join(
@@ -97,6 +104,30 @@ def test_odd_pages_copies_and_classes_out_of_order(spark):
     assert found == in_order((id_, url, text) for id_, url, _, text in cases)
 
 
+@pytest.mark.parametrize(("copies", "words"), [(20, 60), (57, 2)])
+def test_copies_with_a_subheading_of_their_own_keep_their_article(spark, copies, words):
+    chance, cases = random.Random(7), []
+    layouts = {
+        "inside": "<article><h1>{}</h1>{}<p>{}<p>Thanks.</article>",
+        "before": "<h1>{}</h1><article>{}<p>{}<p>Thanks.</article>",
+    }
+    copied = ["T", "Intro", prose(chance, words)]
+    for host, layout in layouts.items():
+        page = layout.format(copied[0], '<h2 id="intro">Intro</h2>', copied[2])
+        cases += [(host, page, copied)] * copies
+        for _ in range(60 - copies):
+            title, body = prose(chance, 5), prose(chance, 90)
+            cases.append((host, layout.format(title, "", body), [title, body]))
+    assert_articles(spark, cases)
+
+
+def test_layout_inside_the_article_is_dropped_though_one_page_lacks_it(spark):
+    chance, plea = random.Random(8), "<div class=z>Tell your friends.</div>"
+    texts = [prose(chance, 40) for _ in range(20)]
+    pages = [f"<article><p>{text}{plea * (n > 0)}</article>" for n, text in enumerate(texts)]
+    assert_articles(spark, [("a", page, [text]) for page, text in zip(pages, texts, strict=True)])
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []).collect() == []
 
