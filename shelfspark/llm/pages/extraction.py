@@ -43,6 +43,7 @@ _TEMPLATES = pa.schema(
     {
         "host": pa.int64(),
         "article": pa.int64(),
+        "core": pa.int64(),
         "fixed": pa.list_(pa.int64()),
         "usual": pa.list_(pa.int64()),
         "menus": pa.list_(pa.int64()),
@@ -128,7 +129,7 @@ def _extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, blocks = tokenize(page["text"]), None
             if page["article"] is not None:
                 sets = (set(page[name]) for name in ("fixed", "usual", "menus"))
-                blocks = Template(page["article"], *sets).extract(tokens)
+                blocks = Template(page["article"], page["core"], *sets).extract(tokens)
             by_template.append(blocks is not None)
             if blocks is None and (own := deduce_alone(tokens)):
                 blocks = own.extract(tokens)

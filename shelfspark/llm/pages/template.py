@@ -41,24 +41,27 @@ class Template(NamedTuple):
     """The ``article``'s element, the ``fixed`` texts of the layout and the slots of ``menus``.
 
     ``usual`` texts are in nearly all articles. They are layout, except on a page where they
-    outweigh the rest of the article: that page is one of many copies.
+    outweigh the rest of the article: that page is one of many copies. A page fits the template
+    if it has the ``core``, the article's heaviest region.
     """
 
     article: int
+    core: int
     fixed: Collection[int]
     usual: Collection[int]
     menus: Collection[int]
 
     def extract(self, tokens: Sequence[Token]) -> list[str] | None:
-        """The article's text blocks in order, or None if the page lacks its element.
+        """The article's text blocks in order, or None if the page does not fit.
 
-        A headline that stands just before the element is part of the article.
+        A headline that stands just before the article's element is part of the article.
         """
         blocks, headline, inside, found, has_headline = [], [], False, False, False
         for key, kind, element, text, _ in tokens:
             if kind != TEXT:
                 if element.path == self.article:
-                    inside, found = kind != END, True
+                    inside = kind != END
+                found |= element.path == self.core
             elif not (element.furniture or key in self.fixed or element.path in self.menus):
                 if inside:
                     blocks.append((key, text))
@@ -127,16 +130,17 @@ def _nest_classes(roles: Mapping[int, Role]) -> set[int]:
 def _find_article(
     roles: Mapping[int, Role], layout: Collection[int], fixed: set[int]
 ) -> Template | None:
-    """Choose the region whose slots hold the most text outside links and furniture.
+    """Find the article around the region whose slots hold most text outside links and furniture.
 
     A region is an element of the layout that no page repeats, and a slot counts for the innermost
     one around it. A headline adds weight, and the tags ``article`` and ``main`` are believed.
     """
 
-    def lineage(token: int | None) -> Iterator[Role]:
-        while token in roles:
-            yield roles[token]
-            token = roles[token].parent
+    def within(element: int, tokens: Iterable[int]) -> set[int]:
+        return {token for token in tokens if element in _lineage(roles, token)}
+
+    def regions_around(token: int) -> list[Role]:
+        return list(filter(is_region, map(roles.get, _lineage(roles, token))))
 
     def is_region(role: Role) -> bool:
         single = role.occurrences == role.pages or role.kind == "article"
@@ -150,9 +154,10 @@ def _find_article(
     for text in map(roles.get, fixed):
         slots[text.parent] -= text.chars - text.link_chars
 
+    filled = [role for role in elements if slots[role.token] > 0 and not role.furniture]
     weights, with_headline = Counter(), set()
-    for slot in (role for role in elements if slots[role.token] > 0 and not role.furniture):
-        regions = list(filter(is_region, lineage(slot.token)))
+    for slot in filled:
+        regions = regions_around(slot.token)
         declared = [region for region in regions if region.kind == "article"]
         for region in (declared or regions)[:1]:
             weights[region.token] += slots[slot.token]
@@ -162,19 +167,27 @@ def _find_article(
         return None
 
     def merit(region: int) -> tuple:
-        in_main = any(role.kind == "main" for role in lineage(region))
+        in_main = any(roles[token].kind == "main" for token in _lineage(roles, region))
         weight = weights[region] * (HEADLINE_BONUS if region in with_headline else 1)
         return roles[region].kind == "article", in_main, weight, region
 
-    article = max(weights, key=merit)
-    repeated = {text for text in fixed if any(role.token == article for role in lineage(text))}
+    core = max(weights, key=merit)
+    trimmings = fixed | {role.token for role in elements if role.furniture}
+    article = _widen(roles, core, filled, trimmings)
+    repeated, parts = within(article, fixed), within(article, weights)
     # A class that some articles lack may be a group of copies, whose headline can stand outside.
-    pages = roles[article].pages
+    pages = roles[core].pages
     optional = {roles[text].vector for text in repeated if roles[text].pages < pages}
     shared = {text for text in fixed if roles[text].vector in optional}
     usual = {text for text in shared if roles[text].pages >= LAYOUT_SHARE * pages}
     fixed = fixed - shared
-    if length(repeated & fixed) > weights[article] + length(repeated & (shared - usual)):
+    titles = (text for text in repeated if roles[roles[text].parent].kind == "h1")
+    if parts & with_headline or not length(titles):
+        # Unless all pages have one headline, a region beside the core without a slot is layout.
+        inner = parts - set(_lineage(roles, core)[1:])
+        repeated = {text for part in inner for text in within(part, repeated)}
+    own = sum(weights[part] for part in parts) + length(within(article, shared - usual))
+    if length(repeated & fixed) > own:
         # Pages that agree on most of their article are copies of it, not uses of a layout.
         fixed, usual = fixed - repeated, set()
     menus = {
@@ -182,4 +195,45 @@ def _find_article(
         for role in elements
         if role.link_chars > MENU_LINK_SHARE * role.chars and role.kind != "h1"
     }
-    return Template(article, fixed, usual, menus)
+    return Template(article, core, fixed, usual, menus)
+
+
+def _widen(
+    roles: Mapping[int, Role], core: int, slots: Sequence[Role], trimmings: Collection[int]
+) -> int:
+    """The element that holds the region ``core`` and the other parts of its article.
+
+    That is an ``article`` or ``main`` if there is one. Otherwise it reaches from the core to the
+    nearest headline, or without a headline to every slot, and it holds all of a run of sections.
+    ``trimmings`` are the fixed texts and the furniture, by which the page's frame is known.
+    """
+    chain = _lineage(roles, core)
+    kinds = [roles[token].kind for token in chain]
+    if kinds[0] == "article":
+        return core
+    if "main" in kinds:
+        return chain[kinds.index("main")]
+    levels, top = {token: level for level, token in enumerate(chain)}, len(chain) - 1
+
+    def reach(token: int) -> int:
+        """How many levels above the core lies the first element that also holds ``token``."""
+        return next(levels[holder] for holder in _lineage(roles, token) if holder in levels)
+
+    headlines = [reach(slot.token) for slot in slots if slot.kind == "h1"]
+    others = [reach(slot.token) for slot in slots if slot.kind != "h1"]
+    level = max(min(headlines), min(others, default=top)) if headlines else max(others)
+    frame = max(*headlines, *others, *map(reach, trimmings)) if trimmings else top
+    if level == 0 and frame > 1:
+        # The headline may stand in a lead, whose siblings go on with the text.
+        level = 1
+    sections = (place + 1 for place, kind in enumerate(kinds) if kind == "section")
+    return chain[max([level, *sections])]
+
+
+def _lineage(roles: Mapping[int, Role], token: int | None) -> list[int]:
+    """A token and the elements around it, from the inside out."""
+    lineage = []
+    while token in roles:
+        lineage.append(token)
+        token = roles[token].parent
+    return lineage

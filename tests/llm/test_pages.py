@@ -128,6 +128,37 @@ def test_layout_inside_the_article_is_dropped_though_one_page_lacks_it(spark):
     assert_articles(spark, [("a", page, [text]) for page, text in zip(pages, texts, strict=True)])
 
 
+SPLIT_LAYOUTS = [
+    "<main><h1>{}</h1><div class=lead>{}</div><div class=ad>x</div><div class=body>{}</div></main>",
+    "<div><h1>{}</h1><div class=lead>{}</div><div class=body>{}</div><p class=comments>x</div>",
+    "<div><div class=lead><h1>{}</h1>{}</div><div class=body>{}</div><ul><li><a>x</a></ul></div>",
+    "<h1>{}</h1><div class=lead>{}</div><div class=body>{}</div>",
+    "<section id=one><h1>{}</h1>{}</section><section id=two>{}</section>",
+    "<div class=title>{}</div><div class=lead>{}</div><div class=body>{}</div>",
+]
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_a_page_alone_keeps_all_regions_of_its_article(layout):
+    blocks = ["T", "The lead.", "The longer body."]
+    tokens = tokenize(f"<nav>menu</nav>{layout.format(*blocks)}<footer>end</footer>")
+    assert deduce_alone(tokens).extract(tokens) == blocks
+
+
+def test_a_template_keeps_all_regions_of_the_article_and_none_of_the_layout(spark):
+    chance, cases = random.Random(9), []
+    top, end = "<div class=a>The Daily Test</div>", f"<div class=f>{'Small print. ' * 200}</div>"
+    for host, layout in enumerate(SPLIT_LAYOUTS):
+        for _ in range(10):
+            blocks = [prose(chance, words) for words in (5, 30, 60)]
+            cases.append((f"h{host}", top + layout.format(*blocks) + end, blocks))
+        cases.append((f"h{host}", "<p>Welcome<article>Other layout</article>", ["Other layout"]))
+    for n in range(10):
+        blocks = ["One headline", "One lead on all near copies.", str(n)]
+        cases.append(("copies", top + SPLIT_LAYOUTS[0].format(*blocks) + end, blocks))
+    assert_articles(spark, cases)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []).collect() == []
 
