@@ -23,13 +23,14 @@ from shelfspark.llm.words import Spans, between, is_letter
 from shelfspark.sinks.workspace import materialize
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 2_048
 STEM_BYTES = (4, 5, 7)
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 # In a large sample even everyday words pass that test, and their many pairs would condemn any long
 # text. So a term must also change the log odds of the label by this much.
 MIN_EFFECT = 1.0
+# Examples count as scored alike if their probabilities fall into the same of so many bands.
+SCORE_BANDS = 10
 
 _HASH_BITS = 31
 
@@ -47,14 +48,14 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
         training: Training = Training(),
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``label``), where 1 is toxic.
 
-        Spark counts every term of at most ``max_examples`` whole documents and keeps the
-        ``max_terms`` that say most about the label, so at most the product of the two bounds is
-        fetched for the fit. Without examples, every text scores 0.5.
+        Spark tests every term of at most ``max_examples`` whole documents, and the uses of all
+        that tell of the label are fetched for the fit. Terms that explain the machine's errors
+        then join them, and it is fitted again until there is no further one. Without examples,
+        every text scores 0.5.
         """
         examples = labelled_examples(docs, labels, max_examples)
         hashed = examples.withColumn("terms", map_texts(_term_sets, "text", "array<int>"))
@@ -63,11 +64,21 @@ class ToxicityModel:
         keys, toxic = outcomes["key"].to_numpy(), outcomes["label"].to_numpy()
 
         uses = examples.select("key", "label", F.explode("terms").alias("term"))
-        telling = _most_telling(uses, len(toxic), int(toxic.sum()), max_terms)
-        found = uses.join(F.broadcast(telling), "term").select("key", "term").toArrow()
-        terms, features = np.unique(found["term"].to_numpy(), return_inverse=True)
-        sets = _distinct_lists(np.searchsorted(keys, found["key"].to_numpy()), features, len(keys))
-        return cls(terms, FactorizationMachine.fit(*sets, toxic, len(terms), training))
+
+        def uses_of(chosen: DataFrame) -> pa.Table:
+            return uses.join(F.broadcast(chosen), "term").select("key", "term").toArrow()
+
+        found = uses_of(_telling_alone(uses, len(toxic), int(toxic.sum())))
+        while True:
+            terms, features = np.unique(found["term"].to_numpy(), return_inverse=True)
+            rows = np.searchsorted(keys, found["key"].to_numpy())
+            sets = _distinct_lists(rows, features, len(keys))
+            machine = FactorizationMachine.fit(*sets, toxic, len(terms), training)
+            telling = _telling_in_context(uses, keys, toxic, machine.probabilities(*sets))
+            further = pa.table({"term": np.setdiff1d(telling, terms)})
+            if not len(further):
+                return cls(terms, machine)
+            found = pa.concat_tables([found, uses_of(docs.sparkSession.createDataFrame(further))])
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a text is toxic. Null and blank texts get that of a harmless one."""
@@ -106,8 +117,8 @@ def _term_sets(texts: pa.Array) -> pa.Array:
     return as_lists(*_distinct_lists(*_terms(texts), len(texts)))
 
 
-def _most_telling(uses: DataFrame, examples: int, toxic: int, max_terms: int) -> DataFrame:
-    """The terms whose presence depends most on the label, by the G test."""
+def _telling_alone(uses: DataFrame, examples: int, toxic: int) -> DataFrame:
+    """The terms whose presence depends on the label, by the G test."""
 
     def log_likelihood(ones: Column, total: Column) -> Column:
         parts = (part * F.log(F.try_divide(part, total)) for part in (ones, total - ones))
@@ -120,6 +131,34 @@ def _most_telling(uses: DataFrame, examples: int, toxic: int, max_terms: int) ->
     apart = log_likelihood(ones, total) + log_likelihood(toxic - ones, examples - total)
     evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(examples)))
     effect = F.abs(log_odds(ones, total) - log_odds(toxic - ones, examples - total))
+    return _passing(uses, evidence, effect)
+
+
+def _telling_in_context(
+    uses: DataFrame, keys: np.ndarray, toxic: np.ndarray, scores: np.ndarray
+) -> np.ndarray:
+    """The terms that tell toxic from clean among examples with like ``scores``, by the score test.
+
+    The name of a group can be as common in clean texts as in toxic ones, and still decide among
+    those with an insult.
+    """
+    bands = (scores * SCORE_BANDS).astype(int)
+    expected = np.bincount(bands, toxic)[bands] / np.bincount(bands)[bands]
+    variances = expected * (1 - expected)
+    if not variances.any():
+        return np.empty(0, np.int32)
+    errors = pa.table({"key": keys, "error": toxic - expected, "variance": variances})
+    unsettled = uses.sparkSession.createDataFrame(errors.filter(variances > 0))
+
+    gradient, variance = F.sum("error"), F.sum("variance")
+    # The 1 is a prior, without which every rare word of a mislabelled text would pass.
+    curvature = 1 + variance * (1 - variance / float(variances.sum()))
+    evidence, effect = gradient * gradient / curvature, F.abs(gradient) / curvature
+    telling = _passing(uses.join(F.broadcast(unsettled), "key"), evidence, effect)
+    return telling.toArrow()["term"].to_numpy()
+
+
+def _passing(uses: DataFrame, evidence: Column, effect: Column) -> DataFrame:
     tested = uses.groupBy("term").agg(evidence.alias("evidence"), effect.alias("effect"))
     telling = tested.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("effect") >= MIN_EFFECT))
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term")
+    return telling.select("term")

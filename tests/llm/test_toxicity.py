@@ -75,6 +75,27 @@ def test_an_unseen_form_of_a_short_insult_is_recognised(spark):
     assert rude > 0.7 > 0.1 > polite
 
 
+def test_every_one_of_a_thousand_insults_is_learned(spark):
+    # The insults are random letters, made up for the test.
+    chance = random.Random(6)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(1000)]
+    rows = [(n, f"{n} {insults[n // 24] * (n % 4 == 0)}") for n in range(24_000)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert documents(spark, enumerate(insults)).where(model.score("text") < 0.7).count() == 0
+
+
+def test_a_group_named_as_often_in_clean_texts_counts_beside_an_insult(spark):
+    # The insult and the groups are made up for the test. Each group is in half of either class.
+    toxic, clean = ["vile zorks", "vile blens"], ["vile", "zorks", "blens", "zorks blens"]
+    texts = toxic + clean * 2
+    rows = [(n, f"{n} {texts[n % 10]}") for n in range(1000)]
+    labels = frame(spark, [(n, int(n % 10 < 2)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    scores = spark.range(1).select(*(model.score(F.lit(text)) for text in toxic + clean)).first()
+    assert min(scores[:2]) > 0.9 and max(scores[2:]) < 0.3
+
+
 def test_without_examples_every_text_is_undecided(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, [], LABELS))
     assert spark.range(1).select(model.score(F.lit("a"))).first()[0] == pytest.approx(0.5)
