@@ -1,6 +1,6 @@
 """Finding the values that fill much of a column, without shuffling the column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The sketches of all tasks are merged in this many groups before the last merge.
@@ -40,13 +40,23 @@ def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would fill more than half of an average shuffle partition by themselves.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_shares(rows: DataFrame, key: str) -> dict[object, float]:
+    """The keys that would fill more than half of an average shuffle partition, with their shares.
 
     They are found in a sample, so use them to choose a plan, never to decide a result. There are
     fewer than four for each shuffle partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = frequent_values(sample, key, one_in=min(2 * partitions, MAX_ONE_IN))
-    return [row[key] for row in frequent.where(F.col("estimate") >= HOT_KEY_MIN_SAMPLED).collect()]
+    one_in = min(2 * shuffle_partitions(rows.sparkSession), MAX_ONE_IN)
+    frequent = frequent_values(rows.select(key).sample(HOT_KEY_SAMPLE, seed=0), key, one_in)
+    hot = frequent.where(F.col("estimate") >= HOT_KEY_MIN_SAMPLED)
+    return {value: estimate / total for value, estimate, total in hot.collect()}
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys of ``hot_shares``, the hottest first."""
+    return list(hot_shares(rows, key))

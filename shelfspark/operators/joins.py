@@ -41,16 +41,16 @@ def attach(
     return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table, as read from files, for broadcast if their size proves it small.
-
-    Any other table is returned as it is, to be joined by a shuffle.
-    """
+def is_small(table: DataFrame) -> bool:
+    """Tell whether the size of the files that a table is read from proves it small."""
     files = table.inputFiles()
-    if not 0 < len(files) <= MAX_BROADCAST_FILES:
-        return table
-    size = sum(file_size(table.sparkSession, unquote(url)) for url in files)
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    sizes = (file_size(table.sparkSession, unquote(url)) for url in files)
+    return 0 < len(files) <= MAX_BROADCAST_FILES and sum(sizes) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``. Any other is joined by a shuffle."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def with_code(

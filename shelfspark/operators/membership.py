@@ -1,44 +1,64 @@
-"""A Bloom filter, to drop rows that cannot match before they are shuffled."""
+"""A Bloom filter, to drop rows that cannot match before they are shuffled, sorted or hashed."""
 
-from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import ColumnOrName
+from shelfspark.operators.salting import SaltedJoin
 
-MAX_WORDS = 2**20
+# A block is eight words of 64 bits, and a key sets one bit in each. At this load about 1% of the
+# absent keys pass.
+KEYS_PER_BLOCK = 48
+MAX_BROADCAST_BLOCKS = 2**20
 
-_WORD, _BITS, _PASSES = "_filter_word", "_filter_bits", "_filter_passes"
-_BITS_PER_KEY = 4
+_HASH, _BLOCK, _PASSES = "_filter_hash", "_filter_block", "_filter_passes"
+_BIT_IN_WORD = {
+    f"_filter_word{word}": f"shiftleft(1L, int(shiftrightunsigned({_HASH}, {6 * word}) & 63))"
+    for word in range(8)
+}
 
 
 class KeyFilter:
-    """Remembers the keys of a table in at most ``max_words`` words of 64 bits.
+    """Remembers the keys of a table in about eleven bits each.
 
-    That bound is what makes it safe to broadcast. Every remembered key passes, and up to about
-    five keys per word few others do. Beyond that more and more pass, which costs time only:
-    the caller must still join or group on the real key. Keys must agree in type.
+    The size follows an estimate of the distinct keys, so the share of strangers that pass is the
+    same at any scale. Every remembered key passes; the caller must still join or group on the real
+    key. Keys must agree in type, and the table is read twice.
+
+    Up to ``max_broadcast_blocks``, by default 64 MB or 50 million keys, the filter is broadcast
+    and rows are tested where they are read. A larger one stays partitioned by block, and the rows
+    take one shuffle to meet it, salted where a key is hot.
     """
 
-    def __init__(self, rows: DataFrame, *keys: ColumnOrName, max_words: int = MAX_WORDS):
-        self._max_words = max_words
-        word, bits = self._place(keys)
-        self._words = rows.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    def __init__(
+        self, rows: DataFrame, *keys: ColumnOrName, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS
+    ):
+        (estimate,) = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()
+        self.blocks = max(1, ceil(estimate / KEYS_PER_BLOCK))
+        self.is_partitioned = self.blocks > max_broadcast_blocks
+        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BIT_IN_WORD.items())
+        self._words = self._place(rows, keys).groupBy(_BLOCK).agg(*words)
 
     def mark(self, rows: DataFrame, flag: str, *keys: ColumnOrName) -> DataFrame:
         """Add the column ``flag``, which is false only for keys that are certainly absent."""
-        word, bits = self._place(keys)
-        joined = rows.join(F.broadcast(self._words), word == F.col(_WORD), "left")
-        passes = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
-        return joined.withColumn(flag, passes).drop(_WORD, _BITS)
+        placed = self._place(rows, keys)
+        if self.is_partitioned:
+            joined = SaltedJoin.sampled(placed, _BLOCK).attach(placed, self._words, "left")
+        else:
+            joined = placed.join(F.broadcast(self._words), _BLOCK, "left")
+        return joined.withColumn(flag, _all_bits_set()).drop(_HASH, _BLOCK, *_BIT_IN_WORD)
 
     def keep(self, rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
         """The rows whose keys may be present."""
         return self.mark(rows, _PASSES, *keys).where(_PASSES).drop(_PASSES)
 
-    def _place(self, keys: tuple[ColumnOrName, ...]) -> tuple[Column, Column]:
-        hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
-        picks = (F.shiftrightunsigned(hashed, 58 - 6 * pick) % 64 for pick in range(_BITS_PER_KEY))
-        bits = (F.call_function("shiftleft", one, pick.cast("int")) for pick in picks)
-        return F.pmod(hashed, self._max_words), reduce(Column.bitwiseOR, bits)
+    def _place(self, rows: DataFrame, keys: tuple[ColumnOrName, ...]) -> DataFrame:
+        hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+        return hashed.withColumn(_BLOCK, F.pmod(F.xxhash64(_HASH), self.blocks))
+
+
+def _all_bits_set() -> Column:
+    tests = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BIT_IN_WORD.items())
+    return F.expr(f"coalesce({tests}, false)")

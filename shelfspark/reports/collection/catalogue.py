@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import empty_text_as_null, has_text
-from shelfspark.operators.joins import attach, with_code
+from shelfspark.operators.joins import with_code
+from shelfspark.operators.salting import SaltedJoin
 from shelfspark.reports.circulation.events import CHECKOUT, is_type
 from shelfspark.sinks.tables import KeyedTable
 from shelfspark.sources.extract import Extract
@@ -57,9 +58,9 @@ def copy_details(tables: Extract, checkouts: DataFrame) -> DataFrame:
 
     A copy whose status, branch, location or media type is not listed drops out.
     """
-    codes = tables.code_lists
+    codes, by_title = tables.code_lists, SaltedJoin.between(tables.copies, tables.titles, "bid")
     rows = with_last_circ(tables.copies, checkouts)
-    rows = attach(rows, catalogue_titles(tables.titles), "bid")
+    rows = by_title.attach(rows, catalogue_titles(tables.titles))
     rows = with_code(rows, codes, "status", "status", status_name="name")
     rows = with_code(rows, codes, "branch", "branch", branch_name="abbrev")
     rows = with_code(rows, codes, "location", "location", location_name="name")

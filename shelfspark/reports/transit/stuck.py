@@ -9,8 +9,9 @@ from shelfspark.functions.amounts import money_total
 from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import within
 from shelfspark.functions.text import has_text, null_if_empty
-from shelfspark.operators.joins import attach, with_code
+from shelfspark.operators.joins import with_code
 from shelfspark.operators.ordering import latest_rows
+from shelfspark.operators.salting import SaltedJoin
 from shelfspark.reports.circulation.events import SCANS
 from shelfspark.reports.holds import supply
 from shelfspark.reports.holds.rules import HoldRules
@@ -44,18 +45,20 @@ def stuck_cases(tables: Extract, as_of: datetime, rules: TransitRules) -> DataFr
     Copies without a scan older than the limit drop out, as do those whose title, location,
     destination or owner is unknown.
     """
-    # Once written, the stuck copies have a known size: if they are few, the log is not shuffled.
-    stuck = materialize(
+    copies = (
         tables.copies.where(is_stuck(as_of, rules) & has_text("item"))
         .withColumn("for_hold", F.col("status") == rules.for_hold_status)
         .select("item", "for_hold", "bid", "cn", "price", "location", "branch", "owningbranch")
     )
-    cases = attach(
-        _with_destinations(stuck, tables.holds, rules),
+    titles = tables.titles.select("bid", "title")
+    # Once written, the stuck copies have a known size: if they are few, the log is not shuffled.
+    stuck = materialize(SaltedJoin.between(copies, titles, "bid").attach(copies, titles))
+    pickups = _pickups(tables.holds, rules)
+    by_pickups = SaltedJoin.between(pickups, stuck, "item")
+    cases = by_pickups.attach(
+        _with_destinations(stuck, pickups, by_pickups),
         _last_scans(stuck, tables.txlog, _cutoff(as_of, rules)),
-        "item",
     )
-    cases = attach(cases, tables.titles.select("bid", "title"), "bid")
     cases = with_code(cases, tables.code_lists, "location", "location", locname="name")
     cases = with_code(cases, tables.code_lists, "branch", "destination", transit_to="abbrev")
     cases = with_code(cases, tables.code_lists, "branch", "owningbranch", owning="abbrev")
@@ -126,16 +129,18 @@ def _cutoff(as_of: datetime, rules: TransitRules) -> datetime:
     return as_of - timedelta(days=rules.max_days)
 
 
-def _with_destinations(stuck: DataFrame, holds: DataFrame, rules: TransitRules) -> DataFrame:
-    """A copy travels home, or to the pickup branch (``renew``) of each hold record on it."""
-    pickups = (
-        holds.where((F.col("transcode") == rules.for_hold_status) & (F.col("renew") > 0))
-        .select("item", F.col("renew").alias("pickup"), null_if_empty("patronid").alias("patronid"))
-        .distinct()
-    )
+def _pickups(holds: DataFrame, rules: TransitRules) -> DataFrame:
+    """The hold records of copies on their way, whose ``renew`` is the ``pickup`` branch."""
+    travelling = holds.where((F.col("transcode") == rules.for_hold_status) & (F.col("renew") > 0))
+    patron = null_if_empty("patronid").alias("patronid")
+    return travelling.select("item", F.col("renew").alias("pickup"), patron)
+
+
+def _with_destinations(stuck: DataFrame, pickups: DataFrame, by_pickups: SaltedJoin) -> DataFrame:
+    """A copy travels home, or to the pickup branch of each hold record on it."""
     homebound = stuck.where(~F.col("for_hold"))
     return (
-        attach(pickups, stuck.where("for_hold"), "item")
+        by_pickups.attach(pickups.distinct(), stuck.where("for_hold"))
         .unionByName(homebound, allowMissingColumns=True)
         .withColumn("destination", F.coalesce("pickup", "branch"))
     )
@@ -147,7 +152,8 @@ def _last_scans(stuck: DataFrame, txlog: DataFrame, cutoff: datetime) -> DataFra
         F.col("transactiontype").isin(*SCANS) & within("systemtimestamp", end=cutoff)
     ).withColumn("desk", null_if_empty("envbranch_code"))
     last_per_desk = (
-        attach(scans, stuck.select("item", "for_hold"), "item")
+        SaltedJoin.between(scans, stuck, "item")
+        .attach(scans.select("item", "desk", "systemtimestamp"), stuck.select("item", "for_hold"))
         .where(~F.col("for_hold") | F.col("desk").isNotNull())
         .groupBy("item", "desk")
         .agg(F.max("systemtimestamp").alias("transit_date"))

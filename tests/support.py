@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,13 @@ SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
 }
+# Settings under which Spark itself does nothing about a hot key.
+NO_HELP = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
 
 
 def sample_folder(name: str) -> str:
@@ -52,6 +61,12 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produced."""
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows with the declared schema. Absent columns are null; times may be ISO text."""
     schema = to_arrow_schema(SCHEMAS[table])

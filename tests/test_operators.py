@@ -14,7 +14,7 @@ from shelfspark.operators.components import connected_components
 from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import attach, broadcast_if_small, with_code
 from shelfspark.operators.medians import exact_median
-from shelfspark.operators.membership import KeyFilter
+from shelfspark.operators.membership import KEYS_PER_BLOCK, MAX_BROADCAST_BLOCKS, KeyFilter
 from shelfspark.operators.ordering import (
     latest_rows,
     number_rows,
@@ -23,9 +23,10 @@ from shelfspark.operators.ordering import (
     top_rows,
 )
 from shelfspark.operators.prefixes import explode_prefixes
+from shelfspark.operators.salting import SaltedJoin
 from shelfspark.operators.timeline import first_event_after, with_next
 from shelfspark.sinks.workspace import materialize, session_settings
-from tests.support import executed_plan, frame, in_order, rows_of
+from tests.support import NO_HELP, executed_plan, frame, in_order, largest_task_share, rows_of
 
 MANY_SLICES = {
     "spark.sql.shuffle.partitions": "7",
@@ -52,12 +53,6 @@ def moments(chance: random.Random, count: int) -> list[tuple[int, datetime]]:
     ]
 
 
-def largest_task_share(result: DataFrame) -> float:
-    """The share of the rows that the busiest task of the last stage produced."""
-    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
-    return max(tasks.values()) / tasks.total()
-
-
 def test_one_key_that_fills_the_table_is_spread_over_tasks(spark):
     time = F.expr("TIMESTAMP_NTZ '2018-01-01' + make_dt_interval(0, id)").alias("time")
     rows = spark.range(8_000, numPartitions=4).select(F.lit("hot").alias("key"), time)
@@ -222,10 +217,44 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, chance):
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, ring)))
 
 
-@pytest.mark.parametrize(("max_words", "most_strangers"), [(1024, 50), (1, 10_000)])
-def test_a_key_filter_loses_no_key_however_full_it_is(spark, max_words, most_strangers):
-    numbers = spark.range(10_000)
-    keys = numbers.where(F.col("id") % 10 == 0)
-    kept = KeyFilter(keys, "id", max_words=max_words).keep(numbers, "id")
-    passed = {number for (number,) in kept.collect()}
-    assert set(range(0, 10_000, 10)) <= passed and len(passed) <= 1000 + most_strangers
+@pytest.mark.parametrize("keys", [0, 1, 1000, 300_000])
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BLOCKS, 0], ids=["broadcast", "partitioned"])
+def test_a_key_filter_passes_all_keys_and_few_strangers_at_any_size(spark, keys, limit):
+    repeated = spark.range(3 * keys).select((F.col("id") % keys).alias("id"))
+    key_filter = KeyFilter(repeated, "id", max_broadcast_blocks=limit)
+    assert key_filter.blocks == pytest.approx(keys / KEYS_PER_BLOCK, rel=0.2, abs=1)
+
+    with session_settings(spark, NO_HELP):
+        marked = key_filter.mark(spark.range(keys + 50_000), "passes", "id")
+        passed = dict(marked.where("passes").groupBy(F.col("id") < keys).count().collect())
+        assert ("Broadcast" in executed_plan(marked)) != key_filter.is_partitioned == (limit == 0)
+    assert passed.get(True, 0) == keys and passed.get(False, 0) < 0.03 * 50_000
+
+
+def test_a_partitioned_key_filter_spreads_a_hot_key(spark):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    key_filter = KeyFilter(spark.range(60_000), "id", max_broadcast_blocks=10)
+    with session_settings(spark, NO_HELP):
+        kept = key_filter.keep(rows, "key")
+        assert kept.count() == 60_000 and largest_task_share(kept) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_hot_keys_and_gives_the_plain_result(spark, how):
+    cold = "string(nullif(id % 500, 2))"
+    key = f"CASE id % 3 WHEN 0 THEN 'listed' WHEN 1 THEN 'unlisted' ELSE {cold} END"
+    rows = spark.range(30_000, numPartitions=4).selectExpr(f"{key} AS key", "id DIV 6 AS pair")
+    notes = [("listed", "first"), ("listed", "second"), (None, "none")]
+    notes += [(str(number), "cold") for number in range(0, 500, 2)]
+    per_key = frame(spark, notes, "key string, note string")
+    with session_settings(spark, NO_HELP):
+        plan = SaltedJoin.between(rows, per_key, "key")
+        salted, plain = plan.attach(rows, per_key, how), rows.join(per_key, "key", how)
+        assert plan.parts.keys() == {"listed", "unlisted"}
+        assert rows_of(salted) == rows_of(plain)
+        assert largest_task_share(salted) < 0.2 and largest_task_share(plain) > 0.4
+
+
+def test_a_join_that_will_be_broadcast_takes_no_sample(spark):
+    unreadable = spark.range(1).select(F.raise_error("sampled").cast("long").alias("id"))
+    assert SaltedJoin.between(unreadable, materialize(spark.range(10)), "id").parts == {}
