@@ -40,11 +40,6 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks into which the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows of these sizes into runs that exceed ``limit`` by less than their last row."""
     starts = np.flatnonzero(changes(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import as_binaries, offsets_of
 from shelfspark.llm.shard_files import read_arrays, write_arrays
-from shelfspark.llm.tasks import map_chunks, map_groups, ship_library, shuffle_partitions
+from shelfspark.llm.tasks import map_chunks, map_groups, ship_library
 from shelfspark.llm.tokens.library_encoder import encoder_for
 from shelfspark.llm.tokens.wavelet import WaveletMatrix
+from shelfspark.operators.frequent import shuffle_partitions
 from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import running_total, sort_evenly
 from shelfspark.sinks.workspace import exists, materialize, qualified
