@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.classifiers.quality import QualityModel
 from shelfspark.llm.classifiers.toxicity import ToxicityModel
+from shelfspark.llm.divergence.audit import audit_sources
 from shelfspark.llm.documents import in_fold
 from shelfspark.llm.duplicates.exact import exact_duplicates, text_digest
 from shelfspark.llm.duplicates.min_max import Resemblance
@@ -14,6 +15,8 @@ from shelfspark.llm.duplicates.near import near_duplicates
 from shelfspark.llm.mixing import plan_mix, repeating_weights
 from shelfspark.llm.ngrams.model import NgramModel
 from shelfspark.llm.ngrams.scoring import score_documents
+from shelfspark.llm.packing.sequences import TIERS, pack_documents, pieces_of
+from shelfspark.llm.packing.steps import balance_steps
 from shelfspark.llm.pages.extraction import extract_articles
 from shelfspark.llm.tokens.pieces import SentencePieces
 from shelfspark.llm.tokens.store import TokenStore
@@ -23,6 +26,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 END_OF_DOCUMENT = 1
+PACKED_END_OF_DOCUMENT = 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,6 +128,27 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs, text_sha256=text_digest("text"))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, devices: int = 8
+) -> DataFrame:
+    """Pack all documents for training, and report each piece's place, checksum, step and device."""
+    sequences = pack_documents(
+        read_table(spark, data_dir, "documents"),
+        tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+        PACKED_END_OF_DOCUMENT,
+    )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids")).select(columns)
+    steps = balance_steps(sequences, devices, device_tokens=max(TIERS))
+    scheduled = pieces.join(steps.hint("merge"), "sequence_id")
+    return scheduled.select(*columns, "context", "step", "device")
+
+
 def _held_out_of_toxicity() -> Column:
     return in_fold(1, 3)
 
