@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, extend or update from run to run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,14 @@ class StoredTable:
         writer = self._writer(rows, in_order=bool(self.order_by))
         return self._scan([self.versions.publish(writer)]).drop(VERSION)
 
+    def revise(self, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace the stored rows, if any, by a ``change`` of them; start again if overtaken."""
+        while True:
+            seen = self.versions.snapshot()
+            rows = change(self._combine(seen.folders) if seen.folders else None)
+            if folder := self.versions.publish_after(seen, self._writer(rows, bool(self.order_by))):
+                return self._scan([folder]).drop(VERSION)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, all of them or none."""
         self.versions.publish(self._writer(rows), "more")

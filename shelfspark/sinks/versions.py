@@ -4,12 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from shelfspark.sinks.workspace import exists, list_names
+from shelfspark.sinks.workspace import claim, create_once, exists, list_names
 
 VERSION = "version"
 FULL = "full"
 MERGED = "merged"
 
+_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a reader found: the ``folders`` to read, and the highest version ``number`` in use."""
+
+    folders: list[str]
+    number: int
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -18,18 +28,32 @@ class VersionedFolder:
     A version counts once Spark has put its ``_SUCCESS`` marker there, so readers never see
     half a write and a job may read the output that it is about to replace. The tag ``full``
     marks a version that supersedes all earlier ones, and ``merged`` one that supersedes those
-    since the last full or merged one. One writer at a time is assumed.
+    since the last full or merged one.
+
+    Writers claim their subfolder atomically, so two never share one. If overlapping writers build
+    on what they have read, all of them must use ``publish_after``.
     """
 
     spark: SparkSession
     path: str
 
     def publish(self, writer: DataFrameWriter, tag: str = FULL) -> str:
-        """Run ``writer`` into the next version and return that version's folder."""
-        number = max((_number(folder) for folder in self._folders()), default=0) + 1
-        folder = f"{self.path}/{VERSION}={number:08d}-{tag}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return folder
+        """Run ``writer`` into the next free version and return that version's folder."""
+        while True:
+            folder = self._after(_highest_number(self._folders()), tag)
+            if claim(self.spark, folder):
+                writer.options(**_WRITE_MARKER).mode("append").save(folder)
+                return folder
+
+    def publish_after(self, seen: Snapshot, writer: DataFrameWriter) -> str | None:
+        """Publish a full version directly after ``seen``; None if another writer got there first.
+
+        The version is written aside and claims its number when it is complete. Nobody holds a lock,
+        so a writer that stops or stalls keeps no other waiting.
+        """
+        folder = self._after(seen.number, FULL)
+        is_first = create_once(self.spark, folder, writer.options(**_WRITE_MARKER).save)
+        return folder if is_first else None
 
     def publish_batch(self, writer: DataFrameWriter, batch_id: int) -> str:
         """Publish a stream's batch, unless an attempt before a restart already did."""
@@ -42,16 +66,20 @@ class VersionedFolder:
         writer.format("noop").partitionBy([]).mode("append").save()
         return published
 
-    def current(self) -> list[str]:
-        """The folders to read, oldest first: those that no later version supersedes."""
-        live = []
-        for folder in reversed(self._folders()):
+    def snapshot(self) -> Snapshot:
+        """The versions as they are now."""
+        folders, live = self._folders(), []
+        for folder in reversed(folders):
             was_merged = live and tag_of(live[-1]) == MERGED and is_addition(folder)
             if not was_merged and self._is_complete(folder):
                 live.append(folder)
                 if tag_of(folder) == FULL:
                     break
-        return live[::-1]
+        return Snapshot(live[::-1], _highest_number(folders))
+
+    def current(self) -> list[str]:
+        """The folders to read, oldest first: those that no later version supersedes."""
+        return self.snapshot().folders
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, which a retention policy may remove."""
@@ -59,6 +87,9 @@ class VersionedFolder:
         earlier = (folder for folder in self._folders() if live and folder < live[-1])
         return [folder for folder in earlier if folder not in live]
 
+    def _after(self, number: int, tag: str) -> str:
+        return f"{self.path}/{VERSION}={number + 1:08d}-{tag}"
+
     def _folders(self) -> list[str]:
         names = list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{VERSION}=")]
@@ -77,5 +108,5 @@ def is_addition(folder: str) -> bool:
     return tag_of(folder) not in (FULL, MERGED)
 
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2].partition("-")[0])
+def _highest_number(folders: list[str]) -> int:
+    return max((int(name.rpartition("=")[2].partition("-")[0]) for name in folders), default=0)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,33 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def create_once(spark: SparkSession, folder: str, fill: Callable[[str], None]) -> bool:
+    """Make a folder appear with all its content in one step; false if someone else has made it.
+
+    ``fill`` writes at least one file into a hidden draft, which is then renamed. Of several writers
+    exactly one succeeds on any store that renames atomically, as a stream's checkpoint also needs.
+    """
+    name = f"_draft-{uuid.uuid4().hex}"
+    draft = f"{folder.rpartition('/')[0]}/{name}"
+    file_system, target = _locate(spark, folder)
+    # If the target exists, Hadoop moves the draft into it.
+    beside, inside = (_locate(spark, place)[1] for place in (draft, f"{folder}/{name}"))
+    try:
+        fill(draft)
+        moved = file_system.rename(beside, target)
+        if not moved and not file_system.exists(target):
+            raise OSError(f"cannot create {folder}")
+        return moved and not file_system.exists(inside)
+    finally:
+        file_system.delete(beside, True)
+        file_system.delete(inside, True)
+
+
+def claim(spark: SparkSession, folder: str) -> bool:
+    """Create a folder with nothing but a hidden marker; false if someone else has made it."""
+    return create_once(spark, folder, lambda draft: write_file(spark, f"{draft}/_CLAIMED", b""))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists on any file system that Spark can reach."""
     file_system, path = _locate(spark, location)

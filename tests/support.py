@@ -3,10 +3,12 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -67,6 +69,26 @@ def largest_task_share(result: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def shuffle_meter(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the result has the ``rows`` and ``bytes`` that its jobs have shuffled."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages_after(number: int) -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext() and (stage := stages.next()).stageId() > number:
+            yield stage
+
+    latest = next((stage.stageId() for stage in stages_after(-1)), -1)
+    shuffled = SimpleNamespace(rows=0, bytes=0)
+    yield shuffled
+    for stage in stages_after(latest):
+        shuffled.rows += stage.shuffleWriteRecords()
+        shuffled.bytes += stage.shuffleWriteBytes()
+
+
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows with the declared schema. Absent columns are null; times may be ISO text."""
     schema = to_arrow_schema(SCHEMAS[table])
@@ -82,6 +104,13 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def spoil_in_place(path: Path) -> None:
+    """Fill a file with zeros but keep its size and time, so that only opening it can tell."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_extract(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a complete extract, in which the tables not given are empty."""
     assert tables.keys() <= SCHEMAS.keys()

@@ -1,5 +1,7 @@
 """Stored tables and exports: reruns, interrupted writes and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.sinks import tables
 from shelfspark.sinks.exports import export_csv
 from shelfspark.sinks.tables import KeyedTable, StoredTable
-from shelfspark.sinks.workspace import materialize, shared_folder
+from shelfspark.sinks.workspace import claim, materialize, shared_folder
 from tests.support import frame, rows_of, written_text
 
 SCHEMA = "name string, amount int"
@@ -35,6 +37,26 @@ def test_a_failed_write_leaves_the_previous_content(spark, out_dir):
     assert len(table.versions.superseded()) == 2
 
 
+def test_simultaneous_writers_lose_nothing(spark, out_dir):
+    def add_one(stored):
+        first = frame(spark, [("a", 1)], SCHEMA)
+        return first if stored is None else stored.withColumn("amount", F.col("amount") + 1)
+
+    counter, journal = (StoredTable(spark, f"{out_dir}/{name}", SCHEMA) for name in "ab")
+    with ThreadPoolExecutor(6) as pool:
+        seen = list(pool.map(lambda _: counter.revise(add_one).first().amount, range(6)))
+        list(pool.map(lambda number: journal.append(frame(spark, [("a", number)], SCHEMA)), seen))
+    assert sorted(seen) == [1, 2, 3, 4, 5, 6] and rows_of(counter.read()) == [("a", 6)]
+    assert rows_of(journal.read()) == [("a", number) for number in range(1, 7)]
+
+
+def test_of_many_claims_on_a_folder_exactly_one_succeeds(spark, out_dir):
+    folders = [f"{out_dir}/{number // 8}" for number in range(160)]
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda folder: claim(spark, folder), folders))
+    assert sorted(compress(folders, won)) == sorted(set(folders))
+
+
 def test_files_without_a_success_marker_are_ignored(spark, out_dir):
     table = StoredTable(spark, out_dir, SCHEMA)
     table.append_batch(frame(spark, [("a", 1)], SCHEMA), 0)
