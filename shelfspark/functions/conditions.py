@@ -20,6 +20,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where some condition holds. They are joined as a balanced tree, so there may be many."""
+    conditions = list(conditions) or [F.lit(False)]
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+
 def not_null(*columns: ColumnOrName) -> Column:
     """True where none of the columns is null."""
     return all_of(as_column(column).isNotNull() for column in columns)

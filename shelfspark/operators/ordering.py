@@ -1,6 +1,7 @@
 """Sorts, ranks and running totals that cope with groups of any size."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+class RunningSum(NamedTuple):
+    """A ``value``, and the names for its sum up to each row and, if wanted, over the group."""
+
+    value: Column
+    running: str
+    total: str | None = None
+
+
 def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort into partitions of even size, however many rows tie.
 
@@ -50,37 +59,43 @@ def running_total(
     running: str,
     total: str,
 ) -> DataFrame:
-    """Add the sum of ``value`` up to each row as ``running``, and over its group as ``total``.
+    """Add the sum of ``value`` up to each row as ``running``, and over its group as ``total``."""
+    return running_totals(rows, keys, order, [RunningSum(value, running, total)])
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sums: Sequence[RunningSum]
+) -> DataFrame:
+    """Add several running sums along one order.
 
     A plain window would sort a whole group in one task. Here the rows are first cut into
     slices of even size along the sort order, so a hot group spans many slices. Each slice is
     summed on its own and then raised by the sum of the slices before it. Neither the keys nor
-    ``value`` may be null. Without keys, all rows are one group.
+    the values may be null. Without keys, all rows are one group.
     """
+    values = {f"_value{number}": wanted.value for number, wanted in enumerate(sums)}
     # Ties are broken as in ``sort_evenly``. Slice bounds come from a sample, and writing the
     # slices down fixes them for both uses below.
     sliced = materialize(
-        rows.withColumns({"_value": value, "_origin": F.spark_partition_id()})
+        rows.withColumns({**values, "_origin": F.spark_partition_id()})
         .repartitionByRange(*keys, *order, "_origin")
         .withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)})
         .drop("_origin")
     )
     keys = keys or ["_all"]
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    own, whole = {}, []
+    for name, (_, running, total) in zip(values, sums, strict=True):
+        own[running] = F.sum(name).over(in_slice.rowsBetween(*_UP_TO_HERE))
+        whole.append((F.col(running) + or_zero(f"{name}_before")).alias(running))
+        if total:
+            own[total] = F.sum(name).over(in_slice.rowsBetween(*_ALL_ROWS))
+            whole.append((F.col(total) + or_zero(f"{name}_elsewhere")).alias(total))
     # Each slice is a file and gets a task. Placed by hash, several would land in the same one.
-    own_sums = sliced.repartitionById(len(sliced.inputFiles()), "_slice").withColumns(
-        {
-            "_so_far": F.sum("_value").over(in_slice.rowsBetween(*_UP_TO_HERE)),
-            "_own_total": F.sum("_value").over(in_slice.rowsBetween(*_ALL_ROWS)),
-        }
-    )
+    own_sums = sliced.repartitionById(len(sliced.inputFiles()), "_slice").withColumns(own)
     # Only a slice's first and last group can go on elsewhere: at most two rows for each slice.
-    other_sums = F.broadcast(_sums_in_other_slices(sliced, keys))
-    return own_sums.join(other_sums, [*keys, "_slice"], "left").select(
-        *rows.columns,
-        (F.col("_so_far") + or_zero("_before")).alias(running),
-        (F.col("_own_total") + or_zero("_elsewhere")).alias(total),
-    )
+    other_sums = F.broadcast(_sums_in_other_slices(sliced, keys, list(values)))
+    return own_sums.join(other_sums, [*keys, "_slice"], "left").select(*rows.columns, *whole)
 
 
 def number_rows(
@@ -90,19 +105,18 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), number, "group_rows")
 
 
-def _sums_in_other_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sums_in_other_slices(sliced: DataFrame, keys: Sequence[str], values: list[str]) -> DataFrame:
     """For each part of a group that spans slices, the sums ``_before`` it and ``_elsewhere``."""
     group = Window.partitionBy(*keys).orderBy("_slice")
-    whole_group, own = group.rowsBetween(*_ALL_ROWS), F.col("_sum")
+    frames = {"before": group, "elsewhere": group.rowsBetween(*_ALL_ROWS)}
+    others = (
+        (F.sum(name).over(frame) - F.col(name)).alias(f"{name}_{part}")
+        for name in values
+        for part, frame in frames.items()
+    )
     return (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("_value").alias("_sum"))
-        .select(
-            *keys,
-            "_slice",
-            (F.sum(own).over(group) - own).alias("_before"),
-            (F.sum(own).over(whole_group) - own).alias("_elsewhere"),
-            F.count("*").over(whole_group).alias("_parts"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in values))
+        .select(*keys, "_slice", *others, F.count("*").over(frames["elsewhere"]).alias("_parts"))
         .where(F.col("_parts") > 1)
     )

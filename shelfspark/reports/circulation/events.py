@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import not_null
 from shelfspark.functions.dates import midnight, wall_clock, within
+from shelfspark.functions.days import DaySet
 from shelfspark.functions.text import has_text
 from shelfspark.sources.schemas import LOG_DAY
 
@@ -45,7 +46,7 @@ def during(txlog: DataFrame, start: date | None = None, end: date | None = None)
     """The log rows from ``start`` up to, not including, ``end``.
 
     Spark does not skip Parquet row groups by a wall-clock time, so a period saves reading only if
-    the log is partitioned by day.
+    the log is partitioned by day. For any other, see ``Extract.log_files_of``.
     """
     rows = txlog.where(within("systemtimestamp", start, end))
     if LOG_DAY not in txlog.columns:
@@ -53,11 +54,10 @@ def during(txlog: DataFrame, start: date | None = None, end: date | None = None)
     return rows.where(within(wall_clock(LOG_DAY), start and midnight(start), end))
 
 
-def on_days_of(txlog: DataFrame, days: DataFrame) -> DataFrame:
-    """The log rows of the dates in the one column of ``days``, whose number the calendar bounds."""
-    numbers = days.agg(F.collect_set(F.unix_date(*days.columns))).first()[0]
-    day = LOG_DAY if LOG_DAY in txlog.columns else F.to_date("systemtimestamp")
-    return txlog.where(F.unix_date(day).isin(numbers))
+def on_days(txlog: DataFrame, days: DaySet) -> DataFrame:
+    """The log rows of some days. A log that is partitioned by day is read for those alone."""
+    rows = txlog.where(days.covers("systemtimestamp"))
+    return rows.where(days.covers(wall_clock(LOG_DAY))) if LOG_DAY in txlog.columns else rows
 
 
 def desk_checkouts(txlog: DataFrame, rules: TrafficRules) -> DataFrame:

@@ -1,18 +1,34 @@
 """The history of distinct borrowers per date, hour and branch."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
+from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import wall_clock, within
+from shelfspark.functions.days import DaySet
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach
-from shelfspark.reports.circulation.events import during, on_days_of
-from shelfspark.sinks.tables import KeyedTable, StoredTable, publish_table
-from shelfspark.sinks.workspace import materialize
+from shelfspark.reports.circulation.events import during, on_days
+from shelfspark.sinks.tables import KeyedTable, publish_table
+from shelfspark.sinks.workspace import claim, list_names, materialize
 
 HOUR_KEY = ["circdate", "circhour", "branch"]
+HOURLY_COUNT = ["circdate", "circday", "circhour", "branch", "transactions"]
+
+_MARK = ["log_rows", "last_loaded_at"]
+
+
+class MissingDaysError(ValueError):
+    """The history was asked for ``days`` that no run has counted."""
+
+    def __init__(self, days: DaySet):
+        super().__init__(f"the borrower history lacks {days}; run catch_up_history")
+        self.days = days
 
 
 def with_hour_key(checkouts: DataFrame) -> DataFrame:
@@ -31,14 +47,7 @@ def hourly_borrowers(checkouts: DataFrame) -> DataFrame:
 
     An hour whose checkouts name no patron counts 0. ``circday`` runs from Sunday 1 to Saturday 7.
     """
-    return (
-        with_hour_key(checkouts)
-        .withColumn("patronid", null_if_empty("patronid"))
-        .groupBy(*HOUR_KEY)
-        .agg(F.count_distinct("patronid").alias("transactions"))
-        .withColumn("circday", F.dayofweek("circdate"))
-        .select("circdate", "circday", "circhour", "branch", "transactions")
-    )
+    return _with_calendar(_marked_counts(checkouts)).select(HOURLY_COUNT)
 
 
 def missed_daily_run() -> Column:
@@ -47,71 +56,187 @@ def missed_daily_run() -> Column:
 
 
 class BorrowerHistory:
-    """The stored hourly counts, in one folder per year of the counted day.
+    """The stored hourly counts, in one folder per year, and a record of the days that they cover.
+
+    A day without rows is a day without borrowers only if the history *holds* it. Every run notes
+    its span of days under ``held`` once its hours are stored, so a stopped run's days count as
+    missed and are simply counted again.
 
-    A rebuild, a daily run and a repair each write only the hours that they counted.
+    Every hour carries a load mark: how many log rows it was counted from, and when the last of them
+    arrived. The mark is written with the count. Where the log gives another mark, the hour is out
+    of date, in whatever order the rows were delivered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._held = spark, f"{path}/held"
         self._table = KeyedTable(
             spark,
             path,
-            "year int, circdate date, circday int, circhour int, branch int, transactions long",
+            "year int, circdate date, circday int, circhour int, branch int, transactions long, "
+            "log_rows long, last_loaded_at timestamp_ntz",
             key=["year", *HOUR_KEY],
             partition_by=["year"],
             order_by=["circdate", "branch", "circhour"],
         )
-        self._merges = StoredTable(spark, f"{path}/merged_until", "loaded_at timestamp_ntz")
 
     def is_new(self) -> bool:
         """Tell whether nothing has been stored yet."""
         return not self._table.versions.current()
 
+    def held(self) -> DaySet:
+        """The days that some run has counted completely, those without checkouts included."""
+        spans = (name.split("_until_") for name in list_names(self._spark, self._held))
+        days = (DaySet.between(*map(date.fromisoformat, span)) for span in spans if len(span) == 2)
+        return reduce(or_, days, DaySet())
+
+    def hold(self, days: DaySet) -> None:
+        """Note that all hours of these days are stored."""
+        for start, end in (days - self.held()).spans:
+            claim(self._spark, f"{self._held}/{start}_until_{end}")
+
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The stored hours that begin from ``start`` up to, not including, ``end``."""
-        years = F.col("year").between((start or date.min).year, (end or date.max).year)
-        begins = wall_clock("circdate") + F.make_dt_interval(hours=F.col("circhour"))
-        stored = self._table.read().where(F.col("transactions").isNotNull())
-        return stored.where(years & within(begins, start, end)) if start or end else stored
+        """Whatever hours are stored from ``start`` up to, not including, ``end``."""
+        return self._stored(start, end).drop(*_MARK)
+
+    def read_days(self, days: DaySet) -> DataFrame:
+        """The hours of these days. Raises ``MissingDaysError`` unless all of them are held."""
+        if missing := days - self.held():
+            raise MissingDaysError(missing)
+        return self._stored_on(days).select(HOURLY_COUNT)
+
+    def calendar(self, start: date, end: date) -> DataFrame:
+        """Each day of a period: whether it ``is_held``, its totals and its load mark."""
+        return _calendar(self._stored(start, end), start, end).select(
+            "circdate",
+            self.held().covers(wall_clock("circdate")).alias("is_held"),
+            "hourly_rows",
+            "transactions",
+            *_MARK,
+        )
 
     def upsert(self, counts: DataFrame) -> None:
-        """Store the given hours and keep all others. A null count withdraws an hour."""
-        self._table.upsert(_with_calendar(counts))
+        """Store the given hours and keep all others.
+
+        A null count withdraws an hour. One without a mark is counted again by the next repair.
+        """
+        types = {name: self._table.schema[name].dataType for name in _MARK}
+        blank = {name: F.lit(None).cast(types[name]) for name in types.keys() - counts.columns}
+        self._table.upsert(_with_calendar(counts).withColumns(blank))
 
     def store_period(
-        self, checkouts: DataFrame, start: date | None = None, end: date | None = None
+        self, checkouts: DataFrame, start: date, end: date, loaded_until: date | None = None
     ) -> None:
-        """Count a period afresh and put it in place of whatever was stored for that period."""
-        counts = hourly_borrowers(during(checkouts, start, end))
+        """Count a period afresh and put it in place of whatever was stored for that period.
+
+        With ``loaded_until``, the run sees only the rows that had arrived by then. It leaves the
+        hours that a later run has counted from more, so repeating an old run takes nothing back.
+        """
+        rows, is_newer = during(checkouts, start, end), F.lit(False)
+        if loaded_until:
+            rows = rows.where(F.col("loaded_at") <= wall_clock(loaded_until))
+            is_newer = F.col("last_loaded_at") > wall_clock(loaded_until)
         if self.is_new():
-            self._table.replace(_with_calendar(counts))
+            self._table.replace(_with_calendar(_marked_counts(rows)))
         else:
-            self.upsert(counts.join(self.read(start, end).select(HOUR_KEY), HOUR_KEY, "full"))
+            stored = self._stored(start, end).select(*HOUR_KEY, is_newer.alias("is_newer"))
+            hours = _marked_counts(rows).join(stored, HOUR_KEY, "full")
+            self.upsert(hours.where("is_newer IS NOT TRUE"))
+        self.hold(DaySet.between(start, end))
 
-    def merge_late(self, checkouts: DataFrame, report_folder: str) -> DataFrame:
-        """Recount the hours of the late rows loaded since the last merge; publish the corrections.
+    def merge_late(self, checkouts: DataFrame, days: DaySet, report_folder: str) -> DataFrame:
+        """Bring those of the days that are held up to date, and publish the corrections.
 
-        Distinct counts cannot be added to, so those hours are counted again, from the log of their
-        days alone. ``old_count`` is null for an hour that was not stored.
+        ``old_count`` is null for an hour that was not stored. An hour of which the log has nothing
+        stays as it is, since old parts of a log may have been archived.
         """
-        (merged_until,) = self._merges.read().agg(F.max("loaded_at")).first()
-        late = checkouts.where(missed_daily_run() & within("loaded_at", start=merged_until))
-        latest = F.max("loaded_at").alias("loaded_at")
-        hours = materialize(with_hour_key(late).groupBy(HOUR_KEY).agg(latest))
-
-        same_days = with_hour_key(on_days_of(checkouts, hours.select("circdate")))
-        recounted = hourly_borrowers(attach(same_days, hours, HOUR_KEY, "left_semi"))
-        stored = self.read().select(*HOUR_KEY, F.col("transactions").alias("old_count"))
-        changed = (
-            recounted.join(stored, HOUR_KEY, "left")
-            .select(*HOUR_KEY, "old_count", F.col("transactions").alias("new_count"))
-            .where(~F.col("new_count").eqNullSafe(F.col("old_count")))
-        )
-        corrections = publish_table(changed, report_folder)
-        self.upsert(corrections.withColumnRenamed("new_count", "transactions"))
-        self._merges.replace(hours.select("loaded_at").union(self._merges.read()).agg(latest))
+        recounted = self._recount(checkouts, days & self.held())
+        changed = recounted.where(~F.col("transactions").eqNullSafe(F.col("old_count")))
+        report = changed.select(*HOUR_KEY, "old_count", F.col("transactions").alias("new_count"))
+        corrections = publish_table(report, report_folder)
+        self.upsert(recounted)
         return corrections
 
+    def catch_up(
+        self, checkouts: DataFrame, start: date, end: date, report_folder: str
+    ) -> DataFrame:
+        """Count a period's missed days and repair the others; publish what each day was ``found``.
+
+        That is ``missed`` if no run had stored it, ``outdated`` if an hour was added or changed,
+        ``quiet`` if it has no checkouts, and ``current`` otherwise.
+        """
+        period = DaySet.between(start, end)
+        recounted = self._recount(checkouts, period)
+        old, new = F.col("old_count"), F.col("transactions")
+        changes = recounted.groupBy("circdate").agg(
+            F.count_if(old.isNull()).alias("added_rows"),
+            F.sum(new - or_zero(old)).alias("added"),
+            F.bool_or(~new.eqNullSafe(old)).alias("is_changed"),
+        )
+        rows = F.col("hourly_rows") + or_zero("added_rows")
+        findings = [(~F.col("is_held"), "missed"), (F.col("is_changed"), "outdated")]
+        days = self.calendar(start, end).join(changes, "circdate", "left")
+        report = days.select(
+            "circdate",
+            first_match([*findings, (rows == 0, "quiet")], "current").alias("found"),
+            F.when(F.col("is_held"), F.col("transactions")).alias("old_transactions"),
+            (F.col("transactions") + or_zero("added")).alias("new_transactions"),
+            rows.alias("hourly_rows"),
+        )
+        record = publish_table(report, report_folder)
+        self.upsert(recounted)
+        self.hold(period)
+        return record
+
+    def _recount(self, checkouts: DataFrame, days: DaySet) -> DataFrame:
+        """The hours whose mark differs from the log's, counted again, with their ``old_count``.
+
+        The marks take a scan but next to no shuffle. Distinct counts cannot be added to, so the
+        patrons of just those hours are then shuffled, from the log of their days alone.
+        """
+        marks = with_hour_key(on_days(checkouts, days)).groupBy(HOUR_KEY).agg(*_marks())
+        stored = self._stored_on(days).select(
+            *HOUR_KEY, F.col("transactions").alias("old_count"), F.struct(*_MARK).alias("old_mark")
+        )
+        differs = ~F.struct(*_MARK).eqNullSafe(F.col("old_mark"))
+        stale = marks.join(stored, HOUR_KEY, "left").where(differs).select(*HOUR_KEY, "old_count")
+        stale = materialize(stale)
+
+        (dates,) = stale.agg(F.collect_set("circdate")).first()
+        same_days = with_hour_key(on_days(checkouts, DaySet.of(dates)))
+        counts = _marked_counts(attach(same_days, stale, HOUR_KEY, "left_semi"))
+        return materialize(counts.join(stale, HOUR_KEY))
+
+    def _stored(self, start: date | None, end: date | None) -> DataFrame:
+        years = F.col("year").between((start or date.min).year, (end or date.max).year)
+        begins = wall_clock("circdate") + F.make_dt_interval(hours=F.col("circhour"))
+        stored = self._table.read().where(F.col("transactions").isNotNull())
+        return stored.where(years & within(begins, start, end)) if start or end else stored
+
+    def _stored_on(self, days: DaySet) -> DataFrame:
+        stored = self._stored(min(days.bounds, default=None), max(days.bounds, default=None))
+        return stored.where(days.covers(wall_clock("circdate")))
+
+
+def _marks() -> list[Column]:
+    return [F.count("*").alias("log_rows"), F.max("loaded_at").alias("last_loaded_at")]
+
+
+def _marked_counts(checkouts: DataFrame) -> DataFrame:
+    named = with_hour_key(checkouts).withColumn("patronid", null_if_empty("patronid"))
+    patrons = F.count_distinct("patronid").alias("transactions")
+    return named.groupBy(HOUR_KEY).agg(patrons, *_marks())
+
+
+def _calendar(hours: DataFrame, start: date, end: date) -> DataFrame:
+    numbers = hours.sparkSession.range(max(0, (end - start).days), numPartitions=1)
+    days = numbers.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("circdate"))
+    totals = hours.groupBy("circdate").agg(
+        F.count("*").alias("hourly_rows"),
+        *(F.sum(name).alias(name) for name in ("transactions", "log_rows")),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+    return days.join(totals, "circdate", "left").fillna(0)
+
 
 def _with_calendar(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"year": F.year("circdate"), "circday": F.dayofweek("circdate")})

@@ -1,7 +1,8 @@
 """Jobs about borrowing at the branches.
 
-``history_dir`` names a stored borrower history. A job that takes one reads it in place of the log,
-unless nothing has been stored there yet.
+``history_dir`` names a stored borrower history. A job that takes one reads the days that it holds
+from there, and counts all others from the log. With ``fill_gaps=False`` it refuses instead, and
+names the missing days. No day is ever taken as 0 because its run was missed.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import HISTORY_START, RUN_TIME
-from shelfspark.functions.dates import midnight, wall_clock
-from shelfspark.reports.circulation import borrowers, loans, patterns
-from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts, during
+from shelfspark.functions.dates import midnight
+from shelfspark.functions.days import DAY, DaySet
+from shelfspark.reports.circulation import borrowers, loans, occupancy, patterns
+from shelfspark.reports.circulation.events import TrafficRules, desk_checkouts, on_days
 from shelfspark.reports.circulation.history import (
     BorrowerHistory,
     hourly_borrowers,
     missed_daily_run,
 )
-from shelfspark.sinks.tables import publish_table
-from shelfspark.sinks.workspace import new_folder
+from shelfspark.reports.holds.rules import HoldRules
+from shelfspark.reports.holds.supply import is_holdable
+from shelfspark.sinks.tables import StoredTable, publish_table
+from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract, reads
 
-DAY = timedelta(days=1)
 # The daily runs around the last New Year, one of which was repeated.
 NEW_YEAR_RUNS = (date(2018, 12, 30), date(2019, 1, 1), date(2019, 1, 3), date(2019, 1, 1))
 
+_STAGE_MAP = "stage int, circhour int, circday int, transactions long, intensity double"
+
 
 @reads("txlog")
 def circ_trends(
@@ -44,7 +49,8 @@ def circ_trends(
     Whatever is stored for other days stays as it is.
     """
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends"))
-    history.store_period(_checkouts(spark, data_dir, rules), start, as_of)
+    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, as_of + DAY), out_dir)
+    history.store_period(checkouts, start, as_of)
     return history.read(start, as_of).drop("year")
 
 
@@ -59,9 +65,13 @@ def circ_trends_daily(
 ) -> DataFrame:
     """Store the day before each run date in the history, and return the whole history.
 
-    A day is stored completely or not at all, and a repeated run date changes nothing.
+    A day is stored completely or not at all, and a repeated run date changes nothing. The log is
+    read once, however many run dates there are.
     """
-    checkouts = _checkouts(spark, data_dir, rules)
+    days = DaySet.of(run_date - DAY for run_date in run_dates)
+    checkouts = _checkouts(spark, data_dir, rules, days, out_dir)
+    if len(run_dates) > 1:
+        checkouts = materialize(checkouts)
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends_daily"))
     for run_date in run_dates:
         history.store_period(checkouts, run_date - DAY, run_date)
@@ -79,14 +89,42 @@ def circ_history_late_merge(
 ) -> DataFrame:
     """Correct the history for rows that missed their daily run, and list the corrections.
 
-    Without a stored history, it is first built as the daily runs would have seen it.
+    Only the days that the history holds are corrected. Without a stored history, all days that have
+    ended are first stored as their daily runs would have seen them.
     """
-    checkouts = _checkouts(spark, data_dir, rules)
     folder = out_dir or new_folder(spark, "circ_history_late_merge")
     history = BorrowerHistory(spark, history_dir or f"{folder}/history")
-    if history.is_new():
-        history.store_period(checkouts.where(~missed_daily_run()))
-    return history.merge_late(checkouts, f"{folder}/corrections")
+    if not history.held():
+        checkouts = _checkouts(spark, data_dir, rules)
+        ends = F.min(F.to_date("systemtimestamp")), F.max(F.to_date("loaded_at"))
+        first_day, today = checkouts.agg(*ends).first()
+        if first_day:
+            history.store_period(checkouts.where(~missed_daily_run()), first_day, today)
+    held = history.held()
+    checkouts = _checkouts(spark, data_dir, rules, held, history_dir)
+    return history.merge_late(checkouts, held, f"{folder}/corrections")
+
+
+@reads("txlog")
+def catch_up_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    history_dir: str | None = None,
+    start: date = HISTORY_START,
+    as_of: datetime = RUN_TIME,
+    rules: TrafficRules = TrafficRules(),
+) -> DataFrame:
+    """Close every gap in the history from ``start`` to yesterday, and tell how each day was found.
+
+    Missed days are counted and outdated ones repaired. A repeated or stopped run loses and doubles
+    nothing.
+    """
+    folder, today = out_dir or new_folder(spark, "catch_up_history"), as_of.date()
+    history = BorrowerHistory(spark, history_dir or f"{folder}/history")
+    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, today), history_dir)
+    return history.catch_up(checkouts, start, today, f"{folder}/record")
 
 
 @reads("txlog")
@@ -107,27 +145,37 @@ def daily_heatmap_refresh(
 
     The rebuild and the daily runs see only the rows loaded by midnight of their run date. The
     maps cover the dates ``first`` to ``last``, by default all, and read the stored history alone.
+    A stage is finished once its map is stored, and a repeated run goes on from there.
     """
     folder, today = out_dir or new_folder(spark, "daily_heatmap"), as_of.date()
-    checkouts = during(_checkouts(spark, data_dir, rules), start, today)
-    history, maps = BorrowerHistory(spark, f"{folder}/history"), []
+    rebuild_date, shown = today - daily_runs * DAY, DaySet.between(first, last and last + DAY)
+    period, history = DaySet.between(start, today), BorrowerHistory(spark, f"{folder}/history")
+
+    def checkouts(days: DaySet) -> DataFrame:
+        return _checkouts(spark, data_dir, rules, days & period, out_dir and f"{folder}/history")
 
-    def run(run_date: date, since: date) -> None:
-        loaded = checkouts.where(F.col("loaded_at") <= wall_clock(run_date))
-        history.store_period(loaded, since, run_date)
+    def rebuild() -> None:
+        history.store_period(checkouts(period), start, rebuild_date, loaded_until=rebuild_date)
 
-    def draw() -> None:
-        hours = patterns.chosen_hours(history.read(), first or start, last or today, branch)
-        maps.append(patterns.heat_map(hours).select(F.lit(len(maps) + 1).alias("stage"), "*"))
+    def run_daily() -> None:
+        recent = materialize(checkouts(DaySet.between(rebuild_date)))
+        for day in (rebuild_date + number * DAY for number in range(daily_runs)):
+            history.store_period(recent, max(day, start), day + DAY, loaded_until=day + DAY)
 
-    run(today - daily_runs * DAY, start)
-    draw()
-    for days_ago in reversed(range(daily_runs)):
-        run(today - days_ago * DAY, today - (days_ago + 1) * DAY)
-    draw()
-    history.merge_late(checkouts, f"{folder}/corrections")
-    draw()
-    return publish_table(reduce(DataFrame.union, maps), f"{folder}/maps")
+    def repair() -> None:
+        history.merge_late(checkouts(period), period, f"{folder}/corrections")
+
+    run = "_".join(str(choice or "all").strip() for choice in (start, today, first, last, branch))
+    stages, maps = ((rebuild, rebuild_date), (run_daily, today), (repair, today)), []
+    for number, (work, stored_until) in enumerate(stages, 1):
+        table = StoredTable(spark, f"{folder}/maps/{run}/{number}_{stored_until}", _STAGE_MAP)
+        if not table.versions.current():
+            work()
+            hours = history.read_days(DaySet.between(start, stored_until) & shown)
+            cells = patterns.heat_map(patterns.of_branch(hours, branch))
+            table.replace(cells.withColumn("stage", F.lit(number)))
+        maps.append(table.read())
+    return reduce(DataFrame.union, maps)
 
 
 @reads("txlog")
@@ -136,6 +184,7 @@ def circ_heatmap(
     data_dir: str,
     *,
     history_dir: str | None = None,
+    fill_gaps: bool = True,
     first: date = date(2018, 1, 1),
     last: date = date(2018, 12, 31),
     branch: int | str | None = None,
@@ -145,10 +194,12 @@ def circ_heatmap(
 
     Without a stored history, the period's is built and stored first.
     """
-    counts = _stored(spark, history_dir, first, last + DAY)
-    if counts is None:
+    if history_dir:
+        days = DaySet.between(first, last + DAY)
+        counts = _counts(spark, data_dir, rules, days, history_dir, fill_gaps)
+    else:
         counts = circ_trends(spark, data_dir, start=first, as_of=midnight(last + DAY), rules=rules)
-    return patterns.heat_map(patterns.chosen_hours(counts, first, last, branch))
+    return patterns.heat_map(patterns.of_branch(counts, branch))
 
 
 @reads("txlog")
@@ -157,14 +208,16 @@ def hour_weekday_grid(
     data_dir: str,
     *,
     history_dir: str | None = None,
+    fill_gaps: bool = True,
     first: date = date(2018, 6, 1),
     last: date = date(2018, 8, 31),
     branch: int | str | None = 3,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Lay out a period's borrower counts as hours by weekdays. A blank branch means all."""
-    counts = _counts(spark, data_dir, history_dir, rules, first, last + DAY)
-    return patterns.hour_weekday_grid(patterns.chosen_hours(counts, first, last, branch))
+    days = DaySet.between(first, last + DAY)
+    counts = _counts(spark, data_dir, rules, days, history_dir, fill_gaps)
+    return patterns.hour_weekday_grid(patterns.of_branch(counts, branch))
 
 
 @reads("txlog")
@@ -173,11 +226,12 @@ def branch_heat_intensity(
     data_dir: str,
     *,
     history_dir: str | None = None,
+    fill_gaps: bool = True,
     midpoint: float = 0.75,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Score each branch's own heat map from 0 to 1, with 0.5 at the ``midpoint`` percentile."""
-    counts = _counts(spark, data_dir, history_dir, rules)
+    counts = _counts(spark, data_dir, rules, DaySet.between(), history_dir, fill_gaps)
     return patterns.heat_map(counts, per=["branch"], midpoint=midpoint)
 
 
@@ -187,11 +241,13 @@ def branch_peak_hours(
     data_dir: str,
     *,
     history_dir: str | None = None,
+    fill_gaps: bool = True,
     places: int = 5,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Name each branch's busiest hours of the week, for staffing."""
-    return patterns.peak_hours(_counts(spark, data_dir, history_dir, rules), places)
+    counts = _counts(spark, data_dir, rules, DaySet.between(), history_dir, fill_gaps)
+    return patterns.peak_hours(counts, places)
 
 
 @reads("txlog")
@@ -200,13 +256,14 @@ def circ_weekly_change(
     data_dir: str,
     *,
     history_dir: str | None = None,
+    fill_gaps: bool = True,
     first_day: date = HISTORY_START,
     weeks: int = 53,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Follow each branch's traffic week by week, quiet weeks included."""
-    end = first_day + timedelta(weeks=weeks)
-    counts = _counts(spark, data_dir, history_dir, rules, first_day, end)
+    days = DaySet.between(first_day, first_day + timedelta(weeks=weeks))
+    counts = _counts(spark, data_dir, rules, days, history_dir, fill_gaps)
     return patterns.weekly_change(counts, first_day, weeks)
 
 
@@ -216,6 +273,23 @@ def loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_history(Extract(spark, data_dir).txlog)
 
 
+@reads("txlog", "copies")
+def spare_copies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = HISTORY_START,
+    as_of: datetime = RUN_TIME,
+    rules: HoldRules = HoldRules(),
+) -> DataFrame:
+    """Show how many copies of each title were never needed, and for how long none was left.
+
+    Only holdable copies count, and only the time from ``start`` up to the run time.
+    """
+    tables = Extract(spark, data_dir)
+    return occupancy.peak_use(tables.txlog, tables.copies.where(is_holdable(rules)), start, as_of)
+
+
 @reads("txlog", "copies", "titles")
 def top_titles_by_branch(
     spark: SparkSession, data_dir: str, *, places: int = 10, rules: TrafficRules = TrafficRules()
@@ -248,19 +322,35 @@ def approx_branch_overlap(
     return borrowers.branch_overlap(_checkouts(spark, data_dir, rules))
 
 
-def _checkouts(spark: SparkSession, data_dir: str, rules: TrafficRules) -> DataFrame:
-    return desk_checkouts(Extract(spark, data_dir).txlog, rules)
-
-
-def _stored(spark: SparkSession, history_dir: str | None, *period: date) -> DataFrame | None:
-    history = history_dir and BorrowerHistory(spark, history_dir)
-    return history.read(*period) if history and not history.is_new() else None
+def _checkouts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: TrafficRules,
+    days: DaySet = DaySet.between(),
+    history_dir: str | None = None,
+) -> DataFrame:
+    """The desk checkouts of some days. A lasting history keeps an index of the log's files."""
+    tables = Extract(spark, data_dir)
+    log = tables.log_files_of(days, f"{history_dir}/log_index") if history_dir else tables.txlog
+    return on_days(desk_checkouts(log, rules), days).drop("item", "envbranch_code")
 
 
 def _counts(
-    spark: SparkSession, data_dir: str, history_dir: str | None, rules: TrafficRules, *period: date
+    spark: SparkSession,
+    data_dir: str,
+    rules: TrafficRules,
+    days: DaySet,
+    history_dir: str | None,
+    fill_gaps: bool,
 ) -> DataFrame:
-    stored = _stored(spark, history_dir, *period)
-    if stored is not None:
+    """The hourly counts of the days. Without the log, "all days" run from first held to last."""
+    if not history_dir:
+        return hourly_borrowers(_checkouts(spark, data_dir, rules, days))
+    history = BorrowerHistory(spark, history_dir)
+    held = history.held()
+    if not fill_gaps:
+        return history.read_days(held.hull() if held and days == DaySet.between() else days)
+    stored, gaps = history.read_days(days & held), days - held
+    if not gaps:
         return stored
-    return hourly_borrowers(during(_checkouts(spark, data_dir, rules), *period))
+    return stored.union(hourly_borrowers(_checkouts(spark, data_dir, rules, gaps, history_dir)))

@@ -1,6 +1,6 @@
 """Individual loans, and the titles that are borrowed most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import first_match
@@ -13,19 +13,25 @@ from shelfspark.reports.circulation.events import CHECKOUT, is_type, movements
 from shelfspark.reports.collection.catalogue import catalogue_titles
 
 
+def with_next_movement(txlog: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each copy's distinct checkouts, with the movement that ends each one as ``next``.
+
+    ``next.lent`` tells another checkout from a scan. A scan beats a checkout at the same time.
+    """
+    moves = movements(txlog).withColumn("lent", is_type(CHECKOUT))
+    return with_next(moves, "item", "systemtimestamp", ["lent"], **aggregates).where("lent")
+
+
 def loan_history(txlog: DataFrame) -> DataFrame:
     """One row per checkout, ended by the copy's next movement.
 
     The ``outcome`` is ``returned`` if that movement is a scan, ``no_checkin`` if it is another
-    checkout, and ``open`` if there is none. A scan beats a checkout at the same time.
+    checkout, and ``open`` if there is none.
     """
-    moves = movements(txlog).withColumn("lent", is_type(CHECKOUT))
-    patron = F.min(null_if_empty("patronid"))
     returned = ~F.col("next.lent")
     outcome = first_match([(returned, "returned"), (~returned, "no_checkin")], "open")
     return (
-        with_next(moves, "item", "systemtimestamp", ["lent"], patronid=patron)
-        .where("lent")
+        with_next_movement(txlog, patronid=F.min(null_if_empty("patronid")))
         .select(
             "item",
             F.col("systemtimestamp").alias("out_at"),

@@ -19,11 +19,10 @@ HOURS_PER_DAY = 24
 HOURS_PER_WEEK = HOURS_PER_DAY * len(WEEKDAYS)
 
 
-def chosen_hours(counts: DataFrame, first: date, last: date, branch: int | str | None) -> DataFrame:
-    """The hourly counts from ``first`` to ``last`` inclusive. A blank branch means all."""
-    chosen = counts.where(F.col("circdate").between(first, last))
+def of_branch(counts: DataFrame, branch: int | str | None) -> DataFrame:
+    """The hourly counts of one branch. A blank branch means all."""
     is_blank = branch is None or not str(branch).strip()
-    return chosen if is_blank else chosen.where(F.col("branch") == int(branch))
+    return counts if is_blank else counts.where(F.col("branch") == int(branch))
 
 
 def heat_map(

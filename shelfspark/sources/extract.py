@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.days import DaySet
 from shelfspark.sinks.workspace import exists
 from shelfspark.sources.event_store import EventStore
-from shelfspark.sources.schemas import SCHEMAS, SchemaError, conform
+from shelfspark.sources.log_index import LogIndex
+from shelfspark.sources.schemas import LOG_DAY, SCHEMAS, SchemaError, conform
 
 EVENT_STORE = "event_store"
 
@@ -33,6 +35,7 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self._spark = spark
         self._folder = folder
+        self._given = given
         self._tables = {name: conform(rows, name) for name, rows in given.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -46,6 +49,18 @@ class Extract:
             self._tables[name] = conform(self._open(name), name)
         return self._tables[name]
 
+    def log_files_of(self, days: DaySet, index_dir: str) -> DataFrame:
+        """The log without the files that have no row of these days.
+
+        A log that is partitioned by day, or is one file, gains nothing from that and comes whole.
+        Any other gets a ``LogIndex`` in ``index_dir``.
+        """
+        log = self.txlog
+        if "txlog" in self._given or LOG_DAY in log.columns or len(log.inputFiles()) < 2:
+            return log
+        index = LogIndex(self._spark, f"{self._folder}/txlog.parquet", index_dir)
+        return conform(index.files_of(days), "txlog")
+
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` now, rather than midway through a run, if a table is unfit."""
         for name in names:

@@ -99,6 +99,37 @@ EXAMPLES = [
         [(1, 3, 2, 0), (2, 1, 1, 1)],
         {"places": 2},
     ),
+    Example(
+        "spare_copies",
+        {
+            "copies": copies(
+                "item bid creationdate",
+                ("a", 1, None),
+                ("b", 1, ago(8)),
+                ("c", 1, ago(-1)),
+                ("d", 2, ago(1)),
+                ("e", 2, ago(400)),
+                ("f", 3, ago(5)),
+            ),
+            # Title 1: a is the only copy for two days, and comes back just as b goes out.
+            # Title 2: e has been out since before the start, and d is lent before its creation.
+            "txlog": log(
+                "item transactiontype systemtimestamp",
+                ("a", "CH", ago(10)),
+                ("a", "DC", ago(6)),
+                ("b", "CH", ago(6)),
+                ("c", "CH", ago(0)),
+                ("e", "CH", ago(380)),
+                ("d", "CH", ago(4)),
+                ("d", "CH", ago(3)),
+                ("d", "DC", ago(2.5)),
+                ("f", "CH", ago(380)),
+                ("f", "DC", ago(371)),
+            ),
+        },
+        "bid items peak_out peak_at spare all_out_days",
+        [(1, 3, 1, ago(10), 2, 2.0), (2, 2, 2, ago(4), 0, 368.5), (3, 1, 0, None, 1, 0.0)],
+    ),
     Example(
         "copy_status_mismatches",
         {

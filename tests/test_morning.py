@@ -130,12 +130,14 @@ def test_periods_and_the_fund_year_follow_the_run_time():
     assert option("predict_copy_demand", "cutoff", datetime(2020, 1, 6)) == date(2019, 9, 30)
 
 
-def test_the_pattern_jobs_read_what_the_daily_job_stored(run_command, extract, out_dir):
-    lent = {"transactiontype": "CH", "envbranch": 3, "patronid": "p"}
-    times = ("2019-01-06 09:00", "2019-01-05 10:00")
-    data = extract(txlog=[{**lent, "systemtimestamp": time} for time in times])
-    run_command(data, "circ_trends_daily", "branch_peak_hours")
-    assert pq.read_table(f"{out_dir}/branch_peak_hours")["circhour"].to_pylist() == [9]
+def test_the_pattern_jobs_read_the_stored_days_and_count_the_rest(run_command, extract, out_dir):
+    def log(*times: str) -> str:
+        lent = {"transactiontype": "CH", "envbranch": 3, "patronid": "p"}
+        return extract(txlog=[{**lent, "systemtimestamp": f"2019-01-{time}"} for time in times])
+
+    run_command(log("06 09:00", "05 10:00"), "circ_trends_daily")
+    run_command(log("06 23:00", "05 10:00"), "branch_peak_hours")
+    assert sorted(pq.read_table(f"{out_dir}/branch_peak_hours")["circhour"].to_pylist()) == [9, 10]
 
 
 def test_settings_change_only_what_the_file_names():
