@@ -8,6 +8,9 @@ from shelfspark.functions.conditions import ColumnOrName, as_column
 
 MONEY = DecimalType(18, 2)
 
+_GROUPED = r"\A-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
+_GROUPED_FORMAT = "MI9,999,999,999,999,999.999999"
+
 
 def or_zero(column: ColumnOrName) -> Column:
     """The number, or 0 in place of null."""
@@ -27,3 +30,22 @@ def dollars(cents: ColumnOrName) -> Column:
 def dollar_text(cents: ColumnOrName) -> Column:
     """Cents as printed in a letter, like ``$1250.00``."""
     return F.concat(F.lit("$"), dollars(cents).cast("string"))
+
+
+def accounting_text(amount: ColumnOrName) -> Column:
+    """An amount as a budget sheet shows it: ``$1,250.00``, or ``(40.00)`` if it is negative."""
+    digits = F.format_number(F.abs(amount), 2)
+    in_brackets = F.concat(F.lit("("), digits, F.lit(")"))
+    return F.when(as_column(amount) < 0, in_brackets).otherwise(F.concat(F.lit("$"), digits))
+
+
+def read_amount(text: ColumnOrName) -> Column:
+    """The value of a cell like ``1250``, ``$1,250.00``, ``-$40`` or ``(40.00)``; else null.
+
+    A lone dash is the accountant's 0. Commas must group thousands, so ``1,25`` is not guessed at.
+    """
+    bare = F.regexp_replace(text, r"\A\h*([-(]?)\h*\$?\h*(.*?)\h*\z", "$1$2")
+    signed = F.regexp_replace(bare, r"\A\((.+)\)\z", "-$1")
+    grouped = F.try_to_number(signed, F.lit(_GROUPED_FORMAT))
+    special = F.when(signed == "-", 0).when(signed.rlike(_GROUPED), grouped)
+    return F.coalesce(signed.try_cast(MONEY), special.try_cast(MONEY))

@@ -1,4 +1,7 @@
-"""Records of delimited text as spreadsheets write them: commas, and quotes that are doubled."""
+"""Records of delimited text as spreadsheets write them: commas, and quotes that are doubled.
+
+Only a quote at the start of a cell opens it, so ``12" disc`` is plain text.
+"""
 
 from collections.abc import Iterable
 
@@ -8,26 +11,45 @@ from pyspark.sql import functions as F
 from shelfspark.functions.conditions import ColumnOrName, as_column
 from shelfspark.functions.text import null_if_empty
 
-_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+OPEN_CELL = r'"(?:[^"]++|"")*+'
+QUOTED_CELL = rf'{OPEN_CELL}"'
+SOUND_CELL = rf'(?:{QUOTED_CELL}|(?!")[^,]*+)'
+
+_NEXT_CELL = rf",({QUOTED_CELL}(?=,|\z)|[^,]*)"
 
 
 def join_cells(cells: Iterable[ColumnOrName]) -> Column:
     """One record. Null is an empty cell, and a cell is quoted only where it must be."""
+    return F.concat_ws(",", *(_written(as_column(cell).cast("string")) for cell in cells))
 
-    def written(cell: ColumnOrName) -> Column:
-        text = F.coalesce(as_column(cell).cast("string"), F.lit(""))
-        doubled = F.replace(text, F.lit('"'), F.lit('""'))
-        return F.regexp_replace(doubled, r'(?s)\A[^",\r\n]*+.+', '"$0"')
 
-    return F.concat_ws(",", *map(written, cells))
+def join_array(cells: ColumnOrName) -> Column:
+    """Like ``join_cells``, for an array of texts."""
+    return F.array_join(F.transform(cells, _written), ",")
 
 
 def split_cells(record: ColumnOrName) -> Column:
-    """The array of a record's cells. An empty cell is null; all other text is unchanged."""
+    """The array of a record's cells. An empty cell is null; all other text is unchanged.
+
+    A cell that begins with a stray quote ends at the next comma.
+    """
 
     def read(cell: Column) -> Column:
         quoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = cell.startswith('"') & cell.endswith('"')
+        is_quoted = cell.startswith('"') & cell.rlike(rf"\A{QUOTED_CELL}\z")
         return null_if_empty(F.when(is_quoted, quoted).otherwise(cell))
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1), read)
+    text = as_column(record)
+    scanned = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_CELL), 1)
+    return F.transform(F.when(text.contains('"'), scanned).otherwise(F.split(text, ",")), read)
+
+
+def has_stray_quote(record: ColumnOrName) -> Column:
+    """True if a cell opens with a quote that is not closed just before the cell's end."""
+    text = as_column(record)
+    return text.contains('"') & ~text.rlike(rf"\A(?:{SOUND_CELL},)*+{SOUND_CELL}\z")
+
+
+def _written(cell: Column) -> Column:
+    doubled = F.replace(F.coalesce(cell, F.lit("")), F.lit('"'), F.lit('""'))
+    return F.regexp_replace(doubled, r'(?s)\A[^",\r\n]*+.+', '"$0"')

@@ -12,11 +12,12 @@ from shelfspark.functions.dates import month_of
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.supply import holds_per_title
 from shelfspark.reports.vendors import ledger, spending, value
-from shelfspark.reports.vendors.sheet import LedgerSheet
+from shelfspark.reports.vendors.sheet import LedgerSheet, as_grid
 from shelfspark.reports.vendors.spending import VendorRules
-from shelfspark.sinks.workspace import new_folder
+from shelfspark.sinks.tables import publish_table
+from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract, reads
-from shelfspark.sources.sheets import read_ledger_sheet
+from shelfspark.sources.sheets import ledger_rows, read_ledger_sheet, read_sheet
 
 
 @reads("order_lines", "code_lists")
@@ -92,15 +93,16 @@ def refresh_ledger(
 ) -> DataFrame:
     """Merge current vendor totals into the ledger and store it as a new, dated version.
 
-    An idle vendor keeps the figures of the last refresh. ``ledger_sheet`` names a spreadsheet
-    export to use in place of the ledger table. ``<out_dir>/sheet`` gets the result in that form.
+    An idle vendor keeps the figures of the last refresh, and refreshes may overlap.
+    ``ledger_sheet`` names a spreadsheet export to use in place of the ledger table.
+    ``<out_dir>/sheet`` gets the result in that form.
     """
     tables = Extract(spark, data_dir)
     rows = read_ledger_sheet(spark, ledger_sheet) if ledger_sheet else tables.vendor_ledger
     folder = out_dir or new_folder(spark, "vendor_ledger")
     stored = ledger.store_refreshed(rows, _family_totals(tables, fund_prefix, rules), as_of, folder)
     if out_dir:
-        LedgerSheet(spark, f"{out_dir}/sheet").write(stored, as_of)
+        _export_latest(spark, out_dir)
     return stored
 
 
@@ -110,21 +112,29 @@ def refresh_ledger_sheet(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    ledger_sheet: str | None = None,
     as_of: datetime = RUN_TIME,
     fund_prefix: str = FUND_YEAR,
     rules: VendorRules = VendorRules(),
 ) -> DataFrame:
-    """Refresh a ledger that lives as a sheet in ``out_dir``, and return it as read back.
+    """Refresh a ledger that lives as a shared sheet in ``out_dir``, and return it as read back.
 
-    Each run starts from the latest sheet, so idle vendors keep their latest figures. Only the
-    first starts from the ledger table.
+    Each run starts from the latest sheet, even if runs overlap, and keeps its currency formats and
+    formulas. Only the first starts from the export ``ledger_sheet``, or else the ledger table.
+    ``<out_dir>/changes`` lists the amounts that each version changed.
     """
     tables = Extract(spark, data_dir)
     sheet = LedgerSheet(spark, out_dir or new_folder(spark, "ledger_sheet"))
-    latest = sheet.read()
-    rows = tables.vendor_ledger if latest is None else latest
-    sheet.write(ledger.refreshed(rows, _family_totals(tables, fund_prefix, rules), as_of), as_of)
-    return sheet.read()
+    if not (seen := sheet.snapshot()).folders:
+        grid = read_sheet(spark, ledger_sheet) if ledger_sheet else as_grid(tables.vendor_ledger)
+        # A malformed export is refused here, before it becomes the sheet that all runs start from.
+        ledger_rows(grid).write.format("noop").mode("append").save()
+        sheet.write(grid, seen)
+    totals = materialize(_family_totals(tables, fund_prefix, rules))
+    revision = sheet.refresh(sheet.open(), totals, as_of)
+    if out_dir:
+        publish_table(revision.changes(), f"{out_dir}/changes/{revision.after.snapshot.number}")
+    return revision.after.ledger()
 
 
 @reads("order_lines", "titles", "copies", "txlog")
@@ -175,6 +185,16 @@ def vendor_monthly_spending(
     return ledger.spending_against_budget(monthly, tables.vendor_ledger)
 
 
+def _export_latest(spark: SparkSession, folder: str) -> None:
+    """Write the stored ledger as a sheet, so that the last sheet shows the last refresh."""
+    sheet = LedgerSheet(spark, f"{folder}/sheet")
+    while True:
+        seen, latest = sheet.snapshot(), ledger.stored_ledger(spark, folder).read()
+        (stamp,) = latest.agg(F.max("updated_on")).first()
+        if sheet.write(as_grid(latest, stamp), seen):
+            return
+
+
 def _family_totals(tables: Extract, fund_prefix: str, rules: VendorRules) -> DataFrame:
     lines = spending.lines_of_funds(tables.order_lines, fund_prefix)
     return spending.family_totals(lines, tables.code_lists, rules)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.amounts import MONEY, money_total, or_zero
@@ -10,8 +10,7 @@ from shelfspark.functions.conditions import first_match
 from shelfspark.functions.text import has_text
 from shelfspark.sinks.tables import StoredTable
 from shelfspark.sources.schemas import SCHEMAS
-
-BUDGET_COLUMNS = ("amount_1", "amount_2", "amount_3", "amount_4")
+from shelfspark.sources.sheets import BUDGET_AMOUNTS
 
 
 def date_stamp(run_date: date) -> str:
@@ -39,17 +38,27 @@ def refreshed(ledger: DataFrame, totals: DataFrame, run_date: date) -> DataFrame
     )
 
 
+def stored_ledger(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that refreshes keep in ``folder``."""
+    schema = f"{SCHEMAS['vendor_ledger'].toDDL()}, updated_on string, from_orders boolean"
+    return StoredTable(spark, folder, schema, order_by=["row_no"])
+
+
 def store_refreshed(ledger: DataFrame, totals: DataFrame, run_date: date, folder: str) -> DataFrame:
     """Refresh the ledger into a new version of ``folder`` and return it as stored.
 
-    A vendor without current totals keeps those that an earlier refresh stored.
+    A vendor without current totals keeps those that an earlier refresh stored, even one that
+    finished while this one was running.
     """
-    schema = f"{SCHEMAS['vendor_ledger'].toDDL()}, updated_on string, from_orders boolean"
-    table = StoredTable(ledger.sparkSession, folder, schema, order_by=["row_no"])
-    if table.versions.current():
-        earlier = table.read().where("from_orders").select(totals.columns).distinct()
-        totals = totals.unionByName(earlier.join(totals, "vendor", "left_anti"))
-    return table.replace(refreshed(ledger, totals, run_date)).drop("from_orders")
+
+    def on_top_of(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return refreshed(ledger, totals, run_date)
+        earlier = stored.where("from_orders").select(totals.columns).distinct()
+        idle = earlier.join(totals, "vendor", "left_anti")
+        return refreshed(ledger, totals.unionByName(idle), run_date)
+
+    return stored_ledger(ledger.sparkSession, folder).revise(on_top_of).drop("from_orders")
 
 
 def budgets(ledger: DataFrame) -> DataFrame:
@@ -94,4 +103,4 @@ def spending_against_budget(monthly_totals: DataFrame, ledger: DataFrame) -> Dat
 
 
 def _budget() -> Column:
-    return sum(or_zero(name) for name in BUDGET_COLUMNS)
+    return sum(or_zero(name) for name in BUDGET_AMOUNTS)

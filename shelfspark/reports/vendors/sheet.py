@@ -1,20 +1,33 @@
-"""The ledger as the sheet that staff keep: two heading rows, then nine columns."""
+"""The ledger as the sheet that staff keep: two heading rows, then nine columns.
+
+Anyone who opens the sheet may start a refresh, so refreshes overlap. None takes a lock. Each one
+writes on top of exactly the version that it has read, and starts again if another was faster.
+"""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.cells import join_cells
-from shelfspark.reports.vendors.ledger import date_stamp
-from shelfspark.sinks.exports import export_text
-from shelfspark.sinks.versions import VersionedFolder
+from shelfspark.functions.amounts import accounting_text
+from shelfspark.functions.cells import join_array
+from shelfspark.operators.ordering import number_rows
+from shelfspark.reports.vendors.ledger import date_stamp, refreshed
+from shelfspark.sinks.versions import Snapshot, VersionedFolder
 from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.literals import literal_rows
-from shelfspark.sources.sheets import LEDGER_CELLS, ledger_rows, read_sheet
+from shelfspark.sources.sheets import (
+    LEDGER_AMOUNTS,
+    LEDGER_CELLS,
+    LEDGER_FIRST_ROW,
+    balance_formula,
+    ledger_cell,
+    ledger_rows,
+    read_sheet,
+)
 
-# The cells of row 1 that come before the date stamp, and those of row 2.
+# The cells of a new sheet's row 1 that come before the date stamp, and those of its row 2.
 TITLE = ("Vendor ledger", "", "", "Updated")
 HEADINGS = (
     "Vendor",
@@ -24,31 +37,129 @@ HEADINGS = (
     "Balance",
     "Encumbered",
 )
+REFRESHED_CELLS = ("spent", "balance", "encumbered")
+
+
+@dataclass(frozen=True)
+class SheetStyle:
+    """Whether amounts are written like ``$1,250.00``, and balances as formulas."""
+
+    currency: bool = False
+    formulas: bool = False
+
+    def cell(self, name: str) -> Column:
+        """The text for one of the ledger's columns in the row ``row_no``."""
+        if self.formulas and name == "balance":
+            return balance_formula()
+        if self.currency and name in LEDGER_AMOUNTS:
+            return accounting_text(name)
+        return F.col(name).cast("string")
 
 
 @dataclass(frozen=True)
+class SheetVersion:
+    """A sheet as someone opened it: the ``grid`` of its texts, its date stamp and its style."""
+
+    snapshot: Snapshot
+    grid: DataFrame
+    stamp: str | None
+    style: SheetStyle
+
+    def ledger(self) -> DataFrame:
+        """The rows by value, with the stamp as ``updated_on``."""
+        return ledger_rows(self.grid).withColumn("updated_on", F.lit(self.stamp).cast("string"))
+
+
+@dataclass(frozen=True)
+class Revision:
+    """A finished refresh: the sheet that it replaced, and the one that it wrote as read back."""
+
+    before: SheetVersion
+    after: SheetVersion
+
+    def changes(self) -> DataFrame:
+        """Each ``sheet_row`` and ``field`` whose value has changed, with the row's balance cell.
+
+        Null differs from 0, and formatting makes no difference.
+        """
+
+        def change(name: str) -> Column:
+            values = F.col("old")[name].alias("old_value"), F.col(name).alias("new_value")
+            return F.struct(F.lit(name).alias("field"), "vendor", *values)
+
+        old = self.before.ledger().select("row_no", F.struct(*REFRESHED_CELLS).alias("old"))
+        formulas = self.after.grid.select("row_no", ledger_cell("balance").alias("formula"))
+        rows = self.after.ledger().join(old, "row_no").join(formulas, "row_no")
+        fields = F.inline(F.array(*map(change, REFRESHED_CELLS)))
+        listed = rows.select(F.col("row_no").alias("sheet_row"), fields, "formula")
+        return listed.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 class LedgerSheet:
     """The versions of the sheet in a folder. A write that stops leaves the last one current."""
 
-    spark: SparkSession
-    folder: str
-
-    def write(self, ledger: DataFrame, run_date: date | None = None) -> None:
-        """Write the rows in their order from row 3 on, with the date in row 1, column 5."""
-        top = [(*TITLE, run_date and date_stamp(run_date)), HEADINGS]
-        headings = [
-            {"part": 0, "row_no": number, "value": join_cells(map(F.lit, cells))}
-            for number, cells in enumerate(top)
-        ]
-        rows = ledger.select(F.lit(1), "row_no", join_cells(LEDGER_CELLS.names))
-        records = literal_rows(self.spark, headings).union(rows).orderBy("part", "row_no")
-        export_text(records.select("value"), self.folder)
-
-    def read(self) -> DataFrame | None:
-        """The latest sheet's rows with its stamp as ``updated_on``; None before the first."""
-        versions = VersionedFolder(self.spark, self.folder).current()
-        if not versions:
-            return None
-        sheet = materialize(read_sheet(self.spark, versions[-1]))
-        (stamp,) = sheet.where(F.col("row_no") == 1).select(F.get("cells", len(TITLE))).first()
-        return ledger_rows(sheet).withColumn("updated_on", F.lit(stamp).cast("string"))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._versions = spark, VersionedFolder(spark, folder)
+
+    def snapshot(self) -> Snapshot:
+        """The versions as they are now, for ``write`` to build on."""
+        return self._versions.snapshot()
+
+    def open(self) -> SheetVersion | None:
+        """The latest sheet; None before the first."""
+        snapshot = self.snapshot()
+        return self._load(snapshot) if snapshot.folders else None
+
+    def write(self, grid: DataFrame, seen: Snapshot) -> Snapshot | None:
+        """Write rows of ``cells`` as the version after ``seen``; None if there already is one."""
+        records = grid.orderBy("row_no").select(join_array("cells"))
+        folder = self._versions.publish_after(seen, records.write.format("text"))
+        return Snapshot([folder], seen.number + 1) if folder else None
+
+    def refresh(self, opened: SheetVersion, totals: DataFrame, run_date: date) -> Revision:
+        """Merge vendor ``totals`` into the sheet, or into whatever has been written since.
+
+        Only the stamp and the ``REFRESHED_CELLS`` are written anew, in the sheet's own style. The
+        headings and all other cells stay as they were typed.
+        """
+        while True:
+            if written := self.write(_refreshed_grid(opened, totals, run_date), opened.snapshot):
+                return Revision(opened, self._load(written))
+            opened = self.open()
+
+    def _load(self, snapshot: Snapshot) -> SheetVersion:
+        grid = materialize(read_sheet(self._spark, snapshot.folders[-1]))
+        balance, is_data = ledger_cell("balance"), F.col("row_no") >= LEDGER_FIRST_ROW
+        amounts = (ledger_cell(name) for name in LEDGER_AMOUNTS if name != "balance")
+        stamp, currency, formulas = grid.agg(
+            F.max(F.when(F.col("row_no") == 1, F.get("cells", len(TITLE)))),
+            F.bool_or(is_data & F.concat_ws("", *amounts).rlike("[$(]")),
+            F.bool_or(is_data & F.trim(balance).startswith("=")),
+        ).first()
+        return SheetVersion(snapshot, grid, stamp, SheetStyle(bool(currency), bool(formulas)))
+
+
+def as_grid(
+    ledger: DataFrame, stamp: str | None = None, style: SheetStyle = SheetStyle()
+) -> DataFrame:
+    """A new sheet: the ledger's rows in their order from row 3 on, and the stamp in row 1."""
+    top = [(*TITLE, stamp or ""), HEADINGS]
+    headings = [{"row_no": number, "cells": list(cells)} for number, cells in enumerate(top, 1)]
+    rows = number_rows(ledger, [], ["row_no"], "number")
+    rows = rows.withColumn("row_no", F.col("number") + len(top))
+    cells = F.array(*map(style.cell, LEDGER_CELLS))
+    return literal_rows(ledger.sparkSession, headings).union(rows.select("row_no", cells))
+
+
+def _refreshed_grid(sheet: SheetVersion, totals: DataFrame, run_date: date) -> DataFrame:
+    values = refreshed(ledger_rows(sheet.grid), totals, run_date).select("row_no", *REFRESHED_CELLS)
+    data = (sheet.style.cell(n) if n in REFRESHED_CELLS else ledger_cell(n) for n in LEDGER_CELLS)
+    before_stamp = (F.get("cells", place) for place in range(len(TITLE)))
+    after_stamp = F.slice("cells", len(TITLE) + 2, F.size("cells"))
+    title = F.concat(F.array(*before_stamp, F.lit(date_stamp(run_date))), after_stamp)
+    cells = (
+        F.when(F.col("row_no") >= LEDGER_FIRST_ROW, F.array(*data))
+        .when(F.col("row_no") == 1, title)
+        .otherwise(F.col("cells"))
+    )
+    return sheet.grid.join(values, "row_no", "left").select("row_no", cells.alias("cells"))

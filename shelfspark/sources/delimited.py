@@ -4,25 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfspark.functions.conditions import all_of, first_match
-from shelfspark.functions.text import null_if_empty
-from shelfspark.sinks.exports import CSV_DIALECT
+from shelfspark.functions.cells import has_stray_quote, split_cells
+from shelfspark.functions.conditions import first_match
 from shelfspark.sinks.tables import publish_table
-from shelfspark.sources.records import whole_records
-
-MAX_TASK_BYTES = 256 * 2**20
-
-_MISSHAPEN = "_misshapen"
+from shelfspark.sources.records import MAX_RECORD_LINES, find_records
 
 
 @dataclass(frozen=True)
 class Import:
     """The outcome of a load.
 
-    ``quarantined`` has the typed columns, null where unreadable, and also the first
-    ``bad_column``, a ``reason`` and the row's ``raw_text``.
+    ``quarantined`` has the typed columns, null where unreadable, and also the first ``bad_column``,
+    a ``reason``, the row's ``raw_text`` and its ``source_file`` and ``source_line``.
     """
 
     readable: DataFrame
@@ -35,27 +30,25 @@ def import_delimited(
     schema: StructType,
     out_dir: str,
     line_end: str = "\n",
-    max_task_bytes: int = MAX_TASK_BYTES,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> Import:
     """Load text files with a header into ``out_dir``, setting unreadable rows aside.
 
-    A header that differs from ``schema`` stops the load; a bad cell or a row of the wrong length
-    never does. Empty cells are null. Cells may hold line breaks, for which Spark's reader needs a
-    whole file in one task. Files above ``max_task_bytes`` are therefore first cut into records in
-    parallel, at the cost of a shuffle.
+    A header that differs from ``schema`` stops the load. A bad cell, a row of the wrong length or
+    a stray quote never does, and costs only its own row. Empty cells are null, and empty lines are
+    skipped. Cells may hold line breaks, and files of every size are read in parallel.
     """
-    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _MISSHAPEN)])
-    is_large = F.col("_metadata.file_size") > max_task_bytes
-    cells = (
-        spark.read.schema(as_text)
-        .options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
-        .csv(path, columnNameOfCorruptRecord=_MISSHAPEN)
-        .where(~is_large)
-    )
-    large = spark.read.text(path, lineSep=line_end).where(is_large)
-    if not large.isEmpty():
-        cells = cells.select(as_text.names).union(_cells(whole_records(large, line_end), as_text))
-    stored = publish_table(_typed(cells, schema), out_dir, partition_by=["verdict"])
+    text = spark.read.text(path, lineSep=line_end).select("value")
+    records = find_records(text, len(schema), line_end, max_record_lines)
+
+    names = F.lit([name.lower() for name in schema.names])
+    is_named = split_cells(F.lower("record")).eqNullSafe(names)
+    if unfit := records.where(F.col("is_first") & ~is_named).select("file").first():
+        columns = ", ".join(schema.names)
+        raise ValueError(f"{unfit.file}: the header does not conform to the columns {columns}")
+
+    rows = records.where(~F.col("is_first") & (F.col("record") != ""))
+    stored = publish_table(_typed(rows, schema), out_dir, partition_by=["verdict"])
     is_readable = F.col("verdict") == "readable"
     return Import(
         readable=stored.where(is_readable).select(schema.names),
@@ -63,33 +56,28 @@ def import_delimited(
     )
 
 
-def _cells(records: DataFrame, as_text: StructType) -> DataFrame:
-    """Check each file's header, and parse the other records that are not empty."""
-    names = as_text.names[:-1]
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN}
-    parsed = F.inline(F.array(F.from_csv("record", as_text.toDDL(), options)))
-    named = all_of(F.lower(name).eqNullSafe(name.lower()) for name in names)
-    headers = records.where("is_first").select(parsed)
-    if not headers.where(~named | F.col(_MISSHAPEN).isNotNull()).isEmpty():
-        raise ValueError(f"a header does not conform to the columns {', '.join(names)}")
-    return records.where(~F.col("is_first") & (F.col("record") != "")).select(parsed)
-
-
-def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
-    values = {field.name: null_if_empty(field.name).try_cast(field.dataType) for field in schema}
-    unreadable = {name: (F.col(name) != "") & value.isNull() for name, value in values.items()}
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    texts = {name: F.get("cells", place) for place, name in enumerate(schema.names)}
+    values = (texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
+    unreadable = {name: texts[name].isNotNull() & F.col("row")[name].isNull() for name in texts}
     reason = first_match(
         [
-            (F.col(_MISSHAPEN).isNotNull(), f"expected {len(schema)} cells"),
+            (has_stray_quote("record"), "stray quote"),
+            (F.size("cells") != len(schema), f"expected {len(schema)} cells"),
             *((unreadable[f.name], f"{f.name} is no {f.dataType.simpleString()}") for f in schema),
         ]
     )
-    raw_text = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*schema.names), CSV_DIALECT))
     is_bad = F.col("reason").isNotNull()
-    return cells.withColumn("reason", reason).select(
-        *(value.alias(name) for name, value in values.items()),
-        first_match((bad, name) for name, bad in unreadable.items()).alias("bad_column"),
-        "reason",
-        F.when(is_bad, raw_text).alias("raw_text"),
-        F.when(is_bad, "quarantined").otherwise("readable").alias("verdict"),
+    origin = {"raw_text": "record", "source_file": "file", "source_line": "line"}
+    return (
+        records.withColumn("cells", split_cells("record"))
+        .withColumn("row", F.struct(*values))
+        .withColumn("reason", reason)
+        .select(
+            "row.*",
+            first_match((bad, name) for name, bad in unreadable.items()).alias("bad_column"),
+            "reason",
+            *(F.when(is_bad, F.col(column)).alias(name) for name, column in origin.items()),
+            F.when(is_bad, "quarantined").otherwise("readable").alias("verdict"),
+        )
     )

@@ -1,93 +1,179 @@
 """Finding the records of delimited files that are read in parallel, line by line.
 
-A line break inside a quoted cell ends no record, and a task that starts in the middle of a file
-cannot know whether a cell is open there. So every line is judged under both assumptions. The
-judgements are chained within each block of a file and then from block to block, which tells every
-block the true one. As in Spark's own reader, only a quote at the start of a cell opens it.
+A line that ends inside a quoted cell is joined with the following ones, but only if they make a
+*well-shaped* record: every quote in them is in its proper place, the last cell is closed, and the
+number of cells is right. Otherwise the quote was a stray one. Its line is a record on its own, and
+reading goes on with the next, so that one damaged row never swallows others.
+
+Only the lines with a quote can decide anything, and only a few numbers about each are shuffled.
+They are judged in tiles of bounded size. A tile cannot know whether a record is open at its start,
+so it works under both assumptions, and the tiles' outcomes are chained to tell each the true one.
+The text of a record that fits on one line is not shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import attach, broadcast_if_small
-from shelfspark.operators.ordering import running_total
+from shelfspark.functions.cells import OPEN_CELL, QUOTED_CELL, SOUND_CELL
+from shelfspark.operators.membership import KeyFilter
 from shelfspark.sinks.workspace import materialize
 
-_LINE_ORDER = ("file", "block", "place")
-_OPEN_CELL = r'"(?:[^"]++|"")*+'
-_ENDS_OPEN = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
-
-
-def mark_lines(text: DataFrame) -> DataFrame:
-    """Tell for each line of a text scan whether it ``begins`` and whether it ``ends`` a record.
-
-    ``is_first`` marks a file's first line that is not empty, and ``unclosed`` all lines of a file
-    that ends inside a cell.
+# No spreadsheet holds as many characters in a cell as this allows lines in a record.
+MAX_RECORD_LINES = 2**16
+# A tile is this many times as long as the longest record, by which it looks into the next tile.
+TILE_RECORDS = 16
+
+_LINE = ["file", "line"]
+_TILE = ["file", "tile"]
+_STRICT_CELL = rf'(?:{QUOTED_CELL}|[^,"]*+)'
+_OPENS = rf"\A(?:{SOUND_CELL},)*+{OPEN_CELL}\z"
+_STAYS_OPEN = rf"\A(?:{_STRICT_CELL},)*+{OPEN_CELL}\z"
+_CLOSES = rf"\A(?:{_STRICT_CELL},)*+{_STRICT_CELL}\r?\z"
+_CELL_AND_COMMA = rf"\G{SOUND_CELL},"
+
+
+def find_records(
+    text: DataFrame,
+    width: int | None = None,
+    line_end: str = "\n",
+    max_record_lines: int = MAX_RECORD_LINES,
+) -> DataFrame:
+    """Each ``record`` of a text scan, in no order, with its ``file`` and first ``line`` from 1.
+
+    Every line is in exactly one record. ``is_first`` marks a file's first record that is not empty,
+    and the scan's partition columns are kept. Lines are joined only into a record of ``width``
+    cells, if that is given, and of at most ``max_record_lines``.
     """
-    lines = text.select(
-        "*",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        _outcome(*(F.concat(F.lit(start), "value").rlike(_ENDS_OPEN) for start in ("", '"'))),
+    lines, has_open_cells = _numbered(text)
+    about = [*(name for name in text.columns if name != "value"), "file"]
+    as_record = [*about, "line", "is_first", F.col("value").alias("record")]
+    if not has_open_cells:
+        return lines.select(as_record)
+
+    joined_lines = materialize(_joined_lines(lines, width, max_record_lines))
+    marked = KeyFilter(joined_lines, *_LINE).mark(lines, "may_be_joined", *_LINE)
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    gathered = (
+        marked.where("may_be_joined")
+        .join(joined_lines, _LINE, "left")
+        .groupBy(*about, F.coalesce("first_line", "line"))
+        .agg(F.bool_or("is_first"), F.array_join(in_order, line_end))
+    )
+    return marked.where("NOT may_be_joined").select(as_record).union(gathered)
+
+
+def _numbered(text: DataFrame) -> tuple[DataFrame, bool]:
+    """The lines with their numbers, and whether any of them ``opens`` a cell for the next."""
+    value, place = F.col("value"), F.col("place")
+    lines = materialize(
+        text.select(
+            "*",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            (value.contains('"') & value.rlike(_OPENS)).alias("opens"),
+        )
+    )
+    blocks = lines.groupBy("file", "block").agg(
+        F.count("*").alias("lines"),
+        F.max(place).alias("last"),
+        F.min(F.when(value != "", place)).alias("filled"),
+        F.bool_or("opens").alias("opens"),
+    )
+    in_file = Window.partitionBy("file")
+    shift = F.sum("lines").over(in_file.orderBy("block")) - F.col("last")
+    blocks = materialize(
+        blocks.withColumn("shift", shift).select(
+            "file",
+            "block",
+            "shift",
+            F.min(F.col("filled") + F.col("shift")).over(in_file).alias("first_filled"),
+            F.bool_or("opens").over(in_file).alias("file_opens"),
+        )
     )
-    in_block, filled = Window.partitionBy("file", "block").orderBy("place"), F.col("value") != ""
-    is_first = (F.col("block") == 0) & filled & (F.count_if(filled).over(in_block) == 1)
-    lines = materialize(_chain(lines, in_block).withColumn("is_first", is_first))
-
-    in_file = Window.partitionBy("file").orderBy("block")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = lines.groupBy("file", "block").agg(F.max_by("after", "place").alias("after"))
-    starts = _chain(blocks, in_file).select(
-        "file",
-        "block",
-        F.col("before.if_closed").alias("starts_open"),
-        F.last("after.if_closed").over(whole_file).alias("unclosed"),
+    # There is one row for each split of the input, which Spark has already planned in one place.
+    numbered = (
+        lines.join(F.broadcast(blocks), ["file", "block"])
+        .withColumn("line", place + F.col("shift"))
+        .withColumn("is_first", F.col("line").eqNullSafe(F.col("first_filled")))
+    )
+    return numbered, not blocks.where("file_opens").isEmpty()
+
+
+def _joined_lines(lines: DataFrame, width: int | None, max_lines: int) -> DataFrame:
+    """Each ``line`` of the records that have several, with the record's ``first_line``."""
+    in_tile, in_file = Window.partitionBy(_TILE), Window.partitionBy("file")
+    judged = _with_last_line(_tiles(lines, max_lines), width, max_lines).where("is_own")
+    may_begin = F.col("last_line").isNotNull()
+    chained = _chain(judged, may_begin, F.col("stays_open"), in_tile.orderBy("line"))
+    is_last = F.lead("line").over(in_tile.orderBy("line")).isNull()
+    chained = chained.withColumn("is_last", is_last)
+    chained = materialize(chained.where(may_begin | F.col("is_last")))
+
+    tiles = chained.where("is_last").select(*_TILE, "after.*")
+    starts = _chain(tiles, F.col("if_closed"), F.col("if_open"), in_file.orderBy("tile"))
+    starts = starts.select(*_TILE, F.col("before.if_closed").alias("starts_open"))
+    return (
+        chained.join(starts, _TILE)
+        .where(may_begin & ~F.expr("if(starts_open, before.if_open, before.if_closed)"))
+        .select("file", "line", F.explode(F.sequence("line", "last_line")))
+        .toDF("file", "first_line", "line")
     )
 
-    def is_closed(outcome: str) -> Column:
-        is_open = F.when(F.col("starts_open"), F.col(f"{outcome}.if_open"))
-        return ~is_open.otherwise(F.col(f"{outcome}.if_closed"))
 
-    judged = attach(lines, broadcast_if_small(materialize(starts)), ["file", "block"])
-    bounds = is_closed("before").alias("begins"), is_closed("after").alias("ends")
-    return judged.select(*text.columns, *_LINE_ORDER, "is_first", "unclosed", *bounds)
+def _tiles(lines: DataFrame, max_lines: int) -> DataFrame:
+    """What each line with a quote would do inside a record, in every ``tile`` that has to know."""
+    value, line, size = F.col("value"), F.col("line"), TILE_RECORDS * max_lines
+    inside = F.concat(F.lit('"'), value)
+    own, earlier = (F.floor((line - back) / size) for back in (0, max_lines))
+    return (
+        lines.where(F.col("file_opens") & value.contains('"'))
+        .select(
+            *_LINE,
+            F.when(F.col("opens"), _commas(value)).alias("opening_commas"),
+            inside.rlike(_STAYS_OPEN).alias("stays_open"),
+            inside.rlike(_CLOSES).alias("closes"),
+            _commas(inside).alias("commas"),
+        )
+        .withColumn("tile", F.explode(F.sequence(earlier, own)))
+        .withColumn("is_own", F.col("tile") == own)
+    )
 
 
-def number_records(lines: DataFrame, per: list[str], line_end: str = "\n") -> DataFrame:
-    """Join marked lines into each ``record``, with its ``row_no`` from 1 within ``per``."""
-    numbered = running_total(lines, per, _LINE_ORDER, F.col("begins").cast("int"), "row_no", "rows")
-    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "value")))["value"]
-    return numbered.groupBy(*per, "row_no").agg(
-        F.array_join(in_order, line_end).alias("record"), F.bool_or("is_first").alias("is_first")
+def _with_last_line(tiles: DataFrame, width: int | None, max_lines: int) -> DataFrame:
+    """Add the ``last_line`` of the well-shaped record that a line could begin, if there is one."""
+    backwards = Window.partitionBy(_TILE).orderBy(F.desc("line"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    as_stop = F.when(~F.col("stays_open"), F.struct("line", "closes", "later_commas"))
+    stop = F.col("stop")
+    cells = 1 + F.col("opening_commas") + F.col("later_commas") - stop.later_commas
+    has_width = cells == width if width else cells.isNotNull()
+    well_shaped = stop.closes & has_width & (stop.line - F.col("line") < max_lines)
+    return (
+        tiles.withColumn("later_commas", F.sum("commas").over(backwards) - F.col("commas"))
+        .withColumn("stop", F.last(as_stop, ignorenulls=True).over(later))
+        .withColumn("last_line", F.when(well_shaped, stop.line))
+        .select(*_TILE, "line", "last_line", "stays_open", "is_own")
     )
 
 
-def whole_records(text: DataFrame, line_end: str = "\n") -> DataFrame:
-    """Each ``record`` of a text scan and whether it ``is_first`` in its file, in no order.
-
-    Only the records that span lines are numbered and gathered.
-    """
-    lines, is_whole = mark_lines(text), F.col("begins") & F.col("ends")
-    joined = number_records(lines.where(~is_whole), [], line_end).select("record", "is_first")
-    return joined.union(lines.where(is_whole).select("value", "is_first"))
+def _commas(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_CELL_AND_COMMA))
 
 
-def _outcome(if_closed: Column, if_open: Column) -> Column:
-    """Whether a cell is open ``after`` some text, if none was open before it and if one was."""
-    return F.struct(if_closed.alias("if_closed"), if_open.alias("if_open")).alias("after")
+def _chain(parts: DataFrame, if_closed: Column, if_open: Column, window: WindowSpec) -> DataFrame:
+    """Tell if a record is open ``before`` and ``after`` each part, for both states at the start.
 
+    The two columns tell if one is open after a part alone. A part keeps the state, flips it or
+    settles it. The state is therefore the one last settled, flipped as often as has happened since.
+    """
 
-def _chain(parts: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each part's own outcome into those of the window's text ``before`` and ``after`` it.
+    def outcome(from_closed: Column, from_open: Column) -> Column:
+        return F.struct(from_closed.alias("if_closed"), from_open.alias("if_open"))
 
-    A part keeps the state, flips it or settles it. The state is therefore the one last settled,
-    flipped as often as has happened since.
-    """
-    if_closed, if_open, flipped = map(F.col, ("after.if_closed", "after.if_open", "flipped"))
+    flipped, starts = F.col("flipped"), [F.lit(False), F.lit(True)]
     counted = parts.withColumn("flipped", F.count_if(if_closed & ~if_open).over(window) % 2 == 1)
     settled = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True)
-    starts = F.lit(False), F.lit(True)
-    after = _outcome(*(F.coalesce(settled.over(window), start) != flipped for start in starts))
-    before = F.coalesce(F.lag("after").over(window), _outcome(*starts))
+    after = outcome(*(F.coalesce(settled.over(window), start) != flipped for start in starts))
+    before = F.coalesce(F.lag("after").over(window), outcome(*starts))
     return counted.withColumn("after", after).withColumn("before", before).drop("flipped")

@@ -2,28 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import MONEY, or_zero, read_amount
 from shelfspark.functions.cells import split_cells
 from shelfspark.functions.conditions import all_of
-from shelfspark.sources.records import mark_lines, number_records
+from shelfspark.operators.ordering import number_rows
+from shelfspark.sources.records import find_records
 from shelfspark.sources.schemas import SCHEMAS
 
 LEDGER_FIRST_ROW = 3
-LEDGER_CELLS = SCHEMAS["vendor_ledger"][1:]
+LEDGER_CELLS = SCHEMAS["vendor_ledger"].names[1:]
+LEDGER_AMOUNTS = LEDGER_CELLS[2:]
+BUDGET_AMOUNTS = LEDGER_AMOUNTS[:4]
 
 
 def read_sheet(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
     """Every row of a sheet, blank ones too, as ``row_no`` from 1 and an array of ``cells``.
 
-    A large file is read in parallel, and a line break inside a quoted cell begins no row. A cell
-    that is never closed stops the job. The files of a folder count as one, in the order of their
-    names; ``per`` names the partition columns of a folder that holds several sheets.
+    A large file is read in parallel, and a line break inside a quoted cell begins no row. A stray
+    quote is taken as text and joins no rows. The files of a folder count as one, in the order of
+    their names; ``per`` names the partition columns of a folder that holds several sheets.
     """
-    lines = mark_lines(spark.read.text(path, lineSep="\n"))
-    unclosed = F.when(F.col("unclosed"), F.raise_error(f"{path} has an unclosed quote"))
-    rows = number_records(lines.withColumn("begins", unclosed.otherwise(F.col("begins"))), [*per])
+    records = find_records(spark.read.text(path, lineSep="\n"))
+    rows = number_rows(records, per, ["file", "line"], "row_no")
     cells = split_cells(F.regexp_replace("record", r"\r\z", ""))
     return rows.select(*per, "row_no", cells.alias("cells"))
 
@@ -43,17 +46,37 @@ def read_ledger_sheet(
     return ledger_rows(read_sheet(spark, path), first_row)
 
 
+def ledger_cell(name: str) -> Column:
+    """The text of one of the ``LEDGER_CELLS`` in a sheet's row."""
+    return F.get("cells", LEDGER_CELLS.index(name))
+
+
+def balance_formula() -> Column:
+    """The formula that staff keep in the balance cell of the row ``row_no``."""
+    return F.format_string("=(C%1$d+D%1$d+E%1$d+F%1$d)-G%1$d", "row_no")
+
+
 def ledger_rows(sheet: DataFrame, first_row: int = LEDGER_FIRST_ROW) -> DataFrame:
     """The rows of the budget sheet from ``first_row`` on, as ``vendor_ledger``.
 
-    An unreadable amount or a wrong number of cells stops the job, because a budget silently taken
-    as blank would give a wrong balance.
+    Amounts are read by value, plain or formatted. A balance may be a formula: the row's
+    ``balance_formula`` gives its value, and any other gives null until a refresh recomputes it.
+
+    Any other unreadable amount, or a wrong number of cells, stops the job, because a budget
+    silently taken as blank would give a wrong balance.
     """
-    texts = {field.name: F.get("cells", place) for place, field in enumerate(LEDGER_CELLS)}
-    typed = {field.name: texts[field.name].try_cast(field.dataType) for field in LEDGER_CELLS}
+    texts = {name: ledger_cell(name) for name in LEDGER_CELLS}
+    typed = texts | {name: read_amount(texts[name]) for name in LEDGER_AMOUNTS}
+    readable = {name: (F.trim(texts[name]) == "") | typed[name].isNotNull() for name in texts}
+    readable["balance"] |= F.trim(texts["balance"]).startswith("=")
+
+    is_usual = F.upper(F.regexp_replace(texts["balance"], r"[\s$]", "")) == balance_formula()
+    computed = sum(or_zero(typed[name]) for name in BUDGET_AMOUNTS) - or_zero(typed["spent"])
+    typed["balance"] = F.when(is_usual, computed.cast(MONEY)).otherwise(typed["balance"])
+
     complete = (F.size("cells") == len(texts)) | (F.size(F.array_compact("cells")) == 0)
-    readable = all_of(texts[name].isNull() | typed[name].isNotNull() for name in texts)
+    is_fit = complete & all_of(texts[name].isNull() | readable[name] for name in texts)
     complaint = F.format_string("row %d of the ledger sheet is malformed", "row_no")
     row = F.struct(*(value.alias(name) for name, value in typed.items()))
-    checked = F.when(complete & readable, row).otherwise(F.raise_error(complaint))
+    checked = F.when(is_fit, row).otherwise(F.raise_error(complaint))
     return sheet.where(F.col("row_no") >= first_row).select("row_no", F.inline(F.array(checked)))

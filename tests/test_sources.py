@@ -6,11 +6,13 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.functions.amounts import accounting_text, read_amount
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.sinks.exports import export_csv
 from shelfspark.sinks.workspace import session_settings
@@ -18,6 +20,7 @@ from shelfspark.sources.database import Database, extract_view, read_view
 from shelfspark.sources.delimited import import_delimited
 from shelfspark.sources.event_store import EVENT, EventStore
 from shelfspark.sources.extract import Extract
+from shelfspark.sources.records import find_records
 from shelfspark.sources.schemas import SCHEMAS, SchemaError
 from shelfspark.sources.sheets import read_identifier_list, read_ledger_sheet
 from tests.support import assert_matches_sql, executed_plan, frame, rows_of
@@ -87,11 +90,12 @@ def test_unreadable_rows_are_quarantined_with_their_text(spark, tmp_path, out_di
 
 def test_an_unexpected_header_stops_the_load(spark, tmp_path, out_dir):
     (tmp_path / "list.csv").write_text("raw_isbn,row_no\n1,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="list.csv: the header does not conform"):
         import_delimited(spark, str(tmp_path / "list.csv"), SCHEMAS["isbn_probes"], out_dir)
+    assert not Path(out_dir).exists()
 
 
-def test_a_large_file_is_loaded_in_blocks_with_the_same_result(spark, tmp_path):
+def test_a_file_is_loaded_in_blocks_with_the_same_result(spark, tmp_path):
     special = 'a",\\\n\r #'
     rows = [("".join(mix),) * 2 for size in (1, 2, 3) for mix in product(special, repeat=size)]
     rows.append(("longer than several blocks", "looks,like a row\n" * 200))
@@ -99,30 +103,86 @@ def test_a_large_file_is_loaded_in_blocks_with_the_same_result(spark, tmp_path):
     (tmp_path / "text/small.csv").write_text('first,last\n"sm\nall",file\n')
     with open(tmp_path / "text/large.csv", "w", newline="") as file:
         # Stray quotes and rows of the wrong length, spoiled on purpose.
-        file.write('\nFirst,last\n12" disc,stray\n\nshort\n"too\nlong",1,2\n')
+        file.write('\nFirst,last\n12" disc,stray\n\nshort\n"too\nlong",1,2\nnever,"closed\n')
         csv.writer(file, lineterminator="\n").writerows(rows)
-        file.write('7" disc,stray')
+        file.write('7" disc,stray\ncut,"off\n')
 
-    def load(limit: int):
-        schema, text = StructType.fromDDL("first string, last string"), f"{tmp_path}/text"
-        return import_delimited(spark, text, schema, f"{tmp_path}/{limit}", max_task_bytes=limit)
+    def load(name: str):
+        schema = StructType.fromDDL("first string, last string")
+        return import_delimited(spark, f"{tmp_path}/text", schema, f"{tmp_path}/{name}")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1200"}):
-        in_blocks = load(100)
-    whole = load(10**6)
+        in_blocks = load("in blocks")
+    whole = load("whole")
     others = [('12" disc', "stray"), ('7" disc', "stray"), ("sm\nall", "file")]
     assert rows_of(in_blocks.readable) == rows_of(whole.readable) == sorted(rows + others)
     assert rows_of(in_blocks.quarantined) == rows_of(whole.quarantined)
-    assert rows_of(in_blocks.quarantined, "raw_text") == [('"too\nlong",1,2',), ("short",)]
+    in_file_order = [text for _, text in rows_of(whole.quarantined, "source_line", "raw_text")]
+    assert in_file_order == ["short", '"too', 'long",1,2', 'never,"closed', 'cut,"off']
     assert len(in_blocks.readable.inputFiles()) > len(whole.readable.inputFiles())
 
 
-def test_an_unexpected_header_stops_the_load_of_a_large_file(spark, tmp_path, out_dir):
-    (tmp_path / "list.csv").write_text("raw_isbn,row_no\n1,2\n")
-    text, schema = str(tmp_path / "list.csv"), SCHEMAS["isbn_probes"]
-    with pytest.raises(ValueError, match="header does not conform"):
-        import_delimited(spark, text, schema, out_dir, max_task_bytes=0)
-    assert not Path(out_dir).exists()
+def test_a_stray_quote_quarantines_its_own_row_and_no_other(spark, tmp_path, out_dir):
+    # Each of these is spoiled on purpose, and is followed once by every kind of sound row.
+    spoiled = ['0,x,"last', '0,"middle,x', '"0,first,x', '0,"cut off', '0,"early" end,x']
+    cells = ["plain", "a, comma", ", first", '"quoted"', "two\nlines", 'ends in"']
+    sound = [(1, a, b) for a, b in product(cells, repeat=2)]
+    with open(tmp_path / "rows.csv", "w", newline="") as file:
+        file.write("number,a,b\n")
+        for bad, good in product(spoiled, sound):
+            file.write(f"{bad}\n")
+            csv.writer(file, lineterminator="\n").writerows([(2, "in", "between"), good])
+
+    schema = StructType.fromDDL("number int, a string, b string")
+    loaded = import_delimited(spark, str(tmp_path / "rows.csv"), schema, out_dir)
+    expected = (sound + [(2, "in", "between")] * len(sound)) * len(spoiled)
+    assert rows_of(loaded.readable) == sorted(expected)
+    set_aside = [(text, "stray quote") for text in sorted(spoiled * len(sound))]
+    assert rows_of(loaded.quarantined, "raw_text", "reason") == set_aside
+
+
+def records_one_by_one(lines: list[str], width: int | None, max_lines: int) -> list[tuple]:
+    """The rule of ``find_records``, applied character by character from the top of the file."""
+
+    def lines_of_record(first: int) -> int:
+        state, cells = "start", 1
+        for number, line in enumerate(lines[first : first + max_lines]):
+            for char in line:
+                if state == "open":
+                    state = "closed" if char == '"' else state
+                elif char == ",":
+                    state, cells = "start", cells + 1
+                elif char == '"' and state != "plain":
+                    state = "open"
+                elif state == "closed" or (char == '"' and number > 0):
+                    return 1
+                else:
+                    state = "plain"
+            if state != "open":
+                return number + 1 if width in (None, cells) else 1
+        return 1
+
+    records, first = [], 0
+    while first < len(lines):
+        count = lines_of_record(first)
+        records.append((first + 1, "\n".join(lines[first : first + count])))
+        first += count
+    return records
+
+
+@pytest.mark.parametrize(("width", "max_lines"), [(None, 3), (2, 4), (1, 2), (2, 1000)])
+def test_records_are_those_of_a_reading_from_the_top(spark, tmp_path, width, max_lines):
+    random, expected = Random(max_lines), []
+    for name in ("a", "b", "c"):
+        # Noise made up for the test. In a run of lone quotes, each line depends on all before it.
+        lines = ["".join(random.choices('""x,', k=random.randint(0, 4))) for _ in range(1500)]
+        lines[700:700] = ['"'] * 151
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        expected += records_one_by_one(lines, width, max_lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        records = find_records(spark.read.text(str(tmp_path)), width, max_record_lines=max_lines)
+    assert [row[1:] for row in rows_of(records, "file", "line", "record")] == expected
+    assert sum("\n" in record for _, record in expected) > 100
 
 
 def test_a_quote_inside_a_plain_cell_joins_no_rows(spark, tmp_path):
@@ -141,10 +201,35 @@ def test_rows_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     assert found == [(number, cell or None) for number, cell in enumerate(cells, 1)]
 
 
-def test_an_unclosed_quote_stops_the_reading(spark, tmp_path):
-    (tmp_path / "list.txt").write_text('1\n"2\n3\n')
-    with pytest.raises(Exception, match="unclosed quote"):
-        read_identifier_list(spark, str(tmp_path / "list.txt"))
+def test_an_unclosed_quote_in_a_sheet_swallows_no_rows(spark, tmp_path):
+    (tmp_path / "list.txt").write_text('1\n"2\n3\n"4\n5"\n"\n')
+    found = rows_of(read_identifier_list(spark, str(tmp_path / "list.txt")))
+    assert found == [(1, "1"), (2, '"2'), (3, "3"), (4, "4\n5"), (5, '"')]
+
+
+def test_amounts_are_read_by_value_whatever_their_format(spark):
+    values = {
+        "1250": ["1250", "1250.00", "1,250", "$1,250.00", " $ 1,250.00 ", "$1250", "1.25e3"],
+        "-1040": ["-1040", "(1,040.00)", "($1,040.00)", "$(1,040.00)", "-$1,040.00", "$-1040"],
+        "9999999999999999.99": ["$9,999,999,999,999,999.99"],
+        "0": ["$0.00", " $ -  "],
+        None: ["1,25", "12,50.00", "(40", "(-40)", "$", "()", "40 USD", "$99,999,999,999,999,999"],
+    }
+    rows = [(text, value and Decimal(value)) for value, texts in values.items() for text in texts]
+    cells = frame(spark, rows, "text string, value decimal(18,2)")
+    assert rows_of(cells.select("text", read_amount("text"))) == rows_of(cells)
+    assert rows_of(cells.select("text", read_amount(accounting_text("value")))) == rows_of(cells)
+
+
+def test_a_formula_in_the_balance_cell_stops_nothing(spark, tmp_path):
+    sheet = tmp_path / "ledger.csv"
+    rows = ['A,,"$1,250.00",(40.00),,,$10.00,= (c3+D3+E3+F3) - $G3,', "B,,5,,,,,=SUM(C4:F4),"]
+    sheet.write_text("\n".join(["Budget", "", *rows]))
+    read = rows_of(read_ledger_sheet(spark, str(sheet)), "vendor", "amount_2", "balance")
+    assert read == [("A", -40, 1200), ("B", None, None)]
+    sheet.write_text("Budget\n\nA,,=1+1,,,,,,\n")
+    with pytest.raises(Exception, match="row 3 of the ledger sheet is malformed"):
+        read_ledger_sheet(spark, str(sheet)).collect()
 
 
 def test_the_ledger_sheet_starts_on_row_three(spark, tmp_path):

@@ -1,9 +1,16 @@
 """Vendor totals and the ledger refresh."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 from shelfspark.defaults import RUN_TIME
 from shelfspark.reports.vendors import jobs, ledger
-from shelfspark.reports.vendors.sheet import LedgerSheet
+from shelfspark.reports.vendors.sheet import LedgerSheet, as_grid
 from shelfspark.reports.vendors.spending import VendorRules
+from shelfspark.sources.extract import Extract
 from tests.support import rows_of, written_text
 
 ORDER_LINES = [
@@ -12,6 +19,8 @@ ORDER_LINES = [
     {"vendorcode": "MID2", "fund": "2018A", "status": "R", "cost": None, "copycount": 3},
     {"vendorcode": "V", "fund": "2017A", "status": "R", "cost": 5, "copycount": 1},
 ]
+YEARS = ("2018", "2017")
+BOTH = [{"row_no": 3, "vendor": "BT"}, {"row_no": 9, "vendor": "V"}]
 
 
 def test_codes_fold_into_families_and_idle_vendors_drop_out(spark, extract):
@@ -46,5 +55,54 @@ def test_an_idle_vendor_keeps_the_last_figures_and_the_sheet_reads_back(spark, e
     idle = jobs.refresh_ledger(spark, later, out_dir)
 
     assert rows_of(idle, "spent", "balance", "encumbered") == [(18, 182, 20), (None, 0, None)]
-    assert rows_of(LedgerSheet(spark, f"{out_dir}/sheet").read()) == rows_of(idle)
+    assert rows_of(LedgerSheet(spark, f"{out_dir}/sheet").open().ledger()) == rows_of(idle)
     assert written_text(f"{out_dir}/sheet").splitlines()[0].split(",")[4] == "01-07-2019"
+
+
+def test_a_staff_sheet_keeps_its_headings_formats_and_formulas(spark, extract, tmp_path, out_dir):
+    (tmp_path / "ledger.csv").write_text(
+        'Budget,,,As of,never,by Pat\nCode,"Full\nname"\n'
+        'BT,Big T,"$1,250.00",(40.00),7,,$1.00,=(C3+D3+E3+F3)-G3,$20.00\n'
+        "V,Idle,,,,,$0.00,=SUM(C4:F4),\n"
+    )
+    data, sheet = extract(order_lines=ORDER_LINES), str(tmp_path / "ledger.csv")
+    jobs.refresh_ledger_sheet(spark, data, out_dir, ledger_sheet=sheet)
+
+    assert written_text(max(Path(out_dir).glob("version=*"))) == (
+        'Budget,,,As of,01-07-2019,by Pat\nCode,"Full\nname"\n'
+        'BT,Big T,"$1,250.00",(40.00),7,,$18.00,=(C3+D3+E3+F3)-G3,$20.00\n'
+        "V,Idle,,,,,$0.00,=(C4+D4+E4+F4)-G4,\n"
+    )
+    changes = spark.read.parquet(f"{out_dir}/changes/2")
+    assert rows_of(changes, "sheet_row", "field", "old_value", "new_value") == [
+        (3, "balance", 1216, 1199),
+        (3, "spent", 1, 18),
+        (4, "balance", None, 0),
+    ]
+
+
+def test_an_overtaken_refresh_starts_again_from_the_faster_one(spark, extract, out_dir):
+    data, sheet = extract(vendor_ledger=BOTH, order_lines=ORDER_LINES), LedgerSheet(spark, out_dir)
+    sheet.write(as_grid(Extract(spark, data).vendor_ledger), sheet.snapshot())
+    opened = sheet.open()
+    this_year, last_year = (jobs.vendor_spending(spark, data, fund_prefix=year) for year in YEARS)
+
+    with pytest.raises(Exception, match="power cut"):
+        broken = F.when(F.col("row_no") > 3, F.raise_error("power cut")).otherwise(F.col("cells"))
+        sheet.write(opened.grid.withColumn("cells", broken), opened.snapshot)
+    faster = sheet.refresh(opened, this_year, RUN_TIME)
+    slower = sheet.refresh(opened, last_year, RUN_TIME)
+
+    assert slower.before.snapshot == faster.after.snapshot
+    assert set(rows_of(slower.changes(), "vendor")) == {("V",)}
+    assert rows_of(sheet.open().ledger(), "vendor", "spent") == [("BT", 18), ("V", 5)]
+    assert len(list(Path(out_dir).iterdir())) == 3 and not list(Path(out_dir).rglob("_draft*"))
+
+
+@pytest.mark.parametrize("job", [jobs.refresh_ledger, jobs.refresh_ledger_sheet])
+def test_simultaneous_refreshes_lose_no_update(spark, extract, out_dir, job):
+    data = extract(vendor_ledger=BOTH, order_lines=ORDER_LINES)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda year: job(spark, data, out_dir, fund_prefix=year), YEARS))
+    sheet = LedgerSheet(spark, f"{out_dir}/sheet" if job is jobs.refresh_ledger else out_dir)
+    assert rows_of(sheet.open().ledger(), "vendor", "spent") == [("BT", 18), ("V", 5)]
