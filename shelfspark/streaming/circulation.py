@@ -21,16 +21,16 @@ from shelfspark.reports.circulation.history import HOUR_KEY, BorrowerHistory, wi
 from shelfspark.reports.collection.catalogue import last_checkout_table
 from shelfspark.reports.transit.rules import TransitRules
 from shelfspark.sinks.tables import StoredTable
-from shelfspark.sources.schemas import SCHEMAS
-from shelfspark.streaming.clock import EVENT_TIME, GRACE, interval, is_on_time, with_event_time
-from shelfspark.streaming.feeds import Inbox, run_available
+from shelfspark.streaming.clock import EVENT_TIME, GRACE, LATE, Batch, LiveLog, interval
+from shelfspark.streaming.feeds import Inbox, first_sightings, run_available
 
 
 class LiveBorrowerHistory:
     """Keeps the hourly borrower history current.
 
     An hour's count is updated with every delivery. Its patrons are remembered only until the
-    grace period has passed; checkouts that arrive later are set aside.
+    grace period has passed. Every checkout is either counted or set aside in ``log``, never both.
+    ``<folder>/history`` holds the days that have closed, and serves any job as ``history_dir``.
     """
 
     def __init__(
@@ -40,30 +40,15 @@ class LiveBorrowerHistory:
         grace: timedelta = GRACE,
         rules: TrafficRules = TrafficRules(),
     ):
-        self._spark, self._folder, self._grace, self._rules = spark, folder, grace, rules
+        self.log = LiveLog(spark, folder, is_desk_checkout(rules), grace, timedelta(hours=1))
         self._history = BorrowerHistory(spark, f"{folder}/history")
+        hour = f"{EVENT_TIME} timestamp, circdate date, circhour int, branch int"
+        self._additions = StoredTable(spark, f"{folder}/additions", f"{hour}, patrons long")
 
     def run(self, inbox: Inbox) -> None:
         """Count the log rows that have arrived."""
-        log = inbox.stream(self._spark, "txlog")
-        is_checkout = is_desk_checkout(self._rules)
-        checkouts = with_event_time(log, is_checkout, self._grace, step=timedelta(hours=1))
-        counts = (
-            with_hour_key(checkouts)
-            .select(EVENT_TIME, *HOUR_KEY, null_if_empty("patronid").alias("patronid"))
-            .dropDuplicates()
-            .groupBy(EVENT_TIME, *HOUR_KEY)
-            .agg(F.count("patronid").alias("transactions"))
-        )
-        late = log.where(is_checkout & ~is_on_time(self._grace))
-        run_available(
-            self._spark,
-            self._folder,
-            history=counts.writeStream.outputMode("update").foreachBatch(
-                lambda changed, _: self._history.upsert(changed)
-            ),
-            late=late.writeStream.format("parquet").option("path", f"{self._folder}/late"),
-        )
+        self.log.run(inbox, "history", _new_patrons, self._store, "update")
+        self._history.hold(self.log.complete_days())
 
     def read(self) -> DataFrame:
         """The history so far, the hours still open included."""
@@ -71,7 +56,18 @@ class LiveBorrowerHistory:
 
     def late_rows(self) -> DataFrame:
         """The checkouts that came too late to count."""
-        return self._spark.read.schema(SCHEMAS["txlog"]).parquet(f"{self._folder}/late")
+        return self.log.set_aside(LATE)
+
+    def _store(self, batch: Batch) -> None:
+        """Add to the counts by way of a journal, so that a repeated batch adds nothing twice."""
+        hours = batch.rows.where(batch.is_open).groupBy(EVENT_TIME, *HOUR_KEY)
+        new_patrons = hours.agg(F.count("patronid").alias("patrons"))
+        added = self._additions.append_batch(new_patrons, batch.id)
+        still_open = self._additions.read().where(batch.is_open)
+        touched = still_open.join(added, HOUR_KEY, "left_semi")
+        self._history.upsert(touched.groupBy(HOUR_KEY).agg(F.sum("patrons").alias("transactions")))
+        if self._additions.is_fragmented():
+            self._additions.replace(still_open)
 
 
 class LastCheckouts:
@@ -119,14 +115,22 @@ class TransitWatch:
         grace: timedelta = GRACE,
         rules: TransitRules = TransitRules(),
     ):
-        self._spark, self._folder, self._grace = spark, folder, grace
+        self.log = LiveLog(spark, folder, is_movement(), grace)
         self._limit = timedelta(days=rules.max_days)
+        schema = "item string, sent_at timestamp_ntz, origin int, due_at timestamp_ntz"
+        self._alerts = StoredTable(spark, f"{folder}/alerts", schema)
 
     def run(self, inbox: Inbox) -> None:
         """Follow the log rows that have arrived, and write the alerts that are now certain."""
-        moves = with_event_time(inbox.stream(self._spark, "txlog"), is_movement(), self._grace)
+        self.log.run(inbox, "alerts", self._unanswered, self._store)
+
+    def read(self, due_before: datetime | None = None) -> DataFrame:
+        """The alerts raised so far, or those that fell due before a time."""
+        return self._alerts.read().where(within("due_at", end=due_before))
+
+    def _unanswered(self, moves: DataFrame) -> DataFrame:
         dispatched_at = F.when(is_type(DISPATCH), F.col("systemtimestamp"))
-        alerts = (
+        return (
             moves.groupBy("item", F.session_window(EVENT_TIME, interval(self._limit)))
             .agg(
                 F.max("systemtimestamp").alias("last_seen"),
@@ -136,14 +140,10 @@ class TransitWatch:
             .where(F.col("sent_at") == F.col("last_seen"))
             .select("item", "sent_at", "origin", (F.col("sent_at") + self._limit).alias("due_at"))
         )
-        writer = alerts.writeStream.format("parquet").option("path", f"{self._folder}/alerts")
-        run_available(self._spark, self._folder, alerts=writer)
 
-    def read(self, due_before: datetime | None = None) -> DataFrame:
-        """The alerts raised so far, or those that fell due before a time."""
-        schema = "item string, sent_at timestamp_ntz, origin int, due_at timestamp_ntz"
-        alerts = self._spark.read.schema(schema).parquet(f"{self._folder}/alerts")
-        return alerts.where(within("due_at", end=due_before))
+    def _store(self, batch: Batch) -> None:
+        self._alerts.append_batch(batch.rows, batch.id)
+        self._alerts.compact()
 
 
 class PatronVisits:
@@ -166,7 +166,7 @@ class PatronVisits:
         grace: timedelta = GRACE,
         rules: TrafficRules = TrafficRules(),
     ):
-        self._spark, self._folder, self._grace, self._rules = spark, folder, grace, rules
+        self.log = LiveLog(spark, folder, is_desk_checkout(rules) & has_text("patronid"), grace)
         self._pause = longest_pause
         visit = "patronid string, branch int, started_at timestamp_ntz, ended_at timestamp_ntz"
         self._visits = StoredTable(spark, f"{folder}/visits", f"{visit}, items long")
@@ -174,9 +174,13 @@ class PatronVisits:
 
     def run(self, inbox: Inbox) -> None:
         """Follow the log rows that have arrived, and write the visits that can no longer change."""
-        counts = is_desk_checkout(self._rules) & has_text("patronid")
-        log = inbox.stream(self._spark, "txlog")
-        checkouts = with_event_time(log, counts, self._grace)
+        self.log.run(inbox, "visits", self._entries, self._store)
+
+    def read(self) -> DataFrame:
+        """The finished visits. A heartbeat finishes the last ones of a log that has ended."""
+        return self._visits.read()
+
+    def _entries(self, checkouts: DataFrame) -> DataFrame:
         branch, time = F.col("envbranch").alias("branch"), "systemtimestamp"
         visit = F.session_window(EVENT_TIME, interval(self._pause))
         closed = (
@@ -184,21 +188,14 @@ class PatronVisits:
             .agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"))
             .select(*self.VISIT_KEY)
         )
-        on_time = log.where(counts & is_on_time(self._grace))
-        lent = on_time.select("patronid", branch, "item", self._slot(time).alias("slot"))
-        entries = closed.unionByName(lent, allowMissingColumns=True)
-        writer = entries.writeStream.foreachBatch(self._store)
-        run_available(self._spark, self._folder, visits=writer)
+        lent = checkouts.select("patronid", branch, "item", self._slot(time).alias("slot"))
+        return closed.unionByName(lent, allowMissingColumns=True)
 
-    def read(self) -> DataFrame:
-        """The finished visits. A heartbeat finishes the last ones of a log that has ended."""
-        return self._visits.read()
-
-    def _store(self, entries: DataFrame, batch_id: int) -> None:
-        batch = self._journal.append_batch(entries, batch_id)
+    def _store(self, batch: Batch) -> None:
+        entries = self._journal.append_batch(batch.rows, batch.id)
         journal = self._journal.read()
         checkouts = journal.where(not_null("slot"))
-        closed = self._slots_of_visits(batch)
+        closed = self._slots_of_visits(entries)
         first, last = closed.agg(F.min("slot"), F.max("slot")).first()
         if first is not None:
             nearby = checkouts.where(F.col("slot").between(first, last))
@@ -207,7 +204,7 @@ class PatronVisits:
                 .groupBy(*self.VISIT_KEY)
                 .agg(F.count_distinct(null_if_empty("item")).alias("items"))
             )
-            self._visits.append_batch(visits, batch_id)
+            self._visits.append_batch(visits, batch.id)
         if self._journal.is_fragmented():
             counted = self._slots_of_visits(journal)
             self._journal.replace(attach(checkouts, counted, self.SLOT_KEY, "left_anti"))
@@ -223,6 +220,11 @@ class PatronVisits:
         return F.floor(epoch_micros(time).cast("decimal(19,0)") / length).cast("long")
 
 
+def _new_patrons(checkouts: DataFrame) -> DataFrame:
+    patron = null_if_empty("patronid").alias("patronid")
+    return first_sightings(with_hour_key(checkouts).select(EVENT_TIME, *HOUR_KEY, patron))
+
+
 def _lowest_branch_at_latest(time: Column) -> Column:
     """Aggregate: the lowest known ``envbranch`` among the rows with the greatest ``time``."""
     return F.max_by("envbranch", F.struct(time, -F.col("envbranch").cast("long")))

@@ -5,61 +5,174 @@ after it happened. That is a property of the row, so results do not depend on ho
 into deliveries, and a watermark that trails by the grace period never drops a row that counts.
 """
 
-from datetime import timedelta
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.conditions import first_match
 from shelfspark.functions.dates import Moment, epoch_micros, wall_clock
+from shelfspark.functions.days import DaySet
+from shelfspark.sinks.tables import StoredTable
 from shelfspark.sources.literals import literal_rows
 from shelfspark.sources.schemas import SCHEMAS
-from shelfspark.streaming.feeds import Inbox, losses
+from shelfspark.streaming.feeds import Inbox, run_available
 
 GRACE = timedelta(hours=24)
 EVENT_TIME = "event_time"
+# Why a row does not count: it was loaded after its grace period, or it was loaded in time but
+# delivered after later rows had closed its period.
+LATE, OUT_OF_ORDER = "late", "out_of_order"
+
 _MICROSECOND = timedelta(microseconds=1)
+_EPOCH = datetime(1970, 1, 1)
 
 
-def is_on_time(grace: timedelta) -> Column:
-    """True for a log row that was loaded no later than ``grace`` after it happened."""
-    return F.col("loaded_at") - F.col("systemtimestamp") <= F.lit(grace)
+class OutOfOrderError(RuntimeError):
+    """Rows arrived after the stream had closed their period, so its result lacks them."""
 
 
-def with_event_time(
-    log: DataFrame, counts: Column, grace: timedelta, step: timedelta = _MICROSECOND
-) -> DataFrame:
-    """Keep the on-time rows for which ``counts`` holds, with a watermarked ``EVENT_TIME``.
+@dataclass(frozen=True)
+class Batch:
+    """The result ``rows`` of one batch. ``is_open`` tests an ``EVENT_TIME`` against its cut-off."""
+
+    id: int
+    rows: DataFrame
+    is_open: Column
+
+
+class LiveLog:
+    """Runs a watermarked stream over the log rows for which ``counts`` holds.
 
     ``EVENT_TIME`` is the wall-clock time read as UTC and cut down to a multiple of ``step``. The
-    watermark follows ``loaded_at`` alone: every arriving row advances it, heartbeats included,
-    and a row dated in the future by a desk's wrong clock does not.
+    rows that cannot count travel beside the stream's results, and are written within the same
+    batch. Spark commits a batch only after that, so a stop at any moment loses none of them.
     """
 
-    def watermarked(keep: Column) -> DataFrame:
-        micros = epoch_micros(F.when(keep, F.col("systemtimestamp")).otherwise(F.col("loaded_at")))
-        event_time = F.timestamp_micros(micros - F.pmod(micros, F.lit(step // _MICROSECOND)))
-        timed = log.withColumn(EVENT_TIME, event_time).withWatermark(
-            EVENT_TIME, interval(grace + step + timedelta(seconds=1))
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        counts: Column,
+        grace: timedelta,
+        step: timedelta = _MICROSECOND,
+    ):
+        self._spark, self._folder = spark, folder
+        self._counts, self._grace, self._step = counts, grace, step
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals", "batch long, low long, high long")
+        with_reason = f"{SCHEMAS['txlog'].toDDL()}, reason string"
+        self._aside = StoredTable(spark, f"{folder}/set_aside", with_reason, ["reason"])
+
+    def run(
+        self,
+        inbox: Inbox,
+        name: str,
+        summarise: Callable[[DataFrame], DataFrame],
+        store: Callable[[Batch], object],
+        output_mode: str = "append",
+    ) -> None:
+        """``summarise`` the rows that count, and ``store`` each batch that has results.
+
+        Once rows have come out of order, this run and all later ones raise ``OutOfOrderError``.
+        """
+        self._refuse_if_incomplete()
+        log = inbox.stream(self._spark, "txlog")
+        results = summarise(self._events(log)).select(F.struct("*").alias("result"))
+        entries = results.unionByName(self._every_row(log), allowMissingColumns=True)
+        writer = entries.writeStream.outputMode(output_mode)
+        writer.foreachBatch(lambda batch, batch_id: self._handle(batch, batch_id, store))
+        run_available(self._spark, self._folder, **{name: writer})
+        self._refuse_if_incomplete()
+
+    def set_aside(self, reason: str) -> DataFrame:
+        """The log rows that were ``LATE``, or those that came ``OUT_OF_ORDER``."""
+        return self._aside.read().where(F.col("reason") == reason).drop("reason")
+
+    def complete_days(self) -> DaySet:
+        """The days that the stream has followed from their start until they had closed."""
+        low, high = self._arrivals.read().agg(F.min("low"), F.max("high")).first()
+        if low is None:
+            return DaySet()
+        first, last = (_EPOCH + min(n * _MICROSECOND, datetime.max - _EPOCH) for n in (low, high))
+        return DaySet.between(min(first, last - self._grace), last - self._grace)
+
+    def _events(self, log: DataFrame) -> DataFrame:
+        keep = self._counts & is_on_time(self._grace)
+        time = F.when(keep, F.col("systemtimestamp")).otherwise(F.col("loaded_at"))
         # Spark would move a filter that does not mention the event time below the watermark.
-        return timed.where(keep | F.isnull(EVENT_TIME))
-
-    # Spark goes by the lower of two watermarks. The second one has no rows, only arrival times.
-    return watermarked(counts & is_on_time(grace)).unionByName(watermarked(F.lit(False)))
-
-
-def rows_behind_watermark(spark: SparkSession, folder: str, grace: timedelta = GRACE) -> DataFrame:
-    """The on-time log rows that reached the stream in ``folder`` after their period had closed."""
-    reader = spark.read.schema(SCHEMAS["txlog"])
-    batches = losses(spark, folder).read().groupBy("watermark").agg(F.collect_set("file"))
-    found = (
-        reader.parquet(*map(unquote, files)).where(F.col("systemtimestamp") <= wall_clock(mark))
-        for mark, files in batches.collect()
-    )
-    nothing = spark.createDataFrame([], SCHEMAS["txlog"])
-    return reduce(DataFrame.union, found, nothing).where(is_on_time(grace))
+        return self._watermarked(log, time).where(keep | F.isnull(EVENT_TIME))
+
+    def _every_row(self, log: DataFrame) -> DataFrame:
+        """All arrivals, with a watermark of their own.
+
+        Spark goes by the lower of the two. So every row advances the stream, heartbeats included,
+        and a row dated in the future by a desk's wrong clock does not.
+        """
+        return self._watermarked(log, F.col("loaded_at")).select(
+            epoch_micros("loaded_at").alias("arrived"),
+            F.when(self._counts, F.struct(*log.columns)).alias("row"),
+            (~is_on_time(self._grace)).alias("is_late"),
+        )
+
+    def _watermarked(self, log: DataFrame, time: Column) -> DataFrame:
+        delay = interval(self._grace + self._step + timedelta(seconds=1))
+        return log.withColumn(EVENT_TIME, self._event_time(time)).withWatermark(EVENT_TIME, delay)
+
+    def _event_time(self, time: Column) -> Column:
+        micros = epoch_micros(time)
+        return F.timestamp_micros(micros - F.pmod(micros, F.lit(self._step // _MICROSECOND)))
+
+    def _handle(self, entries: DataFrame, batch_id: int, store: Callable[[Batch], object]) -> None:
+        """The cut-off lies just ahead of the watermark, so Spark drops no row that is not noted."""
+        earlier = self._arrivals.read().where(F.col("batch") < batch_id)
+        (clock,) = earlier.agg(F.max("high")).first()
+
+        def is_open(event_time: Column) -> Column:
+            closes = F.unix_micros(event_time) + (self._step + self._grace) // _MICROSECOND
+            return F.lit(True) if clock is None else closes > clock
+
+        is_behind = ~is_open(self._event_time(F.col("row.systemtimestamp")))
+        reasons = [(F.isnull("row"), None), (F.col("is_late"), LATE), (is_behind, OUT_OF_ORDER)]
+        figures = {"low": F.min("arrived"), "high": F.max("arrived")}
+        figures |= {name: F.count(name) for name in ("result", "reason")}
+        seen = Observation()
+        kept = (
+            entries.withColumn("reason", first_match(reasons))
+            .observe(seen, *(figure.alias(name) for name, figure in figures.items()))
+            .where(F.isnotnull("result") | F.isnotnull("reason"))
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        try:
+            kept.write.format("noop").mode("append").save()
+            if seen.get["result"]:
+                results = kept.where(F.isnotnull("result")).select("result.*")
+                store(Batch(batch_id, results, is_open(F.col(EVENT_TIME))))
+            if seen.get["high"] is not None:
+                span = {"batch": batch_id, "low": seen.get["low"], "high": seen.get["high"]}
+                longs = {name: F.lit(value).cast("long") for name, value in span.items()}
+                self._arrivals.append_batch(literal_rows(self._spark, [longs]), batch_id)
+                self._arrivals.compact()
+            if seen.get["reason"]:
+                aside = kept.where(F.isnotnull("reason")).select("row.*", "reason")
+                self._aside.append_batch(aside, batch_id)
+                self._aside.compact()
+        finally:
+            kept.unpersist()
+
+    def _refuse_if_incomplete(self) -> None:
+        if not self.set_aside(OUT_OF_ORDER).isEmpty():
+            raise OutOfOrderError(
+                f"rows came behind the watermark, see {self._folder}/set_aside; "
+                "run the whole inbox as one batch into a new folder"
+            )
+
+
+def is_on_time(grace: timedelta) -> Column:
+    """True for a log row that was loaded no later than ``grace`` after it happened."""
+    return F.col("loaded_at") - F.col("systemtimestamp") <= F.lit(grace)
 
 
 def send_heartbeat(spark: SparkSession, inbox: Inbox, complete_until: Moment) -> None:

@@ -1,20 +1,16 @@
 """Reading arriving files and running a stream over them."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.functions.dates import wall_clock
-from shelfspark.sinks.tables import StoredTable
 from shelfspark.sinks.workspace import is_local, session_settings
 from shelfspark.sources.schemas import SCHEMAS
 
 STATE_PARTITIONS = "spark.shelfspark.statePartitions"
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
 
 # State lives off the heap and is saved as changes. Counting its rows would add a read to every
 # write. Sessions merge before the shuffle, which is what keeps a hot key small.
@@ -28,10 +24,6 @@ STREAM_SETTINGS = {
 }
 
 
-class OutOfOrderError(RuntimeError):
-    """Rows arrived after the stream had closed their period, so its result lacks them."""
-
-
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which Parquet files arrive.
@@ -52,25 +44,32 @@ class Inbox:
 def run_available(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
     """Run named streams side by side until they have handled everything that has arrived.
 
-    Each saves its progress in ``<folder>/progress/<name>``. If one fails, all are stopped. Once a
-    batch has dropped rows, this run and every later one in the folder raise ``OutOfOrderError``.
+    Each saves its progress in ``<folder>/progress/<name>``. If one fails, all are stopped.
     """
-    _refuse_after_losses(spark, folder)
     unset = {key: value for key, value in STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
-    settings = {**unset, _PARTITIONS: state_partitions(spark), _KEPT_REPORTS: str(2**31 - 1)}
-    queries = {}
+    queries = []
     try:
-        with session_settings(spark, settings):
+        with session_settings(spark, {**unset, _PARTITIONS: state_partitions(spark)}):
             for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{folder}/progress/{name}")
-                queries[name] = writer.trigger(availableNow=True).start()
-            for query in queries.values():
+                queries.append(writer.trigger(availableNow=True).start())
+            for query in queries:
                 query.awaitTermination()
     finally:
-        for name, query in queries.items():
+        for query in queries:
             query.stop()
-            _record_losses(spark, folder, name, query)
-    _refuse_after_losses(spark, folder)
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every repeat to the state. An aggregation drops them in the
+    task that reads them, so a hot key sends one row from each. A row is new if all its sightings
+    bear one batch's stamp, which Spark saves and uses again when it repeats that batch.
+    """
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 def state_partitions(spark: SparkSession) -> str:
@@ -82,33 +81,3 @@ def state_partitions(spark: SparkSession) -> str:
     if not chosen and not is_local(spark):
         raise RuntimeError(f"set {STATE_PARTITIONS} to suit the size that the state will reach")
     return chosen or str(spark.sparkContext.defaultParallelism)
-
-
-def losses(spark: SparkSession, folder: str) -> StoredTable:
-    """Each ``file`` of a batch that ``dropped`` rows behind its ``watermark``."""
-    schema = "stream string, batch long, watermark timestamp_ntz, dropped long, file string"
-    return StoredTable(spark, f"{folder}/losses", schema)
-
-
-def _record_losses(spark: SparkSession, folder: str, name: str, query: StreamingQuery) -> None:
-    for batch in query.recentProgress:
-        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            listing = f"{folder}/progress/{name}/sources/0"
-            files = spark.read.json(listing, "path string, batchId long")
-            offset = json.loads(batch.json)["sources"][0]["endOffset"]["logOffset"]
-            entries = files.where(F.col("batchId") == offset).select(
-                F.lit(name).alias("stream"),
-                F.lit(batch.batchId).cast("long").alias("batch"),
-                wall_clock(F.lit(batch.eventTime["watermark"])).alias("watermark"),
-                F.lit(dropped).cast("long").alias("dropped"),
-                F.col("path").alias("file"),
-            )
-            losses(spark, folder).append(entries.distinct())
-
-
-def _refuse_after_losses(spark: SparkSession, folder: str) -> None:
-    if losses(spark, folder).versions.current():
-        raise OutOfOrderError(
-            f"rows came behind the watermark, see {folder}/losses; "
-            "run the whole inbox as one batch into a new folder"
-        )

@@ -10,23 +10,38 @@ from types import SimpleNamespace
 import pytest
 
 from shelfspark.defaults import RUN_TIME
+from shelfspark.reports.circulation.history import BorrowerHistory
 from shelfspark.sinks import tables
 from shelfspark.sinks.workspace import session_settings
 from shelfspark.sources.extract import Extract
 from shelfspark.statements import expand, statement
+from shelfspark.streaming import clock
 from shelfspark.streaming.circulation import (
     LastCheckouts,
     LiveBorrowerHistory,
     PatronVisits,
     TransitWatch,
 )
-from shelfspark.streaming.clock import GRACE, end_of_time, rows_behind_watermark, send_heartbeat
-from shelfspark.streaming.feeds import STATE_PARTITIONS, Inbox, OutOfOrderError, state_partitions
+from shelfspark.streaming.clock import (
+    GRACE,
+    OUT_OF_ORDER,
+    OutOfOrderError,
+    end_of_time,
+    send_heartbeat,
+)
+from shelfspark.streaming.feeds import STATE_PARTITIONS, Inbox, run_available, state_partitions
 from shelfspark.streaming.holds import HoldPickups, HoldPressure
 from shelfspark.streaming.monitoring import LiveAlerts
 from shelfspark.streaming.notices import LetterRuns
 from shelfspark.streaming.vendors import LiveVendorTotals
-from tests.support import assert_matches_sql, assert_same_rows, write_table, written_text
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    shuffle_meter,
+    write_table,
+    written_text,
+)
 
 UNSTAFFED = (2, 11, 13, 14, 42, None)
 
@@ -87,9 +102,15 @@ def on_time(row: dict) -> bool:
     return row["loaded_at"] - row["systemtimestamp"] <= GRACE
 
 
+def lent_at(time: str, patron: str = "p", loaded: str | None = None) -> dict:
+    row = {"transactiontype": "CH", "envbranch": 3, "patronid": patron}
+    return {**row, "systemtimestamp": f"2018-03-{time}", "loaded_at": f"2018-03-{loaded or time}"}
+
+
 def test_live_history_counts_on_time_rows_and_sets_the_rest_aside(
-    spark, log, deliver, extract, out_dir
+    spark, log, deliver, extract, out_dir, monkeypatch
 ):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 1)
     job = LiveBorrowerHistory(spark, out_dir)
     run_with_a_crash(job, out_dir, (deliver("txlog", lot) for lot in lots(log, 3)))
 
@@ -100,6 +121,42 @@ def test_live_history_counts_on_time_rows_and_sets_the_rest_aside(
     assert state_rows(spark, out_dir, "history") == 0
 
 
+def test_a_stop_right_after_a_commit_loses_no_dropped_row(spark, deliver, out_dir, monkeypatch):
+    def run_and_die(*arguments, **writers):
+        run_available(*arguments, **writers)
+        raise SystemExit
+
+    job = LiveBorrowerHistory(spark, out_dir)
+    job.run(deliver("txlog", [lent_at("01 12:00"), lent_at("04 09:10"), lent_at("05 10:00")]))
+    assert str(BorrowerHistory(spark, f"{out_dir}/history").held()) == "2018-03-02 to 2018-03-03"
+
+    stragglers = [lent_at("02 09:00", "long ago"), lent_at("04 09:59", "just closed")]
+    inbox = deliver("txlog", [*stragglers, lent_at("04 10:00", "just open"), lent_at("05 10:30")])
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(clock, "run_available", run_and_die)
+        job.run(inbox)
+
+    restarted = LiveBorrowerHistory(spark, out_dir)
+    with pytest.raises(OutOfOrderError):
+        restarted.run(inbox)
+    dropped = restarted.log.set_aside(OUT_OF_ORDER)
+    assert rows_of(dropped, "patronid") == [("just closed",), ("long ago",)]
+    counted = rows_of(restarted.read(), "circdate", "circhour", "transactions")
+    hours = [(day.day, *rest) for day, *rest in counted]
+    assert hours == [(1, 12, 1), (4, 9, 1), (4, 10, 1), (5, 10, 1)]
+
+
+def test_a_hot_card_sends_one_row_per_task_and_hour_to_the_state(spark, deliver, out_dir):
+    burst = [lent_at(f"01 09:{minute:02d}") for minute in range(60)] * 100
+    for _ in range(3):
+        inbox = deliver("txlog", burst)
+    job = LiveBorrowerHistory(spark, out_dir)
+    with shuffle_meter(spark) as shuffled:
+        job.run(inbox)
+    assert 0 < shuffled.rows < 50
+    assert rows_of(job.read(), "circhour", "transactions") == [(9, 1)]
+
+
 def test_last_checkouts_do_not_depend_on_arrival_order(spark, log, deliver, out_dir):
     job = LastCheckouts(spark, out_dir)
     run_with_a_crash(job, out_dir, (deliver("txlog", lot) for lot in (log[1::2], log[::2])))
@@ -158,7 +215,7 @@ def test_an_alert_waits_for_rows_that_may_still_arrive(spark, deliver, out_dir):
     for _ in range(2):
         with session_settings(spark, forgetful), pytest.raises(OutOfOrderError):
             TransitWatch(spark, out_dir).run(Inbox(inbox.path, batch_bytes=1))
-    assert [row.item for row in rows_behind_watermark(spark, out_dir).collect()] == ["c"]
+    assert [row.item for row in job.log.set_aside(OUT_OF_ORDER).collect()] == ["c"]
 
 
 def test_a_cluster_must_say_into_how_many_parts_the_state_goes():
