@@ -68,25 +68,28 @@ def collection_check_many_forms(
 ) -> DataFrame:
     """Answer all saved forms, or the named ``forms``, with one pass over the copies and the log.
 
-    Every form gets a report with a header and a note of its parameters, each in a folder of its
-    own. A form with a limit out of range selects nothing, and its note says why.
+    The first column is the saved form's ``form_id``, or the ``form``'s name. Every accepted form
+    gets a report with a header and a note of the values used, each in a folder of its own. A form
+    with a limit out of range gets neither, and is listed under ``rejected`` with the reason.
     """
     tables = Extract(spark, data_dir)
-    if forms:
-        rows = saved_forms.as_rows(spark, forms)
-    else:
-        rows = tables.collection_forms.withColumn("form", F.col("form_id").cast("string"))
+    key = "form" if forms else "form_id"
+    rows = saved_forms.as_rows(spark, forms) if forms else tables.collection_forms
     rows = saved_forms.completed(rows)
+    accepted = rows.where(F.isnull("problem")).drop("problem")
     copies = catalogue.copy_details(tables, _checkouts(spark, tables, last_checkouts_dir))
-    answers = saved_forms.apply_forms(copies, rows, tables.code_lists, as_of)
-    report = materialize(catalogue.as_report(answers, "flag", "form"))
+    answers = saved_forms.apply_forms(copies, accepted, key, tables.code_lists, as_of)
+    report = catalogue.as_report(answers, "flag", key)
+    cells = {name: name for name in report.columns if name != key}
+    report = materialize(report.select(key, *cells))
 
     folder = out_dir or new_folder(spark, "collection_check_many_forms")
-    cells = {name: name for name in report.columns if name != "form"}
-    export_lists(report, rows.select("form"), cells, [], f"{folder}/report")
-    note = F.to_json(F.struct(F.lit(str(as_of)).alias("as_of"), *rows.columns))
-    notes = rows.select("form", note).repartition(spark.sparkContext.defaultParallelism)
-    export_text(notes, f"{folder}/parameters", partition_by=["form"])
+    export_lists(report, accepted.select(key), cells, [], f"{folder}/report")
+    note = F.to_json(F.struct(F.lit(str(as_of)).alias("as_of"), *accepted.columns))
+    notes = accepted.select(key, note).repartition(spark.sparkContext.defaultParallelism)
+    export_text(notes, f"{folder}/parameters", partition_by=[key])
+    reasons = rows.select(key, "staff", F.col("problem").alias("reason"))
+    export_csv(reasons.where(F.isnotnull("reason")), f"{folder}/rejected")
     return report
 
 

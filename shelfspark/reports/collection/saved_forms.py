@@ -1,7 +1,7 @@
 """Many collection-check forms at once.
 
-Forms are rows, in the shape of the ``collection_forms`` table with a name in ``form``, so the plan
-is the same for six of them as for six thousand. They meet the copies in an equi-join by branch.
+Forms are rows, in the shape of the ``collection_forms`` table, so the plan is the same for six of
+them as for six thousand. They meet the copies in an equi-join by branch.
 """
 
 from collections.abc import Mapping
@@ -58,18 +58,15 @@ def completed(forms: DataFrame) -> DataFrame:
 
 
 def apply_forms(
-    copies: DataFrame, forms: DataFrame, code_lists: DataFrame, as_of: datetime
+    copies: DataFrame, forms: DataFrame, key: str, code_lists: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """A row with a ``flag`` for each copy and completed ``form`` that selects it.
-
-    A form with a problem selects nothing.
-    """
+    """A row with a ``flag`` for each copy and completed form, named by ``key``, that selects it."""
     listed = code_lists.where(F.col("kind") == "branch")
     everywhere = listed.agg(F.collect_set(F.col("code").try_cast("int"))).scalar()
     branches = F.when(F.size("branch") > 0, F.array_distinct("branch")).otherwise(everywhere)
     other_choices = {name: f"{name}_choice" for name in CHOICES if name != "branch"}
-    valid = forms.where(F.isnull("problem")).withColumnsRenamed(other_choices)
-    by_branch = materialize(valid.withColumn("branch", F.explode(branches)))
+    renamed = forms.withColumnsRenamed(other_choices)
+    by_branch = materialize(renamed.withColumn("branch", F.explode(branches)))
 
     limits = Limits(**{name: _field(rule, "limit") for rule, name in LIMIT_NAMES.items()})
     conditions = [~_field(rule, "filter") | weeding.passes(rule, limits, as_of) for rule in Rule]
@@ -80,7 +77,7 @@ def apply_forms(
         conditions += [start.isNull() | (F.col(name) >= start), end.isNull() | (F.col(name) < end)]
     flag = weeding.flag({rule: _field(rule, "flag") for rule in Rule}, limits, as_of)
     paired = attach(copies, broadcast_if_small(by_branch), "branch")
-    return paired.where(all_of(conditions)).select(*copies.columns, "form", flag.alias("flag"))
+    return paired.where(all_of(conditions)).select(*copies.columns, key, flag.alias("flag"))
 
 
 def _field(rule: Rule, field: str) -> Column:

@@ -75,7 +75,7 @@ def test_switching_rules_off_reveals_the_flags_beneath(spark, extract, out_dir):
     assert [json.loads(note)["form"] for note in notes] == list(forms)
 
 
-def test_every_saved_form_gets_a_report_and_a_note_of_its_own(spark, extract, out_dir):
+def test_every_accepted_form_gets_a_report_and_a_note_of_its_own(spark, extract, out_dir):
     saved = [
         {"form_id": 1},
         {"form_id": 2, "status": ["C", "", None], "branch": [3, 3], "heavy_use_flag": False},
@@ -85,14 +85,17 @@ def test_every_saved_form_gets_a_report_and_a_note_of_its_own(spark, extract, ou
     ]
     data = extract(titles=[TITLE], copies=COPIES, collection_forms=saved)
     report = jobs.collection_check_many_forms(spark, data, out_dir)
-    assert rows_of(report.where("form = '2'"), "flag") == [("constant_use",)]
+    assert rows_of(report.where("form_id = 2"), "flag") == [("constant_use",)]
 
-    items = [["at the limit", "unused", "worn"], ["worn"], ["unused"], [], []]
+    items = [["at the limit", "unused", "worn"], ["worn"], ["unused"], []]
     for number, expected in enumerate(items, 1):
-        texts = map(written_text, sorted(Path(out_dir).glob(f"*/*/form={number}")))
+        texts = map(written_text, sorted(Path(out_dir).glob(f"*/*/form_id={number}")))
         note, rows = json.loads(next(texts)), list(csv.reader(io.StringIO(next(texts))))
         assert [row[1] for row in rows] == ["item", *expected]
-        assert note["form_id"] == number and ("problem" in note) == (number == 5)
+        assert (note["form_id"], note["inactive_limit"]) == (number, 36)
+    assert not list(Path(out_dir).glob("*/*/form_id=5"))
+    rejected = written_text(f"{out_dir}/rejected").splitlines()
+    assert rejected == ["form_id,staff,reason", "5,,idle_months must be from 1 to 120"]
 
 
 def test_the_last_checkouts_of_a_stream_stand_in_for_the_log(spark, extract, tmp_path, out_dir):
@@ -120,12 +123,12 @@ def test_many_forms_give_what_each_form_gives_alone(spark, awkward_dir):
     }
     one_by_one = expand("""
         WITH report AS (SELECT * FROM {{collection_check}})
-        SELECT *, 'all' AS form FROM report
-        UNION ALL SELECT *, 'idle' FROM report SEMI JOIN {{inactive_items}} USING (item)
-        UNION ALL SELECT *, 'old and busy' FROM report
+        SELECT 'all' AS form, * FROM report
+        UNION ALL SELECT 'idle', * FROM report SEMI JOIN {{inactive_items}} USING (item)
+        UNION ALL SELECT 'old and busy', * FROM report
                   SEMI JOIN {{long_owned}} USING (item) SEMI JOIN {{constantly_used}} USING (item)
-        UNION ALL SELECT *, 'out' FROM report SEMI JOIN {{old_and_out}} USING (item)
-        UNION ALL SELECT *, 'audit' FROM report SEMI JOIN {{collection_form_filter}} USING (item)
+        UNION ALL SELECT 'out', * FROM report SEMI JOIN {{old_and_out}} USING (item)
+        UNION ALL SELECT 'audit', * FROM report SEMI JOIN {{collection_form_filter}} USING (item)
     """)
     together = jobs.collection_check_many_forms(spark, awkward_dir, forms=forms)
     assert_matches_sql(together, awkward_dir, one_by_one)
