@@ -1,12 +1,24 @@
-"""Titles on the shelf to offer to patrons who are waiting for another."""
+"""Titles on the shelf to offer to patrons who are waiting for another.
+
+Pairing a card's titles costs the square of their number, so three things keep that in bounds:
+
+- The few heaviest cards are never paired. Each title notes in one bit whether such a card has read
+  it, and titles with the same bits need only their best few partners.
+- A pair needs two readers, so a reserved title's busiest reader need not propose any. That reader
+  is only looked up for the pairs that the others propose.
+- Every other card is paired in tiles of bounded size, which are spread over the tasks.
+"""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.conditions import not_null
+from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.text import has_text
 from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import top_rows
+from shelfspark.operators.salting import PARTS_PER_PARTITION
 from shelfspark.reports.circulation.events import CHECKOUT, is_type
 from shelfspark.reports.holds import supply
 from shelfspark.reports.holds.rules import HoldRules
@@ -15,38 +27,97 @@ from shelfspark.sinks.workspace import materialize
 from shelfspark.sources.extract import Extract
 
 MIN_SHARED_READERS = 2
+HEAVY_CARDS = 8
+PAIRS_PER_TILE = 2**20
+
+_ON_TIES = ("other_readers", "other_bid")
 
 
 def also_borrowed(
     tables: Extract, places: int, rules: HoldRules, patron_rules: NoticeRules
 ) -> DataFrame:
-    """For each reserved title, the available titles that most of its readers have borrowed too.
+    """For each reserved title, the available titles that most of its readers have borrowed too."""
+    return best_partners(materialize(_readings(tables, rules, patron_rules)), places)
 
-    Pairing a card's titles costs the square of their number. But a pair needs two readers, so a
-    reserved title's busiest reader need not propose any: that reader is only looked up for the
-    pairs that the others propose. The card with the most loans is therefore never paired at all.
-    """
-    readings = materialize(_readings(tables, rules, patron_rules))
-    loads = readings.groupBy("patronid").agg(F.count_if(~F.col("reserved")).alias("load"))
-    wanted = materialize(attach(readings.where("reserved"), loads, "patronid"))
-    offered = readings.where(~F.col("reserved")).select("patronid", F.col("bid").alias("other_bid"))
-    busiest = F.max(F.struct("load", "patronid"))["patronid"].alias("busiest")
-    proposers = attach(wanted, wanted.groupBy("bid").agg(busiest), "bid")
-
-    pairs = (
-        attach(proposers.where(F.col("patronid") != F.col("busiest")), offered, "patronid")
-        .groupBy("bid", "other_bid", F.col("busiest").alias("patronid"))
-        .count()
-        .join(offered.withColumn("read", F.lit(1)), ["patronid", "other_bid"], "left")
-        .withColumn("shared_readers", F.col("count") + not_null("read").cast("int"))
-        .where(F.col("shared_readers") >= MIN_SHARED_READERS)
+
+def best_partners(
+    readings: DataFrame,
+    places: int,
+    heavy_cards: int = HEAVY_CARDS,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+) -> DataFrame:
+    """The exact first ``places`` from distinct rows of ``patronid``, ``bid`` and ``reserved``."""
+    reserved = F.col("reserved")
+    load = F.count_if(~reserved)
+    cards = readings.groupBy("patronid").agg(
+        load.alias("load"), (load * F.count_if(reserved)).alias("pairs")
+    )
+    cards = materialize(cards)
+    heaviest = cards.orderBy(F.desc("load"), F.desc("patronid")).take(heavy_cards)
+    bits = ((F.col("patronid") == card.patronid, 1 << n) for n, card in enumerate(heaviest))
+    cards = cards.withColumn("bit", first_match(bits, 0))
+    (pairs,) = cards.where("bit = 0").agg(F.sum("pairs")).first()
+
+    readings = materialize(attach(readings, cards, "patronid"))
+    titles = readings.groupBy("bid", reserved).agg(
+        F.bit_or("bit").alias("bits"),
+        F.count("*").alias("readers"),
+        F.max(F.struct("load", "patronid"))["patronid"].alias("busiest"),
     )
-    audiences = offered.groupBy("other_bid").agg(F.count("*").alias("other_readers"))
-    order = [F.desc("shared_readers"), "other_readers", "other_bid"]
-    best = top_rows(attach(pairs, audiences, "other_bid"), ["bid"], order, places)
+    titles = materialize(titles)
+    wanted = titles.where(reserved).select("bid", "bits", "busiest")
+    offered = titles.where(~reserved).select("bid", "bits", "readers")
+    offered = offered.toDF("other_bid", "other_bits", "other_readers")
+
+    light = readings.where("bit = 0 AND pairs > 0")
+    light = light.withColumn("tiles", F.ceil(F.col("pairs") / pairs_per_tile))
+    shelved = light.where(~reserved).select("patronid", F.col("bid").alias("other_bid"), "tiles")
+    proposers = attach(light.where(reserved), wanted, "bid").where("patronid != busiest")
+    tasks = ceil((pairs or 0) / (PARTS_PER_PARTITION * pairs_per_tile))
+    proposed = _pair_in_tiles(proposers, shelved, tasks).union(_favourites(wanted, offered, places))
+
+    looked_up = shelved.select(F.col("patronid").alias("busiest"), "other_bid", "tiles")
+    counted = proposed.groupBy(*wanted.columns, "other_bid").agg(F.sum("readers").alias("readers"))
+    counted = counted.join(looked_up, ["busiest", "other_bid"], "left")
+    counted = attach(counted, offered, "other_bid")
+    shared = F.expr("readers + int(tiles IS NOT NULL) + bit_count(bits & other_bits)")
+    enough = counted.withColumn("shared_readers", shared).where(shared >= MIN_SHARED_READERS)
+    best = top_rows(enough, ["bid"], [F.desc("shared_readers"), *_ON_TIES], places)
     return best.select("bid", "place", "other_bid", "shared_readers", "other_readers")
 
 
+def _pair_in_tiles(proposers: DataFrame, shelved: DataFrame, tasks: int) -> DataFrame:
+    """One row per card and pair. The number of tasks is given, as Spark would go by the input."""
+    tasks = max(tasks, proposers.sparkSession.sparkContext.defaultParallelism)
+    own = proposers.withColumn("tile", F.pmod(F.xxhash64("bid"), "tiles"))
+    every = shelved.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    own, every = (side.repartition(tasks, "patronid", "tile") for side in (own, every))
+    paired = own.join(every.hint("merge"), ["patronid", "tile"])
+    return paired.select("bid", "bits", "busiest", "other_bid", F.lit(1).alias("readers"))
+
+
+def _favourites(wanted: DataFrame, offered: DataFrame, places: int) -> DataFrame:
+    """Each title's first places by the heavy cards alone.
+
+    Any other title that shares only those with it is beaten by all of these. The search runs over
+    the patterns of bits, whose number does not depend on the data.
+    """
+    some_of = F.filter(F.sequence(F.lit(0), "bits"), lambda n: n.bitwiseAND(F.col("bits")) == n)
+    subsets = wanted.select("bits").distinct().withColumn("common", F.explode(some_of))
+    offered = offered.withColumnRenamed("other_bits", "bits")
+    leaders = top_rows(offered, ["bits"], _ON_TIES, places).withColumn("common", F.explode(some_of))
+    shared = F.max(F.bit_count("common")).alias("shared")
+    scored = (
+        top_rows(leaders.drop("bits"), ["common"], _ON_TIES, places)
+        .where(F.bit_count("common") >= MIN_SHARED_READERS)
+        .join(subsets, "common")
+        .groupBy("bits", *_ON_TIES)
+        .agg(shared)
+    )
+    best = top_rows(scored, ["bits"], [F.desc("shared"), *_ON_TIES], places)
+    return wanted.join(F.broadcast(best), "bits").select(*wanted.columns, "other_bid", F.lit(0))
+
+
 def _readings(tables: Extract, rules: HoldRules, patron_rules: NoticeRules) -> DataFrame:
     """The distinct ``patronid`` and ``bid`` of loans of titles ``reserved`` or on the shelf."""
     reserved = supply.holds_per_title(tables.holds, rules)

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.reports.holds import jobs, purchasing
+from shelfspark.reports.holds.alternatives import best_partners
 from shelfspark.reports.holds.queues import most_held_titles
 from shelfspark.reports.holds.rules import HoldRules
-from tests.support import executed_plan, frame, rows_of, run_sql, sample_folder
+from tests.support import executed_plan, frame, rows_of, run_sql, sample_folder, shuffle_meter
 
 BOOK, DVD, MUSIC_CD, BOOK_ON_CD, AUDIOBOOK, KIT = range(1, 7)
 ON_SHELF = {"status": "S", "media": 1, "owningbranch": 1, "creationdate": "2018-01-01"}
@@ -127,3 +128,33 @@ def test_frequent_titles_are_found_among_far_more_than_the_sketch_tracks(spark):
 
 def test_no_holds_give_no_frequent_titles(spark, empty_dir):
     assert jobs.approx_most_held_titles(spark, empty_dir).collect() == []
+
+
+def as_readings(spark, read: dict[str, set[int]]):
+    """The titles with even numbers are the reserved ones."""
+    rows = [(card, bid, bid % 2 == 0) for card, bids in read.items() for bid in bids]
+    return frame(spark, rows, "patronid string, bid long, reserved boolean")
+
+
+@pytest.mark.parametrize("heavy_cards", [0, 1, 4])
+def test_alternatives_do_not_depend_on_which_cards_are_paired(spark, heavy_cards):
+    chance = random.Random(heavy_cards)
+    sizes = [70, 60, 60, 50, 40, *(chance.randint(1, 8) for _ in range(40))]
+    read = {f"card{n}": set(chance.sample(range(100), size)) for n, size in enumerate(sizes)}
+    readers = {bid: {card for card in read if bid in read[card]} for bid in range(100)}
+
+    expected = []
+    for bid in range(0, 100, 2):
+        shared = ((-len(readers[bid] & readers[n]), len(readers[n]), n) for n in range(1, 100, 2))
+        best = enumerate(sorted(pair for pair in shared if pair[0] <= -2)[:3], 1)
+        expected += [(bid, place, other, -both, own) for place, (both, own, other) in best]
+    found = best_partners(as_readings(spark, read), 3, heavy_cards, pairs_per_tile=50)
+    assert rows_of(found) == expected
+
+
+def test_two_cards_that_have_read_everything_are_not_paired(spark):
+    read = {"school": set(range(2000)), "prison": set(range(2000)), "person": {0, 1999}}
+    with shuffle_meter(spark) as shuffled:
+        found = rows_of(best_partners(as_readings(spark, read), 2), "bid", "place", "other_bid")
+    assert found[:4] == [(0, 1, 1999), (0, 2, 1), (2, 1, 1), (2, 2, 3)] and len(found) == 2000
+    assert shuffled.rows < 1000 * 1000 / 20
