@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import wall_clock, within
 from shelfspark.functions.text import has_text
+from shelfspark.operators.joins import is_small
 from shelfspark.operators.membership import KeyFilter
 from shelfspark.operators.ordering import running_total
 from shelfspark.reports.monitoring.runs import BOUNCE, KINDS, NOTICE, MonitorRules, first_in_thread
 from shelfspark.sinks.tables import StoredTable
+from shelfspark.sinks.workspace import materialize
 
 
 def threads_started(logs: DataFrame, after: datetime, before: datetime) -> DataFrame:
     """The first messages of the threads that began strictly between two times.
 
-    Older messages are needed to tell a reply from a start, but only those of threads with a
-    recent message are shuffled, and their bodies are not parsed.
+    Older messages are needed to tell a reply from a start. Unless the mailbox is small, only those
+    of threads with a recent message are shuffled, and without their bodies.
     """
     known = logs.where(within("sent_at", end=before))
     is_recent = F.col("sent_at") > wall_clock(after)
-    active = KeyFilter(known.where(is_recent), "thread_id").keep(known, "thread_id")
-    starts = first_in_thread(active.select("thread_id", "sent_at", "message_id")).where(is_recent)
-    return known.where(is_recent).join(starts, "message_id", "left_semi")
+    if not is_small(logs):
+        recent = materialize(known.where(is_recent))
+        older = known.where(~is_recent).select("thread_id", "sent_at", "message_id")
+        related = KeyFilter(recent, "thread_id").keep(older, "thread_id")
+        known = recent.unionByName(related, allowMissingColumns=True)
+    return first_in_thread(known).where(is_recent)
 
 
 def raise_alerts(runs: DataFrame, rules: MonitorRules) -> DataFrame:

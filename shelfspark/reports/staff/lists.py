@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.reports.transit.rules import TransitRules
-from shelfspark.sinks.exports import export_lists
+from shelfspark.sinks.exports import export_csv, export_lists
 from shelfspark.sources.literals import literal_rows
 
 LIST_NAME = "list_name"
@@ -15,7 +15,10 @@ CELLS_PER_ROW = 9
 
 
 def export_route_lists(search_lists: DataFrame, folder: str, rules: TransitRules) -> str:
-    """Replace every route's list, in shelf order, and return the folder written."""
+    """Replace every route's list, in shelf order, and return the folder written.
+
+    ``<folder>/unrouted`` counts the rows of any other route, which no branch will search for.
+    """
     staffed = {branch for _, branch in rules.desk_branches} - set(rules.unstaffed_branches)
     routes = [*sorted(staffed), rules.shared_route]
     cells = {
@@ -29,7 +32,9 @@ def export_route_lists(search_lists: DataFrame, folder: str, rules: TransitRules
         "Owning": "owning",
         "On Hold?": "patronid",
     }
-    rows = search_lists.where(F.col("route").isin(routes)).withColumnRenamed("route", LIST_NAME)
+    is_routed = F.coalesce(F.col("route").isin(routes), F.lit(False))
+    export_csv(search_lists.where(~is_routed).groupBy("route").count(), f"{folder}/unrouted")
+    rows = search_lists.where(is_routed).withColumnRenamed("route", LIST_NAME)
     names = literal_rows(rows.sparkSession, [{LIST_NAME: route} for route in routes])
     return export_lists(rows, names, cells, ["locname", "cn"], folder)
 

@@ -3,10 +3,12 @@
 import json
 from datetime import datetime
 
+from shelfspark.operators import joins
 from shelfspark.reports.monitoring import jobs
 from shelfspark.reports.monitoring.alerts import AlertLog
 from shelfspark.reports.monitoring.runs import MonitorRules
-from tests.support import executed_plan, rows_of
+from shelfspark.statements import statement
+from tests.support import assert_matches_sql, executed_plan, rows_of
 
 
 def message(number: int, subject: str, body: str | None, **changes) -> dict:
@@ -49,3 +51,9 @@ def test_overlapping_runs_over_exported_messages_record_an_alert_once(spark, tmp
 
 def test_looking_for_missing_runs_reads_no_bodies(spark, awkward_dir):
     assert "body" not in executed_plan(jobs.missing_mail_runs(spark, awkward_dir))
+
+
+def test_a_large_mailbox_is_filtered_to_the_same_alerts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    alerts = jobs.monitor_alerts(spark, awkward_dir)
+    assert_matches_sql(alerts, awkward_dir, statement("monitor_alerts"))

@@ -6,11 +6,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfspark.reports.staff.lists import export_route_lists
 from shelfspark.reports.transit import jobs
 from shelfspark.reports.transit.rules import TransitRules
 from shelfspark.sinks.versions import VersionedFolder
-from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
+from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, written_text
 
 
 def copy(item: str, **changes) -> dict:
@@ -98,3 +100,9 @@ def test_stock_drift_equals_repeated_matrix_products(spark, awkward_dir, data):
         after = now @ np.linalg.matrix_power(counts / counts.sum(axis=1, keepdims=True), 20)
         expected += zip([location] * 14, range(1, 15), now.tolist(), after.tolist(), strict=True)
     assert_same_rows(jobs.stock_drift(spark, folder).collect(), expected)
+
+
+def test_rows_of_a_route_without_a_list_are_counted(spark, awkward_dir, out_dir):
+    rows = jobs.long_in_transit(spark, awkward_dir).withColumn("route", F.lit("br03"))
+    export_route_lists(rows, out_dir, TransitRules())
+    assert written_text(f"{out_dir}/unrouted") == f"route,count\nbr03,{rows.count()}\n"
