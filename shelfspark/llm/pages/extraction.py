@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from shelfspark.llm.pages.deduction import deduce, deduce_alone
 from shelfspark.llm.pages.markup import tokenize
-from shelfspark.llm.pages.template import Role, Template, deduce, deduce_alone, page_roles
+from shelfspark.llm.pages.roles import Role, page_roles
+from shelfspark.llm.pages.template import Template
 from shelfspark.llm.tasks import map_chunks, map_groups, map_texts
 from shelfspark.operators.joins import attach, broadcast_if_small
 from shelfspark.sinks.workspace import materialize
 
-MIN_PAGES = 5
+MIN_PAGES = 2
 MIN_SHARE = 0.2
 
 _PAGE_ROLE = pa.struct(
@@ -32,22 +34,17 @@ _PAGE_ROLE = pa.struct(
         "token": pa.int64(),
         "kind": pa.string(),
         "parent": pa.int64(),
-        "furniture": pa.bool_(),
+        "label": pa.int8(),
         "first": pa.int32(),
         "occurrences": pa.int32(),
         "chars": pa.int32(),
         "link_chars": pa.int32(),
     }
 )
+_TOKEN_SETS = Template._fields[2:]
 _TEMPLATES = pa.schema(
-    {
-        "host": pa.int64(),
-        "article": pa.int64(),
-        "core": pa.int64(),
-        "fixed": pa.list_(pa.int64()),
-        "usual": pa.list_(pa.int64()),
-        "menus": pa.list_(pa.int64()),
-    }
+    dict.fromkeys(["host", "article", "core"], pa.int64())
+    | dict.fromkeys(_TOKEN_SETS, pa.list_(pa.int64()))
 )
 
 
@@ -68,7 +65,7 @@ def learn_templates(
     tokens = uses.groupBy("host", "token", "kind", "parent").agg(
         F.bit_xor(F.xxhash64("page", "occurrences")).alias("vector"),
         F.count("*").alias("pages"),
-        F.bool_and("furniture").alias("furniture"),
+        F.min("label").alias("label"),
         *(F.sum(name).alias(name) for name in ("occurrences", "chars", "link_chars")),
     )
     sizes = listed.groupBy("host").agg(F.count("*").alias("host_pages"))
@@ -86,7 +83,8 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     Blocks have their character references decoded and their white space collapsed, and are joined
     by blank lines. Null or empty HTML gives the empty text. A page whose host has no template, or
     that does not fit it, is read by a template deduced from that page alone. Repeated rows are
-    each extracted, and other columns are ignored.
+    each extracted, other columns are ignored, and no pages give no rows. The time is linear in a
+    page's length, however deeply it is nested.
     """
     templates = learn_templates(pages) if templates is None else templates
     hosted = pages.select("page_id", "url", F.col("html").alias("text"), _host().alias("host"))
@@ -128,7 +126,7 @@ def _extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in pages.select(["text", *Template._fields]).to_pylist():
             tokens, blocks = tokenize(page["text"]), None
             if page["article"] is not None:
-                sets = (set(page[name]) for name in ("fixed", "usual", "menus"))
+                sets = (set(page[name]) for name in _TOKEN_SETS)
                 blocks = Template(page["article"], page["core"], *sets).extract(tokens)
             by_template.append(blocks is not None)
             if blocks is None and (own := deduce_alone(tokens)):

@@ -7,6 +7,7 @@ one in the footer are different tokens. Inline markup is not a token: it only in
 import html
 import re
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,15 +25,25 @@ BLOCK_TAGS = frozenset(
 UNTRACKED_TAGS = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
-# Elements, and words of a class, id or role, by which a page declares what is not its article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
+# Elements by which a page declares what is not its article.
+FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
+# A class, id or role suggests the same if it has one of the first two kinds of words, and
+# otherwise only those of the third: ``commentList`` does, but ``social-impact`` does not.
+REMARK_WORDS = frozenset("comment commentlist comments replies reply".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    signup social sponsor sponsored subscribe widget""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related share sidebar signup social sponsor
+    sponsored subscribe widget""".split()
+)
+NEUTRAL_WORDS = frozenset(
+    """area article articles author bar block body bottom box btn button buttons col column
+    container content entry form global icons inline inner item items js left link links list main
+    meta outer page panel post posts primary reader right secondary section site slot stories text
+    thread title top unit user wrap wrapper""".split()
 )
 SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADING_TAGS = SUBHEADING_TAGS | {"h1"}
 # For a start tag, the open elements that it ends without an end tag.
 IMPLIED_ENDS = {
     "dd": {"dd", "dt"},
@@ -52,18 +63,28 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LAYOUT_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class Label(IntEnum):
+    """How firmly an element's own markup says that it is not the article."""
+
+    NONE = 0
+    HEADER = 1
+    LAYOUT = 2
+    REMARKS = 3
+    DECLARED = 4
+
+
 @dataclass(slots=True)
 class Element:
-    """A block element. ``furniture`` is true if it or an ancestor says it is not the article."""
+    """A block element, known by the hash of the ``path`` that leads to it."""
 
     path: int
     tag: str
     parent: "Element | None"
-    furniture: bool
+    label: Label
 
 
 class Token(NamedTuple):
@@ -93,8 +114,8 @@ def tokenize(page: str) -> list[Token]:
 
 class _Reader:
     def __init__(self):
-        root = Element(_key("root", 0), "root", None, furniture=False)
-        self._open = [root]
+        root = Element(_key("root", 0), "root", None, Label.NONE)
+        self._open, self._open_labelled = [root], []
         self._open_count = {root.tag: 1}
         self._tokens = [Token(root.path, root.tag, root)]
         self._pieces, self._link_chars, self._in_link = [], 0, False
@@ -117,23 +138,23 @@ class _Reader:
                 self._pieces.append(" ")
             return
         self._in_link |= tag == "a"
-        name, furniture = _describe(tag, attributes, in_listing=bool(self._open_count.get("pre")))
+        name, label = _describe(tag, attributes, in_listing=bool(self._open_count.get("pre")))
         if tag not in BLOCK_TAGS:
-            if furniture or tag in self._inline_furniture[-1:]:
+            if label or tag in self._inline_furniture[-1:]:
                 self._inline_furniture.append(tag)
             return
         self._end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close()
         parent = self._open[-1]
-        element = Element(_key(name, parent.path), tag, parent, furniture)
+        element = Element(_key(name, parent.path), tag, parent, label)
         self._open.append(element)
         self._open_count[tag] = self._open_count.get(tag, 0) + 1
         self._tokens.append(Token(element.path, tag, element))
-        if tag == "main" or tag == "h1" and self._open_count.get("article"):
-            # What encloses the article is not furniture, whatever it calls itself.
-            for enclosing in self._open:
-                enclosing.furniture = False
+        if label:
+            self._open_labelled.append(element)
+        if tag == "main" or tag in HEADING_TAGS:
+            self._overrule_labels(tag)
 
     def end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -150,13 +171,24 @@ class _Reader:
         self._end_block()
         while self._open:
             self._close()
-        for _, kind, element, _, _ in self._tokens[1:]:
-            if kind == element.tag:
-                element.furniture |= element.parent.furniture
         return self._tokens
 
+    def _overrule_labels(self, tag: str) -> None:
+        """Neither what encloses a declared article is furniture, nor the header of its heading."""
+        labelled, is_open = self._open_labelled, self._open_count.get
+        if tag == "main" or tag == "h1" and is_open("article"):
+            while labelled:
+                labelled.pop().label = Label.NONE
+        elif is_open("article") or is_open("main"):
+            while labelled and labelled[-1].label == Label.HEADER:
+                labelled.pop().label = Label.NONE
+        elif tag != "h1" and self._open[-1].label == Label.HEADER:
+            labelled.pop().label = Label.NONE
+
     def _close(self) -> str:
         element = self._open.pop()
+        if element.label:
+            self._open_labelled.pop()
         self._in_link, self._inline_furniture = False, []
         self._open_count[element.tag] -= 1
         self._tokens.append(Token(~element.path, END, element))
@@ -167,26 +199,36 @@ class _Reader:
             return
         text, element = " ".join("".join(self._pieces).split()), self._open[-1]
         if text:
-            linked = min(self._link_chars, len(text))
+            linked = 0 if element.tag in HEADING_TAGS else min(self._link_chars, len(text))
             self._tokens.append(Token(_key(text, ~element.path), TEXT, element, text, linked))
         self._pieces, self._link_chars = [], 0
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, in_listing: bool) -> tuple[str, bool]:
-    """An element's name in a path, less numbers that may vary by page, and if it is furniture.
+def _describe(tag: str, attributes: str, in_listing: bool) -> tuple[str, Label]:
+    """An element's name in a path, less numbers that may vary by page, and its label.
 
-    Some labels only sound like furniture: ``has-sidebar`` on a wrapper, ``header`` on a
-    subheading, and the ``comment`` by which a code listing is coloured.
+    The names in a code listing only colour it, and a heading's id is an anchor made of its text.
     """
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set() if in_listing else set(re.findall("[a-z]+", _LAYOUT_MODIFIER.sub("", labels)))
-    if tag in SUBHEADING_TAGS:
-        words.discard("header")
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-    furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *re.findall("[a-z]+(?:[0-9](?![0-9]))?", labels)]), furniture
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes, anchor, role = (values.get(name, "") for name in ("class", "id", "role"))
+    names = f"{classes} {'' if tag in HEADING_TAGS else anchor} {role}"
+    labels = [{"header": Label.HEADER, "form": Label.LAYOUT}.get(tag, Label.NONE)]
+    if not in_listing:
+        labels += map(_label_of, names.split())
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower())
+    if is_hidden or tag in FURNITURE_TAGS:
+        labels.append(Label.DECLARED)
+    return ".".join([tag, *re.findall("[a-z]+(?:[0-9](?![0-9]))?", names.lower())]), max(labels)
+
+
+def _label_of(name: str) -> Label:
+    words = {word.lower() for word in _WORD.findall(name)} - NEUTRAL_WORDS
+    if not words or words - FURNITURE_WORDS - REMARK_WORDS:
+        return Label.NONE
+    if words == {"header"}:
+        return Label.HEADER
+    return Label.REMARKS if words & REMARK_WORDS else Label.LAYOUT
 
 
 def _key(name: str, within: int) -> int:

@@ -1,239 +1,72 @@
-"""Nesting the equivalence classes of a host into a template, and reading a page by it."""
+"""A host's template, and reading a page by it."""
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from shelfspark.llm.pages.markup import END, TEXT, Token
+from shelfspark.llm.pages.markup import END, SUBHEADING_TAGS, TEXT, Token
 
-# Elements that divide a page into regions, as opposed to paragraphs, headings and lists.
-REGION_TAGS = frozenset({"article", "center", "div", "form", "main", "root", "section", "td"})
-MENU_LINK_SHARE = 0.8
-HEADLINE_BONUS = 3
-# Text inside the article can be layout only if this share of the pages with an article has it.
-LAYOUT_SHARE = 0.9
-
-
-@dataclass(slots=True)
-class Role:
-    """What is known of a token over some pages.
-
-    ``parent`` is the key of the element that holds it, ``chars`` the length of all its text, or
-    for a start tag of the text directly inside. Tokens with the same ``vector`` occur equally
-    often on every page and form an equivalence class.
-    """
-
-    token: int
-    kind: str
-    parent: int | None
-    furniture: bool
-    first: int = 0
-    occurrences: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    pages: int = 1
-    vector: int | None = None
-    ordered: bool = False
+# Elements that name the text that follows them.
+CAPTION_TAGS = SUBHEADING_TAGS | {"caption", "dt", "th"}
 
 
 class Template(NamedTuple):
-    """The ``article``'s element, the ``fixed`` texts of the layout and the slots of ``menus``.
+    """The ``article``'s element, and what in it is not a slot of the article.
 
-    ``usual`` texts are in nearly all articles. They are layout, except on a page where they
-    outweigh the rest of the article: that page is one of many copies. A page fits the template
-    if it has the ``core``, the article's heaviest region.
+    A page fits if it has the ``core``, the article's heaviest region. Labelled elements are
+    furniture unless they are ``trusted``. ``fixed`` texts are layout. So are ``usual`` ones, except
+    on a page where they outweigh the rest of the article: that page is one of many copies.
+    ``menus`` are the elements that hold little but links.
+
+    Layout and menus are cut from the article's two ends. Between its slots they stay, like the
+    subheadings of a recipe, unless their element is ``boxed`` in with nothing else.
     """
 
     article: int
     core: int
+    trusted: Collection[int]
     fixed: Collection[int]
     usual: Collection[int]
     menus: Collection[int]
+    boxed: Collection[int]
 
     def extract(self, tokens: Sequence[Token]) -> list[str] | None:
-        """The article's text blocks in order, or None if the page does not fit.
-
-        A headline that stands just before the article's element is part of the article.
-        """
-        blocks, headline, inside, found, has_headline = [], [], False, False, False
-        for key, kind, element, text, _ in tokens:
-            if kind != TEXT:
-                if element.path == self.article:
-                    inside = kind != END
-                found |= element.path == self.core
-            elif not (element.furniture or key in self.fixed or element.path in self.menus):
-                if inside:
-                    blocks.append((key, text))
-                    has_headline |= element.tag == "h1"
-                elif element.tag == "h1" and not found:
-                    headline = [(key, text)]
-        if not found:
+        """The article's text blocks in order, or None if the page does not fit."""
+        blocks = self._blocks(tokens)
+        if blocks is None:
             return None
-        blocks = blocks if has_headline else headline + blocks
-        is_copy = sum(len(text) if key in self.usual else -len(text) for key, text in blocks) > 0
-        return [text for key, text in blocks if is_copy or key not in self.usual]
-
-
-def page_roles(tokens: Iterable[Token]) -> dict[int, Role]:
-    """The roles of one page's tokens, by key."""
-    roles = {}
-    for place, (key, kind, element, text, link_chars) in enumerate(tokens):
-        role = roles.get(key)
-        if role is None:
-            holder = element if kind in (TEXT, END) else element.parent
-            role = roles[key] = Role(key, kind, holder and holder.path, element.furniture, place)
-        role.occurrences += 1
-        if kind == TEXT:
-            for counted in (role, roles[element.path]):
-                counted.chars += len(text)
-                counted.link_chars += link_chars
-    return roles
-
-
-def deduce(roles: Mapping[int, Role]) -> Template | None:
-    """The template that a host's frequent tokens make, or None if they leave no slot with text."""
-    layout = _nest_classes(roles)
-    fixed = {token for token in layout if roles[token].kind == TEXT}
-    return _find_article(roles, layout, fixed)
-
-
-def deduce_alone(tokens: Sequence[Token]) -> Template | None:
-    """The template of a page without peers: all its elements are layout, all its text is slots."""
-    roles = page_roles(tokens)
-    return _find_article(roles, roles.keys(), fixed=set())
-
-
-def _nest_classes(roles: Mapping[int, Role]) -> set[int]:
-    """The tokens of the valid classes, taken from the root inwards.
-
-    A class is valid if its tokens come in one order on every page, and each of its elements hangs
-    in one of the class itself or of a class that is already part of the template. It must hold
-    markup: a class of text alone is an article that several pages share.
-    """
-    classes = defaultdict(dict)
-    for token, role in roles.items():
-        if role.ordered:
-            classes[role.vector][token] = role
-    waiting = [
-        (members.keys(), holders - members.keys() - {None})
-        for members in classes.values()
-        if (holders := {role.parent for role in members.values() if role.kind != TEXT})
-    ]
-    layout = set()
-    while nested := [tokens for tokens, parents in waiting if parents <= layout]:
-        waiting = [(tokens, parents) for tokens, parents in waiting if not parents <= layout]
-        layout.update(*nested)
-    return layout
-
-
-def _find_article(
-    roles: Mapping[int, Role], layout: Collection[int], fixed: set[int]
-) -> Template | None:
-    """Find the article around the region whose slots hold most text outside links and furniture.
-
-    A region is an element of the layout that no page repeats, and a slot counts for the innermost
-    one around it. A headline adds weight, and the tags ``article`` and ``main`` are believed.
-    """
-
-    def within(element: int, tokens: Iterable[int]) -> set[int]:
-        return {token for token in tokens if element in _lineage(roles, token)}
-
-    def regions_around(token: int) -> list[Role]:
-        return list(filter(is_region, map(roles.get, _lineage(roles, token))))
-
-    def is_region(role: Role) -> bool:
-        single = role.occurrences == role.pages or role.kind == "article"
-        return single and role.kind in REGION_TAGS and role.token in layout
-
-    def length(texts: Iterable[int]) -> int:
-        return sum(roles[text].chars for text in texts if not roles[text].furniture)
-
-    elements = [role for role in roles.values() if role.kind not in (TEXT, END) and role.chars]
-    slots = Counter({role.token: role.chars - role.link_chars for role in elements})
-    for text in map(roles.get, fixed):
-        slots[text.parent] -= text.chars - text.link_chars
-
-    filled = [role for role in elements if slots[role.token] > 0 and not role.furniture]
-    weights, with_headline = Counter(), set()
-    for slot in filled:
-        regions = regions_around(slot.token)
-        declared = [region for region in regions if region.kind == "article"]
-        for region in (declared or regions)[:1]:
-            weights[region.token] += slots[slot.token]
-            if slot.kind == "h1":
-                with_headline.add(region.token)
-    if not weights:
-        return None
-
-    def merit(region: int) -> tuple:
-        in_main = any(roles[token].kind == "main" for token in _lineage(roles, region))
-        weight = weights[region] * (HEADLINE_BONUS if region in with_headline else 1)
-        return roles[region].kind == "article", in_main, weight, region
-
-    core = max(weights, key=merit)
-    trimmings = fixed | {role.token for role in elements if role.furniture}
-    article = _widen(roles, core, filled, trimmings)
-    repeated, parts = within(article, fixed), within(article, weights)
-    # A class that some articles lack may be a group of copies, whose headline can stand outside.
-    pages = roles[core].pages
-    optional = {roles[text].vector for text in repeated if roles[text].pages < pages}
-    shared = {text for text in fixed if roles[text].vector in optional}
-    usual = {text for text in shared if roles[text].pages >= LAYOUT_SHARE * pages}
-    fixed = fixed - shared
-    titles = (text for text in repeated if roles[roles[text].parent].kind == "h1")
-    if parts & with_headline or not length(titles):
-        # Unless all pages have one headline, a region beside the core without a slot is layout.
-        inner = parts - set(_lineage(roles, core)[1:])
-        repeated = {text for part in inner for text in within(part, repeated)}
-    own = sum(weights[part] for part in parts) + length(within(article, shared - usual))
-    if length(repeated & fixed) > own:
-        # Pages that agree on most of their article are copies of it, not uses of a layout.
-        fixed, usual = fixed - repeated, set()
-    menus = {
-        role.token
-        for role in elements
-        if role.link_chars > MENU_LINK_SHARE * role.chars and role.kind != "h1"
-    }
-    return Template(article, core, fixed, usual, menus)
-
-
-def _widen(
-    roles: Mapping[int, Role], core: int, slots: Sequence[Role], trimmings: Collection[int]
-) -> int:
-    """The element that holds the region ``core`` and the other parts of its article.
-
-    That is an ``article`` or ``main`` if there is one. Otherwise it reaches from the core to the
-    nearest headline, or without a headline to every slot, and it holds all of a run of sections.
-    ``trimmings`` are the fixed texts and the furniture, by which the page's frame is known.
-    """
-    chain = _lineage(roles, core)
-    kinds = [roles[token].kind for token in chain]
-    if kinds[0] == "article":
-        return core
-    if "main" in kinds:
-        return chain[kinds.index("main")]
-    levels, top = {token: level for level, token in enumerate(chain)}, len(chain) - 1
-
-    def reach(token: int) -> int:
-        """How many levels above the core lies the first element that also holds ``token``."""
-        return next(levels[holder] for holder in _lineage(roles, token) if holder in levels)
-
-    headlines = [reach(slot.token) for slot in slots if slot.kind == "h1"]
-    others = [reach(slot.token) for slot in slots if slot.kind != "h1"]
-    level = max(min(headlines), min(others, default=top)) if headlines else max(others)
-    frame = max(*headlines, *others, *map(reach, trimmings)) if trimmings else top
-    if level == 0 and frame > 1:
-        # The headline may stand in a lead, whose siblings go on with the text.
-        level = 1
-    sections = (place + 1 for place, kind in enumerate(kinds) if kind == "section")
-    return chain[max([level, *sections])]
-
-
-def _lineage(roles: Mapping[int, Role], token: int | None) -> list[int]:
-    """A token and the elements around it, from the inside out."""
-    lineage = []
-    while token in roles:
-        lineage.append(token)
-        token = roles[token].parent
-    return lineage
+        varying = [block for block in blocks if block.key not in self.fixed]
+        is_copy = sum(len(b.text) if b.key in self.usual else -len(b.text) for b in varying) > 0
+
+        def is_slot(block: Token) -> bool:
+            is_layout = block.key in self.fixed or block.key in self.usual and not is_copy
+            return not is_layout and block.element.path not in self.menus
+
+        slots = [place for place, block in enumerate(blocks) if is_slot(block)]
+        if not slots:
+            return []
+        first, has_title = slots[0], blocks[slots[0]].element.tag == "h1"
+        while first and not has_title and blocks[first - 1].element.tag in CAPTION_TAGS:
+            first -= 1
+        body = blocks[first : slots[-1] + 1]
+        return [b.text for b in body if is_slot(b) or b.element.path not in self.boxed]
+
+    def _blocks(self, tokens: Sequence[Token]) -> list[Token] | None:
+        """All text of the article but furniture, and a headline that stands just before it."""
+        blocks, headline, furniture, inside, found = [], [], None, False, False
+        for token in tokens:
+            key, kind, element, _, _ = token
+            if kind == END:
+                inside &= element.path != self.article
+                furniture = None if element is furniture else furniture
+            elif kind != TEXT:
+                inside |= element.path == self.article
+                found |= element.path == self.core
+                if element.label and element.path not in self.trusted:
+                    furniture = furniture or element
+            elif inside and not furniture:
+                blocks.append(token)
+            elif element.tag == "h1" and not (furniture or found or key in self.fixed):
+                headline = [token]
+        if any(block.element.tag == "h1" and block.key not in self.fixed for block in blocks):
+            headline = []
+        return headline + blocks if found else None

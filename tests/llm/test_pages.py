@@ -3,13 +3,15 @@
 import html
 import random
 import re
+import time
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.llm.pages.deduction import deduce_alone
 from shelfspark.llm.pages.extraction import extract_articles
 from shelfspark.llm.pages.markup import tokenize
-from shelfspark.llm.pages.template import deduce_alone
 from shelfspark.llm.queries import page_articles, read_table
 from tests.llm.corpus import prose
 from tests.support import frame, in_order, rows_of, sample_folder
@@ -159,6 +161,61 @@ def test_a_template_keeps_all_regions_of_the_article_and_none_of_the_layout(spar
     assert_articles(spark, cases)
 
 
+# In these layouts, [] is a text of the article that varies, [text] one that all pages share, and
+# <> a text that varies but is not the article's.
+FRAME = "<nav><a href=/>Home</a></nav><div class=ad><></div>{}<footer>Small print.</footer>"
+TRICKY_LAYOUTS = [
+    FRAME.format('<article class="post tag-cookies"><h2>[]</h2><p>[]<p>[]</article>'),
+    FRAME.format("<article class=promo><header><h2>[]</h2></header><p>[]</article>"),
+    f"<form>{FRAME.format('<div id=content><h1>[]</h1><p>[]<p>[]</div>')}</form>",
+    f"<form>{FRAME.format('<article><h2>[]</h2><p>[]</article>')}</form>",
+    FRAME.format('<div class="widget Blog"><h3>[]</h3><p>[]<div class=share><></div></div>'),
+    FRAME.format('<article><h1>[]</h1><p>[]<section id="social-impact"><p>[]</section></article>'),
+    FRAME.format("<main><h1>[]</h1><p>[]<div class=commentList>" + "<p><>" * 30 + "</div></main>"),
+    FRAME.format("<div><h1>[]</h1><p>[]</div>" + "<article class=comment><p><></article>" * 30),
+    FRAME.format('<article><h1>[]</h1><p>[]<h2><a href="#a">[]</a></h2><p>[]</article>'),
+    FRAME.format("<article><h1>[]</h1><ul><li><a>[]</a></ul><p>[]<p><a>[]</a></article>"),
+    FRAME.format("<article><h1>[]</h1><h2 id=cookies>[Cookies]</h2><p>[]</article>"),
+    FRAME.format(
+        "<article><h1>[]</h1><h2>[Ingredients]</h2><ul><li>[]<li>[]</ul>"
+        "<div><h2>[Method]</h2></div><p>[Heat the oven.]<p>[]"
+        "<table><tr><td>[Serves]<td>[]</table></article>"
+    ),
+    FRAME.format("<article><h2>[Ingredients]</h2><p>[]<h2>[Method]</h2><p>[]</article>"),
+    FRAME.format("<div class=clock><></div><article><h1>[One story]</h1><p>[Crawled.]</article>"),
+    FRAME.format("<article></article><div class=sidebar><h2><></h2><p><><p><></div>"),
+    FRAME.format("<form>Search this site</form>"),
+]
+
+
+def test_the_article_is_the_same_however_many_pages_its_host_has(spark):
+    chance, cases = random.Random(10), []
+    for (number, layout), pages in product(enumerate(TRICKY_LAYOUTS), (1, 2, 4, 5, 20)):
+        for _ in range(pages):
+            page = re.sub("<>", lambda _: prose(chance, 20), layout)
+            page = re.sub(r"\[]", lambda _: f"[{prose(chance, 20)}]", page)
+            blocks = re.findall(r"\[(.*?)]", page)
+            cases.append((f"layout{number}-{pages}", re.sub(r"[\[\]]", "", page), blocks))
+    assert_articles(spark, cases)
+
+
+def test_two_pages_are_enough_to_tell_the_layout_from_the_article(spark):
+    chance, cases = random.Random(11), []
+    for _ in range(2):
+        blocks = [prose(chance, 5), prose(chance, 30), prose(chance, 30), "A shared last line."]
+        body = "<h1>{}</h1><p>{}<div class=z>Please subscribe.</div><p>{}<p>{}".format(*blocks)
+        cases.append(("a", f"<div class=a>The Daily Test</div>{body}<div>Imprint</div>", blocks))
+    assert_articles(spark, cases)
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<main class=ad>", "<section><h1>"])
+def test_deep_nesting_takes_linear_time(opening):
+    started = time.process_time()
+    tokens = tokenize("".join(f"{opening}text {number}" for number in range(30_000)))
+    assert deduce_alone(tokens).extract(tokens)[-1] == "text 29999"
+    assert time.process_time() - started < 10
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []).collect() == []
 
