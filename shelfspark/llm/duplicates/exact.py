@@ -1,11 +1,12 @@
 """Exact de-duplication by progressive refinement.
 
 Documents are grouped by length, those that share a length by a hash of their first characters,
-and only those that still share a group are hashed in full. The first two steps shuffle two
-numbers per group, and a text that turns out to be alone is never normalised, hashed or moved.
+and only those that still share a group are hashed in full. The first two steps shuffle only their
+counts, and a text takes part in no step after the one that finds it alone.
 
 Texts are equal when they are identical after lower-casing A to Z, and a null text is empty. Of
-equal texts the largest ``doc_id`` stays; a null id ranks below all others.
+equal texts the largest ``doc_id`` stays; a null id ranks below all others. No documents give no
+rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +28,18 @@ def text_digest(text: ColumnOrName) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, **carry: Column
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, with_sha256: bool = False
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, then ``carry``.
+    """One row per input row: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
-    ``carry`` names expressions over ``docs`` to compute in the same scan. Other columns are
-    ignored. A repeated row counts towards ``group_size`` each time and gets the same result.
+    ``with_sha256`` adds every row's ``text_sha256``, for which the texts that the refinement has
+    spared are hashed too. Other columns are ignored. A repeated row counts towards ``group_size``
+    each time and gets the same result.
     """
-    rows = docs.select("doc_id", "text", *(value.alias(name) for name, value in carry.items()))
-    digests = materialize(_with_digest(rows, prefix_chars).drop("text"))
+    refined, carry = refine(docs.select("doc_id", "text"), prefix_chars), {}
+    if with_sha256:
+        carry["text_sha256"] = F.coalesce("digest", text_digest("text"))
+    digests = materialize(refined.withColumns(carry).drop("text", "prefix"))
     suspects = digests.where("suspect")
     groups = suspects.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -54,25 +58,31 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
     Each task keeps only its own best row of a text before the shuffle, so a group of any size
     sends one row per task.
     """
-    rows = _with_digest(docs.select("text", whole_row()), prefix_chars).drop("text")
+    rows = refine(docs.select("text", whole_row()), prefix_chars).drop("text")
     best = top_rows(rows.where("suspect"), ["digest"], [F.desc("row.doc_id")], 1)
     return rows.where(~F.col("suspect")).select("row.*").union(best.select("row.*"))
 
 
-def _with_digest(rows: DataFrame, prefix_chars: int) -> DataFrame:
-    """Add ``suspect``, and for suspects the ``digest`` of the whole text.
+def refine(rows: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Add the hash of the ``prefix`` where a length is shared, and the ``digest`` where both are.
 
-    A Bloom filter carries the surviving groups back to the scan. Whatever it lets through by
-    mistake is hashed needlessly and ends up in a group of one.
+    The latter rows are ``suspect``. A Bloom filter carries each step's surviving groups back to the
+    scan. What it lets through by mistake is hashed needlessly and ends up in a group of one.
     """
+
+    def shared(candidates: DataFrame, *keys: str) -> KeyFilter:
+        groups = candidates.groupBy(*keys).count().where(F.col("count") > 1)
+        return KeyFilter(materialize(groups), *keys)
+
     text = or_empty("text")
-    length = F.octet_length(text)
-    prefix = F.xxhash64(ascii_lower(F.substring(text, 1, prefix_chars)))
-    sketches = materialize(rows.groupBy(length.alias("length"), prefix.alias("prefix")).count())
+    rows = rows.withColumn("length", F.octet_length(text))
+    rows = shared(rows, "length").mark(rows, "same_length", "length")
 
-    lengths = sketches.groupBy("length").agg(F.sum("count").alias("count"))
-    same_length = attach(sketches, lengths.where(F.col("count") > 1), "length", "left_semi")
-    same_prefix = same_length.where(F.col("count") > 1)
+    prefix = F.xxhash64(ascii_lower(F.substring(text, 1, prefix_chars)))
+    rows = rows.withColumn("prefix", F.when(F.col("same_length"), prefix))
+    same_start = shared(rows.where("same_length"), "length", "prefix")
+    rows = same_start.mark(rows, "suspect", "length", "prefix")
 
-    marked = KeyFilter(same_prefix, "length", "prefix").mark(rows, "suspect", length, prefix)
-    return marked.withColumn("digest", F.when(F.col("suspect"), F.unhex(text_digest("text"))))
+    rows = rows.withColumn("suspect", F.col("same_length") & F.col("suspect"))
+    digest = F.when(F.col("suspect"), text_digest("text"))
+    return rows.withColumn("digest", digest).drop("length", "same_length")

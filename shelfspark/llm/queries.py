@@ -9,7 +9,7 @@ from shelfspark.llm.classifiers.quality import QualityModel
 from shelfspark.llm.classifiers.toxicity import ToxicityModel
 from shelfspark.llm.divergence.audit import audit_sources
 from shelfspark.llm.documents import in_fold
-from shelfspark.llm.duplicates.exact import exact_duplicates, text_digest
+from shelfspark.llm.duplicates.exact import exact_duplicates
 from shelfspark.llm.duplicates.min_max import Resemblance
 from shelfspark.llm.duplicates.near import near_duplicates
 from shelfspark.llm.mixing import plan_mix, repeating_weights
@@ -124,8 +124,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and its digest for later audits."""
-    docs = read_table(spark, data_dir, "documents")
-    return exact_duplicates(docs, text_sha256=text_digest("text"))
+    return exact_duplicates(read_table(spark, data_dir, "documents"), with_sha256=True)
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Exact de-duplication."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
-from shelfspark.llm.duplicates.exact import drop_exact_duplicates, exact_duplicates
+from shelfspark.llm.duplicates.exact import drop_exact_duplicates, exact_duplicates, refine
 from shelfspark.llm.queries import exact_duplicate_groups
 from shelfspark.statements import statement
 from tests.llm.corpus import documents, lower, odd_rows
@@ -38,14 +39,21 @@ def largest(ids: list) -> int | None:
 
 @pytest.mark.parametrize("prefix_chars", [1, 64])
 def test_groups_are_those_of_the_whole_texts(spark, prefix_chars):
-    found = exact_duplicates(documents(spark, ROWS), prefix_chars)
+    found = exact_duplicates(documents(spark, ROWS), prefix_chars, with_sha256=True)
     assert rows_of(found) == in_order(
-        (id_, largest(ids), len(ids), id_ == largest(ids))
-        for ids in groups().values()
+        (id_, largest(ids), len(ids), id_ == largest(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups().items()
         for id_ in ids
     )
 
 
+def test_a_text_is_hashed_no_further_than_the_step_that_finds_it_alone(spark):
+    texts = ["a length of its own", "abcd", "wxyz", "same start 1", "same start 2"]
+    refined = refine(documents(spark, enumerate(texts)).select("doc_id", "text"), prefix_chars=4)
+    hashes = rows_of(refined, "doc_id", "prefix", "digest")
+    assert [2 - row.count(None) for row in hashes] == [0, 1, 1, 2, 2]
+
+
 def test_one_whole_row_of_each_text_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
