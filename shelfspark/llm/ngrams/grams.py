@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from shelfspark.llm.words import lower_case_words
 # Stand-ins for the hashes of the tokens before a text's first word and after its last.
 START, END = scramble(np.array([1, 2])) >> 1
 
+FAN_OUT = 8192
+
 _ROUTE_BITS = 28
 
 
@@ -84,13 +87,24 @@ class Router:
     """Sends an n-gram to the shard of its first word, so that contexts stay whole.
 
     A context among ``hot`` would overfill its shard, and is split by the word that follows it.
+
+    If every block wrote to every shard, the messages would grow with the square of the corpus. So
+    a sender writes to at most ``fan_out`` *spans* of shards, and relays take it from there.
     """
 
     shard_count: int
     hot: np.ndarray
+    fan_out: int = FAN_OUT
+
+    @property
+    def spans(self) -> list[int]:
+        """The number of shards that a message is for, on each of the fewest possible hops."""
+        hops = next(number for number in count(1) if self.fan_out**number >= self.shard_count)
+        width = next(number for number in count(1) if number**hops >= self.shard_count)
+        return [width**hop for hop in reversed(range(hops))]
 
-    def route(self, grams: Ngrams) -> Routed:
-        """Sort by shard and drop repeats. A few may remain, which does no harm."""
+    def route(self, grams: Ngrams, span: int) -> Routed:
+        """Sort by span of shards and drop repeats. A few may remain, which does no harm."""
         contexts = list(grams.context_keys())
         route = whole = extend_hash(contexts[-1], grams.rest[:, -1])
         for keys in reversed(contexts):
@@ -103,6 +117,6 @@ class Router:
         places[order] = np.cumsum(is_new, dtype=np.uint32) - 1
 
         routes = sort_keys.take(chosen) >> 64 - _ROUTE_BITS
-        shards = (routes * self.shard_count >> _ROUTE_BITS).astype(np.int32)
+        shards = (routes * self.shard_count >> _ROUTE_BITS).astype(np.int32) // span
         starts = np.flatnonzero(changes(shards))
         return Routed(grams.take(chosen), places, shards[starts], np.append(starts, len(shards)))

@@ -3,30 +3,32 @@
 The model interpolates absolutely discounted n-grams (Ney, Essen and Kneser, 1994) down to a
 unigram with additive smoothing. Tokens are the words between ASCII white space, with A to Z in
 lower case, and one end mark per text. Tasks count the n-grams of a block of text and send each
-shard its share, and each shard becomes a trie file on shared storage. The model grows with the
-corpus and is never collected or broadcast; only the bounded list of hot contexts is.
+shard its share, and each shard becomes a trie on shared storage. The model grows with the corpus
+and is never collected or broadcast. Only the hot contexts are, at 18 bytes each, and since every
+one of them fills a fixed part of a shard, there are no more than a few dozen for each shard.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import as_binaries, from_binaries, index_in
 from shelfspark.llm.documents import or_empty
 from shelfspark.llm.ngrams import trie
-from shelfspark.llm.ngrams.grams import Ngrams, Router
-from shelfspark.llm.shard_files import write_arrays
+from shelfspark.llm.ngrams.grams import FAN_OUT, Ngrams, Router
+from shelfspark.llm.shard_files import SHARD_COLUMNS, store_arrays, write_listing
 from shelfspark.llm.tasks import map_chunks, map_groups
 from shelfspark.sinks.workspace import qualified, session_settings
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 6 * 2**20
-MAX_HOT_CONTEXTS = 2**20
 # Frees a step's shuffle files once its result is written, not at some later garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -58,6 +60,7 @@ class NgramModel:
         order: int = 3,
         discount: float = 0.9,
         shard_bytes: int = SHARD_BYTES,
+        fan_out: int = FAN_OUT,
     ) -> "NgramModel":
         """Train on the whole ``text`` of every row and store the model in a new folder.
 
@@ -65,19 +68,18 @@ class NgramModel:
         only its end mark, a repeated row counts each time, and other columns are ignored. Without
         any row, the model knows no token.
         """
-        if order < 2 or not 0 < discount < 1:
-            raise ValueError("the order must be at least 2, and the discount between 0 and 1")
+        if min(order, fan_out) < 2 or not 0 < discount < 1:
+            raise ValueError("order and fan_out must be at least 2, the discount between 0 and 1")
         spark, texts = docs.sparkSession, docs.select("text")
         size = text_bytes(texts)
         shard_count = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
-        router = Router(shard_count, _hot_contexts(texts, order, size / shard_count))
+        router = Router(shard_count, _hot_contexts(texts, order, size / shard_count), fan_out)
         hot_counts = _count_contexts(texts, order, router.hot)
         with session_settings(spark, RELEASE_SHUFFLES):
             tries = qualified(spark, f"{folder}/tries")
             built = _build_shards(texts, tries, order, discount, router, hot_counts)
-            built.write.parquet(f"{folder}/shards")
+            shards = write_listing(built, f"{folder}/shards")
 
-        shards = spark.read.parquet(f"{folder}/shards")
         tokens, vocabulary = shards.agg(F.sum("tokens"), F.sum("vocabulary")).first()
         summary = {
             "order": order,
@@ -85,6 +87,7 @@ class NgramModel:
             "tokens": tokens or 0,
             "vocabulary": round(vocabulary or 0),
             "shard_count": shard_count,
+            "fan_out": fan_out,
             "hot": router.hot.tobytes(),
             "hot_counts": hot_counts.tobytes(),
         }
@@ -100,7 +103,7 @@ class NgramModel:
         summary = spark.read.parquet(f"{folder}/summary").first().asDict()
         for name, kind in _HOT_ARRAYS.items():
             summary[name] = np.frombuffer(summary[name], kind)
-        router = Router(summary.pop("shard_count"), summary.pop("hot"))
+        router = Router(*map(summary.pop, ("shard_count", "hot", "fan_out")))
         return cls(qualified(spark, folder), router=router, **summary)
 
 
@@ -126,8 +129,7 @@ def _hot_contexts(texts: DataFrame, order: int, bytes_per_shard: float) -> np.nd
     seen = map_chunks(texts.sample(fraction, seed=0), count, "key long, uses long", BLOCK_BYTES)
     summed = seen.groupBy("key").agg(F.sum("uses").alias("uses"))
     hot = summed.where(F.col("uses") >= hot_uses * fraction)
-    hottest = hot.orderBy(F.desc("uses"), "key").limit(MAX_HOT_CONTEXTS)
-    return hottest.toArrow()["key"].to_numpy().view(np.uint64)
+    return np.sort(hot.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _count_contexts(texts: DataFrame, order: int, hot: np.ndarray) -> np.ndarray:
@@ -157,21 +159,34 @@ def _build_shards(
     router: Router,
     hot_counts: np.ndarray,
 ) -> DataFrame:
+    """Count, relay and store. A span has a lane per shard, so a relay gets a shard's worth."""
+    count_type = np.uint64 if len(router.spans) > 1 else np.uint32
+
+    def send(grams: Ngrams, counts: np.ndarray | None, span: int, sender: int) -> pa.RecordBatch:
+        grams, places, shards, offsets = router.route(grams, span)
+        sums = np.bincount(places, counts).astype(count_type)
+        lanes = np.full_like(shards, sender % span)
+        columns = {**grams.to_columns(offsets), "counts": as_binaries(sums, offsets)}
+        return pa.record_batch({"shard": shards, "lane": lanes, **columns})
+
+    def received(messages: pa.Table) -> tuple[Ngrams, np.ndarray]:
+        counts, _ = from_binaries(messages["counts"], count_type)
+        return Ngrams.from_columns(messages, order), counts
+
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            grams, places, shards, offsets = router.route(Ngrams.of(block["text"], order)[0])
-            counts = as_binaries(np.bincount(places).astype(np.uint32), offsets)
-            yield pa.record_batch({"shard": shards, **grams.to_columns(offsets), "counts": counts})
+        for number, block in enumerate(blocks, TaskContext.get().partitionId()):
+            yield send(Ngrams.of(block["text"], order)[0], None, router.spans[0], number)
+
+    def relay(span: int, messages: pa.Table) -> pa.Table:
+        return pa.table(send(*received(messages), span, messages["lane"][0].as_py()))
 
     def write(messages: pa.Table) -> pa.Table:
-        counts, _ = from_binaries(messages["counts"], np.uint32)
-        grams = Ngrams.from_columns(messages, order)
-        built = trie.build(grams, counts, router.hot, hot_counts, discount)
+        built = trie.build(*received(messages), router.hot, hot_counts, discount)
         places = np.flatnonzero(built.hot_backoffs)
         return pa.table(
             {
                 "shard": messages["shard"][:1],
-                "file": [write_arrays(folder, ".trie", built.arrays)],
+                **store_arrays(folder, ".trie", built.arrays),
                 "tokens": [built.tokens],
                 "vocabulary": [built.vocabulary],
                 "hot_places": [places],
@@ -180,9 +195,12 @@ def _build_shards(
             }
         )
 
-    message = "shard int, first binary, rest binary, counts binary"
+    message = "shard int, lane int, first binary, rest binary, counts binary"
     shard = (
-        "shard int, file string, tokens long, vocabulary double, "
+        f"shard int, {SHARD_COLUMNS}, tokens long, vocabulary double, "
         "hot_places array<long>, hot_probabilities array<double>, hot_backoffs array<double>"
     )
-    return map_groups(map_chunks(texts, count, message, BLOCK_BYTES), ["shard"], write, shard)
+    messages = map_chunks(texts, count, message, BLOCK_BYTES)
+    for span in router.spans[1:]:
+        messages = map_groups(messages, ["shard", "lane"], partial(relay, span), message)
+    return map_groups(messages, ["shard"], write, shard)

@@ -3,11 +3,15 @@
 The questions go to the model. A task cuts a block of documents into n-grams and sends the distinct
 ones to their shards, a shard's task maps its trie into memory and answers them, and the answers
 are brought back together by block and summed for each document.
+
+With more shards than a block may write to, the questions pass through relays. A relay asks on
+behalf of many blocks, just as a block does for many documents, and hands the answers back.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +33,11 @@ from shelfspark.sinks.workspace import materialize, session_settings
 UNIGRAM_PRIOR = 0.1
 WAVES = 3
 
-# One of a block's messages also carries what is needed to put the answers in order again.
-_LAYOUT = {"doc_ids": pa.list_(pa.int64()), "offsets": pa.binary(), "places": pa.binary()}
-_ANSWER = pa.schema(
-    {"block": pa.int64(), "shard": pa.int32(), **_LAYOUT}
-    | dict.fromkeys(trie.Walk._fields, pa.binary())
-)
-_QUESTION = pa.schema(
-    {"block": pa.int64(), "shard": pa.int32(), **_LAYOUT}
-    | dict.fromkeys(Ngrams._fields, pa.binary())
-)
+# One of a block's messages also carries the ``askers``: a table of the documents or messages that
+# the block asks for, each with the ``places`` of its n-grams among the answers.
+_ENVELOPE = {"block": pa.int64(), "shard": pa.int32(), "askers": pa.binary()}
+_QUESTION = pa.schema(_ENVELOPE | dict.fromkeys(Ngrams._fields, pa.binary()))
+_ANSWER = pa.schema(_ENVELOPE | dict.fromkeys(trie.Walk._fields, pa.binary()))
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -47,7 +46,8 @@ def score_documents(docs: DataFrame, model: NgramModel, waves: int = WAVES) -> D
 
     The scores are the log10 probabilities of the whole text under the unigram alone and under the
     full model. ``n_known`` counts the tokens seen in training. A null or empty text is just its end
-    mark, null ids and repeated rows are scored like any other, and other columns are ignored.
+    mark, null ids and repeated rows are scored like any other, and other columns are ignored. No
+    documents give no rows.
 
     The documents are dealt into ``waves`` that are scored one after the other, which divides the
     disk needed for shuffles. ``docs`` should be a stored table, so that a lost task reads its rows
@@ -57,19 +57,26 @@ def score_documents(docs: DataFrame, model: NgramModel, waves: int = WAVES) -> D
     # A corpus much larger than the model's would swamp its shards; each is then opened many times.
     capacity = waves * model.router.shard_count * model.shard_bytes
     lanes = max(math.ceil(text_bytes(rows) / capacity), 1)
-    shards = spark.read.parquet(f"{model.folder}/shards").select("shard", "file")
+    shards = spark.read.parquet(f"{model.folder}/shards").select("shard", "file", "content")
     files = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    question, reply = (from_arrow_schema(schema).toDDL() for schema in (_QUESTION, _ANSWER))
+
+    def in_lanes(questions: DataFrame, span: int) -> DataFrame:
+        return questions.withColumn("lane", F.pmod("block", lanes * span).cast("int"))
 
     def answer(questions: pa.Table, file: pa.Table) -> pa.Table:
         return _answer(model, questions, file)
 
     def score_wave(wave: int) -> DataFrame:
         own = rows.where(F.pmod(F.xxhash64("doc_id"), waves) == wave)
-        message = from_arrow_schema(_QUESTION).toDDL()
-        questions = map_chunks(own, partial(_ask, model), message, BLOCK_BYTES)
-        laned = questions.withColumn("lane", F.pmod("block", lanes).cast("int"))
-        paired = laned.groupBy("shard", "lane").cogroup(files.groupBy("shard", "lane"))
-        answers = paired.applyInArrow(answer, from_arrow_schema(_ANSWER))
+        questions = map_chunks(own, partial(_ask, model), question, BLOCK_BYTES)
+        for span, onward in pairwise(model.router.spans):
+            relay = partial(_relay, model, onward)
+            questions = map_groups(in_lanes(questions, span), ["shard", "lane"], relay, question)
+        asked = in_lanes(questions, 1).groupBy("shard", "lane")
+        answers = asked.cogroup(files.groupBy("shard", "lane")).applyInArrow(answer, reply)
+        for _ in model.router.spans[1:]:
+            answers = map_groups(answers, ["block"], _hand_back, reply)
         return materialize(map_groups(answers, ["block"], partial(_sum_up, model), _SCORES))
 
     with session_settings(spark, RELEASE_SHUFFLES):
@@ -78,27 +85,39 @@ def score_documents(docs: DataFrame, model: NgramModel, waves: int = WAVES) -> D
 
 def _ask(model: NgramModel, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(blocks):
-        grams, offsets = Ngrams.of(block["text"], model.order)
-        routed = model.router.route(grams)
         seed = TaskContext.get().partitionId() << 32 | number
-        name = xxhash.xxh3_64_intdigest(grams.first, seed=seed) >> 1
-        messages = np.arange(len(routed.shards))
-        layout = [[block["doc_id"].to_pylist()], [offsets.tobytes()], [routed.places.tobytes()]]
-        carrier = pa.array(np.zeros_like(messages), mask=messages != name % len(messages))
-        columns = [
-            np.full(len(messages), name),
-            routed.shards,
-            *pa.record_batch(layout, pa.schema(_LAYOUT)).take(carrier).columns,
-            *routed.grams.to_columns(routed.offsets).values(),
-        ]
-        yield pa.record_batch(columns, _QUESTION)
+        grams, offsets = Ngrams.of(block["text"], model.order)
+        askers = pa.table(block.select(["doc_id"]))
+        yield _questions(model, model.router.spans[0], askers, grams, offsets, seed)
+
+
+def _relay(model: NgramModel, span: int, questions: pa.Table) -> pa.Table:
+    questions = questions.sort_by("block")
+    grams, askers = Ngrams.from_columns(questions, model.order), questions.select(list(_ENVELOPE))
+    _, offsets = from_binaries(questions["first"], np.uint64)
+    return pa.table(_questions(model, span, askers, grams, offsets, askers["block"][0].as_py()))
+
+
+def _questions(
+    model: NgramModel, span: int, askers: pa.Table, grams: Ngrams, offsets: np.ndarray, seed: int
+) -> pa.RecordBatch:
+    """A new block's messages, one for each ``span`` of shards that it has a question for."""
+    routed = model.router.route(grams, span)
+    name = xxhash.xxh3_64_intdigest(grams.first, seed=seed) >> 1
+    askers = askers.append_column("places", as_binaries(routed.places, offsets))
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, askers.schema) as writer:
+        writer.write_table(askers)
+    carried = [None] * len(routed.shards)
+    carried[name % len(carried)] = stream.getvalue().to_pybytes()
+    asked = routed.grams.to_columns(routed.offsets).values()
+    return pa.record_batch([[name] * len(carried), routed.shards, carried, *asked], _QUESTION)
 
 
 def _answer(model: NgramModel, questions: pa.Table, file: pa.Table) -> pa.Table:
     """Walk the shard's trie. For a context that is split, the figures of all shards apply."""
     grams = Ngrams.from_columns(questions, model.order)
-    arrays = read_arrays(f"{model.folder}/tries", file["file"][0].as_py()) if len(file) else None
-    found = trie.walk(arrays, grams)
+    found = trie.walk(read_arrays(f"{model.folder}/tries", file) if len(file) else None, grams)
     for level, keys in enumerate(grams.context_keys()):
         places = index_in(model.router.hot, keys)
         split = np.flatnonzero(places >= 0)
@@ -107,25 +126,35 @@ def _answer(model: NgramModel, questions: pa.Table, file: pa.Table) -> pa.Table:
             found.counts[split] = model.hot_counts[places[split]]
         else:
             found.probabilities[split, level - 1] = model.hot_probabilities[places[split]]
-    _, offsets = from_binaries(questions["first"], np.uint64)
-    carried = questions.select(["block", "shard", *_LAYOUT]).columns
-    return pa.table([*carried, *(as_binaries(values, offsets) for values in found)], schema=_ANSWER)
+    return _replies(questions, found, from_binaries(questions["first"], np.uint64)[1])
 
 
-def _sum_up(model: NgramModel, answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("shard")
-    layout = answers.select(list(_LAYOUT)).drop_null()
-    offsets, _ = from_binaries(layout["offsets"], np.int64)
-    places, _ = from_binaries(layout["places"], np.uint32)
+def _hand_back(answers: pa.Table) -> pa.Table:
+    return _replies(*_in_asked_order(answers))
+
+
+def _replies(questions: pa.Table, found: trie.Walk, offsets: np.ndarray) -> pa.Table:
+    envelopes = questions.select(list(_ENVELOPE)).columns
+    return pa.table([*envelopes, *(as_binaries(part, offsets) for part in found)], schema=_ANSWER)
+
+
+def _in_asked_order(answers: pa.Table) -> tuple[pa.Table, trie.Walk, np.ndarray]:
+    """A block's askers, the answers to all their n-grams, and each asker's offset among those."""
+    answers, carried = answers.sort_by("shard"), answers["askers"].drop_null()
     counts, _ = from_binaries(answers["counts"], np.int64)
-    if len(layout) != 1 or places.max() + 1 != len(counts):
-        raise RuntimeError("a repeated task read its documents in another order; store them first")
-    found, left_over = (
-        from_binaries(answers[name])[0].reshape(len(counts), -1).take(places, axis=0)
-        for name in ("probabilities", "backoffs")
-    )
+    if len(carried) == 1:
+        askers = pa.ipc.open_stream(carried[0].as_py()).read_all()
+        places, offsets = from_binaries(askers["places"], np.uint32)
+        if places.max() + 1 == len(counts):
+            codes = (from_binaries(answers[name])[0] for name in trie.Walk._fields[1:])
+            parts = counts, *(part.reshape(len(counts), -1) for part in codes)
+            return askers, trie.Walk(*(part.take(places, axis=0) for part in parts)), offsets
+    raise RuntimeError("a repeated task read its documents in another order; store them first")
 
-    counts, lengths = counts.take(places), np.diff(offsets)
+
+def _sum_up(model: NgramModel, answers: pa.Table) -> pa.Table:
+    docs, (counts, found, left_over), offsets = _in_asked_order(answers)
+    lengths = np.diff(offsets)
     depth = ranges(np.zeros_like(lengths), lengths)
     unigram = (counts + UNIGRAM_PRIOR) / (model.tokens + UNIGRAM_PRIOR * (model.vocabulary + 1))
     mixed = unigram.copy()
@@ -135,7 +164,7 @@ def _sum_up(model: NgramModel, answers: pa.Table) -> pa.Table:
         mixed[back:] = np.where(depth[back:] >= back, own + weight * mixed[back:], mixed[back:])
     return pa.table(
         {
-            "doc_id": layout["doc_ids"][0].values,
+            "doc_id": docs["doc_id"],
             "n_tokens": lengths - 1,
             "n_known": list_sums((counts > 0) & (depth > 0), offsets, np.int64),
             "base_score": list_sums(np.log10(unigram) * (depth > 0), offsets),

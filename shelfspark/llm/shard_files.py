@@ -1,50 +1,72 @@
-"""Files of named arrays, which tasks write to shared storage and read back.
+"""Shards of named arrays, which tasks store and read back on any storage that Spark can reach.
 
-A file is one record batch in Arrow's IPC format. Every attempt of a task writes under a new
-name, and a file counts only once a table written by Spark lists it. A lost or repeated task
-therefore cannot leave half a shard in a result.
+A shard is one record batch in Arrow's IPC format, and counts only once a Parquet table written by
+Spark lists it. On a mounted file system it is a file of its own, which readers map into memory.
+Tasks have no way to any other store, so there its bytes are the ``content`` of its row in that
+table. Every attempt of a task uses a new name, so a lost or repeated one leaves no half shard.
 """
 
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyspark.sql import DataFrame
 
+SHARD_COLUMNS = "file string, content binary"
 
-def write_arrays(
+# The rows are large, so a row group must be allowed to end after any of them.
+_LISTING_OPTIONS = {
+    "compression": "none",
+    "parquet.block.size": 16 * 2**20,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+
+def store_arrays(
     folder: str, suffix: str, arrays: Mapping[str, np.ndarray], compression: str | None = None
-) -> str:
-    """Write flat arrays as a new file in a qualified folder, and return the file's name."""
-    name = f"{uuid.uuid4().hex}{suffix}"
+) -> dict[str, pa.Array]:
+    """Make flat arrays a shard of a qualified folder, and return its ``SHARD_COLUMNS``."""
     columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
-    batch = pa.record_batch(columns, names=list(arrays))
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
+    batch, stream = pa.record_batch(columns, names=list(arrays)), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-    with (
-        file_system.open_output_stream(f"{path}/{name}", compression=None) as stream,
-        pa.ipc.new_file(stream, batch.schema, options=options) as writer,
-    ):
+    with pa.ipc.new_file(stream, batch.schema, options=options) as writer:
         writer.write_batch(batch)
-    return name
+
+    name, content = f"{uuid.uuid4().hex}{suffix}", stream.getvalue().to_pybytes()
+    if mounted := _mounted(folder):
+        mounted.mkdir(parents=True, exist_ok=True)
+        (mounted / name).write_bytes(content)
+    kept = pa.array([None if mounted else content], pa.binary())
+    return {"file": pa.array([name]), "content": kept}
 
 
-def read_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
-    """The arrays of a file.
+def write_listing(shards: DataFrame, path: str) -> DataFrame:
+    """Write the rows with the ``SHARD_COLUMNS``, which completes them, and read them again."""
+    shards.write.options(**_LISTING_OPTIONS).parquet(path)
+    return shards.sparkSession.read.parquet(path)
 
-    On a mounted file system, uncompressed arrays are views of the memory-mapped file. From any
-    other store the file is fetched.
-    """
-    file_system, path = _locate(folder)
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    with file_system.open_input_file(f"{path}/{name}") as file:
-        batch = pa.ipc.open_file(file, options=options).get_batch(0)
+
+def read_arrays(folder: str, listed: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The arrays of the shard in the first row. Uncompressed ones are read in place."""
+    content = listed["content"][0]
+    if content.is_valid:
+        source = pa.BufferReader(content.as_py())
+    else:
+        source = pa.memory_map(str(_mounted(folder) / listed["file"][0].as_py()))
+    with source:
+        reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False))
+        batch = reader.get_batch(0)
     return {key: batch[key].values.to_numpy() for key in batch.schema.names}
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+def is_mounted(folder: str) -> bool:
+    """Tell whether a qualified folder's shards are files of their own."""
+    return folder.startswith("file:")
+
+
+def _mounted(folder: str) -> Path | None:
+    return Path("/", folder.removeprefix("file:").lstrip("/")) if is_mounted(folder) else None

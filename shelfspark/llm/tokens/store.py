@@ -1,10 +1,12 @@
 """A corpus as token ids, in shards that each hold a wavelet matrix in one compressed file.
 
-``<folder>/shards`` has the files. Each holds the matrix's bit planes and rank directories, and the
-ids and offsets of its documents. ``<folder>/manifest`` is a Parquet table with each file's
-``start`` and ``n_tokens``; it is written last, so a store is either complete or absent.
+Each file holds the matrix's bit planes and rank directories, and the ids and offsets of its
+documents. ``<folder>/files`` lists them; they lie in ``<folder>/shards`` if that is mounted, and
+otherwise in the list itself. ``<folder>/manifest`` has each file's ``start`` and ``n_tokens``. It
+is written last, so a store is either complete or absent.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,14 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import as_binaries, offsets_of
-from shelfspark.llm.shard_files import read_arrays, write_arrays
+from shelfspark.llm.shard_files import (
+    SHARD_COLUMNS,
+    is_mounted,
+    read_arrays,
+    store_arrays,
+    write_listing,
+)
 from shelfspark.llm.tasks import map_chunks, map_groups, ship_library
 from shelfspark.llm.tokens.library_encoder import encoder_for
 from shelfspark.llm.tokens.wavelet import WaveletMatrix
 from shelfspark.operators.frequent import shuffle_partitions
-from shelfspark.operators.joins import attach
+from shelfspark.operators.joins import attach, broadcast_if_small
 from shelfspark.operators.ordering import running_total, sort_evenly
-from shelfspark.sinks.workspace import exists, materialize, qualified
+from shelfspark.sinks.workspace import exists, qualified
 
 SHARD_TOKENS = 2**20
 
@@ -38,9 +46,9 @@ class Shard:
     offsets: np.ndarray
 
     @classmethod
-    def open(cls, folder: str, name: str, start: int) -> "Shard":
-        """Read one of a store's files."""
-        arrays = read_arrays(folder, name)
+    def open(cls, folder: str, listed: pa.Table | pa.RecordBatch) -> "Shard":
+        """Read the shard that the first row lists with its ``start``."""
+        arrays, start = read_arrays(folder, listed), listed["start"][0].as_py()
         doc_ids = pa.array(arrays["doc_ids"], mask=arrays["null_ids"].view(bool))
         return cls(WaveletMatrix.from_arrays(arrays), start, doc_ids, arrays["offsets"])
 
@@ -70,7 +78,8 @@ class TokenStore:
         The documents are range-partitioned, and a task closes a shard once it has ``shard_tokens``
         ids. No document is split. A null or empty text is just the end id. Null ids come last,
         repeated rows are each stored, equal ids are ordered by a hash of their text, and other
-        columns are ignored. A folder that already holds a store is refused.
+        columns are ignored. No documents give an empty store. A folder that already holds a store
+        is refused.
         """
         store = cls(docs.sparkSession, folder)
         if exists(store.spark, f"{folder}/manifest"):
@@ -81,20 +90,24 @@ class TokenStore:
             task, encoder = TaskContext.get().partitionId(), encoder_for(definition)
             encoded = ((chunk["doc_id"], *encoder.encode(chunk["text"])) for chunk in chunks)
             for number, arrays in enumerate(_fill_shards(encoded, end_id, shard_tokens)):
-                name = write_arrays(target, ".wavelet", arrays, compression="zstd")
+                stored = store_arrays(target, ".wavelet", arrays, compression="zstd")
                 place, size = task << 32 | number, arrays["offsets"][-1:]
-                yield pa.record_batch({"place": [place], "file": [name], "n_tokens": size})
+                yield pa.record_batch({"place": [place], **stored, "n_tokens": size})
 
         rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         ordered = sort_evenly(rows, F.asc_nulls_last("doc_id"), "tie").drop("tie")
-        files = map_chunks(ordered, write_shards, "place long, file string, n_tokens long")
-        counted = running_total(materialize(files), [], ["place"], F.col("n_tokens"), "end", "all")
+        files = map_chunks(ordered, write_shards, f"place long, {SHARD_COLUMNS}, n_tokens long")
+        # Every attempt has a list of its own, so one that was stopped is in no later one's way.
+        listing = uuid.uuid4().hex
+        sizes = write_listing(files, f"{folder}/files/{listing}").drop("content")
+        counted = running_total(sizes, [], ["place"], F.col("n_tokens"), "end", "all")
         start = (F.col("end") - F.col("n_tokens")).alias("start")
-        counted.select("file", start, "n_tokens").write.parquet(f"{folder}/manifest")
+        manifest = counted.select("file", start, "n_tokens", F.lit(listing).alias("listing"))
+        manifest.write.parquet(f"{folder}/manifest")
         return store
 
     def manifest(self) -> DataFrame:
-        """One row per shard: ``file``, ``start`` and ``n_tokens``."""
+        """One row per shard: ``file``, ``start``, ``n_tokens`` and the ``listing`` that has it."""
         return self.spark.read.parquet(f"{self.folder}/manifest")
 
     def documents(self) -> DataFrame:
@@ -134,8 +147,9 @@ class TokenStore:
         """Each distinct ``position`` that lies in the corpus, with its ``doc_id`` and ``token``."""
         folder = self._shard_folder
 
-        def look_up(wanted: pa.Table) -> pa.Table:
-            shard = Shard.open(folder, wanted["file"][0].as_py(), wanted["start"][0].as_py())
+        def look_up(rows: pa.Table) -> pa.Table:
+            shard = Shard.open(folder, rows.filter(rows["position"].is_null()))
+            wanted = rows.select(["position"]).drop_null()
             local = wanted["position"].to_numpy() - shard.start
             tokens = shard.matrix.access(local).astype(np.int64)
             columns = [wanted["position"], shard.documents_at(local), tokens]
@@ -146,23 +160,34 @@ class TokenStore:
         shards = self.manifest().withColumn("stride", F.explode(strides))
         asked = positions.select(position.cast("long")).distinct()
         located = attach(asked.withColumn("stride", _stride(position)), shards, "stride")
-        inside = located.where(position.between(F.col("start"), last))
-        return map_groups(inside, ["file"], look_up, "position long, doc_id long, token long")
+        inside = located.where(position.between(F.col("start"), last)).select("file", "position")
+        needed = self._shards().join(inside.select("file").distinct(), "file", "left_semi")
+        together = inside.unionByName(needed, allowMissingColumns=True)
+        return map_groups(together, ["file"], look_up, "position long, doc_id long, token long")
 
     @property
     def _shard_folder(self) -> str:
         return qualified(self.spark, f"{self.folder}/shards")
 
+    def _shards(self) -> DataFrame:
+        """The manifest with each shard's ``content``, spread over the tasks."""
+        manifest = self.manifest()
+        if is_mounted(self._shard_folder) or not (entry := manifest.first()):
+            spread = manifest.repartition(shuffle_partitions(self.spark))
+            return spread.withColumn("content", F.lit(None).cast("binary"))
+        listed = self.spark.read.parquet(f"{self.folder}/files/{entry.listing}")
+        return listed.select("file", "content").join(broadcast_if_small(manifest), "file")
+
     def _map_shards(self, function: Callable[[Shard], dict], schema: str) -> DataFrame:
         folder = self._shard_folder
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
-                    yield pa.record_batch(function(Shard.open(folder, row["file"], row["start"])))
+                for row in range(len(batch)):
+                    yield pa.record_batch(function(Shard.open(folder, batch[row:])))
 
         ship_library(self.spark)
-        return self.manifest().repartition(shuffle_partitions(self.spark)).mapInArrow(apply, schema)
+        return self._shards().mapInArrow(apply, schema)
 
 
 def _stride(position: Column) -> Column:

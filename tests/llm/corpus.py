@@ -3,7 +3,9 @@
 import random
 import re
 import string
+import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,11 @@ def odd_rows(first_id: int = 1000) -> list[tuple]:
     """The odd texts, and then null ids, a repeated row and a repeated id."""
     repeats = [(None, "no id"), (None, "no id either"), *[(-5, "twice")] * 2, (-5, "the same id")]
     return [*enumerate(ODD_TEXTS, first_id), *repeats]
+
+
+def unmounted_folder(spark: SparkSession, behind: Path) -> str:
+    """A new folder under a scheme that only Hadoop can resolve: a mount table in its settings."""
+    table = f"test{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./store"
+    spark._jsc.hadoopConfiguration().set(link, behind.as_uri())
+    return f"viewfs://{table}/store/out"

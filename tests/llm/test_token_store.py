@@ -18,7 +18,7 @@ from shelfspark.llm.tokens.wavelet import WaveletMatrix
 from shelfspark.llm.tokens.word_cache import WordCache
 from shelfspark.llm.words import lower_case_words
 from shelfspark.sinks.workspace import session_settings
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, unmounted_folder
 from tests.support import frame, in_order, rows_of, sample_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -67,13 +67,14 @@ def test_ids_are_those_of_the_library(name):
     assert encoder.by_word == (name == VOCABULARY)
 
 
-def test_a_store_of_odd_rows_reads_back_and_can_be_searched(spark, out_dir):
-    chance = random.Random(8)
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_store_of_odd_rows_reads_back_and_can_be_searched(spark, tmp_path, out_dir, mounted):
+    chance, folder = random.Random(8), out_dir if mounted else unmounted_folder(spark, tmp_path)
     rows = odd_rows() + [(n, prose(chance, 20)) for n in chance.sample(range(900), 100)]
     docs = documents(spark, rows)
     with session_settings(spark, MANY_SHARDS):
-        store = TokenStore.write(docs, out_dir, tokenizer_file(VOCABULARY), 1, shard_tokens=500)
-    assert store.manifest().count() > 4
+        store = TokenStore.write(docs, folder, tokenizer_file(VOCABULARY), 1, shard_tokens=500)
+    assert store.manifest().count() > 4 and any(tmp_path.rglob("*.wavelet")) == mounted
 
     stored = store.documents().orderBy("start").collect()
     lists = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
