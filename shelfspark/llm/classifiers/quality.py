@@ -41,8 +41,8 @@ class QualityModel:
 
         The sample holds at most ``max_examples`` whole documents with ``max_lines`` lines in all.
         A line inherits its document's label, and several documents are joined into each training
-        chain, so that the model also sees good text turn bad. Without examples, every line has
-        the probability 0.5.
+        chain, so that the model also sees good text turn bad. Copies of a text are one example, and
+        other columns are ignored. Without examples, every line has the probability 0.5.
         """
         examples = labelled_examples(docs, labels, max_examples)
         described = examples.withColumn("lines", map_texts(_packed_features, "text", "binary"))
@@ -53,7 +53,10 @@ class QualityModel:
         return cls(ChainCrf.fit(features, line_labels, chain_offsets))
 
     def score(self, text: ColumnOrName) -> Column:
-        """The lines' probabilities of being good, averaged by length; 0 if null or blank."""
+        """The lines' probabilities of being good, averaged by length; 0 if null or blank.
+
+        The texts of a chunk are swept side by side, in one step for each line of the longest.
+        """
 
         def average(texts: pa.Array) -> pa.Array:
             features, lengths, offsets = describe_lines(texts)

@@ -20,6 +20,7 @@ from shelfspark.llm.classifiers.examples import labelled_examples, once_per_text
 from shelfspark.llm.classifiers.factorization import FactorizationMachine, Training
 from shelfspark.llm.tasks import map_texts
 from shelfspark.llm.words import Spans, between, is_letter
+from shelfspark.operators.joins import attach, broadcast_if_small
 from shelfspark.sinks.workspace import materialize
 
 MAX_EXAMPLES = 30_000
@@ -54,8 +55,8 @@ class ToxicityModel:
 
         Spark tests every term of at most ``max_examples`` whole documents, and the uses of all
         that tell of the label are fetched for the fit. Terms that explain the machine's errors
-        then join them, and it is fitted again until there is no further one. Without examples,
-        every text scores 0.5.
+        then join them, and it is fitted again until there is no further one. Copies of a text are
+        one example, and other columns are ignored. Without examples, every text scores 0.5.
         """
         examples = labelled_examples(docs, labels, max_examples)
         hashed = examples.withColumn("terms", map_texts(_term_sets, "text", "array<int>"))
@@ -66,7 +67,8 @@ class ToxicityModel:
         uses = examples.select("key", "label", F.explode("terms").alias("term"))
 
         def uses_of(chosen: DataFrame) -> pa.Table:
-            return uses.join(F.broadcast(chosen), "term").select("key", "term").toArrow()
+            terms = broadcast_if_small(materialize(chosen))
+            return attach(uses, terms, "term").select("key", "term").toArrow()
 
         found = uses_of(_telling_alone(uses, len(toxic), int(toxic.sum())))
         while True:

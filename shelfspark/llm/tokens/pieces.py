@@ -56,7 +56,9 @@ class SentencePieces:
     def encode_documents(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``.
 
-        ``round_trip`` tells whether the ids decode to the text again. Other columns are ignored.
+        ``round_trip`` tells whether the ids decode to the text again. A repeated row is encoded
+        each time, other columns are ignored, and no documents give no rows. A run that pieces
+        overlap throughout, such as one letter repeated, is searched a character at a time.
         """
 
         def there_and_back(texts: pa.Array) -> pa.Array:

@@ -105,3 +105,12 @@ def test_the_job_encodes_the_sample_like_the_library(spark, library):
     rows = rows_of(read_table(spark, folder, "documents"), "doc_id", "text")
     found = rows_of(sentence_pieces(spark, folder), "doc_id", "ids", "round_trip")
     assert found == [(id_, library.encode(text), True) for id_, text in rows]
+
+
+def test_a_long_unbroken_run_gets_the_ids_of_the_library(spark, library):
+    (row,) = piece_model().encode_documents(documents(spark, [(1, "a" * 30_001)])).collect()
+    assert row.ids == library.encode("a" * 30_001) and row.round_trip
+
+
+def test_no_documents_give_no_rows(spark):
+    assert piece_model().encode_documents(documents(spark, [])).collect() == []

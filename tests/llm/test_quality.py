@@ -1,6 +1,8 @@
 """The conditional random field and the quality scores."""
 
+import math
 import random
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,7 +13,7 @@ from shelfspark.llm.classifiers.chain_crf import ChainCrf, Chains
 from shelfspark.llm.classifiers.quality import QualityModel
 from shelfspark.llm.queries import quality_scores, read_table
 from tests.llm.corpus import documents, odd_rows, prose, words
-from tests.support import frame, sample_folder
+from tests.support import assert_same_rows, frame, rows_of, sample_folder
 
 OFFSETS = np.array([0, 0, 1, 5, 5, 7])
 LABELS = "doc_id long, label int"
@@ -75,6 +77,68 @@ def test_odd_rows_get_a_score_that_does_not_depend_on_their_neighbours(spark, mo
         assert 0 <= score <= 1 if words(text) else score == 0
 
 
+def plain_lines(text: str | None) -> list[tuple[int, list[float]]]:
+    """The length and the features of each line with a word."""
+    letter, mark = "A-Za-z\x80-\U0010ffff", ".,;:'\"()\\-"
+    symbol = f"[^{letter}0-9{mark} \t-\r]"
+    described, lines_seen, pairs_seen, previous = [], set(), set(), None
+    for line in filter(None, (line.strip(" \t\v\f\r") for line in (text or "").split("\n"))):
+        own, old_pairs = words(line), 0
+        for word in own:
+            old_pairs += (previous, word) in pairs_seen
+            pairs_seen.add((previous, previous := word))
+        in_chars = [len(re.findall(kind, line)) for kind in ("[A-Z]", "[0-9]", f"[{mark}]", symbol)]
+        ends = (f"^[^{letter}]", rf"{symbol}\Z", rf"[{mark}]\Z")
+        in_words = [
+            sum(len(word.encode()) <= 3 for word in own),
+            sum(len(word.encode()) > 20 for word in own),
+            *(sum(bool(re.search(kind, word)) for word in own) for kind in ends),
+            sum(a == b for a, b in pairwise(own)),
+            len(own) - len(set(own)),
+            old_pairs,
+        ]
+        features = [math.log1p(len(line)) / 5, math.log(len(line) / len(own)) / 2, 1 / len(own)]
+        features += [count / len(line) for count in in_chars]
+        features += ["A" <= line[0] <= "Z", line[-1] in ".?\"'"]
+        features += [count / len(own) for count in in_words]
+        described.append((len(line), [*features, line in lines_seen]))
+        lines_seen.add(line)
+    return described
+
+
+def plain_score(crf: ChainCrf, text: str | None) -> float:
+    """The textbook forward and backward recursions, on tables of probabilities."""
+    if not (lines := plain_lines(text)):
+        return 0.0
+    lengths, own = zip(*lines, strict=True)
+    inputs = zip(own, own[:1] + own[:-1], own[1:] + own[-1:], strict=True)
+    emissions = [np.array([1, math.exp(crf.weights @ [*a, *b, *c, 1])]) for a, b, c in inputs]
+
+    def messages(sequence: list) -> list:
+        sent = [np.ones(2)]
+        for emission in sequence[:-1]:
+            message = np.exp(crf.cohesion * np.eye(2)) @ (sent[-1] * emission)
+            sent.append(message / message.sum())
+        return sent
+
+    beliefs = np.array(messages(emissions)) * emissions * messages(emissions[::-1])[::-1]
+    return np.average(beliefs[:, 1] / beliefs.sum(axis=1), weights=lengths)
+
+
+def test_texts_get_the_scores_of_the_plain_version(spark):
+    sample = read_table(spark, sample_folder("sf0.001"), "documents")
+    rows = rows_of(sample, "doc_id", "text") + odd_rows()
+    crf = ChainCrf(np.random.default_rng(3).normal(scale=0.5, size=55), 0.7)
+    found = documents(spark, rows).select("text", QualityModel(crf).score("text")).collect()
+    expected = [plain_score(crf, text) for text, _ in found]
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-5)
+
+
+def test_no_documents_give_no_scores_and_a_long_chain_gets_one(spark, model):
+    assert documents(spark, []).select(model.score("text")).collect() == []
+    assert spark.range(1).select(model.score(F.repeat(F.lit("A### B\n"), 100_000))).first()[0] < 0.1
+
+
 def test_without_examples_every_line_is_undecided(spark):
     model = QualityModel.fit(documents(spark, []), frame(spark, [], LABELS))
     assert spark.range(1).select(model.score(F.lit("a\nb"))).first()[0] == pytest.approx(0.5)
@@ -86,3 +150,14 @@ def test_the_job_predicts_held_out_labels(spark):
     tested = scored.where("held_out").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in tested if row.quality == label]) > 0.9
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    folder = sample_folder("sf0.001")
+    scores = quality_scores(spark, folder).collect()
+    held_out = F.col("doc_id").isin([row.doc_id for row in scores if row.held_out])
+    flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = read_table(spark, folder, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, folder, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(quality_scores(spark, str(tmp_path)).collect(), scores)

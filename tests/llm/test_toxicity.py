@@ -1,19 +1,23 @@
 """The factorization machine and the toxicity scores."""
 
 import random
+import re
 import string
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.llm.arrays import from_binaries
 from shelfspark.llm.classifiers.factorization import FactorizationMachine
 from shelfspark.llm.classifiers.toxicity import ToxicityModel
 from shelfspark.llm.queries import read_table, toxicity_scores
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
-from tests.support import assert_same_rows, frame, sample_folder
+from shelfspark.llm.words import Spans
+from tests.llm.corpus import ODD_TEXTS, documents, lower, odd_rows, prose
+from tests.support import assert_same_rows, frame, rows_of, sample_folder
 
 LABELS = "doc_id long, label int"
 
@@ -42,6 +46,30 @@ def test_the_machine_sums_all_pairs():
     assert found == pytest.approx(1 / (1 + np.exp(-np.array(log_odds))))
 
 
+def plain_terms(text: str | None) -> set[int]:
+    def hashes(pieces: list[bytes]) -> np.ndarray:
+        data, bounds = from_binaries(pa.array(pieces, pa.binary()))
+        return Spans(data, bounds[:-1], bounds[1:], bounds).hashes()
+
+    whole = re.findall(b"[a-z0-9\x80-\xff]+", lower(text).encode())
+    stems = [word[:size] for word in whole for size in (4, 5, 7) if len(word) > size]
+    return {int(value) >> 33 for value in (*hashes(whole), *~hashes(stems))}
+
+
+def test_texts_get_the_scores_of_the_plain_version(spark):
+    sample = read_table(spark, sample_folder("sf0.001"), "documents")
+    rows, chance = rows_of(sample, "doc_id", "text") + odd_rows(), np.random.default_rng(2)
+    terms = sorted(set().union(*(plain_terms(text) for _, text in rows)))[::40]
+    weights, factors = chance.normal(0, 0.2, len(terms)), chance.normal(0, 0.05, (len(terms), 3))
+    model = ToxicityModel(np.array(terms, np.int32), FactorizationMachine(-1.0, weights, factors))
+
+    for text, score in documents(spark, rows).select("text", model.score("text")).collect():
+        own = np.flatnonzero(np.isin(terms, list(plain_terms(text))))
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(own, 2))
+        assert score == pytest.approx(1 / (1 + np.exp(1 - weights[own].sum() - pairs)))
+    assert documents(spark, []).select(model.score("text")).collect() == []
+
+
 def test_two_terms_weigh_more_together_than_their_sum(spark, model):
     texts = ["", "vile weather", "zorks sing", "VILE, those zorks"]
     scores = np.array(spark.range(1).select(*(model.score(F.lit(t)) for t in texts)).first())
