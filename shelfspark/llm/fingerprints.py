@@ -10,20 +10,24 @@ count sketch of its phrases: every three words in a row, or all its words if it
 is read from these, so a paragraph counts by its length, and an edited one for what is left of it.
 The hash is meant to tell documents apart, not to withstand someone who constructs collisions.
 
-All functions work on columns, row by row and without a shuffle. A null text is empty, and a null
+The functions on columns work row by row, without a shuffle. A null text is empty, and a null
 fingerprint stands for the empty text's, which is all zeros.
 """
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import ColumnOrName
 from shelfspark.llm.arrays import as_binaries, from_binaries, list_sums, owners, window_hashes
-from shelfspark.llm.tasks import map_texts, ship_library
+from shelfspark.llm.documents import or_empty
+from shelfspark.llm.neighbours import with_next_text
+from shelfspark.llm.tasks import map_chunks, map_texts, ship_library
 from shelfspark.llm.words import Spans, is_space
 
 IDENTITY_LANES = 16
@@ -55,6 +59,43 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     return _combine(_cosines, one, other, "double")
 
 
+def compare_versions(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """Measure what an ``edit`` leaves of every document, with the next document as a yardstick.
+
+    ``edit`` makes the new text from a text and that of the next ``doc_id``. Every row gets its
+    ``n_chars``, the ``edited_sha256``, the ``fingerprint`` and ``edited_fingerprint`` in hex, and
+    its likeness to the edited text and to the next one as ``near_edited`` and ``near_next``.
+
+    Each text is hashed once and whole. Null ids come last, equal ids go by their texts, a repeated
+    row is compared each time, other columns are ignored, and no documents give no rows.
+    """
+
+    def compare(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros((1, LANES), np.uint32)
+        for chunk in chunks:
+            last, own = own[-1:], _sum_paragraphs(chunk["text"])
+            edited, following = _sum_paragraphs(chunk["edited"]), np.vstack([last, own[:-1]])
+            found = {
+                "fingerprint": _as_hex(own),
+                "edited_fingerprint": _as_hex(edited),
+                "near_edited": _cosines(own, edited),
+                "near_next": _cosines(own, following),
+            }
+            rows = pa.record_batch({name: chunk[name] for name in carried} | found)
+            yield rows.filter(pc.invert(chunk["lent"]))
+
+    carried = ["doc_id", "n_chars", "edited_sha256"]
+    versions = (
+        with_next_text(docs)
+        .withColumn("edited", or_empty(edit(F.col("text"), F.col("next_text"))))
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .withColumn("edited_sha256", F.sha2("edited", 256))
+        .drop("next_text")
+    )
+    added = "fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return map_chunks(versions, compare, f"{versions[carried].schema.toDDL()}, {added}")
+
+
 def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
     data, bounds = from_binaries(texts)
     paragraphs = Spans.runs(data, bounds, data != ord("\n"))
@@ -113,3 +154,8 @@ def _as_lanes(fingerprints: pa.Array) -> np.ndarray:
 
 def _as_column(lanes: np.ndarray) -> pa.Array:
     return as_binaries(lanes.astype("<u4", copy=False), np.arange(len(lanes) + 1))
+
+
+def _as_hex(lanes: np.ndarray) -> pa.Array:
+    digits = np.frombuffer(lanes.astype("<u4", copy=False).tobytes().hex().encode(), np.uint8)
+    return as_binaries(digits, np.arange(len(lanes) + 1) * 8 * LANES).view(pa.string())

@@ -1,20 +1,22 @@
 """Homomorphic fingerprints."""
 
 import hashlib
+import math
 import struct
 from functools import reduce
 from itertools import product
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import extend_hash, from_binaries
-from shelfspark.llm.fingerprints import delete, fingerprint, insert, likeness
+from shelfspark.llm.fingerprints import compare_versions, delete, fingerprint, insert, likeness
+from shelfspark.llm.neighbours import with_next_text
 from shelfspark.llm.words import Spans, is_space
+from shelfspark.sinks.workspace import session_settings
 from tests.llm.corpus import documents, odd_rows
-from tests.support import frame, in_order, rows_of
+from tests.support import assert_same_rows, frame, in_order, largest_task_share, rows_of
 
 
 def plain_phrases(line: str) -> list[int]:
@@ -90,3 +92,33 @@ def test_likeness_sees_edits_inside_a_paragraph_and_weighs_paragraphs_by_length(
 @pytest.mark.parametrize("text", ["", "\n\n", " \n\t"])
 def test_a_batch_without_any_word(spark, text):
     assert rows_of(spark.range(1).select(fingerprint(F.lit(text)))) == [(plain_fingerprint(text),)]
+
+
+def plain_likeness(one: bytes, other: bytes) -> float:
+    a, b = (struct.unpack("<256i", lanes)[16:] for lanes in (one, other))
+    cosine = sum(x * y for x, y in zip(a, b, strict=True)) / max(math.hypot(*a) * math.hypot(*b), 1)
+    return 1.0 if one == other else max(0.0, min(cosine, 1.0))
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), [(7, "alone")], []], ids=["odd", "one", "none"])
+def test_every_document_is_compared_with_its_edit_and_with_the_next(spark, rows):
+    ordered, expected = in_order((id_, text or "") for id_, text in rows), []
+    for (id_, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        edited = f"{text[:50]}\n{following[:9]}"
+        own, new, other = map(plain_fingerprint, (text, edited, following))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        near = plain_likeness(own, new), plain_likeness(own, other)
+        expected.append((id_, len(text), digest, own.hex(), new.hex(), *near))
+
+    def edit(text, following):
+        return F.concat_ws("\n", F.substring(text, 1, 50), F.substring(following, 1, 9))
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same_rows(compare_versions(documents(spark, rows), edit).collect(), expected)
+
+
+def test_neighbours_meet_in_slices_of_bounded_size(spark):
+    rows = [(n * n - 1000, f"{n:036d}") for n in range(500)]
+    paired = with_next_text(documents(spark, rows), slice_bytes=2000).where("NOT lent")
+    expected = [(*row, rows[(n + 1) % 500][1]) for n, row in enumerate(rows)]
+    assert rows_of(paired.drop("lent")) == expected and largest_task_share(paired) == 20 / 500
