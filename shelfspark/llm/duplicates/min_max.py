@@ -16,8 +16,8 @@ from shelfspark.llm.arrays import (
     changes,
     dense_ranks,
     extend_hash,
-    list_sums,
     offsets_of,
+    owners,
     ranges,
     scramble,
     window_hashes,
@@ -75,25 +75,42 @@ class Resemblance:
         return hashes
 
     def link(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each of a few hundred sets, the first one that a chain of true links connects it to.
+        """For each of a few thousand sets, the first one that a chain of true links leads to.
 
-        A set that has been reached is never compared again, so a block of near copies costs one
-        pass over its shingles.
+        Two sets differ exactly where their deviations from the majority do. Those are few if the
+        sets fill in one form, and an index tells which other sets share each. A set that has been
+        reached is never compared again.
         """
-        distinct, codes = dense_ranks(shingles)
-        sizes, present = np.diff(offsets), np.zeros(len(distinct), bool)
+        sizes, (sets, marks) = np.diff(offsets), _deviations(shingles, offsets)
+        spread, uses = np.bincount(sets, minlength=len(sizes)), np.bincount(marks)
+        own_marks, first_use = offsets_of(spread), offsets_of(uses)
+        users = np.sort(marks << 32 | sets).astype(np.int32)
+
         firsts, unreached = np.arange(len(sizes)), np.arange(len(sizes))
         while len(unreached):
             frontier, unreached = [unreached[0]], unreached[1:]
             while frontier and len(unreached):
                 current = frontier.pop()
-                own, others = codes[offsets[current] : offsets[current + 1]], sizes[unreached]
-                present[own] = True
-                hits = present.take(codes.take(ranges(offsets[unreached], others)))
-                present[own] = False
-                common = list_sums(hits, offsets_of(others), np.int64)
-                linked = 100 * common >= self.percent * (len(own) + others - common)
+                own = marks[own_marks[current] : own_marks[current + 1]]
+                sharing = users.take(ranges(first_use[own], uses[own]))
+                shared = np.bincount(sharing, minlength=len(sizes))[unreached]
+                differing = spread[current] + spread[unreached] - 2 * shared
+                both = sizes[current] + sizes[unreached]
+                linked = 100 * (both - differing) >= self.percent * (both + differing)
                 firsts[unreached[linked]] = firsts[current]
                 frontier += unreached[linked].tolist()
                 unreached = unreached[~linked]
         return firsts
+
+
+def _deviations(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a set and a numbered shingle in which it differs from most of the sets."""
+    (_, codes), sets, count = dense_ranks(shingles), owners(offsets), len(offsets) - 1
+    is_usual = 2 * np.bincount(codes) > count
+    usual, has_usual = np.flatnonzero(is_usual), is_usual[codes]
+    lacks = np.ones((count, len(usual)), bool)
+    lacks[sets[has_usual], offsets_of(is_usual)[codes[has_usual]]] = False
+    lacking, columns = np.nonzero(lacks)
+    pairs = np.concatenate([(sets << 32 | codes)[~has_usual], lacking << 32 | usual[columns]])
+    pairs.sort()
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -8,12 +8,13 @@ No step lists the pairs of a bucket, and no task holds more than two blocks of s
    into blocks, each with a copy of the leader, and linked exactly there. That settles a group of
    any size whose members resemble their leader.
 3. A bucket is open if it spans blocks and its nodes are not yet all linked. An exact bound on
-   the overlap shows which of its nodes can still gain a link, and those are compared, again in
-   blocks.
+   the overlap shows which of its nodes can still gain a link. Those that follow one leader meet
+   once, however many bands they share, and only the others meet within their buckets.
 4. The connected components of the links are the classes.
 
 Sets and shingles are known by 64-bit hashes. A null or blank text has no shingles and is linked
 with nothing. Null ids rank last, and columns other than ``doc_id`` and ``text`` play no part.
+No documents give no rows.
 """
 
 from functools import partial
@@ -38,6 +39,11 @@ from shelfspark.sinks.workspace import materialize
 BLOCK_SETS = 128
 # A set counts towards a block once, or once for every so many shingles if that is more.
 _SHINGLES_PER_SET = 4096
+# In step 3 a set goes to every other block of its group. Beyond this many, the blocks therefore
+# grow in size instead of number, up to ``_LARGE_BLOCK`` times as many sets of ``_SMALL_SET``.
+_FEW_BLOCKS = 8
+_LARGE_BLOCK = 16
+_SMALL_SET = 512
 
 
 def near_duplicates(
@@ -54,10 +60,17 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, rule: Resemblance = Resemblance(), block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """Exactly one row of each class, with all its columns unchanged; also of a repeated row."""
-    kept = _classify(docs, rule, block_sets).where("kept").select("key").distinct()
-    rows = top_rows(docs.select(_key(), whole_row()), ["key"], ["row.doc_id"], 1)
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    """Exactly one row of each class, with all its columns unchanged; also of a repeated row.
+
+    Only the rows that go or are repeated are shuffled, with the few that a Bloom filter takes for
+    such. All others stay in the task that reads them.
+    """
+    fates = _classify(docs, rule, block_sets).groupBy("key", "kept").count()
+    affected = materialize(fates.where(~F.col("kept") | (F.col("count") > 1)))
+    rows = KeyFilter(affected, "key").mark(docs.select(_key(), whole_row()), "is_affected", "key")
+    once = top_rows(rows.where("is_affected"), ["key"], ["row.doc_id"], 1)
+    spared = once.join(affected.where("NOT kept").hint("merge"), "key", "left_anti")
+    return rows.where("NOT is_affected").select("row.*").union(spared.select("row.*"))
 
 
 def _key() -> Column:
@@ -110,7 +123,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
         .where(not_null("bucket"))
     )
     counted = entries.groupBy("bucket").agg(F.count("*").alias("count"), _varies("node"))
-    shared = counted.where((F.col("count") > 1) & F.col("varies")).drop("varies")
+    shared = materialize(counted.where((F.col("count") > 1) & F.col("varies")).drop("varies"))
     likely = KeyFilter(shared, "bucket").keep(entries, "bucket")
     nodes = likely.groupBy("bucket", "node", "size").agg(F.min("key").alias("key"))
     return attach(nodes, shared, "bucket")
@@ -175,34 +188,48 @@ def _within_reach(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .groupBy(F.col("owner").alias("node"))
         .agg(F.count("*").alias("private"))
     )
+    nodes = rest.select("node", "leader").join(private, "node", "left")
     size, overlap = F.col("size"), F.col("size") - or_zero("private")
     least_union = F.greatest(size, size + F.col("smallest") - overlap)
-    return unsettled.join(private, "node", "left").where(100 * overlap >= percent * least_union)
+    return unsettled.join(nodes, "node").where(100 * overlap >= percent * least_union)
 
 
 def _link_the_rest(
     hopeful: DataFrame, sets: DataFrame, rule: Resemblance, block_sets: int
 ) -> DataFrame:
-    """Find every remaining link between two labels in a bucket.
+    """Find every remaining link within a bucket.
 
-    A bucket's largest label is its core, which need not be compared with itself. Each block of
-    the other nodes meets every other block once.
+    The nodes meet in groups, whose ``part``s need not be compared with themselves: a leader's
+    followers in parts by label, and a bucket's nodes in parts by leader. A group's largest part is
+    its core. Each block of its other nodes meets every other block once. The sets are fetched last.
     """
-    loads = hopeful.groupBy("bucket", "label").agg(F.sum(_load()).alias("load"))
-    buckets = loads.groupBy("bucket").agg(
-        F.max(F.struct("load", "label"))["label"].alias("core"),
-        _block_count(F.sum("load") - F.max("load"), block_sets).alias("loose_blocks"),
-        _block_count(F.max("load"), block_sets).alias("core_blocks"),
+    by_leader = hopeful.select(F.xxhash64("leader"), "label", "node", "label", "size").distinct()
+    by_bucket = hopeful.select("bucket", "leader", "node", "label", "size")
+    members = by_bucket.union(by_leader).toDF("group", "part", "node", "label", "size")
+
+    def blocks(load: Column, fine_load: Column) -> Column:
+        few = F.least(_block_count(2 * load, block_sets), F.lit(_FEW_BLOCKS))
+        return F.greatest(few, _block_count(fine_load, _LARGE_BLOCK * block_sets))
+
+    fine_load = F.ceil(F.col("size") / _SMALL_SET)
+    parts = members.groupBy("group", "part").agg(
+        F.sum(_load()).alias("load"), F.sum(fine_load).alias("fine")
+    )
+    largest = F.max(F.struct("load", "fine", "part"))
+    groups = parts.groupBy("group").agg(
+        largest.part.alias("core"),
+        blocks(F.sum("load") - largest.load, F.sum("fine") - largest.fine).alias("loose_blocks"),
+        blocks(largest.load, largest.fine).alias("core_blocks"),
     )
-    in_core = F.col("label") == F.col("core")
+    in_core = F.col("part") == F.col("core")
     loose, core = F.col("loose_blocks"), F.col("core_blocks")
     own = F.when(in_core, loose + F.pmod("node", core)).otherwise(F.pmod("node", loose))
     partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
     dealt = (
-        attach(hopeful, buckets.where(loose > 0), "bucket")
+        attach(members, groups.where(loose > 0), "group")
         .join(sets.select("node", "shingles"), "node")
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
-        .withColumn("block", F.xxhash64("bucket", F.sort_array(F.array(own, "partner"))))
+        .withColumn("block", F.xxhash64("group", F.sort_array(F.array(own, "partner"))))
     )
     return _link_blocks(dealt.withColumns({"node": F.col("label"), "guest": F.lit(False)}), rule)
 

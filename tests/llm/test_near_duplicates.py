@@ -11,7 +11,7 @@ from shelfspark.llm.duplicates.min_max import Resemblance
 from shelfspark.llm.duplicates.near import near_duplicates
 from shelfspark.llm.queries import near_duplicate_classes, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
-from tests.support import in_order, rows_of, sample_folder
+from tests.support import in_order, rows_of, sample_folder, shuffle_meter
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -63,6 +63,36 @@ def test_classes_are_exact_when_groups_span_many_blocks(spark):
     assert tie == tied and miss != missed
 
 
+def form_letters(count: int, choices: int) -> list[tuple]:
+    """One form of 400 words, whose 20 fields each take one of a few values."""
+    chance, rows = random.Random(count), []
+    for id_ in range(count):
+        field = (f"f{n}-{chance.randrange(choices)}" for n in range(20))
+        rows.append((id_, " ".join(next(field) if n % 20 == 9 else f"w{n}" for n in range(400))))
+    return rows
+
+
+def test_form_letters_are_linked_exactly(spark):
+    rows = form_letters(300, choices=6)
+    expected = brute_force(rows, 4)
+    found = near_duplicates(documents(spark, rows), Resemblance(shingle_words=4), block_sets=2)
+    assert rows_of(found) == expected and 100 < sum(kept for *_, kept in expected) < 280
+
+
+def test_the_shuffle_for_form_letters_grows_in_step_with_their_number(spark):
+    def shuffled_bytes(count: int) -> int:
+        docs = documents(spark, form_letters(count, choices=12))
+        with shuffle_meter(spark) as shuffled:
+            near_duplicates(docs, Resemblance(shingle_words=4)).count()
+        return shuffled.bytes
+
+    assert shuffled_bytes(2000) < 5 * shuffled_bytes(500)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert near_duplicates(documents(spark, [])).collect() == []
+
+
 def test_null_ids_rank_last_and_repeated_rows_agree(spark):
     rows = [(None, "a b"), (7, "A  b"), (7, "A  b"), (None, "alone"), (8, ""), (9, None)]
     assert rows_of(near_duplicates(documents(spark, rows))) == [
