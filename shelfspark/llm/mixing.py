@@ -31,6 +31,7 @@ Weights = Callable[[DataFrame], DataFrame]
 MAX_COPIES = 3
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-5
+MAX_BROADCAST_CLASSES = 2**20
 
 
 def repeating_weights(pattern: Sequence[float]) -> Weights:
@@ -65,7 +66,7 @@ def plan_mix(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES) ->
 
     Null is a source like any other. A null or blank text has size 0 and is taken once, unless its
     source weighs nothing. Documents of equal size are ranked by a hash, so reruns agree, and a
-    repeated row counts each time. Other columns are ignored.
+    repeated row counts each time. Other columns are ignored, and no documents give no rows.
     """
     copies = _share(F.col("copies"), F.col("repeats"), F.col("repeat"))
     return (
@@ -80,13 +81,34 @@ def plan_mix(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES) ->
 def mix_sources(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as ``plan_mix`` says.
 
-    Rows that agree in ``doc_id``, ``source`` and ``text`` are one document that was delivered
-    several times, and one of them stands for all its copies.
+    The documents of one source and size all get the same number of copies, or one more if their
+    key is below some cut. So the texts stay where they are read, and only the cuts travel. With
+    more than ``MAX_BROADCAST_CLASSES`` of those, the two meet in a shuffle.
     """
-    wanted = _copies_by_row(docs, weights, max_copies).where(F.col("copies") > 0)
-    rows = top_rows(docs.select(_row_key(), whole_row()), ["key"], ["row.doc_id"], 1)
-    counted = rows.join(wanted.select("key", "copies"), "key")
-    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    key, copies, repeats = F.col("key"), F.col("copies"), F.col("repeats")
+    fewest = F.call_function("div", F.col("quota"), F.col("members"))
+    planned = _copies_by_row(docs, weights, max_copies).withColumn("fewest", fewest)
+    cuts = materialize(
+        planned.groupBy(F.xxhash64("group", "size").alias("class"), "fewest").agg(
+            F.max(F.when(copies > fewest * repeats, key)).alias("cut"),
+            F.max(F.when(copies % repeats > 0, copies)).alias("at_cut"),
+        )
+    )
+    classes, divided = cuts.agg(F.count("*"), F.count("at_cut")).first()
+    own_class = F.xxhash64(row_key("source"), word_count("text")).alias("class")
+    per_class = F.broadcast(cuts) if classes <= MAX_BROADCAST_CLASSES else cuts
+    rows = docs.select(_row_key(), own_class, whole_row()).join(per_class, "class", "left")
+
+    # A cut can fall among the repeats of one row. Then one of them stands for all its copies.
+    is_divided = F.col("at_cut").isNotNull() & (key == F.col("cut"))
+    times = F.col("fewest") + F.when(key <= F.col("cut"), 1).otherwise(0)
+    counted = rows.select("row", F.when(is_divided, 0).otherwise(times).alias("times"))
+    if divided:
+        keyed = docs.select(_row_key().alias("cut"), whole_row())
+        repeated = keyed.join(broadcast_if_small(cuts).where("at_cut IS NOT NULL"), "cut")
+        counted = counted.union(top_rows(repeated, ["cut"], ["class"], 1).select("row", "at_cut"))
+    each_time = F.explode(F.array_repeat(F.lit(True), F.col("times").cast("int")))
+    return counted.select("row", each_time).select("row.*")
 
 
 def _copies_by_row(docs: DataFrame, weights: Weights, max_copies: int) -> DataFrame:

@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
 from shelfspark.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights
+from shelfspark.llm.queries import read_table, source_mix
+from shelfspark.sinks.workspace import materialize
 from tests.llm.corpus import documents, odd_rows, words
-from tests.support import in_order
+from tests.support import in_order, rows_of, sample_folder, shuffle_meter
 
 WEIGHTS = repeating_weights((5, 2, 1))
 
@@ -87,3 +90,59 @@ def test_a_source_without_weight_is_left_out_and_one_without_words_stays(spark):
         (3, 0.0, 0),
         (4, 0.0, 1),
     ]
+
+
+def test_the_mix_moves_no_texts(spark):
+    chance = random.Random(6)
+    rows = [(n, chance.randbytes(10_000).hex(), "ab"[n % 2]) for n in range(400)]
+    docs = materialize(documents(spark, rows))
+    with shuffle_meter(spark) as shuffled:
+        assert materialize(mix_sources(docs, WEIGHTS)).count() == 400
+    assert shuffled.bytes < 400 * 10_000 / 10
+
+
+def test_no_documents_give_no_rows(spark):
+    assert plan_mix(documents(spark, []), WEIGHTS).collect() == []
+
+
+def plain_mix(rows: list[tuple]) -> dict[int, tuple]:
+    """Each id's size, source size, target and rate, by bisection on all documents."""
+
+    def solve(total, wanted: float, low: float, high: float) -> float:
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if total(middle) < wanted else (low, middle)
+        return high
+
+    def rate(tilt: float, size: int) -> float:
+        return math.exp(min(tilt * size, math.log(3)))
+
+    def target(level: float, source: str) -> float:
+        return min(level * weights[source], 3 * totals[source])
+
+    sizes = defaultdict(dict)
+    for id_, text, source in rows:
+        sizes[source][id_] = len(words(text))
+    totals = {source: sum(own.values()) for source, own in sizes.items()}
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    level = solve(lambda x: sum(target(x, name) for name in sizes), sum(totals.values()), 0, 1e12)
+
+    expected = {}
+    for source, own in sizes.items():
+        wanted, lengths = target(level, source), list(own.values())
+        tilt = solve(lambda x, n=lengths: sum(size * rate(x, size) for size in n), wanted, -9, 2)
+        expected |= {id_: (n, totals[source], wanted, rate(tilt, n)) for id_, n in own.items()}
+    return expected
+
+
+def test_the_job_plans_the_sample_like_the_plain_version(spark):
+    folder = sample_folder("sf0.01")
+    rows = rows_of(read_table(spark, folder, "documents"), "doc_id", "text", "source")
+    expected, taken = plain_mix(rows), Counter()
+    for row in source_mix(spark, folder).collect():
+        size, source_size, target, rate = expected.pop(row.doc_id)
+        assert (row.size, row.source_size, row.target) == (size, source_size, pytest.approx(target))
+        assert row.rate == pytest.approx(rate, abs=0.005) and abs(row.copies - rate) < 1.005
+        taken[row.source, target] += row.taken
+    assert not expected
+    assert list(taken.values()) == pytest.approx([target for _, target in taken], rel=0.03)
