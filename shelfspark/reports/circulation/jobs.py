@@ -145,7 +145,7 @@ def daily_heatmap_refresh(
 
     The rebuild and the daily runs see only the rows loaded by midnight of their run date. The
     maps cover the dates ``first`` to ``last``, by default all, and read the stored history alone.
-    A stage is finished once its map is stored, and a repeated run goes on from there.
+    A stage is finished once its map is stored. A repeated run goes on from there and repairs anew.
     """
     folder, today = out_dir or new_folder(spark, "daily_heatmap"), as_of.date()
     rebuild_date, shown = today - daily_runs * DAY, DaySet.between(first, last and last + DAY)
@@ -165,11 +165,11 @@ def daily_heatmap_refresh(
     def repair() -> None:
         history.merge_late(checkouts(period), period, f"{folder}/corrections")
 
-    run = "_".join(str(choice or "all").strip() for choice in (start, today, first, last, branch))
+    run = "_".join(str(value).strip() for value in (start, today, daily_runs, first, last, branch))
     stages, maps = ((rebuild, rebuild_date), (run_daily, today), (repair, today)), []
     for number, (work, stored_until) in enumerate(stages, 1):
-        table = StoredTable(spark, f"{folder}/maps/{run}/{number}_{stored_until}", _STAGE_MAP)
-        if not table.versions.current():
+        table = StoredTable(spark, f"{folder}/maps/{run}/{number}", _STAGE_MAP)
+        if work is repair or not table.versions.current():
             work()
             hours = history.read_days(DaySet.between(start, stored_until) & shown)
             cells = patterns.heat_map(patterns.of_branch(hours, branch))
