@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_of_step: ContextVar[list[str]] = ContextVar("tables_of_step")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the session runs in one process, without a cluster."""
@@ -47,9 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor and has no lineage.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'intermediate')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "intermediate")
+    _tables_of_step.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a step's result, and free the tables that it materialized on the way."""
+    made, context = [], copy_context()
+    context.run(_tables_of_step.set, made)
+    result = materialize(context.run(step))
+    for folder in made:
+        file_system, path = _locate(result.sparkSession, folder)
+        file_system.delete(path, True)
+    return result
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.sinks import tables
 from shelfspark.sinks.exports import export_csv
 from shelfspark.sinks.tables import KeyedTable, StoredTable
-from shelfspark.sinks.workspace import claim, materialize, shared_folder
+from shelfspark.sinks.workspace import claim, exists, materialize, materialize_step, shared_folder
 from tests.support import frame, rows_of, written_text
 
 SCHEMA = "name string, amount int"
@@ -103,6 +103,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_step_frees_its_own_tables_and_no_others(spark):
+    def step():
+        on_the_way.append(materialize(given.where("id > 0")))
+        return on_the_way[0].where("id < 2")
+
+    given, on_the_way = materialize(spark.range(3)), []
+    assert rows_of(materialize_step(step)) == [(1,)] and given.count() == 3
+    assert not any(exists(spark, name) for name in on_the_way[0].inputFiles())
+
+
 def test_only_a_local_session_may_choose_its_own_shared_folder():
     assert shared_folder(session_like("yarn", "hdfs:///shared")) == "hdfs:///shared"
     assert Path(shared_folder(session_like("local[2]", None))).is_dir()
