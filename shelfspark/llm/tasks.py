@@ -47,14 +47,19 @@ def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array], text: ColumnOrName, result_type: str
+    function: Callable[[pa.Array], pa.Array],
+    text: ColumnOrName,
+    result_type: str,
+    limit: int = CHUNK_BYTES,
 ) -> Column:
     """The column that ``function`` makes from chunks of whole texts. A null text is empty."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in chunks(pc.binary_length(texts)):
+            _release_memory()
+            for rows in chunks(pc.binary_length(texts), limit):
                 yield function(texts[rows])
+        _release_memory()
 
     ship_library(SparkSession.active())
     return F.arrow_udf(apply, result_type)(or_empty(text))
@@ -74,6 +79,7 @@ def map_chunks(
             for batch in batches
             for part in chunks(pc.binary_length(batch["text"]), limit)
         )
+        _release_memory()
 
     ship_library(rows.sparkSession)
     return rows.withColumn("text", or_empty("text")).mapInArrow(apply, schema)
@@ -89,3 +95,8 @@ def map_groups(
 
     ship_library(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would hold on to all that Arrow has freed."""
+    pa.default_memory_pool().release_unused()

@@ -30,7 +30,7 @@ from shelfspark.llm.tokens.transducer import Transducer
 from shelfspark.llm.tokens.word_cache import WordCache
 from shelfspark.llm.words import Spans
 
-_LATTICE_BYTES = 2**18
+_LATTICE_BYTES = 2**15
 
 
 class SentencePieces:
@@ -67,7 +67,8 @@ class SentencePieces:
             same = pc.equal(codec.decode(ids), texts)
             return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-        coded = map_texts(there_and_back, "text", "struct<ids: array<int>, round_trip: boolean>")
+        result_type = "struct<ids: array<int>, round_trip: boolean>"
+        coded = map_texts(there_and_back, "text", result_type, CHUNK_BYTES // 8)
         n_tokens = F.size("coded.ids").cast("long").alias("n_tokens")
         encoded = docs.select("doc_id", coded.alias("coded"))
         return encoded.select("doc_id", "coded.ids", n_tokens, "coded.round_trip")
@@ -79,7 +80,7 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._dummy_prefix, self._collapse_spaces = model.dummy_prefix, model.collapse_spaces
         self._transducer = Transducer(model)
-        self._cache = WordCache(self._search, slots=2**20, pool=2**22)
+        self._cache = WordCache(self._search, slots=2**18, pool=2**20)
         inner_space = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
         self._pieces_span_words = any(inner_space.search(piece.text) for piece in model.pieces)
         surfaces = [_surface(piece, model.unknown_surface) for piece in model.pieces]
