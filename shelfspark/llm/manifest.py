@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.conditions import ColumnOrName, all_of, as_column
+from shelfspark.functions.conditions import ColumnOrName, all_of, as_column, first_match
 from shelfspark.operators.frequent import shuffle_partitions
 from shelfspark.operators.ordering import number_rows
 from shelfspark.operators.salting import PARTS_PER_PARTITION
@@ -114,6 +114,38 @@ def audit_rows(
     )
 
 
+def audit_copy(
+    copy: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Check a delivered dataset and its stored manifest against a ``root`` that is trusted.
+
+    Each ``doc_id`` of either gets its numbers of ``missing`` and ``added`` rows, and a ``status``:
+    one of those two words, ``altered`` for both, ``intact`` for neither, or ``forged`` if one of
+    its proofs does not lead to the root. Proofs vouch for single rows. Only the root of the copy's
+    own ``merkle_manifest`` shows that no row was removed or repeated together with its proof.
+
+    Repeated rows must come equally often, and null ids count as one id. Rows are hashed whole where
+    they are read, and equal digests are combined before the shuffle. Other columns are ignored, and
+    two empty tables give no rows.
+    """
+    is_proven = fold_proof("leaf", "proof").eqNullSafe(root)
+    listed = manifest.select("doc_id", "leaf", -is_proven.cast("int"), ~is_proven)
+    held = copy.select("doc_id", leaf_digest(*fields), F.lit(1), F.lit(False))
+    entries = listed.union(held).toDF("doc_id", "leaf", "surplus", "is_forged")
+
+    is_forged, surplus = F.bool_or("is_forged").alias("is_forged"), F.col("surplus")
+    leaves = entries.groupBy("doc_id", "leaf").agg(F.sum(surplus).alias("surplus"), is_forged)
+    ids = leaves.groupBy("doc_id").agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
+        is_forged,
+    )
+    lacks, gains = F.col("missing") > 0, F.col("added") > 0
+    findings = [(F.col("is_forged"), "forged"), (lacks & gains, "altered"), (lacks, "missing")]
+    status = first_match([*findings, (gains, "added")], "intact")
+    return ids.select("doc_id", status.alias("status"), "missing", "added")
+
+
 def _digest(*parts: ColumnOrName) -> Column:
     return F.sha2(F.concat(*parts), 256)
 

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import manifest
-from shelfspark.llm.manifest import FIELDS, audit_rows, fold_proof, leaf_digest, merkle_manifest
+from shelfspark.llm.manifest import (
+    FIELDS,
+    audit_copy,
+    audit_rows,
+    fold_proof,
+    leaf_digest,
+    merkle_manifest,
+)
 from shelfspark.sinks.workspace import materialize, session_settings
 from tests.llm.corpus import CLASHING, odd_rows
 from tests.support import NO_HELP, frame, in_order, largest_task_share, rows_of
@@ -104,6 +111,32 @@ def test_a_stored_proof_verifies_its_row_alone(spark):
     assert docs.join(proofs, "doc_id").where(verified).count() == 12
 
 
+def test_a_delivered_copy_is_checked_against_the_root(spark):
+    rows = [(n, "web", "en", 4, "Text") for n in range(1, 6)] + ODD
+    sealed = materialize(merkle_manifest(frame(spark, rows, SCHEMA)))
+    root = plain_manifest(rows)[0][3]
+
+    # Damage made up for the test. The leaf of document 4 is rewritten to fit its new text.
+    altered, forged, new = ((n, "web", "en", 4, "text") for n in (1, 4, 6))
+    delivered = [altered, rows[2], rows[2], forged, rows[4], new, *ODD]
+    delivered.remove((-5, None, "odd", None, "twice"))
+    extras = (F.lit("extra").alias(name) for name in (*CLASHING, *OWN_NAMES, "surplus"))
+    copy = frame(spark, delivered, SCHEMA).select("*", *extras)
+    rewritten = sealed.replace(plain_leaf(rows[3]), plain_leaf(forged), "leaf")
+
+    expected = {row[0]: ("intact", 0, 0) for row in rows} | {
+        1: ("altered", 1, 1),
+        2: ("missing", 1, 0),
+        3: ("added", 0, 1),
+        4: ("forged", 0, 1),
+        6: ("added", 0, 1),
+        -5: ("missing", 1, 0),
+    }
+    found = audit_copy(copy, rewritten, root)
+    assert rows_of(found) == in_order((doc_id, *rest) for doc_id, rest in expected.items())
+    assert audit_copy(copy.limit(0), sealed.limit(0), root).collect() == []
+
+
 def test_jumps_double_and_spread_the_pointers_to_the_root(spark, monkeypatch):
     shares = []
 
