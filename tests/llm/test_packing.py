@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import product
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from shelfspark.llm import queries
 from shelfspark.llm.arrays import as_lists
+from shelfspark.llm.packing.inputs import NO_TARGET, model_inputs, training_order
 from shelfspark.llm.packing.sequences import pack_documents, pieces_of
 from shelfspark.llm.packing.steps import balance_steps
 from shelfspark.llm.packing.tiers import lay_out
@@ -113,6 +114,35 @@ def test_odd_documents_come_back_from_their_pieces(spark):
 def test_no_documents_give_no_sequences_and_no_steps(spark):
     sequences = pack_documents(documents(spark, []), vocabulary_file(), 0)
     assert pieces_of(sequences).collect() == balance_steps(sequences, 8, 1024).collect() == []
+    assert model_inputs(sequences, 0).collect() == []
+
+
+def test_model_inputs_keep_every_piece_to_itself(spark):
+    sequences = pack_documents(documents(spark, odd_rows()), vocabulary_file(), 0, (97, 256))
+    expected = []
+    for row in sequences.collect():
+        ids, gap = np.frombuffer(row.ids, "<u4").tolist(), row.context - row.n_tokens
+        runs = [ids[piece.offset : piece.offset + piece.length] for piece in row.pieces]
+        positions = [place for run in runs for place in range(len(run))] + [0] * gap
+        targets = [id_ for run in runs for id_ in (*run[1:], NO_TARGET)] + [NO_TARGET] * gap
+        boundaries = list(accumulate(map(len, runs), initial=0))
+        expected.append((row.sequence_id, boundaries, ids + [-1] * gap, positions, targets))
+
+    assert any(-1 in inputs[2] for inputs in expected)
+    assert rows_of(model_inputs(sequences, pad_id=-1, chunk_tokens=1000)) == in_order(expected)
+
+
+def test_the_training_order_shuffles_whole_steps_of_all_tiers(spark):
+    rows = [(n, 4 << n % 2, n // 6) for n in range(120)]
+    steps = frame(spark, rows, "sequence_id long, context long, step long")
+    order = rows_of(training_order(steps, seed=1), "turn", "context", "step")
+
+    assert set(Counter(order).values()) == {3}
+    assert [turn for turn, *_ in order[::3]] == list(range(40))
+    assert {context for _, context, _ in order[:30]} == {4, 8}
+    for seed in (1, 2):
+        again = rows_of(training_order(steps.repartition(3), seed), "turn", "context", "step")
+        assert (again == order) == (seed == 1)
 
 
 def test_steps_take_neighbours_in_cost_and_deal_them_back_and_forth(spark):
