@@ -65,6 +65,9 @@ class BorrowerHistory:
     Every hour carries a load mark: how many log rows it was counted from, and when the last of them
     arrived. The mark is written with the count. Where the log gives another mark, the hour is out
     of date, in whatever order the rows were delivered.
+
+    The history may outlive the log. Archiving old deliveries leaves their days' late rows behind,
+    so a repair takes a smaller mark or count for a remnant, and keeps what is stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -114,6 +117,28 @@ class BorrowerHistory:
             *_MARK,
         )
 
+    def audit(self, checkouts: DataFrame, start: date, end: date) -> DataFrame:
+        """Each day's ``state`` beside the log, and the rows that its hours have gained or lost.
+
+        That is ``missed`` if no run has stored it, ``trimmed`` if the log has lost rows that were
+        counted, ``outdated`` if a mark differs in another way, and else ``current``.
+        """
+        gain = _gained_rows()
+        drift = self._stale_hours(checkouts, DaySet.between(start, end)).groupBy("circdate")
+        drift = drift.agg(
+            F.sum(F.greatest(gain, F.lit(0))).alias("gained_rows"),
+            F.sum(F.greatest(-gain, F.lit(0))).alias("lost_rows"),
+        )
+        lost = F.col("lost_rows")
+        states = [(~F.col("is_held"), "missed"), (lost > 0, "trimmed"), (lost == 0, "outdated")]
+        return (
+            self.calendar(start, end)
+            .join(drift, "circdate", "left")
+            .withColumn("state", first_match(states, "current"))
+            .select("circdate", "state", "transactions", "log_rows", "gained_rows", "lost_rows")
+            .fillna(0)
+        )
+
     def upsert(self, counts: DataFrame) -> None:
         """Store the given hours and keep all others.
 
@@ -143,13 +168,16 @@ class BorrowerHistory:
             self.upsert(hours.where("is_newer IS NOT TRUE"))
         self.hold(DaySet.between(start, end))
 
-    def merge_late(self, checkouts: DataFrame, days: DaySet, report_folder: str) -> DataFrame:
+    def merge_late(
+        self, checkouts: DataFrame, days: DaySet, report_folder: str, log_is_whole: bool = False
+    ) -> DataFrame:
         """Bring those of the days that are held up to date, and publish the corrections.
 
-        ``old_count`` is null for an hour that was not stored. An hour of which the log has nothing
-        stays as it is, since old parts of a log may have been archived.
+        ``old_count`` is null for an hour that was not stored. If the ``log_is_whole``, rows that it
+        has lost were withdrawn, not archived: counts may fall, and an hour without rows is removed,
+        with a null ``new_count``.
         """
-        recounted = self._recount(checkouts, days & self.held())
+        recounted = self._recount(checkouts, days & self.held(), log_is_whole)
         changed = recounted.where(~F.col("transactions").eqNullSafe(F.col("old_count")))
         report = changed.select(*HOUR_KEY, "old_count", F.col("transactions").alias("new_count"))
         corrections = publish_table(report, report_folder)
@@ -187,24 +215,32 @@ class BorrowerHistory:
         self.hold(period)
         return record
 
-    def _recount(self, checkouts: DataFrame, days: DaySet) -> DataFrame:
-        """The hours whose mark differs from the log's, counted again, with their ``old_count``.
-
-        The marks take a scan but next to no shuffle. Distinct counts cannot be added to, so the
-        patrons of just those hours are then shuffled, from the log of their days alone.
-        """
+    def _stale_hours(self, checkouts: DataFrame, days: DaySet) -> DataFrame:
+        """The hours whose mark in the log is not the ``old_mark`` of their ``old_count``."""
         marks = with_hour_key(on_days(checkouts, days)).groupBy(HOUR_KEY).agg(*_marks())
         stored = self._stored_on(days).select(
             *HOUR_KEY, F.col("transactions").alias("old_count"), F.struct(*_MARK).alias("old_mark")
         )
-        differs = ~F.struct(*_MARK).eqNullSafe(F.col("old_mark"))
-        stale = marks.join(stored, HOUR_KEY, "left").where(differs).select(*HOUR_KEY, "old_count")
-        stale = materialize(stale)
+        differs = F.isnull("log_rows") | ~F.struct(*_MARK).eqNullSafe(F.col("old_mark"))
+        return marks.join(stored, HOUR_KEY, "full").where(differs)
+
+    def _recount(self, checkouts: DataFrame, days: DaySet, log_is_whole: bool = False) -> DataFrame:
+        """The stale hours, counted again, with their ``old_count``.
+
+        The marks take a scan but next to no shuffle. Distinct counts cannot be added to, so the
+        patrons of just those hours are then shuffled, from the log of their days alone.
+        """
+        stale, floor = self._stale_hours(checkouts, days), F.lit(0)
+        if not log_is_whole:
+            stale = stale.where(F.isnotnull("log_rows") & (_gained_rows() >= 0))
+            floor = F.when(F.isnotnull("old_mark.log_rows"), F.col("old_count")).otherwise(0)
+        stale = materialize(stale.select(*HOUR_KEY, "old_count", floor.alias("floor")))
 
         (dates,) = stale.agg(F.collect_set("circdate")).first()
         same_days = with_hour_key(on_days(checkouts, DaySet.of(dates)))
         counts = _marked_counts(attach(same_days, stale, HOUR_KEY, "left_semi"))
-        return materialize(counts.join(stale, HOUR_KEY))
+        recounted = stale.join(counts, HOUR_KEY, "left")
+        return materialize(recounted.where(or_zero("transactions") >= F.col("floor")).drop("floor"))
 
     def _stored(self, start: date | None, end: date | None) -> DataFrame:
         years = F.col("year").between((start or date.min).year, (end or date.max).year)
@@ -221,6 +257,10 @@ def _marks() -> list[Column]:
     return [F.count("*").alias("log_rows"), F.max("loaded_at").alias("last_loaded_at")]
 
 
+def _gained_rows() -> Column:
+    return or_zero("log_rows") - or_zero("old_mark.log_rows")
+
+
 def _marked_counts(checkouts: DataFrame) -> DataFrame:
     named = with_hour_key(checkouts).withColumn("patronid", null_if_empty("patronid"))
     patrons = F.count_distinct("patronid").alias("transactions")

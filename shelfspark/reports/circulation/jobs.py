@@ -85,12 +85,14 @@ def circ_history_late_merge(
     out_dir: str | None = None,
     *,
     history_dir: str | None = None,
+    log_is_whole: bool = False,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Correct the history for rows that missed their daily run, and list the corrections.
 
     Only the days that the history holds are corrected. Without a stored history, all days that have
-    ended are first stored as their daily runs would have seen them.
+    ended are first stored as their daily runs would have seen them. No count falls unless the
+    ``log_is_whole``: say so to take back a withdrawn delivery, and never once rows are archived.
     """
     folder = out_dir or new_folder(spark, "circ_history_late_merge")
     history = BorrowerHistory(spark, history_dir or f"{folder}/history")
@@ -102,7 +104,26 @@ def circ_history_late_merge(
             history.store_period(checkouts.where(~missed_daily_run()), first_day, today)
     held = history.held()
     checkouts = _checkouts(spark, data_dir, rules, held, history_dir)
-    return history.merge_late(checkouts, held, f"{folder}/corrections")
+    return history.merge_late(checkouts, held, f"{folder}/corrections", log_is_whole)
+
+
+@reads("txlog")
+def audit_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_dir: str | None = None,
+    start: date = HISTORY_START,
+    as_of: datetime = RUN_TIME,
+    rules: TrafficRules = TrafficRules(),
+) -> DataFrame:
+    """Tell which days need a repair, and which the log could no longer rebuild. No count changes.
+
+    Only load marks are compared, so no patrons are shuffled. With no history, all days are missed.
+    """
+    history, today = BorrowerHistory(spark, history_dir or new_folder(spark, "empty")), as_of.date()
+    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, today), history_dir)
+    return history.audit(checkouts, start, today)
 
 
 @reads("txlog")
