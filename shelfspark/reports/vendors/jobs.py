@@ -12,12 +12,11 @@ from shelfspark.functions.dates import month_of
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.supply import holds_per_title
 from shelfspark.reports.vendors import ledger, spending, value
-from shelfspark.reports.vendors.sheet import LedgerSheet, as_grid
+from shelfspark.reports.vendors.sheet import LedgerSheet, as_grid, checked
 from shelfspark.reports.vendors.spending import VendorRules
-from shelfspark.sinks.tables import publish_table
 from shelfspark.sinks.workspace import materialize, new_folder
 from shelfspark.sources.extract import Extract, reads
-from shelfspark.sources.sheets import ledger_rows, read_ledger_sheet, read_sheet
+from shelfspark.sources.sheets import read_ledger_sheet, read_sheet
 
 
 @reads("order_lines", "code_lists")
@@ -113,6 +112,7 @@ def refresh_ledger_sheet(
     out_dir: str | None = None,
     *,
     ledger_sheet: str | None = None,
+    edited_from: int | None = None,
     as_of: datetime = RUN_TIME,
     fund_prefix: str = FUND_YEAR,
     rules: VendorRules = VendorRules(),
@@ -121,19 +121,22 @@ def refresh_ledger_sheet(
 
     Each run starts from the latest sheet, even if runs overlap, and keeps its currency formats and
     formulas. Only the first starts from the export ``ledger_sheet``, or else the ledger table.
-    ``<out_dir>/changes`` lists the amounts that each version changed.
+    With ``edited_from``, the export is staff's copy of the version of that number, and their edits
+    are merged in first. ``<out_dir>/changes`` lists the amounts that each version changed.
     """
+    if edited_from is not None and not ledger_sheet:
+        raise ValueError("edited_from needs the edited copy as ledger_sheet")
     tables = Extract(spark, data_dir)
     sheet = LedgerSheet(spark, out_dir or new_folder(spark, "ledger_sheet"))
-    if not (seen := sheet.snapshot()).folders:
+    if edited_from is not None:
+        sheet.save_edits(sheet.open(edited_from), read_sheet(spark, ledger_sheet))
+    elif not (seen := sheet.snapshot()).folders:
         grid = read_sheet(spark, ledger_sheet) if ledger_sheet else as_grid(tables.vendor_ledger)
-        # A malformed export is refused here, before it becomes the sheet that all runs start from.
-        ledger_rows(grid).write.format("noop").mode("append").save()
-        sheet.write(grid, seen)
+        sheet.write(checked(grid), seen)
     totals = materialize(_family_totals(tables, fund_prefix, rules))
     revision = sheet.refresh(sheet.open(), totals, as_of)
     if out_dir:
-        publish_table(revision.changes(), f"{out_dir}/changes/{revision.after.snapshot.number}")
+        sheet.publish_changes()
     return revision.after.ledger()
 
 

@@ -2,6 +2,7 @@
 
 Anyone who opens the sheet may start a refresh, so refreshes overlap. None takes a lock. Each one
 writes on top of exactly the version that it has read, and starts again if another was faster.
+Staff's edits are saved in the same way, merged with whatever was written while they typed.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from shelfspark.functions.amounts import accounting_text
 from shelfspark.functions.cells import join_array
 from shelfspark.operators.ordering import number_rows
+from shelfspark.reports.vendors.edits import merged_grid
 from shelfspark.reports.vendors.ledger import date_stamp, refreshed
 from shelfspark.sinks.versions import Snapshot, VersionedFolder
-from shelfspark.sinks.workspace import materialize
+from shelfspark.sinks.workspace import create_once, list_names, materialize
 from shelfspark.sources.literals import literal_rows
 from shelfspark.sources.sheets import (
     LEDGER_AMOUNTS,
@@ -72,7 +74,7 @@ class SheetVersion:
 
 @dataclass(frozen=True)
 class Revision:
-    """A finished refresh: the sheet that it replaced, and the one that it wrote as read back."""
+    """A refresh or an edit: the sheet that it replaced, and the one that it wrote as read back."""
 
     before: SheetVersion
     after: SheetVersion
@@ -80,17 +82,19 @@ class Revision:
     def changes(self) -> DataFrame:
         """Each ``sheet_row`` and ``field`` whose value has changed, with the row's balance cell.
 
-        Null differs from 0, and formatting makes no difference.
+        Null differs from 0, and formatting makes no difference. A row that was added or removed
+        has nulls on the other side.
         """
+        vendor = F.coalesce("vendor", "old.vendor").alias("vendor")
 
         def change(name: str) -> Column:
             values = F.col("old")[name].alias("old_value"), F.col(name).alias("new_value")
-            return F.struct(F.lit(name).alias("field"), "vendor", *values)
+            return F.struct(F.lit(name).alias("field"), vendor, *values)
 
-        old = self.before.ledger().select("row_no", F.struct(*REFRESHED_CELLS).alias("old"))
+        old = self.before.ledger().select("row_no", F.struct(*LEDGER_CELLS).alias("old"))
         formulas = self.after.grid.select("row_no", ledger_cell("balance").alias("formula"))
-        rows = self.after.ledger().join(old, "row_no").join(formulas, "row_no")
-        fields = F.inline(F.array(*map(change, REFRESHED_CELLS)))
+        rows = self.after.ledger().join(old, "row_no", "full").join(formulas, "row_no", "left")
+        fields = F.inline(F.array(*map(change, LEDGER_AMOUNTS)))
         listed = rows.select(F.col("row_no").alias("sheet_row"), fields, "formula")
         return listed.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
@@ -105,9 +109,9 @@ class LedgerSheet:
         """The versions as they are now, for ``write`` to build on."""
         return self._versions.snapshot()
 
-    def open(self) -> SheetVersion | None:
-        """The latest sheet; None before the first."""
-        snapshot = self.snapshot()
+    def open(self, number: int | None = None) -> SheetVersion | None:
+        """The version of this number, by default the latest; None before the first."""
+        snapshot = self.snapshot() if number is None else self._versions.snapshot_at(number)
         return self._load(snapshot) if snapshot.folders else None
 
     def write(self, grid: DataFrame, seen: Snapshot) -> Snapshot | None:
@@ -127,6 +131,30 @@ class LedgerSheet:
                 return Revision(opened, self._load(written))
             opened = self.open()
 
+    def save_edits(self, opened: SheetVersion, edited: DataFrame) -> Revision:
+        """Carry over to the latest sheet what staff have changed in their copy of ``opened``.
+
+        All edits are saved or none. A malformed amount stops the save, and so does an
+        ``EditConflictError`` where someone else has changed the same cell.
+        """
+        edited = checked(materialize(edited))
+        while True:
+            latest = self.open()
+            if saved := self.write(merged_grid(opened.grid, edited, latest.grid), latest.snapshot):
+                return Revision(latest, self._load(saved))
+
+    def publish_changes(self) -> None:
+        """Write ``changes/<number>`` for each version that lacks it and still has a predecessor.
+
+        A list follows from two versions alone, so any run makes up for one that stopped before it.
+        """
+        folder, numbers = f"{self._versions.path}/changes", self._versions.numbers()
+        listed = set(list_names(self._spark, folder))
+        for number in sorted(numbers):
+            if number - 1 in numbers and str(number) not in listed:
+                changes = Revision(self.open(number - 1), self.open(number)).changes()
+                create_once(self._spark, f"{folder}/{number}", changes.write.parquet)
+
     def _load(self, snapshot: Snapshot) -> SheetVersion:
         grid = materialize(read_sheet(self._spark, snapshot.folders[-1]))
         balance, is_data = ledger_cell("balance"), F.col("row_no") >= LEDGER_FIRST_ROW
@@ -139,6 +167,12 @@ class LedgerSheet:
         return SheetVersion(snapshot, grid, stamp, SheetStyle(bool(currency), bool(formulas)))
 
 
+def checked(grid: DataFrame) -> DataFrame:
+    """Refuse a malformed grid, before it becomes the sheet that all later runs start from."""
+    ledger_rows(grid).write.format("noop").mode("append").save()
+    return grid
+
+
 def as_grid(
     ledger: DataFrame, stamp: str | None = None, style: SheetStyle = SheetStyle()
 ) -> DataFrame:

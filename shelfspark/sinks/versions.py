@@ -77,6 +77,17 @@ class VersionedFolder:
                     break
         return Snapshot(live[::-1], _highest_number(folders))
 
+    def snapshot_at(self, number: int) -> Snapshot:
+        """What a reader found while the full version of this number was the latest."""
+        folder = self._after(number - 1, FULL)
+        if not self._is_complete(folder):
+            raise ValueError(f"{self.path} has no full version {number}")
+        return Snapshot([folder], number)
+
+    def numbers(self) -> set[int]:
+        """The version numbers in use."""
+        return set(map(_number_of, self._folders()))
+
     def current(self) -> list[str]:
         """The folders to read, oldest first: those that no later version supersedes."""
         return self.snapshot().folders
@@ -108,5 +119,9 @@ def is_addition(folder: str) -> bool:
     return tag_of(folder) not in (FULL, MERGED)
 
 
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 def _highest_number(folders: list[str]) -> int:
-    return max((int(name.rpartition("=")[2].partition("-")[0]) for name in folders), default=0)
+    return max(map(_number_of, folders), default=0)
