@@ -1,8 +1,9 @@
 """Loading delimited text exports into typed tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,11 @@ from shelfspark.functions.conditions import first_match
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sources.records import MAX_RECORD_LINES, find_records
 
+# For each column, the texts to replace and what to read instead. None is an empty cell.
+Corrections = Mapping[str, Mapping[str, str | None]]
+
+_ORIGIN = {"raw_text": "record", "source_file": "file", "source_line": "line"}
+
 
 @dataclass(frozen=True)
 class Import:
@@ -23,6 +29,36 @@ class Import:
     readable: DataFrame
     quarantined: DataFrame
 
+    def problems(self) -> DataFrame:
+        """Each ``reason`` and unreadable ``bad_text``, with its ``rows`` and the first one's place.
+
+        A few spellings, such as ``n/a`` for a price, tend to account for most of a quarantine.
+        """
+        cells, places = split_cells("raw_text"), enumerate(self.readable.columns)
+        bad_text = first_match((F.col("bad_column") == name, F.get(cells, n)) for n, name in places)
+        first = F.min(F.struct("source_file", "source_line")).alias("first")
+        return (
+            self.quarantined.groupBy("reason", "bad_column", bad_text.alias("bad_text"))
+            .agg(F.count("*").alias("rows"), first)
+            .select("reason", "bad_column", "bad_text", "rows", "first.*")
+        )
+
+    def readmit(
+        self, out_dir: str, corrections: Corrections, quotes_as_text: bool = False
+    ) -> "Import":
+        """The outcome once the quarantine is read again with ``corrections``, into a new folder.
+
+        Neither the export nor the readable rows are read. With ``quotes_as_text``, a stray quote is
+        kept as part of its cell. A row that still fails stays in the quarantine, with its original
+        text and place and its next reason.
+        """
+        if unknown := corrections.keys() - self.readable.columns:
+            raise ValueError(f"no such column to correct: {', '.join(sorted(unknown))}")
+        records = self.quarantined.select(*_ORIGIN).toDF(*_ORIGIN.values())
+        schema = self.readable.schema
+        again = _store(_typed(records, schema, corrections, quotes_as_text), schema, out_dir)
+        return Import(self.readable.union(again.readable), again.quarantined)
+
 
 def import_delimited(
     spark: SparkSession,
@@ -48,7 +84,11 @@ def import_delimited(
         raise ValueError(f"{unfit.file}: the header does not conform to the columns {columns}")
 
     rows = records.where(~F.col("is_first") & (F.col("record") != ""))
-    stored = publish_table(_typed(rows, schema), out_dir, partition_by=["verdict"])
+    return _store(_typed(rows, schema, {}, quotes_as_text=False), schema, out_dir)
+
+
+def _store(typed: DataFrame, schema: StructType, out_dir: str) -> Import:
+    stored = publish_table(typed, out_dir, partition_by=["verdict"])
     is_readable = F.col("verdict") == "readable"
     return Import(
         readable=stored.where(is_readable).select(schema.names),
@@ -56,19 +96,27 @@ def import_delimited(
     )
 
 
-def _typed(records: DataFrame, schema: StructType) -> DataFrame:
-    texts = {name: F.get("cells", place) for place, name in enumerate(schema.names)}
+def _corrected(cell: Column, instead: Mapping[str, str | None]) -> Column:
+    return first_match(((cell == wrong, right) for wrong, right in instead.items()), cell)
+
+
+def _typed(
+    records: DataFrame, schema: StructType, corrections: Corrections, quotes_as_text: bool
+) -> DataFrame:
+    texts = {
+        name: _corrected(F.get("cells", place), corrections.get(name, {}))
+        for place, name in enumerate(schema.names)
+    }
     values = (texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
     unreadable = {name: texts[name].isNotNull() & F.col("row")[name].isNull() for name in texts}
     reason = first_match(
         [
-            (has_stray_quote("record"), "stray quote"),
+            (has_stray_quote("record") & F.lit(not quotes_as_text), "stray quote"),
             (F.size("cells") != len(schema), f"expected {len(schema)} cells"),
             *((unreadable[f.name], f"{f.name} is no {f.dataType.simpleString()}") for f in schema),
         ]
     )
     is_bad = F.col("reason").isNotNull()
-    origin = {"raw_text": "record", "source_file": "file", "source_line": "line"}
     return (
         records.withColumn("cells", split_cells("record"))
         .withColumn("row", F.struct(*values))
@@ -77,7 +125,7 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
             "row.*",
             first_match((bad, name) for name, bad in unreadable.items()).alias("bad_column"),
             "reason",
-            *(F.when(is_bad, F.col(column)).alias(name) for name, column in origin.items()),
+            *(F.when(is_bad, F.col(column)).alias(name) for name, column in _ORIGIN.items()),
             F.when(is_bad, "quarantined").otherwise("readable").alias("verdict"),
         )
     )
