@@ -1,8 +1,6 @@
 """The history of distinct borrowers per date, hour and branch."""
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,9 @@ from shelfspark.functions.days import DaySet
 from shelfspark.functions.text import null_if_empty
 from shelfspark.operators.joins import attach
 from shelfspark.reports.circulation.events import during, on_days
+from shelfspark.sinks.day_records import DayRecord
 from shelfspark.sinks.tables import KeyedTable, publish_table
-from shelfspark.sinks.workspace import claim, list_names, materialize
+from shelfspark.sinks.workspace import materialize
 
 HOUR_KEY = ["circdate", "circhour", "branch"]
 HOURLY_COUNT = ["circdate", "circday", "circhour", "branch", "transactions"]
@@ -31,6 +30,17 @@ class MissingDaysError(ValueError):
         self.days = days
 
 
+class TrimmedLogError(ValueError):
+    """A rebuild found fewer log rows for some ``days`` than their stored counts were made from."""
+
+    def __init__(self, days: DaySet):
+        super().__init__(
+            f"the log has lost checkouts of {days}; run close_history if they were archived, "
+            "or set log_is_whole to count without them"
+        )
+        self.days = days
+
+
 def with_hour_key(checkouts: DataFrame) -> DataFrame:
     """Add the ``HOUR_KEY`` columns to log rows."""
     return checkouts.withColumns(
@@ -67,11 +77,13 @@ class BorrowerHistory:
     of date, in whatever order the rows were delivered.
 
     The history may outlive the log. Archiving old deliveries leaves their days' late rows behind,
-    so a repair takes a smaller mark or count for a remnant, and keeps what is stored.
+    so a repair takes a smaller mark or count for a remnant, and keeps what is stored. A day that
+    has been *closed* is final: no run reads its log rows or changes its hours again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._held = spark, f"{path}/held"
+        self._held = DayRecord(spark, f"{path}/held")
+        self._closed = DayRecord(spark, f"{path}/closed")
         self._table = KeyedTable(
             spark,
             path,
@@ -88,14 +100,20 @@ class BorrowerHistory:
 
     def held(self) -> DaySet:
         """The days that some run has counted completely, those without checkouts included."""
-        spans = (name.split("_until_") for name in list_names(self._spark, self._held))
-        days = (DaySet.between(*map(date.fromisoformat, span)) for span in spans if len(span) == 2)
-        return reduce(or_, days, DaySet())
+        return self._held.read()
 
     def hold(self, days: DaySet) -> None:
         """Note that all hours of these days are stored."""
-        for start, end in (days - self.held()).spans:
-            claim(self._spark, f"{self._held}/{start}_until_{end}")
+        self._held.add(days)
+
+    def closed(self) -> DaySet:
+        """The days whose counts are final."""
+        return self._closed.read()
+
+    def close(self, days: DaySet) -> None:
+        """Make these days final. Raises ``MissingDaysError`` unless all of them are held."""
+        self._require(days)
+        self._closed.add(days)
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Whatever hours are stored from ``start`` up to, not including, ``end``."""
@@ -103,8 +121,7 @@ class BorrowerHistory:
 
     def read_days(self, days: DaySet) -> DataFrame:
         """The hours of these days. Raises ``MissingDaysError`` unless all of them are held."""
-        if missing := days - self.held():
-            raise MissingDaysError(missing)
+        self._require(days)
         return self._stored_on(days).select(HOURLY_COUNT)
 
     def calendar(self, start: date, end: date) -> DataFrame:
@@ -121,9 +138,10 @@ class BorrowerHistory:
         """Each day's ``state`` beside the log, and the rows that its hours have gained or lost.
 
         That is ``missed`` if no run has stored it, ``trimmed`` if the log has lost rows that were
-        counted, ``outdated`` if a mark differs in another way, and else ``current``.
+        counted, ``outdated`` if a mark differs in another way, and else ``current``. A ``closed``
+        day is not compared.
         """
-        gain = _gained_rows()
+        gain, is_closed = _gained_rows(), self.closed().covers(wall_clock("circdate"))
         drift = self._stale_hours(checkouts, DaySet.between(start, end)).groupBy("circdate")
         drift = drift.agg(
             F.sum(F.greatest(gain, F.lit(0))).alias("gained_rows"),
@@ -134,38 +152,53 @@ class BorrowerHistory:
         return (
             self.calendar(start, end)
             .join(drift, "circdate", "left")
-            .withColumn("state", first_match(states, "current"))
+            .withColumn("state", first_match([(is_closed, "closed"), *states], "current"))
             .select("circdate", "state", "transactions", "log_rows", "gained_rows", "lost_rows")
             .fillna(0)
         )
 
     def upsert(self, counts: DataFrame) -> None:
-        """Store the given hours and keep all others.
+        """Store the given hours, unless their day is closed, and keep all others.
 
         A null count withdraws an hour. One without a mark is counted again by the next repair.
         """
         types = {name: self._table.schema[name].dataType for name in _MARK}
         blank = {name: F.lit(None).cast(types[name]) for name in types.keys() - counts.columns}
-        self._table.upsert(_with_calendar(counts).withColumns(blank))
+        still_open = counts.where(~self.closed().covers(wall_clock("circdate")))
+        self._table.upsert(_with_calendar(still_open).withColumns(blank))
 
     def store_period(
-        self, checkouts: DataFrame, start: date, end: date, loaded_until: date | None = None
+        self,
+        checkouts: DataFrame,
+        start: date,
+        end: date,
+        loaded_until: date | None = None,
+        log_is_whole: bool = True,
     ) -> None:
         """Count a period afresh and put it in place of whatever was stored for that period.
 
         With ``loaded_until``, the run sees only the rows that had arrived by then. It leaves the
         hours that a later run has counted from more, so repeating an old run takes nothing back.
+
+        Unless the ``log_is_whole``, an open day with fewer rows than it was counted from raises
+        ``TrimmedLogError``, and nothing is stored.
         """
-        rows, is_newer = during(checkouts, start, end), F.lit(False)
+        open_days = DaySet.between() - self.closed()
+        rows, is_newer = during(on_days(checkouts, open_days), start, end), F.lit(False)
         if loaded_until:
             rows = rows.where(F.col("loaded_at") <= wall_clock(loaded_until))
             is_newer = F.col("last_loaded_at") > wall_clock(loaded_until)
         if self.is_new():
             self._table.replace(_with_calendar(_marked_counts(rows)))
         else:
-            stored = self._stored(start, end).select(*HOUR_KEY, is_newer.alias("is_newer"))
+            about = F.struct(*_MARK).alias("old_mark"), is_newer.alias("is_newer")
+            stored = self._stored(start, end).select(*HOUR_KEY, *about)
             hours = _marked_counts(rows).join(stored, HOUR_KEY, "full")
-            self.upsert(hours.where("is_newer IS NOT TRUE"))
+            hours = hours.where("is_newer IS NOT TRUE")
+            if not log_is_whole:
+                hours = materialize(hours)
+                _refuse_trimmed(hours, DaySet.between(start, end) & open_days)
+            self.upsert(hours)
         self.hold(DaySet.between(start, end))
 
     def merge_late(
@@ -215,8 +248,13 @@ class BorrowerHistory:
         self.hold(period)
         return record
 
+    def _require(self, days: DaySet) -> None:
+        if missing := days - self.held():
+            raise MissingDaysError(missing)
+
     def _stale_hours(self, checkouts: DataFrame, days: DaySet) -> DataFrame:
-        """The hours whose mark in the log is not the ``old_mark`` of their ``old_count``."""
+        """The open hours whose mark in the log is not the ``old_mark`` of their ``old_count``."""
+        days -= self.closed()
         marks = with_hour_key(on_days(checkouts, days)).groupBy(HOUR_KEY).agg(*_marks())
         stored = self._stored_on(days).select(
             *HOUR_KEY, F.col("transactions").alias("old_count"), F.struct(*_MARK).alias("old_mark")
@@ -261,6 +299,13 @@ def _gained_rows() -> Column:
     return or_zero("log_rows") - or_zero("old_mark.log_rows")
 
 
+def _refuse_trimmed(hours: DataFrame, days: DaySet) -> None:
+    gains = hours.groupBy("circdate").agg(F.sum(_gained_rows()).alias("gain"))
+    (dates,) = gains.where(F.col("gain") < 0).agg(F.collect_set("circdate")).first()
+    if trimmed := DaySet.of(dates) & days:
+        raise TrimmedLogError(trimmed)
+
+
 def _marked_counts(checkouts: DataFrame) -> DataFrame:
     named = with_hour_key(checkouts).withColumn("patronid", null_if_empty("patronid"))
     patrons = F.count_distinct("patronid").alias("transactions")

@@ -42,15 +42,19 @@ def circ_trends(
     *,
     start: date = HISTORY_START,
     as_of: datetime = RUN_TIME,
+    log_is_whole: bool = False,
     rules: TrafficRules = TrafficRules(),
 ) -> DataFrame:
     """Build and store the hourly borrower history from ``start`` up to the run time.
 
-    Whatever is stored for other days stays as it is.
+    Whatever is stored for other days, or for closed ones, stays as it is. If a day has lost
+    checkouts since it was counted, the job stops rather than erase what may have been archived.
+    Say that the ``log_is_whole`` if they were withdrawn, or narrower ``rules`` leave them out.
     """
     history = BorrowerHistory(spark, out_dir or new_folder(spark, "circ_trends"))
-    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, as_of + DAY), out_dir)
-    history.store_period(checkouts, start, as_of)
+    days = DaySet.between(start, as_of + DAY) - history.closed()
+    checkouts = _checkouts(spark, data_dir, rules, days, out_dir)
+    history.store_period(checkouts, start, as_of, log_is_whole=log_is_whole)
     return history.read(start, as_of).drop("year")
 
 
@@ -102,9 +106,9 @@ def circ_history_late_merge(
         first_day, today = checkouts.agg(*ends).first()
         if first_day:
             history.store_period(checkouts.where(~missed_daily_run()), first_day, today)
-    held = history.held()
-    checkouts = _checkouts(spark, data_dir, rules, held, history_dir)
-    return history.merge_late(checkouts, held, f"{folder}/corrections", log_is_whole)
+    days = history.held() - history.closed()
+    checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
+    return history.merge_late(checkouts, days, f"{folder}/corrections", log_is_whole)
 
 
 @reads("txlog")
@@ -122,8 +126,8 @@ def audit_history(
     Only load marks are compared, so no patrons are shuffled. With no history, all days are missed.
     """
     history, today = BorrowerHistory(spark, history_dir or new_folder(spark, "empty")), as_of.date()
-    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, today), history_dir)
-    return history.audit(checkouts, start, today)
+    days = DaySet.between(start, today) - history.closed()
+    return history.audit(_checkouts(spark, data_dir, rules, days, history_dir), start, today)
 
 
 @reads("txlog")
@@ -144,10 +148,37 @@ def catch_up_history(
     """
     folder, today = out_dir or new_folder(spark, "catch_up_history"), as_of.date()
     history = BorrowerHistory(spark, history_dir or f"{folder}/history")
-    checkouts = _checkouts(spark, data_dir, rules, DaySet.between(start, today), history_dir)
+    days = DaySet.between(start, today) - history.closed()
+    checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
     return history.catch_up(checkouts, start, today, f"{folder}/record")
 
 
+@reads("txlog")
+def close_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    history_dir: str | None = None,
+    start: date = HISTORY_START,
+    as_of: datetime = RUN_TIME,
+    open_days: int = 60,
+    rules: TrafficRules = TrafficRules(),
+) -> DataFrame:
+    """Catch up on all but the last ``open_days``, and make those counts final.
+
+    The history then needs no log row of these days, and ignores any that still arrives; see
+    ``log_arrival_delays`` for how long to wait. The result is the record of the catch-up.
+    """
+    folder, end = out_dir or new_folder(spark, "close_history"), as_of - open_days * DAY
+    history_dir = history_dir or f"{folder}/history"
+    record = catch_up_history(
+        spark, data_dir, folder, history_dir=history_dir, start=start, as_of=end, rules=rules
+    )
+    BorrowerHistory(spark, history_dir).close(DaySet.between(start, end))
+    return record
+
+
 @reads("txlog")
 def daily_heatmap_refresh(
     spark: SparkSession,

@@ -4,9 +4,14 @@ from datetime import date
 
 import pytest
 
+from shelfspark.functions.days import DaySet
 from shelfspark.reports.circulation import jobs
-from shelfspark.reports.circulation.history import BorrowerHistory
-from tests.support import at, rows_of
+from shelfspark.reports.circulation.history import (
+    BorrowerHistory,
+    MissingDaysError,
+    TrimmedLogError,
+)
+from tests.support import at, rows_of, spoil_in_place, write_table
 
 PERIOD = {"start": date(2018, 3, 1), "as_of": at("2018-03-04")}
 
@@ -73,3 +78,46 @@ def test_the_audit_tells_gains_from_losses_and_changes_no_count(spark, extract,
         (date(2018, 3, 4), "missed", 0, 0),
     ]
     assert first_day(spark, history_dir) == {10: 4, 11: 2, 12: 2}
+
+
+def test_a_rebuild_erases_lost_rows_only_when_told_to(spark, extract, history_dir):
+    data = extract(txlog=KEPT)
+    with pytest.raises(TrimmedLogError, match="lost checkouts of 2018-03-01;"):
+        jobs.circ_trends(spark, data, history_dir, **PERIOD)
+    assert first_day(spark, history_dir) == {10: 4, 11: 2, 12: 2}
+
+    jobs.circ_trends(spark, data, history_dir, log_is_whole=True, **PERIOD)
+    assert first_day(spark, history_dir) == {10: 1}
+
+
+def test_a_day_is_repaired_as_it_closes_and_never_changes_again(spark, extract, history_dir):
+    options, withdrawn = {**PERIOD, "history_dir": history_dir}, extract(txlog=KEPT + LATE)
+    jobs.close_history(spark, extract(txlog=ARCHIVED + KEPT + LATE), open_days=2, **options)
+
+    jobs.circ_trends(spark, withdrawn, history_dir, **PERIOD)
+    jobs.circ_trends_daily(spark, withdrawn, history_dir, run_dates=[date(2018, 3, 2)])
+    corrections = jobs.circ_history_late_merge(
+        spark, withdrawn, history_dir=history_dir, log_is_whole=True
+    )
+    assert corrections.isEmpty()
+    assert first_day(spark, history_dir) == {10: 4, 11: 2, 12: 3, 13: 1}
+    audit = rows_of(jobs.audit_history(spark, withdrawn, **options))
+    assert [row[1:3] for row in audit] == [("closed", 10), ("current", 2), ("current", 1)]
+
+
+def test_only_days_that_are_held_can_be_closed(spark, history_dir):
+    history = BorrowerHistory(spark, history_dir)
+    with pytest.raises(MissingDaysError, match="lacks 2018-03-04;"):
+        history.close(DaySet.between(date(2018, 3, 1), date(2018, 3, 5)))
+    assert not history.closed()
+
+
+def test_a_rebuild_opens_no_file_that_has_closed_days_only(spark, tmp_path, out_dir):
+    log = tmp_path / "txlog.parquet"
+    write_table(log / "kept.parquet", "txlog", KEPT)
+    write_table(log / "old.parquet", "txlog", ARCHIVED)
+    jobs.close_history(spark, str(tmp_path), history_dir=out_dir, open_days=2, **PERIOD)
+
+    spoil_in_place(log / "old.parquet")
+    rebuilt = jobs.circ_trends(spark, str(tmp_path), out_dir, **PERIOD)
+    assert [row[-1] for row in rows_of(rebuilt)] == [4, 2, 2, 1, 1]
