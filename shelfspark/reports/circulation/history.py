@@ -134,6 +134,12 @@ class BorrowerHistory:
             *_MARK,
         )
 
+    def digests(self, days: DaySet) -> DataFrame:
+        """Each stored ``circdate`` among the days, with a digest of its ``hours`` and marks."""
+        hour = F.to_json(F.struct(*HOURLY_COUNT, *_MARK))
+        digest = F.bit_xor(F.xxhash64(hour)).alias("hours")
+        return self._stored_on(days).groupBy("circdate").agg(digest)
+
     def audit(self, checkouts: DataFrame, start: date, end: date) -> DataFrame:
         """Each day's ``state`` beside the log, and the rows that its hours have gained or lost.
 
@@ -218,15 +224,21 @@ class BorrowerHistory:
         return corrections
 
     def catch_up(
-        self, checkouts: DataFrame, start: date, end: date, report_folder: str
+        self,
+        checkouts: DataFrame,
+        start: date,
+        end: date,
+        report_folder: str,
+        in_doubt: DaySet = DaySet.between(),
     ) -> DataFrame:
         """Count a period's missed days and repair the others; publish what each day was ``found``.
 
         That is ``missed`` if no run had stored it, ``outdated`` if an hour was added or changed,
-        ``quiet`` if it has no checkouts, and ``current`` otherwise.
+        ``quiet`` if it has no checkouts, and ``current`` otherwise. Only the days ``in_doubt`` are
+        compared with the log; the caller vouches for all others.
         """
         period = DaySet.between(start, end)
-        recounted = self._recount(checkouts, period)
+        recounted = self._recount(checkouts, period & in_doubt)
         old, new = F.col("old_count"), F.col("transactions")
         changes = recounted.groupBy("circdate").agg(
             F.count_if(old.isNull()).alias("added_rows"),

@@ -5,7 +5,8 @@ from there, and counts all others from the log. With ``fill_gaps=False`` it refu
 names the missing days. No day is ever taken as 0 because its run was missed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -22,6 +23,7 @@ from shelfspark.reports.circulation.history import (
     hourly_borrowers,
     missed_daily_run,
 )
+from shelfspark.reports.circulation.seals import Seals
 from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.reports.holds.supply import is_holdable
 from shelfspark.sinks.tables import StoredTable, publish_table
@@ -106,9 +108,10 @@ def circ_history_late_merge(
         first_day, today = checkouts.agg(*ends).first()
         if first_day:
             history.store_period(checkouts.where(~missed_daily_run()), first_day, today)
-    days = history.held() - history.closed()
-    checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
-    return history.merge_late(checkouts, days, f"{folder}/corrections", log_is_whole)
+    open_days = history.held() - history.closed()
+    with _in_doubt(spark, data_dir, rules, open_days, history_dir, log_is_whole) as days:
+        checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
+        return history.merge_late(checkouts, days, f"{folder}/corrections", log_is_whole)
 
 
 @reads("txlog")
@@ -148,9 +151,10 @@ def catch_up_history(
     """
     folder, today = out_dir or new_folder(spark, "catch_up_history"), as_of.date()
     history = BorrowerHistory(spark, history_dir or f"{folder}/history")
-    days = DaySet.between(start, today) - history.closed()
-    checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
-    return history.catch_up(checkouts, start, today, f"{folder}/record")
+    open_days = DaySet.between(start, today) - history.closed()
+    with _in_doubt(spark, data_dir, rules, open_days, history_dir) as days:
+        checkouts = _checkouts(spark, data_dir, rules, days, history_dir)
+        return history.catch_up(checkouts, start, today, f"{folder}/record", in_doubt=days)
 
 
 @reads("txlog")
@@ -387,6 +391,27 @@ def _checkouts(
     return on_days(desk_checkouts(log, rules), days).drop("item", "envbranch_code")
 
 
+@contextmanager
+def _in_doubt(
+    spark: SparkSession,
+    data_dir: str,
+    rules: TrafficRules,
+    days: DaySet,
+    history_dir: str | None,
+    log_is_whole: bool = False,
+) -> Iterator[DaySet]:
+    """Those of the days that a repair must look at. They are sealed if the block succeeds."""
+    files = Extract(spark, data_dir).log_files(f"{history_dir}/log_index") if history_dir else None
+    if files is None:
+        yield days
+        return
+    history, terms = BorrowerHistory(spark, history_dir), repr((rules, log_is_whole))
+    seals = Seals(history, f"{history_dir}/seals", files, terms)
+    broken = seals.broken(days)
+    yield broken
+    seals.renew(broken)
+
+
 def _counts(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.dates import month_of
 from shelfspark.functions.text import empty_text_as_null
 from shelfspark.sinks.tables import KeyedTable, StoredTable, gathered_by
+from shelfspark.sources.log_index import list_files
 from shelfspark.sources.schemas import LOG_DAY, SCHEMAS, conform
 
 EVENT = [name for name in SCHEMAS["txlog"].names if name != "loaded_at"]
@@ -65,6 +66,12 @@ class EventStore:
         """The events in the shape of ``txlog``, for the reports to read."""
         return self.read().withColumnRenamed("first_loaded_at", "loaded_at")
 
+    def files(self) -> DataFrame:
+        """The files of the finished deliveries, with their ``days`` as in a ``LogIndex``."""
+        files = list_files(self._entries.spark, *self._entries.versions.current())
+        day = F.regexp_extract("file_path", f"/{LOG_DAY}=([^/]*)/[^/]*$", 1).try_cast("date")
+        return files.withColumn("days", F.array(day))
+
     def quarantined(self) -> DataFrame:
         """The distinct unusable rows, each with its ``reason``."""
         return self._quarantine.read()

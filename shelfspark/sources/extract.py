@@ -55,11 +55,16 @@ class Extract:
         A log that is partitioned by day, or is one file, gains nothing from that and comes whole.
         Any other gets a ``LogIndex`` in ``index_dir``.
         """
-        log = self.txlog
-        if "txlog" in self._given or LOG_DAY in log.columns or len(log.inputFiles()) < 2:
-            return log
-        index = LogIndex(self._spark, f"{self._folder}/txlog.parquet", index_dir)
-        return conform(index.files_of(days), "txlog")
+        if LOG_DAY in self.txlog.columns or not self._has_many_log_files():
+            return self.txlog
+        return conform(self._log_index(index_dir).files_of(days), "txlog")
+
+    def log_files(self, index_dir: str) -> DataFrame | None:
+        """Each file of the log with its ``days``; None for a log that is one file or was given."""
+        if not self._has_many_log_files():
+            return None
+        store = self._event_store()
+        return store.files() if store else self._log_index(index_dir).refresh()
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` now, rather than midway through a run, if a table is unfit."""
@@ -70,10 +75,20 @@ class Extract:
         """Return the same extract with some tables replaced."""
         return Extract(self._spark, self._folder, **{**self._tables, **given})
 
+    def _has_many_log_files(self) -> bool:
+        return "txlog" not in self._given and len(self.txlog.inputFiles()) > 1
+
+    def _log_index(self, index_dir: str) -> LogIndex:
+        return LogIndex(self._spark, f"{self._folder}/txlog.parquet", index_dir)
+
+    def _event_store(self) -> EventStore | None:
+        path = f"{self._folder}/{EVENT_STORE}"
+        return EventStore(self._spark, path) if exists(self._spark, path) else None
+
     def _open(self, name: str) -> DataFrame:
-        path, store = f"{self._folder}/{name}.parquet", f"{self._folder}/{EVENT_STORE}"
-        if name == "txlog" and exists(self._spark, store):
-            return EventStore(self._spark, store).as_log()
+        path = f"{self._folder}/{name}.parquet"
+        if name == "txlog" and (store := self._event_store()):
+            return store.as_log()
         try:
             return self._spark.read.parquet(path)
         except AnalysisException as error:

@@ -8,7 +8,14 @@ from shelfspark.functions.days import DaySet
 from shelfspark.sinks.tables import StoredTable
 from shelfspark.sinks.workspace import materialize
 
-_FILE = ["file_path", "file_size", "file_modification_time"]
+FILE = ["file_path", "file_size", "file_modification_time"]
+
+
+def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """The ``FILE`` columns of all data files below the folders. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(folders)).select("_metadata.*").select(FILE)
+    return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 class LogIndex:
@@ -29,16 +36,15 @@ class LogIndex:
 
     def refresh(self) -> DataFrame:
         """Index the files that have arrived, and return the entries of all that are there now."""
-        listing = self._spark.read.format("binaryFile").load(self._log_path).select("_metadata.*")
-        files = materialize(listing[_FILE].coalesce(self._spark.sparkContext.defaultParallelism))
-        new = files.join(self._table.read(), _FILE, "left_anti")
+        files = materialize(list_files(self._spark, self._log_path))
+        new = files.join(self._table.read(), FILE, "left_anti")
         if not new.isEmpty():
             log = self._open(new) if self._table.versions.current() else self._whole_log()
             days = F.sort_array(F.collect_set(F.to_date("systemtimestamp"))).alias("days")
             found = log.groupBy("_metadata.file_path").agg(days)
             self._table.append(new.join(found, "file_path", "left"))
             self._table.compact()
-        return self._table.read().join(files, _FILE, "left_semi")
+        return self._table.read().join(files, FILE, "left_semi")
 
     def files_of(self, days: DaySet) -> DataFrame:
         """All rows of the files that have a row on one of the days.
