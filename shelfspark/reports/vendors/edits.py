@@ -1,12 +1,24 @@
-"""Three-way merging of sheets: someone's edits, on top of what others have saved meanwhile."""
+"""Three-way merging of sheets: someone's edits, on top of what others have saved meanwhile.
+
+A row is known by its first cell, and rows of one name by their turn. So either side may insert,
+remove or sort rows, and the other's changes still reach the rows that they were meant for.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import first_match, not_null
+from shelfspark.operators.ordering import number_rows, running_total
+from shelfspark.sinks.workspace import materialize
 
 _SIDES = ("base", "edited", "latest")
+_ROW = ["name", "turn"]
 _ROWS_NAMED = 10
+# Stands for a formula's own row while rows move. No sheet holds this character.
+_OWN_ROW = "\0"
 
 
 class EditConflictError(ValueError):
@@ -18,15 +30,17 @@ class EditConflictError(ValueError):
         self.rows = rows
 
 
-def merge_grids(base: DataFrame, edited: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each ``row_no`` with its three versions, its merged ``cells``, and whether it ``clashes``.
+def merge_grids(
+    base: DataFrame, edited: DataFrame, latest: DataFrame, key: Sequence[str] = ("row_no",)
+) -> DataFrame:
+    """Each ``key`` with its three versions, its merged ``cells``, and whether it ``clashes``.
 
     A row that only one side has changed, added or removed is that side's; a removed one has null
     cells. Otherwise each cell is, and a cell that both have changed differently is a clash. So is
     a row whose first cell has changed: rows may have moved, and must not get each other's figures.
     """
     grids = zip(_SIDES, (base, edited, latest), strict=True)
-    base, edited, latest = (grid.select("row_no", F.col("cells").alias(n)) for n, grid in grids)
+    base, edited, latest = (grid.select(*key, F.col("cells").alias(n)) for n, grid in grids)
     whole = [F.col(side) for side in _SIDES]
     old_name, own_name, other_name = (F.get(row, 0) for row in whole)
     in_place = not_null(*whole) & old_name.eqNullSafe(own_name) & old_name.eqNullSafe(other_name)
@@ -35,20 +49,89 @@ def merge_grids(base: DataFrame, edited: DataFrame, latest: DataFrame) -> DataFr
     by_cell = F.transform(triples, lambda cell: _changed(cell.base, cell.edited, cell.latest))
     in_a_cell = F.exists(triples, lambda cell: _diverge(cell.base, cell.edited, cell.latest))
     return (
-        base.join(edited, "row_no", "full")
-        .join(latest, "row_no", "full")
+        base.join(edited, list(key), "full")
+        .join(latest, list(key), "full")
         .withColumn("cells", first_match([(_diverge(*whole), by_cell)], _changed(*whole)))
         .withColumn("clashes", _diverge(*whole) & (~in_place | in_a_cell))
     )
 
 
-def merged_grid(base: DataFrame, edited: DataFrame, latest: DataFrame) -> DataFrame:
-    """The grid with both sides' changes. Raises ``EditConflictError`` if any row clashes."""
-    rows = merge_grids(base, edited, latest)
-    clashing = rows.where("clashes").select("row_no", *_SIDES)
+def merged_grid(base: DataFrame, edited: DataFrame, latest: DataFrame, first_row: int) -> DataFrame:
+    """The grid with both sides' changes. Raises ``EditConflictError`` if any row clashes.
+
+    Headings, above ``first_row``, are matched by their place. Rows keep the latest order unless the
+    edits have sorted them, and a formula's references to its own row move with it.
+    """
+    named = _named_rows([base, edited, latest], first_row)
+    own_row = {side: F.when(F.col("side") == side, F.col("row_no")) for side in _SIDES}
+    places = named.groupBy(_ROW).agg(
+        *(F.max(row_no).alias(f"{side}_row") for side, row_no in own_row.items()),
+        (F.min("group_rows") != F.max("group_rows")).alias("turn_is_unsure"),
+    )
+    sides = (named.where(F.col("side") == side) for side in _SIDES)
+    rows = materialize(merge_grids(*sides, key=_ROW).join(places, _ROW))
+    _refuse_clashes(rows)
+
+    order = ("edited_row", "latest_row") if _were_sorted(rows) else ("latest_row", "edited_row")
+    placed = _interleave(rows.where(not_null("cells")), *order)
+    row_no = F.col("row_no").cast("string")
+    cells = F.transform("cells", lambda cell: _in_formula(cell, F.lit(_OWN_ROW), row_no))
+    return placed.select("row_no", cells.alias("cells"))
+
+
+def _named_rows(grids: Sequence[DataFrame], first_row: int) -> DataFrame:
+    """Each ``side``'s rows with their ``name``, and their ``turn`` among its ``group_rows``."""
+    sides = (grid.withColumn("side", F.lit(side)) for side, grid in zip(_SIDES, grids, strict=True))
+    is_heading, first_cell = F.col("row_no") < first_row, F.get("cells", 0)
+    name = F.when(is_heading, F.col("row_no").cast("string"))
+    own_row = F.format_string("(?<=[A-Za-z$])%d(?![0-9(])", "row_no")
+    rows = reduce(DataFrame.unionByName, sides).withColumns(
+        {
+            "name": name.otherwise(F.concat_ws("", F.lit(":"), first_cell)),
+            "cells": F.transform("cells", lambda cell: _in_formula(cell, own_row, F.lit(_OWN_ROW))),
+        }
+    )
+    return materialize(number_rows(rows, ["side", "name"], ["row_no"], "turn"))
+
+
+def _refuse_clashes(rows: DataFrame) -> None:
+    """Besides plain clashes, refuse the cases in which a row could be mistaken for another.
+
+    Both sides may not change a row whose name has gained or lost rows. Nor may both remove a row
+    while one adds another, which could be the same under a new name.
+    """
+    base, edited, latest = map(F.col, _SIDES)
+    has_new_rows = not rows.where(base.isNull() & (edited.isNull() | latest.isNull())).isEmpty()
+    may_be_renamed = edited.isNull() & latest.isNull() & F.lit(has_new_rows)
+    may_be_shifted = F.col("turn_is_unsure") & _diverge(base, edited, latest)
+    clashing = rows.where(F.col("clashes") | may_be_renamed | may_be_shifted)
     if not clashing.isEmpty():
-        raise EditConflictError(clashing)
-    return rows.where(not_null("cells")).select("row_no", "cells")
+        row_no = F.coalesce("edited_row", "base_row").alias("row_no")
+        raise EditConflictError(clashing.select(row_no, *_SIDES))
+
+
+def _were_sorted(rows: DataFrame) -> bool:
+    """Tell whether the edits have changed the order of the rows that they kept."""
+    kept = rows.where(not_null("base_row", "edited_row"))
+    places = kept.select("base_row", F.posexplode(F.array("base_row", "edited_row")))
+    ranks = number_rows(places, ["pos"], ["col"], "rank")
+    return not ranks.groupBy("base_row", "rank").count().where(F.col("count") == 1).isEmpty()
+
+
+def _interleave(rows: DataFrame, leading: str, other: str) -> DataFrame:
+    """Number rows in the ``leading`` order. One that it lacks follows its ``other`` predecessor."""
+    is_shared = F.col(leading).isNotNull().cast("int")
+    runs = running_total(rows.where(not_null(other)), [], [other], is_shared, "run", "runs")
+    heads = runs.where(not_null(leading)).select("run", F.col(leading).alias("after"))
+    added = runs.where(F.isnull(leading)).join(heads, "run", "left")
+    every = rows.where(not_null(leading)).unionByName(added, allowMissingColumns=True)
+    order = [F.coalesce(leading, "after", F.lit(0)), F.isnull(leading), other]
+    return number_rows(every, [], order, "row_no")
+
+
+def _in_formula(cell: Column, pattern: Column, replacement: Column) -> Column:
+    is_formula = F.ltrim(cell).startswith("=")
+    return F.when(is_formula, F.regexp_replace(cell, pattern, replacement)).otherwise(cell)
 
 
 def _changed(base: Column, edited: Column, latest: Column) -> Column:

@@ -83,7 +83,7 @@ class Revision:
         """Each ``sheet_row`` and ``field`` whose value has changed, with the row's balance cell.
 
         Null differs from 0, and formatting makes no difference. A row that was added or removed
-        has nulls on the other side.
+        has nulls on the other side, and one that has only moved is not listed.
         """
         vendor = F.coalesce("vendor", "old.vendor").alias("vendor")
 
@@ -91,11 +91,16 @@ class Revision:
             values = F.col("old")[name].alias("old_value"), F.col(name).alias("new_value")
             return F.struct(F.lit(name).alias("field"), vendor, *values)
 
-        old = self.before.ledger().select("row_no", F.struct(*LEDGER_CELLS).alias("old"))
+        def by_vendor(version: SheetVersion) -> DataFrame:
+            named = version.ledger().withColumn("name", F.coalesce("vendor", F.lit("")))
+            return number_rows(named, ["name"], ["row_no"], "turn")
+
+        key, row_no = ["name", "turn"], F.coalesce("row_no", "old.row_no")
+        old = by_vendor(self.before).select(*key, F.struct("row_no", *LEDGER_CELLS).alias("old"))
         formulas = self.after.grid.select("row_no", ledger_cell("balance").alias("formula"))
-        rows = self.after.ledger().join(old, "row_no", "full").join(formulas, "row_no", "left")
+        rows = by_vendor(self.after).join(old, key, "full").join(formulas, "row_no", "left")
         fields = F.inline(F.array(*map(change, LEDGER_AMOUNTS)))
-        listed = rows.select(F.col("row_no").alias("sheet_row"), fields, "formula")
+        listed = rows.select(row_no.alias("sheet_row"), fields, "formula")
         return listed.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -140,7 +145,8 @@ class LedgerSheet:
         edited = checked(materialize(edited))
         while True:
             latest = self.open()
-            if saved := self.write(merged_grid(opened.grid, edited, latest.grid), latest.snapshot):
+            merged = merged_grid(opened.grid, edited, latest.grid, LEDGER_FIRST_ROW)
+            if saved := self.write(merged, latest.snapshot):
                 return Revision(latest, self._load(saved))
 
     def publish_changes(self) -> None:

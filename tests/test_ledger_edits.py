@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfspark.reports.vendors import jobs
-from shelfspark.reports.vendors.edits import EditConflictError, merge_grids
+from shelfspark.reports.vendors.edits import EditConflictError, merge_grids, merged_grid
 from shelfspark.reports.vendors.sheet import LedgerSheet
 from shelfspark.sources.sheets import read_sheet
 from tests.support import frame, rows_of, written_text
@@ -81,3 +81,53 @@ def test_clashing_or_malformed_edits_save_nothing(spark, export, out_dir):
         set_budget("plenty")
     with pytest.raises(ValueError, match="no full version 3"):
         sheet.open(3)
+
+
+def merge_texts(spark, *sides: str) -> str:
+    """Merge sheets that are written on one line, with one heading row and a space between rows."""
+    rows = (enumerate((row.split(",") for row in side.split()), 1) for side in sides)
+    grids = (frame(spark, side, "row_no long, cells array<string>") for side in rows)
+    merged = rows_of(merged_grid(*grids, first_row=2))
+    assert [row_no for row_no, _ in merged] == list(range(1, len(merged) + 1))
+    return " ".join(",".join(cells) for _, cells in merged)
+
+
+@pytest.mark.parametrize(
+    ("edited", "latest", "merged"),
+    [
+        ("H N,0 M,0 A,1,1 C,5,3", "h A,1,9 B,2,2 O,0 C,3,9", "H N,0 M,0 A,1,9 O,0 C,5,9"),
+        ("h C,3,3 B,2,2 A,1,1", "h A,1,9 B,2,2 O,0 C,3,3", "h C,3,3 B,2,2 O,0 A,1,9"),
+        ("h A,5,1 N,0 B,2,2 C,3,3", "h C,3,3 B,2,2 A,1,1", "h C,3,3 B,2,2 A,5,1 N,0"),
+        ("h N,0 A,1,1 C,3,3", "h N,0 A,1,9 C,3,3", "h N,0 A,1,9 C,3,3"),
+    ],
+    ids=["both insert", "the edits sort", "the other side sorts", "saved before"],
+)
+def test_changes_follow_rows_that_have_moved(spark, edited, latest, merged):
+    assert merge_texts(spark, "h A,1,1 B,2,2 C,3,3", edited, latest) == merged
+
+
+@pytest.mark.parametrize(
+    "sides",
+    [
+        ("h A,1 B,2", "h B,2", "h A,9 B,2"),
+        ("h A,1", "h X,1", "h Y,1"),
+        ("h A,1,1", "h A,7,1 A,1,1", "h A,1,9"),
+    ],
+    ids=["removed and changed", "renamed twice", "namesake inserted"],
+)
+def test_a_row_that_cannot_be_followed_clashes(spark, sides):
+    with pytest.raises(EditConflictError, match="rows 2$"):
+        merge_texts(spark, *sides)
+
+
+def test_a_formula_keeps_to_its_own_row(spark):
+    sides = "h A2,=C2-$D$2+E20+2", "h N A2,=C3-$D$3+E20+2", "h O A2,=C3-$D$3+E20+2"
+    assert merge_texts(spark, *sides) == "h N O A2,=C4-$D$4+E20+2"
+
+
+def test_the_change_list_of_an_insertion_names_the_new_row_only(spark, export, out_dir):
+    sheet = LedgerSheet(spark, out_dir)
+    sheet.write(read_sheet(spark, export(SHEET)), sheet.snapshot())
+    edited = read_sheet(spark, export(SHEET.replace("BT,", "A,New,5,,,,,,\nBT,")))
+    changes = sheet.save_edits(sheet.open(), edited).changes()
+    assert rows_of(changes, "sheet_row", "vendor", "old_value", "new_value") == [(3, "A", None, 5)]
