@@ -1,14 +1,15 @@
 """Loading delimited text exports into typed tables."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shelfspark.functions.cells import has_stray_quote, split_cells
-from shelfspark.functions.conditions import first_match
+from shelfspark.functions.conditions import all_of, first_match
 from shelfspark.sinks.tables import publish_table
 from shelfspark.sources.records import MAX_RECORD_LINES, find_records
 
@@ -28,6 +29,7 @@ class Import:
 
     readable: DataFrame
     quarantined: DataFrame
+    line_end: str = "\n"
 
     def problems(self) -> DataFrame:
         """Each ``reason`` and unreadable ``bad_text``, with its ``rows`` and the first one's place.
@@ -44,20 +46,32 @@ class Import:
         )
 
     def readmit(
-        self, out_dir: str, corrections: Corrections, quotes_as_text: bool = False
+        self,
+        out_dir: str,
+        corrections: Corrections,
+        quotes_as_text: bool = False,
+        release_enclosed: bool | None = None,
     ) -> "Import":
         """The outcome once the quarantine is read again with ``corrections``, into a new folder.
 
         Neither the export nor the readable rows are read. With ``quotes_as_text``, a stray quote is
         kept as part of its cell. A row that still fails stays in the quarantine, with its original
         text and place and its next reason.
+
+        ``release_enclosed`` settles the records whose quotes may enclose rows: if true, each line
+        is a row of its own, and if false, they are one cell's text.
         """
         if unknown := corrections.keys() - self.readable.columns:
             raise ValueError(f"no such column to correct: {', '.join(sorted(unknown))}")
         records = self.quarantined.select(*_ORIGIN).toDF(*_ORIGIN.values())
         schema = self.readable.schema
-        again = _store(_typed(records, schema, corrections, quotes_as_text), schema, out_dir)
-        return Import(self.readable.union(again.readable), again.quarantined)
+        encloses = _may_enclose_rows(schema, self.line_end)
+        if release_enclosed:
+            records = _line_by_line(records, encloses, self.line_end)
+        is_unsettled = encloses & F.lit(release_enclosed is None)
+        typed = _typed(records, schema, is_unsettled, corrections, quotes_as_text)
+        released, quarantined = _store(typed, schema, out_dir)
+        return Import(self.readable.union(released), quarantined, self.line_end)
 
 
 def import_delimited(
@@ -73,6 +87,9 @@ def import_delimited(
     A header that differs from ``schema`` stops the load. A bad cell, a row of the wrong length or
     a stray quote never does, and costs only its own row. Empty cells are null, and empty lines are
     skipped. Cells may hold line breaks, and files of every size are read in parallel.
+
+    A stray quote can find a partner further down, such as an inch mark, and so make a sound record
+    of several rows. A record whose lines all read as rows is therefore quarantined whole.
     """
     text = spark.read.text(path, lineSep=line_end).select("value")
     records = find_records(text, len(schema), line_end, max_record_lines)
@@ -84,16 +101,47 @@ def import_delimited(
         raise ValueError(f"{unfit.file}: the header does not conform to the columns {columns}")
 
     rows = records.where(~F.col("is_first") & (F.col("record") != ""))
-    return _store(_typed(rows, schema, {}, quotes_as_text=False), schema, out_dir)
+    typed = _typed(rows, schema, _may_enclose_rows(schema, line_end), {}, quotes_as_text=False)
+    return Import(*_store(typed, schema, out_dir), line_end)
 
 
-def _store(typed: DataFrame, schema: StructType, out_dir: str) -> Import:
+def _store(typed: DataFrame, schema: StructType, out_dir: str) -> tuple[DataFrame, DataFrame]:
     stored = publish_table(typed, out_dir, partition_by=["verdict"])
     is_readable = F.col("verdict") == "readable"
-    return Import(
-        readable=stored.where(is_readable).select(schema.names),
-        quarantined=stored.where(~is_readable).drop("verdict"),
-    )
+    readable, quarantined = stored.where(is_readable), stored.where(~is_readable)
+    return readable.select(schema.names), quarantined.drop("verdict")
+
+
+def _lines(line_end: str) -> Column:
+    return F.split("record", re.escape(line_end))
+
+
+def _may_enclose_rows(schema: StructType, line_end: str) -> Column:
+    """True if each line of a record reads as a row, and they have typed values that it lacks.
+
+    Any line would do for a row of text columns, so it takes a number or a date inside the quotes.
+    """
+    types = {n: f.dataType for n, f in enumerate(schema) if not isinstance(f.dataType, StringType)}
+
+    def has_value(cells: Column, place: int) -> Column:
+        return F.btrim(F.get(cells, place), F.lit('"')).try_cast(types[place]).isNotNull()
+
+    def is_row(cells: Column) -> Column:
+        readable = (F.get(cells, place).isNull() | has_value(cells, place) for place in types)
+        return (F.size(cells) == len(schema)) & all_of(readable)
+
+    def add_values(so_far: Column, cells: Column) -> Column:
+        return sum((has_value(cells, place).cast("int") for place in types), so_far)
+
+    rows = F.transform(F.array_remove(_lines(line_end), ""), split_cells)
+    has_more = F.aggregate(rows, F.lit(0), add_values) > add_values(F.lit(0), split_cells("record"))
+    return F.col("record").contains(line_end) & F.forall(rows, is_row) & has_more
+
+
+def _line_by_line(records: DataFrame, is_chosen: Column, line_end: str) -> DataFrame:
+    parts = F.when(is_chosen, _lines(line_end)).otherwise(F.array("record"))
+    lines = records.select("file", "line", F.posexplode(parts).alias("offset", "record"))
+    return lines.withColumn("line", F.col("line") + F.col("offset")).where(F.col("record") != "")
 
 
 def _corrected(cell: Column, instead: Mapping[str, str | None]) -> Column:
@@ -101,7 +149,11 @@ def _corrected(cell: Column, instead: Mapping[str, str | None]) -> Column:
 
 
 def _typed(
-    records: DataFrame, schema: StructType, corrections: Corrections, quotes_as_text: bool
+    records: DataFrame,
+    schema: StructType,
+    may_enclose_rows: Column,
+    corrections: Corrections,
+    quotes_as_text: bool,
 ) -> DataFrame:
     texts = {
         name: _corrected(F.get("cells", place), corrections.get(name, {}))
@@ -112,6 +164,7 @@ def _typed(
     reason = first_match(
         [
             (has_stray_quote("record") & F.lit(not quotes_as_text), "stray quote"),
+            (may_enclose_rows, "quotes may enclose rows"),
             (F.size("cells") != len(schema), f"expected {len(schema)} cells"),
             *((unreadable[f.name], f"{f.name} is no {f.dataType.simpleString()}") for f in schema),
         ]

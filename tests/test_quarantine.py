@@ -36,3 +36,30 @@ def test_corrections_release_rows_step_by_step_without_the_export(spark, tmp_pat
     assert rows_of(twice.quarantined, "raw_text") == [("d,4",)]
     with pytest.raises(ValueError, match="no such column to correct: cost"):
         twice.readmit(f"{out_dir}/never", {"cost": {}})
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_rows_between_two_stray_quotes_are_noticed_and_released(spark, tmp_path, out_dir, line_end):
+    # Two pairs of stray quotes, made up for the test, and then two cells that do hold line breaks.
+    in_text, in_numbers = ['1,"single', "2,tape", "", '3,12"'], ['"4,x', "5,y", '6",z']
+    lines = ["number,name", *in_text, *in_numbers, '7,"two', 'lines, 8"', '9,"a', ',b"', ""]
+    (export := tmp_path / "export.csv").write_bytes(line_end.join(lines).encode())
+    schema = StructType.fromDDL("number int, name string")
+    loaded = import_delimited(spark, str(export), schema, f"{out_dir}/load", line_end)
+
+    sound = [(7, f"two{line_end}lines, 8"), (9, f"a{line_end},b")]
+    assert rows_of(loaded.readable) == sound
+    doubts = [(2, "quotes may enclose rows"), (6, "quotes may enclose rows")]
+    for outcome in (loaded, loaded.readmit(f"{out_dir}/unsettled", {})):
+        assert rows_of(outcome.quarantined, "source_line", "reason") == doubts
+
+    apart = loaded.readmit(f"{out_dir}/apart", {}, release_enclosed=True)
+    assert rows_of(apart.readable) == [(2, "tape"), (3, '12"'), (5, "y"), *sound]
+    assert rows_of(apart.quarantined, "source_line", "raw_text", "reason") == [
+        (2, '1,"single', "stray quote"),
+        (6, '"4,x', "stray quote"),
+        (8, '6",z', "number is no int"),
+    ]
+
+    as_cell = loaded.readmit(f"{out_dir}/as cell", {}, release_enclosed=False)
+    assert rows_of(as_cell.readable) == [(1, line_end.join(in_text)[3:-1]), *sound]
