@@ -1,6 +1,6 @@
 """Hierarchical multi-length packing of a corpus into training sequences.
 
-Every task tokenizes its own documents and packs them a few million ids at a time, so neither texts
+Every task tokenizes its own documents and packs them a million ids at a time, so neither texts
 nor ids are shuffled. A block leaves at most one sequence unfilled. Those are brought together, in
 lots of bounded size, and packed once more.
 """
@@ -29,7 +29,7 @@ from shelfspark.llm.tokens.byte_level import fastest_encoder
 from shelfspark.sinks.workspace import materialize
 
 TIERS = (256, 512, 1024)
-BLOCK_TOKENS = 2**22
+BLOCK_TOKENS = 2**20
 
 _ID = np.dtype("<u4")
 _SCHEMA = (
