@@ -129,6 +129,33 @@ def find(haystack: np.ndarray, needles: np.ndarray) -> np.ndarray:
     return places
 
 
+class KeyIndex:
+    """Like ``find``, for sorted 64-bit ``keys`` that are searched over and over.
+
+    A key's hash names a slot that holds its place. Only keys that share a slot are bisected.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = keys, len(keys).bit_length() + 3
+        slots = self._slots(keys)
+        self._places = np.zeros(1 << self._bits, np.int32)
+        self._places[slots] = np.arange(len(keys))
+        self._places[slots[self._places[slots] != np.arange(len(keys))]] = -1
+
+    def find(self, needles: np.ndarray) -> np.ndarray:
+        """The place of each needle among the keys, or -1."""
+        if not len(self._keys):
+            return np.full(len(needles), -1)
+        places = self._places.take(self._slots(needles)).astype(np.int64)
+        shared = np.flatnonzero(places < 0)
+        places[shared] = np.searchsorted(self._keys, needles.take(shared))
+        return (places + 1) * (self._keys.take(places, mode="clip") == needles) - 1
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.asarray(keys, np.int64).view(np.uint64) * 0x9E3779B97F4A7C15
+        return (hashes >> 64 - self._bits).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers: the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.conditions import ColumnOrName
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as the empty text."""
@@ -21,11 +19,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
-def word_count(text: ColumnOrName) -> Column:
-    """The number of words between ASCII white space; 0 for null."""
-    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """True where the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.documents import row_key, whole_row, word_count
-from shelfspark.llm.tasks import map_groups
+from shelfspark.llm.documents import row_key, whole_row
+from shelfspark.llm.tasks import map_groups, map_texts
+from shelfspark.llm.words import count_words
 from shelfspark.operators.joins import attach, broadcast_if_small
 from shelfspark.operators.ordering import number_rows, running_total, top_rows
 from shelfspark.sinks.workspace import materialize
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES)
         )
     )
     classes, divided = cuts.agg(F.count("*"), F.count("at_cut")).first()
-    own_class = F.xxhash64(row_key("source"), word_count("text")).alias("class")
+    own_class = F.xxhash64(row_key("source"), _size()).alias("class")
     per_class = F.broadcast(cuts) if classes <= MAX_BROADCAST_CLASSES else cuts
     rows = docs.select(_row_key(), own_class, whole_row()).join(per_class, "class", "left")
 
@@ -116,7 +117,7 @@ def _copies_by_row(docs: DataFrame, weights: Weights, max_copies: int) -> DataFr
     if max_copies < 1:
         raise ValueError("max_copies must be at least 1")
     group = row_key("source").alias("group")
-    sized = docs.select(_row_key(), "doc_id", group, "source", word_count("text").alias("size"))
+    sized = docs.select(_row_key(), "doc_id", group, "source", _size().alias("size"))
     rows = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")))
     classes = materialize(
         rows.groupBy("group", "source", "size").agg(F.sum("repeats").alias("members"))
@@ -140,6 +141,11 @@ def _row_key() -> Column:
     return row_key("doc_id", "source", "text").alias("key")
 
 
+def _size() -> Column:
+    """Spark's ``regexp_count`` would build every word as a string only to count it."""
+    return map_texts(count_words, "text", "long")
+
+
 def _dealt(total: Column, members: Column, first: Column) -> Column:
     """How many of ``total`` the ``first`` members get when it is dealt out to all in turn."""
     return F.call_function("div", total, members) * first + F.least(total % members, first)

@@ -12,9 +12,9 @@ from itertools import pairwise
 
 import numpy as np
 
-from shelfspark.llm.arrays import find
+from shelfspark.llm.arrays import KeyIndex, dense_ranks
 
-_MEMO_SLOTS = 1_048_573
+_MEMO_BITS = 21
 
 
 class MergeOrder:
@@ -28,7 +28,7 @@ class MergeOrder:
             for cut in range(1, len(text))
             if text[:cut] in ids and text[cut:] in ids
         )
-        self._pairs = np.array([pair for pair, _ in joins], np.int64)
+        self._pairs = KeyIndex(np.array([pair for pair, _ in joins], np.int64))
         self._pair_scores = np.array([*(score for _, score in joins), -np.inf], np.float32)
 
         # After each merge inside a piece: its first and last symbol, and the next merge's score.
@@ -40,17 +40,17 @@ class MergeOrder:
         for text, piece in ids.items():
             self.producible[piece] = self._replay(piece, list(text), ids, score_of)
 
-        self._memo = np.full(_MEMO_SLOTS, -1)
+        self._memo = np.full(1 << _MEMO_BITS, -1, np.min_scalar_type(-2 * self._size**2))
 
     def allows(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the one before. After or before a non-piece, any may."""
-        pairs = previous.astype(np.int64) * self._size + following
-        remembered = self._memo.take(pairs % _MEMO_SLOTS)
+        pairs = previous.astype(np.int64, copy=False) * self._size + following
+        remembered = self._memo.take(_memo_slots(pairs))
         unknown = np.flatnonzero(remembered >> 1 != pairs)
         if len(unknown):
-            new, same_as = np.unique(pairs[unknown], return_inverse=True)
+            new, same_as = dense_ranks(pairs.take(unknown))
             verdicts = new << 1 | self._stay_apart(*np.divmod(new, self._size))
-            self._memo[new % _MEMO_SLOTS], remembered[unknown] = verdicts, verdicts[same_as]
+            self._memo[_memo_slots(new)], remembered[unknown] = verdicts, verdicts[same_as]
         return remembered & 1 == 1
 
     def _replay(
@@ -77,11 +77,15 @@ class MergeOrder:
         i, j = (side[undecided] * self._upcoming.shape[1] for side in (left, right))
         while len(undecided):
             border = self._lasts.take(i).astype(np.int64) * self._size + self._firsts.take(j)
-            across = self._pair_scores[find(self._pairs, border)]
+            across = self._pair_scores[self._pairs.find(border)]
             in_left, in_right = self._upcoming.take(i), self._upcoming.take(j)
             joined = (across > in_left) & (across >= in_right)
             apart[undecided[joined]] = False
-            going = ~joined & (np.maximum(in_left, in_right) > -np.inf)
+            going = np.flatnonzero(~joined & (np.maximum(in_left, in_right) > -np.inf))
             left_first = in_left >= in_right
             undecided, i, j = undecided[going], (i + left_first)[going], (j + ~left_first)[going]
         return apart
+
+
+def _memo_slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * 0x9E3779B97F4A7C15 >> 64 - _MEMO_BITS).view(np.int64)

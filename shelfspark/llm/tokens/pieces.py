@@ -80,7 +80,8 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._dummy_prefix, self._collapse_spaces = model.dummy_prefix, model.collapse_spaces
         self._transducer = Transducer(model)
-        self._cache = WordCache(self._search, slots=2**18, pool=2**20)
+        id_type = np.min_scalar_type(len(model.pieces))
+        self._cache = WordCache(self._search, slots=2**19, pool=2**22, id_type=id_type)
         inner_space = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
         self._pieces_span_words = any(inner_space.search(piece.text) for piece in model.pieces)
         surfaces = [_surface(piece, model.unknown_surface) for piece in model.pieces]

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfspark.llm.arrays import as_lists, changes, find, from_binaries, offsets_of, ranges
+from shelfspark.llm.arrays import KeyIndex, as_lists, from_binaries, offsets_of, ranges
 from shelfspark.llm.tokens.merge_order import MergeOrder
 from shelfspark.llm.tokens.piece_model import SPACE_MARK, Kind, PieceModel
 
@@ -62,7 +62,7 @@ class Transducer:
         fallback = path.pieces == self._unknown
         first_bytes, byte_counts = byte_offsets[path.starts[fallback]], np.ones(len(fallback), int)
         byte_counts[fallback] = byte_offsets[path.ends[fallback]] - first_bytes
-        ids = np.repeat(path.pieces, byte_counts)
+        ids = np.repeat(path.pieces.astype(np.int32), byte_counts)
         ids[ids == self._unknown] = self._byte_ids[data[ranges(first_bytes, byte_counts[fallback])]]
         return as_lists(ids, offsets_of(byte_counts)[np.searchsorted(path.starts, bounds)])
 
@@ -77,19 +77,21 @@ class Transducer:
         prefixes = {text[:end] for text in ids for end in range(len(text) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         arcs = ((states[prefix[:-1]], alphabet[prefix[-1]]) for prefix in states if prefix)
-        self._arcs = np.array([state * self._label_count + label for state, label in arcs])
-        self._outputs = np.array([ids.get(prefix, -1) for prefix in states], np.int32)
-        self._from_start = find(self._arcs, np.arange(self._label_count)) + 1
+        self._arcs = KeyIndex(np.array([state * self._label_count + label for state, label in arcs]))
+        self._outputs = np.array([ids.get(prefix, -1) for prefix in states])
+        self._from_start = self._arcs.find(np.arange(self._label_count)) + 1
 
     def _compose(self, labels: np.ndarray, bounds: np.ndarray) -> Lattice:
         """Walk the trie from every position, as far as that position's input goes."""
-        limits = np.repeat(bounds[1:].astype(np.int32), np.diff(bounds))
-        starts, states = np.arange(len(labels), dtype=np.int32), self._from_start.take(labels)
+        starts, states = np.arange(len(labels)), self._from_start.take(labels)
+        # No arc has the label 0, so no walk goes on into the next input.
+        onward = np.append(labels, 0)
+        onward[bounds] = 0
         single = self._outputs.take(states)
         found, length = [(starts, starts + 1, np.where(single < 0, self._unknown, single))], 1
-        while len(alive := np.flatnonzero((states > 0) & (starts + length < limits.take(starts)))):
+        while len(alive := np.flatnonzero(states > 0)):
             starts, states = starts.take(alive), states.take(alive)
-            states = find(self._arcs, states * self._label_count + labels.take(starts + length)) + 1
+            states = self._arcs.find(states * self._label_count + onward[length:].take(starts)) + 1
             length += 1
             pieces = self._outputs.take(states)
             complete = np.flatnonzero(pieces >= 0)
@@ -106,21 +108,23 @@ class Transducer:
         """
         leaving, arriving = (np.bincount(side, minlength=length + 1) for side in lattice[:2])
         is_cut = np.cumsum(leaving - arriving) == leaving
-        stretch_start = np.maximum.accumulate(np.arange(length + 1, dtype=np.int32) * is_cut)
+        stretch_start = np.maximum.accumulate(np.arange(length + 1) * is_cut)
         depths = lattice.ends - stretch_start.take(lattice.starts)
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
 
-        distances, came_from = np.full(length + 1, np.inf), np.zeros(length + 1, np.int32)
-        last_piece = np.full(length + 1, self._unknown, np.int32)
-        for first, after in pairwise([*np.flatnonzero(changes(depths.take(order))), len(order)]):
-            starts, ends, pieces = (column.take(order[first:after]) for column in lattice)
+        # Every stretch begins as the first does: at no distance, and after no piece.
+        state_at = np.arange(length + 1) * ~is_cut
+        distances, came_from = np.full(length + 1, np.inf), np.zeros(length + 1, np.int64)
+        distances[0], last_piece = 0, np.full(length + 1, self._unknown)
+        for first, after in pairwise(offsets_of(np.bincount(depths)[1:])):
+            arcs = order[first:after]
             if self._merge_order:
-                previous = np.where(is_cut.take(starts), self._unknown, last_piece.take(starts))
-                finite = np.flatnonzero(self._merge_order.allows(previous, pieces))
-                starts, ends, pieces = starts.take(finite), ends.take(finite), pieces.take(finite)
-            reached = np.where(is_cut[starts], 0, distances[starts]) + self._weights[pieces]
+                previous = last_piece.take(state_at.take(lattice.starts.take(arcs)))
+                arcs = arcs.compress(self._merge_order.allows(previous, lattice.pieces.take(arcs)))
+            starts, ends, pieces = (column.take(arcs) for column in lattice)
+            reached = distances.take(state_at.take(starts)) + self._weights.take(pieces)
             np.minimum.at(distances, ends, reached)
-            best = reached == distances[ends]
+            best = reached == distances.take(ends)
             came_from[ends[best]], last_piece[ends[best]] = starts[best], pieces[best]
 
         on_path, frontier = is_cut.copy(), np.flatnonzero(is_cut)

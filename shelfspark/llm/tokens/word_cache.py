@@ -13,16 +13,20 @@ class WordCache:
     """A table of fixed size from word hashes to token ids, in front of a slow ``encode``.
 
     A word takes the slot that its hash names and evicts whatever was there. The ids are appended
-    to a pool, and when that is full everything is forgotten.
+    to a pool of ``id_type``, and when that is full everything is forgotten.
     """
 
     def __init__(
-        self, encode: Callable[[pa.Array], pa.ListArray], slots: int = 2**22, pool: int = 2**24
+        self,
+        encode: Callable[[pa.Array], pa.ListArray],
+        slots: int = 2**22,
+        pool: int = 2**24,
+        id_type=np.int32,
     ):
         self._encode = encode
         self._hashes = np.zeros(slots, np.uint64)
         self._places = np.zeros((slots, 2), np.int32)
-        self._pool, self._used = np.empty(pool, np.int32), 0
+        self._pool, self._used = np.empty(pool, id_type), 0
 
     def encode(self, words: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text's words, one after the other, as flat lists."""
@@ -46,4 +50,5 @@ class WordCache:
             self._hashes[:], self._used = 0, 0
 
         starts, lengths = places.T
-        return pool.take(ranges(starts, lengths)), offsets_of(lengths)[words.offsets]
+        found = pool.take(ranges(starts, lengths)).astype(np.int32, copy=False)
+        return found, offsets_of(lengths)[words.offsets]

@@ -94,3 +94,12 @@ def lower_case_words(texts: pa.Array) -> Spans:
     """The words between ASCII white space, with A to Z in lower case."""
     data, bounds = from_binaries(pc.ascii_lower(texts))
     return Spans.runs(data, bounds, ~is_space(data))
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words between ASCII white space in each text."""
+    data, bounds = from_binaries(texts)
+    after_space = np.append(True, is_space(data))
+    inside = ~after_space[1:]
+    after_space[bounds] = True
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(inside & after_space[:-1]), bounds)))

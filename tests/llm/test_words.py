@@ -7,9 +7,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfspark.llm.arrays import as_binaries, from_binaries, list_sums, seen_before
+from shelfspark.llm.arrays import KeyIndex, as_binaries, from_binaries, list_sums, seen_before
 from shelfspark.llm.tasks import chunks
-from shelfspark.llm.words import lower_case_words
+from shelfspark.llm.words import count_words, lower_case_words
 from tests.llm.corpus import words
 
 
@@ -49,3 +49,20 @@ def test_chunks_cover_all_rows_and_end_after_a_long_one():
     parts = chunks(pa.array([4, None, 4, 50, 1, 1]), limit=10)
     assert [(part.start, part.stop) for part in parts] == [(0, 4), (4, 6)]
     assert not list(chunks(pa.array([], pa.int32())))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aé \t\n\v\f\r\x08\x0e\x85\xa0"), max_size=8))
+def test_words_are_counted_within_each_text(texts):
+    sliced = pa.array(["left out", *texts], pa.string())[1:]
+    assert count_words(sliced).to_pylist() == [len(text.encode().split()) for text in texts]
+
+
+def test_an_index_finds_every_key_and_no_stranger():
+    chance = random.Random(4)
+    for count in (0, 1, 5000):
+        keys = sorted({chance.randrange(-(2**63), 2**63) for _ in range(count)})
+        places = {key: place for place, key in enumerate(keys)}
+        needles = [0, -1, 2**63 - 1, *keys, *(key ^ 1 for key in keys)]
+        found = KeyIndex(np.array(keys, np.int64)).find(np.array(needles))
+        assert found.tolist() == [places.get(needle, -1) for needle in needles]
