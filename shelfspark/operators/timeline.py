@@ -5,6 +5,7 @@ Only the edges of each minute then meet to link the minutes, so the calendar bou
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from shelfspark.functions.dates import epoch_micros
 from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import KEY_HASH, attach, with_key_hash
 
+ROWS_PER_TASK = 250_000
+
 _MICROS_PER_MINUTE = 60_000_000
 _MINUTES_PER_DAY = 1_440
 
@@ -27,8 +30,8 @@ def with_next(
     ``fields`` on ties, or is null. ``aggregates`` are taken over the rows of one event. Neither
     keys nor times may be null.
 
-    Ordinary keys take one shuffle and one window. Hot keys lose their repeats before the shuffle
-    and are then searched minute by minute.
+    Ordinary keys take one shuffle and one window, in tasks of about ``ROWS_PER_TASK`` rows. Hot
+    keys lose their repeats before the shuffle and are then searched minute by minute.
     """
     event = F.struct(time, *fields)
 
@@ -47,7 +50,7 @@ def with_next(
     hot = hot_keys(rows, key)
     is_hot = F.col(key).isin(hot)
     rows = with_key_hash(rows, [key])
-    linked = events(rows.where(~is_hot).repartition(KEY_HASH)).withColumn("next", first_later())
+    linked = events(_in_bounded_tasks(rows.where(~is_hot))).withColumn("next", first_later())
     if hot:
         minute, day, aside = F.col("_minute"), F.col("_day"), F.col("_aside")
         # The first and last events of a day's minutes meet in one window, where a minute's last
@@ -114,5 +117,11 @@ def first_event_after(
     )
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Spark would size the tasks by compressed bytes, of which millions of events take few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(rows.count() / ROWS_PER_TASK)), KEY_HASH)
+
+
 def _minute(time: str) -> Column:
     return F.floor(epoch_micros(time) / _MICROS_PER_MINUTE)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators import joins
+from shelfspark.operators import joins, timeline
 from shelfspark.operators.components import connected_components
 from shelfspark.operators.frequent import hot_keys
 from shelfspark.operators.joins import attach, broadcast_if_small, with_code
@@ -74,6 +74,15 @@ def test_a_burst_on_one_day_is_spread_over_tasks(spark):
         assert largest_task_share(first_event_after(rows, events, ["key"], "time", "event")) < 0.15
 
 
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 500)
+    time = F.expr("TIMESTAMP_NTZ '2018-01-01' + make_dt_interval(0, id)").alias("time")
+    for rows_per_core in (500, 2_500):
+        count = rows_per_core * spark.sparkContext.defaultParallelism
+        rows = spark.range(count).select(F.expr("id div 4").alias("key"), time)
+        assert largest_task_share(with_next(rows, "key", "time", [])) * count < 750
+
+
 def test_a_hot_key_is_followed_across_seconds_minutes_and_days(spark, chance):
     midnights = [datetime(1970, 1, 1), datetime(2018, 3, 9), datetime(9999, 12, 31)]
     times = [day + timedelta(seconds=chance.randrange(-400, 400)) for day in midnights * 80]
