@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.cells import join_cells
 from shelfspark.functions.text import empty_text_as_null, has_text
 from shelfspark.operators.joins import with_code
 from shelfspark.operators.salting import SaltedJoin
@@ -91,3 +92,11 @@ def as_report(details: DataFrame, *extra: str) -> DataFrame:
         "inhousecirc",
         *extra,
     )
+
+
+def with_report(details: DataFrame) -> DataFrame:
+    """Add each copy's ``as_report`` row as the struct ``shown``, and as a delimited ``record``."""
+    report = as_report(details.withColumn("_copy", F.struct("*")), "_copy")
+    cells = report.drop("_copy").columns
+    shown, record = F.struct(*cells).alias("shown"), join_cells(cells).alias("record")
+    return report.select("_copy.*", shown, record)

@@ -18,8 +18,8 @@ from shelfspark.reports.holds.rules import HoldRules
 from shelfspark.sinks.exports import (
     CSV_DIALECT,
     export_csv,
-    export_lists,
     export_parameters,
+    export_records,
     export_text,
 )
 from shelfspark.sinks.workspace import materialize, new_folder
@@ -78,13 +78,16 @@ def collection_check_many_forms(
     rows = saved_forms.completed(rows)
     accepted = rows.where(F.isnull("problem")).drop("problem")
     copies = catalogue.copy_details(tables, _checkouts(spark, tables, last_checkouts_dir))
-    answers = saved_forms.apply_forms(copies, accepted, key, tables.code_lists, as_of)
-    report = catalogue.as_report(answers, "flag", key)
-    cells = {name: name for name in report.columns if name != key}
-    report = materialize(report.select(key, *cells))
+    answers = saved_forms.apply_forms(
+        catalogue.with_report(copies), accepted, key, tables.code_lists, as_of, ["shown", "record"]
+    )
+    report = answers.select(key, "shown.*", "flag")
 
     folder = out_dir or new_folder(spark, "collection_check_many_forms")
-    export_lists(report, accepted.select(key), cells, [], f"{folder}/report")
+    # Only the flag differs between a copy's records, and no flag needs quotes.
+    record = F.concat("record", F.lit(","), F.coalesce("flag", F.lit("")))
+    header, order = report.drop(key).columns, [F.col("shown.bid").cast("string"), "shown.item"]
+    export_records(answers, accepted.select(key), header, record, order, f"{folder}/report")
     note = F.to_json(F.struct(F.lit(str(as_of)).alias("as_of"), *accepted.columns))
     notes = accepted.select(key, note).repartition(spark.sparkContext.defaultParallelism)
     export_text(notes, f"{folder}/parameters", partition_by=[key])

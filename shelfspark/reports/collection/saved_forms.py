@@ -1,10 +1,10 @@
 """Many collection-check forms at once.
 
 Forms are rows, in the shape of the ``collection_forms`` table, so the plan is the same for six of
-them as for six thousand. They meet the copies in an equi-join by branch.
+them as for six thousand. They meet the copies in an equi-join by branch and one further code.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -17,10 +17,16 @@ from shelfspark.functions.dates import wall_clock
 from shelfspark.operators.joins import attach, broadcast_if_small
 from shelfspark.reports.collection import weeding
 from shelfspark.reports.collection.forms import CHOICES, DATES, HIGHEST_LIMITS, CheckForm
-from shelfspark.reports.collection.weeding import LIMIT_NAMES, Limits, Rule
-from shelfspark.sinks.workspace import materialize
+from shelfspark.reports.collection.weeding import LIMIT_NAMES, Limits, Rule, StoredMeasures
+from shelfspark.sinks.workspace import materialize, session_settings
 from shelfspark.sources.schemas import SCHEMAS
 
+# The JVM only interprets a method of more bytes than this, and Spark would fuse all rules into one.
+_COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_NARROWEST_FIRST = ("location", "media", "status")
+_ANY_CODE = "any"
+
 
 def as_rows(spark: SparkSession, forms: Mapping[str, CheckForm]) -> DataFrame:
     """Named forms in the shape of saved ones."""
@@ -58,26 +64,62 @@ def completed(forms: DataFrame) -> DataFrame:
 
 
 def apply_forms(
-    copies: DataFrame, forms: DataFrame, key: str, code_lists: DataFrame, as_of: datetime
+    copies: DataFrame,
+    forms: DataFrame,
+    key: str,
+    code_lists: DataFrame,
+    as_of: datetime,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A row with a ``flag`` for each copy and completed form, named by ``key``, that selects it."""
+    """A row with a ``flag`` for each copy and completed form, named by ``key``, that selects it.
+
+    The rows have the copy's columns in ``keep``, or all. Each copy is measured once and stored, so
+    a form costs it only a few comparisons. The result is stored too.
+    """
     listed = code_lists.where(F.col("kind") == "branch")
     everywhere = listed.agg(F.collect_set(F.col("code").try_cast("int"))).scalar()
     branches = F.when(F.size("branch") > 0, F.array_distinct("branch")).otherwise(everywhere)
     other_choices = {name: f"{name}_choice" for name in CHOICES if name != "branch"}
-    renamed = forms.withColumnsRenamed(other_choices)
-    by_branch = materialize(renamed.withColumn("branch", F.explode(branches)))
+    bounds = [f"{name}_{side}" for name in DATES for side in ("from", "to")]
+    timed = forms.withColumns({bound: wall_clock(bound) for bound in bounds})
+    renamed = timed.withColumnsRenamed(other_choices)
+    by_branch = renamed.withColumn("branch", F.explode(branches))
+    by_code = materialize(by_branch.withColumn("_code", F.explode(_wanted_codes(other_choices))))
 
     limits = Limits(**{name: _field(rule, "limit") for rule, name in LIMIT_NAMES.items()})
-    conditions = [~_field(rule, "filter") | weeding.passes(rule, limits, as_of) for rule in Rule]
+    measures = StoredMeasures()
+    conditions = [
+        ~_field(rule, "filter") | weeding.passes(rule, limits, as_of, measures) for rule in Rule
+    ]
     for name, chosen in other_choices.items():
         conditions.append((F.size(chosen) == 0) | F.array_contains(chosen, F.col(name)))
     for name in DATES:
-        start, end = wall_clock(f"{name}_from"), wall_clock(f"{name}_to")
+        start, end = F.col(f"{name}_from"), F.col(f"{name}_to")
         conditions += [start.isNull() | (F.col(name) >= start), end.isNull() | (F.col(name) < end)]
-    flag = weeding.flag({rule: _field(rule, "flag") for rule in Rule}, limits, as_of)
-    paired = attach(copies, broadcast_if_small(by_branch), "branch")
-    return paired.where(all_of(conditions)).select(*copies.columns, key, flag.alias("flag"))
+    flag = weeding.flag({rule: _field(rule, "flag") for rule in Rule}, limits, as_of, measures)
+
+    keep = keep or copies.columns
+    needed = dict.fromkeys([*keep, *CHOICES, *DATES])
+    with session_settings(copies.sparkSession, _COMPILABLE):
+        measured = materialize(copies.select(*needed, *measures.columns))
+        codes = F.array(F.lit(_ANY_CODE), *(_code(name, F.col(name)) for name in _NARROWEST_FIRST))
+        offered = measured.withColumn("_code", F.explode(codes))
+        paired = attach(offered, broadcast_if_small(by_code), ["branch", "_code"])
+        return materialize(paired.where(all_of(conditions)).select(*keep, key, flag.alias("flag")))
+
+
+def _wanted_codes(choices: Mapping[str, str]) -> Column:
+    """The codes of a form's narrowest list. A copy has at most one of them, so they meet once."""
+
+    def listed(name: str) -> tuple[Column, Column]:
+        codes = F.transform(F.array_distinct(choices[name]), lambda value: _code(name, value))
+        return F.size(choices[name]) > 0, codes
+
+    return F.coalesce(first_match(map(listed, _NARROWEST_FIRST)), F.array(F.lit(_ANY_CODE)))
+
+
+def _code(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}:"), value.cast("string"))
 
 
 def _field(rule: Rule, field: str) -> Column:

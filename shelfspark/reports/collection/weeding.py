@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ IN_USE_STATUSES = ("C", "CT", "H", "IH")
 UNDATED_AGE = 10
 
 _YEAR, _MONTH = DAYS_PER_YEAR * SECONDS_PER_DAY, DAYS_PER_MONTH * SECONDS_PER_DAY
+_MAX_INT = 2**31 - 1
 
 
 class Rule(str, Enum):
@@ -68,6 +70,41 @@ class Limits:
                 raise ValueError(f"{name} must be positive, not {limit}")
 
 
+class Measures:
+    """Works out what the rules ask about a copy right where a rule is tested."""
+
+    def of_copy(self, value: Column) -> Column:
+        """A value that depends on the copy alone."""
+        return value
+
+    def beyond(self, amount: Column, unit: Column, limit: int | Column) -> Column:
+        """Positive if a copy's ``amount`` exceeds ``limit`` units, and zero exactly at that."""
+        return amount - unit * limit
+
+
+class StoredMeasures(Measures):
+    """Gathers those values as ``columns``, to be stored once for a copy that meets many limits.
+
+    The limits must be whole numbers. One exact test against the nearest of those then settles all
+    of them, and is stored as that number, or half a unit above or below it.
+    """
+
+    def __init__(self):
+        self.columns: list[Column] = []
+
+    def of_copy(self, value: Column) -> Column:
+        """The column that will hold the value."""
+        name = f"_measure{len(self.columns)}"
+        self.columns.append(value.alias(name))
+        return F.col(name)
+
+    def beyond(self, amount: Column, unit: Column, limit: int | Column) -> Column:
+        """The stored number of units, less the limit."""
+        roughly = F.rint(amount.cast("double") / unit.cast("double"))
+        nearest = F.greatest(F.least(roughly, F.lit(_MAX_INT)), F.lit(0)).cast("int")
+        return self.of_copy(nearest + F.signum(super().beyond(amount, unit, nearest)) / 2) - limit
+
+
 def years_since(column: str, as_of: datetime) -> Column:
     """The exact age of a date or time in years."""
     return days_between(column, as_of) / DAYS_PER_YEAR
@@ -78,26 +115,30 @@ def months_since(column: str, as_of: datetime) -> Column:
     return days_between(column, as_of) / DAYS_PER_MONTH
 
 
-def passes(rule: Rule, limits: Limits, as_of: datetime) -> Column:
+def passes(rule: Rule, limits: Limits, as_of: datetime, measures: Measures = Measures()) -> Column:
     """A rule as a filter on copies. ``OLD_AND_OUT`` also needs the title's ``publishingdate``."""
+    circs, age_beyond = F.col("cumulativehistory"), partial(_age_beyond, measures, as_of)
     match rule:
         case Rule.HEAVY_USE:
-            return F.col("cumulativehistory") >= limits.checkouts
+            return measures.of_copy(circs) >= limits.checkouts
         case Rule.CONSTANT_USE:
-            return _use_surplus(F.col("cumulativehistory"), "creationdate", limits, as_of) >= 0
+            return _use_surplus(measures, as_of, circs, "creationdate", limits) >= 0
         case Rule.OLD_AND_OUT:
             published = wall_clock(new_year(publication_year()))
-            in_use = F.col("status").isin(*IN_USE_STATUSES)
-            return in_use & (_age_beyond(published, limits.published_years, _YEAR, as_of) >= 0)
+            in_use = measures.of_copy(F.col("status").isin(*IN_USE_STATUSES))
+            return in_use & (age_beyond(published, limits.published_years, _YEAR) >= 0)
         case Rule.OLD_BUT_ACTIVE:
-            return _age_beyond("creationdate", limits.owned_years, _YEAR, as_of) >= 0
+            return age_beyond("creationdate", limits.owned_years, _YEAR) >= 0
         case Rule.INACTIVE:
-            return _age_beyond("statusdate", limits.idle_months, _MONTH, as_of) >= 0
+            return age_beyond("statusdate", limits.idle_months, _MONTH) >= 0
     raise ValueError(f"unknown weeding rule: {rule!r}")
 
 
 def flag(
-    rules: Collection[Rule] | Mapping[Rule, Column], limits: Limits, as_of: datetime
+    rules: Collection[Rule] | Mapping[Rule, Column],
+    limits: Limits,
+    as_of: datetime,
+    measures: Measures = Measures(),
 ) -> Column:
     """The name of the first switched-on rule that a copy with ``last_circ`` meets, or null.
 
@@ -105,21 +146,23 @@ def flag(
     with no trace of use is flagged ``never_borrowed``. ``OLD_AND_OUT`` also needs the columns
     ``publishingdate`` and ``status_name``.
     """
-    circs = or_zero("cumulativehistory")
+    circs, age_beyond = or_zero("cumulativehistory"), partial(_age_beyond, measures, as_of)
     last_circ = wall_clock(F.to_date("last_circ"))
     created = wall_clock(F.to_date("creationdate"))
     published = wall_clock(new_year(F.coalesce(typed_year(), F.lit(as_of.year - UNDATED_AGE))))
     last_sign = F.coalesce(last_circ, created)
-    is_idle = _age_beyond(last_sign, limits.idle_months, _YEAR // 12, as_of) > 0
-    is_outdated = _age_beyond(published, limits.published_years, _YEAR, as_of) > 0
-    is_long_owned = _age_beyond(created, limits.owned_years, _YEAR, as_of) > 0
-    is_unused = last_circ.isNull() & (circs < 1)
+    is_idle = age_beyond(last_sign, limits.idle_months, _YEAR // 12) > 0
+    is_outdated = age_beyond(published, limits.published_years, _YEAR) > 0
+    is_long_owned = age_beyond(created, limits.owned_years, _YEAR) > 0
+    is_out = measures.of_copy(mentions("status_name", "checked out"))
+    has_last_circ, checkouts = measures.of_copy(last_circ.isNotNull()), measures.of_copy(circs)
+    is_unused = ~has_last_circ & (checkouts < 1)
 
     met = {
-        Rule.HEAVY_USE: circs > limits.checkouts,
-        Rule.CONSTANT_USE: _use_surplus(circs, created, limits, as_of) > 0,
-        Rule.OLD_AND_OUT: mentions("status_name", "checked out") & is_outdated,
-        Rule.OLD_BUT_ACTIVE: last_circ.isNotNull() & ~is_idle & is_long_owned,
+        Rule.HEAVY_USE: checkouts > limits.checkouts,
+        Rule.CONSTANT_USE: _use_surplus(measures, as_of, circs, created, limits) > 0,
+        Rule.OLD_AND_OUT: is_out & is_outdated,
+        Rule.OLD_BUT_ACTIVE: has_last_circ & ~is_idle & is_long_owned,
         Rule.INACTIVE: is_idle,
     }
     names = {rule: F.lit(rule.value) for rule in Rule}
@@ -129,16 +172,17 @@ def flag(
     return first_match(raised).cast("string")
 
 
-def _age_beyond(moment: Column | str, limit: int | Column, unit: int, as_of: datetime) -> Column:
-    """The exact seconds by which an age exceeds ``limit`` times a ``unit`` of so many seconds."""
-    return seconds_between(moment, as_of) - F.lit(unit).cast("decimal(8,0)") * limit
-
+def _age_beyond(
+    measures: Measures, as_of: datetime, moment: Column | str, limit: int | Column, unit: int
+) -> Column:
+    """Positive if an age exceeds ``limit`` times a ``unit`` of so many seconds; zero at that."""
+    return measures.beyond(seconds_between(moment, as_of), F.lit(unit).cast("decimal(8,0)"), limit)
 
-def _use_surplus(circs: Column, created: Column | str, limits: Limits, as_of: datetime) -> Column:
-    """Positive above the yearly rate and zero exactly at it; null unless the age is positive.
 
-    Multiplying instead of dividing keeps the comparison exact.
-    """
+def _use_surplus(
+    measures: Measures, as_of: datetime, circs: Column, created: Column | str, limits: Limits
+) -> Column:
+    """Positive above the yearly rate and zero exactly at it; null unless the age is positive."""
     age = seconds_between(created, as_of)
     use = circs.cast("decimal(10,0)") * _YEAR
-    return F.when(age > 0, use - age * limits.checkouts_per_year)
+    return measures.beyond(use, F.when(age > 0, age), limits.checkouts_per_year)

@@ -57,14 +57,39 @@ def export_lists(
     values = (as_column(cell).cast("string") for cell in cells.values())
     body = empty_text_as_null(rows).select(name, F.lit(1), *values, *order)
     headers = names.select(name, F.lit(0), *map(F.lit, cells)).toDF(name, "_part", *texts)
-    records = body.toDF(*headers.columns, *order).unionByName(headers, allowMissingColumns=True)
-    in_order = sort_evenly(records, name, "_part", *map(F.asc_nulls_last, [*order, *texts]))
+    in_order = _below_headers(body, headers, order)
     return export_text(in_order.select(name, join_cells(texts).alias("value")), path, [name])
 
 
+def export_records(
+    rows: DataFrame,
+    names: DataFrame,
+    header: Sequence[str],
+    record: ColumnOrName,
+    order: Sequence[ColumnOrName],
+    path: str,
+) -> str:
+    """Like ``export_lists``, for rows whose cells are already joined. Ties go by the ``record``.
+
+    A row that stands in many lists then need not be turned into text for each of them.
+    """
+    (name,), keys = names.columns, [f"_order{place}" for place in range(len(order))]
+    titles = join_cells(map(F.lit, header))
+    headers = names.select(name, F.lit(0), titles).toDF(name, "_part", "value")
+    in_order = _below_headers(rows.select(name, F.lit(1), record, *order), headers, keys)
+    return export_text(in_order.select(name, "value"), path, [name])
+
+
 def export_parameters(
     spark: SparkSession, records: Sequence[Mapping[str, object]], path: str
 ) -> str:
     """Publish the parameters behind a report as JSON lines and return the folder written."""
     lines = [{"value": json.dumps(record, default=str)} for record in records]
     return export_text(literal_rows(spark, lines), path)
+
+
+def _below_headers(body: DataFrame, headers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort each list below its header. ``body`` has the headers' columns, then those to sort by."""
+    name, part, *texts = headers.columns
+    records = body.toDF(*headers.columns, *order).unionByName(headers, allowMissingColumns=True)
+    return sort_evenly(records, name, part, *map(F.asc_nulls_last, [*order, *texts]))

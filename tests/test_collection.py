@@ -3,18 +3,20 @@
 import csv
 import io
 import json
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from shelfspark.reports.collection import jobs
+from shelfspark.defaults import RUN_TIME
+from shelfspark.reports.collection import jobs, weeding
 from shelfspark.reports.collection.forms import HIGHEST_LIMITS, CheckForm, DateRange
 from shelfspark.reports.collection.weeding import Limits, Rule
 from shelfspark.statements import expand
 from shelfspark.streaming.circulation import LastCheckouts
 from shelfspark.streaming.feeds import Inbox
-from tests.support import assert_matches_sql, at, rows_of, write_table, written_text
+from tests.support import assert_matches_sql, at, frame, rows_of, write_table, written_text
 
 TITLE = {"bid": 1, "bibtype": 0, "acqtype": 0, "publishingdate": "1990", "title": 'A "B",\nC'}
 COPY = {"bid": 1, "status": "C", "media": 1, "location": 1, "branch": 3}
@@ -139,3 +141,35 @@ def test_a_form_that_selects_nothing_still_exports_a_header(spark, extract, out_
     selected = jobs.collection_form_filter(spark, extract(copies=COPIES), out_dir, form=form)
     assert written_text(f"{out_dir}/report") == ",".join(selected.columns) + "\n"
     assert json.loads(written_text(f"{out_dir}/parameters"))["editdate"]["end"] == "2018-11-30"
+
+
+def test_a_copy_that_is_measured_once_is_judged_exactly_at_every_limit(spark):
+    days, offsets = [0, 30, 365, 1080, 1095, 3650], [-1, 0, 1]
+    times = [RUN_TIME - timedelta(day, microseconds=off) for day, off in product(days, offsets)]
+    uses = [None, 0, 15, 150, 2**31 - 1]
+    cases = product([*times, datetime.max, None], uses, [1, 10, 15, 36])
+    copies = frame(spark, cases, "last_circ timestamp_ntz, cumulativehistory int, most int")
+    dates = "last_circ AS creationdate", "last_circ AS statusdate", "'2009' AS publishingdate"
+    copies = copies.selectExpr("*", *dates, "'C' AS status", "'Checked out' AS status_name")
+    limits = Limits(*[copies["most"]] * 5)
+
+    def verdicts(measures: weeding.Measures) -> list:
+        filters = [weeding.passes(rule, limits, RUN_TIME, measures) for rule in Rule]
+        return filters + [weeding.flag([rule], limits, RUN_TIME, measures) for rule in Rule]
+
+    stored = weeding.StoredMeasures()
+    from_stored = verdicts(stored)
+    found = copies.select("*", *stored.columns).select(*copies.columns, *from_stored)
+    assert rows_of(found) == rows_of(copies.select("*", *verdicts(weeding.Measures())))
+
+
+def test_each_form_exports_a_shared_copy_with_its_own_flag(spark, extract, out_dir):
+    saved = [{"form_id": 1}, {"form_id": 2, "heavy_use_flag": False}]
+    data = extract(titles=[TITLE], copies=COPIES, collection_forms=saved)
+    report = jobs.collection_check_many_forms(spark, data, out_dir)
+    header = report.columns[1:]
+    for number in (1, 2):
+        (folder,) = Path(out_dir).glob(f"report/*/form_id={number}")
+        own = report.where(f"form_id = {number}")
+        cells = rows_of(own.selectExpr(*(f"coalesce(string({name}), '')" for name in header)))
+        assert list(csv.reader(io.StringIO(written_text(folder)))) == [header, *map(list, cells)]
