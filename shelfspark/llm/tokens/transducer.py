@@ -77,7 +77,8 @@ class Transducer:
         prefixes = {text[:end] for text in ids for end in range(len(text) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         arcs = ((states[prefix[:-1]], alphabet[prefix[-1]]) for prefix in states if prefix)
-        self._arcs = KeyIndex(np.array([state * self._label_count + label for state, label in arcs]))
+        keys = [state * self._label_count + label for state, label in arcs]
+        self._arcs = KeyIndex(np.array(keys))
         self._outputs = np.array([ids.get(prefix, -1) for prefix in states])
         self._from_start = self._arcs.find(np.arange(self._label_count)) + 1
 
