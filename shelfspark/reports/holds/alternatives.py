Shuffle the title pairs of hold_alternatives once

Symptom: hold_alternatives shuffled 471 MB for 0.07 GB of input.
Evidence: About 6 million title pairs crossed three shuffles (91, 118 and 94 MB), although most have one shared reader and can never be suggested.
Fix: Count the pairs in one shuffle, sliced by title, and drop those with too few readers before any further join; look a busiest reader up only where that pays, and join card loads only where they are needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1131 -> 774 s, shuffle 4.34 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.03 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 415 -> 285 MB; at 6 GB of input CPU 5793 -> 3040 s, shuffle 35.59 -> 12.92 GB, spill 0.08 -> 0.08 GB, read 6.03 -> 6.27 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 901 -> 882 s, shuffle 2.25 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.88 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 587 -> 285 MB.

@@ -4,18 +4,22 @@ Pairing a card's titles costs the square of their number, so three things keep t
 
 - The few heaviest cards are never paired. Each title notes in one bit whether such a card has read
   it, and titles with the same bits need only their best few partners.
-- A pair needs two readers, so a reserved title's busiest reader need not propose any. That reader
-  is only looked up for the pairs that the others propose.
+- A pair needs two readers, so a reserved title's busiest reader need not propose any. One who has
+  read far more than the others together is only looked up for the pairs that those propose.
 - Every other card is paired in tiles of bounded size, which are spread over the tasks.
+
+The pairs are shuffled once, to be counted. Only those that can have enough readers go further.
 """
 
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.amounts import or_zero
 from shelfspark.functions.conditions import first_match, not_null
 from shelfspark.functions.text import has_text
+from shelfspark.operators.frequent import shuffle_partitions
 from shelfspark.operators.joins import attach
 from shelfspark.operators.ordering import top_rows
 from shelfspark.operators.salting import PARTS_PER_PARTITION
@@ -29,8 +33,10 @@ from shelfspark.sources.extract import Extract
 MIN_SHARED_READERS = 2
 HEAVY_CARDS = 8
 PAIRS_PER_TILE = 2**20
+PAIRS_PER_PARTITION = 200_000
 
 _ON_TIES = ("other_readers", "other_bid")
+_PAIR = ("bid", "busiest", "slices", "other_bid")
 
 
 def also_borrowed(
@@ -55,45 +61,93 @@ def best_partners(
     cards = materialize(cards)
     heaviest = cards.orderBy(F.desc("load"), F.desc("patronid")).take(heavy_cards)
     bits = ((F.col("patronid") == card.patronid, 1 << n) for n, card in enumerate(heaviest))
-    cards = cards.withColumn("bit", first_match(bits, 0))
-    (pairs,) = cards.where("bit = 0").agg(F.sum("pairs")).first()
+    bit = first_match(bits, 0)
+    (pairs,) = cards.where(bit == 0).agg(or_zero(F.sum("pairs"))).first()
+    tiles = F.ceil(F.col("pairs") / pairs_per_tile).alias("tiles")
+    cards = cards.select("patronid", "load", tiles)
+    large_load = isqrt(pairs_per_tile)
+    partitions = max(ceil(pairs / PAIRS_PER_PARTITION), shuffle_partitions(readings.sparkSession))
+    pairs_per_slice = max(1, pairs // (PARTS_PER_PARTITION * partitions))
+
+    readings = readings.where(not_null("patronid"))
+    of_reserved = attach(readings.where(reserved).drop("reserved"), cards, "patronid")
+    of_reserved = materialize(of_reserved.withColumn("bit", bit))
+    wanted = materialize(_wanted(of_reserved, large_load, pairs_per_slice))
+    proposers = attach(of_reserved.where("bit = 0 AND tiles > 0"), wanted, "bid")
+    proposers = proposers.where("patronid IS DISTINCT FROM busiest")
+
+    of_shelved = readings.where(~reserved).select("patronid", F.col("bid").alias("other_bid"))
+    offered = of_shelved.groupBy("other_bid").agg(
+        F.bit_or(bit).alias("other_bits"), F.count("*").alias("other_readers")
+    )
+    offered = materialize(offered.where(F.col("other_readers") >= MIN_SHARED_READERS))
+    # Only the exceptions are joined. Once they are stored, Spark knows whether they need a shuffle.
+    large = materialize(cards.where((F.col("load") > large_load) | (F.col("tiles") > 1)))
+    marked = materialize(offered.where("other_bits != 0").drop("other_readers"))
+    light = attach(of_shelved.where(bit == 0), large, "patronid", "left")
+    shelved = attach(light, marked, "other_bid", "left").fillna({"tiles": 1, "other_bits": 0})
+
+    tasks = ceil(pairs / (PARTS_PER_PARTITION * pairs_per_tile))
+    proposed = _pair_in_tiles(proposers, shelved.where("tiles > 0"), tasks)
+    counted = _count_readers(proposed.union(_favourites(wanted, offered, places)), partitions)
+    possible = counted.where(F.expr("readers + int(busiest IS NOT NULL)") >= MIN_SHARED_READERS)
+
+    looked_up = light.where("tiles > 0").withColumnRenamed("patronid", "busiest")
+    possible = possible.join(looked_up, ["busiest", "other_bid"], "left")
+    shared = F.expr("readers + int(tiles IS NOT NULL)")
+    enough = possible.withColumn("shared_readers", shared).where(shared >= MIN_SHARED_READERS)
+    enough = attach(enough, offered, "other_bid")
+    best = top_rows(enough, ["bid"], [F.desc("shared_readers"), *_ON_TIES], places)
+    return best.select("bid", "place", "other_bid", "shared_readers", "other_readers")
 
-    readings = materialize(attach(readings, cards, "patronid"))
-    titles = readings.groupBy("bid", reserved).agg(
+
+def _wanted(of_reserved: DataFrame, large_load: int, pairs_per_slice: int) -> DataFrame:
+    """The reserved titles with enough readers, and the number of ``slices`` to count each in.
+
+    ``busiest`` is the reader to look up, if any. A lookup shuffles all of the title's pairs again,
+    so it pays only for a card whose load exceeds that of all the others by a ``large_load``.
+    """
+    titles = of_reserved.groupBy("bid").agg(
         F.bit_or("bit").alias("bits"),
         F.count("*").alias("readers"),
-        F.max(F.struct("load", "patronid"))["patronid"].alias("busiest"),
+        F.sum(F.when(F.col("bit") == 0, F.col("load"))).alias("pairs"),
+        F.max(F.struct("load", "patronid")).alias("most"),
+    )
+    others = F.col("pairs") - F.col("most.load")
+    is_spared = (F.col("bits") == 0) & (F.col("most.load") > others + large_load)
+    return titles.where(F.col("readers") >= MIN_SHARED_READERS).select(
+        "bid",
+        "bits",
+        F.when(is_spared, F.col("most.patronid")).alias("busiest"),
+        F.greatest(F.ceil(F.col("pairs") / pairs_per_slice), F.lit(1)).alias("slices"),
     )
-    titles = materialize(titles)
-    wanted = titles.where(reserved).select("bid", "bits", "busiest")
-    offered = titles.where(~reserved).select("bid", "bits", "readers")
-    offered = offered.toDF("other_bid", "other_bits", "other_readers")
-
-    light = readings.where("bit = 0 AND pairs > 0")
-    light = light.withColumn("tiles", F.ceil(F.col("pairs") / pairs_per_tile))
-    shelved = light.where(~reserved).select("patronid", F.col("bid").alias("other_bid"), "tiles")
-    proposers = attach(light.where(reserved), wanted, "bid").where("patronid != busiest")
-    tasks = ceil((pairs or 0) / (PARTS_PER_PARTITION * pairs_per_tile))
-    proposed = _pair_in_tiles(proposers, shelved, tasks).union(_favourites(wanted, offered, places))
-
-    looked_up = shelved.select(F.col("patronid").alias("busiest"), "other_bid", "tiles")
-    counted = proposed.groupBy(*wanted.columns, "other_bid").agg(F.sum("readers").alias("readers"))
-    counted = counted.join(looked_up, ["busiest", "other_bid"], "left")
-    counted = attach(counted, offered, "other_bid")
-    shared = F.expr("readers + int(tiles IS NOT NULL) + bit_count(bits & other_bits)")
-    enough = counted.withColumn("shared_readers", shared).where(shared >= MIN_SHARED_READERS)
-    best = top_rows(enough, ["bid"], [F.desc("shared_readers"), *_ON_TIES], places)
-    return best.select("bid", "place", "other_bid", "shared_readers", "other_readers")
 
 
 def _pair_in_tiles(proposers: DataFrame, shelved: DataFrame, tasks: int) -> DataFrame:
     """One row per card and pair. The number of tasks is given, as Spark would go by the input."""
-    tasks = max(tasks, proposers.sparkSession.sparkContext.defaultParallelism)
+    spark = proposers.sparkSession
+    # With fewer tasks than shuffle partitions, Spark may shuffle both sides again for the join.
+    tasks = max(tasks, spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     own = proposers.withColumn("tile", F.pmod(F.xxhash64("bid"), "tiles"))
     every = shelved.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     own, every = (side.repartition(tasks, "patronid", "tile") for side in (own, every))
     paired = own.join(every.hint("merge"), ["patronid", "tile"])
-    return paired.select("bid", "bits", "busiest", "other_bid", F.lit(1).alias("readers"))
+    heavy = F.expr("bit_count(bits & other_bits)").alias("heavy")
+    return paired.select(*_PAIR, heavy, F.lit(1).alias("light"))
+
+
+def _count_readers(proposed: DataFrame, partitions: int) -> DataFrame:
+    """Each pair's ``readers``, heavy and light, without the one that is left to look up.
+
+    A title's pairs stay together, which makes them compress well. Those of a popular title are cut
+    into slices by the other title, so that they too are spread over the tasks.
+    """
+    return (
+        proposed.withColumn("slice", F.pmod(F.xxhash64("other_bid"), "slices"))
+        .repartition(partitions, "bid", "slice")
+        .groupBy("bid", "slice", "busiest", "other_bid")
+        .agg((F.max("heavy") + F.sum("light")).alias("readers"))
+    )
 
 
 def _favourites(wanted: DataFrame, offered: DataFrame, places: int) -> DataFrame:
@@ -115,7 +169,7 @@ def _favourites(wanted: DataFrame, offered: DataFrame, places: int) -> DataFrame
         .agg(shared)
     )
     best = top_rows(scored, ["bits"], [F.desc("shared"), *_ON_TIES], places)
-    return wanted.join(F.broadcast(best), "bits").select(*wanted.columns, "other_bid", F.lit(0))
+    return wanted.join(F.broadcast(best), "bits").select(*_PAIR, "shared", F.lit(0))
 
 
 def _readings(tables: Extract, rules: HoldRules, patron_rules: NoticeRules) -> DataFrame:

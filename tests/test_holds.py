@@ -9,11 +9,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shelfspark.reports.holds import jobs, purchasing
+from shelfspark.reports.holds import alternatives, jobs, purchasing
 from shelfspark.reports.holds.alternatives import best_partners
 from shelfspark.reports.holds.queues import most_held_titles
 from shelfspark.reports.holds.rules import HoldRules
-from tests.support import executed_plan, frame, rows_of, run_sql, sample_folder, shuffle_meter
+from shelfspark.sinks.workspace import session_settings
+from tests.support import (
+    NO_HELP,
+    executed_plan,
+    frame,
+    rows_of,
+    run_sql,
+    sample_folder,
+    shuffle_meter,
+)
 
 BOOK, DVD, MUSIC_CD, BOOK_ON_CD, AUDIOBOOK, KIT = range(1, 7)
 ON_SHELF = {"status": "S", "media": 1, "owningbranch": 1, "creationdate": "2018-01-01"}
@@ -158,3 +167,62 @@ def test_two_cards_that_have_read_everything_are_not_paired(spark):
         found = rows_of(best_partners(as_readings(spark, read), 2), "bid", "place", "other_bid")
     assert found[:4] == [(0, 1, 1999), (0, 2, 1), (2, 1, 1), (2, 2, 3)] and len(found) == 2000
     assert shuffled.rows < 1000 * 1000 / 20
+
+
+def by_brute_force(read: dict[str, set[int]], places: int) -> list[tuple]:
+    """What ``best_partners`` should make of ``as_readings``."""
+    readers = defaultdict(set)
+    for card, bids in read.items():
+        for bid in bids:
+            readers[bid].add(card)
+    expected = []
+    for bid in sorted(bid for bid in readers if bid % 2 == 0):
+        others = {n for card in readers[bid] for n in read[card] if n % 2}
+        shared = ((-len(readers[bid] & readers[n]), len(readers[n]), n) for n in others)
+        best = enumerate(sorted(pair for pair in shared if pair[0] <= -2)[:places], 1)
+        expected += [(bid, place, other, -both, own) for place, (both, own, other) in best]
+    return expected
+
+
+def test_pairs_with_one_shared_reader_are_shuffled_only_once(spark):
+    chance = random.Random(0)
+    read = {f"card{n}": set(chance.sample(range(4000), 80)) for n in range(200)}
+    shelved = [sum(bid % 2 for bid in bids) for bids in read.values()]
+    with session_settings(spark, NO_HELP), shuffle_meter(spark) as shuffled:
+        found = rows_of(best_partners(as_readings(spark, read), 5))
+    assert found == by_brute_force(read, 5)
+    assert shuffled.rows < 1.3 * sum(count * (80 - count) for count in shelved)
+
+
+def test_a_card_far_busier_than_the_other_readers_is_only_looked_up(spark):
+    read = {f"card{n}": {2 * n, 2 * n + 1, 2 * n + 2001} for n in range(1000)}
+    read["school"] = set(range(2000))
+    with shuffle_meter(spark) as shuffled:
+        found = rows_of(best_partners(as_readings(spark, read), 5, 0, pairs_per_tile=250_000))
+    assert found == [(2 * n, 1, 2 * n + 1, 2, 2) for n in range(1000)]
+    assert shuffled.rows < 1000 * 1000 / 20
+
+
+def test_a_title_that_everyone_has_read_is_counted_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(alternatives, "PAIRS_PER_PARTITION", 100)
+    chance = random.Random(0)
+    read = {f"card{n}": {0, 1, *chance.sample(range(60), 6)} for n in range(100)}
+    assert rows_of(best_partners(as_readings(spark, read), 5)) == by_brute_force(read, 5)
+
+
+def test_alternatives_ignore_repeated_rows_and_missing_keys(spark, extract):
+    copies = [{**ON_SHELF, "item": item, "bid": bid} for bid, item in enumerate(["", *"xyz"])]
+    loans = [(card, item) for card in ("a", "b", "", None) for item in ("x", "y", "?", "", None)]
+    tables = {
+        "titles": [{"bid": bid} for bid in (0, 1, 2, 3, None)],
+        "holds": [{"bid": bid, "transcode": "R*"} for bid in (1, None)],
+        "copies": [*copies, {**ON_SHELF, "item": "?"}],
+        "patrons": [{"patronid": card, "bty": 1} for card in ("a", "b", "", None)],
+        "txlog": [
+            {"patronid": card, "item": item, "transactiontype": "CH"}
+            for card, item in [*loans, ("a", "z")]
+        ],
+    }
+    data = extract(**{name: rows * 2 for name, rows in tables.items()})
+    assert rows_of(jobs.hold_alternatives(spark, data)) == [(1, 1, 2, 2, 2)]
+    assert rows_of(jobs.hold_alternatives(spark, extract())) == []
