@@ -71,7 +71,10 @@ def largest_task_share(result: DataFrame) -> float:
 
 @contextmanager
 def shuffle_meter(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, the result has the ``rows`` and ``bytes`` that its jobs have shuffled."""
+    """After the block, the result has the ``rows`` and ``bytes`` that its jobs have shuffled.
+
+    ``scanned`` is the number of rows that they have read from their sources.
+    """
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def stages_after(number: int) -> Iterator:
@@ -82,11 +85,12 @@ def shuffle_meter(spark: SparkSession) -> Iterator[SimpleNamespace]:
             yield stage
 
     latest = next((stage.stageId() for stage in stages_after(-1)), -1)
-    shuffled = SimpleNamespace(rows=0, bytes=0)
+    shuffled = SimpleNamespace(rows=0, bytes=0, scanned=0)
     yield shuffled
     for stage in stages_after(latest):
         shuffled.rows += stage.shuffleWriteRecords()
         shuffled.bytes += stage.shuffleWriteBytes()
+        shuffled.scanned += stage.inputRecords()
 
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:

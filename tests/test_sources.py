@@ -23,7 +23,7 @@ from shelfspark.sources.extract import Extract
 from shelfspark.sources.records import find_records
 from shelfspark.sources.schemas import SCHEMAS, SchemaError
 from shelfspark.sources.sheets import read_identifier_list, read_ledger_sheet
-from tests.support import assert_matches_sql, executed_plan, frame, rows_of
+from tests.support import assert_matches_sql, at, executed_plan, frame, rows_of, shuffle_meter
 
 
 @pytest.fixture
@@ -268,3 +268,43 @@ def test_the_event_store_ignores_how_and_how_often_the_log_arrives(spark, awkwar
     one_day = executed_plan(store.read().where(F.col("event_date") == date(2018, 6, 1)))
     scans = [line for line in one_day.splitlines() if "FileScan" in line]
     assert scans and all("2018-06-01" in line.partition("PartitionFilters")[2] for line in scans)
+
+
+LOAN = {"transactiontype": "CH", "systemtimestamp": "2018-03-01", "loaded_at": "2018-03-05"}
+
+
+def test_a_delivery_is_read_twice_and_other_days_not_at_all(spark, extract, out_dir):
+    loans = [{**LOAN, "item": str(number)} for number in range(100)]
+    store = EventStore(spark, out_dir)
+    store.ingest(Extract(spark, extract(txlog=loans)).txlog)
+
+    rows = [LOAN, *({**loan, "systemtimestamp": "2018-03-02"} for loan in loans)]
+    delivery = Extract(spark, extract(txlog=rows)).txlog
+    with shuffle_meter(spark) as meter:
+        store.ingest(delivery)
+    assert meter.scanned == 2 * len(rows)
+    assert (store.read().count(), store.quarantined().count()) == (200, 1)
+
+
+def test_empty_flawless_and_wholly_unusable_deliveries_can_be_repeated(spark, extract, out_dir):
+    flawless = [{**LOAN, "item": "a"}, {**LOAN, "item": "a", "patronid": ""}]
+    unusable = [LOAN, {**LOAN, "item": ""}, {**LOAN, "item": "a", "systemtimestamp": None}, {}]
+    store = EventStore(spark, out_dir)
+    for rows in ([], flawless, unusable) * 2:
+        store.ingest(Extract(spark, extract(txlog=rows)).txlog)
+    # Spark can tell without reading these that they have nothing to quarantine.
+    constants = {"item": F.lit("b"), "transactiontype": F.lit("CH")}
+    constants["systemtimestamp"] = F.expr("TIMESTAMP_NTZ '2018-03-02'")
+    constant = Extract(spark, extract(txlog=flawless)).txlog.withColumns(constants)
+    for delivery in (constant, constant, constant.limit(0)):
+        store.ingest(delivery)
+
+    assert rows_of(store.read(), "item", "patronid", "first_loaded_at") == [
+        ("a", None, at("2018-03-05")),
+        ("b", None, at("2018-03-05")),
+    ]
+    assert rows_of(store.quarantined(), "reason", "item", "systemtimestamp", "loaded_at") == [
+        ("no item", None, at("2018-03-01"), at("2018-03-05")),
+        ("no item", None, None, None),
+        ("no systemtimestamp", "a", None, at("2018-03-05")),
+    ]
