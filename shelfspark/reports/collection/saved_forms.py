@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfspark.functions.conditions import all_of, first_match
 from shelfspark.functions.dates import wall_clock
-from shelfspark.operators.joins import attach, broadcast_if_small
+from shelfspark.operators.joins import attach, broadcast_if_small, is_small
 from shelfspark.reports.collection import weeding
 from shelfspark.reports.collection.forms import CHOICES, DATES, HIGHEST_LIMITS, CheckForm
 from shelfspark.reports.collection.weeding import LIMIT_NAMES, Limits, Rule, StoredMeasures
@@ -27,6 +27,10 @@ _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _NARROWEST_FIRST = ("location", "media", "status")
 _ANY_CODE = "any"
 
+_TRIAL_COPIES = 1_000
+# Storing a row of a report takes roughly as long as testing a copy against this many forms.
+_TESTS_PER_STORED_ROW = 50
+
 
 def as_rows(spark: SparkSession, forms: Mapping[str, CheckForm]) -> DataFrame:
     """Named forms in the shape of saved ones."""
@@ -74,7 +78,8 @@ def apply_forms(
     """A row with a ``flag`` for each copy and completed form, named by ``key``, that selects it.
 
     The rows have the copy's columns in ``keep``, or all. Each copy is measured once and stored, so
-    a form costs it only a few comparisons. The result is stored too.
+    a form costs it only a few comparisons. The result can be used again without reading ``copies``.
+    It repeats a copy for each of its forms, so it is itself stored only where that pays.
     """
     listed = code_lists.where(F.col("kind") == "branch")
     everywhere = listed.agg(F.collect_set(F.col("code").try_cast("int"))).scalar()
@@ -102,10 +107,29 @@ def apply_forms(
     needed = dict.fromkeys([*keep, *CHOICES, *DATES])
     with session_settings(copies.sparkSession, _COMPILABLE):
         measured = materialize(copies.select(*needed, *measures.columns))
-        codes = F.array(F.lit(_ANY_CODE), *(_code(name, F.col(name)) for name in _NARROWEST_FIRST))
-        offered = measured.withColumn("_code", F.explode(codes))
-        paired = attach(offered, broadcast_if_small(by_code), ["branch", "_code"])
-        return materialize(paired.where(all_of(conditions)).select(*keep, key, flag.alias("flag")))
+        selects = all_of(conditions)
+        answers = _paired(measured, by_code).where(selects).select(*keep, key, flag.alias("flag"))
+        return materialize(answers) if _storing_pays(measured, by_code, selects) else answers
+
+
+def _paired(measured: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Each copy with every form that asks for its branch and one of its codes."""
+    codes = F.array(F.lit(_ANY_CODE), *(_code(name, F.col(name)) for name in _NARROWEST_FIRST))
+    offered = measured.withColumn("_code", F.explode(codes))
+    return attach(offered, broadcast_if_small(by_code), ["branch", "_code"])
+
+
+def _storing_pays(measured: DataFrame, by_code: DataFrame, selects: Column) -> bool:
+    """Tell whether the answers cost less to store than to derive from the copies for each use.
+
+    They do if the pairing needs a shuffle, or if the forms select little. A trial on some copies
+    estimates how much that is. It chooses the plan only, and never decides a result.
+    """
+    if not is_small(by_code):
+        return True
+    trial = _paired(measured.coalesce(1).limit(_TRIAL_COPIES), by_code)
+    tested, selected = trial.agg(F.count("*"), F.count_if(selects)).first()
+    return selected <= _TRIAL_COPIES + tested / _TESTS_PER_STORED_ROW
 
 
 def _wanted_codes(choices: Mapping[str, str]) -> Column:

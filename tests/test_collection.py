@@ -10,13 +10,21 @@ from pathlib import Path
 import pytest
 
 from shelfspark.defaults import RUN_TIME
-from shelfspark.reports.collection import jobs, weeding
+from shelfspark.reports.collection import jobs, saved_forms, weeding
 from shelfspark.reports.collection.forms import HIGHEST_LIMITS, CheckForm, DateRange
 from shelfspark.reports.collection.weeding import Limits, Rule
 from shelfspark.statements import expand
 from shelfspark.streaming.circulation import LastCheckouts
 from shelfspark.streaming.feeds import Inbox
-from tests.support import assert_matches_sql, at, frame, rows_of, write_table, written_text
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    rows_of,
+    shuffle_meter,
+    write_table,
+    written_text,
+)
 
 TITLE = {"bid": 1, "bibtype": 0, "acqtype": 0, "publishingdate": "1990", "title": 'A "B",\nC'}
 COPY = {"bid": 1, "status": "C", "media": 1, "location": 1, "branch": 3}
@@ -173,3 +181,30 @@ def test_each_form_exports_a_shared_copy_with_its_own_flag(spark, extract, out_d
         own = report.where(f"form_id = {number}")
         cells = rows_of(own.selectExpr(*(f"coalesce(string({name}), '')" for name in header)))
         assert list(csv.reader(io.StringIO(written_text(folder)))) == [header, *map(list, cells)]
+
+
+@pytest.mark.parametrize(("worn_only", "per_form", "passes"), [(False, 1000, 6), (True, 1, 4)])
+def test_the_rows_read_do_not_multiply_with_the_forms(spark, extract, worn_only, per_form, passes):
+    copies = [COPIES[0], *({**COPY, "item": str(number)} for number in range(999))]
+    saved = [{"form_id": number, "branch": [3]} for number in range(10)]
+    saved = [{**form, "heavy_use_filter": worn_only} for form in saved]
+    data = extract(titles=[TITLE], copies=copies, collection_forms=saved)
+    with shuffle_meter(spark) as meter:
+        assert jobs.collection_check_many_forms(spark, data).count() == per_form * len(saved)
+    assert meter.scanned < passes * len(copies)
+
+
+def test_stored_and_derived_answers_agree_on_odd_rows(spark, extract, tmp_path, monkeypatch):
+    odd = [{**COPY, "item": ""}, COPY, {**COPY, "item": "lost", "bid": None}, {"item": "bare"}]
+    saved = [{"form_id": 1}, {"form_id": 1}, {"form_id": 2, "status": ["C", None]}, {}]
+    data = extract(titles=[TITLE], copies=[*COPIES, *COPIES, *odd], collection_forms=saved)
+
+    def outputs(is_stored: bool) -> tuple:
+        monkeypatch.setattr(saved_forms, "_storing_pays", lambda *_: is_stored)
+        folder = tmp_path / str(is_stored)
+        report = jobs.collection_check_many_forms(spark, data, str(folder))
+        return rows_of(report), written_text(folder / "report")
+
+    rows, text = outputs(False)
+    assert (rows, text) == outputs(True)
+    assert [row[0] for row in rows] == [1] * 16 + [2] * 4 + [None] * 8
